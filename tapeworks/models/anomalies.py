@@ -66,12 +66,12 @@ def _signals() -> dict[str, tuple[Column, Column]]:
     That least noise falls with the hour's number of messages. It keeps a steady or a sparse feed
     from raising an alarm over one odd message.
     """
-    count = F.nullifzero("n_messages")
+    count, latency_ms = F.nullifzero("n_messages"), F.col("median_latency_us") / 1000
     chance = 1 / F.sqrt(count)
     return {
         "rate": (F.ln(count), 0.25 + chance),
         "size": (F.log1p("median_bytes"), 0.1 + chance),
-        "latency": (F.asinh(F.col("median_latency_us") / 1000), 0.25 + chance),
+        "latency": (F.signum(latency_ms) * F.log1p(F.abs(latency_ms)), 0.25 + chance),
         "rejects": (F.asin(F.sqrt("reject_share")), 0.05 + chance / 2),
         "trouble": (F.sqrt("n_trouble_events"), F.lit(1.0)),
     }

@@ -1,13 +1,16 @@
 """Writing messages as plain text, for people and for line-oriented tools."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapeworks.functions.times import utc_day
 from tapeworks.schemas import INSTRUMENT
+from tapeworks.storage.folder import Folder
 from tapeworks.storage.parts import Parts
 
 _GROUP = [*INSTRUMENT, "day"]
+_SIZES = "provider string, symbol string, day date, n_bytes bigint, n_line_feeds bigint"
 
 
 def export_text(messages: DataFrame, folder: str) -> DataFrame:
@@ -27,9 +30,20 @@ def export_text(messages: DataFrame, folder: str) -> DataFrame:
     )
     writer = text.write.partitionBy(_GROUP).option("maxRecordsPerFile", 0)
     path = Parts(spark, folder).replace(writer.text, text.schema)
+    ranges = dated.groupBy(*_GROUP).agg(
+        F.count_distinct("seq").alias("n_messages"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+    )
+    return ranges.join(_measure(spark, path, text.schema), _GROUP, "left")
+
 
-    sizes = (
-        spark.read.schema(text.schema)
+def _measure(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The bytes and line feeds in each folder. An empty name reads back from its folder as null."""
+    if all(name.startswith("_") for name in Folder(spark, path).names()):
+        return spark.createDataFrame([], _SIZES)
+    return (
+        spark.read.schema(schema)
         .text(path, lineSep="\n")
         .groupBy(*_GROUP, "_metadata.file_name", "_metadata.file_size")
         .count()
@@ -37,9 +51,3 @@ def export_text(messages: DataFrame, folder: str) -> DataFrame:
         .groupBy(*_GROUP)
         .agg(F.sum("file_size").alias("n_bytes"), F.sum("count").alias("n_line_feeds"))
     )
-    ranges = dated.groupBy(*_GROUP).agg(
-        F.count_distinct("seq").alias("n_messages"),
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
-    )
-    return ranges.join(sizes, _GROUP, "left")
