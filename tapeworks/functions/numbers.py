@@ -22,7 +22,7 @@ def is_positive(value: ColumnOrName) -> Column:
 
 
 def floor_div(value: ColumnOrName, divisor: Column | int) -> Column:
-    """Divide and round down without passing through a double."""
+    """The floor of the quotient, without passing through a double."""
     value, divisor = as_column(value), F.lit(divisor)
     return F.call_function("div", value - F.pmod(value, divisor), divisor)
 
@@ -42,6 +42,11 @@ def bit_mask(number: ColumnOrName) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
 
 
+def count_in_word(number: ColumnOrName) -> Column:
+    """An aggregate over rows of one ``bit_word``: how many different numbers they hold."""
+    return F.zeroifnull(F.bit_count(F.bit_or(bit_mask(number))))
+
+
 def split_by_magnitude(value: ColumnOrName) -> list[Column]:
     """Split a double into a huge, a middling and a tiny part that add up to it exactly.
 

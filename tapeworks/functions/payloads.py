@@ -3,8 +3,13 @@
 Every payload is an envelope ``{"channel", "type", "data": [element, ...]}``. The feed type picks
 the element's schema, and all of its fields are required. Trades may also come in a compact form
 without an envelope.
+
+The expressions read the column ``raw``. They take hundreds of calls into the JVM to build, so each
+is built only once.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -73,9 +78,9 @@ def wire_schema(feed_type: str) -> StructType:
     return StructType([*element.fields, *misspelt])
 
 
-def _parse_envelope(raw: Column, feed_type: str) -> Column:
+def _parse_envelope(feed_type: str) -> Column:
     """The typed envelope with its misspelt fields put right, or null if it is malformed."""
-    parsed = strict_json(raw, _envelope(wire_schema(feed_type)))
+    parsed = strict_json("raw", _envelope(wire_schema(feed_type)))
     if feed_type not in _MISSPELLINGS:
         return parsed
 
@@ -89,14 +94,15 @@ def _parse_envelope(raw: Column, feed_type: str) -> Column:
     return let(parsed, lambda it: it.withField("data", F.transform(it["data"], respell)))
 
 
-def check_envelope(raw: Column, feed_type: str) -> Column:
-    """Parse and judge a payload, giving ``struct(reason, msg_type, data)``.
+@cache
+def check_envelope(feed_type: str) -> Column:
+    """Parse and check a payload, giving ``struct(reason, msg_type, data)``.
 
     ``reason`` is null for a sound envelope, and only then are the other two filled. Otherwise it
     is ``malformed``, ``no_data`` or ``missing_field``. One bad element rejects the whole payload.
     """
 
-    def judge(envelope: Column) -> Column:
+    def assess(envelope: Column) -> Column:
         def verdict(reason: str | None) -> Column:
             return F.struct(
                 F.lit(reason).cast("string").alias("reason"),
@@ -111,34 +117,49 @@ def check_envelope(raw: Column, feed_type: str) -> Column:
             .otherwise(verdict(None))
         )
 
-    return let(_parse_envelope(raw, feed_type), judge)
+    return let(_parse_envelope(feed_type), assess)
 
 
-def compact_trade(raw: Column) -> Column:
+@cache
+def compact_trade() -> Column:
     """``struct(price, qty)`` if the message quotes both as plain decimals, else null."""
     numbers = F.struct(
-        plain_decimal(price_text(raw)).alias("price"),
-        plain_decimal(quantity_text(raw)).alias("qty"),
+        plain_decimal(price_text("raw")).alias("price"),
+        plain_decimal(quantity_text("raw")).alias("qty"),
     )
     return let(numbers, lambda it: F.when(it["price"].isNotNull() & it["qty"].isNotNull(), it))
 
 
-def envelope_header(raw: Column) -> Column:
+@cache
+def envelope_header() -> Column:
     """``struct(channel, type)`` of any strict JSON object, whatever its data; else null."""
-    return strict_json(raw, _object(channel=_TEXT, type=_TEXT))
+    return strict_json("raw", _object(channel=_TEXT, type=_TEXT))
 
 
-def envelope_outline(raw: Column) -> Column:
-    """``envelope_header`` plus ``data``: its elements as text if it is a list, else null."""
-    without_list = envelope_header(raw)
-    no_list = F.lit(None).cast(ArrayType(_TEXT))
-    return F.coalesce(
-        strict_json(raw, _envelope(_TEXT)),
-        let(without_list, lambda header: header.withField("data", no_list)),
-    )
+@cache
+def envelope_outline() -> Column:
+    """``envelope_header`` plus ``n_elements``, which is null unless the data is a list.
 
+    The usual list of objects is tried first, because the parser can skip over those.
+    """
 
-def element_keys(raw: Column) -> Column:
-    """The keys found directly inside the payload's data elements, with repeats."""
-    elements = F.from_json(raw, "data array<map<string, string>>")["data"]
-    return F.flatten(F.transform(elements, lambda element: F.map_keys(element)))
+    def counted(element: DataType) -> Column:
+        return let(
+            strict_json("raw", _envelope(element)),
+            lambda it: it.withField("n_elements", F.array_size(it["data"])).dropFields("data"),
+        )
+
+    no_list = let(envelope_header(), lambda it: it.withField("n_elements", F.lit(None)))
+    return F.coalesce(counted(_object()), counted(_TEXT), no_list)
+
+
+@cache
+def unknown_keys() -> Column:
+    """The keys directly inside the data elements that the ``feed_type``'s schema does not name."""
+    elements = F.from_json("raw", "data array<map<string, string>>")["data"]
+    known = [
+        F.when(F.col("feed_type") == feed_type, F.lit(wire_schema(feed_type).names))
+        for feed_type in _ELEMENTS
+    ]
+    keys = F.flatten(F.transform(elements, lambda element: F.map_keys(element)))
+    return F.array_except(keys, F.coalesce(*known))

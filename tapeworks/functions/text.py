@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from tapeworks.functions.logic import let
+from tapeworks.functions.logic import any_of, let
 from tapeworks.functions.numbers import ColumnOrName, as_column
 
 _SEAL = "_seal"
@@ -36,7 +36,9 @@ def strict_json(text: ColumnOrName, schema: StructType) -> Column:
         intact = parsed["corrupt"].isNull() & (F.size(items) == 2)
         return F.when(intact & (F.get(items, 1)[_SEAL] == seal), items[0].dropFields(_SEAL))
 
-    return let(F.from_json(wrapped, wrapper, _STRICT), unwrap)
+    # A failed parse costs a Java exception, so text that is plainly cut off is not even tried.
+    may_be_whole = any_of(text.endswith(last) for last in "} \t\r\n")
+    return F.when(may_be_whole, let(F.from_json(wrapped, wrapper, _STRICT), unwrap))
 
 
 def _quoted_after(raw: ColumnOrName, key: str) -> Column:

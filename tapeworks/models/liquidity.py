@@ -1,6 +1,6 @@
 """Liquidity tiers: k-means over each instrument's activity, spread and quoted size."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +10,7 @@ from tapeworks.schemas import INSTRUMENT
 from tapeworks.session import checkpoint
 
 _FEATURES = ["log_quotes", "log_spread", "log_size"]
+_MAX_STARTS = 10
 
 
 def liquidity_features(ticks: DataFrame) -> DataFrame:
@@ -39,13 +40,23 @@ def _standardized(instruments: DataFrame) -> Column:
     )
 
 
-def liquidity_tiers(ticks: DataFrame, tiers: int = 4, seed: int = 1) -> DataFrame:
+def _fit_without_empty_tiers(points: DataFrame, tiers: int) -> KMeansModel:
+    """An unlucky start can leave a cluster empty, so such a fit is repeated with another seed."""
+    possible = len(points.select("features").distinct().take(tiers))
+    for seed in range(_MAX_STARTS):
+        model = KMeans(k=tiers, seed=seed, initSteps=2 + seed, maxIter=200, tol=1e-6).fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == possible:
+            break
+    return model
+
+
+def liquidity_tiers(ticks: DataFrame, tiers: int = 4) -> DataFrame:
     """Each instrument's features and ``cluster_id``, with 0 for the most liquid tier."""
     instruments = checkpoint(liquidity_features(ticks))
     if instruments.isEmpty():
         return instruments.withColumn("cluster_id", F.lit(0))
     points = instruments.withColumn("features", _standardized(instruments))
-    model = KMeans(k=tiers, seed=seed, maxIter=200, tol=1e-6).fit(points)
+    model = _fit_without_empty_tiers(points, tiers)
     liquidity = [quotes - spread + size for quotes, spread, size in model.clusterCenters()]
     most_liquid_first = sorted(range(len(liquidity)), key=liquidity.__getitem__, reverse=True)
     tier = F.array_position(F.lit(most_liquid_first), F.col("prediction")) - 1

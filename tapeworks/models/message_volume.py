@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeworks.functions.numbers import bit_mask, bit_word
+from tapeworks.functions.numbers import bit_word, count_in_word
 from tapeworks.functions.times import DAY, HOUR, instant, period_no, period_start
 from tapeworks.models.store import Features, feature_vector, model_path, save_model
 from tapeworks.schemas import FEED
@@ -34,7 +34,7 @@ def _hourly_counts(
     """Each feed that sent before ``start``, with a count for every hour from then on, also 0."""
     counts = checkpoint(
         messages.groupBy(*FEED, period_no("recv_ts", HOUR).alias("hour"), bit_word("seq"))
-        .agg(F.bit_count(F.bit_or(bit_mask("seq"))).alias("n_messages"))
+        .agg(count_in_word("seq").alias("n_messages"))
         .groupBy(*FEED, "hour")
         .agg(F.sum("n_messages").alias("n_messages"))
     )

@@ -15,8 +15,8 @@ Features = Mapping[str, Column]
 
 def feature_vector(features: Features) -> Column:
     """The features as one vector. Each is centred on 0, which stands in where it is unknown."""
-    values = [F.nanvl(F.zeroifnull(value.cast("double")), F.lit(0.0)) for value in features.values()]
-    return array_to_vector(F.array(*values))
+    values = [F.zeroifnull(value.cast("double")) for value in features.values()]
+    return array_to_vector(F.array(*[F.nanvl(value, F.lit(0.0)) for value in values]))
 
 
 def save_model(spark: SparkSession, folder: str, model: MLWritable, features: Features) -> None:

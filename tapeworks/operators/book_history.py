@@ -8,7 +8,7 @@ from tapeworks.functions.times import HOUR, floor_time
 from tapeworks.operators.book_replay import replay_books
 from tapeworks.operators.entries import explode_sides, is_snapshot, is_usable_level
 from tapeworks.scaling.running import Reach, lowest, total
-from tapeworks.scaling.slices import Slices, scan_derived
+from tapeworks.scaling.slices import scan_derived, scan_distinct
 from tapeworks.schemas import ARRIVAL_ORDER, INSTRUMENT, MESSAGE_ROW
 from tapeworks.tasks import ladder
 
@@ -74,10 +74,8 @@ def drift_at_snapshots(messages: DataFrame) -> DataFrame:
     the book *after* that one. So one aggregation per snapshot and level replaces a replay.
     """
     position = F.struct(*ARRIVAL_ORDER)
-    placed = Slices(messages, INSTRUMENT, ARRIVAL_ORDER).scan(
-        messages.dropDuplicates(MESSAGE_ROW),
-        next_snapshot=lowest(F.when(is_snapshot(), position), Reach.AFTER),
-    )
+    upcoming = lowest(F.when(is_snapshot(), position), Reach.AFTER)
+    placed = scan_distinct(messages, INSTRUMENT, ARRIVAL_ORDER, next_snapshot=upcoming)
     roles = F.array("next_snapshot", F.when(is_snapshot(), position))
     change = F.struct(*ARRIVAL_ORDER, "entry_no", "entry.qty")
     before, after = (F.max(F.when(F.col("role") == role, change))["qty"] for role in range(2))

@@ -34,7 +34,7 @@ def verify_level_checksums(
     The status is ``match``, ``mismatch``, or ``no_snapshot`` for a difference before the book's
     first snapshot, when the rebuilt book cannot be complete yet.
     """
-    return _judge(replay_books(messages, recipe, _COMPUTED, depth), messages)
+    return _with_status(replay_books(messages, recipe, _COMPUTED, depth), messages)
 
 
 def verify_order_checksums(
@@ -52,12 +52,13 @@ def verify_order_checksums(
         .groupBy(*MESSAGE_ROW, "ts")
         .agg(F.lit("update").alias("msg_type"), F.max("checksum").alias("checksum"), *sides)
     )
-    return _judge(replay_books(as_updates, recipe, _COMPUTED, depth), messages)
+    return _with_status(replay_books(as_updates, recipe, _COMPUTED, depth), messages)
 
 
-def _judge(computed: DataFrame, messages: DataFrame) -> DataFrame:
+def _with_status(computed: DataFrame, messages: DataFrame) -> DataFrame:
     position = F.struct(*ARRIVAL_ORDER)
-    anchors = messages.where(is_snapshot()).groupBy(*INSTRUMENT).agg(F.min(position).alias("anchor"))
+    snapshots = messages.where(is_snapshot())
+    anchors = snapshots.groupBy(*INSTRUMENT).agg(F.min(position).alias("anchor"))
     status = (
         F.when(F.col("checksum") == F.col("computed"), "match")
         .when(position >= F.col("anchor"), "mismatch")

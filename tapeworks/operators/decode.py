@@ -5,6 +5,7 @@ between them without overlap. Nothing here shuffles or keeps state, so it all ru
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +43,8 @@ def check_messages(
     malformed. With ``compact``, a trade message that is no sound envelope may still pass as a
     compact trade: one element without a timestamp, and no ``msg_type``.
     """
-    raw, feed_type = F.col("raw"), F.col("feed_type")
-    verdicts = {name: F.when(feed_type == name, check_envelope(raw, name)) for name in feed_types}
+    feed_type = F.col("feed_type")
+    verdicts = {name: F.when(feed_type == name, check_envelope(name)) for name in feed_types}
     unknown = F.when(~feed_type.isin(*feed_types), "malformed")
     checked = with_costly_columns(messages, **verdicts).withColumns(
         {
@@ -57,7 +58,7 @@ def check_messages(
 
 def _accept_compact_trades(checked: DataFrame) -> DataFrame:
     failed = (F.col("feed_type") == "trades") & F.col("reason").isNotNull()
-    tried = with_costly_columns(checked, compact=F.when(failed, compact_trade(F.col("raw"))))
+    tried = with_costly_columns(checked, compact=F.when(failed, compact_trade()))
     is_compact = F.col("compact").isNotNull()
     no_time = F.lit(None).cast("string").alias("timestamp")
     element = F.struct("symbol", no_time, "compact.price", "compact.qty")
@@ -79,15 +80,19 @@ def is_compact_record() -> Column:
     return F.col("ts_raw").isNull()
 
 
+@cache
+def _record_time() -> Column:
+    return F.when(is_compact_record(), F.col("recv_ts")).otherwise(parse_provider_time("ts_raw"))
+
+
 def _elements(checked: DataFrame, feed_type: str) -> DataFrame:
-    ts = F.when(is_compact_record(), F.col("recv_ts")).otherwise(parse_provider_time("ts_raw"))
     elements = (
         checked.withColumnRenamed("symbol", "feed_symbol")
         .select("*", F.posexplode(feed_type).alias("data_pos", "element"))
         .select(*_ORIGIN, "msg_type", "recv_ts", "element.*")
         .withColumnRenamed("timestamp", "ts_raw")
     )
-    return with_costly_columns(elements, ts=ts)
+    return with_costly_columns(elements, ts=_record_time())
 
 
 def records(checked: DataFrame, feed_type: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.functions.payloads import element_keys, wire_schema
+from tapeworks.functions.payloads import unknown_keys
 from tapeworks.functions.times import micros_between, parse_provider_time, utc_day
 from tapeworks.operators.decode import check_messages
 from tapeworks.scaling.rows import with_costly_columns
@@ -109,11 +109,7 @@ def unknown_fields(messages: DataFrame) -> DataFrame:
 
     Few messages have any, so only those are checked for soundness and shuffled.
     """
-    known = F.coalesce(
-        *[F.when(F.col("feed_type") == name, F.lit(wire_schema(name).names)) for name in FEED_TYPES]
-    )
-    unknown = F.array_except(element_keys(F.col("raw")), known)
-    drifted = with_costly_columns(messages, unknown=unknown).where(F.array_size("unknown") > 0)
+    drifted = with_costly_columns(messages, unknown=unknown_keys()).where(F.size("unknown") > 0)
     return (
         check_messages(drifted, compact=False)
         .where(F.isnull("reason"))

@@ -52,18 +52,18 @@ def drop_snapshots(messages: DataFrame) -> DataFrame:
     """
     raw = F.col("raw")
     suspect = raw.contains("snapshot") | raw.contains("\\u")
-    return messages.where(~F.when(suspect, envelope_header(raw)["type"]).eqNullSafe("snapshot"))
+    return messages.where(~F.when(suspect, envelope_header()["type"]).eqNullSafe("snapshot"))
 
 
 def outline_envelopes(messages: DataFrame) -> DataFrame:
     """Each message's channel, type and number of elements. The elements are not checked."""
-    return with_costly_columns(messages, outline=envelope_outline(F.col("raw"))).select(
+    return with_costly_columns(messages, outline=envelope_outline()).select(
         *FEED,
         "seq",
         F.col("outline").isNotNull().alias("is_object"),
         "outline.channel",
         F.col("outline.type").alias("msg_type"),
-        F.array_size("outline.data").alias("n_elements"),
+        "outline.n_elements",
     )
 
 

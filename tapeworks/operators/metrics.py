@@ -1,8 +1,7 @@
 """The recorder's health metrics: three counters and two gauges.
 
 Counters are exact although rows land twice. Each frame or log line sets one bit of a 64-bit word,
-so copies collapse on the map side and only the words are shuffled. For the same reason the word
-tables can be kept by a streaming aggregation, with no separate state for dropping copies.
+so copies collapse on the map side and only the words are shuffled.
 """
 
 from datetime import timedelta
@@ -10,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.functions.numbers import bit_mask, bit_word, floor_div
+from tapeworks.functions.numbers import bit_word, count_in_word, floor_div
 from tapeworks.functions.times import HOUR, shift
 from tapeworks.operators.log_events import is_up, log_events
 from tapeworks.operators.subscriptions import Subscriptions
@@ -18,24 +17,19 @@ from tapeworks.schemas import FEED, LOG_ORDER
 from tapeworks.session import checkpoint
 
 
-def merge_message_words(words: DataFrame) -> DataFrame:
-    """Combine rows of ``message_words``, which may overlap."""
-    return words.groupBy(*FEED, "word").agg(
-        F.bit_or("bits").alias("bits"), F.max("recv_ts").alias("recv_ts")
+def merge_message_counts(counts: DataFrame) -> DataFrame:
+    """Combine the ``count_messages`` of disjoint sets of messages."""
+    return counts.groupBy(*FEED).agg(
+        F.sum("messages_total").alias("messages_total"), F.max("last_recv_ts").alias("last_recv_ts")
     )
 
 
-def message_words(messages: DataFrame) -> DataFrame:
-    """Per feed and 64 sequence numbers: which of them were seen, and the latest time."""
-    marks = messages.withColumns({"word": bit_word("seq"), "bits": bit_mask("seq")})
-    return merge_message_words(marks)
-
-
-def count_messages(words: DataFrame) -> DataFrame:
-    """Per feed, ``messages_total`` and ``last_recv_ts``, from its ``message_words``."""
-    return words.groupBy(*FEED).agg(
-        F.sum(F.bit_count("bits")).alias("messages_total"), F.max("recv_ts").alias("last_recv_ts")
+def count_messages(messages: DataFrame) -> DataFrame:
+    """Per feed, ``messages_total`` and ``last_recv_ts``."""
+    words = messages.groupBy(*FEED, bit_word("seq")).agg(
+        count_in_word("seq").alias("messages_total"), F.max("recv_ts").alias("last_recv_ts")
     )
+    return merge_message_counts(words)
 
 
 def with_buffer_swaps(counts: DataFrame, subscriptions: Subscriptions) -> DataFrame:
@@ -45,35 +39,26 @@ def with_buffer_swaps(counts: DataFrame, subscriptions: Subscriptions) -> DataFr
     return sized.withColumn("buffer_swaps_total", swaps).drop("threshold")
 
 
-def merge_event_words(words: DataFrame) -> DataFrame:
-    """Combine rows of ``event_words``, which may overlap."""
-    return words.groupBy(*FEED, "log_id", "word").agg(
-        F.bit_or("attempts").alias("attempts"), F.max("state").alias("state")
+def merge_log_summaries(summaries: DataFrame) -> DataFrame:
+    """Combine the ``summarize_log`` of disjoint sets of events."""
+    return summaries.groupBy(*FEED).agg(
+        F.sum("attempts").alias("attempts"), F.max("state").alias("state")
     )
 
 
-def event_words(events: DataFrame) -> DataFrame:
-    """Per feed and 64 lines of a log: its reconnect attempts, and its last state event.
-
-    Lines that are no attempt have nothing to count, and share one row per feed.
-    """
-    is_attempt, is_state = F.col("event") == "reconnecting", F.col("event") != "error"
-    marks = events.select(
-        *FEED,
-        F.when(is_attempt, F.col("log_id")).alias("log_id"),
-        F.when(is_attempt, bit_word("line_no")).alias("word"),
-        F.when(is_attempt, bit_mask("line_no")).otherwise(0).alias("attempts"),
-        F.when(is_state, F.struct(*LOG_ORDER, "event")).alias("state"),
+def summarize_log(events: DataFrame) -> DataFrame:
+    """Per feed, its number of reconnect ``attempts`` and its last ``state`` event."""
+    event = F.col("event")
+    words = events.groupBy(*FEED, "log_id", bit_word("line_no")).agg(
+        count_in_word(F.when(event == "reconnecting", F.col("line_no"))).alias("attempts"),
+        F.max(F.when(event != "error", F.struct(*LOG_ORDER, event))).alias("state"),
     )
-    return merge_event_words(marks)
+    return merge_log_summaries(words)
 
 
-def feed_states(words: DataFrame) -> DataFrame:
-    """Per feed, its last state event, ``feed_up`` and attempts, from its ``event_words``."""
-    totals = words.groupBy(*FEED).agg(
-        F.max("state").alias("state"), F.sum(F.bit_count("attempts")).alias("attempts")
-    )
-    return totals.select(
+def feed_states(summaries: DataFrame) -> DataFrame:
+    """Spell out log summaries: each feed's last state event, ``feed_up`` and its attempts."""
+    return summaries.select(
         *FEED,
         F.col("state.event").alias("last_event"),
         F.col("state.ts").alias("last_ts"),
@@ -84,7 +69,7 @@ def feed_states(words: DataFrame) -> DataFrame:
 
 def logged_states(lines: DataFrame) -> DataFrame:
     """``feed_states`` of every feed that has an event in the log lines."""
-    return feed_states(event_words(log_events(lines)))
+    return feed_states(summarize_log(log_events(lines)))
 
 
 def running_feeds() -> Column:
@@ -96,7 +81,7 @@ def health_metrics(
     messages: DataFrame, lines: DataFrame, subscriptions: Subscriptions
 ) -> DataFrame:
     """All five metrics, in a row for each feed that has a message or a log event."""
-    counts = with_buffer_swaps(count_messages(message_words(messages)), subscriptions)
+    counts = with_buffer_swaps(count_messages(messages), subscriptions)
     metrics = ["messages_total", "buffer_swaps_total", "reconnect_attempts_total", "feed_up"]
     feeds = checkpoint(
         counts.join(logged_states(lines), FEED, "full").select(*FEED, *metrics).fillna(0)
@@ -111,7 +96,7 @@ def coverage(
 
     Staleness is measured against the newest message of any feed, not against the wall clock.
     """
-    counts = checkpoint(count_messages(message_words(messages)))
+    counts = checkpoint(count_messages(messages))
     newest = counts.agg(F.max("last_recv_ts")).scalar()
     status = (
         F.when(F.isnull("is_subscribed"), "unsubscribed")

@@ -12,7 +12,7 @@ from tapeworks.functions.numbers import split_by_magnitude
 from tapeworks.functions.times import micros_between
 from tapeworks.operators.entries import is_snapshot, is_usable_order
 from tapeworks.scaling.running import Reach, following, latest, lowest, previous, total
-from tapeworks.scaling.slices import Slices, scan_derived
+from tapeworks.scaling.slices import Slices, scan_derived, scan_distinct
 from tapeworks.schemas import ARRIVAL_ORDER, INSTRUMENT, MESSAGE_ROW
 
 _ORDER = [*INSTRUMENT, "order_id"]
@@ -51,13 +51,9 @@ def _resting_spells(messages: DataFrame) -> tuple[DataFrame, Slices]:
     that spell, null where it is out of the book.
     """
     message = F.struct(*ARRIVAL_ORDER, "ts", is_snapshot().alias("is_snapshot"))
-    entries = (
-        Slices(messages, INSTRUMENT, ARRIVAL_ORDER)
-        .scan(
-            messages.dropDuplicates(MESSAGE_ROW),
-            reset=lowest(F.when(is_snapshot(), message), Reach.AFTER),
-        )
-        .select(*MESSAGE_ROW, message.alias("since"), "reset", F.inline(_final_entries()))
+    next_snapshot = lowest(F.when(is_snapshot(), message), Reach.AFTER)
+    entries = scan_distinct(messages, INSTRUMENT, ARRIVAL_ORDER, reset=next_snapshot).select(
+        *MESSAGE_ROW, message.alias("since"), "reset", F.inline(_final_entries())
     )
     order_ids = F.explode(F.concat("bids.order_id", "asks.order_id")).alias("order_id")
     by_order = Slices(messages.select(*MESSAGE_ROW, order_ids).dropna(), _ORDER, ARRIVAL_ORDER)

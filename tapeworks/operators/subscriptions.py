@@ -1,12 +1,16 @@
 """Collector configs: checking them, and flattening them into the feeds to record."""
 
+from functools import cache
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapeworks.functions.logic import any_of, has_null
 from tapeworks.scaling.lookup import Lookup
-from tapeworks.schemas import FEED, FEED_TYPES, MARKETS, MODES, SCHEDULES
+from tapeworks.scaling.rows import with_costly_columns
+from tapeworks.schemas import FEED, FEED_TYPES, MARKETS, MODES, SCHEDULES, TABLE_SCHEMAS
 
 # The buffer of a feed that no config lists.
 DEFAULT_CAPACITY = 1000
@@ -27,11 +31,6 @@ def flush_threshold(capacity: int = DEFAULT_CAPACITY, trigger: float = DEFAULT_T
     return max(1, int(np.float32(capacity) * np.float32(trigger)))
 
 
-def _configured_threshold() -> Column:
-    product = F.col("buffer_capacity").cast("float") * F.col("buffer_swap_trigger")
-    return F.greatest(F.floor(product), F.lit(1))
-
-
 def _with_offers(configs: DataFrame, capabilities: DataFrame) -> DataFrame:
     """Add what each config's provider offers, which is null for an unknown provider."""
     offers = capabilities.select("provider", F.struct("feed_types", "markets").alias("offers"))
@@ -42,12 +41,14 @@ def _symbols_without_feeds() -> Column:
     return F.filter("symbols", lambda symbol: F.size(symbol["data"]) == 0)["symbol"]
 
 
-def _verdict(configs: DataFrame) -> Column:
+@cache
+def _verdict() -> Column:
     def misspelt(feed: Column) -> Column:
         return ~(feed["feed_type"].isin(FEED_TYPES) & feed["mode"].isin(MODES))
 
+    fields = StructType.fromDDL(TABLE_SCHEMAS["feed_configs"])
     unreadable = [
-        *[has_null(F.col(field.name), field.dataType) for field in configs.schema],
+        *[has_null(F.col(field.name), field.dataType) for field in fields],
         *[F.col(name) < 0 for name in _INTEGER_FIELDS],
         F.exists("markets", lambda market: ~market.isin(MARKETS)),
         F.exists(F.flatten("symbols.data"), misspelt),
@@ -73,38 +74,49 @@ def validate_configs(configs: DataFrame, capabilities: DataFrame) -> DataFrame:
     bad_symbol = F.when(F.col("verdict") == "no_data_feeds", F.get(_symbols_without_feeds(), 0))
     return (
         _with_offers(configs, capabilities)
-        .withColumn("verdict", _verdict(configs))
+        .withColumn("verdict", _verdict())
         .select("config_id", "verdict", bad_symbol.alias("bad_symbol"))
     )
 
 
-def feed_settings(configs: DataFrame, capabilities: DataFrame) -> DataFrame:
-    """One row per feed that a valid config lists, with the settings of the newest such config.
-
-    ``modes`` maps each mode in which the feed is subscribed to the number of configs that say so.
-    """
+@cache
+def _listed_feeds() -> Column:
+    """A config's distinct ``(feed_type, mode, symbol)``."""
 
     def name_feeds(symbol: Column) -> Column:
         return F.transform(symbol["data"], lambda feed: feed.withField("symbol", symbol["symbol"]))
 
-    listed = F.array_distinct(F.flatten(F.transform("symbols", name_feeds)))
-    settings = F.struct(
+    return F.array_distinct(F.flatten(F.transform("symbols", name_feeds)))
+
+
+@cache
+def _settings() -> Column:
+    """What a config sets for its feeds. Of two such structs, the newer is the greater."""
+    buffer_share = F.col("buffer_capacity").cast("float") * F.col("buffer_swap_trigger")
+    return F.struct(
         "config_id",
-        _configured_threshold().alias("threshold"),
+        F.greatest(F.floor(buffer_share), F.lit(1)).alias("threshold"),
         F.col("r2_bucket").alias("bucket"),
         F.col("r2_upload_schedule").alias("schedule"),
-        (F.array_position("offers.feed_types", F.col("feed_type")) > 0).alias("feed_offered"),
         (F.size(F.array_except("markets", "offers.markets")) == 0).alias("markets_offered"),
     )
+
+
+def feed_settings(configs: DataFrame, capabilities: DataFrame) -> DataFrame:
+    """One row per feed that a valid config lists, with the settings of the newest such config.
+
+    ``modes`` maps each mode in which the feed is subscribed to the number of configs that say so.
+    """
     counts = F.array(*[F.count_if(F.col("mode") == mode) for mode in MODES])
     modes = F.map_filter(F.map_from_arrays(F.lit(MODES), counts), lambda _, count: count > 0)
+    offered = F.array_position("offers.feed_types", F.col("feed_type")) > 0
+    valid = _with_offers(configs, capabilities).where(_verdict() == "valid")
     return (
-        _with_offers(configs, capabilities)
-        .where(_verdict(configs) == "valid")
-        .select("*", F.inline(listed))
-        .groupBy(*FEED)
-        .agg(modes.alias("modes"), F.max(settings).alias("newest"))
-        .select(*FEED, "modes", "newest.*")
+        with_costly_columns(valid, settings=_settings())
+        .select("*", F.inline(_listed_feeds()))
+        .groupBy(*FEED, offered.alias("feed_offered"))
+        .agg(modes.alias("modes"), F.max("settings").alias("newest"))
+        .select(*FEED, "feed_offered", "modes", "newest.*")
     )
 
 

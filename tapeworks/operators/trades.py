@@ -9,7 +9,7 @@ from tapeworks.functions.numbers import floor_div
 from tapeworks.functions.times import DAY, HOUR, MINUTE, micros, micros_between, utc_day
 from tapeworks.operators.candles import candle_columns, merge_summaries, summarize_trades
 from tapeworks.operators.cleaning import good_trades
-from tapeworks.scaling.rows import top_rows
+from tapeworks.scaling.rows import top_rows, with_costly_columns
 from tapeworks.scaling.running import Reach, highest, lowest, previous, recent, total
 from tapeworks.scaling.slices import Slices, scan_distinct
 from tapeworks.scaling.timeline import join_window_aggregates
@@ -90,10 +90,13 @@ def find_spikes(
     """The trades priced more than ``tolerance`` off the lower median of the trades just before."""
     history = recent("price", lookback)
     median = F.get(F.sort_array("history"), floor_div(F.size("history") - 1, 2).cast("int"))
+    prices = good_trades(trades).drop("qty")
+    seasoned = scan_distinct(prices, INSTRUMENT, EVENT_ORDER, history=history).where(
+        F.size("history") >= min_history
+    )
     return (
-        scan_distinct(good_trades(trades).drop("qty"), INSTRUMENT, EVENT_ORDER, history=history)
-        .where(F.size("history") >= min_history)
-        .select(*MESSAGE_ROW, "ts", "price", median.alias("ref_price"))
+        with_costly_columns(seasoned, ref_price=median)
+        .drop("history")
         .withColumn("ratio", F.col("price") / F.col("ref_price"))
         .where(~F.col("ratio").between(1 - tolerance, 1 + tolerance))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeworks.operators import decode, frames, providers
 from tapeworks.session import output_folder
 from tapeworks.sinks.stores import quarantine
-from tapeworks.sources.tables import read_messages, read_table
+from tapeworks.sources.tables import read_messages, read_messages_to_parse, read_table
 
 Normalizers = Mapping[tuple[str, str], providers.Normalizer]
 
@@ -18,7 +18,7 @@ _SPECIAL_NORMALIZERS = {("brimtally", "trades"): providers.compact_trades}
 
 def parse_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each message's channel, type and number of elements, without checking the elements."""
-    return frames.outline_envelopes(read_messages(spark, data_dir)).distinct()
+    return frames.outline_envelopes(read_messages_to_parse(spark, data_dir)).distinct()
 
 
 def extract_prices_and_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def normalize_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_frames(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the messages that do not fit their feed type's schema, each with the reason."""
-    rejects = decode.rejects(decode.check_messages(read_messages(spark, data_dir)))
+    rejects = decode.rejects(decode.check_messages(read_messages_to_parse(spark, data_dir)))
     folder = output_folder(spark, "rejects", output_dir)
     return quarantine(spark, folder).replace(rejects.distinct())
 

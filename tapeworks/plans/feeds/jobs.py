@@ -18,7 +18,7 @@ Symbols = Sequence[str] | None
 
 
 def validate_feed_configs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every config by the recorder's start-up rules, naming the first that it breaks."""
+    """Check every config by the recorder's start-up rules, naming the first that it breaks."""
     return subscriptions.validate_configs(*read_configs(spark, data_dir))
 
 

@@ -13,7 +13,7 @@ from tapeworks.session import output_folder, run_together
 from tapeworks.sinks.stores import quarantine
 from tapeworks.sources.configs import read_configs, read_subscriptions
 from tapeworks.sources.log_files import read_log_files
-from tapeworks.sources.tables import read_messages, read_table
+from tapeworks.sources.tables import read_messages, read_messages_to_parse, read_table
 from tapeworks.storage.table import Table
 
 
@@ -54,8 +54,7 @@ def feed_health_metrics(
 
 def messages_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the messages that each feed has delivered."""
-    words = metrics.message_words(read_messages(spark, data_dir))
-    return metrics.count_messages(words).select(*FEED, "messages_total")
+    return metrics.count_messages(read_messages(spark, data_dir)).select(*FEED, "messages_total")
 
 
 def buffer_swaps_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,17 +121,17 @@ def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the payloads that a provider sent again, so that they are not counted twice."""
-    return delivery.resends(read_messages(spark, data_dir))
+    return delivery.resends(read_messages_to_parse(spark, data_dir))
 
 
 def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per feed and day how long messages take from the provider to the collector."""
-    return delivery.daily_latency(read_messages(spark, data_dir))
+    return delivery.daily_latency(read_messages_to_parse(spark, data_dir))
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate latency percentiles per provider and feed type, and per provider overall."""
-    return sketches.latency_quantiles(read_messages(spark, data_dir))
+    return sketches.latency_quantiles(read_messages_to_parse(spark, data_dir))
 
 
 def trade_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,4 +141,4 @@ def trade_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the fields that providers send but no schema knows, and when they appeared."""
-    return delivery.unknown_fields(read_messages(spark, data_dir))
+    return delivery.unknown_fields(read_messages_to_parse(spark, data_dir))

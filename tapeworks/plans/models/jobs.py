@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapeworks.functions.times import instant
 from tapeworks.models import anomalies, liquidity, message_volume, next_move, price_impact
 from tapeworks.session import checkpoint, output_folder
-from tapeworks.sources.tables import read_messages, read_table
+from tapeworks.sources.tables import read_messages, read_messages_to_parse, read_table
 
 MOVE_CUTOFF = datetime(2025, 3, 29)
 VOLUME_CUTOFF = datetime(2025, 4, 1)
@@ -52,5 +52,6 @@ def liquidity_clusters(spark: SparkSession, data_dir: str, tiers: int = 4) -> Da
 
 def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each feed's hours by how far rate, size, latency, rejects or errors are from normal."""
-    lines = read_table(spark, data_dir, "log_lines")
-    return anomalies.score_hours(anomalies.hourly_profile(read_messages(spark, data_dir), lines))
+    messages = read_messages_to_parse(spark, data_dir)
+    profile = anomalies.hourly_profile(messages, read_table(spark, data_dir, "log_lines"))
+    return anomalies.score_hours(profile)

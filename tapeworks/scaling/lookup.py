@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tapeworks.scaling.rows import exceeds
 from tapeworks.session import BROADCAST_ROWS, checkpoint
 
-_SALTS = 64
+# The table is copied once per salt. Spark splits what is still too large after that.
+_SALTS = 8
 
 
 class Lookup:

@@ -13,7 +13,16 @@ from tapeworks.functions.times import MICROSECOND, micros_between, period_no, pe
 
 def exceeds(rows: DataFrame, count: int) -> bool:
     """Whether there are more than ``count`` rows. Reading stops once the answer is known."""
-    return not rows.select().offset(count).isEmpty()
+    return bool(rows.select().offset(count).take(1))
+
+
+def across_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores, ahead of costly work per row.
+
+    A large table has splits to spare and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -137,9 +137,12 @@ def recent(value: ColumnOrName, count: int) -> Running:
     def carry(summary: Column, slices: Ordering) -> Column:
         return tail(F.flatten(F.collect_list(summary).over(just_before(slices))))
 
+    def stitch(local: Column, inherited: Column) -> Column:
+        return F.coalesce(F.when(F.size(local) < count, tail(F.concat(inherited, local))), local)
+
     return Running(
         local=lambda rows: F.collect_list(value).over(just_before(rows)),
         summary=lambda local, position: F.max_by(F.concat(local, F.array(value)), position),
         carry=carry,
-        stitch=lambda local, inherited: F.coalesce(tail(F.concat(inherited, local)), local),
+        stitch=stitch,
     )

@@ -2,11 +2,12 @@
 
 ``Window.partitionBy(key)`` sorts all rows of a key in one task. Here a large key is cut into
 consecutive slices of about equal size. The window runs per slice, and what each slice inherits
-from the others comes from a table with one row per slice.
+from the others comes from a table with one row per slice. Where no key is large, all that is left
+is the plain window.
 
 The cuts follow the data, so it does not matter how rows are spread over time or sequence numbers;
-even rows that share one timestamp are divided. Cuts only balance the work: every row is processed,
-and any cuts give the same result.
+even rows that share one timestamp are divided. As in Spark's range partitioning, a sample places
+the cuts. They only balance the work: every row is processed, and any cuts give the same result.
 """
 
 import math
@@ -25,10 +26,24 @@ UNCUT = -1
 
 # Slices grow with the input, so that their number, and with it every broadcast here, does not.
 _MAX_SLICES = 32_768
-# Cutting at every 16th of the randomly spread landmarks keeps slices within about 25% in size.
-_LANDMARKS_PER_SLICE = 16
-# A row finds its slice from coarse to fine, comparing itself with about 32 cuts in each step.
-_STRIDES = (1024, 32, 1)
+# Cutting at every 16th sampled position keeps slices within about 25% of each other in size.
+_SAMPLES_PER_SLICE = 16
+# A row finds its slice from coarse to fine, so that no step hands it a long list of cuts.
+_FAN_OUT = 16
+_STRIDES = tuple(_FAN_OUT**power for power in (3, 2, 1, 0))
+
+
+def _cuts_passed(low: int, high: int) -> str:
+    """SQL for how many of the sorted ``_cuts`` are at or before ``_position``.
+
+    The count is known to lie in ``[low, high)``. This binary search is spelt out as nested
+    conditions, because Spark compiles those and only interprets functions over lists.
+    """
+    if high - low == 1:
+        return str(low)
+    middle = (low + high) // 2
+    upper, lower = _cuts_passed(middle, high), _cuts_passed(low, middle)
+    return f"if(get(_cuts, {middle - 1}) <= _position, {upper}, {lower})"
 
 
 class Slices:
@@ -38,17 +53,23 @@ class Slices:
         source: rows from which the cuts are chosen. It is read right away, so pass something
             cheap, such as the table before its copies are dropped.
         keys: columns that form the groups. They must not be null.
-        order: columns that put the rows of a group in a strict ascending order.
+        order: columns that put the distinct rows of a group in a strict ascending order.
         row_cost: how much more work a row takes than in a plain window; it makes slices smaller.
+
+    Attributes:
+        column: the name of the column in which rows carry their slice number.
     """
 
     def __init__(
         self, source: DataFrame, keys: Sequence[str], order: Sequence[str], row_cost: int = 1
     ) -> None:
-        self.keys, self.order = list(keys), list(order)
+        self._keys, self._order = list(keys), list(order)
         self.column = "_".join(["_slice", *keys, *order])
+        self._cuts: dict[int, DataFrame] = {}
+        self._copies_fill_a_slice = False
         slice_rows = max(1, SLICE_ROWS.get(source.sparkSession) // row_cost)
-        self._cuts = self._find_cuts(source, slice_rows) if exceeds(source, 2 * slice_rows) else {}
+        if exceeds(source, 2 * slice_rows):
+            self._plan(source, slice_rows)
 
     @property
     def has_cuts(self) -> bool:
@@ -61,86 +82,108 @@ class Slices:
             return rows
         if not self.has_cuts:
             return rows.withColumn(self.column, F.lit(UNCUT))
-        passed = F.array_size(F.filter("_cuts", lambda cut: cut <= F.col("_position")))
-        rows = rows.withColumns({self.column: F.lit(0), "_position": F.struct(*self.order)})
+        rows = rows.withColumns({self.column: F.lit(0), "_position": F.struct(*self._order)})
         for stride, cuts in self._cuts.items():
-            number = F.col(self.column) + stride * F.zeroifnull(passed)
+            number = F.col(self.column) + stride * F.expr(_cuts_passed(0, _FAN_OUT))
             if stride == 1:
                 is_cut = (F.col(self.column) > 0) | F.col("_cuts").isNotNull()
                 number = F.when(is_cut, number).otherwise(UNCUT)
             rows = (
-                rows.join(F.broadcast(cuts), [*self.keys, self.column], "left")
+                rows.join(F.broadcast(cuts), [*self._keys, self.column], "left")
                 .withColumn(self.column, number)
                 .drop("_cuts")
             )
         return rows.drop("_position")
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Drop the copies among the source's rows, in the shuffle and sort of the next scan.
+
+        No cut can divide the copies of one row. If there are enough of them to fill a slice, they
+        are first combined on the map side, at the cost of a second shuffle.
+        """
+        if self._copies_fill_a_slice:
+            return rows.distinct()
+        rows, groups = self._grouped(rows)
+        row = F.struct(*[name for name in rows.columns if name not in groups])
+        row_before = F.lag(row).over(Ordering(groups, self._order).forwards())
+        return rows.withColumn("_new", ~row.eqNullSafe(row_before)).where("_new").drop("_new")
+
     def scan(self, rows: DataFrame, **values: Running) -> DataFrame:
         """Add a new column per running value, computed over each whole key in order.
 
         The result may also hold ``self.column``, so that a further scan needs no new shuffle.
         """
-        if self.has_cuts:
-            rows, groups = self.assign(rows), [*self.keys, self.column]
-        else:
-            groups = self.keys
-        within = Ordering(groups, self.order)
+        rows, groups = self._grouped(rows)
+        within = Ordering(groups, self._order)
         local = rows.withColumns({name: value.local(within) for name, value in values.items()})
         if self.has_cuts:
-            local = local.join(F.broadcast(self._inheritance(local, values)), groups, "left")
+            inheritance = F.broadcast(self._inheritance(local, values))
+            local = local.join(inheritance, F.struct(*groups) == F.col("_heir"), "left")
         else:
             local = local.withColumn("_inherited", F.lit(None).cast(local.select(*values).schema))
         stitched = {
             name: value.stitch(F.col(name), F.col("_inherited")[name])
             for name, value in values.items()
         }
-        return local.withColumns(stitched).drop("_inherited")
+        return local.withColumns(stitched).drop("_heir", "_inherited")
+
+    def _grouped(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows, and the columns that divide them into groups of bounded size."""
+        if self.has_cuts:
+            return self.assign(rows), [*self._keys, self.column]
+        return rows, self._keys
 
     def _inheritance(self, local: DataFrame, values: dict[str, Running]) -> DataFrame:
-        """One row per slice of a cut key, with what it takes over from the key's other slices."""
-        position, across = F.struct(*self.order), Ordering(self.keys, [self.column])
+        """One row per slice of a cut key, with what it takes over from the key's other slices.
+
+        Uncut keys are left out by an aggregate, and the join key is a struct. Otherwise Spark
+        would push a filter below the shuffle, and could no longer share that with the scan.
+        """
+        groups = [*self._keys, self.column]
+        position, across = F.struct(*self._order), Ordering(self._keys, [self.column])
         summaries = [v.summary(F.col(name), position).alias(name) for name, v in values.items()]
         carried = [v.carry(F.col(name), across).alias(name) for name, v in values.items()]
         return (
-            local.where(F.col(self.column) != UNCUT)
-            .groupBy(*self.keys, self.column)
-            .agg(*summaries)
-            .select(*self.keys, self.column, F.struct(*carried).alias("_inherited"))
+            local.groupBy(*groups)
+            .agg(*summaries, F.count_if(F.col(self.column) != UNCUT).alias("_cut_rows"))
+            .where(F.col("_cut_rows") > 0)
+            .select(F.struct(*groups).alias("_heir"), F.struct(*carried).alias("_inherited"))
         )
 
-    def _landmarks(self, source: DataFrame, spacing: int, limit: int) -> DataFrame:
-        """Positions picked by hash: one in ``spacing``, or fewer to stay near ``limit`` in all."""
-        position = F.struct(*self.order).alias("_position")
-        lot = F.xxhash64(*self.keys, "_position")
-        landmarks = checkpoint(
-            source.select(*self.keys, position).where(F.pmod(lot, spacing) == 0).distinct()
+    def _plan(self, source: DataFrame, slice_rows: int) -> None:
+        """Read the source's key and order columns once, and choose the cuts from a sample."""
+        per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+        sample = checkpoint(
+            source.sample(fraction=per_slice / slice_rows, seed=0)
+            .groupBy(*self._keys, F.struct(*self._order).alias("_position"))
+            .agg(F.count("*").alias("_copies"))
         )
-        thinning = max(1, math.ceil(landmarks.count() / limit))
-        return landmarks.where(F.pmod(lot, spacing * thinning) == 0)
+        n_positions, most_copies = sample.agg(F.count("*"), F.max("_copies")).first()
+        self._copies_fill_a_slice = (most_copies or 0) > per_slice
+        thinning = max(1, math.ceil(n_positions / (per_slice * _MAX_SLICES)))
+        self._cuts = self._choose_cuts(sample.sample(fraction=1 / thinning, seed=0), per_slice)
 
-    def _find_cuts(self, source: DataFrame, slice_rows: int) -> dict[int, DataFrame]:
+    def _choose_cuts(self, sample: DataFrame, per_slice: int) -> dict[int, DataFrame]:
         """For each stride in use, the cuts that a row meets next, by key and slice so far."""
-        per_slice = min(_LANDMARKS_PER_SLICE, slice_rows)
-        landmarks = self._landmarks(source, slice_rows // per_slice, per_slice * _MAX_SLICES)
-        rank = F.row_number().over(Ordering(self.keys, ["_position"]).forwards())
+        rank = F.row_number().over(Ordering(self._keys, ["_position"]).forwards())
         cut_no = floor_div("_rank", per_slice).cast("int")
         starts = [F.lit(0), *[cut_no - cut_no % coarser for coarser in _STRIDES[:-1]]]
         steps = [
             F.when(cut_no % stride == 0, F.struct(F.lit(stride).alias("stride"), at.alias("at")))
             for stride, at in zip(_STRIDES, starts, strict=True)
         ]
-        found = (
-            landmarks.withColumn("_rank", rank)
+        chosen = (
+            sample.withColumn("_rank", rank)
             .where(F.col("_rank") % per_slice == 0)
-            .groupBy(*self.keys, F.coalesce(*steps).alias("_step"))
-            .agg(F.collect_list("_position").alias("_cuts"))
-            .select(*self.keys, F.col("_step.at").alias(self.column), "_cuts", "_step.stride")
+            .groupBy(*self._keys, F.coalesce(*steps).alias("_step"))
+            .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+            .select(*self._keys, F.col("_step.at").alias(self.column), "_cuts", "_step.stride")
             .toArrow()
         )
-        cuts = source.sparkSession.createDataFrame(found)
+        cuts = sample.sparkSession.createDataFrame(chosen)
         return {
             stride: cuts.where(F.col("stride") == stride).drop("stride")
-            for stride in sorted(set(found["stride"].to_pylist()), reverse=True)
+            for stride in sorted(set(chosen["stride"].to_pylist()), reverse=True)
         }
 
 
@@ -149,13 +192,13 @@ def scan_distinct(
 ) -> DataFrame:
     """Drop copies and add running values, for rows that come straight from a stored table."""
     slices = Slices(rows, keys, order)
-    return slices.scan(rows.distinct(), **values).drop(slices.column)
+    return slices.scan(slices.distinct(rows), **values).drop(slices.column)
 
 
 def scan_derived(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Running
 ) -> DataFrame:
-    """Add running values to rows that took work to compute, computing them only once."""
+    """Add running values to distinct rows that took work to compute, computing them only once."""
     rows = checkpoint(rows)
     slices = Slices(rows, keys, order)
     return slices.scan(rows, **values).drop(slices.column)

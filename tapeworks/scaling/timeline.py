@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tapeworks.functions.times import period_no, shift
 from tapeworks.scaling.rows import union_all
 from tapeworks.scaling.running import Reach, Running, latest
-from tapeworks.scaling.slices import Slices
+from tapeworks.scaling.slices import scan_distinct
 
 # At one instant, events come before the rows that look at them.
 _ORDER = ["_instant", "_lane", "seq", "data_pos"]
@@ -48,8 +48,7 @@ def join_as_of(
         name: latest(F.when(F.col("_lane") == lane, event)) for lane, name in enumerate(offsets)
     }
     return (
-        Slices(_interleave(rows, events, shifts), keys, _ORDER)
-        .scan(_interleave(rows.distinct(), events.distinct(), shifts), **found)
+        scan_distinct(_interleave(rows, events, shifts), keys, _ORDER, **found)
         .where(F.col("_lane") == len(shifts))
         .select(*rows.columns, *offsets)
     )
@@ -70,11 +69,9 @@ def join_window_aggregates(
     again where it leaves. A row then needs what has entered earlier in its block and what will
     leave later in it. Nothing is subtracted, so extremes work and sums lose no precision.
     """
-
-    def timeline(rows: DataFrame, events: DataFrame) -> DataFrame:
-        lanes = _interleave(rows, events, [-through, -after])
-        return lanes.withColumn("_block", period_no("_instant", through - after))
-
+    timeline = _interleave(rows, events, [-through, -after]).withColumn(
+        "_block", period_no("_instant", through - after)
+    )
     enters, leaves, is_row = (F.col("_lane") == lane for lane in range(3))
     halves, results = {}, []
     for name, (aggregate, value) in aggregates.items():
@@ -83,8 +80,7 @@ def join_window_aggregates(
         halves[leaving] = aggregate(F.when(leaves, value), Reach.AFTER)
         results.append(halves[entered].stitch(F.col(entered), F.col(leaving)).alias(name))
     return (
-        Slices(timeline(rows, events), [*keys, "_block"], _ORDER)
-        .scan(timeline(rows.distinct(), events.distinct()), **halves)
+        scan_distinct(timeline, [*keys, "_block"], _ORDER, **halves)
         .where(is_row)
         .select(*rows.columns, *results)
     )

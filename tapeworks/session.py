@@ -34,6 +34,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -78,11 +80,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def compute(rows: DataFrame) -> None:
+    """Run a plan to its end for the sake of its side effects, and discard the rows."""
+    rows.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for several actions. Blocks on a lost executor are computed again."""
+    """Cache rows for several actions. Blocks on a lost executor are computed again.
+
+    The cache is filled first, or else actions that run side by side would each compute the rows.
+    """
     try:
-        yield rows.persist()
+        compute(rows.persist().select())
+        yield rows
     finally:
         rows.unpersist()
 

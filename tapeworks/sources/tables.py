@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeworks.operators.frames import text_frames
+from tapeworks.scaling.rows import across_cores
 from tapeworks.schemas import TABLE_SCHEMAS
 
 # A backlog is worked off in loads of this size, so a failure repeats a bounded amount of work.
@@ -19,6 +20,11 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_frames(read_table(spark, data_dir, "frames"))
 
 
+def read_messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``read_messages`` for jobs that parse first and shuffle only what they extract."""
+    return across_cores(read_messages(spark, data_dir))
+
+
 def table_files(data_dir: str, name: str) -> str:
     """A glob for the table's files. Unlike a plain path, it lets a stream read a single file."""
     return f"{data_dir}/{{{name}.parquet}}"

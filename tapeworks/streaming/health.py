@@ -13,37 +13,43 @@ from tapeworks.operators.log_events import state_events
 from tapeworks.operators.subscriptions import Subscriptions
 from tapeworks.schemas import FEED
 from tapeworks.storage.table import Table
-from tapeworks.streaming.loads import NEW_FRAMES, keep_aggregate
+from tapeworks.streaming.loads import NEW_FRAMES, NEW_LOG_EVENTS
 
 _RATES = ["n_messages", "raw_bytes", "n_errors"]
 
 
 def _counter_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/counters", merge=metrics.merge_message_words)
+    return Table(spark, f"{folder}/counters", merge=metrics.merge_message_counts)
 
 
 def keep_counters(frames: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Count each feed's messages as they land."""
-    words = metrics.message_words(text_frames(frames))
-    return keep_aggregate(words, folder, _counter_table(frames.sparkSession, folder), every)
+    table = _counter_table(frames.sparkSession, folder)
+
+    def count(messages: DataFrame, load_id: int) -> None:
+        table.append(metrics.count_messages(messages), load_id)
+
+    return NEW_FRAMES.for_each_load(text_frames(frames).drop("raw"), folder, count, every)
 
 
 def current_counters(spark: SparkSession, folder: str, subscriptions: Subscriptions) -> DataFrame:
     """Per feed, its messages, the segments that they have filled, and when the last one came."""
-    counts = metrics.count_messages(_counter_table(spark, folder).read())
-    return metrics.with_buffer_swaps(counts, subscriptions).select(
-        *FEED, "messages_total", "buffer_swaps_total", "last_recv_ts"
-    )
+    counters = metrics.with_buffer_swaps(_counter_table(spark, folder).read(), subscriptions)
+    return counters.select(*FEED, "messages_total", "buffer_swaps_total", "last_recv_ts")
 
 
 def _status_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/status", merge=metrics.merge_event_words)
+    return Table(spark, f"{folder}/status", merge=metrics.merge_log_summaries)
 
 
 def keep_status(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Follow the lifecycle log. A line that lands late never overrides a newer one."""
-    words = metrics.event_words(state_events(lines))
-    return keep_aggregate(words, folder, _status_table(lines.sparkSession, folder), every)
+    table = _status_table(lines.sparkSession, folder)
+
+    def follow(events: DataFrame, load_id: int) -> None:
+        table.append(metrics.summarize_log(events), load_id)
+
+    return NEW_LOG_EVENTS.for_each_load(state_events(lines), folder, follow, every)
 
 
 def current_status(spark: SparkSession, folder: str) -> DataFrame:

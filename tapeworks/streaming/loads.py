@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapeworks.functions.numbers import bit_mask, bit_word
 from tapeworks.functions.times import HOUR, period_no
 from tapeworks.schemas import FEED, INSTRUMENT
-from tapeworks.session import run_together
+from tapeworks.session import compute, run_together
 from tapeworks.storage.table import Table
 
 # Takes a load's rows and its number. After a crash, the last load comes again, unchanged.
@@ -39,6 +39,16 @@ def for_each_load(
     )
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait for streams that belong together. If one of them fails, stop the others and raise."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def keep_aggregate(
     aggregate: DataFrame, folder: str, table: Table, every: str | None = None
 ) -> StreamingQuery:
@@ -47,7 +57,7 @@ def keep_aggregate(
     def store(changed: DataFrame, load_id: int) -> None:
         if not table.append(changed, load_id):
             # Spark saves the aggregation's state only if the load is computed to its end.
-            changed.write.format("noop").mode("append").save()
+            compute(changed)
 
     return for_each_load(aggregate, folder, store, every, output_mode="update")
 
@@ -69,11 +79,13 @@ class Ledger:
     bitmaps are filed by hour and a load reads only the hours that it touches.
 
     Attributes:
-        keys: the columns that identify a row together with ``seq``.
+        keys: the columns that identify a row together with its number.
+        number: a column of whole numbers that mostly follow each other within a key.
         time: a timestamp column that is never null.
     """
 
     keys: Sequence[str]
+    number: str
     time: str
 
     def for_each_load(
@@ -96,8 +108,8 @@ class Ledger:
         return for_each_load(stream, folder, handle_unseen, every)
 
     def _marked(self, rows: DataFrame) -> DataFrame:
-        hour = period_no(self.time, HOUR)
-        return rows.withColumns({"hour": hour, "word": bit_word("seq"), "bits": bit_mask("seq")})
+        word, bits = bit_word(self.number), bit_mask(self.number)
+        return rows.withColumns({"hour": period_no(self.time, HOUR), "word": word, "bits": bits})
 
     def _merge(self, marks: DataFrame) -> DataFrame:
         words = marks.groupBy("hour", *self.keys, "word").agg(F.bit_or("bits").alias("bits"))
@@ -112,5 +124,6 @@ class Ledger:
         )
 
 
-NEW_FRAMES = Ledger(FEED, "recv_ts")
-NEW_MESSAGE_ROWS = Ledger([*INSTRUMENT, "data_pos"], "ts")
+NEW_FRAMES = Ledger(FEED, "seq", "recv_ts")
+NEW_LOG_EVENTS = Ledger(["log_id"], "line_no", "ts")
+NEW_MESSAGE_ROWS = Ledger([*INSTRUMENT, "data_pos"], "seq", "ts")

@@ -14,10 +14,10 @@ from tapeworks.operators.subscriptions import Subscriptions, validate_configs
 from tapeworks.scaling.rows import union_all
 from tapeworks.schemas import FEED
 from tapeworks.session import cached, run_together
-from tapeworks.sinks.stores import TypedTables, raw_store, with_day
+from tapeworks.sinks.stores import TypedTables, quarantine, raw_store, with_day
 from tapeworks.sources.landing import read_landing
 from tapeworks.storage.table import Table
-from tapeworks.streaming.loads import Ledger
+from tapeworks.streaming.loads import Ledger, await_all, for_each_load
 
 _log = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ class Recorder:
             partial(started.write.mode("append").text, self.log_folder),
         )
         routed = subscriptions.route(text_frames(frames))
-        ledger = Ledger(_SUBSCRIPTION, "recv_ts")
+        ledger = Ledger(_SUBSCRIPTION, "seq", "recv_ts")
         return ledger.for_each_load(routed, self._folder, self._store, every)
 
     def report(self) -> DataFrame:
@@ -127,10 +127,14 @@ def record_feeds(
 ) -> DataFrame:
     """Record what has landed in the input folder and return the recorder's report.
 
-    With ``every``, keep recording until the stream is stopped.
+    With ``every``, keep recording until the stream is stopped. Lines of the input that are no
+    frame at all are set aside in the quarantine under ``misfits``.
     """
-    spark = configs.sparkSession
-    frames = read_landing(spark, input_folder, input_format, stream=True).frames
-    recorder = Recorder(spark, output_folder)
-    recorder.start(configs, capabilities, frames, every).awaitTermination()
+    spark, misfit_folder = configs.sparkSession, f"{output_folder}/misfits"
+    landing = read_landing(spark, input_folder, input_format, stream=True)
+    recorder, misfits = Recorder(spark, output_folder), quarantine(spark, misfit_folder)
+    await_all(
+        recorder.start(configs, capabilities, landing.frames, every),
+        for_each_load(landing.misfits, misfit_folder, misfits.append, every),
+    )
     return recorder.report()

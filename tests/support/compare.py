@@ -48,7 +48,7 @@ def _same(actual: object, expected: object) -> bool:
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[tuple]
 ) -> None:
-    """Check column names, types and rows. Expected tuples take the names and types of ``actual``."""
+    """Check column names, types and rows. Expected tuples take the schema of ``actual``."""
     if isinstance(actual, DataFrame):
         actual = actual.toArrow()
     if isinstance(expected, DataFrame):

@@ -94,7 +94,8 @@ def snapshot_drift(rows: list[dict]) -> Iterator[tuple]:
     for steps in books(rows):
         for row, before, after in steps[1:]:
             if row["msg_type"] == "snapshot":
-                shared, same = len(before.keys() & after.keys()), len(before.items() & after.items())
+                shared = len(before.keys() & after.keys())
+                same = len(before.items() & after.items())
                 counts = same, shared - same, len(after) - shared, len(before) - shared
                 yield *_identity(row), row["ts"], *counts
 

@@ -4,15 +4,17 @@ import pytest
 
 from tapeworks.plans.catalog import all_jobs
 from tapeworks.schemas import TABLE_SCHEMAS
+from tests.support.parallel import run_selected_jobs
 from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, []))
+def results(request, spark, tmp_path_factory):
+    data_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, []))
+    yield from run_selected_jobs(request, spark, data_dir)
 
 
 @pytest.mark.parametrize("name", all_jobs())
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    expected = [(0,)] if name == "feeds_running" else []
-    assert all_jobs()[name](spark, empty_dir).collect() == expected
+def test_empty_tables_give_an_empty_result(results, name):
+    expected = [{"feeds_running": 0}] if name == "feeds_running" else []
+    assert results[name].result().to_pylist() == expected

@@ -71,7 +71,8 @@ def test_correlations_with_ties_chains_gaps_and_flat_stretches(strained, tmp_pat
         for hour, level in enumerate(path)
     ]
     data_dir = write_tables(tmp_path, ticks=ticks)
-    assert_same_rows(getattr(jobs, name)(strained, data_dir), run_sql(sql_definition(name), data_dir))
+    expected = run_sql(sql_definition(name), data_dir)
+    assert_same_rows(getattr(jobs, name)(strained, data_dir), expected)
 
 
 def cash_values_by_hand(data_dir):

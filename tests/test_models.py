@@ -68,7 +68,8 @@ def test_the_forecast_beats_the_last_hour_without_later_frames(spark, sample_dir
     noon = at(60 * 3600)
     morning = [row for row in read_rows(sample_dir, "frames") if row["recv_ts"] < noon]
     blind = jobs.message_volume_forecast(spark, write_tables(tmp_path, frames=morning))
-    assert_same_rows(*[it.where(it.hour_start <= noon).drop("n_messages") for it in (blind, forecasts)])
+    until_noon = [it.where(it.hour_start <= noon).drop("n_messages") for it in (blind, forecasts)]
+    assert_same_rows(*until_noon)
 
 
 def test_liquidity_tiers_are_a_k_means_optimum_of_the_right_features(inputs):

@@ -55,9 +55,10 @@ def test_each_fault_gives_its_reason(spark):
 
 
 def test_a_book_message_gives_a_row_per_level(spark):
-    levels = decode(messages(spark, [BOOK]), "book").select("side", "level_pos", "price", "qty", "ts")
+    levels = decode(messages(spark, [BOOK]), "book")
     expected = [("bid", 0, 99.5, 1.25), ("bid", 1, 89.5, 0.0), ("ask", 0, 100.5, 2.0)]
-    assert_same_rows(levels, [(*level, at(7)) for level in expected])
+    assert_same_rows(levels.select("side", "level_pos", "price", "qty"), expected)
+    assert_same_rows(levels.select("ts", "checksum"), 3 * [(at(7), 7)])
 
 
 def test_compact_trades_need_two_plain_decimals_but_no_sound_json(spark):

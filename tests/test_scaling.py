@@ -28,7 +28,7 @@ def lopsided(spark, count):
 
 
 def test_a_sliced_scan_equals_plain_windows(strained):
-    rows = lopsided(strained, 30_000)
+    rows = lopsided(strained, 90_000)
     slices = Slices(rows, ["key"], ["time", "id"])
     forwards = Window.partitionBy("key").orderBy("time", "id")
     before = forwards.rowsBetween(Window.unboundedPreceding, -1)
@@ -41,13 +41,13 @@ def test_a_sliced_scan_equals_plain_windows(strained):
         "last": (running.latest("value"), F.last("value", True).over(forwards)),
         "lag": (running.previous("value"), F.lag(F.struct("value")).over(forwards)),
         "lead": (running.following("value"), F.lead(F.struct("value")).over(forwards)),
-        "tail": (running.recent("id", 20), F.collect_list("id").over(forwards.rowsBetween(-20, -1))),
+        "tail": (running.recent("id", 20), F.collect_list("id").over(before.rowsBetween(-20, -1))),
     }
     scanned = slices.scan(rows, **{name: sliced for name, (sliced, _) in pairs.items()})
     expected = rows.withColumns({name: plain for name, (_, plain) in pairs.items()})
-    assert scanned.agg(F.max(slices.column)).first()[0] > 1024
+    assert scanned.agg(F.max(slices.column)).first()[0] > 4096
     assert scanned.select(*expected.columns).exceptAll(expected).isEmpty()
-    assert scanned.count() == 30_000
+    assert scanned.count() == 90_000
 
 
 def test_a_hot_key_is_cut_evenly_even_within_one_instant(spark):
@@ -60,6 +60,17 @@ def test_a_hot_key_is_cut_evenly_even_within_one_instant(spark):
     assert {key for key, number, _ in sizes if number != UNCUT} == {0}
 
 
+@pytest.mark.parametrize("extra_copies", [1, 5000])
+def test_copies_are_dropped_and_a_flood_of_them_before_the_shuffle(strained, capsys, extra_copies):
+    rows = lopsided(strained, 10_000)
+    flood = lopsided(strained, 1).withColumn("n", F.explode(F.array_repeat(F.lit(0), extra_copies)))
+    landed = rows.union(rows).union(flood.drop("n"))
+    distinct = Slices(landed, ["key"], ["time", "id"]).distinct(landed)
+    distinct.explain()
+    assert ("HashAggregate" in capsys.readouterr().out) == (extra_copies > 1)
+    assert_same_rows(distinct.select(*rows.columns), rows)
+
+
 def test_small_inputs_are_not_cut(spark):
     assert not Slices(lopsided(spark, 1000), ["key"], ["id"]).has_cuts
     assert exceeds(spark.range(5), 4) and not exceeds(spark.range(5), 5)

@@ -53,10 +53,11 @@ def test_distinct_orders_are_close_to_the_exact_counts(inputs):
 
 
 def test_stored_sketches_answer_any_range_of_days(spark, tmp_path):
-    def orders_of(day):
-        return [{"order_id": str(number)} for number in range(20_000 * day, 20_000 * day + 30_000)]
+    def message_of(day):
+        bids = [{"order_id": str(number)} for number in range(20_000 * day, 20_000 * day + 30_000)]
+        return {**HEADER, "seq": day, "ts": at(86_400 * day), "bids": bids}
 
-    rows = [{**HEADER, "seq": day, "ts": at(86_400 * day), "bids": orders_of(day)} for day in range(4)]
+    rows = [message_of(day) for day in range(4)]
     approx_distinct_orders(spark, write_tables(tmp_path, order_messages=rows), str(tmp_path))
     sketches = Table(spark, f"{tmp_path}/sketches").read()
     estimate = orders_between(sketches, rows[1]["ts"].date(), rows[2]["ts"].date()).first()

@@ -49,7 +49,8 @@ def test_a_merging_table_folds_its_loads_into_few_parts(spark, tmp_path):
         table.append(keyed(spark, load, load + 1), load)
     assert_same_rows(table.read(), add_up(keyed(spark, 17)))
     assert_same_rows(table.read(before=15), add_up(keyed(spark, 15)))
-    assert [(part.first, part.last) for part in table.parts.current()] == [(16, 16), (8, 15), (0, 7)]
+    ranges = [(part.first, part.last) for part in table.parts.current()]
+    assert ranges == [(16, 16), (8, 15), (0, 7)]
     assert len(table.parts.obsolete()) == 14
     assert all(Path(part.path).exists() for part in table.parts.obsolete())
 
