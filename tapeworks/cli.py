@@ -19,20 +19,22 @@ def duration(text: str) -> timedelta:
     return pd.Timedelta(text).to_pytimedelta()
 
 
-_READERS = {datetime: datetime.fromisoformat, timedelta: duration}
+_READERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat, timedelta: duration}
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
-    """Offer each of the job's parameters after the session and the data folder."""
+    """Offer the job's parameters after the session and the data folder, unless they take code."""
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         kind, count = parameter.annotation, None
         if isinstance(kind, UnionType):
             (kind,) = set(get_args(kind)) - {NoneType}
         if get_origin(kind) is Sequence:
             (kind,), count = get_args(kind), "+"
+        if kind not in _READERS:
+            continue
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            type=_READERS.get(kind, kind),
+            type=_READERS[kind],
             nargs=count,
             default=parameter.default,
             help=None if parameter.default is None else "default: %(default)s",

@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from tapeworks.functions.logic import any_of, let
 from tapeworks.functions.numbers import ColumnOrName, as_column
 
-_SEAL = "_seal"
+_SEAL = "_tapeworks_seal"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",

@@ -7,11 +7,12 @@ deviation, so that the outliers being looked for do not distort either.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.functions.times import HOUR, floor_time, micros_between, parse_provider_time
+from tapeworks.functions.times import HOUR, floor_time, micros_between, parse_provider_time, shift
 from tapeworks.operators.decode import check_messages
 from tapeworks.operators.delivery import sent_times
 from tapeworks.operators.log_events import is_up, log_events
 from tapeworks.scaling.lookup import Lookup
+from tapeworks.scaling.rows import union_all
 from tapeworks.schemas import FEED, LOG_ORDER
 from tapeworks.session import checkpoint
 
@@ -19,16 +20,16 @@ from tapeworks.session import checkpoint
 OUTLIER_SCORE = 3.5
 
 _FEED_HOUR = [*FEED, "hour_start"]
+_COUNTS = ["n_messages", "n_trouble_events"]
 # For normally distributed values, the standard deviation is this many median absolute deviations.
 _SIGMAS_PER_DEVIATION = 1.4826
 _MEDIAN_ACCURACY = 1000
 
 
-def hourly_profile(messages: DataFrame, lines: DataFrame) -> DataFrame:
-    """A row per feed and hour with a message or a log event that tells of trouble."""
+def _hourly_traffic(messages: DataFrame) -> DataFrame:
     hour = floor_time("recv_ts", HOUR).alias("hour_start")
     latency = micros_between(parse_provider_time(F.get(sent_times(), 0)), "recv_ts")
-    traffic = (
+    return (
         check_messages(messages)
         .select(
             *FEED,
@@ -47,13 +48,23 @@ def hourly_profile(messages: DataFrame, lines: DataFrame) -> DataFrame:
             F.avg("rejected").alias("reject_share"),
         )
     )
+
+
+def hourly_profile(messages: DataFrame, lines: DataFrame) -> DataFrame:
+    """A row per feed and hour that has messages, has trouble in the log, or begins a silence."""
+    traffic = checkpoint(_hourly_traffic(messages))
+    has_successor = F.col("hour_start") < traffic.agg(F.max("hour_start")).scalar()
+    next_hour = shift("hour_start", HOUR).alias("hour_start")
+    successors = traffic.where(has_successor).select(*FEED, next_hour)
     trouble = (
         log_events(lines)
         .where(~is_up())
         .groupBy(*FEED, floor_time("ts", HOUR).alias("hour_start"))
         .agg(F.count_distinct(*LOG_ORDER).alias("n_trouble_events"))
     )
-    return traffic.join(trouble, _FEED_HOUR, "full").fillna(0, ["n_messages", "n_trouble_events"])
+    every_hour = union_all([traffic, trouble, successors])
+    measures = [F.max(name).alias(name) for name in every_hour.columns if name not in _FEED_HOUR]
+    return every_hour.groupBy(*_FEED_HOUR).agg(*measures).fillna(0, _COUNTS)
 
 
 def _median(value: Column) -> Column:
@@ -63,13 +74,13 @@ def _median(value: Column) -> Column:
 def _signals() -> dict[str, tuple[Column, Column]]:
     """Each signal on a scale where its noise is about even, and the least noise to expect.
 
-    That least noise falls with the hour's number of messages. It keeps a steady or a sparse feed
-    from raising an alarm over one odd message.
+    That least noise falls with the number of messages. It keeps a steady or a sparse feed from
+    raising an alarm over one odd message.
     """
-    count, latency_ms = F.nullifzero("n_messages"), F.col("median_latency_us") / 1000
-    chance = 1 / F.sqrt(count)
+    latency_ms = F.col("median_latency_us") / 1000
+    chance = 1 / F.sqrt(F.nullifzero("n_messages"))
     return {
-        "rate": (F.ln(count), 0.25 + chance),
+        "rate": (F.log1p("n_messages"), 0.25 + 1 / F.sqrt(F.exp("rate_normal"))),
         "size": (F.log1p("median_bytes"), 0.1 + chance),
         "latency": (F.signum(latency_ms) * F.log1p(F.abs(latency_ms)), 0.25 + chance),
         "rejects": (F.asin(F.sqrt("reject_share")), 0.05 + chance / 2),

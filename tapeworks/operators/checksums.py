@@ -12,17 +12,14 @@ from pyspark.sql import functions as F
 
 from tapeworks.operators.book_replay import replay_books
 from tapeworks.operators.entries import is_snapshot
-from tapeworks.operators.order_history import implied_level_updates
+from tapeworks.operators.order_history import as_book_messages
 from tapeworks.scaling.lookup import Lookup
-from tapeworks.scaling.rows import union_all
 from tapeworks.schemas import ARRIVAL_ORDER, INSTRUMENT, MESSAGE_ROW
 from tapeworks.session import checkpoint
 from tapeworks.tasks.ladder import Measure, checksum
 
 CHECKSUM_DEPTH = 10
 
-# Summed order quantities keep this many decimals, which undoes floating-point error.
-_QTY_DECIMALS = 8
 _COMPUTED = pa.schema({"computed": pa.int64()})
 
 
@@ -34,30 +31,7 @@ def verify_level_checksums(
     The status is ``match``, ``mismatch``, or ``no_snapshot`` for a difference before the book's
     first snapshot, when the rebuilt book cannot be complete yet.
     """
-    return _with_status(replay_books(messages, recipe, _COMPUTED, depth), messages)
-
-
-def verify_order_checksums(
-    messages: DataFrame, recipe: Measure = checksum, depth: int = CHECKSUM_DEPTH
-) -> DataFrame:
-    """Like ``verify_level_checksums``, for level 3 messages."""
-    level = F.struct("price", F.round("qty", _QTY_DECIMALS).alias("qty"))
-    sides = [
-        F.collect_list(F.when(F.col("side") == side, level)).alias(f"{side}s")
-        for side in ("bid", "ask")
-    ]
-    headers = messages.select(*MESSAGE_ROW, "ts", "checksum")
-    as_updates = checkpoint(
-        union_all([headers, implied_level_updates(messages)])
-        .groupBy(*MESSAGE_ROW, "ts")
-        .agg(F.lit("update").alias("msg_type"), F.max("checksum").alias("checksum"), *sides)
-    )
-    return _with_status(replay_books(as_updates, recipe, _COMPUTED, depth), messages)
-
-
-def _with_status(computed: DataFrame, messages: DataFrame) -> DataFrame:
-    position = F.struct(*ARRIVAL_ORDER)
-    snapshots = messages.where(is_snapshot())
+    position, snapshots = F.struct(*ARRIVAL_ORDER), messages.where(is_snapshot())
     anchors = snapshots.groupBy(*INSTRUMENT).agg(F.min(position).alias("anchor"))
     status = (
         F.when(F.col("checksum") == F.col("computed"), "match")
@@ -66,6 +40,13 @@ def _with_status(computed: DataFrame, messages: DataFrame) -> DataFrame:
     )
     return (
         Lookup(anchors, INSTRUMENT)
-        .join(computed, "left")
+        .join(replay_books(messages, recipe, _COMPUTED, depth), "left")
         .select(*MESSAGE_ROW, "ts", "checksum", "computed", status.alias("status"))
     )
+
+
+def verify_order_checksums(
+    messages: DataFrame, recipe: Measure = checksum, depth: int = CHECKSUM_DEPTH
+) -> DataFrame:
+    """Like ``verify_level_checksums``, for level 3 messages."""
+    return verify_level_checksums(checkpoint(as_book_messages(messages)), recipe, depth)

@@ -11,6 +11,7 @@ from tapeworks.functions.logic import let
 from tapeworks.functions.numbers import split_by_magnitude
 from tapeworks.functions.times import micros_between
 from tapeworks.operators.entries import is_snapshot, is_usable_order
+from tapeworks.scaling.rows import union_all
 from tapeworks.scaling.running import Reach, following, latest, lowest, previous, total
 from tapeworks.scaling.slices import Slices, scan_derived, scan_distinct
 from tapeworks.schemas import ARRIVAL_ORDER, INSTRUMENT, MESSAGE_ROW
@@ -75,12 +76,14 @@ def _resting_spells(messages: DataFrame) -> tuple[DataFrame, Slices]:
     return spells, by_order
 
 
-def implied_level_updates(messages: DataFrame) -> DataFrame:
-    """The level 2 updates behind an order feed: a row per message and level that it changes."""
+def _level_totals(messages: DataFrame, restate_snapshots: bool) -> DataFrame:
+    """What rests at a level after each message that changes it, or that is a snapshot of it."""
     spells, _ = _resting_spells(messages)
 
     def move(message: str, neighbour: str, sign: int) -> Column:
-        happens = F.isnotnull(message) & ~F.col("state").eqNullSafe(F.col(neighbour))
+        happens = ~F.col("state").eqNullSafe(F.col(neighbour))
+        if restate_snapshots:
+            happens |= F.col(f"{message}.is_snapshot")
         return F.when(happens, F.col(message).withField("sign", F.lit(sign)))
 
     moves = F.array(move("since", "state_before", 1), move("until", "state_after", -1))
@@ -88,7 +91,7 @@ def implied_level_updates(messages: DataFrame) -> DataFrame:
     changes = (
         spells.select(*INSTRUMENT, "state.*", F.inline(moves))
         .where(F.isnotnull("sign"))
-        .groupBy(*_LEVEL, *ARRIVAL_ORDER, "ts")
+        .groupBy(*_LEVEL, *ARRIVAL_ORDER, "ts", "is_snapshot")
         .agg(
             F.sum("sign").alias("added"),
             *[F.sum(F.col("sign") * part).alias(name) for name, part in parts.items()],
@@ -97,7 +100,36 @@ def implied_level_updates(messages: DataFrame) -> DataFrame:
     sums = {f"total_{name}": total(name) for name in parts}
     levels = scan_derived(changes, _LEVEL, ARRIVAL_ORDER, n_orders=total("added"), **sums)
     qty = F.when(F.col("n_orders") > 0, sum(map(F.col, sums))).otherwise(0.0)
-    return levels.select(*MESSAGE_ROW, "side", "price", "ts", "n_orders", qty.alias("qty"))
+    return levels.withColumn("qty", qty)
+
+
+def implied_level_updates(messages: DataFrame) -> DataFrame:
+    """The level 2 updates behind an order feed: a row per message and level that it changes."""
+    levels = _level_totals(messages, restate_snapshots=False)
+    return levels.select(*MESSAGE_ROW, "side", "price", "ts", "n_orders", "qty")
+
+
+def as_book_messages(messages: DataFrame, qty_decimals: int = 8) -> DataFrame:
+    """Rewrite each level 3 message as the level 2 message with the same effect.
+
+    A snapshot lists what it leaves resting and not what it clears, so no list is longer than twice
+    the original's. Sums keep ``qty_decimals`` decimals, which undoes floating-point error.
+    """
+    levels = _level_totals(messages, restate_snapshots=True)
+    listed = levels.where(~F.col("is_snapshot") | (F.col("n_orders") > 0))
+    entry = F.struct("price", F.round("qty", qty_decimals).alias("qty"))
+    bids, asks = (F.collect_list(F.when(F.col("side") == side, entry)) for side in ("bid", "ask"))
+    return (
+        union_all([messages.drop("bids", "asks"), listed])
+        .groupBy(*MESSAGE_ROW)
+        .agg(
+            F.max("msg_type").alias("msg_type"),
+            F.max("ts").alias("ts"),
+            bids.alias("bids"),
+            asks.alias("asks"),
+            F.max("checksum").alias("checksum"),
+        )
+    )
 
 
 def order_lives(messages: DataFrame) -> DataFrame:

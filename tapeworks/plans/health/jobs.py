@@ -10,6 +10,7 @@ from tapeworks.operators.subscriptions import feed_settings
 from tapeworks.operators.trades import arrival_lateness
 from tapeworks.schemas import FEED
 from tapeworks.session import output_folder, run_together
+from tapeworks.sinks.metrics_text import write_metrics_text
 from tapeworks.sinks.stores import quarantine
 from tapeworks.sources.configs import read_configs, read_subscriptions
 from tapeworks.sources.log_files import read_log_files
@@ -43,13 +44,25 @@ def read_feed_log(
     return events.read()
 
 
+def _health(spark: SparkSession, data_dir: str) -> DataFrame:
+    messages, lines = read_messages(spark, data_dir), read_table(spark, data_dir, "log_lines")
+    return metrics.health_metrics(messages, lines, read_subscriptions(spark, data_dir))
+
+
 def feed_health_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the table of all five health metrics, labelled by feed."""
-    messages, lines = read_messages(spark, data_dir), read_table(spark, data_dir, "log_lines")
-    health = metrics.health_metrics(messages, lines, read_subscriptions(spark, data_dir))
-    return Table(spark, f"{output_folder(spark, 'health', output_dir)}/metrics").replace(health)
+    folder = output_folder(spark, "health", output_dir)
+    return Table(spark, f"{folder}/metrics").replace(_health(spark, data_dir))
+
+
+def export_metrics_text(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, prefix: str = "tapeworks_"
+) -> DataFrame:
+    """Write the five health metrics in the Prometheus text format, and return the lines."""
+    folder = output_folder(spark, "metrics-text", output_dir)
+    return write_metrics_text(_health(spark, data_dir), folder, prefix)
 
 
 def messages_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,6 @@ Run again with the same ``output_dir``, a job resumes and reads only the files t
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeworks.operators.book_state import LEVELS, ORDERS
-from tapeworks.operators.decode import decode_book_messages
 from tapeworks.operators.frames import raw_feed, text_frames
 from tapeworks.schemas import FEED
 from tapeworks.session import output_folder
@@ -82,9 +80,8 @@ def stream_book_state(
 ) -> DataFrame:
     """Keep every level 2 book current, straight from the raw frames."""
     folder = output_folder(spark, "live-books", output_dir)
-    messages = decode_book_messages(text_frames(stream_table(spark, data_dir, "frames")))
-    books.keep_books(LEVELS, messages, folder).awaitTermination()
-    return books.current_books(LEVELS, spark, folder)
+    books.keep_levels(stream_table(spark, data_dir, "frames"), folder).awaitTermination()
+    return books.current_levels(spark, folder)
 
 
 def stream_resting_orders(
@@ -92,9 +89,8 @@ def stream_resting_orders(
 ) -> DataFrame:
     """Keep the table of resting level 3 orders current."""
     folder = output_folder(spark, "live-orders", output_dir)
-    messages = stream_table(spark, data_dir, "order_messages")
-    books.keep_books(ORDERS, messages, folder).awaitTermination()
-    return books.current_books(ORDERS, spark, folder)
+    books.keep_orders(stream_table(spark, data_dir, "order_messages"), folder).awaitTermination()
+    return books.current_orders(spark, folder)
 
 
 def stream_latest_quotes(

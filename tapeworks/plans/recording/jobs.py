@@ -29,7 +29,8 @@ ARCHIVE_AS_OF = datetime(2025, 4, 1)
 def run_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the recorder end to end, and report per subscription what it stored."""
     folder = output_folder(spark, "recorder", output_dir)
-    return record_feeds(*read_configs(spark, data_dir), table_files(data_dir, "frames"), folder)
+    landed = table_files(spark, data_dir, "frames")
+    return record_feeds(*read_configs(spark, data_dir), landed, folder)
 
 
 def record_book_segments(

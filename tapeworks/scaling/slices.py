@@ -10,7 +10,6 @@ even rows that share one timestamp are divided. As in Spark's range partitioning
 the cuts. They only balance the work: every row is processed, and any cuts give the same result.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -24,6 +23,9 @@ from tapeworks.session import SLICE_ROWS, checkpoint
 # The slice number of the rows of a key that is small enough to stay in one piece.
 UNCUT = -1
 
+# Cutting costs a second pass, so this many slices' worth of rows may stay together if it is all
+# there is, or no more than one core's share.
+_TOLERABLE_SLICES = 8
 # Slices grow with the input, so that their number, and with it every broadcast here, does not.
 _MAX_SLICES = 32_768
 # Cutting at every 16th sampled position keeps slices within about 25% of each other in size.
@@ -68,7 +70,7 @@ class Slices:
         self._cuts: dict[int, DataFrame] = {}
         self._copies_fill_a_slice = False
         slice_rows = max(1, SLICE_ROWS.get(source.sparkSession) // row_cost)
-        if exceeds(source, 2 * slice_rows):
+        if exceeds(source, _TOLERABLE_SLICES * slice_rows):
             self._plan(source, slice_rows)
 
     @property
@@ -158,10 +160,17 @@ class Slices:
             .groupBy(*self._keys, F.struct(*self._order).alias("_position"))
             .agg(F.count("*").alias("_copies"))
         )
-        n_positions, most_copies = sample.agg(F.count("*"), F.max("_copies")).first()
-        self._copies_fill_a_slice = (most_copies or 0) > per_slice
-        thinning = max(1, math.ceil(n_positions / (per_slice * _MAX_SLICES)))
-        self._cuts = self._choose_cuts(sample.sample(fraction=1 / thinning, seed=0), per_slice)
+        per_key = sample.groupBy(*self._keys).agg(
+            F.count("*").alias("_size"), F.max("_copies").alias("_copies")
+        )
+        totals = per_key.agg(F.sum("_size"), F.max("_size"), F.max("_copies")).first()
+        size, largest_key, most_copies = (total or 0 for total in totals)
+        self._copies_fill_a_slice = most_copies > per_slice
+
+        fair_share = size / source.sparkSession.sparkContext.defaultParallelism
+        if largest_key > min(fair_share, _TOLERABLE_SLICES * per_slice):
+            thinned = sample.sample(fraction=min(1.0, per_slice * _MAX_SLICES / size), seed=0)
+            self._cuts = self._choose_cuts(thinned, per_slice)
 
     def _choose_cuts(self, sample: DataFrame, per_slice: int) -> dict[int, DataFrame]:
         """For each stride in use, the cuts that a row meets next, by key and slice so far."""

@@ -23,7 +23,7 @@ class Setting(NamedTuple):
 
 
 # The fewest rows of one key that are worth a task of their own.
-SLICE_ROWS = Setting("spark.tapeworks.sliceRows", 65_536)
+SLICE_ROWS = Setting("spark.tapeworks.sliceRows", 16_384)
 # The most rows that a lookup table may have and still be broadcast.
 BROADCAST_ROWS = Setting("spark.tapeworks.broadcastRows", 500_000)
 # How many symbols share one side of a tile of the correlation matrix.

@@ -16,6 +16,7 @@ from tapeworks.storage.folder import Folder
 from tapeworks.storage.table import MAX_ROWS_PER_FILE, Table
 
 _FOLDERS = ["bucket", "period_start"]
+_LONGEST_PERIOD_DAYS = 31
 
 
 def _period() -> dict[str, Column]:
@@ -50,7 +51,9 @@ def archive_closed_periods(
     )
     reader = spark.read.schema(due.schema)
     if Folder(spark, folder).holds("frames"):
-        due = due.join(reader.parquet(path), [*FEED, "seq"], "left_anti")
+        first_day = messages.agg(utc_day(F.min("recv_ts"))).scalar()
+        overlaps = F.col("period_start") > F.date_sub(first_day, _LONGEST_PERIOD_DAYS)
+        due = due.join(reader.parquet(path).where(overlaps), [*FEED, "seq"], "left_anti")
     layout = [*_FOLDERS, *FEED, "seq"]
     compacted = due.repartitionByRange(*layout).sortWithinPartitions(*layout)
     compacted.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeworks.operators.frames import text_frames
 from tapeworks.scaling.rows import across_cores
 from tapeworks.schemas import TABLE_SCHEMAS
+from tapeworks.storage.folder import Folder
 
 # A backlog is worked off in loads of this size, so a failure repeats a bounded amount of work.
 MAX_LOAD_BYTES = 64 * 2**30
@@ -25,8 +26,10 @@ def read_messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return across_cores(read_messages(spark, data_dir))
 
 
-def table_files(data_dir: str, name: str) -> str:
+def table_files(spark: SparkSession, data_dir: str, name: str) -> str:
     """A glob for the table's files. Unlike a plain path, it lets a stream read a single file."""
+    if not Folder(spark, data_dir).holds(f"{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no table {name}.parquet")
     return f"{data_dir}/{{{name}.parquet}}"
 
 
@@ -35,4 +38,4 @@ def stream_table(
 ) -> DataFrame:
     """Read an input table as a stream, in loads of about ``load_bytes`` and at least one file."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", load_bytes)
-    return reader.parquet(table_files(data_dir, name))
+    return reader.parquet(table_files(spark, data_dir, name))

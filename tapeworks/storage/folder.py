@@ -19,11 +19,12 @@ class Folder:
         """The folder's full address, which means the same to libraries other than Hadoop."""
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
-    def names(self) -> list[str]:
-        """The names directly inside the folder; none if it does not exist."""
-        if not self._files.exists(self._root):
+    def names(self, subfolder: str = ".") -> list[str]:
+        """The names directly inside the folder or a subfolder; none if that does not exist."""
+        if not self.holds(subfolder):
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._root)]
+        entries = self._files.listStatus(self._hadoop_path(self._root, subfolder))
+        return [entry.getPath().getName() for entry in entries]
 
     def holds(self, name: str) -> bool:
         """Whether something exists under the relative name."""

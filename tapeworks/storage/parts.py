@@ -20,6 +20,10 @@ from tapeworks.storage.folder import Folder
 
 _PART_NAME = re.compile(r"loads-(\d+)-(\d+)-[0-9a-f]+")
 _SCHEMA_FILE = "_schema.json"
+# Parts are shelved by their last load, so a stream that has run for months lists only a few.
+_LOADS_PER_SHELF = 256
+
+Save = Callable[[str], object]
 
 
 class Part(NamedTuple):
@@ -39,10 +43,19 @@ class Parts:
 
     def current(self, before: float = math.inf) -> Iterator[Part]:
         """The finished parts that together hold the loads below ``before``, newest first."""
-        for part in self._all():
-            if part.last < before and self._folder.holds(f"{part.name}/{_SCHEMA_FILE}"):
-                before = part.first
-                yield part
+        for shelf in self._shelves():
+            if int(shelf) * _LOADS_PER_SHELF >= before:
+                continue
+            for part in self._parts_on(shelf):
+                if part.last < before and self._folder.holds(f"{part.name}/{_SCHEMA_FILE}"):
+                    before = part.first
+                    yield part
+
+    def newest(self) -> Part:
+        """The part that was put in force last."""
+        for part in self.current():
+            return part
+        raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
 
     def next_load(self) -> int:
         """The number after that of the last finished load."""
@@ -54,34 +67,33 @@ class Parts:
         The state before the last load is spared, since a stream that repeats that load reads it.
         """
         last = self.next_load() - 1
-        needed = {*self.current(), *self.current(before=last)}
-        return [part for part in self._all() if part.last <= last and part not in needed]
+        needed = {*self.current(before=last + 1), *self.current(before=last)}
+        parts = [part for shelf in self._shelves() for part in self._parts_on(shelf)]
+        return [part for part in parts if part.last <= last and part not in needed]
 
     def schema(self, part: Part) -> StructType:
         """The columns that the part was written with. They are known even if it has no rows."""
         text = self._folder.read_text(f"{part.name}/{_SCHEMA_FILE}")
         return StructType.fromJson(json.loads(text))
 
-    def newest(self) -> Part:
-        """The part that was put in force last."""
-        for part in self.current():
-            return part
-        raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
-
-    def replace(self, save: Callable[[str], object], schema: StructType) -> str:
+    def replace(self, save: Save, schema: StructType) -> str:
         """Publish a part that hides all others, and return its path."""
         return self.publish(save, schema, 0, self.next_load())
 
-    def publish(
-        self, save: Callable[[str], object], schema: StructType, first: int, last: int
-    ) -> str:
+    def publish(self, save: Save, schema: StructType, first: int, last: int) -> str:
         """Have ``save`` fill a new part, put the part in force and return its path."""
-        name = f"loads-{first:010d}-{last:010d}-{uuid.uuid4().hex[:12]}"
-        save(f"{self._folder.path}/{name}")
+        name = f"{last // _LOADS_PER_SHELF}/loads-{first}-{last}-{uuid.uuid4().hex[:12]}"
+        path = f"{self._folder.path}/{name}"
+        save(path)
         self._folder.create_text(f"{name}/{_SCHEMA_FILE}", schema.json())
-        return f"{self._folder.path}/{name}"
+        return path
+
+    def _shelves(self) -> list[str]:
+        return sorted(filter(str.isdecimal, self._folder.names()), key=int, reverse=True)
 
-    def _all(self) -> list[Part]:
-        matches = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
-        parts = [Part(int(m[2]), int(m[1]), m[0], f"{self._folder.path}/{m[0]}") for m in matches]
+    def _parts_on(self, shelf: str) -> list[Part]:
+        parts = []
+        for match in filter(None, map(_PART_NAME.fullmatch, self._folder.names(shelf))):
+            name, (first, last) = f"{shelf}/{match[0]}", map(int, match.groups())
+            parts.append(Part(last, first, name, f"{self._folder.path}/{name}"))
         return sorted(parts, reverse=True)

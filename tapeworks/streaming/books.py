@@ -7,7 +7,10 @@ whenever the table folds its loads together.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tapeworks.operators.book_state import BookKind
+from tapeworks.operators.book_state import LEVELS, ORDERS, BookKind
+from tapeworks.operators.decode import decode_book_messages
+from tapeworks.operators.frames import raw_feed
+from tapeworks.scaling.rows import across_cores
 from tapeworks.session import cached
 from tapeworks.storage.table import Table
 from tapeworks.streaming.loads import for_each_load
@@ -17,19 +20,34 @@ def _change_table(kind: BookKind, spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/books", merge=kind.merge_changes)
 
 
-def keep_books(
-    kind: BookKind, messages: DataFrame, folder: str, every: str | None = None
-) -> StreamingQuery:
-    """Apply a stream of messages in the stored layout to the books of ``LEVELS`` or ``ORDERS``."""
-    table = _change_table(kind, messages.sparkSession, folder)
+def _add_load(kind: BookKind, messages: DataFrame, folder: str, load_id: int) -> None:
+    with cached(messages.drop("ts", "checksum")) as load:
+        _change_table(kind, load.sparkSession, folder).append(kind.changes(load), load_id)
 
-    def apply(load: DataFrame, load_id: int) -> None:
-        with cached(load):
-            table.append(kind.changes(load), load_id)
 
-    return for_each_load(messages.drop("ts", "checksum"), folder, apply, every)
+def keep_levels(frames: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Keep the level 2 books, from a stream of raw frames."""
 
+    def add(messages: DataFrame, load_id: int) -> None:
+        _add_load(LEVELS, decode_book_messages(across_cores(messages)), folder, load_id)
 
-def current_books(kind: BookKind, spark: SparkSession, folder: str) -> DataFrame:
-    """A row per resting level or order, with the ``last_seq`` that set it."""
-    return kind.still_resting(_change_table(kind, spark, folder).read())
+    return for_each_load(raw_feed(frames, "book"), folder, add, every)
+
+
+def current_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """A row per resting level, with the ``last_seq`` that set it."""
+    return LEVELS.still_resting(_change_table(LEVELS, spark, folder).read())
+
+
+def keep_orders(order_messages: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Keep the level 3 books, from a stream of decoded messages."""
+
+    def add(messages: DataFrame, load_id: int) -> None:
+        _add_load(ORDERS, messages, folder, load_id)
+
+    return for_each_load(order_messages, folder, add, every)
+
+
+def current_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """A row per resting order, with the ``last_seq`` that set it."""
+    return ORDERS.still_resting(_change_table(ORDERS, spark, folder).read())

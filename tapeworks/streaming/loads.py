@@ -63,11 +63,11 @@ def keep_aggregate(
 
 
 def within_hours_of(history: DataFrame, load: DataFrame, time: str) -> DataFrame:
-    """Let the scan of a table with an ``hour`` number skip the hours that a load does not touch."""
+    """Let the scan of a table with ``_hour`` numbers skip the hours that a load does not touch."""
     hours = load.select(period_no(time, HOUR)).distinct().take(_MAX_LISTED_HOURS + 1)
     if len(hours) > _MAX_LISTED_HOURS:
         return history
-    return history.where(F.col("hour").isin([hour for (hour,) in hours]))
+    return history.where(F.col("_hour").isin([hour for (hour,) in hours]))
 
 
 @dataclass(frozen=True)
@@ -108,18 +108,18 @@ class Ledger:
         return for_each_load(stream, folder, handle_unseen, every)
 
     def _marked(self, rows: DataFrame) -> DataFrame:
-        word, bits = bit_word(self.number), bit_mask(self.number)
-        return rows.withColumns({"hour": period_no(self.time, HOUR), "word": word, "bits": bits})
+        hour, word, bits = period_no(self.time, HOUR), bit_word(self.number), bit_mask(self.number)
+        return rows.withColumns({"_hour": hour, "_word": word, "_bits": bits})
 
     def _merge(self, marks: DataFrame) -> DataFrame:
-        words = marks.groupBy("hour", *self.keys, "word").agg(F.bit_or("bits").alias("bits"))
-        return words.sortWithinPartitions("hour")
+        words = marks.groupBy("_hour", *self.keys, "_word").agg(F.bit_or("_bits").alias("_bits"))
+        return words.sortWithinPartitions("_hour")
 
     def _without(self, rows: DataFrame, words: DataFrame) -> DataFrame:
         return (
             self._marked(rows)
-            .join(words.withColumnRenamed("bits", "seen"), ["hour", *self.keys, "word"], "left")
-            .where(F.zeroifnull("seen").bitwiseAND(F.col("bits")) == 0)
+            .join(words.withColumnRenamed("_bits", "_seen"), ["_hour", *self.keys, "_word"], "left")
+            .where(F.zeroifnull("_seen").bitwiseAND(F.col("_bits")) == 0)
             .select(*rows.columns)
         )
 

@@ -22,6 +22,7 @@ from tapeworks.streaming.loads import Ledger, await_all, for_each_load
 _log = logging.getLogger(__name__)
 
 _SUBSCRIPTION = [*FEED, "mode"]
+_COUNTS = ["n_frames", "n_stored", "n_rejected"]
 
 
 def _add_up_routed(counts: DataFrame) -> DataFrame:
@@ -73,31 +74,34 @@ class Recorder:
 
     def report(self) -> DataFrame:
         """Per subscription: the frames routed to it, and what the stores hold of them."""
-        one, normalized = F.lit(1), F.lit("normalized")
-        raw = self.raw.read().select(*FEED)
-        decoded = self.typed.read_all("provider", "feed_symbol")
-        rejected = self.typed.quarantine.read().select(*FEED)
-        tallies = union_all(
-            [
-                self._routed.read(),
-                raw.withColumns({"mode": F.lit("raw"), "n_stored": one}),
-                decoded.withColumns(
-                    {"symbol": F.col("feed_symbol"), "mode": normalized, "n_stored": one}
-                ),
-                rejected.withColumns({"mode": normalized, "n_rejected": one}),
-            ]
-        )
-        counts = ["n_frames", "n_stored", "n_rejected"]
-        totals = tallies.groupBy(*_SUBSCRIPTION).agg(
-            F.max("last_seq").alias("last_seq"), *[F.sum(name).alias(name) for name in counts]
-        )
+        nothing = {"last_seq": F.lit(None).cast("bigint"), **dict.fromkeys(_COUNTS, F.lit(0))}
+        tallies = [self._subscriptions.read().withColumns(nothing)]
+        if self._routed.exists():
+            tallies += [self._routed.read(), *self._stored_rows()]
+        n_frames, n_stored, n_rejected = (F.sum(name).alias(name) for name in _COUNTS)
+        is_subscribed = (F.count("config_id") > 0).alias("is_subscribed")
         return (
-            self._subscriptions.read()
-            .join(totals, _SUBSCRIPTION, "left")
-            .fillna(0, counts)
-            .select(*_SUBSCRIPTION, "n_frames", "last_seq", "n_stored", "n_rejected")
+            union_all(tallies)
+            .groupBy(*_SUBSCRIPTION)
+            .agg(n_frames, F.max("last_seq").alias("last_seq"), n_stored, n_rejected, is_subscribed)
+            .where("is_subscribed")
+            .drop("is_subscribed")
         )
 
+    def _stored_rows(self) -> list[DataFrame]:
+        """The rows of each store, with their subscription and a 1 in the count they add to."""
+        stores = [
+            (self.raw.read().select(*FEED), "raw", "n_stored"),
+            (self.typed.read_all("provider", "feed_symbol"), "normalized", "n_stored"),
+            (self.typed.quarantine.read().select(*FEED), "normalized", "n_rejected"),
+        ]
+        return [
+            rows.withColumnRenamed("feed_symbol", "symbol").withColumns(
+                {"mode": F.lit(mode), count: F.lit(1)}
+            )
+            for rows, mode, count in stores
+        ]
+
     def _report_invalid(self, verdicts: DataFrame) -> None:
         refused = self.invalid_configs.replace(verdicts.where(F.col("verdict") != "valid")).count()
         if refused:

@@ -22,7 +22,7 @@ from tapeworks.streaming.loads import for_each_load, within_hours_of
 
 
 def _distinct_by_hour(events: DataFrame) -> DataFrame:
-    return events.distinct().sortWithinPartitions("hour")
+    return events.distinct().sortWithinPartitions("_hour")
 
 
 def _fullest_checks(checks: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def keep_trade_checks(
         run_together(load.sparkSession, *actions)
 
     events = union_all([good_trades(trades).drop("qty"), good_quotes(ticks, "bid", "ask")])
-    return for_each_load(events.withColumn("hour", period_no("ts", HOUR)), folder, handle, every)
+    return for_each_load(events.withColumn("_hour", period_no("ts", HOUR)), folder, handle, every)
 
 
 def current_trade_checks(spark: SparkSession, folder: str) -> DataFrame:

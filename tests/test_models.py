@@ -99,10 +99,10 @@ def test_fewer_instruments_than_tiers_are_no_error(spark, tmp_path):
 
 def test_exactly_the_disturbed_hours_are_anomalies(spark, tmp_path):
     dice, frames = random.Random(1), []
-    disturbed = {10: "rate", 20: "size", 30: "latency", 40: "rejects", 45: "trouble"}
+    disturbed = {5: "rate", 10: "rate", 20: "size", 30: "latency", 40: "rejects", 45: "trouble"}
     for hour in range(48):
         signal = disturbed.get(hour)
-        for second in range(900 if signal == "rate" else dice.randrange(30, 50)):
+        for second in range({5: 0, 10: 900}.get(hour, dice.randrange(30, 50))):
             received = 3600 * hour + second
             sent = at(received - (20 if signal == "latency" else dice.uniform(0.01, 0.03)))
             trade = {"symbol": "AAA/ZUD", "price": 1, "qty": 1, "timestamp": sent.isoformat()}

@@ -37,7 +37,7 @@ def test_each_fault_gives_its_reason(spark):
         f"[{BOOK}]": "malformed",
         f"{BOOK} and more": "malformed",
         f"{BOOK},{BOOK}": "malformed",
-        f'{BOOK},{{"_seal":0}}]}}': "malformed",
+        f'{BOOK},{{"_tapeworks_seal":0}}]}}': "malformed",
         BOOK.replace('"', "'"): "malformed",
         BOOK.replace("100.5", '"100.5"'): "malformed",
         BOOK.replace("100.5", '"NaN"'): "malformed",

@@ -55,6 +55,15 @@ def test_a_merging_table_folds_its_loads_into_few_parts(spark, tmp_path):
     assert all(Path(part.path).exists() for part in table.parts.obsolete())
 
 
+def test_loads_far_apart_are_all_found(spark, tmp_path):
+    table, loads = Table(spark, str(tmp_path), merge=add_up), [0, 300, 511, 512, 3000]
+    for load in loads:
+        table.append(keyed(spark, load, load + 1), load)
+    assert [part.first for part in table.parts.current()] == [3000, 512, 0]
+    assert_same_rows(table.read(), [(0, 3812), (1, 511)])
+    assert_same_rows(table.read(before=511), [(0, 300)])
+
+
 def test_an_empty_table_keeps_its_columns(spark, tmp_path):
     table = Table(spark, str(tmp_path / "with space"), partition_by=["key"])
     assert not table.exists()

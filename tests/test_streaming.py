@@ -5,17 +5,20 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tapeworks.operators.frames import text_frames
+from tapeworks.operators.frames import raw_feed, text_frames
 from tapeworks.operators.log_events import log_events
 from tapeworks.plans.catalog import all_jobs, jobs_of, sql_definition
 from tapeworks.schemas import FEED, TABLE_SCHEMAS
+from tapeworks.sinks.stores import quarantine
+from tapeworks.sources.landing import land_frames
 from tapeworks.sources.log_files import read_log_files
-from tapeworks.sources.tables import stream_table
+from tapeworks.sources.tables import read_table, stream_table
+from tapeworks.storage.table import Table
 from tapeworks.streaming import health
 from tapeworks.streaming.forwarding import forward, show_on_console
-from tapeworks.streaming.recorder import Recorder
+from tapeworks.streaming.recorder import Recorder, record_feeds
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.tables import frame, read_rows, write_tables
+from tests.support.tables import capability, config, frame, read_rows, spark_table, write_tables
 
 STREAMED_TABLES = ["frames", "log_lines", "trades", "ticks", "order_messages"]
 
@@ -106,3 +109,28 @@ def test_the_recorder_reports_invalid_configs_and_logs_each_start(spark, odd_dir
     started = log_events(read_log_files(spark, recorder.log_folder)).where("event = 'started'")
     loggable = report.where("symbol <> ''")
     assert_same_rows(started.select(*FEED, "mode"), loggable.select(*FEED, "mode"))
+
+
+def test_the_recorder_follows_a_folder_of_json_lines_from_its_first_day(spark, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    configs = spark_table(spark, "feed_configs", [config(feeds=["book raw", "book normalized"])])
+    capabilities = spark_table(spark, "capabilities", [capability()])
+
+    def record():
+        return record_feeds(configs, capabilities, str(landing), output, "json").drop(*FEED)
+
+    landing.mkdir()
+    assert_same_rows(record(), [("raw", 0, None, 0, 0), ("normalized", 0, None, 0, 0)])
+    land_frames(spark_table(spark, "frames", [frame(7, "{}")]), str(landing))
+    # A torn line, made up for the test.
+    (landing / "torn.json").write_text('{"provider":"nor')
+    assert_same_rows(record(), [("raw", 1, 7, 1, 0), ("normalized", 1, 7, 0, 1)])
+    assert quarantine(spark, f"{output}/misfits").read().count() == 1
+
+
+def test_a_raw_feed_serves_a_stream_like_a_table(spark, odd_dir, tmp_path):
+    symbols, served = spark.sql("SELECT 'AAA/ZUD' AS symbol"), Table(spark, f"{tmp_path}/served")
+    stream = raw_feed(stream_table(spark, odd_dir, "frames"), "trades", symbols)
+    forward(stream, str(tmp_path), served.append).awaitTermination()
+    table = raw_feed(read_table(spark, odd_dir, "frames"), "trades", ["AAA/ZUD"])
+    assert_same_rows(served.read(), table.distinct())
