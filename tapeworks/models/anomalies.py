@@ -24,6 +24,7 @@ _COUNTS = ["n_messages", "n_trouble_events"]
 # For normally distributed values, the standard deviation is this many median absolute deviations.
 _SIGMAS_PER_DEVIATION = 1.4826
 _MEDIAN_ACCURACY = 1000
+_MIN_MESSAGES = 5
 
 
 def _hourly_traffic(messages: DataFrame) -> DataFrame:
@@ -74,16 +75,17 @@ def _median(value: Column) -> Column:
 def _signals() -> dict[str, tuple[Column, Column]]:
     """Each signal on a scale where its noise is about even, and the least noise to expect.
 
-    That least noise falls with the number of messages. It keeps a steady or a sparse feed from
-    raising an alarm over one odd message.
+    That least noise falls with the number of messages, and keeps a very steady feed from raising
+    alarms over trifles. An hour with only a few messages is not scored on what they were like.
     """
-    latency_ms = F.col("median_latency_us") / 1000
-    chance = 1 / F.sqrt(F.nullifzero("n_messages"))
+    count, latency_ms = F.col("n_messages"), F.col("median_latency_us") / 1000
+    is_busy, chance = count >= _MIN_MESSAGES, 1 / F.sqrt(F.nullifzero(count))
+    log_latency = F.signum(latency_ms) * F.log1p(F.abs(latency_ms))
     return {
-        "rate": (F.log1p("n_messages"), 0.25 + 1 / F.sqrt(F.exp("rate_normal"))),
-        "size": (F.log1p("median_bytes"), 0.1 + chance),
-        "latency": (F.signum(latency_ms) * F.log1p(F.abs(latency_ms)), 0.25 + chance),
-        "rejects": (F.asin(F.sqrt("reject_share")), 0.05 + chance / 2),
+        "rate": (F.log1p(count), 0.25 + 1 / F.sqrt(F.exp("rate_normal"))),
+        "size": (F.when(is_busy, F.log1p("median_bytes")), 0.1 + chance),
+        "latency": (F.when(is_busy, log_latency), 0.25 + chance),
+        "rejects": (F.when(is_busy, F.asin(F.sqrt("reject_share"))), 0.05 + chance / 2),
         "trouble": (F.sqrt("n_trouble_events"), F.lit(1.0)),
     }
 

@@ -76,6 +76,9 @@ def triangle_gaps(ticks: DataFrame) -> DataFrame:
 def cash_values(ticks: DataFrame, cash: str = CASH_ASSET) -> DataFrame:
     """Value each asset in ``cash`` along the shortest chain of symbols; null if there is none.
 
+    ``hops`` is the chain's length and ``via_symbol`` its first link, the least one on a tie. Each
+    symbol counts at its last mid.
+
     This is a breadth-first search with one step per hop. Links run both ways, so a step can only
     lead back into the last two layers, and no step has to read all that was found before.
     """

@@ -25,7 +25,10 @@ from tapeworks.session import checkpoint
 
 
 def outages(lines: DataFrame) -> DataFrame:
-    """A row per run of down events of a feed, with the up event that ended it, if any."""
+    """A row per run of down events of a feed, with the up event that ended it, if any.
+
+    ``cause`` is the run's first event, and ``gave_up`` says whether a reconnect failed for good.
+    """
     events = checkpoint(state_events(lines).distinct())
     slices = Slices(events, FEED, LOG_ORDER)
     was_up = F.coalesce(is_up("prior.event"), F.lit(True))
@@ -70,7 +73,10 @@ def daily_uptime(lines: DataFrame) -> DataFrame:
 
 
 def running_history(lines: DataFrame) -> DataFrame:
-    """How many of a provider's feeds were up and down after each second with a state event."""
+    """How many of a provider's feeds were up and down after each second with a state event.
+
+    ``went_down`` counts the feeds that were up before that second and down after it.
+    """
     seconds = (
         state_events(lines)
         .groupBy(*FEED, "ts")

@@ -33,7 +33,11 @@ def top_changes(messages: DataFrame) -> DataFrame:
 
 
 def crossed_episodes(messages: DataFrame) -> DataFrame:
-    """The runs of messages after which the best bid stood at or above the best ask."""
+    """The runs of messages after which the best bid stood at or above the best ask.
+
+    Each run has its first message (``start_*``), its length, the most by which the bid exceeded
+    the ask, and the message that uncrossed the book (``end_*``, null while it is still crossed).
+    """
     marks = replay_books(messages, ladder.crossing, _CROSSING).drop("checksum")
     starts, ends = ~F.col("was_crossed"), F.col("overlap").isNull()
     return (
@@ -53,7 +57,11 @@ def crossed_episodes(messages: DataFrame) -> DataFrame:
 
 
 def hourly_liquidity(messages: DataFrame, depth: int = 10) -> DataFrame:
-    """Each book after the last message of each hour: its levels, and sizes within ``depth``."""
+    """Each book just after the last message to arrive of those timed in each hour.
+
+    Per side it gives the best price, the number of all levels, and the quantity at the ``depth``
+    best. ``bid_share`` is the bids' part of those two quantities.
+    """
     hour = floor_time("ts", HOUR)
     closing = F.max_by(F.struct(*_LIQUIDITY.names), F.struct(*ARRIVAL_ORDER))
     bid_share = F.try_divide("bid_depth", F.col("bid_depth") + F.col("ask_depth"))
@@ -70,6 +78,9 @@ def hourly_liquidity(messages: DataFrame, depth: int = 10) -> DataFrame:
 def drift_at_snapshots(messages: DataFrame) -> DataFrame:
     """Compare each snapshot with the book that the messages before it had built.
 
+    Levels are counted as the same, changed in quantity, missing from the rebuilt book, or stale in
+    it. A complete capture has only the first kind. A book's very first message is not compared.
+
     An entry counts toward the book *before* the next snapshot and, if it is in a snapshot, toward
     the book *after* that one. So one aggregation per snapshot and level replaces a replay.
     """

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.operators.book_replay import replay_books
-from tapeworks.operators.entries import is_snapshot
 from tapeworks.operators.order_history import as_book_messages
 from tapeworks.scaling.lookup import Lookup
-from tapeworks.schemas import ARRIVAL_ORDER, INSTRUMENT, MESSAGE_ROW
+from tapeworks.schemas import ARRIVAL_ORDER, INSTRUMENT
 from tapeworks.session import checkpoint
 from tapeworks.tasks.ladder import Measure, checksum
 
@@ -28,21 +27,20 @@ def verify_level_checksums(
 ) -> DataFrame:
     """A row per level 2 message with its ``checksum``, the ``computed`` one, and a ``status``.
 
-    The status is ``match``, ``mismatch``, or ``no_snapshot`` for a difference before the book's
-    first snapshot, when the rebuilt book cannot be complete yet.
+    The status is ``match``, or ``mismatch`` once an earlier message of the book has matched. Until
+    then a difference is ``unconfirmed``: the book may lack its first snapshot, or the provider may
+    use another recipe, and neither says that a message was lost.
     """
-    position, snapshots = F.struct(*ARRIVAL_ORDER), messages.where(is_snapshot())
-    anchors = snapshots.groupBy(*INSTRUMENT).agg(F.min(position).alias("anchor"))
+    computed = checkpoint(replay_books(messages, recipe, _COMPUTED, depth))
+    position, matches = F.struct(*ARRIVAL_ORDER), F.col("checksum") == F.col("computed")
+    anchors = computed.where(matches).groupBy(*INSTRUMENT).agg(F.min(position).alias("anchor"))
     status = (
-        F.when(F.col("checksum") == F.col("computed"), "match")
-        .when(position >= F.col("anchor"), "mismatch")
-        .otherwise("no_snapshot")
-    )
-    return (
-        Lookup(anchors, INSTRUMENT)
-        .join(replay_books(messages, recipe, _COMPUTED, depth), "left")
-        .select(*MESSAGE_ROW, "ts", "checksum", "computed", status.alias("status"))
+        F.when(matches, "match")
+        .when(position > F.col("anchor"), "mismatch")
+        .otherwise("unconfirmed")
     )
+    anchored = Lookup(anchors, INSTRUMENT).join(computed, "left")
+    return anchored.select(*computed.columns, status.alias("status"))
 
 
 def verify_order_checksums(

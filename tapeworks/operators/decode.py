@@ -31,6 +31,7 @@ _COLUMN_NAMES = {
 }
 _ORIGIN = ["provider", "feed_symbol", "seq", "data_pos"]
 _HEADER = ["symbol", "msg_type", "ts", "ts_raw"]
+_SIDES = ["bids", "asks"]
 
 
 def check_messages(
@@ -95,6 +96,15 @@ def _elements(checked: DataFrame, feed_type: str) -> DataFrame:
     return with_costly_columns(elements, ts=_record_time())
 
 
+def _values(feed_type: str) -> list[Column]:
+    return [F.col(name).alias(_COLUMN_NAMES.get(name, name)) for name in _VALUE_FIELDS[feed_type]]
+
+
+def _timed_order(entry: Column) -> Column:
+    order_ts = parse_provider_time(entry["timestamp"])
+    return entry.withField("order_ts", order_ts).dropFields("timestamp")
+
+
 def records(checked: DataFrame, feed_type: str) -> DataFrame:
     """The typed records of one feed type: a row per element, or per bid and ask within it.
 
@@ -103,17 +113,11 @@ def records(checked: DataFrame, feed_type: str) -> DataFrame:
     """
     elements = _elements(checked, feed_type)
     if feed_type in _VALUE_FIELDS:
-        fields = _VALUE_FIELDS[feed_type]
-        values = [F.col(field).alias(_COLUMN_NAMES.get(field, field)) for field in fields]
-        return elements.select(*_ORIGIN, *_HEADER, *values, "recv_ts")
-    if feed_type == "book":
-        values = ["entry.price", "entry.qty"]
-    else:
-        order_ts = parse_provider_time("entry.timestamp").alias("order_ts")
-        values = ["entry.order_id", "entry.limit_price", "entry.order_qty", order_ts]
-    return explode_sides(elements).select(
-        *_ORIGIN, "side", "level_pos", *_HEADER, *values, "checksum", "recv_ts"
-    )
+        return elements.select(*_ORIGIN, *_HEADER, *_values(feed_type), "recv_ts")
+    entries = explode_sides(elements)
+    if feed_type == "orders":
+        entries = entries.withColumn("entry", _timed_order(F.col("entry")))
+    return entries.select(*_ORIGIN, "side", "level_pos", *_HEADER, "entry.*", "checksum", "recv_ts")
 
 
 def check_feed(messages: DataFrame, feed_type: str) -> DataFrame:
@@ -131,7 +135,15 @@ def own_records(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("symbol") == F.col("feed_symbol"))
 
 
-def decode_book_messages(messages: DataFrame) -> DataFrame:
-    """Level 2 messages in the stored layout: a row per element that names its feed's symbol."""
-    elements = own_records(_elements(check_feed(messages, "book"), "book"))
-    return elements.select(*MESSAGE_ROW, "msg_type", "ts", "bids", "asks", "checksum")
+def decode_as_stored(messages: DataFrame, feed_type: str) -> DataFrame:
+    """One feed type in the layout of its stored table: a row per element that is no stray.
+
+    Bids and asks stay lists, so that an empty snapshot is kept and the books can be replayed.
+    """
+    header, checked = [*MESSAGE_ROW, "msg_type", "ts"], check_feed(messages, feed_type)
+    elements = own_records(_elements(checked, feed_type))
+    if feed_type in _VALUE_FIELDS:
+        return elements.select(*header, *_values(feed_type))
+    if feed_type == "orders":
+        elements = elements.withColumns({side: F.transform(side, _timed_order) for side in _SIDES})
+    return elements.select(*header, *_SIDES, "checksum")

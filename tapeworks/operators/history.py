@@ -86,24 +86,22 @@ def replay(
     as ``price`` and their volume as ``qty``.
     """
     units = {name: micros(unit) for name, unit in RESOLUTIONS.items()}
-    offers = capabilities.select(
-        "provider",
-        F.explode(_translate("replay_level", REPLAY_LEVELS)).alias("kind"),
-        _translate("resolution", units).alias("unit"),
-    ).dropna()
+    kinds, unit = _translate("replay_level", REPLAY_LEVELS), _translate("resolution", units)
+    offers = Lookup(capabilities.withColumns({"kinds": kinds, "unit": unit}), ["provider"])
     in_range = (F.col("ts") >= instant(start)) & (F.col("ts") < instant(end))
-    records = tagged_records(
-        {kind: table.where(in_range).dropDuplicates(MESSAGE_ROW) for kind, table in tables.items()}
-    )
-    offered = Lookup(offers, ["provider", "kind"]).join(records)
-    time = F.unix_micros("ts")
-    replayed = offered.withColumns(
-        {
-            "ts": F.timestamp_micros(time - F.pmod(time, "unit")),
-            "price": F.coalesce("price", "last_price", "close_price"),
-            "qty": F.coalesce("qty", "volume"),
-        }
-    )
+    cut_time = F.timestamp_micros(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), "unit"))
+
+    def on_offer(kind: str) -> DataFrame:
+        return (
+            offers.join(tables[kind].where(in_range))
+            .where(F.array_contains("kinds", kind) & F.isnotnull("unit"))
+            .withColumn("ts", cut_time)
+            .dropDuplicates(MESSAGE_ROW)
+        )
+
+    price, qty = F.coalesce("price", "last_price", "close_price"), F.coalesce("qty", "volume")
+    records = tagged_records({kind: on_offer(kind) for kind in tables})
+    replayed = records.withColumns({"price": price, "qty": qty})
     return _number_by_time(checkpoint(replayed.select(*_REPLAY_ORDER, "price", "qty")))
 
 

@@ -104,7 +104,11 @@ def _level_totals(messages: DataFrame, restate_snapshots: bool) -> DataFrame:
 
 
 def implied_level_updates(messages: DataFrame) -> DataFrame:
-    """The level 2 updates behind an order feed: a row per message and level that it changes."""
+    """The level 2 updates behind an order feed: a row per message and level that it changes.
+
+    A level changes when an order joins it, leaves it or changes its quantity. ``n_orders`` and
+    ``qty`` say what rests there afterwards, and are 0 for a level that was emptied.
+    """
     levels = _level_totals(messages, restate_snapshots=False)
     return levels.select(*MESSAGE_ROW, "side", "price", "ts", "n_orders", "qty")
 
@@ -133,7 +137,12 @@ def as_book_messages(messages: DataFrame, qty_decimals: int = 8) -> DataFrame:
 
 
 def order_lives(messages: DataFrame) -> DataFrame:
-    """A row per unbroken stay of an order in the book: how it began, and how and when it ended."""
+    """A row per unbroken stay of an order in the book: how it began, and how and when it ended.
+
+    Only the book after whole messages counts. So a snapshot that lists an order continues its
+    life, and an id that returns starts another. ``ended_by`` is ``update``, ``snapshot`` or
+    ``open``. ``lifetime_us`` comes from the providers' clocks and may be negative.
+    """
     spells, by_order = _resting_spells(messages)
     first = latest(F.when(F.isnull("state_before"), F.struct("since", "state")))
     ended_by = (

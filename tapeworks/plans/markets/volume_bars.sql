@@ -3,7 +3,7 @@
 WITH counted AS (
     SELECT
         *,
-        (qty::DECIMAL(28, 8) * 100000000)::HUGEINT AS units,
+        (qty::VARCHAR::DECIMAL(28, 8) * 100000000)::HUGEINT AS units,
         sum(units) OVER (PARTITION BY provider, symbol ORDER BY n) - units AS earlier
     FROM good_trades
 )

@@ -10,6 +10,7 @@ from tapeworks.models import anomalies, liquidity, message_volume, next_move, pr
 from tapeworks.session import checkpoint, output_folder
 from tapeworks.sources.tables import read_messages, read_messages_to_parse, read_table
 
+# Jobs never read the wall clock, so that a run can be repeated. Pass your own time to move on.
 MOVE_CUTOFF = datetime(2025, 3, 29)
 VOLUME_CUTOFF = datetime(2025, 4, 1)
 

@@ -11,10 +11,12 @@ from tapeworks.operators.frames import raw_feed
 from tapeworks.operators.revisions import merge_trade_rows
 from tapeworks.operators.segments import place_in_segments
 from tapeworks.operators.subscriptions import DEFAULT_CAPACITY, DEFAULT_TRIGGER
-from tapeworks.schemas import FEED, INSTRUMENT
+from tapeworks.scaling.rows import union_all
+from tapeworks.schemas import FEED, INSTRUMENT, MESSAGE_ROW, STORED_TABLES
 from tapeworks.session import cached, output_folder, run_together
 from tapeworks.sinks.archive import archive_closed_periods
 from tapeworks.sinks.captures import write_captures
+from tapeworks.sinks.history import extend_history
 from tapeworks.sinks.stores import TypedTables, quarantine, raw_store, with_day
 from tapeworks.sinks.text_export import export_text
 from tapeworks.sources import captures
@@ -23,6 +25,7 @@ from tapeworks.sources.tables import read_messages, read_table, table_files
 from tapeworks.storage.table import Table
 from tapeworks.streaming.recorder import record_feeds
 
+# Jobs never read the wall clock, so that a run can be repeated. Pass your own time to move on.
 ARCHIVE_AS_OF = datetime(2025, 4, 1)
 
 
@@ -91,6 +94,22 @@ def write_tables(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
+def store_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the landed messages to stored tables, making ``output_dir`` a data folder to analyse."""
+    folder = output_folder(spark, "history", output_dir)
+    extend_history(read_messages(spark, data_dir).distinct(), folder)
+    stored = union_all(
+        read_table(spark, folder, table).select(*MESSAGE_ROW, "ts", F.lit(name).alias("feed_type"))
+        for name, table in STORED_TABLES.items()
+    )
+    return stored.groupBy(*FEED).agg(
+        F.count("*").alias("n_rows"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.max("ts").alias("last_ts"),
+    )
+
+
 def archive_periods(
     spark: SparkSession,
     data_dir: str,

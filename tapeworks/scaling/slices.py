@@ -23,16 +23,16 @@ from tapeworks.session import SLICE_ROWS, checkpoint
 # The slice number of the rows of a key that is small enough to stay in one piece.
 UNCUT = -1
 
-# Cutting costs a second pass, so this many slices' worth of rows may stay together if it is all
-# there is, or no more than one core's share.
+# Cutting costs a second pass. It is skipped if the whole input fits in this many slices, or if the
+# largest key does and is no more than one core's share of the input.
 _TOLERABLE_SLICES = 8
-# Slices grow with the input, so that their number, and with it every broadcast here, does not.
-_MAX_SLICES = 32_768
+# Beyond this many, slices grow instead. That bounds all that is collected and broadcast here.
+_MAX_SLICES = 262_144
 # Cutting at every 16th sampled position keeps slices within about 25% of each other in size.
 _SAMPLES_PER_SLICE = 16
 # A row finds its slice from coarse to fine, so that no step hands it a long list of cuts.
 _FAN_OUT = 16
-_STRIDES = tuple(_FAN_OUT**power for power in (3, 2, 1, 0))
+_STRIDES = tuple(_FAN_OUT**power for power in (4, 3, 2, 1, 0))
 
 
 def _cuts_passed(low: int, high: int) -> str:
@@ -173,7 +173,11 @@ class Slices:
             self._cuts = self._choose_cuts(thinned, per_slice)
 
     def _choose_cuts(self, sample: DataFrame, per_slice: int) -> dict[int, DataFrame]:
-        """For each stride in use, the cuts that a row meets next, by key and slice so far."""
+        """For each stride in use, the cuts that a row meets next, by key and slice so far.
+
+        Cut number n opens slice n. It belongs to the largest stride that divides n, and is met by
+        the rows that the coarser strides have brought to the last of their cuts before it.
+        """
         rank = F.row_number().over(Ordering(self._keys, ["_position"]).forwards())
         cut_no = floor_div("_rank", per_slice).cast("int")
         starts = [F.lit(0), *[cut_no - cut_no % coarser for coarser in _STRIDES[:-1]]]

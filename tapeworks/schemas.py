@@ -16,6 +16,15 @@ MARKETS = ["crypto", "futures", "forex", "equities"]
 MODES = ["normalized", "raw"]
 SCHEDULES = ["daily", "weekly", "monthly"]
 
+# The stored table that holds the decoded messages of each feed type.
+STORED_TABLES = {
+    "trades": "trades",
+    "book": "book_messages",
+    "candles": "candles",
+    "orders": "order_messages",
+    "ticks": "ticks",
+}
+
 _MESSAGE_HEADER = """
     provider string, symbol string, seq bigint, data_pos int, msg_type string, ts timestamp
 """

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tapeworks.functions.times import instant, utc_day
 from tapeworks.operators.subscriptions import Subscriptions
 from tapeworks.schemas import FEED
-from tapeworks.storage.folder import Folder
-from tapeworks.storage.table import MAX_ROWS_PER_FILE, Table
+from tapeworks.storage.growing import add_missing
+from tapeworks.storage.table import Table
 
 _FOLDERS = ["bucket", "period_start"]
 _LONGEST_PERIOD_DAYS = 31
@@ -42,24 +42,16 @@ def archive_closed_periods(
     Each run adds exactly the messages that the archive lacks. So late messages join their period,
     and a run that stopped midway is completed by the next one without doubling anything.
     """
-    spark, path = messages.sparkSession, f"{folder}/frames"
     due = (
         subscriptions.keep(messages, "bucket", "schedule")
         .withColumns({**_period(), "raw_bytes": F.octet_length("raw")})
         .where(F.col("period_end") <= utc_day(instant(as_of)))
         .distinct()
     )
-    reader = spark.read.schema(due.schema)
-    if Folder(spark, folder).holds("frames"):
-        first_day = messages.agg(utc_day(F.min("recv_ts"))).scalar()
-        overlaps = F.col("period_start") > F.date_sub(first_day, _LONGEST_PERIOD_DAYS)
-        due = due.join(reader.parquet(path).where(overlaps), [*FEED, "seq"], "left_anti")
-    layout = [*_FOLDERS, *FEED, "seq"]
-    compacted = due.repartitionByRange(*layout).sortWithinPartitions(*layout)
-    compacted.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(
-        path, mode="append", partitionBy=_FOLDERS, compression="zstd"
-    )
-    return Table(spark, f"{folder}/manifest").replace(_manifest(reader.parquet(path)))
+    first_day = messages.agg(utc_day(F.min("recv_ts"))).scalar()
+    may_overlap = F.col("period_start") > F.date_sub(first_day, _LONGEST_PERIOD_DAYS)
+    archived = add_missing(due, f"{folder}/frames", [*FEED, "seq"], _FOLDERS, may_overlap)
+    return Table(messages.sparkSession, f"{folder}/manifest").replace(_manifest(archived))
 
 
 def _manifest(archived: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ class TypedTables:
         with cached(check_messages(messages).withColumn("raw", raw_if_rejected)) as checked:
             run_together(
                 messages.sparkSession,
-                partial(write, self.quarantine, rejects(checked)),
+                partial(write, self.quarantine, rejects(checked).hint("rebalance")),
                 *[
                     partial(write, table, records(checked, feed_type).withColumn("day", day))
                     for feed_type, table in self._tables.items()

@@ -28,7 +28,7 @@ def read_messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_files(spark: SparkSession, data_dir: str, name: str) -> str:
     """A glob for the table's files. Unlike a plain path, it lets a stream read a single file."""
-    if not Folder(spark, data_dir).holds(f"{name}.parquet"):
+    if not Folder(spark, data_dir).exists(f"{name}.parquet"):
         raise FileNotFoundError(f"{data_dir} has no table {name}.parquet")
     return f"{data_dir}/{{{name}.parquet}}"
 

@@ -21,13 +21,13 @@ class Folder:
 
     def names(self, subfolder: str = ".") -> list[str]:
         """The names directly inside the folder or a subfolder; none if that does not exist."""
-        if not self.holds(subfolder):
+        if not self.exists(subfolder):
             return []
         entries = self._files.listStatus(self._hadoop_path(self._root, subfolder))
         return [entry.getPath().getName() for entry in entries]
 
-    def holds(self, name: str) -> bool:
-        """Whether something exists under the relative name."""
+    def exists(self, name: str = ".") -> bool:
+        """Whether the folder exists, or something under the given relative name."""
         return self._files.exists(self._hadoop_path(self._root, name))
 
     def read_text(self, name: str) -> str:

@@ -47,7 +47,7 @@ class Parts:
             if int(shelf) * _LOADS_PER_SHELF >= before:
                 continue
             for part in self._parts_on(shelf):
-                if part.last < before and self._folder.holds(f"{part.name}/{_SCHEMA_FILE}"):
+                if part.last < before and self._folder.exists(f"{part.name}/{_SCHEMA_FILE}"):
                     before = part.first
                     yield part
 

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tapeworks.storage.parts import Part, Parts
 
@@ -14,6 +14,17 @@ MAX_ROWS_PER_FILE = 2_000_000
 _FOLD = 8
 
 
+def parquet_writer(
+    rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]
+) -> DataFrameWriter:
+    """A writer of files of bounded size, laid out as described for ``Table``."""
+    if sort_by:
+        layout = [*partition_by, *sort_by]
+        rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+    writer = rows.write.format("parquet").partitionBy(list(partition_by))
+    return writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+
+
 class Table:
     """A Parquet table in a folder of its own.
 
@@ -36,7 +47,7 @@ class Table:
     ) -> None:
         self.path, self.parts = path, Parts(spark, path)
         self._spark, self._merge = spark, merge
-        self._partition_by, self._sort_by = list(partition_by), list(sort_by)
+        self._partition_by, self._sort_by = partition_by, sort_by
 
     def exists(self, before: float = math.inf) -> bool:
         """Whether any load below ``before`` was written."""
@@ -87,8 +98,5 @@ class Table:
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         if self._merge:
             rows = self._merge(rows)
-        if self._sort_by:
-            layout = [*self._partition_by, *self._sort_by]
-            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        writer = rows.write.format("parquet").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        self.parts.publish(writer.partitionBy(self._partition_by).save, rows.schema, first, last)
+        writer = parquet_writer(rows, self._partition_by, self._sort_by)
+        self.parts.publish(writer.save, rows.schema, first, last)

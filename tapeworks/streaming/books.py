@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tapeworks.operators.book_state import LEVELS, ORDERS, BookKind
-from tapeworks.operators.decode import decode_book_messages
+from tapeworks.operators.decode import decode_as_stored
 from tapeworks.operators.frames import raw_feed
 from tapeworks.scaling.rows import across_cores
 from tapeworks.session import cached
@@ -29,7 +29,7 @@ def keep_levels(frames: DataFrame, folder: str, every: str | None = None) -> Str
     """Keep the level 2 books, from a stream of raw frames."""
 
     def add(messages: DataFrame, load_id: int) -> None:
-        _add_load(LEVELS, decode_book_messages(across_cores(messages)), folder, load_id)
+        _add_load(LEVELS, decode_as_stored(across_cores(messages), "book"), folder, load_id)
 
     return for_each_load(raw_feed(frames, "book"), folder, add, every)
 

@@ -99,5 +99,5 @@ def test_checksums_reveal_a_lost_message_until_the_next_snapshot(spark, tmp_path
     ]
     captured = [row for row in with_true_checksums(sent) if row["seq"] not in (1, 4)]
     data_dir = write_tables(tmp_path, book_messages=captured, order_messages=[])
-    expected = [(2, "no_snapshot"), (3, "match"), (5, "mismatch"), (6, "match")]
+    expected = [(2, "unconfirmed"), (3, "match"), (5, "mismatch"), (6, "match")]
     assert_same_rows(jobs.verify_book_checksums(spark, data_dir).select("seq", "status"), expected)

@@ -5,17 +5,22 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
+from tapeworks.operators.book_state import LEVELS
 from tapeworks.operators.frames import text_frames
 from tapeworks.plans.catalog import sql_definition
+from tapeworks.plans.health.jobs import export_metrics_text
 from tapeworks.plans.recording import jobs
 from tapeworks.sinks.stores import quarantine, raw_store
 from tapeworks.sinks.text_export import export_text
+from tapeworks.sources.tables import read_table
 from tapeworks.storage.parts import Parts
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.tables import frame, read_rows, spark_table, write_tables
 
 
-@pytest.mark.parametrize("name", ["write_segments", "merge_trades", "export_order_frames"])
+@pytest.mark.parametrize(
+    "name", ["write_segments", "merge_trades", "export_order_frames", "store_history"]
+)
 def test_a_rerun_doubles_nothing(spark, odd_dir, tmp_path, name):
     for _ in range(2):
         result = getattr(jobs, name)(spark, odd_dir, str(tmp_path))
@@ -68,3 +73,25 @@ def test_late_frames_and_later_periods_join_the_archive(spark, odd_dir, tmp_path
     manifest = jobs.archive_periods(spark, data_dir, str(archive))
     assert set((archive / "frames").rglob("*.parquet")) == files
     assert_same_rows(manifest, run_sql(sql_definition("archive_periods"), odd_dir))
+
+
+def test_history_grows_load_by_load_and_feeds_the_book_jobs(spark, odd_dir, tmp_path):
+    frames, history = read_rows(odd_dir, "frames"), str(tmp_path / "history")
+    for half in (frames[::2], frames[1::2]):
+        jobs.store_history(spark, write_tables(tmp_path, frames=half), history)
+    levels = LEVELS.resting(read_table(spark, history, "book_messages"))
+    assert_same_rows(levels, run_sql(sql_definition("stream_book_state"), odd_dir))
+
+    fields = "seq, data_pos, side, level_pos, order_id, limit_price, order_qty, order_ts"
+    stored = f"SELECT {fields} FROM (SELECT *, entry.* FROM ({sql_definition('stored_orders')}))"
+    sent = f"SELECT {fields} FROM ({sql_definition('normalize_orders')}) WHERE symbol = feed_symbol"
+    assert_same_rows(run_sql(stored, history), run_sql(sent, odd_dir))
+
+
+def test_exported_metrics_are_grouped_under_their_headers(spark, odd_dir, tmp_path):
+    export_metrics_text(spark, odd_dir, str(tmp_path))
+    files = sorted((tmp_path / Parts(spark, str(tmp_path)).newest().name).glob("*.txt"))
+    before_any, *sections = "".join(path.read_text() for path in files).split("# TYPE ")
+    assert before_any == "" and len(sections) == 5
+    for header, *samples in map(str.splitlines, sections):
+        assert samples and all(sample.startswith(header.split()[0]) for sample in samples)
