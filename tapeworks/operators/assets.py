@@ -89,21 +89,23 @@ def cash_values(ticks: DataFrame, cash: str = CASH_ASSET) -> DataFrame:
     )
     layers = [checkpoint(origin)]
     while not layers[-1].isEmpty():
-        layers.append(checkpoint(_next_layer(links, layers[-1], union_all(layers[-2:]))))
+        layers.append(checkpoint(_next_layer(links, layers)))
     return assets.join(union_all(layers), "asset", "left")
 
 
-def _next_layer(links: DataFrame, frontier: DataFrame, known: DataFrame) -> DataFrame:
+def _next_layer(links: DataFrame, layers: list[DataFrame]) -> DataFrame:
+    """The assets that are linked to the last layer and have no shorter chain."""
     worth, rate = F.col("cash_value"), F.col("rate")
-    step = F.struct(
+    reached = links.join(layers[-1].withColumnRenamed("asset", "other"), "other").select(
+        "asset",
         (F.col("hops") + 1).alias("hops"),
         F.col("symbol").alias("via_symbol"),
         F.when(F.col("is_base"), worth * rate).otherwise(worth / rate).alias("cash_value"),
     )
     return (
-        links.join(frontier.withColumnRenamed("asset", "other"), "other")
-        .join(known.select("asset"), "asset", "left_anti")
+        union_all([reached, *layers[-2:]])
         .groupBy("asset")
-        .agg(F.min(step).alias("step"))
-        .select("asset", "step.*")
+        .agg(F.min(F.struct("hops", "via_symbol", "cash_value")).alias("best"))
+        .select("asset", "best.*")
+        .where(F.col("hops") == len(layers))
     )

@@ -36,19 +36,15 @@ def missing_ranges(frames: DataFrame) -> DataFrame:
 def resends(messages: DataFrame) -> DataFrame:
     """The envelopes with data whose exact text the same feed had sent before.
 
-    Texts are compared by their SHA-256, so they are not shuffled.
+    Texts are grouped by their SHA-256. Only the few that turn out to be repeats are parsed.
     """
-    n_elements = F.coalesce(*map(F.array_size, FEED_TYPES))
-    payloads = (
-        check_messages(messages, compact=False)
-        .where(n_elements > 0)
-        .select(*FEED, "seq", "recv_ts", F.unhex(F.sha2("raw", 256)).alias("digest"))
-        .distinct()
-    )
+    digested = messages.withColumn("digest", F.sha2("raw", 256))
     first = lowest(F.struct("seq", "recv_ts"))
+    numbered = scan_distinct(digested, ["digest", *FEED], ["seq"], first=first, place=row_count())
+    n_elements = F.coalesce(*map(F.array_size, FEED_TYPES))
     return (
-        scan_derived(payloads, [*FEED, "digest"], ["seq"], first=first, place=row_count())
-        .where(F.col("place") > 1)
+        check_messages(numbered.where(F.col("place") > 1), compact=False)
+        .where(n_elements > 0)
         .select(
             *FEED,
             "seq",

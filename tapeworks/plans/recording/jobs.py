@@ -20,7 +20,7 @@ from tapeworks.sinks.history import extend_history
 from tapeworks.sinks.stores import TypedTables, quarantine, raw_store, with_day
 from tapeworks.sinks.text_export import export_text
 from tapeworks.sources import captures
-from tapeworks.sources.configs import read_configs, read_subscriptions
+from tapeworks.sources.configs import read_config_files, read_subscriptions
 from tapeworks.sources.tables import read_messages, read_table, table_files
 from tapeworks.storage.table import Table
 from tapeworks.streaming.recorder import record_feeds
@@ -29,11 +29,28 @@ from tapeworks.streaming.recorder import record_feeds
 ARCHIVE_AS_OF = datetime(2025, 4, 1)
 
 
-def run_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the recorder end to end, and report per subscription what it stored."""
+def run_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config_dir: str | None = None,
+    json_dir: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Run the recorder end to end, and report per subscription what it stored.
+
+    Configs and frames come from the tables, or from the YAML files in ``config_dir`` and the JSON
+    lines in ``json_dir``. With ``every``, such as "30 seconds", it records until it is stopped.
+    """
+    capabilities = read_table(spark, data_dir, "capabilities")
+    if config_dir:
+        configs = read_config_files(spark, config_dir)
+    else:
+        configs = read_table(spark, data_dir, "feed_configs")
+    landed = json_dir or table_files(spark, data_dir, "frames")
     folder = output_folder(spark, "recorder", output_dir)
-    landed = table_files(spark, data_dir, "frames")
-    return record_feeds(*read_configs(spark, data_dir), landed, folder)
+    file_format = "json" if json_dir else "parquet"
+    return record_feeds(configs, capabilities, landed, folder, file_format, every)
 
 
 def record_book_segments(

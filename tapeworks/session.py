@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Setting(NamedTuple):
-    """A whole-number tuning knob in the session's configuration. None changes a result."""
+    """A whole-number tuning knob in the session's configuration."""
 
     key: str
     default: int
@@ -28,6 +28,8 @@ SLICE_ROWS = Setting("spark.tapeworks.sliceRows", 16_384)
 BROADCAST_ROWS = Setting("spark.tapeworks.broadcastRows", 500_000)
 # How many symbols share one side of a tile of the correlation matrix.
 TILE_SYMBOLS = Setting("spark.tapeworks.tileSymbols", 512)
+# A backlog is streamed in loads of about this size, so a failure repeats a bounded amount of work.
+LOAD_BYTES = Setting("spark.tapeworks.loadBytes", 64 * 2**30)
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

@@ -10,7 +10,7 @@ from tapeworks.functions.logic import all_of
 from tapeworks.functions.text import strict_json
 from tapeworks.scaling.rows import with_costly_columns
 from tapeworks.schemas import FEED, TABLE_SCHEMAS
-from tapeworks.sources.tables import MAX_LOAD_BYTES
+from tapeworks.sources.tables import file_stream
 
 FORMATS = ("json", "parquet")
 
@@ -38,7 +38,7 @@ def read_landing(
     if file_format not in FORMATS:
         raise ValueError(f"file format must be one of {FORMATS}, got {file_format!r}")
     schema = StructType.fromDDL(TABLE_SCHEMAS["frames"])
-    reader = spark.readStream.option("maxBytesPerTrigger", MAX_LOAD_BYTES) if stream else spark.read
+    reader = file_stream(spark) if stream else spark.read
     file_path = F.col("_metadata.file_path")
     if file_format == "json":
         lines = reader.text(folder).select(file_path, F.col("value").alias("line"))

@@ -1,15 +1,14 @@
 """The input tables of a data folder, each a Parquet file or folder called ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tapeworks.operators.frames import text_frames
 from tapeworks.scaling.rows import across_cores
 from tapeworks.schemas import TABLE_SCHEMAS
+from tapeworks.session import LOAD_BYTES
 from tapeworks.storage.folder import Folder
 
-# A backlog is worked off in loads of this size, so a failure repeats a bounded amount of work.
-MAX_LOAD_BYTES = 64 * 2**30
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -33,9 +32,12 @@ def table_files(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{data_dir}/{{{name}.parquet}}"
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, load_bytes: int = MAX_LOAD_BYTES
-) -> DataFrame:
-    """Read an input table as a stream, in loads of about ``load_bytes`` and at least one file."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", load_bytes)
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every file. By default, Spark skips those over a week old."""
+    return spark.readStream.options(maxBytesPerTrigger=LOAD_BYTES.get(spark), maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table as a stream, with its declared schema."""
+    reader = file_stream(spark).schema(TABLE_SCHEMAS[name])
     return reader.parquet(table_files(spark, data_dir, name))

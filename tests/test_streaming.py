@@ -1,5 +1,6 @@
 """Streams end up with the batch result however their input is cut, and whenever they stop."""
 
+import os
 import random
 
 import pytest
@@ -9,6 +10,7 @@ from tapeworks.operators.frames import raw_feed, text_frames
 from tapeworks.operators.log_events import log_events
 from tapeworks.plans.catalog import all_jobs, jobs_of, sql_definition
 from tapeworks.schemas import FEED, TABLE_SCHEMAS
+from tapeworks.session import LOAD_BYTES
 from tapeworks.sinks.stores import quarantine
 from tapeworks.sources.landing import land_frames
 from tapeworks.sources.log_files import read_log_files
@@ -69,6 +71,19 @@ def test_a_running_stream_keeps_its_table_current_over_many_loads(spark, odd_dir
         query.stop()
 
 
+def test_a_backlog_comes_in_bounded_loads_and_no_file_is_too_old(spark, tmp_path):
+    session, output = spark.newSession(), str(tmp_path / "output")
+    session.conf.set(LOAD_BYTES.key, "1")
+    for seq in range(3):
+        data_dir = write_tables(tmp_path, frames=[frame(seq, "a")])
+    all_jobs()["forward_frames"](session, data_dir, output)
+    assert Table(spark, f"{output}/delivered").parts.next_load() == 3
+
+    write_tables(tmp_path, frames=[frame(3, "restored from a backup")])
+    os.utime(max((tmp_path / "frames.parquet").iterdir()), (1000, 1000))
+    assert all_jobs()["forward_frames"](session, data_dir, output).count() == 4
+
+
 def test_a_failing_consumer_stops_the_feed_and_gets_its_load_again(spark, tmp_path):
     held = {}
 
