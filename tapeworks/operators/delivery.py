@@ -7,7 +7,7 @@ from tapeworks.functions.payloads import unknown_keys
 from tapeworks.functions.times import micros_between, parse_provider_time, utc_day
 from tapeworks.operators.decode import check_messages
 from tapeworks.scaling.rows import with_costly_columns
-from tapeworks.scaling.running import Reach, lowest, previous, row_count
+from tapeworks.scaling.running import Reach, lowest, previous, row_count, total
 from tapeworks.scaling.slices import scan_derived, scan_distinct
 from tapeworks.schemas import FEED, FEED_TYPES
 
@@ -78,12 +78,9 @@ def element_latencies(messages: DataFrame) -> DataFrame:
 def daily_latency(messages: DataFrame) -> DataFrame:
     """Per feed and day, the exact median, 99th percentile and extremes of the latencies."""
     group, latency = [*FEED, "day"], F.col("latency_us")
+    histogram = element_latencies(messages).groupBy(*group, latency).count()
     ranked = scan_derived(
-        element_latencies(messages),
-        group,
-        ["latency_us", "seq", "data_pos"],
-        rank=row_count(),
-        n_above=row_count(Reach.AFTER),
+        histogram, group, ["latency_us"], rank=total("count"), n_above=total("count", Reach.AFTER)
     )
 
     def percentile(percent: int) -> Column:
@@ -91,8 +88,8 @@ def daily_latency(messages: DataFrame) -> DataFrame:
         return F.min(F.when(reached, latency)).alias(f"p{percent}_us")
 
     return ranked.groupBy(*group).agg(
-        F.count("*").alias("n_elements"),
-        F.count_if(latency < 0).alias("n_negative"),
+        F.sum("count").alias("n_elements"),
+        F.sum(F.when(latency < 0, F.col("count")).otherwise(0)).alias("n_negative"),
         F.min(latency).alias("min_us"),
         percentile(50),
         percentile(99),

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tapeworks.storage.folder import Folder
 
-_PART_NAME = re.compile(r"loads-(\d+)-(\d+)-[0-9a-f]+")
+_PART_NAME = re.compile(r"(?:loads|whole)-(\d+)-(\d+)-[0-9a-f]+")
 _SCHEMA_FILE = "_schema.json"
 # Parts are shelved by their last load, so a stream that has run for months lists only a few.
 _LOADS_PER_SHELF = 256
@@ -34,6 +34,11 @@ class Part(NamedTuple):
     name: str
     path: str
 
+    @property
+    def is_replacement(self) -> bool:
+        """Whether the part was written in place of all others, and not as a load."""
+        return "/whole-" in self.name
+
 
 class Parts:
     """The parts within one output folder."""
@@ -77,12 +82,15 @@ class Parts:
         return StructType.fromJson(json.loads(text))
 
     def replace(self, save: Save, schema: StructType) -> str:
-        """Publish a part that hides all others, and return its path."""
-        return self.publish(save, schema, 0, self.next_load())
+        """Have ``save`` fill a part that hides all others, and return its path."""
+        return self._publish("whole", save, schema, 0, self.next_load())
+
+    def add(self, save: Save, schema: StructType, first: int, last: int) -> str:
+        """Have ``save`` fill a part for a range of loads, and return its path."""
+        return self._publish("loads", save, schema, first, last)
 
-    def publish(self, save: Save, schema: StructType, first: int, last: int) -> str:
-        """Have ``save`` fill a new part, put the part in force and return its path."""
-        name = f"{last // _LOADS_PER_SHELF}/loads-{first}-{last}-{uuid.uuid4().hex[:12]}"
+    def _publish(self, kind: str, save: Save, schema: StructType, first: int, last: int) -> str:
+        name = f"{last // _LOADS_PER_SHELF}/{kind}-{first}-{last}-{uuid.uuid4().hex[:12]}"
         path = f"{self._folder.path}/{name}"
         save(path)
         self._folder.create_text(f"{name}/{_SCHEMA_FILE}", schema.json())

@@ -5,8 +5,9 @@ from collections.abc import Callable, Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
-from tapeworks.storage.parts import Part, Parts
+from tapeworks.storage.parts import Part, Parts, Save
 
 MAX_ROWS_PER_FILE = 2_000_000
 
@@ -63,7 +64,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as read back."""
-        self._write(rows, 0, self.parts.next_load())
+        self.parts.replace(*self._prepare(rows))
         return self.read()
 
     def append(self, rows: DataFrame, load_id: int) -> bool:
@@ -71,17 +72,16 @@ class Table:
 
         Repeating the last load changes nothing, as a stream that resumes after a crash requires.
         """
-        last = self.parts.next_load() - 1
-        if load_id < last:
-            raise ValueError(f"{self.path} is already at load {last} and cannot take {load_id}")
-        if load_id == last:
+        newest = next(self.parts.current(), None)
+        if newest and newest.last >= load_id:
+            if newest.last > load_id or newest.is_replacement:
+                raise ValueError(f"{self.path} has been written past load {load_id} by another job")
             return False
-        folded = self._parts_to_fold(load_id) if self._merge else []
-        if folded:
-            older = self._scan(folded)
-            self._write(older.union(rows.select(*older.columns)), folded[-1].first, load_id)
-        else:
-            self._write(rows, load_id, load_id)
+        first = load_id
+        if self._merge and (folded := self._parts_to_fold(load_id)):
+            older, first = self._scan(folded), folded[-1].first
+            rows = older.union(rows.select(*older.columns))
+        self.parts.add(*self._prepare(rows), first, load_id)
         return True
 
     def _parts_to_fold(self, load_id: int) -> list[Part]:
@@ -95,8 +95,7 @@ class Table:
         reader = self._spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
         return reader.parquet(*[part.path for part in parts]).select(*schema.names)
 
-    def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        if self._merge:
-            rows = self._merge(rows)
-        writer = parquet_writer(rows, self._partition_by, self._sort_by)
-        self.parts.publish(writer.save, rows.schema, first, last)
+    def _prepare(self, rows: DataFrame) -> tuple[Save, StructType]:
+        """How to save the rows as a part, and the columns that it will have."""
+        merged = self._merge(rows) if self._merge else rows
+        return parquet_writer(merged, self._partition_by, self._sort_by).save, merged.schema

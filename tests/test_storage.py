@@ -39,10 +39,17 @@ def test_a_repeated_load_counts_once_and_an_older_one_is_refused(spark, tmp_path
     assert added == [True, True, False]
     assert_same_rows(table.read(), [(0, 0), (1, 1)])
     assert_same_rows(table.read(before=1), [(0, 0)])
-    with pytest.raises(ValueError, match="already at load 1"):
+    with pytest.raises(ValueError, match="past load 0"):
         table.append(keyed(spark, 1), 0)
 
 
+def test_a_batch_jobs_output_is_not_mistaken_for_a_streams_first_load(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(keyed(spark, 1))
+    with pytest.raises(ValueError, match="by another job"):
+        table.append(keyed(spark, 2), 0)
+
+
 def test_a_merging_table_folds_its_loads_into_few_parts(spark, tmp_path):
     table = Table(spark, str(tmp_path), merge=add_up)
     for load in range(17):
