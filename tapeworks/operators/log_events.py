@@ -5,6 +5,7 @@ collectors leave out the mode. Nothing here keeps state, so it all runs on strea
 """
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ _EVENTS = {
 }
 _UP_EVENTS = ["started", "reconnected"]
 
+_FIELDS = ["clock", "level", "provider", "symbol", "feed_type", "mode", "message"]
 _LINE_HEAD = (
     r"\A\[(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)\] \[(INFO|WARN|ERROR)\] ([^|]+) \| ([^|]+) \| "
     rf"({'|'.join(map(str.capitalize, FEED_TYPES))}) \| "
@@ -32,45 +34,56 @@ _LINE_HEAD = (
 
 
 def _split_line() -> Column:
-    """The seven fields of a line, all empty if it has another layout.
+    """The ``_FIELDS`` of a line, all empty if it has another layout.
 
     No field before the message can hold a bar, so one match and one split yield them all.
     """
     barred = F.regexp_replace("line", rf"(?s){_LINE_HEAD}|\A.*", "$1|$2|$3|$4|$5|$6|")
-    return F.split(barred, r"\|", 7)
+    return F.split(barred, r"\|", len(_FIELDS))
 
 
-def _read_lines(lines: DataFrame) -> DataFrame:
-    """Add the fields of each log line. ``event`` is null where the line is no event."""
-    clock, level, provider, symbol, feed_type, mode, message = (
-        F.get("_fields", index) for index in range(7)
-    )
-    local = F.unix_micros(F.concat(clock, F.lit("Z")).try_cast("timestamp"))
+def _field(name: str) -> Column:
+    return F.get("_fields", _FIELDS.index(name))
+
+
+@cache
+def _time_and_event() -> dict[str, Column]:
+    """A split line's time in UTC and the event that it announces; each null if there is none."""
+    local = F.unix_micros(F.concat(_field("clock"), F.lit("Z")).try_cast("timestamp"))
     ts = F.timestamp_micros(local - F.col("utc_offset_min").cast("bigint") * micros(MINUTE))
     events = [
-        F.when((level == its_level) & message.rlike(rf"(?s)\A{pattern}\z"), name)
-        for name, (its_level, pattern) in _EVENTS.items()
+        F.when((_field("level") == level) & _field("message").rlike(rf"(?s)\A{pattern}\z"), name)
+        for name, (level, pattern) in _EVENTS.items()
     ]
-    split = with_costly_columns(lines, _fields=_split_line())
-    timed = with_costly_columns(split, ts=ts, _event=F.coalesce(*events))
+    return {"ts": ts, "_event": F.coalesce(*events)}
+
+
+@cache
+def _event_columns() -> dict[str, Column]:
+    event, message = F.col("_event"), _field("message")
 
     def attempt_number(group: int) -> Column:
         number = F.regexp_extract(message, _EVENTS["reconnecting"][1], group).try_cast("int")
-        return F.when(F.col("_event") == "reconnecting", number)
-
-    return timed.withColumns(
-        {
-            "level": level,
-            "provider": F.lower(provider),
-            "symbol": symbol,
-            "feed_type": F.lower(feed_type),
-            "mode": F.when(mode != "", F.lower(mode)),
-            "event": F.when(F.isnotnull("ts"), F.col("_event")),
-            "attempt": attempt_number(1),
-            "max_attempts": attempt_number(2),
-            "reason": F.when(F.col("_event") == "error", message),
-        }
-    ).drop("_fields", "_event")
+        return F.when(event == "reconnecting", number)
+
+    return {
+        "level": _field("level"),
+        "provider": F.lower(_field("provider")),
+        "symbol": _field("symbol"),
+        "feed_type": F.lower(_field("feed_type")),
+        "mode": F.when(_field("mode") != "", F.lower(_field("mode"))),
+        "event": F.when(F.isnotnull("ts"), event),
+        "attempt": attempt_number(1),
+        "max_attempts": attempt_number(2),
+        "reason": F.when(event == "error", message),
+    }
+
+
+def _read_lines(lines: DataFrame) -> DataFrame:
+    """Add the fields of each log line. ``event`` is null where the line is no event."""
+    split = with_costly_columns(lines, _fields=_split_line())
+    timed = with_costly_columns(split, **_time_and_event())
+    return timed.withColumns(_event_columns()).drop("_fields", "_event")
 
 
 def log_events(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,12 @@ from tapeworks.sinks.metrics_text import write_metrics_text
 from tapeworks.sinks.stores import quarantine
 from tapeworks.sources.configs import read_configs, read_subscriptions
 from tapeworks.sources.log_files import read_log_files
-from tapeworks.sources.tables import read_messages, read_messages_to_parse, read_table
+from tapeworks.sources.tables import (
+    read_log_lines,
+    read_messages,
+    read_messages_to_parse,
+    read_table,
+)
 from tapeworks.storage.table import Table
 
 
@@ -33,7 +38,7 @@ def read_feed_log(
     if log_dir:
         lines = read_log_files(spark, log_dir, utc_offset_min)
     else:
-        lines = read_table(spark, data_dir, "log_lines")
+        lines = read_log_lines(spark, data_dir)
     folder = output_folder(spark, "feed-log", output_dir)
     events = Table(spark, f"{folder}/events")
     run_together(
@@ -45,7 +50,7 @@ def read_feed_log(
 
 
 def _health(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages, lines = read_messages(spark, data_dir), read_table(spark, data_dir, "log_lines")
+    messages, lines = read_messages(spark, data_dir), read_log_lines(spark, data_dir)
     return metrics.health_metrics(messages, lines, read_subscriptions(spark, data_dir))
 
 
@@ -77,7 +82,7 @@ def buffer_swaps_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _logged_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.logged_states(read_table(spark, data_dir, "log_lines"))
+    return metrics.logged_states(read_log_lines(spark, data_dir))
 
 
 def reconnect_attempts_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,28 +108,27 @@ def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List when each feed went down, why, and how it came back."""
-    return availability.outages(read_table(spark, data_dir, "log_lines"))
+    return availability.outages(read_log_lines(spark, data_dir))
 
 
 def feed_uptime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each feed's availability per day."""
-    return availability.daily_uptime(read_table(spark, data_dir, "log_lines"))
+    return availability.daily_uptime(read_log_lines(spark, data_dir))
 
 
 def feeds_running_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each provider's running feeds over time, to show when many fail together."""
-    return availability.running_history(read_table(spark, data_dir, "log_lines"))
+    return availability.running_history(read_log_lines(spark, data_dir))
 
 
 def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the long pauses in each feed, and how much of each the log explains as downtime."""
-    lines = read_table(spark, data_dir, "log_lines")
-    return availability.silences(read_messages(spark, data_dir), lines)
+    return availability.silences(read_messages(spark, data_dir), read_log_lines(spark, data_dir))
 
 
 def error_reason_ranking(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Group the logged errors into patterns and list each provider's most frequent."""
-    return availability.frequent_errors(read_table(spark, data_dir, "log_lines"), count)
+    return availability.frequent_errors(read_log_lines(spark, data_dir), count)
 
 
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tapeworks.functions.times import instant
 from tapeworks.models import anomalies, liquidity, message_volume, next_move, price_impact
 from tapeworks.session import checkpoint, output_folder
-from tapeworks.sources.tables import read_messages, read_messages_to_parse, read_table
+from tapeworks.sources.tables import (
+    read_log_lines,
+    read_messages,
+    read_messages_to_parse,
+    read_table,
+)
 
 # Jobs never read the wall clock, so that a run can be repeated. Pass your own time to move on.
 MOVE_CUTOFF = datetime(2025, 3, 29)
@@ -54,5 +59,5 @@ def liquidity_clusters(spark: SparkSession, data_dir: str, tiers: int = 4) -> Da
 def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each feed's hours by how far rate, size, latency, rejects or errors are from normal."""
     messages = read_messages_to_parse(spark, data_dir)
-    profile = anomalies.hourly_profile(messages, read_table(spark, data_dir, "log_lines"))
+    profile = anomalies.hourly_profile(messages, read_log_lines(spark, data_dir))
     return anomalies.score_hours(profile)

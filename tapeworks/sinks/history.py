@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tapeworks.operators.decode import decode_as_stored
 from tapeworks.schemas import MESSAGE_ROW, STORED_TABLES
-from tapeworks.session import run_together
+from tapeworks.session import cached, run_together
 from tapeworks.storage.growing import add_missing
 
 
@@ -19,6 +19,7 @@ def extend_history(messages: DataFrame, data_dir: str) -> None:
 
     def extend(feed_type: str) -> None:
         path = f"{data_dir}/{STORED_TABLES[feed_type]}.parquet"
-        add_missing(decode_as_stored(messages, feed_type), path, MESSAGE_ROW)
+        with cached(decode_as_stored(messages, feed_type)) as rows:
+            add_missing(rows, path, MESSAGE_ROW)
 
     run_together(messages.sparkSession, *[partial(extend, name) for name in STORED_TABLES])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.operators.subscriptions import Subscriptions
+from tapeworks.scaling.rows import across_cores
 from tapeworks.schemas import TABLE_SCHEMAS
 from tapeworks.session import checkpoint
 from tapeworks.sources.tables import read_table
@@ -32,7 +33,8 @@ def read_config_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_configs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """A data folder's configs, and the provider capabilities against which they are checked."""
-    return read_table(spark, data_dir, "feed_configs"), read_table(spark, data_dir, "capabilities")
+    configs = across_cores(read_table(spark, data_dir, "feed_configs"))
+    return configs, read_table(spark, data_dir, "capabilities")
 
 
 def read_subscriptions(spark: SparkSession, data_dir: str) -> Subscriptions:

@@ -25,6 +25,11 @@ def read_messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return across_cores(read_messages(spark, data_dir))
 
 
+def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the lines of the lifecycle logs, with their copies, ready to be parsed."""
+    return across_cores(read_table(spark, data_dir, "log_lines"))
+
+
 def table_files(spark: SparkSession, data_dir: str, name: str) -> str:
     """A glob for the table's files. Unlike a plain path, it lets a stream read a single file."""
     if not Folder(spark, data_dir).exists(f"{name}.parquet"):
