@@ -48,13 +48,13 @@ def count_in_word(number: ColumnOrName) -> Column:
 
 
 def split_by_magnitude(value: ColumnOrName) -> list[Column]:
-    """Split a double into a huge, a middling and a tiny part that add up to it exactly.
+    """Split a double into four parts, from huge to tiny, that add up to it exactly.
 
-    The first two are multiples of a power of two, so their sums carry no rounding error. Summed
-    apart, the parts let a huge quantity come and go without blurring the small ones that stay.
+    All but the last are multiples of a power of two, so their sums are exact too. Summed apart, the
+    parts let a huge quantity come and go without blurring the small ones that stay.
     """
     rest, parts = as_column(value), []
-    for unit in (2.0**24, 2.0**-12):
+    for unit in (2.0**60, 2.0**24, 2.0**-12):
         part = F.rint(rest / unit) * unit
         parts.append(part)
         rest = rest - part

@@ -7,6 +7,7 @@ import pytest
 
 from tapeworks.operators.book_history import hourly_liquidity, top_changes
 from tapeworks.operators.depth import best_levels, best_orders
+from tapeworks.operators.order_history import implied_level_updates
 from tapeworks.plans.books import jobs
 from tests.support import replays
 from tests.support.compare import assert_same_rows
@@ -50,6 +51,13 @@ def test_levels_set_many_slices_ago_surface_when_the_better_ones_go(strained):
     assert_same_rows(hourly_liquidity(messages), replays.book_liquidity_hourly(rows))
 
 
+def test_an_absurd_order_leaves_no_trace_in_its_level(spark):
+    orders = [("small", 0.1), ("large", 1e9), ("absurd", 1e300), ("absurd", 0.0), ("large", 0.0)]
+    rows = [message(seq, bids=[(name, 5.0, qty)]) for seq, (name, qty) in enumerate(orders)]
+    updates = implied_level_updates(spark_table(spark, "order_messages", rows))
+    assert_same_rows(updates, replays.book_from_orders(rows))
+
+
 def test_depth_keeps_the_best_prices_and_every_order_at_them(spark):
     levels = [message(1, bids=[(price, 1.0) for price in range(30)])]
     orders = [message(1, asks=[(f"{n}-{price}", price, 1.0) for price in range(30) for n in "ab"])]
