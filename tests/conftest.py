@@ -14,6 +14,7 @@ from tests.support.tables import write_tables
 def spark() -> Iterator[SparkSession]:
     """A session in a zone far from UTC, which no result may depend on."""
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.ui.showConsoleProgress": "false",

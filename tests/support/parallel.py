@@ -1,25 +1,22 @@
-"""Running a test module's jobs several at a time, since a small job leaves most cores idle."""
+"""Running a parametrized test's jobs several at a time, since a small job leaves cores idle."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
-from tapeworks.plans.catalog import all_jobs
 
-
-def run_selected_jobs(
-    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
+def run_ahead(
+    request: pytest.FixtureRequest, run: Callable[[str], DataFrame]
 ) -> Iterator[dict[str, Future[pa.Table]]]:
-    """Start the job of each ``name`` for which a test of the module will run."""
-    items = [item for item in request.session.items if item.module is request.module]
-    names = dict.fromkeys(item.callspec.params["name"] for item in items)
-
-    def run(name: str) -> pa.Table:
-        return all_jobs()[name](spark, data_dir).toArrow()
-
-    with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(run, name) for name in names}
+    """Start ``run`` for the ``name`` of each selected test that uses the requesting fixture."""
+    names = dict.fromkeys(
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    )
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(lambda it: run(it).toArrow(), name) for name in names}
         pool.shutdown(cancel_futures=True)

@@ -4,7 +4,7 @@ import pytest
 
 from tapeworks.plans.catalog import all_jobs
 from tapeworks.schemas import TABLE_SCHEMAS
-from tests.support.parallel import run_selected_jobs
+from tests.support.parallel import run_ahead
 from tests.support.tables import write_tables
 
 # A fleet-wide count is still there, as 0, and so are the headers of an export.
@@ -14,7 +14,7 @@ FIXED_ROWS = {"feeds_running": 1, "export_metrics_text": 6}
 @pytest.fixture(scope="module")
 def results(request, spark, tmp_path_factory):
     data_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, []))
-    yield from run_selected_jobs(request, spark, data_dir)
+    yield from run_ahead(request, lambda name: all_jobs()[name](spark, data_dir))
 
 
 @pytest.mark.parametrize("name", all_jobs())

@@ -20,6 +20,7 @@ from tapeworks.streaming import health
 from tapeworks.streaming.forwarding import forward, show_on_console
 from tapeworks.streaming.recorder import Recorder, record_feeds
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.parallel import run_ahead
 from tests.support.tables import capability, config, frame, read_rows, spark_table, write_tables
 
 STREAMED_TABLES = ["frames", "log_lines", "trades", "ticks", "order_messages"]
@@ -42,8 +43,7 @@ def forget_that_the_load_finished(output, load_id):
         path.unlink()
 
 
-@pytest.mark.parametrize("name", [*jobs_of("live"), "run_feeds"])
-def test_loads_restarts_and_a_crash_do_not_change_the_result(spark, odd_dir, tmp_path, name):
+def run_in_three_loads(spark, odd_dir, tmp_path, name):
     tables = {table: read_rows(odd_dir, table) for table in TABLE_SCHEMAS}
     loads = {
         table: cut_into_loads(tables.pop(table), 3, in_seq_order=name == "stream_segments")
@@ -55,7 +55,18 @@ def test_loads_restarts_and_a_crash_do_not_change_the_result(spark, odd_dir, tmp
         result = all_jobs()[name](spark, data_dir, str(output))
         if number == 1:
             forget_that_the_load_finished(output, number)
-    assert_same_rows(result, run_sql(sql_definition(name), odd_dir))
+    return result
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, odd_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("loads")
+    yield from run_ahead(request, lambda job: run_in_three_loads(spark, odd_dir, root / job, job))
+
+
+@pytest.mark.parametrize("name", [*jobs_of("live"), "run_feeds"])
+def test_loads_restarts_and_a_crash_do_not_change_the_result(odd_dir, results, name):
+    assert_same_rows(results[name].result(), run_sql(sql_definition(name), odd_dir))
 
 
 def test_a_running_stream_keeps_its_table_current_over_many_loads(spark, odd_dir, tmp_path):
