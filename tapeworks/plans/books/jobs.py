@@ -14,7 +14,7 @@ from tapeworks.session import output_folder
 from tapeworks.sources.tables import read_table
 from tapeworks.storage.table import Table
 
-# Jobs never read the wall clock, so that a run can be repeated. Pass your own time to move on.
+# Fixed instead of read from the wall clock, so that a run can be repeated. Pass your own times.
 AS_OF = datetime(2025, 3, 29, 12)
 
 

@@ -17,7 +17,7 @@ from tapeworks.operators import (
 )
 from tapeworks.sources.tables import read_table
 
-# Jobs never read the wall clock, so that a run can be repeated. Pass your own time to move on.
+# Fixed instead of read from the wall clock, so that a run can be repeated. Pass your own times.
 REPLAY_START = datetime(2025, 3, 27)
 REPLAY_END = datetime(2025, 3, 29)
 

@@ -25,7 +25,7 @@ from tapeworks.sources.tables import read_messages, read_table, table_files
 from tapeworks.storage.table import Table
 from tapeworks.streaming.recorder import record_feeds
 
-# Jobs never read the wall clock, so that a run can be repeated. Pass your own time to move on.
+# Fixed instead of read from the wall clock, so that a run can be repeated. Pass your own times.
 ARCHIVE_AS_OF = datetime(2025, 4, 1)
 
 
@@ -170,9 +170,15 @@ def import_segments(
 
 
 def merge_trades(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Correct and extend the stored trades with the landed ones, in a table of its own."""
+    """Correct and extend the stored trades with the landed ones, in a table of its own.
+
+    A later run with the same ``output_dir`` builds on that table, so old frames need not be kept.
+    """
     folder = output_folder(spark, "merged-trades", output_dir)
     merged, stored = Table(spark, f"{folder}/trades"), read_table(spark, data_dir, "trades")
+    if merged.exists():
+        earlier = merged.read().drop("action")
+        stored = earlier.unionByName(stored.join(earlier, MESSAGE_ROW, "left_anti"))
     with cached(check_feed(read_messages(spark, data_dir), "trades")) as checked:
         landed = own_records(records(checked, "trades"))
         run_together(

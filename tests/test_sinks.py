@@ -18,15 +18,23 @@ from tests.support.compare import assert_same_rows, run_sql
 from tests.support.tables import frame, read_rows, spark_table, write_tables
 
 
-@pytest.mark.parametrize(
-    "name", ["write_segments", "merge_trades", "export_order_frames", "store_history"]
-)
+@pytest.mark.parametrize("name", ["write_segments", "export_order_frames", "store_history"])
 def test_a_rerun_doubles_nothing(spark, odd_dir, tmp_path, name):
     for _ in range(2):
         result = getattr(jobs, name)(spark, odd_dir, str(tmp_path))
     assert_same_rows(result, run_sql(sql_definition(name), odd_dir))
 
 
+def test_merges_build_on_each_other_and_a_repeat_changes_nothing(spark, sample_dir, tmp_path):
+    frames, trades = (read_rows(sample_dir, name) for name in ("frames", "trades"))
+    for day, landed in enumerate([frames[::2], frames[1::2], frames[1::2]]):
+        data_dir = write_tables(tmp_path / str(day), frames=landed, trades=trades)
+        merged = jobs.merge_trades(spark, data_dir, str(tmp_path / "output"))
+    expected = run_sql(sql_definition("merge_trades"), sample_dir).drop_columns("action")
+    assert_same_rows(merged.drop("action"), expected)
+    assert_same_rows(merged.select("action").distinct(), [("kept",), ("unchanged",)])
+
+
 def test_the_raw_store_is_verbatim_and_in_feed_order(spark, odd_dir, tmp_path):
     jobs.write_segments(spark, odd_dir, str(tmp_path))
     routed = sql_definition("route_subscriptions")
