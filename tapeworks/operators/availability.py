@@ -17,6 +17,7 @@ from tapeworks.functions.times import (
     utc_day,
 )
 from tapeworks.operators.log_events import is_up, log_events, state_events
+from tapeworks.operators.subscriptions import Subscriptions
 from tapeworks.scaling.rows import split_at_periods, top_rows, union_all
 from tapeworks.scaling.running import following, latest, previous, total
 from tapeworks.scaling.slices import Slices, scan_derived
@@ -132,6 +133,35 @@ def silences(
     )
 
 
+def audit_reconnects(lines: DataFrame, subscriptions: Subscriptions) -> DataFrame:
+    """Per subscribed feed that has tried to reconnect, how often it broke its config's policy.
+
+    An attempt may be numbered above the limit, follow the one before sooner than the delay, or
+    state another limit, which shows a collector that runs on an outdated config. Each collector
+    and mode keeps its own connection, so only their own attempts are compared.
+    """
+    policy = ["max_reconnect_attempts", "reconnect_delay_secs"]
+    connection = [*FEED, "log_id", "mode"]
+    events = log_events(lines).where(F.col("event") != "error").drop("level", "reason")
+    steps = scan_derived(
+        events.fillna("", "mode").distinct(), connection, ["line_no"], prior=previous("event", "ts")
+    )
+    limit, delay = map(F.col, policy)
+    waited = F.unix_seconds("ts") - F.unix_seconds("prior.ts")
+    too_soon = (F.col("prior.event") == "reconnecting") & (waited < delay)
+    attempts = steps.where(F.col("event") == "reconnecting")
+    return (
+        subscriptions.keep(attempts, *policy, spread_by="line_no")
+        .groupBy(*FEED, *policy)
+        .agg(
+            F.count("*").alias("n_attempts"),
+            F.count_if(F.col("attempt") > limit).alias("n_over_limit"),
+            F.count_if(too_soon).alias("n_too_soon"),
+            F.count_if(F.col("max_attempts") != limit).alias("n_other_limit"),
+        )
+    )
+
+
 def frequent_errors(lines: DataFrame, count: int = 10) -> DataFrame:
     """Each provider's most frequent error messages, ignoring case, numbers and spacing."""
     lowered = F.translate("reason", string.ascii_uppercase, string.ascii_lowercase)

@@ -96,6 +96,8 @@ def _settings() -> Column:
     return F.struct(
         "config_id",
         F.greatest(F.floor(buffer_share), F.lit(1)).alias("threshold"),
+        "max_reconnect_attempts",
+        "reconnect_delay_secs",
         F.col("r2_bucket").alias("bucket"),
         F.col("r2_upload_schedule").alias("schedule"),
         (F.size(F.array_except("markets", "offers.markets")) == 0).alias("markets_offered"),
@@ -152,9 +154,9 @@ class Subscriptions:
         wanted = (F.col("feed_type") == feed_type) & (F.col("mode") == mode)
         return self.listed().where(wanted).select("symbol")
 
-    def keep(self, messages: DataFrame, *settings: str) -> DataFrame:
-        """The messages of subscribed feeds, with the named settings of their feed."""
-        return self._settings.join(messages).select(*messages.columns, *settings)
+    def keep(self, rows: DataFrame, *settings: str, spread_by: str = "seq") -> DataFrame:
+        """The rows of subscribed feeds, with the named settings of their feed."""
+        return self._settings.join(rows, "inner", spread_by).select(*rows.columns, *settings)
 
     def route(self, messages: DataFrame) -> DataFrame:
         """The messages of subscribed feeds, once for each ``mode`` in which they are recorded."""

@@ -126,6 +126,12 @@ def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.silences(read_messages(spark, data_dir), read_log_lines(spark, data_dir))
 
 
+def reconnect_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the feeds whose collectors retry more often or sooner than their config allows."""
+    subscriptions = read_subscriptions(spark, data_dir)
+    return availability.audit_reconnects(read_log_lines(spark, data_dir), subscriptions)
+
+
 def error_reason_ranking(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Group the logged errors into patterns and list each provider's most frequent."""
     return availability.frequent_errors(read_log_lines(spark, data_dir), count)
