@@ -106,8 +106,8 @@ def state_events(lines: DataFrame) -> DataFrame:
     return log_events(lines).where(F.col("event") != "error").select(*FEED, *LOG_ORDER, "event")
 
 
-def started_lines(subscriptions: DataFrame, clock: datetime) -> DataFrame:
-    """A ``line`` per feed and mode that announces its start at the given time."""
-    fields = ["provider", "symbol", F.initcap("feed_type"), F.initcap("mode"), F.lit("started")]
-    line = F.concat(F.lit(f"[{clock:%Y-%m-%d %H:%M:%S}] [INFO] "), F.concat_ws(" | ", *fields))
+def format_lines(subscriptions: DataFrame, clock: datetime, level: str, message: str) -> DataFrame:
+    """A ``line`` per feed and mode, with the same time, level and message in each."""
+    fields = ["provider", "symbol", F.initcap("feed_type"), F.initcap("mode"), F.lit(message)]
+    line = F.concat(F.lit(f"[{clock:%Y-%m-%d %H:%M:%S}] [{level}] "), F.concat_ws(" | ", *fields))
     return subscriptions.select(line.alias("line"))

@@ -4,12 +4,13 @@ import logging
 from datetime import datetime, timezone
 from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapeworks.operators.frames import text_frames
-from tapeworks.operators.log_events import started_lines
+from tapeworks.operators.log_events import format_lines
 from tapeworks.operators.subscriptions import Subscriptions, validate_configs
 from tapeworks.scaling.rows import union_all
 from tapeworks.schemas import FEED
@@ -61,17 +62,21 @@ class Recorder:
     ) -> StreamingQuery:
         """Check the configs, announce the subscriptions, and start recording a stream of frames."""
         subscriptions = Subscriptions(configs, capabilities)
-        started = started_lines(subscriptions.listed(), datetime.now(timezone.utc))
         run_together(
             self._spark,
             partial(self._report_invalid, validate_configs(configs, capabilities)),
             partial(self._subscriptions.replace, subscriptions.listed()),
-            partial(started.write.mode("append").text, self.log_folder),
         )
+        self.announce("INFO", "started")
         routed = subscriptions.route(text_frames(frames))
         ledger = Ledger(_SUBSCRIPTION, "seq", "recv_ts")
         return ledger.for_each_load(routed, self._folder, self._store, every)
 
+    def announce(self, level: str, message: str) -> None:
+        """Add a line per subscription to the recorder's lifecycle log."""
+        lines = format_lines(self._subscriptions.read(), datetime.now(timezone.utc), level, message)
+        lines.write.mode("append").text(self.log_folder)
+
     def report(self) -> DataFrame:
         """Per subscription: the frames routed to it, and what the stores hold of them."""
         nothing = {"last_seq": F.lit(None).cast("bigint"), **dict.fromkeys(_COUNTS, F.lit(0))}
@@ -137,8 +142,13 @@ def record_feeds(
     spark, misfit_folder = configs.sparkSession, f"{output_folder}/misfits"
     landing = read_landing(spark, input_folder, input_format, stream=True)
     recorder, misfits = Recorder(spark, output_folder), quarantine(spark, misfit_folder)
-    await_all(
-        recorder.start(configs, capabilities, landing.frames, every),
-        for_each_load(landing.misfits, misfit_folder, misfits.append, every),
-    )
+    recording = recorder.start(configs, capabilities, landing.frames, every)
+    try:
+        await_all(recording, for_each_load(landing.misfits, misfit_folder, misfits.append, every))
+    except StreamingQueryException as error:
+        recorder.announce("ERROR", str(error).splitlines()[0])
+        raise
+    finally:
+        recording.stop()
+        recorder.announce("INFO", "stopped")
     return recorder.report()

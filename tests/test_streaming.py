@@ -154,6 +154,17 @@ def test_the_recorder_follows_a_folder_of_json_lines_from_its_first_day(spark, t
     assert quarantine(spark, f"{output}/misfits").read().count() == 1
 
 
+def test_a_recorder_that_cannot_write_logs_it_and_stops(spark, tmp_path):
+    tables = {"frames": [frame(1, "a")], "feed_configs": [config()], "capabilities": [capability()]}
+    data_dir = write_tables(tmp_path / "data", **tables)
+    (tmp_path / "raw").write_text("a file where the store should be")
+    with pytest.raises(StreamingQueryException):
+        all_jobs()["run_feeds"](spark, data_dir, str(tmp_path))
+    events = log_events(read_log_files(spark, Recorder(spark, str(tmp_path)).log_folder))
+    assert_same_rows(events.select("event"), zip(["started", "error", "stopped"]))
+    assert not spark.streams.active
+
+
 def test_a_raw_feed_serves_a_stream_like_a_table(spark, odd_dir, tmp_path):
     symbols, served = spark.sql("SELECT 'AAA/ZUD' AS symbol"), Table(spark, f"{tmp_path}/served")
     stream = raw_feed(stream_table(spark, odd_dir, "frames"), "trades", symbols)
