@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.scaling.rows import exceeds
-from tapeworks.session import BROADCAST_ROWS, checkpoint
+from tapeworks.session import BROADCAST_ROWS, SLICE_ROWS, checkpoint, shuffle_partitions
 
-# The table is copied once per salt. Spark splits what is still too large after that.
-_SALTS = 8
+# A stream cannot be counted ahead, so all its keys get this many salts.
+_STREAM_SALTS = 8
 
 
 class Lookup:
     """A table of narrow rows, such as settings per feed, prepared for joining onto large tables.
 
     Such a table grows with the number of feeds, so it is measured first. If it is small, it is
-    broadcast and the large side is not shuffled. Otherwise the join is salted, which spreads a
-    hot key and leaves a plan that Spark's adaptive skew handling can split further.
+    broadcast and the large side is not shuffled. Otherwise the join is salted.
 
     The table is computed once, so a stream joins the same rows in every load.
     """
@@ -33,9 +32,39 @@ class Lookup:
         """
         if self._is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
-        return (
-            rows.withColumn("_salt", F.pmod(F.hash(spread_by), _SALTS))
-            .join(self.table.withColumn("_salt", salts).hint("merge"), [*self.keys, "_salt"], how)
-            .drop("_salt")
-        )
+        return salted_join(rows, self.table, self.keys, how, spread_by)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: str,
+    strategy: str = "merge",
+) -> DataFrame:
+    """Join by shuffle, dealing each large key of ``rows`` over as many tasks as its size asks for.
+
+    The table's rows are copied once per salt of their key, so keys of ordinary size cost nothing
+    extra. ``rows`` is read twice, the first time only to count its keys.
+    """
+    keys = list(keys)
+    if rows.isStreaming:
+        rows, table = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, table))
+    else:
+        large = F.broadcast(checkpoint(_salt_counts(rows, keys)))
+        rows, table = (side.join(large, keys, "left") for side in (rows, table))
+    salts = F.coalesce("_salts", F.lit(1))
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = rows.drop("_salts").join(table.drop("_salts").hint(strategy), [*keys, "_salt"], how)
+    return joined.drop("_salt")
+
+
+def _salt_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Salts for the largest keys, one key per partition at most. No other key fills a partition."""
+    spark = rows.sparkSession
+    partitions, per_salt = shuffle_partitions(spark), SLICE_ROWS.get(spark)
+    salts = F.least(F.ceil(F.col("_rows") / per_salt), F.lit(partitions)).cast("int")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > per_salt)
+    return sizes.orderBy(F.desc("_rows")).limit(partitions).select(*keys, salts.alias("_salts"))

@@ -62,6 +62,11 @@ def build_session(
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of partitions into which the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
