@@ -137,6 +137,14 @@ def spaced_words(texts: Texts) -> Words:
     return Words(starts, ends, hashes, np.searchsorted(starts, texts.offsets))
 
 
+def letter_words(texts: Texts) -> tuple[Words, SpanHashes]:
+    """Split code points into runs of letters and digits. Also gives the case-blind span hashes."""
+    in_word, lowered = map_characters(texts.units, str.isalnum, lower_case)
+    starts, ends = runs(in_word)
+    hashes, offsets = SpanHashes(lowered), np.searchsorted(starts, texts.offsets)
+    return Words(starts, ends, hashes.between(starts, ends), offsets), hashes
+
+
 def lower_case(character: str) -> int:
     """The code point of a character's lower case. It is one point, so that positions stay."""
     return ord(character.lower()[0])
