@@ -15,6 +15,9 @@ _PARTS = r"://([^/?#]*)([^?#]*)"
 _SUFFIX_LABELS = (1, 2)
 # A suffix's block rate starts from even odds, with the weight of this many URLs.
 _PRIOR_URLS = 10
+# URLs are hashed into folds, and each sees the statistics of the other folds only. Otherwise an
+# example would read its own label off its suffix, and the trees would learn nothing else.
+_FOLDS = 5
 
 
 def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -82,7 +85,9 @@ class UrlModel:
         features = list(lexical_features().values())
         for labels, statistics in zip(_SUFFIX_LABELS, self._statistics):
             rows = statistics.join(rows.withColumn("suffix", _suffix(labels)), "left", "url")
-            seen, blocked = (F.zeroifnull(f"{name}_{labels}") for name in ("seen", "blocked"))
+            seen, blocked = (
+                F.zeroifnull(F.get(f"{name}_{labels}", _fold())) for name in ("seen", "blocked")
+            )
             features += [F.log1p(seen), (blocked + _PRIOR_URLS / 2) / (seen + _PRIOR_URLS)]
         vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
         return rows.withColumn("features", vector)
@@ -124,12 +129,22 @@ def lexical_features() -> dict[str, Column]:
 
 
 def _suffix_statistics(examples: DataFrame, labels: int) -> Lookup:
+    """Per suffix and fold, how many examples lie outside that fold, and how many are blocked."""
+
+    def outside(condition: Column) -> Column:
+        return F.array(*(F.count_if(condition & (_fold() != fold)) for fold in range(_FOLDS)))
+
     counts = examples.groupBy(_suffix(labels).alias("suffix")).agg(
-        F.count("*").alias(f"seen_{labels}"), F.count_if("blocked").alias(f"blocked_{labels}")
+        outside(F.lit(True)).alias(f"seen_{labels}"),
+        outside(F.col("blocked")).alias(f"blocked_{labels}"),
     )
     return Lookup(counts, ["suffix"])
 
 
+def _fold() -> Column:
+    return F.pmod(F.hash(_url()), _FOLDS)
+
+
 def _entropy(text: Column) -> Column:
     """Bits per character. The one-element array makes Spark evaluate ``text`` only once."""
 
