@@ -1,8 +1,10 @@
 """Joining a table with a few rows per key onto one in which a key may be huge."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.scaling.rows import exceeds
@@ -10,6 +12,8 @@ from tapeworks.session import BROADCAST_ROWS, SLICE_ROWS, checkpoint, shuffle_pa
 
 # A stream cannot be counted ahead, so all its keys get this many salts.
 _STREAM_SALTS = 8
+# Keys are counted by hash bucket, so the counts are few however many keys there are.
+_BUCKETS_PER_PARTITION = 16
 
 
 class Lookup:
@@ -45,26 +49,26 @@ def salted_join(
 ) -> DataFrame:
     """Join by shuffle, dealing each large key of ``rows`` over as many tasks as its size asks for.
 
-    The table's rows are copied once per salt of their key, so keys of ordinary size cost nothing
-    extra. ``rows`` is read twice, the first time only to count its keys.
+    The table's rows are copied once per salt of their key, so keys of ordinary size cost next to
+    nothing extra. ``rows`` is read twice, the first time only to count its keys.
     """
-    keys = list(keys)
-    if rows.isStreaming:
-        rows, table = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, table))
-    else:
-        large = F.broadcast(checkpoint(_salt_counts(rows, keys)))
-        rows, table = (side.join(large, keys, "left") for side in (rows, table))
-    salts = F.coalesce("_salts", F.lit(1))
+    types = {key: rows.schema[key].dataType.simpleString() for key in keys}
+    n_buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys]), n_buckets)
+    salts = F.lit(_STREAM_SALTS) if rows.isStreaming else _salt_counts(rows, bucket)
     rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
     table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = rows.drop("_salts").join(table.drop("_salts").hint(strategy), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    return rows.join(table.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
-def _salt_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Salts for the largest keys, one key per partition at most. No other key fills a partition."""
+def _salt_counts(rows: DataFrame, bucket: Column) -> Column:
+    """A power of two per bucket of keys, such that no salt fills more than half a partition."""
     spark = rows.sparkSession
-    partitions, per_salt = shuffle_partitions(spark), SLICE_ROWS.get(spark)
-    salts = F.least(F.ceil(F.col("_rows") / per_salt), F.lit(partitions)).cast("int")
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > per_salt)
-    return sizes.orderBy(F.desc("_rows")).limit(partitions).select(*keys, salts.alias("_salts"))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    per_salt = max(SLICE_ROWS.get(spark), sum(sizes.values()) // (2 * shuffle_partitions(spark)))
+    large = defaultdict(list)
+    for number, size in sizes.items():
+        if size > per_salt:
+            large[2 ** math.ceil(math.log2(size / per_salt))].append(number)
+    choices = [F.when(bucket.isin(numbers), salts) for salts, numbers in large.items()]
+    return F.coalesce(*choices, F.lit(1))
