@@ -23,7 +23,7 @@ _TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Sr|Sra"
 
 
 class Format(NamedTuple):
-    """A kind of identifier: how it looks, the start that reveals nobody, and what is mere layout."""
+    """A kind of identifier: how it looks, the start that reveals nobody, and what is layout."""
 
     pattern: str
     head: str = ""

@@ -1,8 +1,8 @@
 """Linking the tool calls of chats with their results, with built-in Spark functions only.
 
-A message has ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls`` (an array of ``id``, ``name``
-and ``arguments`` as JSON text) and ``tool_call_id``. A message with the role ``tool`` is the result
-of the call that it names. An argument ``"{{id}}"`` stands for the result of another call.
+A message has ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls`` (an array of ``id``,
+``name`` and ``arguments`` as JSON text) and ``tool_call_id``. A message with the role ``tool`` is
+the result of the call that it names. An argument ``"{{id}}"`` stands for another call's result.
 
 A call may depend on earlier turns, which are in order already, and on calls of its own message.
 So the topological sort stays within a row, and no conversation is ever gathered in one place.

@@ -81,7 +81,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """Keep the rows that score below the threshold, with all their columns and without a shuffle."""
+    """Keep the rows that score below the threshold, with all their columns."""
     tagged = tag_texts(docs.select(F.struct("*").alias("row"), utf8().alias("text")), model.chain)
     return tagged.where(_score(model) < threshold).select("row.*")
 

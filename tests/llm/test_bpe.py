@@ -11,7 +11,8 @@ from tests.llm.support import by_id, documents, prose
 
 AWKWARD = [
     *"aaeEéİıßẞΣσςǅﬁ½²٣9'’.!<|>中한🙂",
-    *" \t\n\r\x00\x0b\x1c\x1f\x7f\x85\xa0\xad\u0301\u0338\u180e\u2000\u200b\u200d\u2028\u3000\ufeff",
+    *" \t\n\r\x00\x0b\x1c\x1f\x7f\x85\xa0\xad",
+    *"\u0301\u0338\u180e\u2000\u200b\u200d\u2028\u3000\ufeff",
     *["'s", "'LL", "the", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
 ]
 
