@@ -25,6 +25,13 @@ STORED_TABLES = {
     "ticks": "ticks",
 }
 
+# Further captures that a data folder may hold, and the table whose columns each has.
+OPTIONAL_TABLES = {
+    "watched_frames": "frames",
+    "checked_book_messages": "book_messages",
+    "checked_order_messages": "order_messages",
+}
+
 _MESSAGE_HEADER = """
     provider string, symbol string, seq bigint, data_pos int, msg_type string, ts timestamp
 """

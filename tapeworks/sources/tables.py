@@ -5,14 +5,23 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tapeworks.operators.frames import text_frames
 from tapeworks.scaling.rows import across_cores
-from tapeworks.schemas import TABLE_SCHEMAS
+from tapeworks.schemas import OPTIONAL_TABLES, TABLE_SCHEMAS
 from tapeworks.session import LOAD_BYTES
 from tapeworks.storage.folder import Folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table with its declared schema. Its files may lie in subfolders."""
+    reader = spark.read.schema(TABLE_SCHEMAS[OPTIONAL_TABLES.get(name, name)])
+    return reader.parquet(f"{data_dir}/{name}.parquet", recursiveFileLookup=True)
+
+
+def read_with_optional(spark: SparkSession, data_dir: str, name: str) -> dict[str, DataFrame]:
+    """Read an input table, and those optional tables of its layout that the folder has."""
+    folder = Folder(spark, data_dir)
+    alike = [other for other, layout in OPTIONAL_TABLES.items() if layout == name]
+    names = [name, *(other for other in alike if folder.exists(f"{other}.parquet"))]
+    return {table: read_table(spark, data_dir, table) for table in names}
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +46,19 @@ def table_files(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{data_dir}/{{{name}.parquet}}"
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that takes every file. By default, Spark skips those over a week old."""
-    return spark.readStream.options(maxBytesPerTrigger=LOAD_BYTES.get(spark), maxFileAge="36500d")
+def file_stream(spark: SparkSession, whole_loads: bool = False) -> DataStreamReader:
+    """A stream reader that takes every file. By default, Spark skips those over a week old.
+
+    A backlog is cut by file into loads of bounded size. That loses the order of its frames, so a
+    stream that numbers them asks for ``whole_loads``: all that has landed, at once.
+    """
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+    return reader if whole_loads else reader.option("maxBytesPerTrigger", LOAD_BYTES.get(spark))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, whole_loads: bool = False
+) -> DataFrame:
     """Read an input table as a stream, with its declared schema."""
-    reader = file_stream(spark).schema(TABLE_SCHEMAS[name])
+    reader = file_stream(spark, whole_loads).schema(TABLE_SCHEMAS[name])
     return reader.parquet(table_files(spark, data_dir, name))

@@ -18,8 +18,8 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+                files = path / "**" / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files), hive_partitioning=False).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 

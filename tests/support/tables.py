@@ -1,6 +1,8 @@
 """Moving rows of the input tables between Python, Parquet files and Spark."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -83,3 +85,42 @@ def capability(provider: str = "north", **changes: object) -> dict:
         "resolution": "Microsecond",
         **changes,
     }
+
+
+def stored(seq: int, seconds: float, symbol: str = "AAA/ZUD", **values: object) -> dict:
+    """A row of one of the stored tables."""
+    identity = {"provider": "north", "symbol": symbol, "seq": seq, "data_pos": 0}
+    return {**identity, "ts": at(seconds), **values}
+
+
+def trade_frame(seq: int, *sent: datetime, qty: float = 1.0, **changes: object) -> dict:
+    """A frame with one trade for each of the given times."""
+    data = [{"symbol": "AAA/ZUD", "price": 1, "qty": qty, "timestamp": t.isoformat()} for t in sent]
+    raw = json.dumps({"channel": "trade", "type": "update", "data": data})
+    return frame(seq, raw, "trades", **changes)
+
+
+def log(*entries: tuple[float, str], feed_type: str = "Book", log_id: int = 1) -> list[dict]:
+    """The lines of one log about the tests' usual instrument, from seconds and messages."""
+
+    def line(seconds: float, message: str) -> str:
+        level = {"st": "INFO", "re": "WARN"}.get(message[:2], "ERROR")
+        clock = f"{at(seconds):%Y-%m-%d %H:%M:%S}"
+        return f"[{clock}] [{level}] north | AAA/ZUD | {feed_type} | {message}"
+
+    return [
+        {"log_id": log_id, "line_no": number, "utc_offset_min": 0, "line": line(*entry)}
+        for number, entry in enumerate(entries, 1)
+    ]
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Overwrite files with zeros for the length of a block, so that reading one of them fails."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
