@@ -4,10 +4,17 @@ A feed's normal is the median of a signal over its hours, and its scale the medi
 deviation, so that the outliers being looked for do not distort either.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeworks.functions.times import HOUR, floor_time, micros_between, parse_provider_time, shift
+from tapeworks.functions.times import (
+    HOUR,
+    floor_time,
+    micros_between,
+    parse_provider_time,
+    period_no,
+    shift,
+)
 from tapeworks.operators.decode import check_messages
 from tapeworks.operators.delivery import sent_times
 from tapeworks.operators.log_events import is_up, log_events
@@ -28,8 +35,11 @@ _MIN_MESSAGES = 5
 
 
 def _hourly_traffic(messages: DataFrame) -> DataFrame:
+    """Latency is measured on every data element, and the rest once per message."""
     hour = floor_time("recv_ts", HOUR).alias("hour_start")
-    latency = micros_between(parse_provider_time(F.get(sent_times(), 0)), "recv_ts")
+    sent = F.transform(sent_times(), parse_provider_time)
+    latencies = F.transform(sent, lambda time: micros_between(time, "recv_ts"))
+    is_first = F.zeroifnull("data_pos") == 0
     return (
         check_messages(messages)
         .select(
@@ -37,35 +47,47 @@ def _hourly_traffic(messages: DataFrame) -> DataFrame:
             "seq",
             hour,
             F.octet_length("raw").alias("size"),
-            latency.alias("latency"),
             F.isnotnull("reason").cast("int").alias("rejected"),
+            F.posexplode_outer(latencies).alias("data_pos", "latency"),
         )
         .distinct()
         .groupBy(*_FEED_HOUR)
         .agg(
-            F.count("*").alias("n_messages"),
-            _median(F.col("size")).cast("bigint").alias("median_bytes"),
+            F.count_if(is_first).alias("n_messages"),
+            _median(F.when(is_first, F.col("size"))).cast("bigint").alias("median_bytes"),
             _median(F.col("latency")).alias("median_latency_us"),
-            F.avg("rejected").alias("reject_share"),
+            F.avg(F.when(is_first, F.col("rejected"))).alias("reject_share"),
         )
     )
 
 
+def _silences(traffic: DataFrame) -> DataFrame:
+    """The first hour and the length of each run of empty hours, up to the fleet's last message."""
+    end = shift(traffic.agg(F.max("hour_start")).scalar(), HOUR)
+    resumes = F.lead("hour_start").over(Window.partitionBy(*FEED).orderBy("hour_start"))
+    n_hours = period_no(F.coalesce("resumes", end), HOUR) - period_no("hour_start", HOUR) - 1
+    return (
+        traffic.withColumn("resumes", resumes)
+        .select(*FEED, shift("hour_start", HOUR).alias("hour_start"), n_hours.alias("n_hours"))
+        .where(F.col("n_hours") > 0)
+    )
+
+
 def hourly_profile(messages: DataFrame, lines: DataFrame) -> DataFrame:
-    """A row per feed and hour that has messages, has trouble in the log, or begins a silence."""
+    """A row per feed and hour that has messages, has trouble in the log, or begins a silence.
+
+    ``n_hours`` is how long that silence lasts, and 1 in all other rows.
+    """
     traffic = checkpoint(_hourly_traffic(messages))
-    has_successor = F.col("hour_start") < traffic.agg(F.max("hour_start")).scalar()
-    next_hour = shift("hour_start", HOUR).alias("hour_start")
-    successors = traffic.where(has_successor).select(*FEED, next_hour)
     trouble = (
         log_events(lines)
         .where(~is_up())
         .groupBy(*FEED, floor_time("ts", HOUR).alias("hour_start"))
         .agg(F.count_distinct(*LOG_ORDER).alias("n_trouble_events"))
     )
-    every_hour = union_all([traffic, trouble, successors])
+    every_hour = union_all([traffic, trouble, _silences(traffic)])
     measures = [F.max(name).alias(name) for name in every_hour.columns if name not in _FEED_HOUR]
-    return every_hour.groupBy(*_FEED_HOUR).agg(*measures).fillna(0, _COUNTS)
+    return every_hour.groupBy(*_FEED_HOUR).agg(*measures).fillna(0, _COUNTS).fillna(1, "n_hours")
 
 
 def _median(value: Column) -> Column:
@@ -102,6 +124,8 @@ def score_hours(profile: DataFrame) -> DataFrame:
     excess = {name: F.col(name) - F.col(f"{name}_normal") for name in signals}
     hours = with_medians(hours, {f"{name}_normal": F.col(name) for name in signals})
     hours = with_medians(hours, {f"{name}_deviation": F.abs(excess[name]) for name in signals})
+    # A silence is held against all the messages that its hours would normally have brought.
+    excess["rate"] = F.col("rate") - F.log1p(F.expm1("rate_normal") * F.col("n_hours"))
     scores = {}
     for name, (_, least_noise) in signals.items():
         noise = F.greatest(_SIGMAS_PER_DEVIATION * F.col(f"{name}_deviation"), least_noise)

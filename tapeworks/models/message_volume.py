@@ -3,12 +3,15 @@
 from datetime import datetime, timedelta
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.functions.numbers import bit_word, count_in_word
 from tapeworks.functions.times import DAY, HOUR, instant, period_no, period_start
 from tapeworks.models.store import Features, feature_vector, model_path, save_model
+from tapeworks.scaling.lookup import Lookup
+from tapeworks.scaling.running import Reach, total
+from tapeworks.scaling.slices import scan_derived
 from tapeworks.schemas import FEED
 from tapeworks.session import checkpoint
 
@@ -17,75 +20,95 @@ _HOURS_PER_DAY = DAY // HOUR
 
 def _features() -> Features:
     """All come from earlier hours. A surprise is a log count minus the feed's usual one."""
-    usual = F.col("usual")
+    usual, fleet_usual = F.col("usual"), F.col("fleet_usual")
     return {
         "usual": usual,
-        "surprise_last_hour": F.col("last_hour.own") - usual,
-        "surprise_yesterday": F.col("yesterday.own") - usual,
+        "surprise_last_hour": F.col("last_hour") - usual,
+        "surprise_yesterday": F.col("yesterday") - usual,
         "surprise_recently": F.col("recently") - usual,
-        "fleet_surprise_last_hour": (F.col("last_hour.fleet") - F.col("fleet_usual")) * usual,
-        "fleet_surprise_yesterday": (F.col("yesterday.fleet") - F.col("fleet_usual")) * usual,
+        "fleet_surprise_last_hour": (F.col("fleet_last_hour") - fleet_usual) * usual,
+        "fleet_surprise_yesterday": F.when(
+            F.isnotnull("yesterday"), (F.col("fleet_yesterday") - fleet_usual) * usual
+        ),
     }
 
 
-def _hourly_counts(
-    messages: DataFrame, start: datetime, horizon: timedelta, memory: timedelta
-) -> DataFrame:
-    """Each feed that sent before ``start``, with a count for every hour from then on, also 0."""
-    counts = checkpoint(
-        messages.groupBy(*FEED, period_no("recv_ts", HOUR).alias("hour"), bit_word("seq"))
-        .agg(count_in_word("seq").alias("n_messages"))
-        .groupBy(*FEED, "hour")
-        .agg(F.sum("n_messages").alias("n_messages"))
+def _telling_hours(messages: DataFrame, start: datetime, horizon: timedelta) -> DataFrame:
+    """Counts, also 0, of the hours to forecast and of all up to a day and an hour after a message.
+
+    The hours left out lie deep in a silence, where each looks like the one before.
+    """
+    counts = (
+        messages.groupBy(*FEED, period_no("recv_ts", HOUR).alias("sent"), bit_word("seq"))
+        .agg(count_in_word("seq").alias("count"))
+        .groupBy(*FEED, "sent")
+        .agg(F.sum("count").alias("count"))
     )
-    opens = period_no(instant(start), HOUR)
-    hours = F.sequence(F.greatest("first", opens - memory // HOUR), opens + horizon // HOUR - 1)
+    sent, opens = F.col("sent"), period_no(instant(start), HOUR)
+    closes = opens + horizon // HOUR - 1
+    after = F.sequence(sent, F.least(sent + _HOURS_PER_DAY + 1, closes))
+    hours = F.when(sent == F.col("first"), F.array_union(after, F.sequence(opens, closes)))
     return (
-        counts.groupBy(*FEED)
-        .agg(F.min("hour").alias("first"))
-        .where(F.col("first") < opens)
-        .select(*FEED, F.explode(hours).alias("hour"))
-        .join(counts, [*FEED, "hour"], "left")
-        .fillna(0, "n_messages")
+        counts.withColumn("first", F.min(sent).over(Window.partitionBy(*FEED)))
+        .where((F.col("first") < opens) & (sent <= closes))
+        .withColumn("hour", F.explode(F.coalesce(hours, after)))
+        .groupBy(*FEED, "first", "hour")
+        .agg(F.sum(F.when(sent == F.col("hour"), F.col("count")).otherwise(0)).alias("n_messages"))
     )
 
 
-def volume_examples(
-    messages: DataFrame, start: datetime, horizon: timedelta = DAY, memory: timedelta = 56 * DAY
-) -> DataFrame:
-    """A row per feed and hour with its true ``n_messages`` and the ``features`` known before it.
+def volume_examples(messages: DataFrame, start: datetime, horizon: timedelta = DAY) -> DataFrame:
+    """Each feed's hours with their true ``n_messages`` and the ``features`` known before them.
 
-    The hours run from ``memory`` before ``start``, or the feed's first message, to ``horizon``
-    after it. That span also bounds each feed's window and the broadcast of fleet means.
+    The hours run from the feed's first message, however old, to ``horizon`` after ``start``. A run
+    of empty hours deep in a silence is one row, whose ``weight`` is their number.
     """
-    hours = _hourly_counts(messages, start, horizon, memory).withColumn(
-        "own", F.log1p("n_messages")
-    )
-    fleet = hours.groupBy("hour").agg(F.avg("own").alias("fleet"))
-    history = Window.partitionBy(*FEED).orderBy("hour")
-    earlier, levels = history.rowsBetween(Window.unboundedPreceding, -1), F.struct("own", "fleet")
-    return (
-        hours.join(F.broadcast(fleet), "hour")
+    history, age = Window.partitionBy(*FEED).orderBy("hour"), F.col("hour") - F.col("first")
+
+    def sum_back(most: int, least: int) -> Column:
+        earlier = F.sum("own").over(history.rangeBetween(-most, -least))
+        return F.when(age >= least, F.zeroifnull(earlier))
+
+    hours = checkpoint(
+        _telling_hours(messages, start, horizon)
+        .withColumn("own", F.log1p("n_messages"))
         .withColumns(
             {
-                "usual": F.avg("own").over(earlier),
-                "fleet_usual": F.avg("fleet").over(earlier),
-                "weight": F.least(F.count("*").over(earlier) / _HOURS_PER_DAY, F.lit(1.0)),
-                "recently": F.avg("own").over(history.rowsBetween(-4, -1)),
-                "last_hour": F.lag(levels).over(history),
-                "yesterday": F.lag(levels, _HOURS_PER_DAY).over(history),
+                "n_hours": F.coalesce(F.lead("hour").over(history) - F.col("hour"), F.lit(1)),
+                "so_far": F.sum("own").over(history.rowsBetween(Window.unboundedPreceding, -1)),
+                "recently": sum_back(4, 1) / F.nullifzero(F.least(age, F.lit(4))),
+                "last_hour": sum_back(1, 1),
+                "yesterday": sum_back(_HOURS_PER_DAY, _HOURS_PER_DAY),
             }
         )
+    )
+    mean_age = F.nullifzero(age + (F.col("n_hours") - 1) / 2)
+    fleet_since_first = F.col("fleet_so_far") - F.first("fleet_so_far").over(history)
+    return (
+        Lookup(_fleet_levels(hours), ["hour"])
+        .join(hours, spread_by="symbol")
+        .withColumn("usual", F.col("so_far") / mean_age)
+        .withColumn("fleet_usual", fleet_since_first / mean_age)
         .select(
             *FEED,
             period_start("hour", HOUR).alias("hour_start"),
             "n_messages",
-            "weight",
+            (F.col("n_hours") * F.least(age / _HOURS_PER_DAY, F.lit(1.0))).alias("weight"),
             feature_vector(_features()).alias("features"),
         )
     )
 
 
+def _fleet_levels(hours: DataFrame) -> DataFrame:
+    """Per hour, the mean log count of all feeds an hour and a day before, and its sum so far."""
+    n_feeds = max(1, hours.where(F.col("hour") == F.col("first")).count())
+    levels = ("own", "last_hour", "yesterday")
+    means = hours.groupBy(F.lit("all").alias("feeds"), "hour").agg(
+        *[(F.sum(name) / n_feeds).alias(f"fleet_{name}") for name in levels]
+    )
+    return scan_derived(means, ["feeds"], ["hour"], fleet_so_far=total("fleet_own", Reach.BEFORE))
+
+
 def train(examples: DataFrame, before: datetime, folder: str) -> None:
     """Fit and save a model on the hours before the given time.
 

@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from tapeworks.functions.times import instant
 from tapeworks.models import anomalies, liquidity, message_volume, next_move, price_impact
+from tapeworks.operators.frames import text_frames
+from tapeworks.scaling.rows import across_cores, union_all
 from tapeworks.session import checkpoint, output_folder
-from tapeworks.sources.tables import (
-    read_log_lines,
-    read_messages,
-    read_messages_to_parse,
-    read_table,
-)
+from tapeworks.sources.tables import read_log_lines, read_messages, read_table, read_with_optional
 
 # Fixed instead of read from the wall clock, so that a run can be repeated. Pass your own times.
 MOVE_CUTOFF = datetime(2025, 3, 29)
@@ -57,7 +54,11 @@ def liquidity_clusters(spark: SparkSession, data_dir: str, tiers: int = 4) -> Da
 
 
 def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each feed's hours by how far rate, size, latency, rejects or errors are from normal."""
-    messages = read_messages_to_parse(spark, data_dir)
+    """Score each feed's hours by how far rate, size, latency, rejects or errors are from normal.
+
+    The feeds in ``watched_frames`` are scored too, if the folder has that table.
+    """
+    frames = union_all(read_with_optional(spark, data_dir, "frames").values())
+    messages = across_cores(text_frames(frames))
     profile = anomalies.hourly_profile(messages, read_log_lines(spark, data_dir))
     return anomalies.score_hours(profile)

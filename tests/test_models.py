@@ -7,10 +7,11 @@ from datetime import timedelta
 
 import numpy as np
 
+from tapeworks.models.message_volume import volume_examples
 from tapeworks.plans.catalog import sql_definition
 from tapeworks.plans.models import jobs
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.tables import at, frame, read_rows, write_tables
+from tests.support.tables import at, frame, read_rows, spark_table, trade_frame, write_tables
 
 HOUR = timedelta(hours=1)
 MOVES = f"""
@@ -72,6 +73,21 @@ def test_the_forecast_beats_the_last_hour_without_later_frames(spark, sample_dir
     assert_same_rows(*until_noon)
 
 
+def test_all_history_counts_and_a_frame_from_1970_adds_only_a_few_rows(spark, tmp_path):
+    recent = [frame(1800 * step, "a") for step in range(96) if step % 7]
+    old = [frame(-100 * 86_400 + 60 * step, "a") for step in range(720)]
+    with_old, without = (
+        jobs.message_volume_forecast(spark, write_tables(tmp_path / name, frames=frames))
+        for name, frames in (("all", old + recent), ("recent", recent))
+    )
+    assert abs(min(with_old.collect()).forecast - min(without.collect()).forecast) > 0.01
+
+    start, first = at(2 * 86_400), frame(-int(at(0).timestamp()), "a")
+    examples = volume_examples(spark_table(spark, "frames", [first, *recent]), start).collect()
+    assert len(examples) < 100
+    assert sum(row.weight for row in examples) > (start - first["recv_ts"]) // HOUR
+
+
 def test_liquidity_tiers_are_a_k_means_optimum_of_the_right_features(inputs):
     features = f"""
         SELECT
@@ -117,6 +133,19 @@ def test_exactly_the_disturbed_hours_are_anomalies(spark, tmp_path):
     assert_same_rows(scores.where("is_anomaly").select("hour_start", "top_signal"), expected)
 
 
+def test_late_elements_behind_a_timely_one_are_flagged_and_silences_count_whole(spark, tmp_path):
+    frames = []
+    for hour in set(range(48)) - {10, *range(20, 28)}:
+        for received in range(3600 * hour, 3600 * hour + 40):
+            later = [at(received - (600 if hour == 5 else 0.02))] * 4
+            frames.append(trade_frame(received, at(received - 0.02), *later))
+    scores = jobs.feed_anomaly_scores(spark, write_tables(tmp_path, frames=frames, log_lines=[]))
+    late, brief, long = scores.where("is_anomaly").orderBy("hour_start").collect()
+    assert (late.top_signal, late.n_messages, late.median_latency_us) == ("latency", 40, 600e6)
+    assert (brief.n_hours, long.n_hours, long.top_signal) == (1, 8, "rate")
+    assert long.anomaly_score > brief.anomaly_score
+
+
 def test_every_hour_with_messages_gets_a_finite_score(strained, odd_dir):
     scores = jobs.feed_anomaly_scores(strained, odd_dir)
     scored = scores.where("n_messages > 0 AND anomaly_score BETWEEN 0 AND 1e9")
