@@ -1,15 +1,23 @@
 """The graph in which assets are nodes and each symbol ``BASE/QUOTE`` links two of them."""
 
+from functools import partial, reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import MINUTE, floor_time
 from tapeworks.operators.cleaning import good_quotes, last_mid
+from tapeworks.scaling.lookup import Lookup, salted_join
 from tapeworks.scaling.rows import union_all
-from tapeworks.session import checkpoint
+from tapeworks.session import SLICE_ROWS, checkpoint
 
 CASH_ASSET = "ZUD"
 
+_HOPS_PER_CHECKPOINT = 4
+# Finished rounds of the search are folded into one table when there are this many.
+_MOST_BRANCHES = 8
+
 
 def _pair_rates(ticks: DataFrame, *per: Column) -> DataFrame:
     """The last mid, as ``rate``, of each symbol that names two different assets."""
@@ -47,7 +55,7 @@ def triangle_gaps(ticks: DataFrame) -> DataFrame:
     end = ["minute_start", "asset", "is_base"]
     ends = _both_ends(pairs)
     quieter_ends = (
-        ends.join(ends.groupBy(*end).count(), end)
+        salted_join(ends, ends.groupBy(*end).count(), end, "inner", spread_by="other")
         .groupBy("minute_start", "base", "quote", F.col("rate").alias("direct_rate"))
         .agg(F.min(F.struct("count", "asset", "is_base")).alias("end"))
         .select("*", "end.asset", "end.is_base")
@@ -57,10 +65,10 @@ def triangle_gaps(ticks: DataFrame) -> DataFrame:
         F.concat_ws("/", "base", "via")
     )
     implied = F.col("near_rate") * F.col("rate")
+    paths = salted_join(near_legs, quieter_ends, end, "inner", spread_by="via")
     return (
-        quieter_ends.join(near_legs, end)
-        .withColumn("symbol", far_symbol)
-        .join(pairs.select("minute_start", "symbol", "rate"), ["minute_start", "symbol"])
+        Lookup(pairs.select("minute_start", "symbol", "rate"), ["minute_start", "symbol"])
+        .join(paths.withColumn("symbol", far_symbol), spread_by="asset")
         .select(
             "minute_start",
             F.col("base").alias("base_asset"),
@@ -79,33 +87,60 @@ def cash_values(ticks: DataFrame, cash: str = CASH_ASSET) -> DataFrame:
     ``hops`` is the chain's length and ``via_symbol`` its first link, the least one on a tie. Each
     symbol counts at its last mid.
 
-    This is a breadth-first search with one step per hop. Links run both ways, so a step can only
-    lead back into the last two layers, and no step has to read all that was found before.
+    This is a breadth-first search without a limit, in rounds of several hops. A round ends by
+    dropping the links into the assets that it has valued, so the rounds get cheaper.
     """
-    links = checkpoint(_both_ends(_pair_rates(ticks)))
-    assets = links.select("asset").distinct()
-    origin = assets.where(F.col("asset") == cash).withColumns(
+    links = _salted_links(checkpoint(_both_ends(_pair_rates(ticks))))
+    assets = links.select("target.asset", "target.salts").distinct()
+    frontier = assets.where(F.col("asset") == cash).withColumns(
         {"hops": F.lit(0), "via_symbol": F.lit(None).cast("string"), "cash_value": F.lit(1.0)}
     )
-    layers = [checkpoint(origin)]
-    while not layers[-1].isEmpty():
-        layers.append(checkpoint(_next_layer(links, layers)))
-    return assets.join(union_all(layers), "asset", "left")
+    found = []
+    for first in count(0, _HOPS_PER_CHECKPOINT):
+        last = first + _HOPS_PER_CHECKPOINT
+        reached = checkpoint(reduce(partial(_hop, links), range(first, last), frontier))
+        found.append(reached.where(F.col("hops") < last))
+        frontier = reached.where(F.col("hops") == last)
+        if frontier.isEmpty():
+            break
+        valued = Lookup(reached.select(F.struct("asset", "salts").alias("target")), ["target"])
+        links = checkpoint(valued.join(links, "left_anti", spread_by="symbol"))
+        if len(found) == _MOST_BRANCHES:
+            found = [checkpoint(union_all(found))]
+    return assets.join(union_all(found), "asset", "left").drop("salts")
+
+
+def _salted_links(ends: DataFrame) -> DataFrame:
+    """Links from ``other`` to a ``target``. A hub's links are dealt over many ``salts``."""
+    salts = F.ceil(F.count("*") / SLICE_ROWS.get(ends.sparkSession)).cast("int").alias("salts")
+    degrees = Lookup(ends.groupBy("asset").agg(salts), ["asset"])
+    aimed = degrees.join(ends, spread_by="symbol").withColumn("target", F.struct("asset", "salts"))
+    from_other = aimed.withColumn("asset", F.col("other")).drop("salts")
+    return checkpoint(
+        degrees.join(from_other, spread_by="symbol")
+        .withColumn("salt", F.pmod(F.hash("symbol"), "salts"))
+        .select("other", "salt", "target", "symbol", "rate", "is_base")
+    )
 
 
-def _next_layer(links: DataFrame, layers: list[DataFrame]) -> DataFrame:
-    """The assets that are linked to the last layer and have no shorter chain."""
+def _hop(links: DataFrame, reached: DataFrame, hops: int) -> DataFrame:
+    """Add the neighbours of the assets at ``hops``. Salt -1 meets no link and keeps a row as is."""
+    last_salt = F.when(F.col("hops") == hops, F.col("salts") - 1).otherwise(-1)
+    probes = reached.withColumn("salt", F.explode(F.sequence(F.lit(-1), last_salt)))
     worth, rate = F.col("cash_value"), F.col("rate")
-    reached = links.join(layers[-1].withColumnRenamed("asset", "other"), "other").select(
-        "asset",
-        (F.col("hops") + 1).alias("hops"),
+    itself = F.struct("hops", "via_symbol", "cash_value", "asset", "salts")
+    neighbour = F.struct(
+        F.lit(hops + 1).alias("hops"),
         F.col("symbol").alias("via_symbol"),
         F.when(F.col("is_base"), worth * rate).otherwise(worth / rate).alias("cash_value"),
+        "target.asset",
+        "target.salts",
     )
     return (
-        union_all([reached, *layers[-2:]])
-        .groupBy("asset")
-        .agg(F.min(F.struct("hops", "via_symbol", "cash_value")).alias("best"))
-        .select("asset", "best.*")
-        .where(F.col("hops") == len(layers))
+        probes.withColumn("other", F.col("asset"))
+        .join(links, ["other", "salt"], "left")
+        .select(F.when(F.isnull("target"), itself).otherwise(neighbour).alias("chain"))
+        .groupBy("chain.asset")
+        .agg(F.min("chain").alias("best"))
+        .select("best.*")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tapeworks.functions.numbers import ColumnOrName
 from tapeworks.functions.times import MINUTE, floor_time, period_no, period_start
 from tapeworks.operators.cleaning import CANDLE_KEY, CANDLE_VALUES, good_candles, good_trades
+from tapeworks.scaling.lookup import Lookup
 from tapeworks.scaling.running import following
 from tapeworks.scaling.slices import Slices
 from tapeworks.schemas import EVENT_ORDER, INSTRUMENT
@@ -133,8 +134,8 @@ def reconcile(candles: DataFrame, trades: DataFrame) -> DataFrame:
         .otherwise("inside")
     )
     return (
-        traded.join(sent, CANDLE_KEY, "full")
-        .join(in_both, INSTRUMENT)
+        Lookup(in_both, INSTRUMENT)
+        .join(traded.join(sent, CANDLE_KEY, "full"), spread_by="minute_start")
         .select(
             *CANDLE_KEY,
             F.zeroifnull("n_trades").alias("n_trades"),

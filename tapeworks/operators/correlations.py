@@ -1,21 +1,24 @@
 """Which symbols move together.
 
 An exact answer has to weigh every symbol against every other, but pairs never become rows. Symbols
-are hashed into blocks, and each pair of blocks is one matrix product in a task of bounded size,
-which passes on only a few rows per symbol.
+are put into blocks by the time that they cover. Each pair of blocks that overlap in time is one
+matrix product in a task of bounded size, which passes on only a few rows per symbol.
 """
 
-import math
+import json
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tapeworks.functions.numbers import floor_div
 from tapeworks.functions.times import HOUR, period_no
 from tapeworks.operators.cleaning import good_quotes, last_mid
 from tapeworks.scaling.components import component_roots
 from tapeworks.scaling.lookup import Lookup
 from tapeworks.scaling.rows import top_rows
+from tapeworks.scaling.running import Reach, total
+from tapeworks.scaling.slices import scan_derived
 from tapeworks.session import TILE_SYMBOLS, checkpoint
 from tapeworks.tasks.tiles import LINKS, PEERS, best_peers, spanning_links
 
@@ -24,6 +27,9 @@ RETURN_HOURS = 6
 # Two symbols need this many hours in common for their correlation to count.
 MIN_SHARED_HOURS = 24
 
+# A series takes one place in its block per so many hours, so long series make smaller blocks.
+_HOURS_PER_PLACE = 4096
+
 
 def hourly_returns(ticks: DataFrame) -> DataFrame:
     """Per symbol and full ``hour``, the ``log_return`` over the last ``RETURN_HOURS``."""
@@ -44,19 +50,42 @@ def hourly_returns(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(ticks: DataFrame) -> GroupedData:
-    """The symbols' return series, one value per hour, grouped into the tiles of the matrix."""
+def _blocks(ticks: DataFrame) -> DataFrame:
+    """Each symbol's return series and its ``block``. Blocks are numbered by when series begin."""
     points = F.collect_list(F.struct("hour", "log_return"))
-    series = checkpoint(
+    series = (
         hourly_returns(ticks)
-        .groupBy("symbol")
-        .agg(points["hour"].alias("hours"), points["log_return"].alias("returns"))
+        .groupBy(F.lit("all").alias("market"), "symbol")
+        .agg(
+            points["hour"].alias("hours"),
+            points["log_return"].alias("returns"),
+            F.min("hour").alias("begins"),
+        )
         .where(F.size("hours") >= MIN_SHARED_HOURS)
     )
-    n_blocks = max(1, math.ceil(series.count() / TILE_SYMBOLS.get(ticks.sparkSession)))
-    own, other = F.pmod(F.hash("symbol"), n_blocks), F.col("other")
+    places = total(F.ceil(F.size("hours") / _HOURS_PER_PLACE), Reach.BEFORE)
+    placed = scan_derived(series, ["market"], ["begins", "symbol"], place=places)
+    block = floor_div("place", TILE_SYMBOLS.get(ticks.sparkSession)).alias("block")
+    return checkpoint(placed.select("symbol", "hours", "returns", block))
+
+
+def _tiles(ticks: DataFrame) -> GroupedData:
+    """The return series, grouped into those tiles of the matrix whose blocks overlap in time.
+
+    A block holds hundreds of symbols, so the list of their time spans is short.
+    """
+    series = _blocks(ticks)
+    spans = series.groupBy("block").agg(F.min(F.array_min("hours")), F.max(F.array_max("hours")))
+    listed = F.from_json(F.lit(json.dumps(spans.collect())), "array<array<bigint>>")
+    own, other = F.col("block"), F.col("other")
+
+    def overlaps(span: Column) -> Column:
+        shared = F.least(span[2], F.col("span")[2]) - F.greatest(span[1], F.col("span")[1]) + 1
+        return shared >= MIN_SHARED_HOURS
+
     return (
-        series.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        series.withColumn("span", F.explode(F.filter(listed, lambda span: span[0] == own)))
+        .withColumn("other", F.explode(F.transform(F.filter(listed, overlaps), lambda it: it[0])))
         .withColumns(
             {
                 "left_block": F.least(own, other),

@@ -15,6 +15,7 @@ from tapeworks.functions.times import (
     utc_day,
 )
 from tapeworks.operators.cleaning import good_quotes, mid_price
+from tapeworks.scaling.lookup import Lookup
 from tapeworks.scaling.rows import split_at_periods
 from tapeworks.scaling.running import following, highest
 from tapeworks.scaling.slices import scan_distinct
@@ -53,9 +54,9 @@ def consolidate(ticks: DataFrame, max_age: timedelta = MINUTE) -> DataFrame:
     quotes = good_quotes(ticks, "bid", "ask")
     period = period_no("ts", max_age)
     periods = F.explode(F.array(period, period + 1)).alias("period")
-    active = quotes.select(*INSTRUMENT, periods).distinct()
+    active = Lookup(quotes.select(*INSTRUMENT, periods).distinct(), ["symbol", "period"])
     instants = quotes.select("symbol", "ts").distinct().withColumn("period", period)
-    questions = checkpoint(instants.join(active, ["symbol", "period"]).drop("period"))
+    questions = checkpoint(active.join(instants, spread_by="ts").drop("period"))
 
     highest_bid = F.min(F.struct((-F.col("quote.bid")).alias("negated"), "provider"))
     lowest_ask = F.min(F.struct("quote.ask", "provider"))

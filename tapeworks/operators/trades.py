@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.functions.numbers import floor_div
@@ -15,23 +15,33 @@ from tapeworks.scaling.slices import Slices, scan_distinct
 from tapeworks.scaling.timeline import join_window_aggregates
 from tapeworks.schemas import ARRIVAL_ORDER, EVENT_ORDER, INSTRUMENT, MESSAGE_ROW
 
+_UNITS = 10**8
+
 
 def bars_by_volume(trades: DataFrame, bar_size: int = 50) -> DataFrame:
     """Bars that close each time another ``bar_size`` has traded. Trades are never split.
 
-    The running volume is kept in decimals, so bar boundaries do not depend on partitioning.
-    Trades that follow more bars than a bigint can count share one bar with a null ``bar_no``.
+    Quantities are added exactly, in whole hundred-millionths, so bar boundaries do not depend on
+    partitioning. Bars whose number exceeds a bigint stay apart, and have a null ``bar_no``.
     """
-    if bar_size <= 0:
-        raise ValueError(f"bar size must be above 0, got {bar_size}")
-    exact_qty = F.least("qty", F.lit(2.0**64 * bar_size)).cast("decimal(38, 8)")
-    earlier = total(exact_qty, Reach.BEFORE)
-    numbered = scan_distinct(good_trades(trades), INSTRUMENT, EVENT_ORDER, earlier=earlier)
-    whole_bars = (F.col("earlier") - F.col("earlier") % bar_size) / bar_size
-    bars = summarize_trades(numbered, *INSTRUMENT, whole_bars.try_cast("bigint").alias("bar_no"))
-    return bars.select(
+    if not 0 < bar_size < 2**31:
+        raise ValueError(f"bar size must be above 0 and below 2**31, got {bar_size}")
+    # A quantity that alone skips all bigints matters only by its remainder, and is counted.
+    qty, bar_units = F.col("qty"), bar_size * _UNITS
+    is_vast = qty >= 2.0**63 * bar_size
+    numbered = scan_distinct(
+        good_trades(trades),
+        INSTRUMENT,
+        EVENT_ORDER,
+        earlier=total(_whole_units(F.when(is_vast, qty % bar_size).otherwise(qty)), Reach.BEFORE),
+        n_vast=total(is_vast.cast("int"), Reach.BEFORE),
+    )
+    whole_bars = (F.col("earlier") - F.col("earlier") % bar_units) / bar_units
+    return summarize_trades(numbered, *INSTRUMENT, "n_vast", whole_bars.alias("bar")).select(
         *INSTRUMENT,
-        "bar_no",
+        F.when(F.col("n_vast") == 0, F.col("bar").try_cast("bigint")).alias("bar_no"),
+        F.col("first.seq").alias("start_seq"),
+        F.col("first.data_pos").alias("start_pos"),
         F.col("first.ts").alias("start_ts"),
         F.col("last.ts").alias("end_ts"),
         *candle_columns(),
@@ -39,6 +49,13 @@ def bars_by_volume(trades: DataFrame, bar_size: int = 50) -> DataFrame:
     )
 
 
+def _whole_units(qty: Column) -> Column:
+    """A quantity below 2**94 in hundred-millionths. A plain cast keeps only 17 of its digits."""
+    high, low = F.floor(qty / 2.0**32).cast("decimal(19, 0)"), (qty % 2.0**32).cast("bigint")
+    small, large = qty.cast("decimal(24, 8)") * _UNITS, (high * 2**32 + low) * _UNITS
+    return F.when(qty < 2.0**53, small.cast("decimal(38, 0)")).otherwise(large)
+
+
 def trailing_stats(trades: DataFrame, length: timedelta = DAY) -> DataFrame:
     """At every trade, the ticker figures of the ``length`` of time up to and including its ts."""
     trades = good_trades(trades)

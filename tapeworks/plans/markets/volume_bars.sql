@@ -10,6 +10,8 @@ WITH counted AS (
 SELECT
     provider, symbol,
     (earlier // 5000000000)::BIGINT AS bar_no,
+    arg_min(seq, n) AS start_seq,
+    arg_min(data_pos, n) AS start_pos,
     min(ts) AS start_ts,
     max(ts) AS end_ts,
     arg_min(price, n) AS open_price,

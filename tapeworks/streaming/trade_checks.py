@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapeworks.functions.times import HOUR, period_no, shift
 from tapeworks.operators.cleaning import good_quotes, good_trades
 from tapeworks.operators.executions import QUOTE_TOLERANCE, check_against_quotes
+from tapeworks.scaling.lookup import Lookup
 from tapeworks.scaling.rows import union_all
 from tapeworks.schemas import INSTRUMENT, MESSAGE_ROW
 from tapeworks.session import checkpoint, run_together
@@ -40,8 +41,8 @@ def _near(events: DataFrame, load: DataFrame, reach: int) -> DataFrame:
     cell = period_no("ts", QUOTE_TOLERANCE)
     touched = load.select(*INSTRUMENT, cell.alias("cell")).distinct()
     around = F.sequence(F.col("cell") - reach, F.col("cell") + reach)
-    cells = touched.withColumn("cell", F.explode(around))
-    return events.withColumn("cell", cell).join(cells, [*INSTRUMENT, "cell"], "left_semi")
+    cells = Lookup(touched.withColumn("cell", F.explode(around)), [*INSTRUMENT, "cell"])
+    return cells.join(events.withColumn("cell", cell), "left_semi")
 
 
 def keep_trade_checks(

@@ -4,6 +4,8 @@ A tile's rows hold ``symbol``, its ``hours`` and ``returns`` as lists, and the f
 ``is_right``. On the matrix's diagonal, every symbol is on both sides.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -11,6 +13,8 @@ DECIMALS = 9
 
 # Where a variance is this small a share of the sum of squares, too many of its digits cancel.
 _ILL_CONDITIONED = 1e-4
+# Sums are added up over chunks, so no dense matrix grows with the length of the history.
+_CHUNK_HOURS, _CHUNK_PAIRS = 1024, 1024
 
 PEERS = pa.schema(
     {"symbol": pa.string(), "peer": pa.string(), "correlation": pa.float64(), "n_hours": pa.int64()}
@@ -18,45 +22,68 @@ PEERS = pa.schema(
 LINKS = pa.schema({"node": pa.string(), "neighbour": pa.string()})
 
 
-def _return_matrix(tile: pa.Table) -> np.ndarray:
-    """A row per symbol and a column per hour that occurs in the tile; NaN where none is known."""
+def _dense_chunks(tile: pa.Table) -> Iterator[np.ndarray]:
+    """The returns less their symbol's mean, some hours at a time; NaN where none is known."""
     hours, returns = tile["hours"].combine_chunks(), tile["returns"].combine_chunks()
+    rows, values = hours.value_parent_indices().to_numpy(), returns.flatten().to_numpy()
+    values = values - (np.bincount(rows, values) / np.bincount(rows))[rows]
     occurring, columns = np.unique(hours.flatten().to_numpy(), return_inverse=True)
-    matrix = np.full((len(tile), len(occurring)), np.nan)
-    matrix[hours.value_parent_indices().to_numpy(), columns] = returns.flatten().to_numpy()
-    return matrix
-
+    for start in range(0, len(occurring), _CHUNK_HOURS):
+        inside = (columns >= start) & (columns < start + _CHUNK_HOURS)
+        chunk = np.full((len(tile), min(_CHUNK_HOURS, len(occurring) - start)), np.nan)
+        chunk[rows[inside], columns[inside] - start] = values[inside]
+        yield chunk
 
-def _careful_pearson(x: np.ndarray, y: np.ndarray) -> float:
-    shared = ~np.isnan(x + y)
-    x, y = x[shared], y[shared]
-    return np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else np.nan
 
-
-def _pearson(left: np.ndarray, right: np.ndarray, min_hours: int) -> tuple[np.ndarray, np.ndarray]:
-    """Correlations over the hours that each pair shares, NaN if undefined; and those hours."""
+def _sums_of_all_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Over the hours that each pair shares, the sums of 1, x, y, x * x, y * y and x * y."""
     has_x, has_y = (~np.isnan(left)).astype(float), (~np.isnan(right)).astype(float).T
-    x = np.nan_to_num(left - np.nanmean(left, axis=1, keepdims=True))
-    y = np.nan_to_num(right - np.nanmean(right, axis=1, keepdims=True)).T
-    n, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
-    squares_x, squares_y = (x * x) @ has_y, has_x @ (y * y)
+    x, y = np.nan_to_num(left), np.nan_to_num(right).T
+    return np.stack([has_x @ has_y, x @ has_y, has_x @ y, (x * x) @ has_y, has_x @ (y * y), x @ y])
+
+
+def _careful_sums(tile: pa.Table, pairs: np.ndarray) -> np.ndarray:
+    """Those sums for listed pairs, measured from a point of their own, so that little cancels."""
+    sums, origins = np.zeros((6, pairs.shape[1])), np.full(pairs.shape, np.nan)
+    for chunk in _dense_chunks(tile):
+        for start in range(0, pairs.shape[1], _CHUNK_PAIRS):
+            some = slice(start, start + _CHUNK_PAIRS)
+            both = chunk[pairs[:, some]]
+            shared = ~np.isnan(both).any(axis=0)
+            both[:, ~shared] = np.nan
+            known = origins[:, some]
+            known[:] = np.where(np.isnan(known), np.fmax.reduce(both, axis=2), known)
+            x, y = np.nan_to_num(both - known[:, :, None])
+            sums[:, some] += [part.sum(axis=1) for part in (shared, x, y, x * x, y * y, x * y)]
+    return sums
+
+
+def _from_sums(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Correlations, NaN where a series is flat; and whether too many of their digits cancelled."""
+    n, sum_x, sum_y, squares_x, squares_y, products = sums
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = squares_x - sum_x**2 / n, squares_y - sum_y**2 / n
-        result = (x @ y - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y)
-    defined = (n >= min_hours) & (squares_x > 0) & (squares_y > 0)
+        result = (products - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y)
     shaky = (spread_x < _ILL_CONDITIONED * squares_x) | (spread_y < _ILL_CONDITIONED * squares_y)
-    for i, j in np.argwhere(defined & shaky):
-        result[i, j] = _careful_pearson(left[i], right[j])
-    return np.where(defined, result.round(DECIMALS), np.nan), n
+    return np.where((squares_x > 0) & (squares_y > 0), result, np.nan), shaky
+
+
+def _pearson(tile: pa.Table, left: np.ndarray, right: np.ndarray, min_hours: int) -> tuple:
+    """Correlations over the hours that each pair shares, NaN if undefined; and those hours."""
+    sums = sum(_sums_of_all_pairs(chunk[left], chunk[right]) for chunk in _dense_chunks(tile))
+    (result, shaky), enough = _from_sums(sums), sums[0] >= min_hours
+    i, j = np.nonzero(shaky & enough)
+    if len(i):
+        result[i, j], _ = _from_sums(_careful_sums(tile, np.stack([left[i], right[j]])))
+    return np.where(enough, result.round(DECIMALS), np.nan), sums[0]
 
 
 def _correlate(tile: pa.Table, min_hours: int) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray]:
     """The tile's symbols in order, with symmetric matrices of correlations and shared hours."""
     tile = tile.sort_by("symbol")
-    matrix = _return_matrix(tile)
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
     square = np.full((2, len(tile), len(tile)), np.nan)
-    square[:, left[:, None], right] = _pearson(matrix[left], matrix[right], min_hours)
+    square[:, left[:, None], right] = _pearson(tile, left, right, min_hours)
     correlations, shared = np.fmax(square, square.transpose(0, 2, 1))
     np.fill_diagonal(correlations, np.nan)
     return tile["symbol"], correlations, shared

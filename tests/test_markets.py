@@ -5,18 +5,16 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tapeworks.plans.catalog import sql_definition
 from tapeworks.plans.markets import jobs
+from tapeworks.tasks.tiles import best_peers
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.tables import at, write_tables
-
-
-def stored(seq, seconds, symbol="AAA/ZUD", **values):
-    identity = {"provider": "north", "symbol": symbol, "seq": seq, "data_pos": 0}
-    return {**identity, "ts": at(seconds), **values}
+from tests.support.tables import at, stored, write_tables
 
 
 def quote(seq, seconds, symbol, mid):
@@ -39,6 +37,18 @@ def test_volume_is_counted_exactly_and_an_absurd_quantity_fails_nothing(spark, t
     assert_same_rows(bars.select("bar_no", "n_trades"), [(0, 500), (1, 2), (None, 1)])
 
 
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_the_eighth_decimal_counts_and_bars_beyond_a_bigint_stay_apart(request, tmp_path, session):
+    sizes = [49.99999999, 1, 1, 48.00000001] * 40 + [2.0**60, 1, 2.0**68, 2.0**68, 2.0**80, 21, 50]
+    trades = [stored(seq, seq, price=1.0, qty=float(qty)) for seq, qty in enumerate([*sizes, 1])]
+    bars = jobs.volume_bars(request.getfixturevalue(session), write_tables(tmp_path, trades=trades))
+    expected = [(number, 2 * number, 2) for number in range(80)]
+    expected += [(80, 160, 1), (80 + 2**60 // 50, 161, 2), (80 + (2**60 + 1 + 2**68) // 50, 163, 1)]
+    # The powers of two leave 26, 6, 6 and 26 over, so the 21 starts 15 into its bar.
+    expected += [(None, 164, 1), (None, 165, 2), (None, 167, 1)]
+    assert_same_rows(bars.select("bar_no", "start_seq", "n_trades"), expected)
+
+
 def test_indicators_remember_a_spike_across_many_blocks(strained, tmp_path):
     dice = random.Random(1)
     closes = [1e100 if minute == 5 else dice.uniform(1, 2) for minute in range(5000)]
@@ -75,6 +85,16 @@ def test_correlations_with_ties_chains_gaps_and_flat_stretches(strained, tmp_pat
     assert_same_rows(getattr(jobs, name)(strained, data_dir), expected)
 
 
+def test_a_tile_adds_up_long_series_and_keeps_the_digits_of_nearly_flat_ones():
+    noise = np.random.default_rng(1).normal(size=(2, 5000))
+    jumps, late = np.where(np.arange(5000) < 2000, 1e6, noise[0]), noise.sum(axis=0)[2000:]
+    hours, sides = [np.arange(5000), np.arange(2000, 5000)], [True, True]
+    columns = ["symbol", "hours", "returns", "is_left", "is_right"]
+    peers = best_peers(pa.table([["A", "B"], hours, [jumps, late], sides, sides], columns), 24, 1)
+    expected = round(np.corrcoef(jumps[2000:], late)[0, 1], 9)
+    assert_same_rows(peers, [("A", "B", expected, 3000), ("B", "A", expected, 3000)])
+
+
 def cash_values_by_hand(data_dir):
     last = "last(mid ORDER BY ts, provider, seq, data_pos) AS rate"
     rates = f"SELECT symbol, {last} FROM ({sql_definition('pair_quotes')}) GROUP BY 1 ORDER BY 1"
