@@ -138,18 +138,19 @@ def audit_reconnects(lines: DataFrame, subscriptions: Subscriptions) -> DataFram
 
     An attempt may be numbered above the limit, follow the one before sooner than the delay, or
     state another limit, which shows a collector that runs on an outdated config. Each collector
-    and mode keeps its own connection, so only their own attempts are compared.
+    and mode keeps its own connection, so only their own attempts are compared. A line that repeats
+    the number and the time of the attempt before it was written twice, and is no attempt.
     """
     policy = ["max_reconnect_attempts", "reconnect_delay_secs"]
     connection = [*FEED, "log_id", "mode"]
     events = log_events(lines).where(F.col("event") != "error").drop("level", "reason")
-    steps = scan_derived(
-        events.fillna("", "mode").distinct(), connection, ["line_no"], prior=previous("event", "ts")
-    )
+    prior = previous("event", "ts", "attempt")
+    steps = scan_derived(events.fillna("", "mode").distinct(), connection, ["line_no"], prior=prior)
     limit, delay = map(F.col, policy)
     waited = F.unix_seconds("ts") - F.unix_seconds("prior.ts")
     too_soon = (F.col("prior.event") == "reconnecting") & (waited < delay)
-    attempts = steps.where(F.col("event") == "reconnecting")
+    is_echo = F.col("prior").eqNullSafe(F.struct("event", "ts", "attempt"))
+    attempts = steps.where((F.col("event") == "reconnecting") & ~is_echo)
     return (
         subscriptions.keep(attempts, *policy, spread_by="line_no")
         .groupBy(*FEED, *policy)

@@ -1,7 +1,11 @@
 -- Each configured feed's reconnect attempts against the policy in force.
 -- uses: read_feed_log, governing_configs
 WITH steps AS (
-    SELECT *, lag(event) OVER collector AS prior_event, lag(ts) OVER collector AS prior_ts
+    SELECT
+        *,
+        lag(event) OVER collector AS prior_event,
+        lag(ts) OVER collector AS prior_ts,
+        coalesce(ts = prior_ts AND attempt = lag(attempt) OVER collector, false) AS is_echo
     FROM read_feed_log
     WHERE event <> 'error'
     WINDOW collector AS (PARTITION BY provider, symbol, feed_type, log_id, mode ORDER BY line_no)
@@ -17,5 +21,5 @@ SELECT
 FROM steps
 JOIN governing_configs USING (provider, symbol, feed_type)
 JOIN feed_configs USING (config_id)
-WHERE event = 'reconnecting'
+WHERE event = 'reconnecting' AND NOT is_echo
 GROUP BY ALL
