@@ -8,21 +8,22 @@ best few of the others, so its size does not depend on how deep the book has gro
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapeworks.operators.entries import best_first, explode_sides, is_snapshot, is_usable_level
-from tapeworks.scaling.rows import top_rows, union_all
+from tapeworks.scaling.rows import union_all
 from tapeworks.scaling.running import Ordering, Reach
 from tapeworks.scaling.slices import UNCUT, Slices
 from tapeworks.schemas import ARRIVAL_ORDER, INSTRUMENT, MESSAGE_ROW
 from tapeworks.session import checkpoint
-from tapeworks.tasks.ladder import Measure, replay_slices
+from tapeworks.tasks.ladder import FILLS, Measure, fill_orders, replay_slices
 
 _SLICE = [*INSTRUMENT, "slice"]
 _SIDE = [*INSTRUMENT, "side"]
+_STEP_ORDER = [*ARRIVAL_ORDER, "turn"]
 
 
 def replay_books(
@@ -35,36 +36,65 @@ def replay_books(
     """Measure each book after each of its messages. Copies of a message count once.
 
     Args:
-        messages: level 2 messages in the stored layout.
+        messages: level 2 messages in the stored layout, or level 3 messages ``as_placements``.
         measure: what to report about the book, from ``tapeworks.tasks.ladder``.
         measured: names and types of the reported values. They are returned beside the message's
             identity, ``ts`` and ``checksum``.
         depth: how many of the best levels per side the measure looks at.
         last_of: skip messages that are followed, in their slice, by one with the same value.
     """
-    slices = Slices(messages, INSTRUMENT, ARRIVAL_ORDER)
-    sliced = slices.assign(messages).withColumnRenamed(slices.column, "slice")
     wanted = F.isnotnull("seq")
     if last_of is not None:
-        upcoming = F.lead(last_of).over(Ordering(_SLICE, ARRIVAL_ORDER).forwards())
-        wanted &= ~upcoming.eqNullSafe(last_of)
+        wanted &= ~F.lead(last_of).over(_in_order()).eqNullSafe(last_of)
+    identity = messages.select(*MESSAGE_ROW, "ts", "checksum").schema
+    schema = StructType([*identity, *from_arrow_schema(measured)]).toNullable()
+    replay = partial(replay_slices, measure=measure, depth=depth, measured=measured)
+    return _steps(messages, None, wanted, depth).mapInArrow(replay, schema)
 
-    steps = sliced.dropDuplicates(MESSAGE_ROW).withColumns(
-        {"more_bids": F.lit(0), "more_asks": F.lit(0)}
-    )
+
+def fill_against_books(messages: DataFrame, orders: DataFrame, depth: int) -> DataFrame:
+    """Fill each ``order``, a struct with a ``qty``, just after the message that its row names.
+
+    A fill that reaches past the best ``depth`` levels of a sliced book may not be certain.
+    """
+    schema = StructType([*orders.schema, *from_arrow_schema(FILLS)]).toNullable()
+    steps = _steps(messages.drop("ts", "checksum"), orders, F.isnotnull("order"), depth)
+    return steps.mapInArrow(partial(fill_orders, depth=depth), schema)
+
+
+def _in_order() -> WindowSpec:
+    return Ordering(_SLICE, _STEP_ORDER).forwards()
+
+
+def _steps(messages: DataFrame, orders: DataFrame | None, wanted: Column, depth: int) -> DataFrame:
+    """The rows of each slice together and in order: its opening book, its messages and orders.
+
+    Copies are dropped in that same sort. An order's ``turn`` puts it behind its message, and lets
+    a cut divide even the orders that follow one message.
+    """
+    rows = messages.withColumn("turn", F.lit(None).cast("bigint"))
+    if orders is not None:
+        rows = union_all([rows, orders.withColumn("turn", F.xxhash64("order"))])
+    slices = Slices(rows, INSTRUMENT, _STEP_ORDER)
+    sliced = slices.assign(slices.thin_copies(rows)).withColumnRenamed(slices.column, "slice")
+    steps = sliced.withColumns({"more_bids": F.lit(0), "more_asks": F.lit(0)})
     if slices.has_cuts:
         steps = union_all([steps, _opening_rows(sliced.where(F.col("slice") != UNCUT), depth)])
-    identity = messages.select(*MESSAGE_ROW, "ts", "checksum").schema
-    schema = StructType([*identity, *from_arrow_schema(measured)]).toNullable()
+    position = F.when(F.isnotnull("seq") & F.isnull("turn"), F.struct(*ARRIVAL_ORDER))
+    is_copy = F.coalesce(F.lead(position).over(_in_order()) == position, F.lit(False))
     return (
-        steps.repartition(*_SLICE)
-        .withColumns({"clears": is_snapshot(), "wanted": wanted})
+        steps.withColumns({"clears": is_snapshot(), "wanted": wanted, "is_copy": is_copy})
+        .where("NOT is_copy")
         .drop("msg_type")
-        .sortWithinPartitions(*_SLICE, *ARRIVAL_ORDER)
-        .mapInArrow(partial(replay_slices, measure=measure, depth=depth, measured=measured), schema)
+        .sortWithinPartitions(*_SLICE, *_STEP_ORDER)
     )
 
 
+def _entry_key(messages: DataFrame) -> list[str]:
+    """What tells a side's entries apart: their price, and their order id if they have one."""
+    return [name for name in messages.schema["bids"].dataType.elementType.names if name != "qty"]
+
+
 def _surviving_levels(sliced: DataFrame) -> DataFrame:
     """The levels that a slice sets and leaves resting, and how long they last.
 
@@ -79,18 +109,19 @@ def _surviving_levels(sliced: DataFrame) -> DataFrame:
         .agg(F.max(F.when(is_snapshot(), position)).alias("reset"))
         .withColumn("horizon", F.coalesce(next_reset, F.max("slice").over(later), "slice"))
     )
-    next_entry = F.lead("slice").over(Window.partitionBy(*_SIDE, "price").orderBy("slice"))
+    key = _entry_key(sliced)
+    next_entry = F.lead("slice").over(Window.partitionBy(*_SIDE, *key).orderBy("slice"))
     return (
         explode_sides(sliced)
         .where(is_usable_level(F.col("entry")))
-        .groupBy(*_SLICE, "side", "entry.price")
+        .groupBy(*_SLICE, "side", *[f"entry.{name}" for name in key])
         .agg(F.max(F.struct(*ARRIVAL_ORDER, "entry_no", "entry.qty")).alias("last"))
-        .select(*_SLICE, "side", "price", "last.*", next_entry.alias("next_entry"))
+        .select(*_SLICE, "side", *key, "last.*", next_entry.alias("next_entry"))
         .join(F.broadcast(per_slice), _SLICE)
         .where((F.col("qty") > 0) & (F.isnull("reset") | (position >= F.col("reset"))))
         .withColumn("until", F.least("next_entry", "horizon"))
         .withColumn("is_reused", F.col("until").eqNullSafe(F.col("next_entry")))
-        .select(*_SLICE, "side", "price", "qty", "until", "is_reused")
+        .select(*_SLICE, "side", *key, "qty", "until", "is_reused")
     )
 
 
@@ -106,8 +137,11 @@ def _idle_levels(survivors: DataFrame, depth: int) -> DataFrame:
     ).where(F.col("first") <= F.col("last"))
     each_slice = F.explode(F.sequence("first", "last"))
 
-    candidates = top_rows(idle, span, [best_first()], depth, "rank").withColumn("slice", each_slice)
-    best = top_rows(candidates, [*_SLICE, "side"], [best_first()], depth, "rank")
+    def at_best_prices(levels: DataFrame, keys: list[str]) -> DataFrame:
+        rank = F.dense_rank().over(Window.partitionBy(*keys).orderBy(best_first()))
+        return levels.withColumn("rank", rank).where(F.col("rank") <= depth)
+
+    candidates = at_best_prices(idle, span).withColumn("slice", each_slice)
     left_out = (
         idle.groupBy(*span)
         .count()
@@ -116,14 +150,14 @@ def _idle_levels(survivors: DataFrame, depth: int) -> DataFrame:
         .agg((F.sum("count") - depth).alias("n_more"))
         .where(F.col("n_more") > 0)
     )
-    return union_all([best.select(*_SLICE, "side", "price", "qty"), left_out])
+    return union_all([at_best_prices(candidates, [*_SLICE, "side"]), left_out])
 
 
 def _opening_rows(sliced: DataFrame, depth: int) -> DataFrame:
     """Each slice's opening book, as messages without a ``seq`` that sort before its own."""
     survivors = checkpoint(_surviving_levels(sliced))
     reused = survivors.where("is_reused").withColumn("slice", F.col("until"))
-    entry = F.array(F.struct("price", "qty"))
+    entry = F.array(F.struct(*sliced.schema["bids"].dataType.elementType.names))
     sides = {}
     for side in ("bid", "ask"):
         on_side = F.col("side") == side

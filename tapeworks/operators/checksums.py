@@ -1,37 +1,45 @@
-"""Proving a capture complete: each message's checksum against that of the rebuilt book.
+"""Proving a capture complete: each message's checksum against that of the rebuilt book."""
 
-The recipe: take the ten best asks and then the ten best bids, best first. Write each level's price
-and quantity as the shortest plain decimals, drop the point and the leading zeros, and take the
-CRC-32 of it all. A level 3 book is first summed by price. For a provider with another recipe,
-pass a measure of your own.
-"""
+from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.operators.book_replay import replay_books
-from tapeworks.operators.order_history import as_book_messages
+from tapeworks.operators.order_history import as_placements
 from tapeworks.scaling.lookup import Lookup
 from tapeworks.schemas import ARRIVAL_ORDER, INSTRUMENT
 from tapeworks.session import checkpoint
-from tapeworks.tasks.ladder import Measure, checksum
-
-CHECKSUM_DEPTH = 10
+from tapeworks.tasks.ladder import checksum
 
 _COMPUTED = pa.schema({"computed": pa.int64()})
 
 
-def verify_level_checksums(
-    messages: DataFrame, recipe: Measure = checksum, depth: int = CHECKSUM_DEPTH
-) -> DataFrame:
+@dataclass(frozen=True)
+class Recipe:
+    """How a provider sums up its book: the CRC-32 of the asks, ``|`` and the bids.
+
+    A side lists its ``depth`` best prices, best first, as ``price:qty`` joined by commas. Level 3
+    lists ``order_id:price:qty`` for every order at those prices, by id within a price. Numbers are
+    scaled by fixed powers of ten and rounded to integers, so that 1.5 and 15 differ.
+    """
+
+    depth: int = 10
+    price_decimals: int = 10
+    qty_decimals: int = 8
+
+
+def verify_level_checksums(messages: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """A row per level 2 message with its ``checksum``, the ``computed`` one, and a ``status``.
 
     The status is ``match``, or ``mismatch`` once an earlier message of the book has matched. Until
     then a difference is ``unconfirmed``: the book may lack its first snapshot, or the provider may
     use another recipe, and neither says that a message was lost.
     """
-    computed = checkpoint(replay_books(messages, recipe, _COMPUTED, depth))
+    measure = partial(checksum, scales=(10.0**recipe.price_decimals, 10.0**recipe.qty_decimals))
+    computed = checkpoint(replay_books(messages, measure, _COMPUTED, recipe.depth))
     position, matches = F.struct(*ARRIVAL_ORDER), F.col("checksum") == F.col("computed")
     anchors = computed.where(matches).groupBy(*INSTRUMENT).agg(F.min(position).alias("anchor"))
     status = (
@@ -43,8 +51,6 @@ def verify_level_checksums(
     return anchored.select(*computed.columns, status.alias("status"))
 
 
-def verify_order_checksums(
-    messages: DataFrame, recipe: Measure = checksum, depth: int = CHECKSUM_DEPTH
-) -> DataFrame:
-    """Like ``verify_level_checksums``, for level 3 messages."""
-    return verify_level_checksums(checkpoint(as_book_messages(messages)), recipe, depth)
+def verify_order_checksums(messages: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+    """Like ``verify_level_checksums``, for level 3 messages, which are checked order by order."""
+    return verify_level_checksums(checkpoint(as_placements(messages)), recipe)

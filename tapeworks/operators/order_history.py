@@ -76,14 +76,12 @@ def _resting_spells(messages: DataFrame) -> tuple[DataFrame, Slices]:
     return spells, by_order
 
 
-def _level_totals(messages: DataFrame, restate_snapshots: bool) -> DataFrame:
-    """What rests at a level after each message that changes it, or that is a snapshot of it."""
+def _level_totals(messages: DataFrame) -> DataFrame:
+    """What rests at a level after each message that changes it."""
     spells, _ = _resting_spells(messages)
 
     def move(message: str, neighbour: str, sign: int) -> Column:
         happens = ~F.col("state").eqNullSafe(F.col(neighbour))
-        if restate_snapshots:
-            happens |= F.col(f"{message}.is_snapshot")
         return F.when(happens, F.col(message).withField("sign", F.lit(sign)))
 
     moves = F.array(move("since", "state_before", 1), move("until", "state_after", -1))
@@ -109,22 +107,31 @@ def implied_level_updates(messages: DataFrame) -> DataFrame:
     A level changes when an order joins it, leaves it or changes its quantity. ``n_orders`` and
     ``qty`` say what rests there afterwards, and are 0 for a level that was emptied.
     """
-    levels = _level_totals(messages, restate_snapshots=False)
+    levels = _level_totals(messages)
     return levels.select(*MESSAGE_ROW, "side", "price", "ts", "n_orders", "qty")
 
 
-def as_book_messages(messages: DataFrame, qty_decimals: int = 8) -> DataFrame:
-    """Rewrite each level 3 message as the level 2 message with the same effect.
+def as_placements(messages: DataFrame) -> DataFrame:
+    """Rewrite level 3 messages so that they replay like level 2 ones, price by price.
 
-    A snapshot lists what it leaves resting and not what it clears, so no list is longer than twice
-    the original's. Sums keep ``qty_decimals`` decimals, which undoes floating-point error.
+    Entries are ``(price, qty, order_id)``. An order that moves or goes gets an entry with a qty of
+    0 at the side and price that it leaves, unless a snapshot clears it anyway.
     """
-    levels = _level_totals(messages, restate_snapshots=True)
-    listed = levels.where(~F.col("is_snapshot") | (F.col("n_orders") > 0))
-    entry = F.struct("price", F.round("qty", qty_decimals).alias("qty"))
+    spells, _ = _resting_spells(messages)
+
+    def place(state: str) -> Column:
+        return F.struct(f"{state}.side", f"{state}.price")
+
+    leaves = ~F.col("until.is_snapshot") & (place("state") != place("state_after"))
+    moves = F.array(
+        F.col("since").withField("qty", F.col("state.qty")),
+        F.when(leaves, F.col("until").withField("qty", F.lit(0.0))),
+    )
+    entries = spells.select(*_ORDER, "state.side", "state.price", F.inline(moves))
+    entry = F.struct("price", "qty", "order_id")
     bids, asks = (F.collect_list(F.when(F.col("side") == side, entry)) for side in ("bid", "ask"))
     return (
-        union_all([messages.drop("bids", "asks"), listed])
+        union_all([messages.drop("bids", "asks"), entries.where(F.isnotnull("qty"))])
         .groupBy(*MESSAGE_ROW)
         .agg(
             F.max("msg_type").alias("msg_type"),

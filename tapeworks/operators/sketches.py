@@ -51,6 +51,16 @@ def daily_order_sketches(order_messages: DataFrame) -> DataFrame:
     )
 
 
+def merge_order_sketches(sketches: DataFrame) -> DataFrame:
+    """One row per provider and day from the sketches of several runs, which may overlap.
+
+    Orders are united. Entries cannot be told apart, so the run that saw most of a day counts.
+    """
+    return sketches.groupBy("provider", "day").agg(
+        F.max("n_entries").alias("n_entries"), F.hll_union_agg("sketch").alias("sketch")
+    )
+
+
 def orders_per_day(sketches: DataFrame) -> DataFrame:
     """Distinct orders on each day and up to it, from ``daily_order_sketches``."""
     days_so_far = Window.partitionBy("provider").orderBy("day")

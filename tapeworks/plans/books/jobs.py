@@ -1,6 +1,7 @@
 """Jobs that rebuild level 2 and level 3 books from the stored messages."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from tapeworks.functions.times import instant
 from tapeworks.operators import book_history, checksums, order_history, sketches
 from tapeworks.operators.book_state import LEVELS, ORDERS
 from tapeworks.operators.depth import DEFAULT_DEPTH, best_levels, best_orders
+from tapeworks.operators.market_orders import simulate_fills
 from tapeworks.scaling.rows import union_all
-from tapeworks.session import output_folder
-from tapeworks.sources.tables import read_table
+from tapeworks.schemas import STORED_TABLES
+from tapeworks.session import output_folder, run_together
+from tapeworks.sources.tables import read_table, read_with_optional
 from tapeworks.storage.table import Table
 
 # Fixed instead of read from the wall clock, so that a run can be repeated. Pass your own times.
@@ -76,25 +79,48 @@ def order_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_history.order_lives(read_table(spark, data_dir, "order_messages"))
 
 
-def verify_book_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every level 2 and level 3 message's checksum against the book rebuilt up to it."""
-    verified = {
-        "book": checksums.verify_level_checksums(read_table(spark, data_dir, "book_messages")),
-        "orders": checksums.verify_order_checksums(read_table(spark, data_dir, "order_messages")),
-    }
-    return union_all(
-        rows.select(F.lit(feed_type).alias("feed_type"), "*")
-        for feed_type, rows in verified.items()
-    )
+def simulate_market_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a market buy and a market sell of each trade's size against the book of that moment."""
+    trades, messages = (read_table(spark, data_dir, name) for name in ("trades", "book_messages"))
+    return simulate_fills(trades, messages)
+
+
+def verify_book_checksums(
+    spark: SparkSession,
+    data_dir: str,
+    depth: int = 10,
+    price_decimals: int = 10,
+    qty_decimals: int = 8,
+) -> DataFrame:
+    """Check every level 2 and level 3 message's checksum against the book rebuilt up to it.
+
+    If the folder also has the ``checked_*`` tables, each is replayed as a ``capture`` of its own.
+    """
+    recipe, verified = checksums.Recipe(depth, price_decimals, qty_decimals), []
+    checks = {"book": checksums.verify_level_checksums, "orders": checksums.verify_order_checksums}
+
+    def verify(feed_type: str, capture: str, messages: DataFrame) -> None:
+        labels = [F.lit(capture).alias("capture"), F.lit(feed_type).alias("feed_type")]
+        verified.append(checks[feed_type](messages, recipe).select(*labels, "*"))
+
+    captures = [
+        partial(verify, feed_type, *capture)
+        for feed_type in checks
+        for capture in read_with_optional(spark, data_dir, STORED_TABLES[feed_type]).items()
+    ]
+    run_together(spark, *captures)
+    return union_all(verified)
 
 
 def approx_distinct_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each provider's orders per day, and estimate them per day and to date."""
+    """Add to the stored sketches of each provider's orders per day, and estimate from them all."""
     daily = sketches.daily_order_sketches(read_table(spark, data_dir, "order_messages"))
     folder = output_folder(spark, "order-sketches", output_dir)
-    return sketches.orders_per_day(Table(spark, f"{folder}/sketches").replace(daily))
+    store = Table(spark, f"{folder}/sketches", merge=sketches.merge_order_sketches)
+    earlier = [store.read()] if store.exists() else []
+    return sketches.orders_per_day(store.replace(union_all([daily, *earlier])))
 
 
 def approx_busiest_levels(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

@@ -97,6 +97,10 @@ class Slices:
             )
         return rows.drop("_position")
 
+    def thin_copies(self, rows: DataFrame) -> DataFrame:
+        """Combine copies on the map side if those of one row would fill a slice, and else not."""
+        return rows.distinct() if self._copies_fill_a_slice else rows
+
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Drop the copies among the source's rows, in the shuffle and sort of the next scan.
 

@@ -6,10 +6,18 @@ from bisect import bisect_left, insort
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
-import numpy as np
 import pyarrow as pa
 
 Level = tuple[float, float]
+# What prices and quantities are multiplied by before they enter a checksum.
+Scales = tuple[float, float]
+
+FILLS = pa.schema(
+    {
+        **dict.fromkeys(["buy_qty", "buy_price", "sell_qty", "sell_price"], pa.float64()),
+        "is_certain": pa.bool_(),
+    }
+)
 
 _IDENTITY = ["provider", "symbol", "seq", "data_pos", "ts", "checksum"]
 
@@ -23,7 +31,7 @@ class Ladder:
     def __init__(self, highest_first: bool) -> None:
         self._highest_first = highest_first
         self._sizes: dict[float, float] = {}
-        self._digits: dict[float, bytes] = {}
+        self._texts: dict[float, str] = {}
         self._prices: list[float] = []
         self.n_hidden = 0
 
@@ -36,7 +44,7 @@ class Ladder:
         for price, qty in entries:
             if not (math.isfinite(price) and math.isfinite(qty)):
                 continue
-            self._digits.pop(price, None)
+            self._texts.pop(price, None)
             if qty > 0:
                 if price not in sizes:
                     insort(prices, price)
@@ -55,20 +63,60 @@ class Ladder:
         """The quantity at the ``depth`` best levels."""
         return sum(map(self._sizes.get, self._best_prices(depth)), 0.0)
 
-    def digits(self, depth: int) -> bytes:
-        """The prices and quantities of the best levels, without points and leading zeros."""
+    def text(self, depth: int, scales: Scales) -> str:
+        """The best levels as they enter a checksum."""
         prices = self._best_prices(depth)
         for price in prices:
-            if price not in self._digits:
-                self._digits[price] = _digits(price) + _digits(self._sizes[price])
-        return b"".join(map(self._digits.get, prices))
+            if price not in self._texts:
+                self._texts[price] = self._spell(price, scales)
+        return ",".join(map(self._texts.get, prices))
+
+    def fill(self, qty: float, depth: int) -> tuple[float, float | None, bool]:
+        """Take ``qty`` from the best level on, and give the filled quantity and its mean price.
+
+        The last value says if that is certain: hidden levels lie behind the best ``depth`` ones.
+        """
+        rest, filled, cost, n_taken = qty, 0.0, 0.0, 0
+        for price in reversed(self._prices) if self._highest_first else self._prices:
+            taken = min(rest, self._sizes[price])
+            rest, filled, cost = rest - taken, filled + taken, cost + taken * price
+            n_taken += 1
+            if rest <= 0:
+                return qty, cost / filled, n_taken <= depth or not self.n_hidden
+        return filled, cost / filled if filled else None, not self.n_hidden
+
+    def _spell(self, price: float, scales: Scales) -> str:
+        return _scaled(price, self._sizes[price], scales)
 
     def _best_prices(self, depth: int) -> list[float]:
         return self._prices[: -depth - 1 : -1] if self._highest_first else self._prices[:depth]
 
 
-def _digits(number: float) -> bytes:
-    return np.format_float_positional(number + 0.0).replace(".", "").lstrip("0").encode()
+class OrderLadder(Ladder):
+    """One side of a level 3 book. A level's size is its number of orders."""
+
+    def __init__(self, highest_first: bool) -> None:
+        Ladder.__init__(self, highest_first)
+        self._orders: dict[float, dict[str, float]] = {}
+
+    def apply(self, entries: Iterable[tuple[float, float, str]]) -> None:
+        """Put orders at a price or take them from it."""
+        for price, qty, order_id in entries:
+            orders = self._orders.pop(price, {})
+            orders[order_id] = qty
+            if not qty > 0:
+                del orders[order_id]
+            if orders:
+                self._orders[price] = orders
+            Ladder.apply(self, [(price, len(orders))])
+
+    def _spell(self, price: float, scales: Scales) -> str:
+        orders = sorted(self._orders[price].items())
+        return ",".join(f"{name}:{_scaled(price, qty, scales)}" for name, qty in orders)
+
+
+def _scaled(price: float, qty: float, scales: Scales) -> str:
+    return f"{price * scales[0]:z.0f}:{qty * scales[1]:z.0f}"
 
 
 # Takes the bids and asks after a message, the top of the book before it, and the depth to look
@@ -98,50 +146,78 @@ def liquidity(bids: Ladder, asks: Ladder, _top_before: tuple, depth: int) -> tup
     return bids.top()[0], asks.top()[0], len(bids), len(asks), bids.size(depth), asks.size(depth)
 
 
-def checksum(bids: Ladder, asks: Ladder, _top_before: tuple, depth: int) -> tuple[int]:
-    """The CRC-32 of the digits of the levels within depth, asks before bids."""
-    return (zlib.crc32(asks.digits(depth) + bids.digits(depth)),)
+def checksum(bids: Ladder, asks: Ladder, _top_before: tuple, depth: int, scales: Scales) -> tuple:
+    """The CRC-32 of the levels within depth, asks before bids."""
+    return (zlib.crc32(f"{asks.text(depth, scales)}|{bids.text(depth, scales)}".encode()),)
 
 
 def _values(array: pa.Array) -> list:
     return array.to_numpy(zero_copy_only=False).tolist()
 
 
-def _entry_lists(lists: pa.ListArray) -> Iterator[list[Level]]:
-    """Each row's entries as tuples. Nulls become NaN, which a ladder skips."""
-    prices, sizes = (_values(field) for field in lists.flatten().flatten())
-    entries = zip(prices, sizes)
+def _entry_lists(lists: pa.ListArray) -> Iterator[list[tuple]]:
+    """Each row's entries as tuples. Null numbers become NaN, which a ladder skips."""
+    entries = zip(*map(_values, lists.flatten().flatten()))
     return (list(islice(entries, count)) for count in _values(lists.value_lengths().fill_null(0)))
 
 
-def replay_slices(
-    batches: Iterable[pa.RecordBatch], measure: Measure, depth: int, measured: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    """Apply rows that are sorted by book, slice and position, and measure the wanted ones.
+class _Replay:
+    """Applies rows that are sorted by book, slice and position, holding one slice's book."""
 
-    Only one slice's book is in memory at a time.
-    """
-    current = None
-    for batch in batches:
+    def __init__(self) -> None:
+        self._slice = self.bids = self.asks = None
+
+    def wanted_rows(self, batch: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
+        """Pause after each wanted row, and give its index and the top of the book before it."""
+        side = OrderLadder if "order_id" in batch["bids"].type.value_type.names else Ladder
         slices = zip(*[_values(batch[name]) for name in ("provider", "symbol", "slice")])
         flags = [_values(batch[name]) for name in ("clears", "wanted", "more_bids", "more_asks")]
         rows = zip(slices, _entry_lists(batch["bids"]), _entry_lists(batch["asks"]), *flags)
-        reported, results = [], []
         for index, row in enumerate(rows):
             slice_key, new_bids, new_asks, clears, wanted, more_bids, more_asks = row
-            if slice_key != current:
-                current, bids, asks = slice_key, Ladder(True), Ladder(False)
-            top_before = bids.top() + asks.top() if wanted else ()
+            if slice_key != self._slice:
+                self._slice, self.bids, self.asks = slice_key, side(True), side(False)
+            top_before = self.bids.top() + self.asks.top() if wanted else ()
             if clears:
-                bids, asks = Ladder(True), Ladder(False)
-            bids.apply(new_bids)
-            asks.apply(new_asks)
-            bids.n_hidden += more_bids
-            asks.n_hidden += more_asks
-            if wanted and (result := measure(bids, asks, top_before, depth)):
-                reported.append(index)
-                results.append(result)
-        if reported:
-            identity = batch.select(_IDENTITY).take(reported)
-            values = [pa.array(column, kind) for column, kind in zip(zip(*results), measured.types)]
-            yield pa.record_batch([*identity.columns, *values], [*_IDENTITY, *measured.names])
+                self.bids, self.asks = side(True), side(False)
+            self.bids.apply(new_bids)
+            self.asks.apply(new_asks)
+            self.bids.n_hidden += more_bids
+            self.asks.n_hidden += more_asks
+            if wanted:
+                yield index, top_before
+
+
+def _beside(
+    batch: pa.RecordBatch, results: dict[int, tuple], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    if results:
+        values = map(pa.array, zip(*results.values()), schema.types)
+        columns = [*batch.take(list(results)).columns, *values]
+        yield pa.record_batch(columns, [*batch.column_names, *schema.names])
+
+
+def replay_slices(
+    batches: Iterable[pa.RecordBatch], measure: Measure, depth: int, measured: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Measure the book after each wanted message."""
+    book = _Replay()
+    for batch in batches:
+        results = {
+            index: result
+            for index, top_before in book.wanted_rows(batch)
+            if (result := measure(book.bids, book.asks, top_before, depth))
+        }
+        yield from _beside(batch.select(_IDENTITY), results, measured)
+
+
+def fill_orders(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    """Buy and sell the ``qty`` of each ``order`` that stands among the messages."""
+    book = _Replay()
+    for batch in batches:
+        sizes, results = _values(batch["order"].field("qty")), {}
+        for index, _ in book.wanted_rows(batch):
+            *buy, buy_is_certain = book.asks.fill(sizes[index], depth)
+            *sell, sell_is_certain = book.bids.fill(sizes[index], depth)
+            results[index] = (*buy, *sell, buy_is_certain and sell_is_certain)
+        yield from _beside(batch.select([*_IDENTITY[:4], "order"]), results, FILLS)

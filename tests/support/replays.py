@@ -124,3 +124,27 @@ def order_lifetimes(rows: list[dict]) -> Iterator[tuple]:
                 provider, symbol, *position = _identity(first)
                 ending = before[order_id][2], ended_by, end, lifetime
                 yield provider, symbol, order_id, *position, start, *state, *ending
+
+
+def _walk(levels: list[tuple[float, float]], qty: float) -> tuple[float, float | None]:
+    filled = cost = 0.0
+    for price, size in levels:
+        taken = min(size, max(0.0, qty - filled))
+        filled, cost = filled + taken, cost + taken * price
+    return filled, cost / filled if filled else None
+
+
+def market_fills(trades: list[dict], rows: list[dict]) -> Iterator[tuple]:
+    moments = {
+        _identity(steps[0][0])[:2]: [
+            (row["ts"], row["seq"], row["data_pos"], after) for row, _, after in steps if row["ts"]
+        ]
+        for steps in books(rows)
+    }
+    for key, trade in {_identity(trade): trade for trade in trades}.items():
+        ts, price, qty = trade["ts"], trade["price"], trade["qty"]
+        if ts and all(value and 0 < value < math.inf for value in (price, qty)):
+            earlier = [moment for moment in moments.get(key[:2], []) if moment[0] <= ts]
+            _, seq, _, book = max(earlier, default=(None, None, None, {}))
+            buy, sell = (_walk(ladder(book, side), qty) for side in ("ask", "bid"))
+            yield *key, ts, price, qty, seq, *buy, *sell

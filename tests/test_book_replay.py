@@ -1,17 +1,17 @@
 """The book jobs against a plain loop over each book."""
 
 import zlib
-from decimal import Decimal
 
 import pytest
 
 from tapeworks.operators.book_history import hourly_liquidity, top_changes
 from tapeworks.operators.depth import best_levels, best_orders
+from tapeworks.operators.market_orders import simulate_fills
 from tapeworks.operators.order_history import implied_level_updates
 from tapeworks.plans.books import jobs
 from tests.support import replays
 from tests.support.compare import assert_same_rows
-from tests.support.tables import at, read_rows, spark_table, write_tables
+from tests.support.tables import at, read_rows, spark_table, stored, write_tables
 
 
 def message(seq, bids=(), asks=(), msg_type="update"):
@@ -74,18 +74,21 @@ def test_a_depth_that_is_not_on_offer_is_refused(spark, sample_dir, job, depth):
 
 
 def with_true_checksums(rows):
-    def digits(number):
-        plain = format(Decimal(repr(round(number, 8) + 0.0)).normalize(), "f")
-        return plain.replace(".", "").lstrip("0")
+    def items(book, side):
+        for best, _ in replays.ladder(book, side)[:10]:
+            for key in sorted(key for key in book if book[key][:2] == (side, best)):
+                name = f"{key}:" if isinstance(key, str) else ""
+                yield f"{name}{round(best * 1e10)}:{round(book[key][2] * 1e8)}"
 
     for steps in replays.books(rows):
         for row, _, book in steps:
-            levels = replays.ladder(book, "ask")[:10] + replays.ladder(book, "bid")[:10]
-            text = "".join(digits(price) + digits(qty) for price, qty in levels)
+            text = "|".join(",".join(items(book, side)) for side in ("ask", "bid"))
             yield {**row, "checksum": zlib.crc32(text.encode())}
 
 
-def test_checksums_of_a_complete_capture_all_match(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_checksums_of_a_complete_capture_all_match(request, session, odd_dir, tmp_path):
+    spark = request.getfixturevalue(session)
     tables = {
         name: list(with_true_checksums(read_rows(odd_dir, name)))
         for name in ("book_messages", "order_messages")
@@ -109,3 +112,30 @@ def test_checksums_reveal_a_lost_message_until_the_next_snapshot(spark, tmp_path
     data_dir = write_tables(tmp_path, book_messages=captured, order_messages=[])
     expected = [(2, "unconfirmed"), (3, "match"), (5, "mismatch"), (6, "match")]
     assert_same_rows(jobs.verify_book_checksums(spark, data_dir).select("seq", "status"), expected)
+
+
+def test_checksums_reveal_a_shifted_decimal_point_and_swapped_order_ids(spark, tmp_path):
+    levels = [message(1, bids=[(9.0, 1.5)]), message(2, bids=[(9.0, 15.0)]), message(3)]
+    first, _, third = with_true_checksums(levels)
+    sent, swapped = ([(a, 1.4, 2.0), (b, 1.4, 1.0)] for a, b in (("B2", "A7"), ("A7", "B2")))
+    checksum = zlib.crc32(b"|A7:14000000000:100000000,B2:14000000000:200000000")
+    orders = [{**message(n, bids), "checksum": checksum} for n, bids in ((1, sent), (3, swapped))]
+    data_dir = write_tables(tmp_path, book_messages=[first, third], order_messages=orders)
+    statuses = jobs.verify_book_checksums(spark, data_dir).select("seq", "status")
+    assert_same_rows(statuses, [(1, "match"), (3, "mismatch")] * 2)
+
+
+def test_simulated_fills_match_a_walk_down_each_plain_book(inputs):
+    spark, data_dir = inputs
+    tables = [read_rows(data_dir, name) for name in ("trades", "book_messages")]
+    assert_same_rows(jobs.simulate_market_orders(spark, data_dir), replays.market_fills(*tables))
+
+
+def test_a_fill_reaches_levels_that_rest_far_below_those_of_its_slice(strained):
+    rows = [message(n, bids=[(n, 1.0)], asks=[(200 - n, 2.0)]) for n in range(1, 81)]
+    sizes = {0: 1.0, 600: 2.5, 600 * 79: 1.5, 600 * 80: 50.5, 10**7: 1e9}
+    trades = [stored(time, time, price=1.0, qty=qty) for time, qty in sizes.items()]
+    tables = spark_table(strained, "trades", trades), spark_table(strained, "book_messages", rows)
+    fills = simulate_fills(*tables, first_depth=1)
+    assert_same_rows(fills, replays.market_fills(trades, rows))
+    assert fills.where("qty = 1.5").first()[7:] == pytest.approx((79, 1.5, 121, 1.5, 118 / 1.5))

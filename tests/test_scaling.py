@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.scaling import running
 from tapeworks.scaling.components import component_roots
-from tapeworks.scaling.lookup import Lookup
+from tapeworks.scaling.lookup import Lookup, salted_join
 from tapeworks.scaling.rows import exceeds
 from tapeworks.scaling.running import Reach
 from tapeworks.scaling.slices import UNCUT, Slices
@@ -84,6 +84,19 @@ def test_a_salted_lookup_equals_a_plain_join(strained, how):
     assert_same_rows(joined, rows.join(table, "key", how))
 
 
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    plain.conf.set("spark.sql.shuffle.partitions", "64")
+    plain.conf.set(SLICE_ROWS.key, "500")
+    table = plain.range(1000).select(F.col("id").cast("int").alias("key"))
+    rows = lopsided(plain, 192_000)
+    joined = salted_join(rows, table, ["key"], "inner", spread_by="id")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == rows.join(table, "key").count()
+    assert max(sizes) < 3 * sum(sizes) / 64
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(1).sample(range(200), 200)
     hub = [(spoke, 999) for spoke in range(500, 600)]

@@ -52,13 +52,16 @@ def test_distinct_orders_are_close_to_the_exact_counts(inputs):
         assert row.orders_to_date == pytest.approx(len(so_far[row.provider]), rel=0.05, abs=2)
 
 
-def test_stored_sketches_answer_any_range_of_days(spark, tmp_path):
+def test_the_sketches_of_several_runs_answer_any_range_of_days(spark, tmp_path):
     def message_of(day):
         bids = [{"order_id": str(number)} for number in range(20_000 * day, 20_000 * day + 30_000)]
         return {**HEADER, "seq": day, "ts": at(86_400 * day), "bids": bids}
 
     rows = [message_of(day) for day in range(4)]
-    approx_distinct_orders(spark, write_tables(tmp_path, order_messages=rows), str(tmp_path))
+    for run, days in enumerate([rows[:2], rows[1:]]):
+        data_dir = write_tables(tmp_path / str(run), order_messages=days)
+        daily = approx_distinct_orders(spark, data_dir, str(tmp_path))
+    assert [row.n_entries for row in daily.collect()] == [30_000] * 4
     sketches = Table(spark, f"{tmp_path}/sketches").read()
     estimate = orders_between(sketches, rows[1]["ts"].date(), rows[2]["ts"].date()).first()
     assert estimate.n_orders == pytest.approx(50_000, rel=0.05)
