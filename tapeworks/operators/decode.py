@@ -71,9 +71,10 @@ def _accept_compact_trades(checked: DataFrame) -> DataFrame:
     ).drop("compact")
 
 
-def rejects(checked: DataFrame) -> DataFrame:
+def rejects(checked: DataFrame, *carried: str) -> DataFrame:
     """The checked messages that are not sound, verbatim and with their ``reason``."""
-    return checked.where(F.isnotnull("reason")).select(*FEED, "seq", "recv_ts", "reason", "raw")
+    unsound = checked.where(F.isnotnull("reason"))
+    return unsound.select(*FEED, "seq", "recv_ts", "reason", "raw", *carried)
 
 
 def is_compact_record() -> Column:
@@ -86,11 +87,11 @@ def _record_time() -> Column:
     return F.when(is_compact_record(), F.col("recv_ts")).otherwise(parse_provider_time("ts_raw"))
 
 
-def _elements(checked: DataFrame, feed_type: str) -> DataFrame:
+def _elements(checked: DataFrame, feed_type: str, *carried: str) -> DataFrame:
     elements = (
         checked.withColumnRenamed("symbol", "feed_symbol")
         .select("*", F.posexplode(feed_type).alias("data_pos", "element"))
-        .select(*_ORIGIN, "msg_type", "recv_ts", "element.*")
+        .select(*_ORIGIN, "msg_type", "recv_ts", "element.*", *carried)
         .withColumnRenamed("timestamp", "ts_raw")
     )
     return with_costly_columns(elements, ts=_record_time())
@@ -105,19 +106,20 @@ def _timed_order(entry: Column) -> Column:
     return entry.withField("order_ts", order_ts).dropFields("timestamp")
 
 
-def records(checked: DataFrame, feed_type: str) -> DataFrame:
+def records(checked: DataFrame, feed_type: str, *carried: str) -> DataFrame:
     """The typed records of one feed type: a row per element, or per bid and ask within it.
 
     ``feed_symbol`` and ``recv_ts`` are the frame's, while ``symbol`` and ``ts`` are the element's.
     ``ts`` is null where ``ts_raw`` is unreadable. A compact trade takes the frame's time.
+    ``carried`` names further columns of the message that its records keep.
     """
-    elements = _elements(checked, feed_type)
+    elements, last = _elements(checked, feed_type, *carried), ["recv_ts", *carried]
     if feed_type in _VALUE_FIELDS:
-        return elements.select(*_ORIGIN, *_HEADER, *_values(feed_type), "recv_ts")
+        return elements.select(*_ORIGIN, *_HEADER, *_values(feed_type), *last)
     entries = explode_sides(elements)
     if feed_type == "orders":
         entries = entries.withColumn("entry", _timed_order(F.col("entry")))
-    return entries.select(*_ORIGIN, "side", "level_pos", *_HEADER, "entry.*", "checksum", "recv_ts")
+    return entries.select(*_ORIGIN, "side", "level_pos", *_HEADER, "entry.*", "checksum", *last)
 
 
 def check_feed(messages: DataFrame, feed_type: str) -> DataFrame:
@@ -136,11 +138,16 @@ def own_records(decoded: DataFrame) -> DataFrame:
 
 
 def decode_as_stored(messages: DataFrame, feed_type: str) -> DataFrame:
+    """The ``stored_rows`` in the sound messages of one feed type."""
+    return stored_rows(check_feed(messages, feed_type), feed_type)
+
+
+def stored_rows(checked: DataFrame, feed_type: str) -> DataFrame:
     """One feed type in the layout of its stored table: a row per element that is no stray.
 
     Bids and asks stay lists, so that an empty snapshot is kept and the books can be replayed.
     """
-    header, checked = [*MESSAGE_ROW, "msg_type", "ts"], check_feed(messages, feed_type)
+    header = [*MESSAGE_ROW, "msg_type", "ts"]
     elements = own_records(_elements(checked, feed_type))
     if feed_type in _VALUE_FIELDS:
         return elements.select(*header, *_values(feed_type))

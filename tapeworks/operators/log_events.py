@@ -106,8 +106,13 @@ def state_events(lines: DataFrame) -> DataFrame:
     return log_events(lines).where(F.col("event") != "error").select(*FEED, *LOG_ORDER, "event")
 
 
-def format_lines(subscriptions: DataFrame, clock: datetime, level: str, message: str) -> DataFrame:
-    """A ``line`` per feed and mode, with the same time, level and message in each."""
+def log_line(clock: datetime, level: str, message: str) -> Column:
+    """The line that logs a message for a row's feed and mode. It never holds a line break."""
     fields = ["provider", "symbol", F.initcap("feed_type"), F.initcap("mode"), F.lit(message)]
-    line = F.concat(F.lit(f"[{clock:%Y-%m-%d %H:%M:%S}] [{level}] "), F.concat_ws(" | ", *fields))
-    return subscriptions.select(line.alias("line"))
+    text = F.translate(F.concat_ws(" | ", *fields), "\r\n", "  ")
+    return F.concat(F.lit(f"[{clock:%Y-%m-%d %H:%M:%S}] [{level}] "), text)
+
+
+def without_clock(line: Column | str) -> Column:
+    """A line from its level on."""
+    return F.regexp_replace(line, r"\A\[[^]]*\] ", "")

@@ -98,6 +98,8 @@ def _settings() -> Column:
         F.greatest(F.floor(buffer_share), F.lit(1)).alias("threshold"),
         "max_reconnect_attempts",
         "reconnect_delay_secs",
+        "db_location",
+        "log_location",
         F.col("r2_bucket").alias("bucket"),
         F.col("r2_upload_schedule").alias("schedule"),
         (F.size(F.array_except("markets", "offers.markets")) == 0).alias("markets_offered"),
@@ -122,8 +124,8 @@ def feed_settings(configs: DataFrame, capabilities: DataFrame) -> DataFrame:
     )
 
 
-def list_subscriptions(settings: DataFrame) -> DataFrame:
-    """Unfold ``feed_settings`` into one row per feed and mode."""
+def list_subscriptions(settings: DataFrame, *more: str) -> DataFrame:
+    """Unfold ``feed_settings`` into one row per feed and mode, with ``more`` of its columns."""
     return settings.select(
         *FEED,
         F.explode("modes").alias("mode", "n_configs"),
@@ -132,6 +134,7 @@ def list_subscriptions(settings: DataFrame) -> DataFrame:
         "threshold",
         "feed_offered",
         "markets_offered",
+        *more,
     )
 
 
@@ -145,9 +148,9 @@ class Subscriptions:
         """One row per subscribed feed, as given by ``feed_settings``."""
         return self._settings.table
 
-    def listed(self) -> DataFrame:
-        """One row per subscribed feed and mode."""
-        return list_subscriptions(self.feeds())
+    def listed(self, *settings: str) -> DataFrame:
+        """One row per subscribed feed and mode, with the usual and the named settings."""
+        return list_subscriptions(self.feeds(), *settings)
 
     def symbols(self, feed_type: str, mode: str) -> DataFrame:
         """The symbols subscribed to a feed type in a mode, under any provider."""
@@ -158,10 +161,10 @@ class Subscriptions:
         """The rows of subscribed feeds, with the named settings of their feed."""
         return self._settings.join(rows, "inner", spread_by).select(*rows.columns, *settings)
 
-    def route(self, messages: DataFrame) -> DataFrame:
+    def route(self, messages: DataFrame, *settings: str) -> DataFrame:
         """The messages of subscribed feeds, once for each ``mode`` in which they are recorded."""
-        return self.keep(messages, "modes").select(
-            *FEED, "seq", F.explode(F.map_keys("modes")).alias("mode"), "recv_ts", "raw"
+        return self.keep(messages, "modes", *settings).select(
+            *FEED, "seq", F.explode(F.map_keys("modes")).alias("mode"), "recv_ts", "raw", *settings
         )
 
     def with_threshold(self, rows: DataFrame, spread_by: str = "seq") -> DataFrame:

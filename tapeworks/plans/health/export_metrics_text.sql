@@ -16,3 +16,11 @@ SELECT '# TYPE tapeworks_' || unnest([
     'messages_total counter', 'buffer_swaps_total counter', 'reconnect_attempts_total counter',
     'feed_up gauge', 'feeds_running gauge'
 ])
+UNION ALL
+SELECT '# HELP tapeworks_' || unnest([
+    'messages_total Distinct messages that the feed has landed.',
+    'buffer_swaps_total Segments that the feed has filled.',
+    'reconnect_attempts_total Times that a collector tried to get the feed back.',
+    'feed_up 1 if the last logged state of the feed is up, else 0.',
+    'feeds_running Feeds of the whole fleet that are up.'
+])

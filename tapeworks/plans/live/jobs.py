@@ -6,6 +6,7 @@ Run again with the same ``output_dir``, a job resumes and reads only the files t
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeworks.operators.frames import raw_feed, text_frames
+from tapeworks.operators.subscriptions import DEFAULT_CAPACITY, DEFAULT_TRIGGER
 from tapeworks.schemas import FEED
 from tapeworks.session import output_folder
 from tapeworks.sources.configs import read_subscriptions
@@ -40,12 +41,27 @@ def forward_tick_frames(
 def stream_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the messages in segments whose numbering carries on across loads and restarts."""
     folder = output_folder(spark, "live-segments", output_dir)
-    frames = stream_table(spark, data_dir, "frames")
+    frames = stream_table(spark, data_dir, "frames", whole_loads=True)
     segments.keep_segments(frames, read_subscriptions(spark, data_dir), folder).awaitTermination()
     stored = segments.current_segments(spark, folder)
     return stored.select(*FEED, "seq", "segment_no", "segment_pos")
 
 
+def stream_capture_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    capacity: int = DEFAULT_CAPACITY,
+    trigger: float = DEFAULT_TRIGGER,
+    every: str | None = None,
+) -> DataFrame:
+    """Flush the level 2 feeds to capture files as their segments fill, and list the segments."""
+    folder = output_folder(spark, "live-captures", output_dir)
+    messages = raw_feed(stream_table(spark, data_dir, "frames", whole_loads=True), "book")
+    segments.keep_capture_files(messages, folder, capacity, trigger, every).awaitTermination()
+    return segments.current_capture_files(spark, folder).drop("feed_type", "relative_path")
+
+
 def stream_feed_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -6,27 +6,30 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeworks.operators.decode import check_feed, own_records, records, rejects
+from tapeworks.operators.decode import check_feed, own_records, records
 from tapeworks.operators.frames import raw_feed
-from tapeworks.operators.revisions import merge_trade_rows
 from tapeworks.operators.segments import place_in_segments
 from tapeworks.operators.subscriptions import DEFAULT_CAPACITY, DEFAULT_TRIGGER
 from tapeworks.scaling.rows import union_all
 from tapeworks.schemas import FEED, INSTRUMENT, MESSAGE_ROW, STORED_TABLES
-from tapeworks.session import cached, output_folder, run_together
-from tapeworks.sinks.archive import archive_closed_periods
+from tapeworks.session import output_folder, run_together
+from tapeworks.sinks.archive import archive_closed_periods, restore_range
 from tapeworks.sinks.captures import write_captures
-from tapeworks.sinks.history import extend_history
+from tapeworks.sinks.history import extend_history, keep_rejects
+from tapeworks.sinks.merged_trades import MergedTrades
 from tapeworks.sinks.stores import TypedTables, quarantine, raw_store, with_day
 from tapeworks.sinks.text_export import export_text
 from tapeworks.sources import captures
 from tapeworks.sources.configs import read_config_files, read_subscriptions
+from tapeworks.sources.landing import read_landing
 from tapeworks.sources.tables import read_messages, read_table, table_files
+from tapeworks.storage.scratch import staged
 from tapeworks.storage.table import Table
-from tapeworks.streaming.recorder import record_feeds
+from tapeworks.streaming.recorder import Recorder, record_feeds
 
 # Fixed instead of read from the wall clock, so that a run can be repeated. Pass your own times.
 ARCHIVE_AS_OF = datetime(2025, 4, 1)
+RESTORE_START, RESTORE_END = datetime(2025, 3, 30, 12), datetime(2025, 3, 31, 12)
 
 
 def run_feeds(
@@ -53,6 +56,20 @@ def run_feeds(
     return record_feeds(configs, capabilities, landed, folder, file_format, every)
 
 
+def record_to_destinations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Record each subscription into the store and the log that its own config names."""
+    configs, capabilities = (
+        read_table(spark, data_dir, name) for name in ("feed_configs", "capabilities")
+    )
+    landing = read_landing(spark, table_files(spark, data_dir, "frames"), "parquet", stream=True)
+    folder = output_folder(spark, "destinations", output_dir)
+    recorder = Recorder(spark, folder, by_destination=True)
+    recorder.run(configs, capabilities, landing, every)
+    return recorder.destinations()
+
+
 def record_book_segments(
     spark: SparkSession,
     data_dir: str,
@@ -139,6 +156,21 @@ def archive_periods(
     return archive_closed_periods(messages, subscriptions, folder, as_of)
 
 
+def restore_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: datetime = RESTORE_START,
+    end: datetime = RESTORE_END,
+) -> DataFrame:
+    """Bring a time range back from the archive in ``data_dir``, checked against its manifest.
+
+    ``output_dir`` becomes a data folder whose ``frames`` can be decoded again.
+    """
+    folder = output_folder(spark, "restored", output_dir)
+    return restore_range(spark, data_dir, start, end, folder).drop("frame_kind")
+
+
 def import_segments(
     spark: SparkSession,
     data_dir: str,
@@ -160,7 +192,7 @@ def import_segments(
     symbols = configs.select(F.explode("symbols.symbol").alias("symbol"))
     folder = output_folder(spark, "import", output_dir)
     imported = Table(spark, f"{folder}/frames")
-    with cached(captures.open_captures(files)) as opened:
+    with staged(captures.open_captures(files)) as opened:
         run_together(
             spark,
             partial(quarantine(spark, folder).replace, captures.damaged_captures(opened)),
@@ -175,15 +207,11 @@ def merge_trades(spark: SparkSession, data_dir: str, output_dir: str | None = No
     A later run with the same ``output_dir`` builds on that table, so old frames need not be kept.
     """
     folder = output_folder(spark, "merged-trades", output_dir)
-    merged, stored = Table(spark, f"{folder}/trades"), read_table(spark, data_dir, "trades")
-    if merged.exists():
-        earlier = merged.read().drop("action")
-        stored = earlier.unionByName(stored.join(earlier, MESSAGE_ROW, "left_anti"))
-    with cached(check_feed(read_messages(spark, data_dir), "trades")) as checked:
-        landed = own_records(records(checked, "trades"))
+    merged, stored = MergedTrades(spark, folder), read_table(spark, data_dir, "trades")
+    with staged(check_feed(read_messages(spark, data_dir), "trades")) as checked:
         run_together(
             spark,
-            partial(quarantine(spark, folder).replace, rejects(checked).distinct()),
-            partial(merged.replace, merge_trade_rows(stored, landed)),
+            partial(keep_rejects, checked, folder),
+            partial(merged.merge, stored, own_records(records(checked, "trades"))),
         )
     return merged.read()

@@ -6,17 +6,26 @@ synchronized to cold storage as it is. Files are only ever added.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeworks.functions.times import instant, utc_day
+from tapeworks.functions.times import MICROSECOND, instant, utc_day
 from tapeworks.operators.subscriptions import Subscriptions
-from tapeworks.schemas import FEED
-from tapeworks.storage.growing import add_missing
+from tapeworks.schemas import FEED, TABLE_SCHEMAS
+from tapeworks.sinks.stores import with_day
+from tapeworks.storage.growing import add_missing, in_partitions_of
 from tapeworks.storage.table import Table
 
 _FOLDERS = ["bucket", "period_start"]
-_LONGEST_PERIOD_DAYS = 31
+_PERIOD = [*FEED, "period_start", "period_end", "bucket", "schedule"]
+_FIGURES = ["n_messages", "first_seq", "last_seq", "raw_bytes"]
+_ARCHIVED = f"""
+    {TABLE_SCHEMAS["frames"]}, schedule string, period_end date, bucket string, period_start date
+"""
+
+
+class DamagedArchiveError(Exception):
+    """An archived period does not hold what the manifest says."""
 
 
 def _period() -> dict[str, Column]:
@@ -40,25 +49,70 @@ def archive_closed_periods(
     """Archive the periods that end at or before ``as_of``, and return the whole manifest.
 
     Each run adds exactly the messages that the archive lacks. So late messages join their period,
-    and a run that stopped midway is completed by the next one without doubling anything.
+    and a run that stopped midway is completed by the next one without doubling anything. Periods
+    that the messages do not touch are neither read nor written, and keep their manifest rows.
     """
     due = (
         subscriptions.keep(messages, "bucket", "schedule")
         .withColumns({**_period(), "raw_bytes": F.octet_length("raw")})
         .where(F.col("period_end") <= utc_day(instant(as_of)))
-        .distinct()
     )
-    first_day = messages.agg(utc_day(F.min("recv_ts"))).scalar()
-    may_overlap = F.col("period_start") > F.date_sub(first_day, _LONGEST_PERIOD_DAYS)
-    archived = add_missing(due, f"{folder}/frames", [*FEED, "seq"], _FOLDERS, may_overlap)
-    return Table(messages.sparkSession, f"{folder}/manifest").replace(_manifest(archived))
+    manifest = _manifest(messages.sparkSession, folder)
+    version = manifest.parts.next_load()
+    touched = _note_touched(due, folder, version)
+    archived = add_missing(due, f"{folder}/frames", [*FEED, "seq"], _FOLDERS)
+    manifest.append(_summarize(archived.where(in_partitions_of(touched, _FOLDERS))), version)
+    return manifest.read()
+
+
+def restore_range(
+    spark: SparkSession, folder: str, start: datetime, end: datetime, data_dir: str
+) -> DataFrame:
+    """Copy the frames received in ``[start, end)`` from the archive to a data folder's ``frames``.
+
+    Every period that overlaps the range is first held against its manifest row. Frames that were
+    restored before are not doubled. Returns all restored frames, with their bucket and period.
+    """
+    first_day, last_day = utc_day(instant(start)), utc_day(instant(end - MICROSECOND))
+    overlaps = (F.col("period_start") <= last_day) & (F.col("period_end") > first_day)
+    promised = _manifest(spark, folder).read().where(overlaps)
+    archived = spark.read.schema(_ARCHIVED).parquet(f"{folder}/frames")
+    frames = archived.where(overlaps & (F.col("period_start") >= F.add_months(first_day, -1)))
+
+    found = _summarize(frames.withColumn("raw_bytes", F.octet_length("raw")))
+    unmatched = promised.unionByName(found).groupBy(*found.columns).count().where("count = 1")
+    if period := unmatched.select(*_PERIOD).orderBy(*_PERIOD).first():
+        named = ", ".join(f"{name}={value}" for name, value in period.asDict().items())
+        raise DamagedArchiveError(f"this period differs from the manifest of {folder}: {named}")
+
+    wanted = frames.where((F.col("recv_ts") >= instant(start)) & (F.col("recv_ts") < instant(end)))
+    filled = wanted.fillna({"bucket": "", "frame_kind": "text"})
+    rows = with_day(filled.drop("schedule", "period_end"))
+    return add_missing(rows, f"{data_dir}/frames.parquet", [*FEED, "seq"], ["day"]).drop("day")
+
+
+def _manifest(spark: SparkSession, folder: str) -> Table:
+    def fullest(rows: DataFrame) -> DataFrame:
+        figures = F.max(F.struct(*_FIGURES)).alias("figures")
+        return rows.groupBy(*_PERIOD).agg(figures).select(*_PERIOD, "figures.*")
+
+    return Table(spark, f"{folder}/manifest", merge=fullest)
+
+
+def _note_touched(due: DataFrame, folder: str, version: int) -> DataFrame:
+    """Note the folders that this run may add to, with those of runs that died before listing."""
+    noted = Table(due.sparkSession, f"{folder}/touched")
+    touched = due.select(*_FOLDERS, F.lit(version).alias("version"))
+    if noted.exists():
+        touched = touched.union(noted.read().where(F.col("version") == version))
+    return noted.replace(touched.distinct())
 
 
-def _manifest(archived: DataFrame) -> DataFrame:
+def _summarize(archived: DataFrame) -> DataFrame:
     """A row per feed and period. An empty bucket name reads back from its folder as null."""
     return (
         archived.fillna("", "bucket")
-        .groupBy(*FEED, "period_start", "period_end", "bucket", "schedule")
+        .groupBy(*_PERIOD)
         .agg(
             F.count("*").alias("n_messages"),
             F.min("seq").alias("first_seq"),

@@ -7,8 +7,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tapeworks.operators.segments import cut_segments, number_messages
 from tapeworks.operators.subscriptions import DEFAULT_CAPACITY, DEFAULT_TRIGGER, flush_threshold
 from tapeworks.schemas import FEED
+from tapeworks.sources.captures import capture_manifest
 from tapeworks.storage.folder import Folder
-from tapeworks.storage.table import Table
 from tapeworks.tasks.capture_files import WRITTEN, write_segment
 
 
@@ -22,16 +22,20 @@ def write_captures(
 
     The tasks write the files, so a failed write fails the job before the manifest changes. A rerun
     leaves each file once. A segment that has gained messages since gets a new file; the manifest
-    then no longer lists the old one, so go by the manifest and not by the folder's content.
+    then no longer lists the old one, and ``read_capture_folder`` goes by the manifest.
     """
-    spark = messages.sparkSession
     threshold = F.lit(flush_threshold(capacity, trigger))
-    root_uri = Folder(spark, f"{folder}/files").uri()
-    recv_ms, raw = F.unix_millis("recv_ts"), F.col("raw").cast("binary")
-    numbered = number_messages(messages.select(*FEED, "seq", recv_ms.alias("recv_ms"), raw))
-    written = (
-        cut_segments(numbered.withColumn("threshold", threshold))
+    numbered = number_messages(messages.select(*FEED, "seq", "recv_ts", "raw"))
+    written = write_files(cut_segments(numbered.withColumn("threshold", threshold)), folder)
+    return capture_manifest(messages.sparkSession, folder).replace(written)
+
+
+def write_files(segments: DataFrame, folder: str) -> DataFrame:
+    """The manifest rows for messages with a ``segment_no``. Computing them writes the files."""
+    root_uri = Folder(segments.sparkSession, f"{folder}/files").uri()
+    recv_ms, raw = F.unix_millis("recv_ts").alias("recv_ms"), F.col("raw").cast("binary")
+    return (
+        segments.select(*FEED, "segment_no", "seq", recv_ms, raw)
         .groupBy(*FEED, "segment_no")
         .applyInArrow(lambda segment: write_segment(segment, root_uri), from_arrow_schema(WRITTEN))
     )
-    return Table(spark, f"{folder}/manifest").replace(written)

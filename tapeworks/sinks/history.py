@@ -4,22 +4,34 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tapeworks.operators.decode import decode_as_stored
-from tapeworks.schemas import MESSAGE_ROW, STORED_TABLES
-from tapeworks.session import cached, run_together
+from tapeworks.functions.times import utc_day
+from tapeworks.operators.decode import rejects, stored_rows
+from tapeworks.schemas import FEED, MESSAGE_ROW, STORED_TABLES
+from tapeworks.session import run_together
+from tapeworks.sinks.stores import sorted_out, with_day
 from tapeworks.storage.growing import add_missing
 
 
 def extend_history(messages: DataFrame, data_dir: str) -> None:
-    """Decode distinct messages and add them to the five stored tables of a data folder.
+    """Decode messages and add them to the five stored tables of a data folder, by day of ``ts``.
 
-    Rows that a table already has are left as they are. Rejected messages and stray elements add
-    nothing.
+    Rows that a table already has are left as they are, and days without a new row are not read.
+    Rejected messages are kept beside the tables. Stray elements add nothing.
     """
 
-    def extend(feed_type: str) -> None:
-        path = f"{data_dir}/{STORED_TABLES[feed_type]}.parquet"
-        with cached(decode_as_stored(messages, feed_type)) as rows:
-            add_missing(rows, path, MESSAGE_ROW)
+    def extend(checked: DataFrame, feed_type: str) -> None:
+        rows = stored_rows(checked, feed_type).withColumn("day", utc_day("ts"))
+        add_missing(rows, f"{data_dir}/{STORED_TABLES[feed_type]}.parquet", MESSAGE_ROW, ["day"])
 
-    run_together(messages.sparkSession, *[partial(extend, name) for name in STORED_TABLES])
+    with sorted_out(messages) as (sound, rejected):
+        run_together(
+            messages.sparkSession,
+            partial(keep_rejects, rejected, data_dir),
+            *[partial(extend, checked, feed_type) for feed_type, checked in sound.items()],
+        )
+
+
+def keep_rejects(checked: DataFrame, folder: str) -> None:
+    """Add the rejected messages, with their reasons, to the folder's ``rejected_frames`` table."""
+    path = f"{folder}/rejected_frames.parquet"
+    add_missing(with_day(rejects(checked)), path, [*FEED, "seq"], ["day"])

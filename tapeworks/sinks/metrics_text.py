@@ -8,13 +8,14 @@ from tapeworks.scaling.rows import union_all
 from tapeworks.schemas import FEED
 from tapeworks.storage.parts import Parts
 
-# The type of each metric. The last is one number for the fleet; the others are labelled by feed.
-_TYPES = {
-    "messages_total": "counter",
-    "buffer_swaps_total": "counter",
-    "reconnect_attempts_total": "counter",
-    "feed_up": "gauge",
-    "feeds_running": "gauge",
+# The type and meaning of each metric. The last is one number for the fleet; the others are
+# labelled by feed.
+_METRICS = {
+    "messages_total": ("counter", "Distinct messages that the feed has landed."),
+    "buffer_swaps_total": ("counter", "Segments that the feed has filled."),
+    "reconnect_attempts_total": ("counter", "Times that a collector tried to get the feed back."),
+    "feed_up": ("gauge", "1 if the last logged state of the feed is up, else 0."),
+    "feeds_running": ("gauge", "Feeds of the whole fleet that are up."),
 }
 
 
@@ -29,18 +30,21 @@ def write_metrics_text(health: DataFrame, folder: str, prefix: str) -> DataFrame
     Joined in the order of their names, the files form one valid exposition. It takes the place of
     any earlier one; ``Parts(spark, folder).newest()`` finds it.
     """
-    spark, (*per_feed, for_fleet) = health.sparkSession, _TYPES
+    spark, (*per_feed, for_fleet) = health.sparkSession, _METRICS
     name, labels = F.concat(F.lit(prefix), "metric"), F.concat_ws(",", *map(_label, FEED))
-    types = F.map_from_arrays(F.lit(list(_TYPES)), F.lit(list(_TYPES.values())))
-    headers = spark.tvf.explode(types).toDF("metric", "type")
+    comments = [
+        F.struct(F.lit(metric).alias("metric"), F.lit(line).alias("line"))
+        for metric, (kind, meaning) in _METRICS.items()
+        for line in (f"# HELP {prefix}{metric} {meaning}", f"# TYPE {prefix}{metric} {kind}")
+    ]
     feeds = health.unpivot(FEED, per_feed, "metric", "value")
     fleet = health.agg(F.lit(for_fleet).alias("metric"), running_feeds())
     lines = union_all(
         [
-            headers.withColumn("line", F.format_string("# TYPE %s %s", name, "type")),
+            spark.tvf.inline(F.array(*comments)),
             feeds.withColumn("line", F.format_string("%s{%s} %d", name, labels, "value")),
             fleet.withColumn("line", F.format_string("%s %d", name, for_fleet)),
         ]
     )
-    text = lines.orderBy("metric", *FEED).select("line")
+    text = lines.orderBy("metric", *FEED, "line").select("line")
     return spark.read.text(Parts(spark, folder).replace(text.write.text, text.schema)).toDF("line")

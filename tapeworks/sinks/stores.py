@@ -4,7 +4,8 @@ Both have a subfolder per day and are sorted by provider and symbol within it. A
 as well would make millions of tiny files, and Parquet statistics skip the other symbols anyway.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,14 @@ from tapeworks.functions.times import utc_day
 from tapeworks.operators.decode import check_messages, records, rejects
 from tapeworks.scaling.rows import union_all
 from tapeworks.schemas import FEED_TYPES, INSTRUMENT
-from tapeworks.session import cached, run_together
+from tapeworks.session import run_together
+from tapeworks.storage.scratch import staged
 from tapeworks.storage.table import Table
 
 
-def raw_store(spark: SparkSession, folder: str) -> Table:
+def raw_store(spark: SparkSession, folder: str, divide_by: Sequence[str] = ()) -> Table:
     """The table of verbatim messages under an output folder. It takes rows ``with_day``."""
-    return Table(spark, f"{folder}/raw", ["feed_type", "day"], [*INSTRUMENT, "seq"])
+    return Table(spark, f"{folder}/raw", [*divide_by, "feed_type", "day"], [*INSTRUMENT, "seq"])
 
 
 def with_day(messages: DataFrame) -> DataFrame:
@@ -28,22 +30,39 @@ def with_day(messages: DataFrame) -> DataFrame:
     return messages.withColumn("day", utc_day("recv_ts"))
 
 
-def quarantine(spark: SparkSession, folder: str) -> Table:
+def quarantine(spark: SparkSession, folder: str, divide_by: Sequence[str] = ()) -> Table:
     """The table under an output folder for input that a job could not use."""
-    return Table(spark, f"{folder}/quarantine")
+    return Table(spark, f"{folder}/quarantine", divide_by)
+
+
+@contextmanager
+def sorted_out(messages: DataFrame) -> Iterator[tuple[dict[str, DataFrame], DataFrame]]:
+    """Parse messages once, and give the sound ones by feed type and the rejected ones.
+
+    They wait in shared storage, in a folder each, so that every reader scans only its own.
+    """
+    is_rejected = F.isnotnull("reason")
+    shelf = F.when(is_rejected, "rejected").otherwise(F.col("feed_type"))
+    checked = check_messages(messages).withColumns(
+        {"raw": F.when(is_rejected, F.col("raw")), "shelf": shelf}
+    )
+    with staged(checked, ["shelf"]) as rows:
+        sound = {name: rows.where(F.col("shelf") == name) for name in FEED_TYPES}
+        yield sound, rows.where(F.col("shelf") == "rejected")
 
 
 class TypedTables:
     """A table of records per feed type under an output folder, and a quarantine for the rest.
 
     A record's ``day`` is that of its ``ts``, or of its receipt if the time is unreadable.
+    ``divide_by`` names columns of the messages that become subfolders above the days.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.quarantine = quarantine(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, divide_by: Sequence[str] = ()) -> None:
+        self.quarantine, self._divide_by = quarantine(spark, folder, divide_by), divide_by
         self._tables = {
-            feed_type: Table(spark, f"{folder}/{feed_type}", ["day"], [*INSTRUMENT, "seq"])
-            for feed_type in FEED_TYPES
+            name: Table(spark, f"{folder}/{name}", [*divide_by, "day"], [*INSTRUMENT, "seq"])
+            for name in FEED_TYPES
         }
 
     def replace(self, messages: DataFrame) -> None:
@@ -58,10 +77,11 @@ class TypedTables:
         """The records of one feed type."""
         return self._tables[feed_type].read()
 
-    def read_all(self, *columns: str) -> DataFrame:
+    def read_all(self, *columns: str, read: Callable[[Table], DataFrame] = Table.read) -> DataFrame:
         """The ``feed_type`` and some shared columns of all records."""
         return union_all(
-            self.read(name).select(F.lit(name).alias("feed_type"), *columns) for name in FEED_TYPES
+            read(table).select(F.lit(name).alias("feed_type"), *columns)
+            for name, table in self._tables.items()
         )
 
     def create_views(self, prefix: str = "decoded_") -> None:
@@ -70,14 +90,12 @@ class TypedTables:
             self.read(feed_type).createOrReplaceTempView(prefix + feed_type)
 
     def _store(self, messages: DataFrame, write: Callable[[Table, DataFrame], object]) -> None:
-        raw_if_rejected = F.when(F.isnotnull("reason"), F.col("raw"))
-        day = utc_day(F.coalesce("ts", "recv_ts"))
-        with cached(check_messages(messages).withColumn("raw", raw_if_rejected)) as checked:
-            run_together(
-                messages.sparkSession,
-                partial(write, self.quarantine, rejects(checked).hint("rebalance")),
-                *[
-                    partial(write, table, records(checked, feed_type).withColumn("day", day))
-                    for feed_type, table in self._tables.items()
-                ],
-            )
+        day, carried = utc_day(F.coalesce("ts", "recv_ts")), self._divide_by
+        with sorted_out(messages) as (sound, rejected):
+            contents = {
+                table: records(sound[name], name, *carried).withColumn("day", day)
+                for name, table in self._tables.items()
+            }
+            contents[self.quarantine] = rejects(rejected, *carried)
+            writes = [partial(write, table, rows) for table, rows in contents.items()]
+            run_together(messages.sparkSession, *writes)

@@ -1,30 +1,78 @@
 """Binary capture files, named ``<feed type>_<symbol without its slash>_<flush time>.bin``."""
 
+from functools import partial
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from tapeworks.scaling.lookup import Lookup
+from tapeworks.scaling.rows import union_all
 from tapeworks.scaling.running import Reach, total
 from tapeworks.scaling.slices import Slices
 from tapeworks.schemas import FEED, FEED_TYPES
-from tapeworks.tasks.capture_files import DECODED, decode_all
+from tapeworks.session import checkpoint, shuffle_partitions
+from tapeworks.storage.folder import Folder
+from tapeworks.storage.table import Table
+from tapeworks.tasks.capture_files import (
+    DECODED,
+    LISTED,
+    READ,
+    SEGMENT_FOLDER,
+    decode_all,
+    list_folders,
+    read_files,
+)
 
 _NAME = rf"(?s)\A({'|'.join(FEED_TYPES)})_(.+)_([0-9]{{1,13}})\.bin\z"
 
 
+def capture_manifest(spark: SparkSession, folder: str) -> Table:
+    """The list of the capture files in force, of those written under ``files`` in the folder."""
+    return Table(spark, f"{folder}/manifest")
+
+
 def read_capture_folder(spark: SparkSession, folder: str, provider: Column | str) -> DataFrame:
-    """Read all files under a folder in the layout of ``segment_files``.
+    """Read all files under a folder, even empty and hidden ones, laid out as ``segment_files``.
 
     A capture does not say whose it is, so the caller does: with a name, or with an expression over
-    the column ``file_path``. Spark passes over empty and hidden files.
+    the column ``file_path``. Of the files that this library wrote, only those in its manifest
+    count, since a segment that has grown leaves its older file behind.
     """
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    return files.withColumnsRenamed({"path": "file_path", "content": "file_bytes"}).select(
+    uri = Folder(spark, folder).uri().rstrip("/")
+    if capture_manifest(spark, unquote(uri)).exists():
+        uri = f"{uri}/files"
+    elif not Folder(spark, folder).exists():
+        raise FileNotFoundError(f"there is no folder {folder}")
+    files, name = _list_files(spark, uri), F.col("relative_path")
+    output, is_inside, subfolder = f"{unquote(uri)}/".rpartition("/files/")
+    if is_inside and (manifest := capture_manifest(spark, output)).exists():
+        listed = manifest.read().select(name.alias("path"), F.lit(True).alias("is_listed"))
+        files = files.withColumn("path", F.concat(F.lit(subfolder), name))
+        files = Lookup(listed, ["path"]).join(files, "left", spread_by="path")
+        files = files.where(F.isnotnull("is_listed") | ~F.col("path").rlike(SEGMENT_FOLDER))
+    reader = partial(read_files, root_uri=uri)
+    contents = _dealt_out(files).mapInArrow(reader, from_arrow_schema(READ))
+    return contents.withColumn("file_path", F.concat(F.lit(f"{unquote(uri)}/"), name)).select(
         "file_path", F.lit(provider).alias("provider"), "file_bytes"
     )
 
 
+def _list_files(spark: SparkSession, uri: str) -> DataFrame:
+    """List a tree level by level in tasks. Spark's own listing skips empty and hidden files."""
+    level = spark.sql("SELECT '' AS relative_path, true AS is_folder")
+    levels, lister = [level], partial(list_folders, root_uri=uri)
+    while not (folders := levels[-1].where("is_folder")).isEmpty():
+        levels.append(checkpoint(_dealt_out(folders).mapInArrow(lister, from_arrow_schema(LISTED))))
+    return union_all(levels).where("NOT is_folder")
+
+
+def _dealt_out(paths: DataFrame) -> DataFrame:
+    """Spread paths over all tasks. They are few bytes, but each stands for slow reading."""
+    return paths.repartition(shuffle_partitions(paths.sparkSession), "relative_path")
+
+
 def open_captures(files: DataFrame) -> DataFrame:
     """Check and decode each file. It gets either its ``messages`` or a ``reason`` to reject it."""
     name = F.substring_index("file_path", "/", -1)

@@ -20,25 +20,33 @@ _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone
 
 @dataclass(frozen=True)
 class Landing:
-    """What a landing folder holds.
+    """What a landing folder holds, or one load of it.
 
     Attributes:
-        frames: the rows that fit the frames schema, of every kind and with their copies.
-        misfits: the others, each with its ``file_path`` and its ``line`` of text.
+        rows: each says whether it ``fits``, and then has a ``frame``, or else a ``misfit``.
     """
 
-    frames: DataFrame
-    misfits: DataFrame
+    rows: DataFrame
+
+    @property
+    def frames(self) -> DataFrame:
+        """The rows that fit the frames schema, of every kind and with their copies."""
+        return self.rows.where("fits").select("frame.*")
+
+    @property
+    def misfits(self) -> DataFrame:
+        """The ``file_path`` and ``line`` of the other rows."""
+        return self.rows.where("NOT fits").select("misfit.*")
 
 
 def read_landing(
     spark: SparkSession, folder: str, file_format: str = "json", stream: bool = False
 ) -> Landing:
-    """Read a landing folder with the declared frames schema, as a table or as a stream."""
+    """Read a landing folder with the declared frames schema, as a table or in whole loads."""
     if file_format not in FORMATS:
         raise ValueError(f"file format must be one of {FORMATS}, got {file_format!r}")
     schema = StructType.fromDDL(TABLE_SCHEMAS["frames"])
-    reader = file_stream(spark) if stream else spark.read
+    reader = file_stream(spark, whole_loads=True) if stream else spark.read
     file_path = F.col("_metadata.file_path")
     if file_format == "json":
         lines = reader.text(folder).select(file_path, F.col("value").alias("line"))
@@ -48,7 +56,8 @@ def read_landing(
         line = F.to_json(frame, _JSON_OPTIONS).alias("line")
         rows = reader.schema(schema).parquet(folder).select(file_path, line, frame.alias("frame"))
     fits = all_of(F.isnotnull(f"frame.{name}") for name in _REQUIRED)
-    return Landing(rows.where(fits).select("frame.*"), rows.where(~fits).drop("frame"))
+    misfit = F.when(~fits, F.struct("file_path", "line"))
+    return Landing(rows.select(fits.alias("fits"), "frame", misfit.alias("misfit")))
 
 
 def land_frames(frames: DataFrame, folder: str, file_format: str = "json") -> None:

@@ -30,6 +30,10 @@ class Folder:
         """Whether the folder exists, or something under the given relative name."""
         return self._files.exists(self._hadoop_path(self._root, name))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files under the given relative name."""
+        return self._files.getContentSummary(self._hadoop_path(self._root, name)).getLength()
+
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
         stream = self._files.open(self._hadoop_path(self._root, name))
@@ -40,11 +44,12 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file, which appears whole or not at all."""
-        draft = self._hadoop_path(self._root, f"{name}.{uuid.uuid4().hex}")
+        draft = self._hadoop_path(self._root, f"_draft-{uuid.uuid4().hex}")
+        target = self._hadoop_path(self._root, name)
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._files.rename(draft, self._hadoop_path(self._root, name)):
+        if not (self._files.mkdirs(target.getParent()) and self._files.rename(draft, target)):
             raise OSError(f"could not create {self.path}/{name}")

@@ -3,27 +3,45 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tapeworks.scaling.lookup import Lookup
 from tapeworks.storage.folder import Folder
 from tapeworks.storage.table import parquet_writer
 
+# Rows that touch more partitions than this are met with a scan of all partitions.
+_MAX_LISTED_PARTITIONS = 20_000
+
+
+def in_partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
+    """A filter that lets a scan skip the partitions that the rows do not touch.
+
+    Empty and null values share a folder, so they count as the same.
+    """
+    values = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in partition_by]
+    partition = F.concat_ws("/", *values)
+    touched = rows.select(partition).distinct().take(_MAX_LISTED_PARTITIONS + 1)
+    if len(touched) > _MAX_LISTED_PARTITIONS:
+        return F.lit(True)
+    return partition.isin([name for (name,) in touched])
+
 
 def add_missing(
-    rows: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    partition_by: Sequence[str] = (),
-    may_overlap: Column | str = "true",
+    rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str]
 ) -> DataFrame:
-    """Append the distinct rows whose keys the folder lacks, and return all that it then holds.
+    """Append once each row whose keys the folder lacks, and return all that it then holds.
 
     Since each run looks at what is there, it completes a run that stopped midway and doubles
-    nothing. ``may_overlap`` narrows that look to the stored rows that could equal a new one.
+    nothing. Rows with equal keys must be copies. Only the keys of the touched partitions are read,
+    and partitions that lack nothing take no part in the shuffle of whole rows.
     """
-    reader = rows.sparkSession.read.schema(rows.schema)
-    missing = rows
+    reader, missing = rows.sparkSession.read.schema(rows.schema), rows
     if Folder(rows.sparkSession, path).exists():
-        missing = rows.join(reader.parquet(path).where(may_overlap), list(keys), "left_anti")
-    writer = parquet_writer(missing.select(*rows.columns), partition_by, keys)
+        held = reader.parquet(path).where(in_partitions_of(rows, partition_by))
+        offered = rows.select(*keys, *partition_by).distinct()
+        lacking = Lookup(offered.join(held, list(keys), "left_anti"), keys)
+        affected = rows.where(in_partitions_of(lacking.table, partition_by))
+        missing = lacking.join(affected, "left_semi")
+    writer = parquet_writer(missing.select(*rows.columns).distinct(), partition_by, keys)
     writer.mode("append").option("compression", "zstd").save(path)
-    return reader.parquet(path)
+    return reader.parquet(path).select(*rows.columns)

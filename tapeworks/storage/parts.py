@@ -4,6 +4,8 @@ Each write goes to a new subfolder, a *part*, named for the range of loads that
 counts once its schema file exists, which is created last. A newer part hides the older ones in
 its range. Nothing is overwritten or deleted, so readers are never disturbed and a job that stops
 midway leaves the previous state in force. A folder takes one writer at a time.
+
+For other tools, the last file by name in ``_versions`` lists the parts in force, one per line.
 """
 
 import json
@@ -81,6 +83,17 @@ class Parts:
         text = self._folder.read_text(f"{part.name}/{_SCHEMA_FILE}")
         return StructType.fromJson(json.loads(text))
 
+    def size(self, part: Part) -> int:
+        """The bytes of the part's files."""
+        return self._folder.size(part.name)
+
+    def announce(self) -> None:
+        """List the parts in force under ``_versions``, unless their load has its list already."""
+        parts = list(self.current())
+        name = f"_versions/{parts[0].last:012d}.txt"
+        if not self._folder.exists(name):
+            self._folder.create_text(name, "".join(f"{part.name}\n" for part in reversed(parts)))
+
     def replace(self, save: Save, schema: StructType) -> str:
         """Have ``save`` fill a part that hides all others, and return its path."""
         return self._publish("whole", save, schema, 0, self.next_load())
@@ -94,6 +107,7 @@ class Parts:
         path = f"{self._folder.path}/{name}"
         save(path)
         self._folder.create_text(f"{name}/{_SCHEMA_FILE}", schema.json())
+        self.announce()
         return path
 
     def _shelves(self) -> list[str]:
@@ -104,4 +118,4 @@ class Parts:
         for match in filter(None, map(_PART_NAME.fullmatch, self._folder.names(shelf))):
             name, (first, last) = f"{shelf}/{match[0]}", map(int, match.groups())
             parts.append(Part(last, first, name, f"{self._folder.path}/{name}"))
-        return sorted(parts, reverse=True)
+        return sorted(parts, key=lambda part: (-part.last, part.first))

@@ -10,19 +10,44 @@ from tapeworks.session import output_folder
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a new folder, which outlives executors but not the application.
 
-    Unlike a checkpoint, the result is compressed, and its readers skip the columns and partitions
-    that they do not need. Spark frees the shuffles behind it as soon as it is written.
+    Unlike a checkpoint, the result is compressed, and its readers skip the columns that they do
+    not need. Spark frees the shuffles behind it as soon as it is written.
     """
-    spark = rows.sparkSession
-    folder = output_folder(spark, "scratch")
-    with _freeing_shuffles(spark):
-        rows.write.partitionBy(*partition_by).parquet(folder)
-    written = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
-    return spark.read.schema(rows.schema).parquet(folder)
+    scratch = _Scratch(rows, ())
+    scratch.remove_at_exit()
+    return scratch.rows
+
+
+@contextmanager
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """``stage`` for the length of a block. A reader of one partition skips the others."""
+    scratch = _Scratch(rows, partition_by)
+    try:
+        yield scratch.rows
+    finally:
+        scratch.remove()
+
+
+class _Scratch:
+    """A folder of a new random name. Only such a folder, made right here, is ever removed."""
+
+    def __init__(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        spark = rows.sparkSession
+        folder = output_folder(spark, "scratch")
+        with _freeing_shuffles(spark):
+            rows.write.partitionBy(*partition_by).mode("errorifexists").parquet(folder)
+        self.rows = spark.read.schema(rows.schema).parquet(folder)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
 
 
 @contextmanager

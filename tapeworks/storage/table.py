@@ -2,16 +2,17 @@
 
 import math
 from collections.abc import Callable, Sequence
-from itertools import takewhile
+from itertools import accumulate, takewhile
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tapeworks.session import LOAD_BYTES
 from tapeworks.storage.parts import Part, Parts, Save
 
 MAX_ROWS_PER_FILE = 2_000_000
 
-# A merging table folds its last 8 loads into one part, its last 64 every 64 loads, and so on.
+# A table folds its last 8 loads into one part, its last 64 every 64 loads, and so on.
 _FOLD = 8
 
 
@@ -62,6 +63,10 @@ class Table:
         rows = self._scan(parts)
         return self._merge(rows) if self._merge and len(parts) > 1 else rows
 
+    def read_last_load(self) -> DataFrame:
+        """The rows that the last ``append`` added."""
+        return self._scan([self.parts.newest()])
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as read back."""
         self.parts.replace(*self._prepare(rows))
@@ -71,24 +76,37 @@ class Table:
         """Add a load, and tell whether it was new.
 
         Repeating the last load changes nothing, as a stream that resumes after a crash requires.
+        Small earlier loads are folded together now and then, so that the parts stay few.
         """
+        if self._has(load_id):
+            return False
+        if len(folded := self._parts_to_fold(load_id)) > 1:
+            self.parts.add(*self._prepare(self._scan(folded)), folded[-1].first, folded[0].last)
+        self.parts.add(*self._prepare(rows), load_id, load_id)
+        return True
+
+    def supersede(self, rows: DataFrame, load_id: int) -> None:
+        """Like ``append``, but the load takes the place of all earlier ones."""
+        if not self._has(load_id):
+            self.parts.add(*self._prepare(rows), 0, load_id)
+
+    def _has(self, load_id: int) -> bool:
         newest = next(self.parts.current(), None)
-        if newest and newest.last >= load_id:
-            if newest.last > load_id or newest.is_replacement:
-                raise ValueError(f"{self.path} has been written past load {load_id} by another job")
+        if newest is None or newest.last < load_id:
             return False
-        first = load_id
-        if self._merge and (folded := self._parts_to_fold(load_id)):
-            older, first = self._scan(folded), folded[-1].first
-            rows = older.union(rows.select(*older.columns))
-        self.parts.add(*self._prepare(rows), first, load_id)
+        if newest.last > load_id or newest.is_replacement:
+            raise ValueError(f"{self.path} has been written past load {load_id} by another job")
+        self.parts.announce()
         return True
 
     def _parts_to_fold(self, load_id: int) -> list[Part]:
+        """The newest parts of the span that has just ended, up to a load's worth of bytes."""
         span = 1
-        while (load_id + 1) % (span * _FOLD) == 0:
+        while load_id and load_id % (span * _FOLD) == 0:
             span *= _FOLD
-        return list(takewhile(lambda part: part.last > load_id - span, self.parts.current()))
+        parts = list(takewhile(lambda part: part.last >= load_id - span, self.parts.current()))
+        sizes, most = accumulate(map(self.parts.size, parts)), LOAD_BYTES.get(self._spark)
+        return [part for part, size in zip(parts, sizes) if size <= most]
 
     def _scan(self, parts: list[Part]) -> DataFrame:
         schema = self.parts.schema(parts[0])

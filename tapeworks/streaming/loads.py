@@ -39,16 +39,6 @@ def for_each_load(
     )
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait for streams that belong together. If one of them fails, stop the others and raise."""
-    try:
-        while not all([query.awaitTermination(timeout=1) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def keep_aggregate(
     aggregate: DataFrame, folder: str, table: Table, every: str | None = None
 ) -> StreamingQuery:
@@ -92,9 +82,13 @@ class Ledger:
         self, stream: DataFrame, folder: str, handle: LoadHandler, every: str | None = None
     ) -> StreamingQuery:
         """Start handing ``handle`` the distinct rows of each load that no earlier load held."""
-        seen = Table(stream.sparkSession, f"{folder}/seen", merge=self._merge)
+        return for_each_load(stream, folder, self.only_unseen(folder, handle), every)
+
+    def only_unseen(self, folder: str, handle: LoadHandler) -> LoadHandler:
+        """Wrap a handler so that it gets each row once. The ledger is kept under ``folder``."""
 
         def handle_unseen(rows: DataFrame, load_id: int) -> None:
+            seen = Table(rows.sparkSession, f"{folder}/seen", merge=self._merge)
             unseen = rows.distinct()
             if seen.exists(before=load_id):
                 words = within_hours_of(seen.read(before=load_id), rows, self.time)
@@ -105,7 +99,7 @@ class Ledger:
                 partial(seen.append, self._marked(rows), load_id),
             )
 
-        return for_each_load(stream, folder, handle_unseen, every)
+        return handle_unseen
 
     def _marked(self, rows: DataFrame) -> DataFrame:
         hour, word, bits = period_no(self.time, HOUR), bit_word(self.number), bit_mask(self.number)

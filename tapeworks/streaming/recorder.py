@@ -5,126 +5,211 @@ from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapeworks.operators.frames import text_frames
-from tapeworks.operators.log_events import format_lines
+from tapeworks.operators.log_events import log_line, without_clock
+from tapeworks.operators.segments import cut_segments
 from tapeworks.operators.subscriptions import Subscriptions, validate_configs
 from tapeworks.scaling.rows import union_all
 from tapeworks.schemas import FEED
-from tapeworks.session import cached, run_together
+from tapeworks.session import run_together
 from tapeworks.sinks.stores import TypedTables, quarantine, raw_store, with_day
-from tapeworks.sources.landing import read_landing
+from tapeworks.sources.landing import Landing, read_landing
+from tapeworks.storage.scratch import staged
 from tapeworks.storage.table import Table
-from tapeworks.streaming.loads import Ledger, await_all, for_each_load
+from tapeworks.streaming.loads import Ledger, for_each_load
+from tapeworks.streaming.segments import MessageCounter
 
 _log = logging.getLogger(__name__)
 
 _SUBSCRIPTION = [*FEED, "mode"]
+_LOCATIONS = ["db_location", "log_location"]
 _COUNTS = ["n_frames", "n_stored", "n_rejected"]
+_NEW_ROUTED_FRAMES = Ledger(_SUBSCRIPTION, "seq", "recv_ts")
 
 
-def _add_up_routed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_SUBSCRIPTION).agg(
-        F.sum("n_frames").alias("n_frames"), F.max("last_seq").alias("last_seq")
+def place_of(location: Column | str) -> Column:
+    """A safe folder name for a config's location. Different texts get different names."""
+    readable = F.left(F.regexp_replace(location, "[^A-Za-z0-9]+", "_"), F.lit(40))
+    return F.concat_ws("-", readable, F.left(F.sha2(location, 256), F.lit(32)))
+
+
+def _add_up(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*_SUBSCRIPTION).agg(
+        *[F.sum(name).alias(name) for name in _COUNTS],
+        *[F.max(name).alias(name) for name in ("last_seq", "last_segment")],
     )
 
 
 class Recorder:
     """Records feeds into one output folder, and reports what it holds.
 
-    Subscriptions in mode ``raw`` go verbatim to the raw store. Those in mode ``normalized`` go to
-    the typed tables, or to their quarantine. Unsubscribed frames are stored nowhere.
+    Subscriptions in mode ``raw`` go verbatim to the raw store, in segments of their buffer size.
+    Those in mode ``normalized`` go to the typed tables, or to their quarantine. Unsubscribed frames
+    are stored nowhere. With ``by_destination``, the stores are divided into a subfolder per
+    ``db_location`` and the log into one per ``log_location``; the column ``place`` selects one.
 
     Attributes:
         raw: the raw store.
         typed: the typed tables and their quarantine.
+        misfits: the landed lines that are no frame at all.
+        subscriptions: what the last start set out to record, and where.
         invalid_configs: the configs that the last start refused, with their verdicts.
         log_folder: the recorder's own lifecycle log, in the collectors' layout and in UTC.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, by_destination: bool = False) -> None:
         self._spark, self._folder = spark, folder
-        self.raw, self.typed = raw_store(spark, folder), TypedTables(spark, folder)
+        self._places = ["place"] if by_destination else []
+        self.raw = raw_store(spark, folder, self._places)
+        self.typed = TypedTables(spark, folder, self._places)
+        self.misfits = quarantine(spark, f"{folder}/misfits")
+        self.subscriptions = Table(spark, f"{folder}/subscriptions")
         self.invalid_configs = Table(spark, f"{folder}/invalid_configs")
         self.log_folder = f"{folder}/log"
-        self._subscriptions = Table(spark, f"{folder}/subscriptions")
-        self._routed = Table(spark, f"{folder}/routed", merge=_add_up_routed)
+        self._counter = MessageCounter(spark, folder)
+        self._tallies = Table(spark, f"{folder}/tallies", merge=_add_up)
+
+    def run(
+        self,
+        configs: DataFrame,
+        capabilities: DataFrame,
+        landing: Landing,
+        every: str | None = None,
+    ) -> None:
+        """Record what has landed and stop; with ``every``, go on until the stream is stopped."""
+        recording = self.start(configs, capabilities, landing, every)
+        try:
+            recording.awaitTermination()
+        except StreamingQueryException as error:
+            self.announce("ERROR", str(error).splitlines()[0])
+            raise
+        finally:
+            recording.stop()
+            self.announce("INFO", "stopped")
 
     def start(
         self,
         configs: DataFrame,
         capabilities: DataFrame,
-        frames: DataFrame,
+        landing: Landing,
         every: str | None = None,
     ) -> StreamingQuery:
-        """Check the configs, announce the subscriptions, and start recording a stream of frames."""
+        """Check the configs, announce the subscriptions, and start recording a landing stream."""
         subscriptions = Subscriptions(configs, capabilities)
         run_together(
             self._spark,
             partial(self._report_invalid, validate_configs(configs, capabilities)),
-            partial(self._subscriptions.replace, subscriptions.listed()),
+            partial(self.subscriptions.replace, subscriptions.listed(*_LOCATIONS)),
         )
         self.announce("INFO", "started")
-        routed = subscriptions.route(text_frames(frames))
-        ledger = Ledger(_SUBSCRIPTION, "seq", "recv_ts")
-        return ledger.for_each_load(routed, self._folder, self._store, every)
+        record = partial(self._record, subscriptions)
+        return for_each_load(landing.rows, self._folder, record, every)
 
     def announce(self, level: str, message: str) -> None:
         """Add a line per subscription to the recorder's lifecycle log."""
-        lines = format_lines(self._subscriptions.read(), datetime.now(timezone.utc), level, message)
-        lines.write.mode("append").text(self.log_folder)
+        line = log_line(datetime.now(timezone.utc), level, message)
+        lines = self._with_log_places().select(line.alias("line"), *self._places)
+        lines.write.partitionBy(self._places).mode("append").text(self.log_folder)
 
     def report(self) -> DataFrame:
-        """Per subscription: the frames routed to it, and what the stores hold of them."""
-        nothing = {"last_seq": F.lit(None).cast("bigint"), **dict.fromkeys(_COUNTS, F.lit(0))}
-        tallies = [self._subscriptions.read().withColumns(nothing)]
-        if self._routed.exists():
-            tallies += [self._routed.read(), *self._stored_rows()]
-        n_frames, n_stored, n_rejected = (F.sum(name).alias(name) for name in _COUNTS)
-        is_subscribed = (F.count("config_id") > 0).alias("is_subscribed")
+        """Per subscription: the frames routed to it, and what the stores hold of them.
+
+        Each load was read back and counted when it was written, so no store is scanned here.
+        """
+        n_frames, n_stored, n_rejected = _COUNTS
+        return self._tallied().select(*_SUBSCRIPTION, n_frames, "last_seq", n_stored, n_rejected)
+
+    def destinations(self) -> DataFrame:
+        """Per subscription: where it is recorded, what lies there, and if its start was logged."""
+        entry = [*self._places, "entry"]
+        log = self._spark.read.schema(", ".join(f"{name} string" for name in entry[::-1]))
+        logged = log.text(self.log_folder).withColumn("entry", without_clock("entry")).distinct()
+        start = without_clock(log_line(datetime.now(timezone.utc), "INFO", "started"))
         return (
-            union_all(tallies)
-            .groupBy(*_SUBSCRIPTION)
-            .agg(n_frames, F.max("last_seq").alias("last_seq"), n_stored, n_rejected, is_subscribed)
-            .where("is_subscribed")
-            .drop("is_subscribed")
+            self._tallied()
+            .withColumn("entry", start)
+            .join(logged.withColumn("found", F.lit(True)), entry, "left")
+            .select(
+                *_SUBSCRIPTION,
+                "config_id",
+                *_LOCATIONS,
+                "n_stored",
+                F.zeroifnull(F.col("last_segment.segment_no") + 1).alias("n_segments"),
+                F.col("last_segment.seq").alias("last_segment_seq"),
+                F.isnotnull("found").alias("logged"),
+            )
         )
 
-    def _stored_rows(self) -> list[DataFrame]:
-        """The rows of each store, with their subscription and a 1 in the count they add to."""
-        stores = [
-            (self.raw.read().select(*FEED), "raw", "n_stored"),
-            (self.typed.read_all("provider", "feed_symbol"), "normalized", "n_stored"),
-            (self.typed.quarantine.read().select(*FEED), "normalized", "n_rejected"),
-        ]
-        return [
-            rows.withColumnRenamed("feed_symbol", "symbol").withColumns(
-                {"mode": F.lit(mode), count: F.lit(1)}
-            )
-            for rows, mode, count in stores
-        ]
+    def _with_log_places(self) -> DataFrame:
+        return self.subscriptions.read().withColumn("place", place_of("log_location"))
+
+    def _tallied(self) -> DataFrame:
+        listed = self._with_log_places()
+        if self._tallies.exists():
+            return listed.join(self._tallies.read(), _SUBSCRIPTION, "left").fillna(0, _COUNTS)
+        return listed.withColumns(
+            {
+                **dict.fromkeys(_COUNTS, F.lit(0).cast("bigint")),
+                "last_seq": F.lit(None).cast("bigint"),
+                "last_segment": F.lit(None).cast("struct<segment_no bigint, seq bigint>"),
+            }
+        )
 
     def _report_invalid(self, verdicts: DataFrame) -> None:
         refused = self.invalid_configs.replace(verdicts.where(F.col("verdict") != "valid")).count()
         if refused:
             _log.warning("skipping %d invalid configs, see %s", refused, self.invalid_configs.path)
 
-    def _store(self, routed: DataFrame, load_id: int) -> None:
-        with cached(routed):
-            raw, normalized = (
-                routed.where(F.col("mode") == mode).drop("mode") for mode in ("raw", "normalized")
-            )
-            counts = routed.withColumns({"n_frames": F.lit(1), "last_seq": F.col("seq")})
+    def _record(self, subscriptions: Subscriptions, rows: DataFrame, load_id: int) -> None:
+        """Read and parse a load's files once, and deal their rows out."""
+
+        def store(unseen: DataFrame, _: int) -> None:
+            with staged(unseen, ["mode"]) as routed:
+                self._store(routed.withColumn("place", place_of("db_location")), load_id)
+
+        with staged(rows) as parsed:
+            load = Landing(parsed)
+            routed = subscriptions.route(text_frames(load.frames), "threshold", "db_location")
             run_together(
-                routed.sparkSession,
-                partial(self.raw.append, with_day(raw), load_id),
-                partial(self.typed.append, normalized, load_id),
-                partial(self._routed.append, counts, load_id),
+                parsed.sparkSession,
+                partial(self.misfits.append, load.misfits, load_id),
+                partial(_NEW_ROUTED_FRAMES.only_unseen(self._folder, store), routed, load_id),
             )
 
+    def _store(self, routed: DataFrame, load_id: int) -> None:
+        raw, normalized = (routed.where(F.col("mode") == mode) for mode in ("raw", "normalized"))
+
+        def store_raw() -> None:
+            placed = cut_segments(self._counter.number(raw, load_id))
+            columns = [*FEED, "seq", "recv_ts", "raw", "segment_no", "segment_pos", *self._places]
+            self.raw.append(with_day(placed.select(*columns)), load_id)
+
+        run_together(
+            routed.sparkSession,
+            store_raw,
+            partial(self._counter.count, raw, load_id),
+            partial(self.typed.append, normalized, load_id),
+        )
+        received = routed.select(*_SUBSCRIPTION, F.col("seq").alias("last_seq"))
+        tallies = [received.withColumn("n_frames", F.lit(1)), *self._just_stored()]
+        self._tallies.append(union_all(tallies), load_id)
+
+    def _just_stored(self) -> list[DataFrame]:
+        """The last load's rows in each store, with a 1 in the count that they add to."""
+        opening = F.when(F.col("segment_pos") == 0, F.struct("segment_no", "seq"))
+        records = self.typed.read_all("provider", "feed_symbol", read=Table.read_last_load)
+        frames = self.raw.read_last_load().select(*FEED, opening.alias("last_segment"))
+        stores = [
+            (frames, "raw", "n_stored"),
+            (records.withColumnRenamed("feed_symbol", "symbol"), "normalized", "n_stored"),
+            (self.typed.quarantine.read_last_load().select(*FEED), "normalized", "n_rejected"),
+        ]
+        return [rows.withColumns({"mode": F.lit(mode), it: F.lit(1)}) for rows, mode, it in stores]
+
 
 def record_feeds(
     configs: DataFrame,
@@ -136,19 +221,9 @@ def record_feeds(
 ) -> DataFrame:
     """Record what has landed in the input folder and return the recorder's report.
 
-    With ``every``, keep recording until the stream is stopped. Lines of the input that are no
-    frame at all are set aside in the quarantine under ``misfits``.
+    With ``every``, keep recording until the stream is stopped.
     """
-    spark, misfit_folder = configs.sparkSession, f"{output_folder}/misfits"
-    landing = read_landing(spark, input_folder, input_format, stream=True)
-    recorder, misfits = Recorder(spark, output_folder), quarantine(spark, misfit_folder)
-    recording = recorder.start(configs, capabilities, landing.frames, every)
-    try:
-        await_all(recording, for_each_load(landing.misfits, misfit_folder, misfits.append, every))
-    except StreamingQueryException as error:
-        recorder.announce("ERROR", str(error).splitlines()[0])
-        raise
-    finally:
-        recording.stop()
-        recorder.announce("INFO", "stopped")
+    recorder = Recorder(configs.sparkSession, output_folder)
+    landing = read_landing(configs.sparkSession, input_folder, input_format, stream=True)
+    recorder.run(configs, capabilities, landing, every)
     return recorder.report()

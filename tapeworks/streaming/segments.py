@@ -1,20 +1,29 @@
-"""Cutting live feeds into segments whose numbering carries on across loads and restarts."""
+"""Cutting live feeds into segments whose numbering carries on across loads and restarts.
+
+A load's messages are numbered by ``seq``, after those of earlier loads. One that lands after a
+greater ``seq`` is numbered on arrival, as a collector's buffer would. Files that land together may
+hold their frames in any order, so these streams must be read with ``whole_loads``.
+"""
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapeworks.operators.frames import text_frames
 from tapeworks.operators.segments import cut_segments
-from tapeworks.operators.subscriptions import Subscriptions
+from tapeworks.operators.subscriptions import Subscriptions, flush_threshold
 from tapeworks.scaling.lookup import Lookup
+from tapeworks.scaling.rows import union_all
 from tapeworks.scaling.running import Reach, row_count
 from tapeworks.scaling.slices import Slices
 from tapeworks.schemas import FEED
-from tapeworks.session import cached, run_together
+from tapeworks.session import run_together
+from tapeworks.sinks.captures import write_files
 from tapeworks.sinks.stores import raw_store, with_day
+from tapeworks.sources.captures import capture_manifest
+from tapeworks.storage.scratch import staged
 from tapeworks.storage.table import Table
 from tapeworks.streaming.loads import NEW_FRAMES
 
@@ -23,38 +32,48 @@ def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*FEED).agg(F.sum("n_earlier").alias("n_earlier"))
 
 
-def keep_segments(
-    frames: DataFrame, subscriptions: Subscriptions, folder: str, every: str | None = None
-) -> StreamingQuery:
-    """Append every message to the raw store, with its segment and its place in it.
+class MessageCounter:
+    """Counts each feed's messages from load to load.
 
-    A load's messages are numbered by ``seq``, after those of earlier loads. One that lands after
-    a greater ``seq`` is numbered on arrival, as a collector's buffer would. The counts live in a
-    table and not in per-key stream state, which would pass a busy feed through a single task.
+    The counts live in a table and not in per-key stream state, which would pass a busy feed
+    through a single task.
     """
-    spark = frames.sparkSession
-    store, counts = raw_store(spark, folder), Table(spark, f"{folder}/counts", merge=_add_up)
 
-    def number_and_store(messages: DataFrame, load_id: int) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._counts = Table(spark, f"{folder}/counts", merge=_add_up)
+
+    def number(self, messages: DataFrame, load_id: int) -> DataFrame:
+        """Add ``message_no`` to a load's distinct messages."""
         slices = Slices(messages, FEED, ["seq"])
         numbered = slices.scan(messages, message_no=row_count(Reach.BEFORE))
-        if counts.exists(before=load_id):
+        if self._counts.exists(before=load_id):
             numbered = (
-                Lookup(counts.read(before=load_id), FEED)
+                Lookup(self._counts.read(before=load_id), FEED)
                 .join(numbered, "left")
                 .withColumn("message_no", F.col("message_no") + F.zeroifnull("n_earlier"))
             )
-        placed = cut_segments(subscriptions.with_threshold(numbered))
-        rows = placed.select(*messages.columns, "segment_no", "segment_pos")
-        store.append(with_day(rows), load_id)
+        return numbered.select(*messages.columns, "message_no")
+
+    def count(self, messages: DataFrame, load_id: int) -> None:
+        """Note a load's messages, so that the next load is numbered after them."""
+        self._counts.append(messages.withColumn("n_earlier", F.lit(1)), load_id)
+
+
+def keep_segments(
+    frames: DataFrame, subscriptions: Subscriptions, folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Append every message to the raw store, with its segment and its place in it."""
+    spark = frames.sparkSession
+    store, counter = raw_store(spark, folder), MessageCounter(spark, folder)
+
+    def number_and_store(messages: DataFrame, load_id: int) -> None:
+        placed = cut_segments(subscriptions.with_threshold(counter.number(messages, load_id)))
+        store.append(with_day(placed.drop("threshold")), load_id)
 
     def handle(messages: DataFrame, load_id: int) -> None:
-        with cached(messages):
-            run_together(
-                messages.sparkSession,
-                partial(number_and_store, messages, load_id),
-                partial(counts.append, messages.withColumn("n_earlier", F.lit(1)), load_id),
-            )
+        with staged(messages) as load:
+            steps = (number_and_store, counter.count)
+            run_together(load.sparkSession, *[partial(step, load, load_id) for step in steps])
 
     return NEW_FRAMES.for_each_load(text_frames(frames), folder, handle, every)
 
@@ -62,3 +81,50 @@ def keep_segments(
 def current_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The messages stored by ``keep_segments``, those of unfinished segments included."""
     return raw_store(spark, folder).read()
+
+
+def _waiting(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, f"{folder}/waiting")
+
+
+def keep_capture_files(
+    messages: DataFrame, folder: str, capacity: int, trigger: float, every: str | None = None
+) -> StreamingQuery:
+    """Write a capture file for each segment in the load that fills it. The rest waits."""
+    spark, threshold = messages.sparkSession, F.lit(flush_threshold(capacity, trigger))
+    counter, waiting = MessageCounter(spark, folder), _waiting(spark, folder)
+    manifest = capture_manifest(spark, folder)
+
+    def flush(load: DataFrame, load_id: int) -> None:
+        placed = cut_segments(counter.number(load, load_id).withColumn("threshold", threshold))
+        placed = placed.select(*FEED, "seq", "recv_ts", "raw", "segment_no")
+        if waiting.exists(before=load_id):
+            placed = placed.union(waiting.read(before=load_id))
+        is_full = F.count("*").over(Window.partitionBy(*FEED, "segment_no")) == threshold
+        with staged(placed.withColumn("is_full", is_full), ["is_full"]) as segments:
+            manifest.append(write_files(segments.where("is_full"), folder), load_id)
+            waiting.supersede(segments.where("NOT is_full").drop("is_full"), load_id)
+
+    def handle(rows: DataFrame, load_id: int) -> None:
+        with staged(rows) as load:
+            steps = (flush, counter.count)
+            run_together(load.sparkSession, *[partial(step, load, load_id) for step in steps])
+
+    return NEW_FRAMES.for_each_load(messages, folder, handle, every)
+
+
+def current_capture_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A row per segment of ``keep_capture_files``. Those that still wait have no file."""
+    unfinished = (
+        _waiting(spark, folder)
+        .read()
+        .groupBy(*FEED, "segment_no")
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.lit(False).alias("is_flushed"),
+        )
+    )
+    flushed = capture_manifest(spark, folder).read().withColumn("is_flushed", F.lit(True))
+    return union_all([unfinished, flushed])

@@ -4,19 +4,25 @@ Counts and lengths are unsigned 8-byte little-endian integers.
 """
 
 import hashlib
+import posixpath
 import re
 import struct
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType
 
 _LENGTH = "<Q"
 _LENGTH_BYTES = struct.calcsize(_LENGTH)
 
+# Matches the path of anything inside a folder that ``write_segment`` made.
+SEGMENT_FOLDER = r"/feed_type=[^/]+/\d{12,}-[0-9a-f]{12}/"
+
 DECODED = pa.struct({"messages": pa.list_(pa.string()), "damage": pa.string()})
+LISTED = pa.schema({"relative_path": pa.string(), "is_folder": pa.bool_()})
+READ = pa.schema({"relative_path": pa.string(), "file_bytes": pa.binary()})
 WRITTEN = pa.schema(
     {
         "provider": pa.string(),
@@ -89,9 +95,32 @@ def write_segment(segment: pa.Table, root_uri: str) -> pa.Table:
     return pa.Table.from_pylist([description], WRITTEN)
 
 
+def list_folders(batches: Iterable[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
+    """What lies directly in each ``relative_path`` under the root, empty and hidden files too."""
+    files, root = _open_root(root_uri)
+    for batch in batches:
+        for folder in batch["relative_path"].to_pylist():
+            entries = files.get_file_info(FileSelector(f"{root}/{folder}", allow_not_found=True))
+            paths = [posixpath.join(folder, entry.base_name) for entry in entries]
+            yield pa.record_batch([paths, [not entry.is_file for entry in entries]], LISTED)
+
+
+def read_files(batches: Iterable[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
+    """Each ``relative_path`` under the root with its ``file_bytes``, one file at a time."""
+    files, root = _open_root(root_uri)
+    for batch in batches:
+        for path in batch["relative_path"].to_pylist():
+            with files.open_input_file(f"{root}/{path}") as file:
+                yield pa.record_batch([[path], [file.read()]], READ)
+
+
+def _open_root(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
+
+
 def _create_once(root_uri: str, folder: str, name: str, content: bytes) -> None:
     """Create the file unless it exists. It is written under a hidden name and then renamed."""
-    files, root = FileSystem.from_uri(re.sub(r"\As3a:", "s3:", root_uri))
+    files, root = _open_root(root_uri)
     path, draft = f"{root}/{folder}/{name}", f"{root}/{folder}/.{uuid.uuid4().hex}"
     if files.get_file_info(path).type == FileType.File:
         return

@@ -89,6 +89,22 @@ def test_written_files_import_as_the_same_messages(spark, tmp_path):
     assert_same_rows(reasons, [("truncated",), ("bad_name",)])
 
 
+@pytest.mark.parametrize("subfolder", ["", "files"])
+def test_a_folder_recorded_twice_gives_each_message_once(spark, tmp_path, subfolder):
+    folder, output = tmp_path / "captures", str(tmp_path / "imported")
+    for seqs in ([2, 3, 4, 5, 6], range(1, 10)):
+        messages = text_frames(spark_table(spark, "frames", [frame(n, str(n)) for n in seqs]))
+        write_captures(messages, str(folder), 4, 1.0)
+    (folder / "files" / "book_AAAZUD_1.bin").touch()
+    (folder / "files" / ".hidden").write_bytes(THREE_MESSAGES)
+
+    data_dir = write_tables(tmp_path, feed_configs=[config()])
+    imported = import_segments(spark, data_dir, output, str(folder / subfolder), "north")
+    assert_same_rows(imported.select("seq", "raw"), [(n, str(n)) for n in range(1, 10)])
+    reasons = quarantine(spark, output).read().select("reason")
+    assert_same_rows(reasons, [("truncated",), ("bad_name",)])
+
+
 def test_files_of_one_name_all_survive_and_a_rerun_adds_none(spark, tmp_path):
     rows = [frame(seq, str(seq), recv_ts=at(0)) for seq in range(5)]
     messages = text_frames(spark_table(spark, "frames", rows))

@@ -8,13 +8,20 @@ from tests.support.parallel import run_ahead
 from tests.support.tables import write_tables
 
 # A fleet-wide count is still there, as 0, and so are the headers of an export.
-FIXED_ROWS = {"feeds_running": 1, "export_metrics_text": 6}
+FIXED_ROWS = {"feeds_running": 1, "export_metrics_text": 11}
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, tmp_path_factory):
     data_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, []))
-    yield from run_ahead(request, lambda name: all_jobs()[name](spark, data_dir))
+
+    def run(name):
+        if name == "restore_archive":
+            all_jobs()["archive_periods"](spark, data_dir, f"{data_dir}/archive")
+            return all_jobs()[name](spark, f"{data_dir}/archive")
+        return all_jobs()[name](spark, data_dir)
+
+    yield from run_ahead(request, run)
 
 
 @pytest.mark.parametrize("name", all_jobs())

@@ -10,12 +10,29 @@ from tapeworks.operators.frames import text_frames
 from tapeworks.plans.catalog import sql_definition
 from tapeworks.plans.health.jobs import export_metrics_text
 from tapeworks.plans.recording import jobs
+from tapeworks.sinks.archive import DamagedArchiveError
+from tapeworks.sinks.history import extend_history
+from tapeworks.sinks.merged_trades import MergedTrades
 from tapeworks.sinks.stores import quarantine, raw_store
 from tapeworks.sinks.text_export import export_text
 from tapeworks.sources.tables import read_table
 from tapeworks.storage.parts import Parts
+from tapeworks.storage.table import Table
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.tables import frame, read_rows, spark_table, write_tables
+from tests.support.tables import (
+    at,
+    capability,
+    config,
+    frame,
+    read_rows,
+    spark_table,
+    stored,
+    trade_frame,
+    unreadable,
+    write_tables,
+)
+
+DAY = 86_400
 
 
 @pytest.mark.parametrize("name", ["write_segments", "export_order_frames", "store_history"])
@@ -39,8 +56,8 @@ def test_the_raw_store_is_verbatim_and_in_feed_order(spark, odd_dir, tmp_path):
     jobs.write_segments(spark, odd_dir, str(tmp_path))
     routed = sql_definition("route_subscriptions")
     expected = run_sql(f"SELECT * EXCLUDE (mode) FROM ({routed}) WHERE mode = 'raw'", odd_dir)
-    stored = raw_store(spark, str(tmp_path)).read()
-    assert_same_rows(stored.select(*expected.column_names), expected)
+    kept = raw_store(spark, str(tmp_path)).read()
+    assert_same_rows(kept.select(*expected.column_names), expected)
     for path in tmp_path.rglob("*.parquet"):
         rows = pq.ParquetFile(path).read().to_pylist()
         keys = [(row["provider"], row["symbol"], row["seq"]) for row in rows]
@@ -91,15 +108,93 @@ def test_history_grows_load_by_load_and_feeds_the_book_jobs(spark, odd_dir, tmp_
     assert_same_rows(levels, run_sql(sql_definition("stream_book_state"), odd_dir))
 
     fields = "seq, data_pos, side, level_pos, order_id, limit_price, order_qty, order_ts"
-    stored = f"SELECT {fields} FROM (SELECT *, entry.* FROM ({sql_definition('stored_orders')}))"
+    kept = f"SELECT {fields} FROM (SELECT *, entry.* FROM ({sql_definition('stored_orders')}))"
     sent = f"SELECT {fields} FROM ({sql_definition('normalize_orders')}) WHERE symbol = feed_symbol"
-    assert_same_rows(run_sql(stored, history), run_sql(sent, odd_dir))
+    assert_same_rows(run_sql(kept, history), run_sql(sent, odd_dir))
 
 
 def test_exported_metrics_are_grouped_under_their_headers(spark, odd_dir, tmp_path):
     export_metrics_text(spark, odd_dir, str(tmp_path))
     files = sorted((tmp_path / Parts(spark, str(tmp_path)).newest().name).glob("*.txt"))
-    before_any, *sections = "".join(path.read_text() for path in files).split("# TYPE ")
+    before_any, *sections = "".join(path.read_text() for path in files).split("# HELP ")
     assert before_any == "" and len(sections) == 5
-    for header, *samples in map(str.splitlines, sections):
+    for header, declaration, *samples in map(str.splitlines, sections):
+        assert declaration.startswith(f"# TYPE {header.split()[0]} ")
         assert samples and all(sample.startswith(header.split()[0]) for sample in samples)
+
+
+def daily_archive_input(folder, *seqs):
+    frames = [frame(seq, f"é{seq}") for seq in seqs]
+    configs = [config(r2_upload_schedule="daily")]
+    return write_tables(folder, frames=frames, feed_configs=configs, capabilities=[capability()])
+
+
+def first_day_files(folder):
+    return set(folder.rglob("*=2025-03-30/*.parquet"))
+
+
+def test_archiving_one_day_neither_reads_nor_rewrites_another(spark, tmp_path):
+    archive = tmp_path / "archive"
+    jobs.archive_periods(spark, daily_archive_input(tmp_path / "1", 0, 1, DAY), str(archive))
+    later = daily_archive_input(tmp_path / "2", -9 * DAY, DAY, DAY + 1)
+    before = first_day_files(archive)
+    with unreadable(before):
+        manifest = jobs.archive_periods(spark, later, str(archive))
+        expected = [(-9 * DAY, 1), (0, 2), (DAY, 2)]
+        assert_same_rows(manifest.select("first_seq", "n_messages"), expected)
+    assert first_day_files(archive) == before
+
+
+def test_the_manifest_catches_up_with_a_run_that_died_before_listing(spark, tmp_path, monkeypatch):
+    archive = str(tmp_path / "archive")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "append", lambda *_: 1 / 0)
+        jobs.archive_periods(spark, daily_archive_input(tmp_path / "1", 0), archive)
+    manifest = jobs.archive_periods(spark, daily_archive_input(tmp_path / "2", DAY), archive)
+    assert_same_rows(manifest.select("first_seq"), [(0,), (DAY,)])
+
+
+def test_overlapping_restores_give_their_union_and_a_damaged_period_is_named(spark, tmp_path):
+    archive, output = tmp_path / "archive", str(tmp_path / "restored")
+    data_dir = daily_archive_input(tmp_path, 4, 5, 5, 9, DAY, DAY + 1)
+    jobs.archive_periods(spark, data_dir, str(archive))
+    jobs.restore_archive(spark, str(archive), output, at(5), at(DAY))
+    jobs.restore_archive(spark, str(archive), output, at(9), at(DAY + 1))
+    expected = spark_table(spark, "frames", [frame(seq, f"é{seq}") for seq in (5, 9, DAY)])
+    assert_same_rows(read_table(spark, output, "frames"), expected)
+
+    (file,) = first_day_files(archive)
+    file.with_name("doubled.parquet").write_bytes(file.read_bytes())
+    jobs.restore_archive(spark, str(archive), output, at(DAY), at(2 * DAY))
+    with pytest.raises(DamagedArchiveError, match="symbol=AAA/ZUD.*period_start=2025-03-30"):
+        jobs.restore_archive(spark, str(archive), output, at(DAY - 1), at(DAY))
+
+
+def test_history_of_one_day_leaves_the_others_alone_and_keeps_rejects(spark, tmp_path):
+    history, frames = tmp_path / "history", [trade_frame(n, at(n)) for n in (0, DAY, DAY + 1)]
+    jobs.store_history(spark, write_tables(tmp_path / "1", frames=frames[:2]), str(history))
+    later = spark_table(spark, "frames", [*frames[1:], frame(DAY, "{")])
+    before = first_day_files(history)
+    with unreadable(before):
+        extend_history(text_frames(later), str(history))
+    assert first_day_files(history) == before
+    trades = read_table(spark, str(history), "trades")
+    assert_same_rows(trades.select("seq"), zip([0, DAY, DAY + 1]))
+    rejected = spark.read.parquet(f"{history}/rejected_frames.parquet")
+    assert_same_rows(rejected.select("raw", "reason"), [("{", "malformed")])
+
+
+def test_merging_one_day_neither_reads_nor_rewrites_another(spark, tmp_path):
+    def trades(*rows):
+        values = [stored(seq, seconds, price=1.0, qty=qty) for seq, seconds, qty in rows]
+        return spark_table(spark, "trades", values)
+
+    merged = MergedTrades(spark, str(tmp_path))
+    merged.merge(trades((1, 0, 1.0), (2, DAY, 1.0)), trades((3, DAY, 1.0)))
+    before = first_day_files(tmp_path)
+    with unreadable(before):
+        merged.merge(trades(), trades((2, 2 * DAY, 5.0)))
+        merged.merge(trades((2, DAY, 1.0)), trades((3, DAY, 7.0), (4, DAY, 1.0)))
+    assert first_day_files(tmp_path) == before
+    expected = [(1, 1.0, "kept"), (2, 5.0, "kept"), (3, 7.0, "updated"), (4, 1.0, "inserted")]
+    assert_same_rows(merged.read().select("seq", "qty", "action"), expected)

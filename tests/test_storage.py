@@ -1,10 +1,13 @@
 """Tables change in one step, and repeated or failed writes do no harm."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from tapeworks.session import LOAD_BYTES
+from tapeworks.storage.scratch import staged
 from tapeworks.storage.table import Table
 from tests.support.compare import assert_same_rows
 
@@ -58,10 +61,37 @@ def test_a_merging_table_folds_its_loads_into_few_parts(spark, tmp_path):
     assert_same_rows(table.read(before=15), add_up(keyed(spark, 15)))
     ranges = [(part.first, part.last) for part in table.parts.current()]
     assert ranges == [(16, 16), (8, 15), (0, 7)]
-    assert len(table.parts.obsolete()) == 14
+    assert len(table.parts.obsolete()) == 16
     assert all(Path(part.path).exists() for part in table.parts.obsolete())
 
 
+def test_a_plain_table_keeps_few_parts_over_many_loads_and_lists_them(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for load in range(100):
+        table.append(keyed(spark, load, load + 1), load)
+        assert len(list(table.parts.current())) <= 16
+    assert_same_rows(table.read(), keyed(spark, 100))
+    assert_same_rows(table.read_last_load(), [(1, 99)])
+    names = max(tmp_path.glob("_versions/*.txt")).read_text().split()
+    assert_same_rows(spark.read.parquet(*[f"{tmp_path}/{it}" for it in names]), keyed(spark, 100))
+
+
+def test_large_parts_are_not_written_again(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(LOAD_BYTES.key, "1")
+    table = Table(session, str(tmp_path))
+    for load in range(9):
+        table.append(keyed(session, load, load + 1), load)
+    assert table.parts.obsolete() == []
+
+
+def test_staged_rows_last_as_long_as_their_block(spark):
+    with staged(keyed(spark, 4), ["key"]) as rows:
+        assert_same_rows(rows.where("key = 1").select("id"), [(1,), (3,)])
+        files = [Path(urlparse(name).path) for name in rows.inputFiles()]
+    assert files and not any(path.exists() for path in files)
+
+
 def test_loads_far_apart_are_all_found(spark, tmp_path):
     table, loads = Table(spark, str(tmp_path), merge=add_up), [0, 300, 511, 512, 3000]
     for load in loads:

@@ -5,25 +5,35 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tapeworks.operators.frames import raw_feed, text_frames
 from tapeworks.operators.log_events import log_events
 from tapeworks.plans.catalog import all_jobs, jobs_of, sql_definition
 from tapeworks.schemas import FEED, TABLE_SCHEMAS
 from tapeworks.session import LOAD_BYTES
-from tapeworks.sinks.stores import quarantine
+from tapeworks.sinks.stores import quarantine, raw_store
 from tapeworks.sources.landing import land_frames
 from tapeworks.sources.log_files import read_log_files
 from tapeworks.sources.tables import read_table, stream_table
 from tapeworks.storage.table import Table
 from tapeworks.streaming import health
 from tapeworks.streaming.forwarding import forward, show_on_console
-from tapeworks.streaming.recorder import Recorder, record_feeds
+from tapeworks.streaming.recorder import Recorder, place_of, record_feeds
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.parallel import run_ahead
-from tests.support.tables import capability, config, frame, read_rows, spark_table, write_tables
+from tests.support.tables import (
+    capability,
+    config,
+    frame,
+    read_rows,
+    spark_table,
+    unreadable,
+    write_tables,
+)
 
 STREAMED_TABLES = ["frames", "log_lines", "trades", "ticks", "order_messages"]
+NUMBERING_JOBS = ["stream_segments", "stream_capture_files", "record_to_destinations"]
 
 
 def cut_into_loads(rows, count, in_seq_order=False):
@@ -46,7 +56,7 @@ def forget_that_the_load_finished(output, load_id):
 def run_in_three_loads(spark, odd_dir, tmp_path, name):
     tables = {table: read_rows(odd_dir, table) for table in TABLE_SCHEMAS}
     loads = {
-        table: cut_into_loads(tables.pop(table), 3, in_seq_order=name == "stream_segments")
+        table: cut_into_loads(tables.pop(table), 3, in_seq_order=name in NUMBERING_JOBS)
         for table in STREAMED_TABLES
     }
     data_dir, output = write_tables(tmp_path, **tables), tmp_path / "output"
@@ -64,7 +74,7 @@ def results(request, spark, odd_dir, tmp_path_factory):
     yield from run_ahead(request, lambda job: run_in_three_loads(spark, odd_dir, root / job, job))
 
 
-@pytest.mark.parametrize("name", [*jobs_of("live"), "run_feeds"])
+@pytest.mark.parametrize("name", ["record_to_destinations", "run_feeds", *jobs_of("live")])
 def test_loads_restarts_and_a_crash_do_not_change_the_result(odd_dir, results, name):
     assert_same_rows(results[name].result(), run_sql(sql_definition(name), odd_dir))
 
@@ -95,6 +105,57 @@ def test_a_backlog_comes_in_bounded_loads_and_no_file_is_too_old(spark, tmp_path
     assert all_jobs()["forward_frames"](session, data_dir, output).count() == 4
 
 
+@pytest.mark.parametrize("job", ["stream_segments", "run_feeds"])
+def test_segments_follow_seq_however_a_load_is_spread_over_files(spark, tmp_path, job):
+    session, output = spark.newSession(), tmp_path / "output"
+    session.conf.set(LOAD_BYTES.key, "1")
+    configs = [config(buffer_capacity=7, buffer_swap_trigger=1.0)]
+    data_dir = write_tables(tmp_path, feed_configs=configs, capabilities=[capability()])
+    for start in (0, 30):
+        for file in reversed(range(5)):
+            write_tables(tmp_path, frames=[frame(start + n, "a") for n in range(file, 30, 5)])
+        all_jobs()[job](session, data_dir, str(output))
+    placed = raw_store(spark, str(output)).read().select("seq", "segment_no", "segment_pos")
+    assert_same_rows(placed, [(seq, *divmod(seq, 7)) for seq in range(60)])
+
+
+def test_capture_files_are_flushed_once_and_import_as_the_flushed_messages(spark, tmp_path):
+    output, written = tmp_path / "output", {}
+    for number, seqs in enumerate([range(1, 6), range(4, 8), range(8, 15)]):
+        data_dir = write_tables(tmp_path, frames=[frame(n, str(n)) for n in seqs], feed_configs=[])
+        segments = all_jobs()["stream_capture_files"](spark, data_dir, str(output), 4, 1.0)
+        forget_that_the_load_finished(output, number)
+        for path in output.rglob("*.bin"):
+            assert written.setdefault(path, path.stat().st_mtime_ns) == path.stat().st_mtime_ns
+        assert len(written) == seqs[-1] // 4
+    expected = [(1, 4, True), (5, 4, True), (9, 4, True), (13, 2, False)]
+    assert_same_rows(segments.select("first_seq", "n_messages", "is_flushed"), expected)
+    imported = all_jobs()["import_segments"](spark, data_dir, None, str(output), "north")
+    assert_same_rows(imported.select("seq", "raw"), [(n, str(n)) for n in range(1, 13)])
+
+
+def test_each_destination_holds_its_own_feeds_and_reports_scan_no_store(spark, tmp_path):
+    locations = {"book": "../a", "ticks": "/a", "trades": ""}
+    configs = [
+        config(number, [f"{feed_type} raw"], db_location=location, log_location=location)
+        for number, (feed_type, location) in enumerate(locations.items())
+    ]
+    frames, output = [frame(1, "a", feed_type) for feed_type in locations], tmp_path / "output"
+    write_tables(tmp_path, frames=frames, feed_configs=configs, capabilities=[capability()])
+    all_jobs()["record_to_destinations"](spark, str(tmp_path), str(output))
+
+    recorder = Recorder(spark, str(output), by_destination=True)
+    for feed_type, location in locations.items():
+        place = spark.range(1).select(place_of(F.lit(location))).first()[0]
+        (store,) = output.glob(f"raw/*/*/place={place}")
+        assert_same_rows(spark.read.parquet(str(store)).select("feed_type"), [(feed_type,)])
+        events = log_events(read_log_files(spark, f"{recorder.log_folder}/place={place}"))
+        assert_same_rows(events.select("feed_type").distinct(), [(feed_type,)])
+    with unreadable((output / "raw").rglob("*.parquet")):
+        assert_same_rows(recorder.destinations().select("n_stored", "logged"), [(1, True)] * 3)
+        assert_same_rows(recorder.report().select("n_stored"), [(1,)] * 3)
+
+
 def test_a_failing_consumer_stops_the_feed_and_gets_its_load_again(spark, tmp_path):
     held = {}
 
