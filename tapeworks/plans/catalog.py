@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,8 +17,12 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def jobs_of(area: str) -> dict[str, Job]:
-    """An area's jobs: its public functions that take a session and a data folder."""
-    module = import_module(f"{__package__}.{area}.jobs")
+    """The jobs of one area."""
+    return jobs_in(import_module(f"{__package__}.{area}.jobs"))
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's jobs: its public functions that take a session and a data folder."""
     return {
         name: job
         for name, job in vars(module).items()
