@@ -22,6 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeworks.functions.logic import let
 from tapeworks.llm.arrays import SpanHashes, as_bytes, changes, offsets_of, ranges, runs
 from tapeworks.llm.bwt import MAX_SYMBOLS, repeated_starts
 from tapeworks.llm.corpus import KEY, keyed_texts, map_batches, map_column
@@ -139,17 +140,18 @@ def _rivals(variants: DataFrame, anchor_bytes: int) -> DataFrame:
 def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     """Turn pieces into texts of their own. A source is joined once, however many it yields."""
 
-    def excerpt(piece: Column) -> Column:
+    def excerpt(text: Column, piece: Column) -> Column:
         return F.struct(
             (F.col("origin") + piece["start"]).alias("origin"),
-            F.substring("text", piece["start"] + 1, piece["size"]).alias("text"),
+            F.substring(text, piece["start"] + 1, piece["size"]).alias("text"),
             piece["anchor"].alias("anchor"),
             piece["is_crowded"].alias("is_crowded"),
         )
 
     listed = F.collect_list(F.struct("start", "size", "anchor", "is_crowded")).alias("pieces")
     sources = texts.dropDuplicates(_SOURCE).join(pieces.groupBy(*_SOURCE).agg(listed), _SOURCE)
-    return sources.select(*KEY, F.inline(F.transform("pieces", excerpt)))
+    excerpts = let(F.col("text"), lambda text: F.transform("pieces", lambda it: excerpt(text, it)))
+    return sources.select(*KEY, F.inline(excerpts))
 
 
 def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeworks.functions.logic import let
 from tapeworks.llm.corpus import KEY, key_columns, utf8
 
 
@@ -18,7 +19,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         removed.alias("removed"),
-        _outside(F.col("text"), removed).alias("kept"),
+        let(F.col("text"), lambda text: _outside(text, removed)).alias("kept"),
     )
 
 
