@@ -1,22 +1,24 @@
 """The corpus operators as jobs over the tables of a data folder."""
 
-import os
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.llm import bpe
 from tapeworks.llm.decontamination import find_leaks
+from tapeworks.llm.inputs import (
+    is_held_out,
+    read_corpus_table,
+    read_documents,
+    read_vocabulary,
+    surrogate_key,
+    toxicity_model,
+)
 from tapeworks.llm.near_duplicates import Similarity, near_duplicate_groups
 from tapeworks.llm.repeated_bytes import remove_repeated_bytes
 from tapeworks.llm.repeated_sentences import remove_repeated_sentences
 from tapeworks.llm.surrogates import replace_personal_data
-from tapeworks.llm.toxicity import ToxicityModel, score_toxicity
-from tapeworks.llm.toxicity_training import fit_toxicity
+from tapeworks.llm.toxicity import score_toxicity
 from tapeworks.llm.url_filter import judge_urls
-from tapeworks.llm.vocabulary import Vocabulary
-from tapeworks.scaling.rows import across_cores
 
 # A document is toxic from this score on.
 TOXIC_FROM = 0.3
@@ -30,37 +32,6 @@ URL_RULES = (
 )
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``benchmark``, ``pages`` or ``conversations``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the documents, in enough partitions to keep all cores busy."""
-    return across_cores(read_corpus_table(spark, data_dir, "documents"))
-
-
-def read_vocabulary(path: str | None = None) -> Vocabulary:
-    """Read a tokenizer file; by default ``word_bpe_49k.json`` in the folder ``$TOKENIZER_DIR``."""
-    return Vocabulary.from_file(path or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
-
-
-def surrogate_key(spark: SparkSession) -> str:
-    """The setting ``spark.tapeworks.surrogateSecret``. The default is public: for trials only."""
-    return spark.conf.get("spark.tapeworks.surrogateSecret", "trial")
-
-
-def is_held_out() -> Column:
-    """Whether a ``doc_id`` lies in the quarter whose labels are kept back to measure the model."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-
-
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """Fit the toxicity model to the folder's labels that are not held out."""
-    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
-    return fit_toxicity(read_documents(spark, data_dir), labels)
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and give its offending spans."""
     scored = score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
@@ -68,12 +39,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "spans")
 
 
-def url_verdicts(
-    spark: SparkSession, data_dir: str, rules: Sequence[tuple[str, str, bool]] = URL_RULES
-) -> DataFrame:
-    """Allow or block the URL of every page, by the rules or by a model that learns from them."""
-    table = spark.createDataFrame(rules, "host string, path string, blocked boolean")
-    return judge_urls(read_corpus_table(spark, data_dir, "pages"), table.coalesce(1))
+def url_verdicts(spark: SparkSession, data_dir: str, rules: str | None = None) -> DataFrame:
+    """Allow or block the URL of every page, by rules or by a model that learns from them.
+
+    ``rules`` names a Parquet table with ``host``, ``path`` and ``blocked`` to use instead of the
+    default ones.
+    """
+    defaults = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    table = spark.tvf.inline(defaults).toDF("host", "path", "blocked")
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return judge_urls(pages, spark.read.parquet(rules) if rules else table)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +63,7 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 80% of their 4-word shingles, directly or through others."""
+    """Group the documents that share four fifths of their 4-word shingles, also through others."""
     return near_duplicate_groups(read_documents(spark, data_dir), Similarity(shingle_words=4))
 
 

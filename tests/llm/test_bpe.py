@@ -5,7 +5,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from tapeworks.llm import bpe, jobs
+from tapeworks.llm import bpe, inputs, jobs
 from tapeworks.llm.vocabulary import Vocabulary
 from tests.llm.support import by_id, documents, prose
 
@@ -24,7 +24,7 @@ def library() -> Tokenizer:
 
 @pytest.fixture(scope="module")
 def vocabulary() -> Vocabulary:
-    return jobs.read_vocabulary()
+    return inputs.read_vocabulary()
 
 
 def test_ids_and_decoded_texts_equal_those_of_the_tokenizers_library(spark, library, vocabulary):
@@ -42,7 +42,7 @@ def test_ids_and_decoded_texts_equal_those_of_the_tokenizers_library(spark, libr
 
 def test_the_job_gives_the_digests_of_the_library_on_the_sample(spark, sample_dir, library):
     found = by_id(jobs.token_digests(spark, sample_dir))
-    for row in jobs.read_documents(spark, sample_dir).collect():
+    for row in inputs.read_documents(spark, sample_dir).collect():
         ids = library.encode(row.text, add_special_tokens=False).ids
         texts = [" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)]
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]

@@ -1,6 +1,6 @@
 import pytest
 
-from tapeworks.llm import jobs
+from tapeworks.llm import inputs, jobs
 from tapeworks.llm.decontamination import drop_leaks, find_leaks
 from tests.llm.support import assert_untouched_extras, by_id, documents, prose, with_clashes
 
@@ -68,7 +68,7 @@ def test_either_table_may_be_empty(spark):
 
 
 def test_the_job_flags_the_documents_that_a_substring_search_finds(spark, sample_dir):
-    items = [row.text for row in jobs.read_corpus_table(spark, sample_dir, "benchmark").collect()]
-    docs = jobs.read_documents(spark, sample_dir).collect()
+    items = [row.text for row in inputs.read_corpus_table(spark, sample_dir, "benchmark").collect()]
+    docs = inputs.read_documents(spark, sample_dir).collect()
     expected = {row.doc_id for row in docs if any(item in row.text for item in items)}
     assert by_id(jobs.benchmark_leaks(spark, sample_dir).where("contaminated")).keys() == expected

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tapeworks.llm import jobs
+from tapeworks.llm import inputs, jobs
 from tapeworks.llm.minhash import shingle_sets, signatures
 from tapeworks.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm import plain
@@ -37,7 +37,7 @@ def test_groups_equal_those_of_all_pairs_also_where_spokes_link_past_the_hub(str
 
 
 def test_the_job_equals_all_pairs_on_the_sample(spark, sample_dir):
-    texts = dict(jobs.read_documents(spark, sample_dir).select("doc_id", "text").collect())
+    texts = dict(inputs.read_documents(spark, sample_dir).select("doc_id", "text").collect())
     expected = plain.near_duplicate_groups(texts, 4)
     assert found_groups(jobs.near_duplicates(spark, sample_dir)) == expected
 

@@ -1,7 +1,7 @@
 import pytest
 
 import corpus_pipeline
-from tapeworks.llm import jobs
+from tapeworks.llm import inputs
 from tapeworks.storage.scratch import stage
 from tests.llm.support import assert_untouched_extras, by_id, documents, prose
 
@@ -9,14 +9,14 @@ from tests.llm.support import assert_untouched_extras, by_id, documents, prose
 @pytest.fixture(scope="module")
 def stages(spark, sample_dir):
     """The stages, sharing one fit of the toxicity model."""
-    model = jobs.toxicity_model(spark, sample_dir)
+    model = inputs.toxicity_model(spark, sample_dir)
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(jobs, "toxicity_model", lambda *_: model)
+        patch.setattr(inputs, "toxicity_model", lambda *_: model)
         yield corpus_pipeline.STAGES
 
 
 def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, sample_dir, stages):
-    item = jobs.read_corpus_table(spark, sample_dir, "benchmark").first().text
+    item = inputs.read_corpus_table(spark, sample_dir, "benchmark").first().text
     # The insults and the address are made up for the test.
     rows = [
         (1, f"{prose(1, 30)} you stupid idiot, you worthless clown"),
@@ -47,7 +47,7 @@ def test_an_empty_table_stays_empty(spark, sample_dir, stages):
 
 def test_a_run_keeps_most_documents_and_few_toxic_ones(spark, sample_dir, stages):
     kept = corpus_pipeline.run(spark, sample_dir)
-    labels = jobs.read_corpus_table(spark, sample_dir, "labels")
+    labels = inputs.read_corpus_table(spark, sample_dir, "labels")
     before = dict(labels.groupBy("toxic").count().collect())
     after = dict(labels.join(kept, "doc_id").groupBy("toxic").count().collect())
     assert after[0] > 0.8 * before[0] and after.get(1, 0) < 0.2 * before[1]

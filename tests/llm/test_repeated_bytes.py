@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tapeworks.llm import bwt, jobs
+from tapeworks.llm import bwt, inputs, jobs
 from tapeworks.llm.arrays import as_bytes
 from tapeworks.llm.repeated_bytes import remove_repeated_bytes
 from tests.llm import plain
@@ -45,7 +45,7 @@ def test_removal_equals_a_count_of_all_windows_however_anchors_are_split(
 
 
 def test_the_job_equals_a_count_of_all_windows_on_the_sample(spark, sample_dir):
-    texts = dict(jobs.read_documents(spark, sample_dir).select("doc_id", "text").collect())
+    texts = dict(inputs.read_documents(spark, sample_dir).select("doc_id", "text").collect())
     found = by_id(jobs.repeated_bytes(spark, sample_dir))
     for doc_id, (spans, kept) in plain.without_repeated_bytes(texts, 200).items():
         size, digest = len(texts[doc_id].encode()), hashlib.sha256(kept).hexdigest()

@@ -1,6 +1,6 @@
 import random
 
-from tapeworks.llm import jobs
+from tapeworks.llm import inputs, jobs
 from tapeworks.llm.repeated_sentences import remove_repeated_sentences
 from tests.llm import plain
 from tests.llm.support import by_id, documents, prose
@@ -41,7 +41,7 @@ def test_removal_equals_one_pass_in_id_order(strained):
 
 
 def test_the_job_equals_one_pass_on_the_sample(spark, sample_dir):
-    texts = dict(jobs.read_documents(spark, sample_dir).select("doc_id", "text").collect())
+    texts = dict(inputs.read_documents(spark, sample_dir).select("doc_id", "text").collect())
     expected = plain.without_repeated_sentences(texts, 3, 20, 25)
     assert remainders(jobs.repeated_sentences(spark, sample_dir)) == expected
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tapeworks.llm import jobs
+from tapeworks.llm import inputs, jobs
 from tapeworks.llm.crf import Chain
 from tapeworks.llm.toxicity import SPANS, ToxicityModel, drop_toxic, score_toxicity
 from tapeworks.llm.toxicity_training import fit_tagger, fit_toxicity
@@ -78,7 +78,7 @@ def test_without_examples_nothing_is_toxic(spark):
 
 
 def test_the_job_is_accurate_on_held_out_labels(spark, sample_dir):
-    known = jobs.read_corpus_table(spark, sample_dir, "labels")
+    known = inputs.read_corpus_table(spark, sample_dir, "labels")
     held_out = jobs.toxicity_scores(spark, sample_dir).where("held_out").join(known, "doc_id")
     hits = F.sum(F.col("toxic") * F.col("predicted"))
     precision, recall = held_out.agg(hits / F.sum("predicted"), hits / F.sum("toxic")).first()
