@@ -9,7 +9,7 @@ other, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeworks.llm import bpe, jobs
+from tapeworks.llm import bpe, inputs, jobs
 from tapeworks.llm.decontamination import drop_leaks
 from tapeworks.llm.near_duplicates import drop_near_duplicates
 from tapeworks.llm.surrogates import with_surrogates
@@ -20,7 +20,7 @@ from tapeworks.storage.scratch import stage
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a tagger, fitted to the folder's labelled documents, rejects."""
-    return drop_toxic(across_cores(docs), jobs.toxicity_model(spark, sf_dir), jobs.TOXIC_FROM)
+    return drop_toxic(across_cores(docs), inputs.toxicity_model(spark, sf_dir), jobs.TOXIC_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,12 +30,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, even with other numbers, names or units."""
-    return drop_leaks(across_cores(docs), jobs.read_corpus_table(spark, sf_dir, "benchmark"))
+    return drop_leaks(across_cores(docs), inputs.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data, and bring ``n_chars`` up to date."""
-    safe = with_surrogates(across_cores(docs), jobs.surrogate_key(spark))
+    safe = with_surrogates(across_cores(docs), inputs.surrogate_key(spark))
     if "n_chars" not in docs.columns:
         return safe
     return safe.withColumn("n_chars", F.length("text").cast("long"))
@@ -43,7 +43,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's ``doc_id``, token ``ids``, ``n_tokens`` and ``decoded`` text."""
-    vocabulary = jobs.read_vocabulary()
+    vocabulary = inputs.read_vocabulary()
     encoded = bpe.encode(across_cores(docs), vocabulary).withColumn("tokens", F.col("ids"))
     return bpe.decode(encoded, vocabulary, readable=True).select(
         "doc_id",
@@ -64,7 +64,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each is written as Parquet and read back."""
-    docs = jobs.read_corpus_table(spark, sf_dir, "documents")
+    docs = inputs.read_corpus_table(spark, sf_dir, "documents")
     for _, function in STAGES:
         docs = stage(function(spark, docs, sf_dir))
     return docs
