@@ -125,14 +125,15 @@ class Recorder:
 
     def destinations(self) -> DataFrame:
         """Per subscription: where it is recorded, what lies there, and if its start was logged."""
-        entry = [*self._places, "entry"]
-        log = self._spark.read.schema(", ".join(f"{name} string" for name in entry[::-1]))
-        logged = log.text(self.log_folder).withColumn("entry", without_clock("entry")).distinct()
+        place = F.regexp_extract("_metadata.file_path", r"/place=([^/]+)/[^/]+\z", 1)
+        log = self._spark.read.text(self.log_folder, recursiveFileLookup=True)
+        entries = log.select(place.alias("place"), without_clock("value").alias("entry"))
+        logged = entries.groupBy(*self._places, "entry").count()
         start = without_clock(log_line(datetime.now(timezone.utc), "INFO", "started"))
         return (
             self._tallied()
             .withColumn("entry", start)
-            .join(logged.withColumn("found", F.lit(True)), entry, "left")
+            .join(logged, [*self._places, "entry"], "left")
             .select(
                 *_SUBSCRIPTION,
                 "config_id",
@@ -140,7 +141,7 @@ class Recorder:
                 "n_stored",
                 F.zeroifnull(F.col("last_segment.segment_no") + 1).alias("n_segments"),
                 F.col("last_segment.seq").alias("last_segment_seq"),
-                F.isnotnull("found").alias("logged"),
+                F.isnotnull("count").alias("logged"),
             )
         )
 
