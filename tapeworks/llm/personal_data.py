@@ -31,12 +31,15 @@ class Format(NamedTuple):
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_NO_YEARS = r"(?!(?:(?:19|20)\d\d[ -]){3})"
 _SECRET_LABEL = r"(?i:password|passwd|secret|token|api_?key)[\"']? ?[=:] ?[\"']?"
 FORMATS = {
     "email": Format(
         r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,8}"
     ),
-    "card": Format(r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}", layout=r"\D"),
+    "card": Format(
+        _NO_YEARS + r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}", layout=r"\D"
+    ),
     "national_id": Format(r"\d{3}-\d\d-\d{4}", layout=r"\D"),
     "ip_address": Format(rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     "phone": Format(

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeworks.functions.logic import let
 from tapeworks.scaling.lookup import Lookup
 from tapeworks.session import checkpoint
 
@@ -146,7 +147,7 @@ def _fold() -> Column:
 
 
 def _entropy(text: Column) -> Column:
-    """Bits per character. The one-element array makes Spark evaluate ``text`` only once."""
+    """Bits per character."""
 
     def of(value: Column) -> Column:
         shares = F.transform(
@@ -155,7 +156,7 @@ def _entropy(text: Column) -> Column:
         )
         return F.aggregate(shares, F.lit(0.0), lambda bits, share: bits - share * F.log2(share))
 
-    return F.transform(F.array(text), of)[0]
+    return let(text, of)
 
 
 def _url() -> Column:
