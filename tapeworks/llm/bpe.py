@@ -6,13 +6,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.llm.arrays import changes, lists, offsets_of, owners_of, ranges, runs
-from tapeworks.llm.corpus import map_column, utf8
+from tapeworks.llm.corpus import Kernel, map_column, utf8
 from tapeworks.llm.vocabulary import NO_MERGE, Vocabulary
 
+# Larger batches share the work on more repeated words, but need about 40 times their size.
+_BATCH_BYTES = 2**22
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Give each row its ``doc_id`` and the token ``ids`` of its whole text.
@@ -20,9 +23,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Nothing is added, cut or padded; a special token in the text gets its own id. Null, empty and
     blank texts have no ids. Rows are independent, so repeats and null ids pass through.
     """
-    kernel = partial(_encode_texts, shared=docs.sparkSession.sparkContext.broadcast(vocabulary))
-    texts = docs.select("doc_id", utf8().alias("text"))
-    return map_column(texts, kernel, "ids array<int>", batch_size=2**23)
+    return _map_texts(docs, _encoder(docs.sparkSession, vocabulary), "ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, readable: bool = False) -> DataFrame:
@@ -32,14 +33,21 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, readable: bool = False) -
     normalized text instead, with a space between words. Null and unknown ids are skipped, and a
     null list decodes like an empty one.
     """
-    spellings = vocabulary.contents() if readable else [name.encode() for name in vocabulary.tokens]
-    shared = encoded.sparkSession.sparkContext.broadcast(pa.array(spellings, pa.binary()))
-    kernel = partial(_spell, shared=shared, separator=b"" if readable else b" ")
+    decoder = _decoder(encoded.sparkSession, vocabulary, readable)
     rows = encoded.drop("decoded").withColumn("ids", F.coalesce("ids", F.array()))
-    text = F.col("decoded").cast("string")
-    return map_column(rows, kernel, "decoded binary", column="ids").withColumn(
-        "decoded", F.rtrim(F.make_valid_utf8(text)) if readable else text
-    )
+    return _as_text(map_column(rows, decoder, "decoded binary", column="ids"), readable)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, readable: bool = False) -> DataFrame:
+    """``encode``, and add what ``decode`` makes of the ids, in one Python worker instead of two."""
+    encoder = _encoder(docs.sparkSession, vocabulary)
+    decoder = _decoder(docs.sparkSession, vocabulary, readable)
+
+    def encode_and_decode(column: pa.Array) -> tuple[None, list]:
+        _, (ids,) = encoder(column)
+        return None, [ids, *decoder(ids)[1]]
+
+    return _as_text(_map_texts(docs, encode_and_decode, "ids array<int>, decoded binary"), readable)
 
 
 def merge_rounds(
@@ -71,6 +79,26 @@ def merge_rounds(
     return offsets_of(counts), symbols[np.argsort(owners, kind="stable")]
 
 
+def _map_texts(docs: DataFrame, kernel: Kernel, gives: str) -> DataFrame:
+    texts = docs.select("doc_id", utf8().alias("text"))
+    return map_column(texts, kernel, gives, batch_size=_BATCH_BYTES)
+
+
+def _encoder(spark: SparkSession, vocabulary: Vocabulary) -> Kernel:
+    return partial(_encode_texts, shared=spark.sparkContext.broadcast(vocabulary))
+
+
+def _decoder(spark: SparkSession, vocabulary: Vocabulary, readable: bool) -> Kernel:
+    spellings = vocabulary.contents() if readable else [name.encode() for name in vocabulary.tokens]
+    shared = spark.sparkContext.broadcast(pa.array(spellings, pa.binary()))
+    return partial(_spell, shared=shared, separator=b"" if readable else b" ")
+
+
+def _as_text(rows: DataFrame, readable: bool) -> DataFrame:
+    text = F.col("decoded").cast("string")
+    return rows.withColumn("decoded", F.rtrim(F.make_valid_utf8(text)) if readable else text)
+
+
 def _encode_texts(column: pa.Array, shared: Broadcast) -> tuple[None, list]:
     """No word spans white space, so each distinct chunk between spaces is encoded only once."""
     vocabulary = shared.value

@@ -11,6 +11,8 @@ with theirs. Unless an operator says otherwise:
 - Texts are processed whole. A task holds about a megabyte of text at a time, or one longer text.
 """
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -61,7 +63,19 @@ def map_batches(
     settings = rows.sparkSession.conf
     if settings.get(_ARROW_BATCH_BYTES, None) is None:
         settings.set(_ARROW_BATCH_BYTES, str(8 * 2**20))
-    return rows.mapInArrow(function, schema)
+
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run_task, schema)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back, or an idle worker would keep its peak while later stages run."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def map_column(

@@ -85,12 +85,9 @@ def repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its token count and digests of both results."""
-    vocabulary = read_vocabulary(tokenizer)
-    encoded = bpe.encode(read_documents(spark, data_dir), vocabulary).select(
+    return bpe.round_trip(read_documents(spark, data_dir), read_vocabulary(tokenizer)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        "ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = bpe.decode(encoded, vocabulary)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")

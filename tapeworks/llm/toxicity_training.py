@@ -52,7 +52,7 @@ def fit_toxicity(
         f"spans {SPANS}",
         column="offending",
     )
-    chain = fit_tagger(marked, sample_tokens)
+    chain = fit_tagger(stage(marked), sample_tokens)
     rows = tag_texts(sample, chain).select("toxic", *evidence()).toArrow()
     toxic, *columns = (column.to_numpy() for column in rows.columns)
     return ToxicityModel(chain, _fit_logistic(np.column_stack(columns), toxic))
