@@ -42,15 +42,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's ``doc_id``, token ``ids``, ``n_tokens`` and ``decoded`` text."""
-    vocabulary = inputs.read_vocabulary()
-    encoded = bpe.encode(across_cores(docs), vocabulary).withColumn("tokens", F.col("ids"))
-    return bpe.decode(encoded, vocabulary, readable=True).select(
-        "doc_id",
-        F.col("tokens").alias("ids"),
-        F.size("tokens").cast("long").alias("n_tokens"),
-        "decoded",
-    )
+    """Give each document's ``doc_id``, token ``ids``, ``decoded`` text and ``n_tokens``."""
+    tokens = bpe.round_trip(across_cores(docs), inputs.read_vocabulary(), readable=True)
+    return tokens.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
