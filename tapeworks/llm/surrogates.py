@@ -57,9 +57,16 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
 
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
-    """The same rows with all their columns, and with surrogates in ``text``."""
-    row = F.col("row").withField("text", F.col("text"))
-    return _rewritten(docs, key).select(row.alias("row")).select("row.*")
+    """The same rows with all their columns, and with surrogates in ``text``.
+
+    Where a text changes, a column ``n_chars`` gets its new length. Other rows stay as they are.
+    """
+    changed = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        changed = changed.withField("n_chars", length)
+    row = F.when(F.col("n_replaced") > 0, changed).otherwise(F.col("row"))
+    return _rewritten(docs, key).select(F.inline(F.array(row)))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
