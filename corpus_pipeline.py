@@ -35,10 +35,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data, and bring ``n_chars`` up to date."""
-    safe = with_surrogates(across_cores(docs), inputs.surrogate_key(spark))
-    if "n_chars" not in docs.columns:
-        return safe
-    return safe.withColumn("n_chars", F.length("text").cast("long"))
+    return with_surrogates(across_cores(docs), inputs.surrogate_key(spark))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
