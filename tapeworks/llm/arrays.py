@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # An odd multiplier, so that it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
@@ -153,3 +154,8 @@ def lower_case(character: str) -> int:
 def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """Group flat values into an Arrow list per row."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def joined(values: pa.Array, separator: bytes = b"") -> bytes:
+    """All binary values end to end."""
+    return pc.binary_join(lists(np.array([0, len(values)]), values), separator)[0].as_py()

@@ -9,12 +9,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeworks.llm.arrays import changes, lists, offsets_of, owners_of, ranges, runs
+from tapeworks.llm.arrays import changes, joined, lists, offsets_of, owners_of, ranges, runs
 from tapeworks.llm.corpus import Kernel, map_column, utf8
 from tapeworks.llm.vocabulary import NO_MERGE, Vocabulary
 
 # Larger batches share the work on more repeated words, but need about 40 times their size.
-_BATCH_BYTES = 2**22
+_BATCH_BYTES = 2**19
+# Stands for the rank of a pair that a merge has changed. Only those are looked up again.
+_STALE = -1
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -58,11 +60,11 @@ def merge_rounds(
     In a round every word merges its pair of lowest rank, wherever it occurs. Finished words leave
     the array, so that one long word does not drag the others through its rounds.
     """
-    owners = owners_of(offsets)
+    owners, symbols = owners_of(offsets), symbols.copy()
+    ranks = vocabulary.rank(symbols, np.roll(symbols, -1))
     finished = [(owners[:0], symbols[:0])]
     while len(symbols):
         firsts = np.flatnonzero(changes(owners))
-        ranks, merged = vocabulary.look_up(symbols, np.roll(symbols, -1))
         ranks[firsts - 1] = NO_MERGE
         lowest = np.repeat(np.minimum.reduceat(ranks, firsts), np.diff(firsts, append=len(ranks)))
         stays = lowest != NO_MERGE
@@ -71,9 +73,11 @@ def merge_rounds(
         starts, ends = runs(stays & (ranks == lowest))
         counts = (ends - starts + 1) // 2
         chosen = np.repeat(starts, counts) + 2 * ranges(0, counts)
-        symbols = symbols.copy()
-        symbols[chosen], stays[chosen + 1] = merged[chosen], False
-        owners, symbols = owners[stays], symbols[stays]
+        symbols[chosen], stays[chosen + 1] = vocabulary.merged[ranks[chosen]], False
+        ranks[chosen] = ranks[chosen - 1] = _STALE
+        owners, symbols, ranks = owners[stays], symbols[stays], ranks[stays]
+        stale = np.flatnonzero(ranks[:-1] == _STALE)
+        ranks[stale] = vocabulary.rank(symbols[stale], symbols[stale + 1])
     owners, symbols = map(np.concatenate, zip(*finished))
     counts = np.bincount(owners, minlength=len(offsets) - 1)
     return offsets_of(counts), symbols[np.argsort(owners, kind="stable")]
@@ -104,22 +108,22 @@ def _encode_texts(column: pa.Array, shared: Broadcast) -> tuple[None, list]:
     vocabulary = shared.value
     chunks = pc.ascii_split_whitespace(column.cast(pa.binary()).view(pa.string()))
     distinct = chunks.flatten().dictionary_encode()
-    spelled = distinct.dictionary.view(pa.binary()).to_pylist()
-    split = [vocabulary.words(chunk.decode(errors="replace")) for chunk in spelled]
-    words = pa.array(split, pa.list_(pa.string()))
-    distinct_words = words.flatten().dictionary_encode()
-    ids = merge_rounds(*vocabulary.symbols(distinct_words.dictionary.to_pylist()), vocabulary)
-    ids = _concatenate(*ids, distinct_words.indices, words.offsets)
-    return None, [lists(*_concatenate(*ids, distinct.indices, chunks.offsets))]
+    lines = joined(distinct.dictionary.view(pa.binary()), b"\n") + b"\n"
+    split = pa.array(vocabulary.words(lines.decode(errors="replace")), pa.string())
+    is_word = pc.not_equal(split, "\n").to_numpy(zero_copy_only=False)
+    words = split.filter(is_word).dictionary_encode()
+    ids = merge_rounds(*vocabulary.symbols(words.dictionary), vocabulary)
+    ids = _concatenate(*ids, words.indices, np.append(0, np.cumsum(is_word)[~is_word]))
+    return None, [lists(*_concatenate(*ids, distinct.indices, chunks.offsets.to_numpy()))]
 
 
 def _concatenate(
-    offsets: np.ndarray, ids: np.ndarray, picks: pa.Array, groups: pa.Array
+    offsets: np.ndarray, ids: np.ndarray, picks: pa.Array, groups: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Join the picked id lists end to end, into one list for each group of picks."""
     picks = picks.to_numpy()
     lengths = np.diff(offsets)[picks]
-    return offsets_of(lengths)[groups.to_numpy()], ids[ranges(offsets[picks], lengths)]
+    return offsets_of(lengths)[groups], ids[ranges(offsets[picks], lengths)]
 
 
 def _spell(column: pa.Array, shared: Broadcast, separator: bytes) -> tuple[None, list]:

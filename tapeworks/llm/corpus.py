@@ -32,6 +32,9 @@ KEY = ["doc_no", "text_key"]
 # From a column's values to the input row of each output row (None: one each) and the new columns.
 Kernel = Callable[[pa.Array], tuple[np.ndarray | None, Sequence]]
 
+# A kernel needs some 50 times its input in memory. At this size that still fits a CPU's cache.
+BATCH = 2**18
+
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -59,10 +62,10 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator], Iterator], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` for bulky rows. Batches hold 8 MiB, unless the session has set a size."""
+    """``mapInArrow`` for bulky rows. Batches hold 1 MiB, unless the session has set a size."""
     settings = rows.sparkSession.conf
     if settings.get(_ARROW_BATCH_BYTES, None) is None:
-        settings.set(_ARROW_BATCH_BYTES, str(8 * 2**20))
+        settings.set(_ARROW_BATCH_BYTES, str(2**20))
 
     def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
@@ -79,7 +82,7 @@ def _release_memory() -> None:
 
 
 def map_column(
-    rows: DataFrame, kernel: Kernel, gives: str, column: str = "text", batch_size: int = 2**20
+    rows: DataFrame, kernel: Kernel, gives: str, column: str = "text", batch_size: int = BATCH
 ) -> DataFrame:
     """Replace a binary or array column by the columns that a kernel derives from it.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tapeworks.llm.arrays import SpanHashes, Texts, as_code_points, offsets_of, ranges
-from tapeworks.llm.corpus import map_batches, split_batch, utf8
+from tapeworks.llm.corpus import BATCH, map_batches, split_batch, utf8
 
 _LETTERS = np.frombuffer(f"{ascii_uppercase}{ascii_lowercase}{digits}+/".encode(), np.uint8)
 # How many characters the rolling hash sees.
@@ -41,7 +41,7 @@ def fingerprint_texts(rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in split_batch(batch, sources[0], 2**20):
+            for part in split_batch(batch, sources[0], BATCH):
                 prints = [_fingerprints(part[source]) for source in sources]
                 yield pa.record_batch([*part.select(others.names).columns, *prints], schema.names)
 

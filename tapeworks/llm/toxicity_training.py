@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.llm.arrays import changes, lists, mix, offsets_of, owners_of, ranges
-from tapeworks.llm.corpus import map_batches, map_column, split_batch, utf8
+from tapeworks.llm.corpus import BATCH, map_batches, map_column, split_batch, utf8
 from tapeworks.llm.crf import Chain, fit_chain
 from tapeworks.llm.minhash import band_keys, shingle_sets, signatures
 from tapeworks.llm.toxicity import SPANS, ToxicityModel, evidence, tag_texts, tokenize
@@ -142,7 +142,7 @@ def _mark(column: pa.Array, markers: np.ndarray) -> tuple[None, list]:
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (part for batch in batches for part in split_batch(batch, "text", 2**20)):
+    for part in (part for batch in batches for part in split_batch(batch, "text", BATCH)):
         tokens, spans = tokenize(part["text"]), part["spans"]
         owners = pc.list_parent_indices(spans).to_numpy()
         origins, lengths = tokens.texts.offsets[owners], tokens.texts.lengths[owners]

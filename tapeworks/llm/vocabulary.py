@@ -5,9 +5,11 @@ import unicodedata
 from collections.abc import Mapping
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-from tapeworks.llm.arrays import offsets_of
+from tapeworks.llm.arrays import joined, offsets_of
 
 # The rank of a pair that does not merge.
 NO_MERGE = np.iinfo(np.int32).max
@@ -29,6 +31,10 @@ class Vocabulary:
     """The tokens and merges of a tokenizer that lower-cases text and drops white space.
 
     Its size is that of its file, whatever the corpus. Other kinds of tokenizer are refused.
+
+    Attributes:
+        tokens: the spelling of each id.
+        merged: the id that the merge of each rank makes.
     """
 
     def __init__(self, definition: Mapping) -> None:
@@ -44,11 +50,11 @@ class Vocabulary:
         merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]], np.int64)
         keys = merges[:, 0] << 32 | merges[:, 1]
         self._ranks = np.argsort(keys).astype(np.int32)
-        self._keys, self._merged = keys[self._ranks], merges[self._ranks, 2].astype(np.int32)
+        self._keys, self.merged = keys[self._ranks], merges[:, 2].astype(np.int32)
 
         longest_first = sorted(self._special, key=len, reverse=True)
         self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._words = regex.compile(_WORDS)
+        self._words = regex.compile(rf"\n|{_WORDS}")
 
     @classmethod
     def from_file(cls, path: str) -> "Vocabulary":
@@ -57,9 +63,7 @@ class Vocabulary:
             return cls(json.load(file))
 
     def words(self, text: str) -> list[str]:
-        """Split a text into special tokens and normalized words."""
-        if text.isascii() and text.isalpha() and not self._specials.search(text):
-            return [text.lower()]
+        """Split a text into special tokens, normalized words and line feeds."""
         words = []
         for part in self._specials.split(text):
             if part in self._special:
@@ -70,22 +74,22 @@ class Vocabulary:
                 words += self._words.findall(lowered)
         return words
 
-    def symbols(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and ids of words before any merge: one per byte, or per special token."""
-        encoded = [b"\0" if word in self._special else word.encode() for word in words]
-        offsets = offsets_of([len(word) for word in encoded])
-        data, lasts = np.frombuffer(b"".join(encoded), np.uint8), offsets[1:] - 1
-        special = np.array([self._special.get(word, -1) for word in words], np.int32)
+        places = pc.index_in(words, pa.array(list(self._special), pa.string()))
+        special = np.array([*self._special.values(), -1])[places.fill_null(-1).to_numpy()]
+        spelled = pc.if_else(places.is_valid(), "?", words)
+        offsets = offsets_of(pc.binary_length(spelled).to_numpy())
+        data, lasts = np.frombuffer(joined(spelled.view(pa.binary())), np.uint8), offsets[1:] - 1
         symbols = self._inner[data]
         symbols[lasts] = np.where(special < 0, self._final[data[lasts]], special)
         return offsets, symbols
 
-    def look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rank and the merged id of each pair, by binary search over the sorted pair keys."""
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair, by binary search over the sorted pair keys."""
         keys = left.astype(np.int64) << 32 | right
         found = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
-        ranks = np.where(self._keys[found] == keys, self._ranks[found], NO_MERGE)
-        return ranks, self._merged[found]
+        return np.where(self._keys[found] == keys, self._ranks[found], NO_MERGE)
 
     def contents(self) -> list[bytes]:
         """The bytes that each token stands for, with a space where it ends a word."""
