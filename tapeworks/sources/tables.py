@@ -11,9 +11,14 @@ from tapeworks.storage.folder import Folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema. Its files may lie in subfolders."""
+    """Read an input table with its declared schema."""
     reader = spark.read.schema(TABLE_SCHEMAS[OPTIONAL_TABLES.get(name, name)])
-    return reader.parquet(f"{data_dir}/{name}.parquet", recursiveFileLookup=True)
+    return reader.options(**_layout(spark, data_dir, name)).parquet(f"{data_dir}/{name}.parquet")
+
+
+def _layout(spark: SparkSession, data_dir: str, name: str) -> dict[str, bool]:
+    """Subfolders by day add no column, and must not hide older files that lie beside them."""
+    return {"recursiveFileLookup": Folder(spark, data_dir).has_match(f"{name}.parquet/day=*")}
 
 
 def read_with_optional(spark: SparkSession, data_dir: str, name: str) -> dict[str, DataFrame]:
@@ -52,7 +57,7 @@ def file_stream(spark: SparkSession, whole_loads: bool = False) -> DataStreamRea
     A backlog is cut by file into loads of bounded size. That loses the order of its frames, so a
     stream that numbers them asks for ``whole_loads``: all that has landed, at once.
     """
-    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader if whole_loads else reader.option("maxBytesPerTrigger", LOAD_BYTES.get(spark))
 
 
@@ -60,5 +65,5 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, whole_loads: bool = False
 ) -> DataFrame:
     """Read an input table as a stream, with its declared schema."""
-    reader = file_stream(spark, whole_loads).schema(TABLE_SCHEMAS[name])
-    return reader.parquet(table_files(spark, data_dir, name))
+    reader = file_stream(spark, whole_loads).options(**_layout(spark, data_dir, name))
+    return reader.schema(TABLE_SCHEMAS[name]).parquet(table_files(spark, data_dir, name))

@@ -30,6 +30,10 @@ class Folder:
         """Whether the folder exists, or something under the given relative name."""
         return self._files.exists(self._hadoop_path(self._root, name))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything in the folder fits a relative glob pattern."""
+        return bool(self._files.globStatus(self._hadoop_path(self._root, pattern)))
+
     def size(self, name: str) -> int:
         """The bytes of all files under the given relative name."""
         return self._files.getContentSummary(self._hadoop_path(self._root, name)).getLength()

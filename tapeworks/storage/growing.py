@@ -32,12 +32,14 @@ def add_missing(
     """Append once each row whose keys the folder lacks, and return all that it then holds.
 
     Since each run looks at what is there, it completes a run that stopped midway and doubles
-    nothing. Rows with equal keys must be copies. Only the keys of the touched partitions are read,
-    and partitions that lack nothing take no part in the shuffle of whole rows.
+    nothing. Rows with equal keys must be copies. Only keys are read, and only from the touched
+    partitions and from files outside any. Partitions that lack nothing shuffle no whole rows.
     """
     reader, missing = rows.sparkSession.read.schema(rows.schema), rows
-    if Folder(rows.sparkSession, path).exists():
+    if (folder := Folder(rows.sparkSession, path)).exists():
         held = reader.parquet(path).where(in_partitions_of(rows, partition_by))
+        if folder.has_match("*.parquet"):
+            held = held.unionByName(reader.parquet(f"{path}/*.parquet"))
         offered = rows.select(*keys, *partition_by).distinct()
         lacking = Lookup(offered.join(held, list(keys), "left_anti"), keys)
         affected = rows.where(in_partitions_of(lacking.table, partition_by))

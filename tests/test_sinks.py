@@ -184,6 +184,13 @@ def test_history_of_one_day_leaves_the_others_alone_and_keeps_rejects(spark, tmp
     assert_same_rows(rejected.select("raw", "reason"), [("{", "malformed")])
 
 
+def test_history_extends_a_table_whose_older_files_lie_in_no_day(spark, tmp_path):
+    frames = [trade_frame(seq, at(seq)) for seq in (1, 2)]
+    data_dir = write_tables(tmp_path, frames=frames, trades=[stored(1, 1, price=1.0, qty=9.0)])
+    jobs.store_history(spark, data_dir, data_dir)
+    assert_same_rows(read_table(spark, data_dir, "trades").select("seq", "qty"), [(1, 9), (2, 1)])
+
+
 def test_merging_one_day_neither_reads_nor_rewrites_another(spark, tmp_path):
     def trades(*rows):
         values = [stored(seq, seconds, price=1.0, qty=qty) for seq, seconds, qty in rows]
