@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.scaling.lookup import Lookup
-from tapeworks.session import checkpoint
+from tapeworks.session import counted_checkpoint
 
 _ENDS = ["node", "neighbour"]
 
@@ -18,9 +18,9 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``node`` and ``neighbour``; their direction does not matter.
     """
-    links = checkpoint(_downwards(links))
-    while not _are_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+    links, count = counted_checkpoint(_downwards(links))
+    while count and not _are_stars(links):
+        links, count = counted_checkpoint(_small_star(_large_star(links)))
     return links.withColumnRenamed("neighbour", "root")
 
 

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.scaling.rows import exceeds
-from tapeworks.session import BROADCAST_ROWS, SLICE_ROWS, checkpoint, shuffle_partitions
+from tapeworks.session import BROADCAST_ROWS, SLICE_ROWS, counted_checkpoint, shuffle_partitions
 
 # A stream cannot be counted ahead, so all its keys get this many salts.
 _STREAM_SALTS = 8
@@ -26,8 +25,8 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        self.table, self.keys = checkpoint(table), list(keys)
-        self._is_small = not exceeds(self.table, BROADCAST_ROWS.get(table.sparkSession))
+        self.table, count = counted_checkpoint(table)
+        self.keys, self._is_small = list(keys), count <= BROADCAST_ROWS.get(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner", spread_by: str = "seq") -> DataFrame:
         """Join the table onto ``rows``, by an inner, left, left semi or left anti join.

@@ -31,6 +31,9 @@ TILE_SYMBOLS = Setting("spark.tapeworks.tileSymbols", 512)
 # A backlog is streamed in loads of about this size, so a failure repeats a bounded amount of work.
 LOAD_BYTES = Setting("spark.tapeworks.loadBytes", 64 * 2**30)
 
+# Narrow rows are worth a reading task of their own from about this many on.
+_ROWS_PER_READER = 50_000
+
 # Spark reads these once, as it starts.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -95,6 +98,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint narrow rows and count them. Readers get them without near-empty partitions."""
+    kept = checkpoint(rows)
+    count = kept.count()
+    return kept.coalesce(count // _ROWS_PER_READER + 2), count
+
+
 def compute(rows: DataFrame) -> None:
     """Run a plan to its end for the sake of its side effects, and discard the rows."""
     rows.write.format("noop").mode("append").save()
