@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, by MinHash buckets and star-shaped candidate edges.
 
-1. Documents with equal shingle sets collapse into one node.
+1. Documents with equal shingle sets collapse into one node, named after the first of them.
 2. Each node falls into one bucket per band of its signature.
 3. A bucket's members are compared with its hub alone, so n members cost n - 1 comparisons.
 4. A star can miss a link between two of its spokes. Where the spokes of a bucket end up in
@@ -22,7 +22,7 @@ from tapeworks.llm.corpus import KEY, key_columns, keyed_rows, keyed_texts, map_
 from tapeworks.llm.minhash import band_keys, shingle_sets, signatures
 from tapeworks.scaling.components import component_roots
 from tapeworks.scaling.lookup import Lookup
-from tapeworks.session import shuffle_partitions
+from tapeworks.session import counted_checkpoint, shuffle_partitions
 from tapeworks.storage.scratch import stage
 
 # A 128-bit digest of a shingle set.
@@ -89,14 +89,16 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = stage(
         signed.where(F.col("n_shingles") > 0)
         .groupBy(*_SET)
-        .agg(F.min(itself).alias("first"), F.any_value("buckets").alias("buckets"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .agg(
+            F.min(itself).alias("node"),
+            F.count("*").alias("n_rows"),
+            F.any_value("buckets").alias("buckets"),
+        )
     )
-    placed = stage(_placed(nodes.drop("buckets"), _roots(docs, nodes, similarity)))
-    leaders = Lookup(placed.groupBy("component").agg(F.min("first").alias("leader")), ["component"])
-    by_set = Lookup(leaders.join(placed, spread_by="node").select(*_SET, "leader"), _SET)
-    rows = by_set.join(signed.drop("buckets"), "left", spread_by="doc_no")
-    return rows.withColumn("leader", F.coalesce("leader", itself))
+    placed = _placed(nodes.drop("buckets"), _roots(docs, nodes, similarity))
+    with_followers = placed.where("n_rows > 1 OR component != node").select(*_SET, "component")
+    rows = Lookup(with_followers, _SET).join(signed.drop("buckets"), "left", spread_by="doc_no")
+    return rows.withColumn("leader", F.coalesce("component", itself))
 
 
 def _sign(column: pa.Array, similarity: Similarity) -> tuple[None, list]:
@@ -116,17 +118,19 @@ def _list_shingles(column: pa.Array, width: int) -> tuple[None, list]:
 def _roots(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Map each linked ``node`` to the ``root`` of its component."""
     spokes = stage(_spokes(nodes))
-    edges = stage(spokes.select("node", "neighbour").distinct())
+    edges, _ = counted_checkpoint(spokes.select("node", "neighbour").distinct())
     ends = edges.select(F.explode(F.array("node", "neighbour")).alias("node")).distinct()
-    wanted = Lookup(nodes.join(ends, "node").select("node", "first.doc_no", "first.text_key"), KEY)
+    wanted = Lookup(ends.select("node", "node.doc_no", "node.text_key"), KEY)
     texts = wanted.join(keyed_texts(docs), spread_by="doc_no").select("node", "text")
     kernel = partial(_list_shingles, width=similarity.shingle_words)
     sets = stage(map_column(texts, kernel, "shingles array<long>").dropDuplicates(["node"]))
 
     roots = component_roots(_confirmed(edges, sets, similarity))
-    candidates = stage(_possible_links(_unsettled(_placed(spokes, roots)), sets, similarity))
-    missed = stage(_confirmed(candidates, sets, similarity))
-    return roots if missed.isEmpty() else component_roots(missed.union(roots))
+    unsettled, count = counted_checkpoint(_unsettled(_placed(spokes, roots)))
+    if not count:
+        return roots
+    candidates, _ = counted_checkpoint(_possible_links(unsettled, sets, similarity))
+    return component_roots(_confirmed(candidates, sets, similarity).union(roots))
 
 
 def _spokes(nodes: DataFrame) -> DataFrame:
@@ -139,14 +143,15 @@ def _spokes(nodes: DataFrame) -> DataFrame:
     shared = Lookup(members.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
     mates = F.sum(F.col("count") - 1).over(Window.partitionBy("node"))
     members = stage(shared.join(members, spread_by="node").withColumn("mates", mates))
-    hub = F.max_by("node", F.struct("mates", -F.col("node"))).alias("neighbour")
+    hub = F.min_by("node", F.struct(-F.col("mates"), "node")).alias("neighbour")
     spokes = Lookup(members.groupBy("bucket").agg(hub), ["bucket"]).join(members, spread_by="node")
     return spokes.where(F.col("node") != F.col("neighbour")).select("bucket", "node", "neighbour")
 
 
 def _confirmed(edges: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The edges whose full sets are similar. A hub's set goes to every task that needs it."""
-    edges = edges.withColumn("salt", F.pmod(F.hash("node"), shuffle_partitions(sets.sparkSession)))
+    salt = F.pmod(F.xxhash64("node"), shuffle_partitions(sets.sparkSession))
+    edges = edges.withColumn("salt", salt)
     theirs = sets.select(F.col("node").alias("neighbour"), F.col("shingles").alias("theirs"))
     dealt = edges.select("neighbour", "salt").distinct().join(theirs, "neighbour")
     common = F.size(F.array_intersect("shingles", "theirs"))
@@ -168,7 +173,7 @@ def _unsettled(spokes: DataFrame) -> DataFrame:
     """The spokes that share a bucket with a spoke of another component."""
     is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
     mixed = Lookup(spokes.groupBy("bucket").agg(is_mixed).where("is_mixed"), ["bucket"])
-    return stage(mixed.join(spokes, spread_by="node").select("node", "component").distinct())
+    return mixed.join(spokes, spread_by="node").select("node", "component").distinct()
 
 
 def _possible_links(nodes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -202,9 +207,8 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     If one is, the two have no more in common than that shingle and the node's more frequent ones,
     whose number is ``most_common``. Shingles that stay within one component do not count.
     """
-    postings = nodes.select(
-        "node", "component", F.size("shingles").alias("size"), "shingles"
-    ).select("node", "component", "size", F.explode("shingles").alias("shingle"))
+    sized = nodes.withColumn("size", F.size("shingles"))
+    postings = sized.select("node", "component", "size", F.explode("shingles").alias("shingle"))
     crosses = (F.min("component") != F.max("component")).alias("crosses")
     shared = postings.groupBy("shingle").agg(F.count("*").alias("uses"), crosses).where("crosses")
     frequent_first = Window.partitionBy("node").orderBy(F.desc("uses"), "shingle")
