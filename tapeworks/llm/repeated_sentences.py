@@ -4,10 +4,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.llm.arrays import SpanHashes, Texts, Words, as_bytes, mix, spaced_words
+from tapeworks.llm.arrays import SpanHashes, Texts, Words, as_bytes, changes, mix, ranges, spaced_words
 from tapeworks.llm.corpus import KEY, keyed_texts, map_column
 from tapeworks.llm.spans import cut_spans
 from tapeworks.scaling.lookup import salted_join
@@ -18,7 +19,11 @@ _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
 
 def remove_repeated_sentences(
-    docs: DataFrame, sentences: int = 3, min_words: int = 20, ample_words: int = 25
+    docs: DataFrame,
+    sentences: int = 3,
+    min_words: int = 20,
+    ample_words: int = 25,
+    passage_words: int = 51,
 ) -> DataFrame:
     """Remove every sentence that lies in a span which occurred earlier in the corpus.
 
@@ -26,6 +31,10 @@ def remove_repeated_sentences(
     ``min_words`` words, because "Yes. No. Why?" recurs by chance, and fewer once it has
     ``ample_words``, so that a passage of a few long sentences is found too.
 
+    In run-on text, ``passage_words`` words in a row may enclose no whole span. Four fifths of them
+    then serve as one, and only those words go if they recur. So a document that copies a passage of
+    that length from an earlier one always loses a span, wherever the sentences end.
+
     Sentences end at a line feed, and with a word that has ".", "!" or "?" after its last ASCII
     letter or digit. Spans are compared by a 128-bit hash of their words, ignoring white space and
     the case of A to Z. The first occurrence, by id and then position, removes nothing.
@@ -34,9 +43,11 @@ def remove_repeated_sentences(
     (maximal byte spans, each with the white space after it). A null text comes back empty. A
     repeated row is one document, so it is no repeat of itself. Null ids come last.
     """
-    if sentences < 1 or not 1 <= min_words <= ample_words:
-        raise ValueError("a span needs a sentence, and 1 <= min_words <= ample_words")
-    kernel = partial(_hash_spans, sentences=sentences, word_range=(min_words, ample_words))
+    if sentences < 1 or not 1 <= min_words <= ample_words < passage_words:
+        raise ValueError("need sentences >= 1 and 1 <= min_words <= ample_words < passage_words")
+    kernel = partial(
+        _hash_spans, sentences=sentences, word_range=(min_words, ample_words), passage=passage_words
+    )
     spans = stage(map_column(keyed_texts(docs), kernel, "start int, end int, high long, low long"))
     recurring = spans.groupBy("high").count().where(F.col("count") > 1).select("high")
     spans = stage(salted_join(spans, recurring, ["high"], "left_semi", "doc_no"))
@@ -53,22 +64,52 @@ def remove_repeated_sentences(
 
 
 def _hash_spans(
-    column: pa.Array, sentences: int, word_range: tuple[int, int]
+    column: pa.Array, sentences: int, word_range: tuple[int, int], passage: int
 ) -> tuple[np.ndarray, list]:
     texts = as_bytes(column)
     words = spaced_words(texts)
+    halves = [SpanHashes(part) for part in (words.hashes, mix(words.hashes))]
+    whole = _sentence_spans(texts, words, sentences, word_range)
+    spans = np.hstack([whole, _run_on_spans(words, halves[0], whole, passage)])
+    firsts, stops = spans[:, np.argsort(spans[0], kind="stable")]
+
+    owners, starts = texts.locate(words.starts[firsts])
+    following = np.append(words.starts, len(texts.units))[stops]
+    ends = np.minimum(following - texts.offsets[owners], texts.lengths[owners])
+    return owners, [starts, ends, *(half.between(firsts, stops).view(np.int64) for half in halves)]
+
+
+def _sentence_spans(
+    texts: Texts, words: Words, sentences: int, word_range: tuple[int, int]
+) -> np.ndarray:
+    """Two rows: the number of each span's first word, and that of the word after its last."""
     bounds = _sentence_bounds(texts, words)
     firsts = bounds[:-1]
-    owners, starts = texts.locate(words.starts[firsts])
+    owners, _ = texts.locate(words.starts[firsts])
     shortest, longest = (np.searchsorted(bounds, firsts + count) for count in word_range)
     reach = np.clip(np.arange(len(firsts)) + sentences, shortest, longest)
     fits = reach <= np.searchsorted(bounds, words.offsets[1:])[owners]
+    return np.stack([firsts[fits], bounds[reach[fits]]])
 
-    firsts, owners, starts, stops = firsts[fits], owners[fits], starts[fits], bounds[reach[fits]]
-    following = np.append(words.starts, len(texts.units))[stops]
-    ends = np.minimum(following - texts.offsets[owners], texts.lengths[owners])
-    halves = [SpanHashes(part).between(firsts, stops) for part in (words.hashes, mix(words.hashes))]
-    return owners, [starts, ends, *(half.view(np.int64) for half in halves)]
+
+def _run_on_spans(words: Words, hashes: SpanHashes, whole: np.ndarray, passage: int) -> np.ndarray:
+    """A span within every ``passage`` words that enclose none of the ``whole`` ones.
+
+    It is the one with the least hash, so all copies of a passage choose alike, and overlapping
+    passages mostly share their choice (winnowing: Schleimer, Wilkerson and Aiken, 2003). A choice
+    that overlaps an equal one just before it adds nothing, or "la la la" would give a span a word.
+    """
+    firsts, stops = whole
+    total, width = len(words.hashes), passage * 4 // 5
+    next_stop = np.repeat(np.append(stops, total), np.diff(firsts, prepend=0, append=total))
+    openings = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - passage + 1, 0))
+    bare = openings[next_stop[openings] >= openings + passage]
+    if not len(bare):
+        return whole[:, :0]
+    order = hashes.rolling(width)
+    chosen = np.unique(bare + sliding_window_view(order, passage - width + 1)[bare].argmin(axis=1))
+    chosen = chosen[changes(order[chosen]) | (np.diff(chosen, prepend=0) >= width)]
+    return np.stack([chosen, chosen + width])
 
 
 def _sentence_bounds(texts: Texts, words: Words) -> np.ndarray:

@@ -2,7 +2,11 @@
 
 import re
 from collections import Counter
-from itertools import combinations, groupby
+from itertools import accumulate, combinations, groupby
+
+import pyarrow as pa
+
+from tapeworks.llm.arrays import SpanHashes, as_bytes, spaced_words
 
 
 def shingle_set(text: str | None, width: int) -> set[tuple[bytes, ...]]:
@@ -44,26 +48,50 @@ def without_repeated_bytes(texts: dict[int, str], length: int) -> dict[int, tupl
 
 
 def without_repeated_sentences(
-    texts: dict[int, str], count: int, min_words: int, ample_words: int
+    texts: dict[int, str], count: int, min_words: int, ample_words: int, passage_words: int = 51
 ) -> dict[int, str]:
     """Each text's remainder, from one pass over the texts in id order."""
     seen, results = set(), {}
     for doc_id in sorted(texts):
         text = (texts[doc_id] or "").encode()
-        sentences, goes = _sentences(text), set()
-        for first in range(len(sentences)):
-            for stop in range(first + 1, len(sentences) + 1):
-                words = tuple(b"".join(sentences[first:stop]).lower().split())
-                if len(words) >= (min_words if stop - first >= count else ample_words):
-                    if words in seen:
-                        goes.update(range(first, stop))
-                    seen.add(words)
-                    break
-        kept = [sentence for number, sentence in enumerate(sentences) if number not in goes]
+        words, goes = text.lower().split(), set()
+        whole = _sentence_spans(text, count, min_words, ample_words)
+        for first, stop in sorted({*whole.items(), *_run_on_spans(text, whole, passage_words)}):
+            span = tuple(words[first:stop])
+            if span in seen:
+                goes.update(range(first, stop))
+            seen.add(span)
+        spaced = re.findall(rb"\S+\s*", text)
+        kept = [word for number, word in enumerate(spaced) if number not in goes]
         results[doc_id] = b"".join([re.match(rb"\s*", text)[0], *kept]).decode()
     return results
 
 
+def _sentence_spans(text: bytes, count: int, min_words: int, ample_words: int) -> dict[int, int]:
+    """Where each span stops, by the number of its first word."""
+    bounds, spans = [0, *accumulate(len(sentence.split()) for sentence in _sentences(text))], {}
+    for first, start in enumerate(bounds):
+        for stop in range(first + 1, len(bounds)):
+            if bounds[stop] - start >= (min_words if stop - first >= count else ample_words):
+                spans[start] = bounds[stop]
+                break
+    return spans
+
+
+def _run_on_spans(text: bytes, whole: dict[int, int], passage: int) -> set[tuple[int, int]]:
+    """Any order of the choices would do, so the hash that orders them is the library's."""
+    width, spans, last = passage * 4 // 5, set(), -passage
+    order = SpanHashes(spaced_words(as_bytes(pa.array([text]))).hashes).rolling(width).tolist()
+    for start in range(len(text.split()) - passage + 1):
+        end = start + passage
+        if not any(whole.get(first, end) < end for first in range(start + 1, end)):
+            first = min(range(start, end - width + 1), key=order.__getitem__)
+            if first - last >= width or order[first] != order[last]:
+                spans.add((first, first + width))
+            last = first
+    return spans
+
+
 def _sentences(text: bytes) -> list[bytes]:
     sentences = [b""]
     for word, space in re.findall(rb"(\S+)(\s*)", text):

@@ -31,6 +31,21 @@ def test_only_later_occurrences_of_a_whole_span_go(spark):
     assert (found[2].n_removed, [*map(tuple, found[2].removed)]) == (47, [(8, 55)])
 
 
+def test_a_long_passage_is_found_wherever_its_sentences_end(spark):
+    chance, firsts, copies = random.Random(2), {}, {}
+    for number in range(200):
+        stops = set(chance.sample(range(51), number % 5))
+        passage = " ".join(f"p{number}w{at}{'.' * (at in stops)}" for at in range(51))
+        for doc_id, texts in ((number, firsts), (1000 + number, copies)):
+            own = [f"d{doc_id}w{at}" for at in range(70)]
+            texts[doc_id] = " ".join([*own[: number % 71], passage, *own[number % 71 :]])
+    found = remainders(remove_repeated_sentences(documents(spark, firsts | copies)))
+    assert {doc_id: found[doc_id] for doc_id in firsts} == firsts
+    for doc_id, text in copies.items():
+        lost = set(text.split()) - set(found[doc_id].split())
+        assert len(lost) >= 20 and all(word.startswith("p") for word in lost)
+
+
 def test_removal_equals_one_pass_in_id_order(strained):
     chance = random.Random(1)
     stock = [prose(seed, seed % 9 + 1) + chance.choice([". ", "\n", "!) "]) for seed in range(12)]
@@ -40,6 +55,14 @@ def test_removal_equals_one_pass_in_id_order(strained):
     assert remainders(found) == plain.without_repeated_sentences(texts, 3, 5, 12)
 
 
+def test_run_on_texts_equal_one_pass_in_id_order(spark):
+    chance = random.Random(3)
+    stock = ["la " * 9, *(prose(seed, 9).replace(".", "") + " " for seed in range(5)), "so. "]
+    texts = {doc_id: "".join(chance.choices(stock, k=doc_id % 9)) for doc_id in range(60)}
+    found = remove_repeated_sentences(documents(spark, texts), 2, 4, 8, 15)
+    assert remainders(found) == plain.without_repeated_sentences(texts, 2, 4, 8, 15)
+
+
 def test_the_job_equals_one_pass_on_the_sample(spark, sample_dir):
     texts = dict(inputs.read_documents(spark, sample_dir).select("doc_id", "text").collect())
     expected = plain.without_repeated_sentences(texts, 3, 20, 25)
