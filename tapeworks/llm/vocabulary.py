@@ -3,11 +3,13 @@
 import json
 import unicodedata
 from collections.abc import Mapping
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from tapeworks.llm.arrays import joined, offsets_of
 
@@ -55,6 +57,8 @@ class Vocabulary:
         longest_first = sorted(self._special, key=len, reverse=True)
         self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._words = regex.compile(rf"\n|{_WORDS}")
+        self._normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self._splitter = pre_tokenizers.Split(Regex(self._words.pattern), "removed", invert=True)
 
     @classmethod
     def from_file(cls, path: str) -> "Vocabulary":
@@ -63,17 +67,30 @@ class Vocabulary:
             return cls(json.load(file))
 
     def words(self, text: str) -> list[str]:
-        """Split a text into special tokens, normalized words and line feeds."""
+        """Split a text into special tokens, normalized words and line feeds.
+
+        Python and the tokenizers library know different versions of Unicode. So a line with a
+        character that is newer than Unicode 3.2 is split by the library's tables, which is slower.
+        """
+        recent = {letter for letter in set(text) if unicodedata.ucd_3_2_0.category(letter) == "Cn"}
         words = []
         for part in self._specials.split(text):
             if part in self._special:
                 words.append(part)
-            else:
-                # Letters are lower-cased one by one, so a sigma never takes its final form.
-                lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                words += self._words.findall(lowered)
+                continue
+            lines = regex.split(r"(\n)", part) if recent else [part]
+            for is_old, run in groupby(lines, recent.isdisjoint):
+                words += (self._old_words if is_old else self._recent_words)("".join(run))
         return words
 
+    def _old_words(self, text: str) -> list[str]:
+        # Letters are lower-cased one by one, so a sigma never takes its final form.
+        return self._words.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+
+    def _recent_words(self, text: str) -> list[str]:
+        found = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(text))
+        return [word for word, _ in found]
+
     def symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and ids of words before any merge: one per byte, or per special token."""
         places = pc.index_in(words, pa.array(list(self._special), pa.string()))

@@ -40,6 +40,15 @@ def test_ids_and_decoded_texts_equal_those_of_the_tokenizers_library(spark, libr
         assert decoded[doc_id].decoded == library.decode(expected, skip_special_tokens=False)
 
 
+def test_characters_of_every_unicode_version_split_as_in_the_library(spark, library, vocabulary):
+    letters = [chr(point) for point in [*range(0, 0xD800, 7), *range(0xE000, 0x34000, 7)]]
+    chunks = [f"A{letter}\u0323b {letter}!" for letter in letters]
+    texts = {number: " ".join(chunks[number::100]) for number in range(100)}
+    found = by_id(bpe.encode(documents(spark, texts), vocabulary))
+    for doc_id, text in texts.items():
+        assert found[doc_id].ids == library.encode(text, add_special_tokens=False).ids
+
+
 def test_the_job_gives_the_digests_of_the_library_on_the_sample(spark, sample_dir, library):
     found = by_id(jobs.token_digests(spark, sample_dir))
     for row in inputs.read_documents(spark, sample_dir).collect():
