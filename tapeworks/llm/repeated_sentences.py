@@ -70,11 +70,11 @@ def _hash_spans(
     words = spaced_words(texts)
     halves = [SpanHashes(part) for part in (words.hashes, mix(words.hashes))]
     whole = _sentence_spans(texts, words, sentences, word_range)
-    spans = np.hstack([whole, _run_on_spans(words, halves[0], whole, passage)])
-    firsts, stops = spans[:, np.argsort(spans[0], kind="stable")]
+    spans = np.hstack([whole[[0, 1, 1]], _run_on_spans(words, halves, whole, passage)])
+    firsts, stops, reaches = spans[:, np.argsort(spans[0], kind="stable")]
 
     owners, starts = texts.locate(words.starts[firsts])
-    following = np.append(words.starts, len(texts.units))[stops]
+    following = np.append(words.starts, len(texts.units))[reaches]
     ends = np.minimum(following - texts.offsets[owners], texts.lengths[owners])
     return owners, [starts, ends, *(half.between(firsts, stops).view(np.int64) for half in halves)]
 
@@ -92,12 +92,17 @@ def _sentence_spans(
     return np.stack([firsts[fits], bounds[reach[fits]]])
 
 
-def _run_on_spans(words: Words, hashes: SpanHashes, whole: np.ndarray, passage: int) -> np.ndarray:
+def _run_on_spans(
+    words: Words, halves: list[SpanHashes], whole: np.ndarray, passage: int
+) -> np.ndarray:
     """A span within every ``passage`` words that enclose none of the ``whole`` ones.
 
     It is the one with the least hash, so all copies of a passage choose alike, and overlapping
-    passages mostly share their choice (winnowing: Schleimer, Wilkerson and Aiken, 2003). A choice
-    that overlaps an equal one just before it adds nothing, or "la la la" would give a span a word.
+    passages mostly share their choice (winnowing: Schleimer, Wilkerson and Aiken, 2003).
+
+    "la la la" would give a span a word. In a run of equal choices that overlap, all but the first
+    are sure to go, so the second stands for them and reaches to the end of the run. Gives the two
+    rows of ``_sentence_spans``, and a third with the word after the last that goes with each span.
     """
     firsts, stops = whole
     total, width = len(words.hashes), passage * 4 // 5
@@ -105,11 +110,13 @@ def _run_on_spans(words: Words, hashes: SpanHashes, whole: np.ndarray, passage:
     openings = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - passage + 1, 0))
     bare = openings[next_stop[openings] >= openings + passage]
     if not len(bare):
-        return whole[:, :0]
-    order = hashes.rolling(width)
+        return np.empty((3, 0), whole.dtype)
+    order = halves[0].rolling(width)
     chosen = np.unique(bare + sliding_window_view(order, passage - width + 1)[bare].argmin(axis=1))
-    chosen = chosen[changes(order[chosen]) | (np.diff(chosen, prepend=0) >= width)]
-    return np.stack([chosen, chosen + width])
+    high, low = (half.between(chosen, chosen + width) for half in halves)
+    opens_run = changes(high) | changes(low) | (np.diff(chosen, prepend=0) >= width)
+    listed = opens_run | np.roll(opens_run, 1)
+    return np.stack([chosen[listed], chosen[listed] + width, chosen[np.roll(listed, -1)] + width])
 
 
 def _sentence_bounds(texts: Texts, words: Words) -> np.ndarray:

@@ -80,15 +80,13 @@ def _sentence_spans(text: bytes, count: int, min_words: int, ample_words: int) -
 
 def _run_on_spans(text: bytes, whole: dict[int, int], passage: int) -> set[tuple[int, int]]:
     """Any order of the choices would do, so the hash that orders them is the library's."""
-    width, spans, last = passage * 4 // 5, set(), -passage
+    width, spans = passage * 4 // 5, set()
     order = SpanHashes(spaced_words(as_bytes(pa.array([text]))).hashes).rolling(width).tolist()
     for start in range(len(text.split()) - passage + 1):
         end = start + passage
         if not any(whole.get(first, end) < end for first in range(start + 1, end)):
             first = min(range(start, end - width + 1), key=order.__getitem__)
-            if first - last >= width or order[first] != order[last]:
-                spans.add((first, first + width))
-            last = first
+            spans.add((first, first + width))
     return spans
 
 

@@ -46,6 +46,19 @@ def test_a_long_passage_is_found_wherever_its_sentences_end(spark):
         assert len(lost) >= 20 and all(word.startswith("p") for word in lost)
 
 
+def test_a_copy_of_a_periodic_text_goes_to_the_end_of_its_run(spark):
+    periods, texts = (1, 2, 7, 12, 13), {}
+    for period in periods:
+        run = " ".join(f"p{period}w{at % period}" for at in range(1000))
+        texts |= {period: run, 100 + period: run, 200 + period: f"before {run} after"}
+    found = remainders(remove_repeated_sentences(documents(spark, texts)))
+    for period in periods:
+        first, copy, framed = (found[base + period].split() for base in (0, 100, 200))
+        assert len(copy) < 51 and len(framed) < 51
+        assert len(set(first)) == period and (framed[0], framed[-1]) == ("before", "after")
+    assert found == plain.without_repeated_sentences(texts, 3, 20, 25)
+
+
 def test_removal_equals_one_pass_in_id_order(strained):
     chance = random.Random(1)
     stock = [prose(seed, seed % 9 + 1) + chance.choice([". ", "\n", "!) "]) for seed in range(12)]
