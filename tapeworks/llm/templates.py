@@ -1,8 +1,9 @@
 """Windows of texts in which numbers, units and names are typed slots. These run inside tasks.
 
 "Ann walks 3 km" and "Mary Lou walks twelve miles" both read NAME walks NUMBER UNIT. A name is known
-by its capital, so a copy in other case has another template. Every text is therefore read twice:
-in view 0 names are slots, and in view 1 they are ordinary words.
+by its capital, so a copy in other case has another template. Every text is therefore read in
+several views: in view 0 names are slots, and in view 1 they are ordinary words. View 2 has no
+slots, so it covers a verbatim copy even where the others fuse "12+35*7" into a single token.
 """
 
 from collections.abc import Callable, Iterable
@@ -56,6 +57,24 @@ class _Tokens(NamedTuple):
     kinds: np.ndarray
 
 
+class _WindowHashes(SpanHashes):
+    """Hashes of the templates of windows.
+
+    A template that is mostly slots would fit any list of names or numbers, so such a window is
+    hashed by the values of its tokens.
+    """
+
+    def __init__(self, tokens: _Tokens) -> None:
+        is_slot = tokens.kinds != _WORD
+        super().__init__(np.where(is_slot, tokens.kinds, tokens.values))
+        self._literal = SpanHashes(tokens.values)
+        self._slot_lead = offsets_of(np.where(is_slot, 1, -1))
+
+    def between(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        literal, template = self._literal.between(starts, ends), super().between(starts, ends)
+        return np.where(self._slot_lead[ends] > self._slot_lead[starts], literal, template)
+
+
 def item_windows(column: pa.Array, width: int, min_width: int) -> tuple[np.ndarray, list]:
     """All windows of ``width`` tokens; of a shorter text with ``min_width`` tokens, the whole."""
 
@@ -80,19 +99,15 @@ def screened_windows(
 
 
 def _windows(column: pa.Array, choose: Callable) -> tuple[np.ndarray, list]:
-    """The source rows and ``WINDOWS`` columns of the chosen windows, in both views.
-
-    A window that is mostly slots would fit any list of names or numbers, so it is left out.
-    """
+    """The source rows and ``WINDOWS`` columns of the chosen windows, in all views."""
     texts, parts = as_code_points(column), []
     for view, tokens in enumerate(_views(texts)):
         offsets = np.searchsorted(tokens.owners, np.arange(len(column) + 1))
-        is_slot = tokens.kinds != _WORD
-        hashes = SpanHashes(np.where(is_slot, tokens.kinds, tokens.values))
+        hashes = _WindowHashes(tokens)
         firsts, widths = choose(hashes, offsets)
-        slots = np.flatnonzero(is_slot)
+        slots = np.flatnonzero(tokens.kinds != _WORD)
         low, high = np.searchsorted(slots, [firsts, firsts + widths])
-        fit = (firsts + widths <= offsets[tokens.owners[firsts] + 1]) & (2 * (high - low) <= widths)
+        fit = firsts + widths <= offsets[tokens.owners[firsts] + 1]
         firsts, widths, low, counts = firsts[fit], widths[fit], low[fit], (high - low)[fit]
         owners = tokens.owners[firsts]
         parts.append(
@@ -130,10 +145,11 @@ def _views(texts: Texts) -> list[_Tokens]:
     is_unit = (listed == _UNIT) & np.roll(is_number, 1) & ~changes(owners)
     kinds = np.select([is_number, is_unit], [_NUMBER, _UNIT], _WORD).astype(np.uint8)
     is_name = (kinds == _WORD) & (is_upper[starts] == 1) & (listed != _OPENER)
-    return [
+    slotted = [
         _fuse_slots(_Tokens(owners, starts, ends, values, view), adjoins)
         for view in (np.where(is_name, _NAME, kinds), kinds)
     ]
+    return [*slotted, _Tokens(owners, starts, ends, values, np.full_like(kinds, _WORD))]
 
 
 def _class_of(character: str) -> int:

@@ -55,6 +55,35 @@ def test_short_items_match_whole_also_at_the_end_of_a_long_text_and_ties_go_by_i
     assert [(rows[key].n_items, rows[key].item_id) for key in (6, 7)] == [(2, 2), (3, 1)]
 
 
+def test_items_of_mostly_numbers_are_covered_whole_but_fit_no_other_numbers(spark):
+    # Exam questions made up for this test.
+    items = {
+        1: "What is 12 + 35 * 7 - 4 / 2?",
+        2: "Find the mean of 12, 15, 18, 21, 24, 27, 30, 33, 36 and 39.",
+        3: "Sort 8 3 9 1 7 4 6.",
+    }
+    texts = {key: f"{prose(key, 20)} 5 {item} {prose(9, 20)}" for key, item in items.items()}
+    texts |= {
+        4: "WHAT IS 12+35*7-4/2",
+        5: "What is 11 + 34 * 6 - 3 / 1?",
+        6: "Find the mean of 1, 2, 3, 4, 5, 6, 7, 8, 9 and 10.",
+        7: "Sort 8 3 9 1 7 4 2.",
+    }
+    rows = by_id(find_leaks(documents(spark, texts), benchmark(spark, [*items.items()])))
+    assert [rows[key].item_id for key in texts] == [1, 2, 3, 1, None, None, None]
+    for key, item in items.items():
+        assert (rows[key].n_items, rows[key].coverage, rows[key].reparameterised) == (1, 1, False)
+        assert texts[key][rows[key].start : rows[key].end] == item[:-1]
+
+
+def test_other_names_around_the_same_list_of_numbers_do_not_hide_an_item(spark):
+    # An exam question made up for this test.
+    question = "{} wrote down 12, 15, 18, 21, 24, 27, 30, 33 and asked {} for the mean"
+    docs = documents(spark, {1: question.format("Cy", "Di"), 2: SHORT})
+    kept = drop_leaks(docs, benchmark(spark, [(1, question.format("Ann", "Bob"))]))
+    assert [row.doc_id for row in kept.collect()] == [2]
+
+
 def test_leaking_rows_go_and_the_others_keep_their_columns(spark):
     docs = documents(spark, [(1, ORIGINAL), (None, ORIGINAL), (2, SHORT), (2, SHORT), (3, None)])
     kept = drop_leaks(docs, benchmark(spark, [(None, ORIGINAL)]))
