@@ -3,8 +3,10 @@
 A rolling hash of the last few characters decides where chunks end, so an edit changes only the
 chunks that it touches. Each chunk gives one letter of a signature. A fingerprint reads
 ``block:fine:coarse``: a mean chunk length, the signature at that length and the one at twice it.
+Monotonous text can have very many chunks. In a long signature, ``(AB*300)`` is AB 300 times over.
 """
 
+import re
 from collections.abc import Iterator, Mapping
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tapeworks.llm.arrays import SpanHashes, Texts, as_code_points, offsets_of, ranges
+from tapeworks.llm.arrays import SpanHashes, Texts, as_code_points, offsets_of
 from tapeworks.llm.corpus import BATCH, map_batches, split_batch, utf8
 
 _LETTERS = np.frombuffer(f"{ascii_uppercase}{ascii_lowercase}{digits}+/".encode(), np.uint8)
@@ -24,8 +26,9 @@ _CONTEXT = 7
 # The block size is the least power of two at which a text has at most this many chunks on average.
 _AIM = 64
 # Monotonous text can trigger far less or far more often than that. Below the first bound the block
-# size is halved; at the second, the last letter stands for all the remaining text.
-_FEWEST, _MOST = 12, 256
+# size is halved; above the second, repeats in the signature are written once, with their count.
+_FEWEST, _LONG = 12, 256
+_REPEAT = re.compile(r"(.{1,64}?)\1{5,}")
 
 
 def fingerprint_texts(rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
@@ -55,8 +58,10 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     Signatures of the same block size score one minus their edit distance over the longer length,
     and the better score counts. Equal fingerprints score 1, and those with no block size in common
     score 0. Unrelated texts score about 0.05, because single letters agree by chance.
+
+    Signatures are compared whole, so the time grows with the product of their numbers of chunks.
     """
-    ours, theirs = F.split(left, ":"), F.split(right, ":")
+    ours, theirs = F.split(_unfolded(left), ":"), F.split(_unfolded(right), ":")
     ratio = F.try_divide(ours[0].cast("long"), theirs[0].cast("long"))
     return (
         F.when(ours == theirs, 1.0)
@@ -67,6 +72,17 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     )
 
 
+def _unfolded(fingerprint: Column | str) -> Column:
+    """A fingerprint with its repeats written out, so that each chunk has its letter."""
+
+    def write_out(part: Column) -> Column:
+        pieces = F.split(part, r"\*")
+        return F.repeat(pieces[0], F.coalesce(F.get(pieces, 1).cast("int"), F.lit(1)))
+
+    whole = F.array_join(F.transform(F.split(fingerprint, "[()]"), write_out), "")
+    return F.coalesce(F.when(F.contains(fingerprint, F.lit("(")), whole), fingerprint)
+
+
 def _score(left: Column, right: Column) -> Column:
     return 1 - F.levenshtein(left, right) / F.greatest(F.length(left), F.length(right), F.lit(1))
 
@@ -101,9 +117,14 @@ def _signatures(
     texts: Texts, hashes: SpanHashes, owners: np.ndarray, cuts: np.ndarray
 ) -> list[str]:
     counts, has_text = np.bincount(owners, minlength=len(texts.lengths)), texts.lengths > 0
-    cuts = cuts[ranges(0, counts) < _MOST - 1]
     starts = np.sort(np.concatenate([texts.offsets[:-1][has_text], cuts]))
     ends = np.sort(np.concatenate([cuts, texts.offsets[1:][has_text] - 1]))
     letters = _LETTERS[hashes.between(starts, ends) >> 58].tobytes().decode()
-    bounds = offsets_of(np.minimum(counts + has_text, _MOST)).tolist()
-    return [letters[start:end] for start, end in pairwise(bounds)]
+    bounds = offsets_of(counts + has_text).tolist()
+    return [_folded(letters[start:end]) for start, end in pairwise(bounds)]
+
+
+def _folded(signature: str) -> str:
+    if len(signature) <= _LONG:
+        return signature
+    return _REPEAT.sub(lambda run: f"({run[1]}*{len(run[0]) // len(run[1])})", signature)

@@ -1,3 +1,4 @@
+import re
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -47,6 +48,19 @@ def test_likeness_falls_with_the_edit_and_covers_the_end_of_a_long_text(spark):
     assert max(map(len, found)) < 600
 
 
+def test_every_chunk_of_a_monotonous_text_counts(spark):
+    text = "over and over again " * 2000
+    texts = dict(enumerate([text, text + "!", text[: len(text) // 2]]))
+    prints = fingerprint_texts(documents(spark, texts), {"text": "print"})
+    found = [row.print for _, row in sorted(by_id(prints).items())]
+    touched, halved = scores(spark, [(found[0], other) for other in found[1:]])
+    assert 0.99 < touched < 1 and halved == pytest.approx(0.5, abs=0.01)
+    written_out = re.sub(r"\((.+?)\*(\d+)\)", lambda run: run[1] * int(run[2]), found[0])
+    block, *signatures = written_out.split(":")
+    assert signatures == [plain_signature(text, int(block) * scale) for scale in (1, 2)]
+    assert len(found[0]) < 100 and len(signatures[0]) > 1000
+
+
 def test_only_compatible_block_sizes_are_compared(spark):
     others = ["4:abcf:zz", "8:xy:q", "2:qqqq:abzz", "16:abcd:xy", None]
     assert scores(spark, [("4:abcd:xy", other) for other in others]) == [0.75, 1, 0.5, 0, None]
