@@ -12,7 +12,7 @@ from tapeworks.scaling.rows import across_cores
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``benchmark``, ``pages`` or ``conversations``."""
+    """Read a table such as ``documents``, ``labels``, ``benchmark`` or ``embeddings``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.llm import bpe
 from tapeworks.llm.decontamination import find_leaks
+from tapeworks.llm.hard_negatives import mine_hard_negatives
 from tapeworks.llm.inputs import (
     is_held_out,
     read_corpus_table,
@@ -16,6 +17,8 @@ from tapeworks.llm.inputs import (
 from tapeworks.llm.near_duplicates import Similarity, near_duplicate_groups
 from tapeworks.llm.repeated_bytes import remove_repeated_bytes
 from tapeworks.llm.repeated_sentences import remove_repeated_sentences
+from tapeworks.llm.simhash import simhash_groups
+from tapeworks.llm.spelling import count_words, group_variants, split_words
 from tapeworks.llm.surrogates import replace_personal_data
 from tapeworks.llm.toxicity import score_toxicity
 from tapeworks.llm.url_filter import judge_urls
@@ -67,6 +70,25 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_documents(spark, data_dir), Similarity(shingle_words=4))
 
 
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose SimHashes of 4-word shingles differ in at most 4 bits."""
+    groups = simhash_groups(read_documents(spark, data_dir), shingle_words=4, max_distance=4)
+    fingerprint = F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint")
+    return groups.select("doc_id", fingerprint, "component_id", "kept")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str, min_length: int = 7) -> DataFrame:
+    """Map each recurring word to the far more frequent word that is one edit away, if any."""
+    words = split_words(read_documents(spark, data_dir), min_length)
+    return group_variants(count_words(words, min_length))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 50) -> DataFrame:
+    """Mine training triples from all embeddings, for the ids that ``anchor_every`` divides."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0)
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what each document loses when all repeated strings of 200 bytes are removed."""
     return remove_repeated_bytes(read_documents(spark, data_dir), min_length=200).select(

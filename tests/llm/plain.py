@@ -1,10 +1,14 @@
-"""Slow, obvious versions of the deduplicating operators, over a dict of texts by id."""
+"""Slow, obvious versions of the operators, over Python's own collections."""
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Collection
 from itertools import accumulate, combinations, groupby
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 
 from tapeworks.llm.arrays import SpanHashes, as_bytes, spaced_words
 
@@ -97,3 +101,72 @@ def _sentences(text: bytes) -> list[bytes]:
         if b"\n" in space or re.search(rb"[.!?][^0-9A-Za-z]*$", word):
             sentences.append(b"")
     return list(filter(None, sentences))
+
+
+def simhash(text: str | None, width: int) -> int:
+    """The unsigned fingerprint, from a vote per bit."""
+    words = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
+    starts = range(max(len(words) - width + 1, min(len(words), 1)))
+    hashes = [xxhash.xxh64_intdigest(b" ".join(words[at : at + width]), 42) for at in starts]
+    votes = np.array(hashes, np.uint64)[:, None] >> np.arange(64, dtype=np.uint64) & 1
+    return sum(1 << bit for bit, ayes in enumerate(votes.sum(axis=0)) if 2 * ayes > len(hashes))
+
+
+def hamming_groups(prints: dict[int, int], budget: int) -> dict[int, int]:
+    """Each id's least reachable id, from all pairs."""
+    groups = {doc_id: {doc_id} for doc_id in prints}
+    for left, right in combinations(prints, 2):
+        if (prints[left] ^ prints[right]).bit_count() <= budget and right not in groups[left]:
+            joined = groups[left] | groups[right]
+            groups.update(dict.fromkeys(joined, joined))
+    return {doc_id: min(group) for doc_id, group in groups.items()}
+
+
+def is_one_edit(left: str, right: str) -> bool:
+    short, long = sorted((left, right), key=len)
+    if len(short) == len(long):
+        return sum(map(str.__ne__, short, long)) == 1
+    return any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
+
+
+def near_words_by_wildcard(words: Collection[str]) -> dict[str, set[str]]:
+    """Each word's near words, from blanking and dropping each of its letters in turn."""
+    near, alike = {word: set() for word in words}, defaultdict(set)
+    for word in words:
+        for at in range(len(word)):
+            alike[word[:at], word[at + 1 :]].add(word)
+    for (before, after), group in alike.items():
+        group |= {before + after} & near.keys()
+        for word in group:
+            near[word] |= group - {word}
+    return near
+
+
+def spelling_variants(counts: dict[str, int], near: dict[str, Collection[str]]) -> list[tuple]:
+    """Each word with its form, root, count, number of near words and its form's count."""
+    best = {word: min(near[word], key=lambda it: (-counts[it], it), default=word) for word in counts}
+    forms = {word: form for word, form in best.items() if counts[form] >= 10 * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    ]
+
+
+def hard_negatives(rows: list[tuple], every: int) -> list[tuple]:
+    """The triples among usable rows of id, vector and label, from a full sort per anchor."""
+    vectors = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector, _ in rows}
+    labels, triples = {vec_id: label for vec_id, _, label in rows}, []
+    for anchor in (vec_id for vec_id in vectors if vec_id % every == 0):
+        score = {it: sum(map(int.__mul__, vectors[anchor], vectors[it])) for it in vectors}
+        ranked = sorted(vectors.keys() - {anchor}, key=lambda it: (-score[it], it))
+        for positive in [it for it in ranked if labels[it] == labels[anchor]][:5]:
+            low, high = 50 * score[positive], 95 * score[positive]
+            others = [it for it in ranked if labels[it] != labels[anchor]]
+            inside = [it for it in others if low <= 100 * score[it] <= high]
+            for rank, negative in enumerate(inside[:3], 1):
+                triples.append((anchor, positive, rank, negative, score[positive], score[negative]))
+    return triples
