@@ -30,6 +30,8 @@ BROADCAST_ROWS = Setting("spark.tapeworks.broadcastRows", 500_000)
 TILE_SYMBOLS = Setting("spark.tapeworks.tileSymbols", 512)
 # A backlog is streamed in loads of about this size, so a failure repeats a bounded amount of work.
 LOAD_BYTES = Setting("spark.tapeworks.loadBytes", 64 * 2**30)
+# Parts of stores and packs of the archive are rewritten together only while below this size.
+FILE_BYTES = Setting("spark.tapeworks.fileBytes", 2**29)
 
 # Narrow rows are worth a reading task of their own from about this many on.
 _ROWS_PER_READER = 50_000
@@ -123,9 +125,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent Spark actions side by side, and fail if any of them fails."""
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side and return their results. Fail if any fails."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]

@@ -1,13 +1,17 @@
 """The input tables of a data folder, each a Parquet file or folder called ``<name>.parquet``."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tapeworks.operators.frames import text_frames
 from tapeworks.scaling.rows import across_cores
 from tapeworks.schemas import OPTIONAL_TABLES, TABLE_SCHEMAS
-from tapeworks.session import LOAD_BYTES
+from tapeworks.session import LOAD_BYTES, checkpoint
 from tapeworks.storage.folder import Folder
+from tapeworks.storage.table import Table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +25,24 @@ def _layout(spark: SparkSession, data_dir: str, name: str) -> dict[str, bool]:
     return {"recursiveFileLookup": Folder(spark, data_dir).has_match(f"{name}.parquet/day=*")}
 
 
+@contextmanager
+def unread_rows(spark: SparkSession, data_dir: str, name: str, folder: str) -> Iterator[DataFrame]:
+    """The rows in those files of an input table that the job in ``folder`` has not yet taken in.
+
+    Files are told apart by path, size and time. They count as taken in once the block has ended
+    without an error, so the job must be able to take the same rows twice.
+    """
+    notes = Table(spark, f"{folder}/files_read/{name}")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = listing.load(f"{data_dir}/{name}.parquet").drop("content")
+    if notes.exists():
+        files = files.join(notes.read(), files.columns, "left_anti")
+    files = checkpoint(files)
+    paths = [path for (path,) in files.select("path").collect()]
+    yield spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths)
+    notes.append(files, notes.parts.next_load())
+
+
 def read_with_optional(spark: SparkSession, data_dir: str, name: str) -> dict[str, DataFrame]:
     """Read an input table, and those optional tables of its layout that the folder has."""
     folder = Folder(spark, data_dir)

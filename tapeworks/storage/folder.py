@@ -19,6 +19,10 @@ class Folder:
         """The folder's full address, which means the same to libraries other than Hadoop."""
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
+    def address(self) -> str:
+        """The folder's full path as Hadoop spells it, which holds from any working directory."""
+        return self._files.makeQualified(self._root).toString()
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The names directly inside the folder or a subfolder; none if that does not exist."""
         if not self.exists(subfolder):
@@ -48,12 +52,50 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file, which appears whole or not at all."""
-        draft = self._hadoop_path(self._root, f"_draft-{uuid.uuid4().hex}")
-        target = self._hadoop_path(self._root, name)
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._hadoop_path(self._root, draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not (self._files.mkdirs(target.getParent()) and self._files.rename(draft, target)):
-            raise OSError(f"could not create {self.path}/{name}")
+        self._rename(draft, f"{self.path}/{name}")
+
+    def settle(self, name: str, text: str) -> str:
+        """Create a small file unless it exists, and return the text that it then holds."""
+        if self.exists(name):
+            return self.read_text(name)
+        self.create_text(name, text)
+        return text
+
+    def _rename(self, name: str, path: str) -> None:
+        source, target = self._hadoop_path(self._root, name), self._hadoop_path(path)
+        if not (self._files.mkdirs(target.getParent()) and self._files.rename(source, target)):
+            raise OSError(f"could not create {path}")
+
+
+class OwnFolder(Folder):
+    """A folder whose name ends in new random letters. No other kind is ever emptied or removed.
+
+    Used in a ``with`` statement, it is removed at the end of the block.
+    """
+
+    def __init__(self, spark: SparkSession, prefix: str) -> None:
+        super().__init__(spark, f"{prefix}-{uuid.uuid4().hex[-16:]}")
+
+    def __enter__(self) -> "OwnFolder":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
+    def move(self, name: str, path: str) -> None:
+        """Move a subfolder to a new path on the same file system."""
+        self._rename(name, path)
+
+    def remove(self) -> None:
+        """Remove the folder and all that it holds."""
+        self._files.delete(self._root, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._files.deleteOnExit(self._root)

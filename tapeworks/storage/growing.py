@@ -1,5 +1,6 @@
 """Plain Parquet folders that only ever gain rows, and that any tool can read as they are."""
 
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -40,10 +41,29 @@ def add_missing(
         held = reader.parquet(path).where(in_partitions_of(rows, partition_by))
         if folder.has_match("*.parquet"):
             held = held.unionByName(reader.parquet(f"{path}/*.parquet"))
-        offered = rows.select(*keys, *partition_by).distinct()
-        lacking = Lookup(offered.join(held, list(keys), "left_anti"), keys)
-        affected = rows.where(in_partitions_of(lacking.table, partition_by))
-        missing = lacking.join(affected, "left_semi")
-    writer = parquet_writer(missing.select(*rows.columns).distinct(), partition_by, keys)
-    writer.mode("append").option("compression", "zstd").save(path)
+        missing = missing_rows(rows, held, keys, partition_by)
+    add_rows(missing.distinct(), path, partition_by, keys)
     return reader.parquet(path).select(*rows.columns)
+
+
+def missing_rows(
+    rows: DataFrame, held: DataFrame, keys: Sequence[str], partition_by: Sequence[str]
+) -> DataFrame:
+    """The rows whose keys are not held, found on the keys alone and then fetched by partition."""
+    offered = rows.select(*keys, *partition_by).distinct()
+    lacking = Lookup(offered.join(held, list(keys), "left_anti"), keys)
+    affected = rows.where(in_partitions_of(lacking.table, partition_by))
+    return lacking.join(affected, "left_semi").select(*rows.columns)
+
+
+def add_rows(
+    rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str]
+) -> None:
+    """Append rows to the folder, in few well-compressed files.
+
+    The job gets an attempt number of its own. With the usual one, Hadoop would also commit the
+    files that a killed job left waiting.
+    """
+    attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().getrandbits(31)}
+    writer = parquet_writer(rows, partition_by, sort_by).mode("append")
+    writer.options(compression="zstd", **attempt).save(path)

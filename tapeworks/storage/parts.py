@@ -2,8 +2,8 @@
 
 Each write goes to a new subfolder, a *part*, named for the range of loads that it covers. A part
 counts once its schema file exists, which is created last. A newer part hides the older ones in
-its range. Nothing is overwritten or deleted, so readers are never disturbed and a job that stops
-midway leaves the previous state in force. A folder takes one writer at a time.
+its range. Nothing is overwritten, so readers are not disturbed and a job that stops midway leaves
+the previous state in force. A folder takes one writer at a time.
 
 For other tools, the last file by name in ``_versions`` lists the parts in force, one per line.
 """
@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from tapeworks.storage.folder import Folder
+from tapeworks.storage.folder import Folder, OwnFolder
 
 _PART_NAME = re.compile(r"(?:loads|whole)-(\d+)-(\d+)-[0-9a-f]+")
 _SCHEMA_FILE = "_schema.json"
@@ -46,7 +46,7 @@ class Parts:
     """The parts within one output folder."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = Folder(spark, path)
+        self._spark, self._folder = spark, Folder(spark, path)
 
     def current(self, before: float = math.inf) -> Iterator[Part]:
         """The finished parts that together hold the loads below ``before``, newest first."""
@@ -96,19 +96,21 @@ class Parts:
 
     def replace(self, save: Save, schema: StructType) -> str:
         """Have ``save`` fill a part that hides all others, and return its path."""
-        return self._publish("whole", save, schema, 0, self.next_load())
+        return self._publish("whole", save, schema, 0, self.next_load()).path
 
-    def add(self, save: Save, schema: StructType, first: int, last: int) -> str:
-        """Have ``save`` fill a part for a range of loads, and return its path."""
+    def add(self, save: Save, schema: StructType, first: int, last: int) -> OwnFolder:
+        """Have ``save`` fill a part for a range of loads, and return its folder."""
         return self._publish("loads", save, schema, first, last)
 
-    def _publish(self, kind: str, save: Save, schema: StructType, first: int, last: int) -> str:
-        name = f"{last // _LOADS_PER_SHELF}/{kind}-{first}-{last}-{uuid.uuid4().hex[:12]}"
-        path = f"{self._folder.path}/{name}"
-        save(path)
-        self._folder.create_text(f"{name}/{_SCHEMA_FILE}", schema.json())
+    def _publish(
+        self, kind: str, save: Save, schema: StructType, first: int, last: int
+    ) -> OwnFolder:
+        name = f"{last // _LOADS_PER_SHELF}/{kind}-{first}-{last}"
+        part = OwnFolder(self._spark, f"{self._folder.path}/{name}")
+        save(part.path)
+        part.create_text(_SCHEMA_FILE, schema.json())
         self.announce()
-        return path
+        return part
 
     def _shelves(self) -> list[str]:
         return sorted(filter(str.isdecimal, self._folder.names()), key=int, reverse=True)

@@ -5,7 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeworks.session import output_folder
+from tapeworks.session import shared_folder
+from tapeworks.storage.folder import OwnFolder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -16,38 +17,29 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result is compressed, and its readers skip the columns that they do
     not need. Spark frees the shuffles behind it as soon as it is written.
     """
-    scratch = _Scratch(rows, ())
-    scratch.remove_at_exit()
-    return scratch.rows
+    folder = scratch_folder(rows.sparkSession)
+    rows = stage_in(folder, rows)
+    folder.remove_at_exit()
+    return rows
 
 
 @contextmanager
 def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """``stage`` for the length of a block. A reader of one partition skips the others."""
-    scratch = _Scratch(rows, partition_by)
-    try:
-        yield scratch.rows
-    finally:
-        scratch.remove()
-
+    with scratch_folder(rows.sparkSession) as folder:
+        yield stage_in(folder, rows, partition_by)
 
-class _Scratch:
-    """A folder of a new random name. Only such a folder, made right here, is ever removed."""
 
-    def __init__(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        spark = rows.sparkSession
-        folder = output_folder(spark, "scratch")
-        with _freeing_shuffles(spark):
-            rows.write.partitionBy(*partition_by).mode("errorifexists").parquet(folder)
-        self.rows = spark.read.schema(rows.schema).parquet(folder)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder within the shared one."""
+    return OwnFolder(spark, f"{shared_folder(spark).rstrip('/')}/scratch")
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
 
-    def remove_at_exit(self) -> None:
-        self._files.deleteOnExit(self._path)
+def stage_in(folder: OwnFolder, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``stage`` into a folder that the caller removes when it is done with the rows."""
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.partitionBy(*partition_by).mode("errorifexists").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

@@ -7,7 +7,8 @@ from itertools import accumulate, takewhile
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tapeworks.session import LOAD_BYTES
+from tapeworks.session import FILE_BYTES, LOAD_BYTES
+from tapeworks.storage.folder import OwnFolder
 from tapeworks.storage.parts import Part, Parts, Save
 
 MAX_ROWS_PER_FILE = 2_000_000
@@ -27,6 +28,12 @@ def parquet_writer(
     return writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
 
 
+def scan_parts(spark: SparkSession, parts: Sequence[Part], schema: StructType) -> DataFrame:
+    """The rows of any number of parts that have the same columns."""
+    reader = spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+    return reader.parquet(*[part.path for part in parts]).select(*schema.names)
+
+
 class Table:
     """A Parquet table in a folder of its own.
 
@@ -37,6 +44,9 @@ class Table:
         merge: reduces rows to one per key, keeping their columns. It must not matter in which
             order or grouping it is applied. A table with a merge takes each load's changes
             without rewriting what it holds, and gives the merged rows when read.
+        frugal: keep about one copy of each row on disk. This object then folds only the parts
+            that it wrote itself, and removes them at its next fold, so readers have some loads'
+            time to finish.
     """
 
     def __init__(
@@ -46,10 +56,13 @@ class Table:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        frugal: bool = False,
     ) -> None:
         self.path, self.parts = path, Parts(spark, path)
         self._spark, self._merge = spark, merge
-        self._partition_by, self._sort_by = partition_by, sort_by
+        self._partition_by, self._sort_by, self._frugal = partition_by, sort_by, frugal
+        self._own: dict[str, OwnFolder] = {}
+        self._hidden: list[OwnFolder] = []
 
     def exists(self, before: float = math.inf) -> bool:
         """Whether any load below ``before`` was written."""
@@ -80,11 +93,15 @@ class Table:
         """
         if self._has(load_id):
             return False
-        if len(folded := self._parts_to_fold(load_id)) > 1:
-            self.parts.add(*self._prepare(self._scan(folded)), folded[-1].first, folded[0].last)
-        self.parts.add(*self._prepare(rows), load_id, load_id)
+        self.adopt(*self._prepare(rows), load_id)
         return True
 
+    def adopt(self, save: Save, schema: StructType, load_id: int) -> None:
+        """Like ``append``, for files in the table's layout that ``save`` puts at a given path."""
+        if not self._has(load_id):
+            self._fold(load_id)
+            self._add(save, schema, load_id, load_id)
+
     def supersede(self, rows: DataFrame, load_id: int) -> None:
         """Like ``append``, but the load takes the place of all earlier ones."""
         if not self._has(load_id):
@@ -99,19 +116,34 @@ class Table:
         self.parts.announce()
         return True
 
+    def _add(self, save: Save, schema: StructType, first: int, last: int) -> None:
+        part = self.parts.add(save, schema, first, last)
+        if self._frugal:
+            self._own[part.path] = part
+
+    def _fold(self, load_id: int) -> None:
+        if load_id % _FOLD:
+            return
+        while self._hidden:
+            self._hidden.pop().remove()
+        if len(folded := self._parts_to_fold(load_id)) > 1:
+            self._add(*self._prepare(self._scan(folded)), folded[-1].first, folded[0].last)
+            self._hidden = [self._own.pop(part.path) for part in folded if self._frugal]
+
     def _parts_to_fold(self, load_id: int) -> list[Part]:
-        """The newest parts of the span that has just ended, up to a load's worth of bytes."""
+        """The newest parts of the span that has just ended, as long as they are small together."""
         span = 1
         while load_id and load_id % (span * _FOLD) == 0:
             span *= _FOLD
         parts = list(takewhile(lambda part: part.last >= load_id - span, self.parts.current()))
-        sizes, most = accumulate(map(self.parts.size, parts)), LOAD_BYTES.get(self._spark)
+        if self._frugal:
+            parts = list(takewhile(lambda part: part.path in self._own, parts))
+        most = (FILE_BYTES if self._frugal else LOAD_BYTES).get(self._spark)
+        sizes = accumulate(map(self.parts.size, parts))
         return [part for part, size in zip(parts, sizes) if size <= most]
 
     def _scan(self, parts: list[Part]) -> DataFrame:
-        schema = self.parts.schema(parts[0])
-        reader = self._spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
-        return reader.parquet(*[part.path for part in parts]).select(*schema.names)
+        return scan_parts(self._spark, parts, self.parts.schema(parts[0]))
 
     def _prepare(self, rows: DataFrame) -> tuple[Save, StructType]:
         """How to save the rows as a part, and the columns that it will have."""

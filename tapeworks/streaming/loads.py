@@ -4,7 +4,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +13,7 @@ from tapeworks.functions.numbers import bit_mask, bit_word
 from tapeworks.functions.times import HOUR, period_no
 from tapeworks.schemas import FEED, INSTRUMENT
 from tapeworks.session import compute, run_together
+from tapeworks.storage.folder import Folder
 from tapeworks.storage.table import Table
 
 # Takes a load's rows and its number. After a crash, the last load comes again, unchanged.
@@ -39,17 +41,45 @@ def for_each_load(
     )
 
 
+def has_unfinished_load(spark: SparkSession, folder: str) -> bool:
+    """Whether the stream of a folder stopped within a load, which it will repeat when started."""
+    progress = Folder(spark, f"{folder}/progress")
+    begun, finished = (
+        max(map(int, filter(str.isdecimal, progress.names(log))), default=-1)
+        for log in ("offsets", "commits")
+    )
+    return begun > finished
+
+
+def await_all(spark: SparkSession, streams: Sequence[StreamingQuery]) -> None:
+    """Wait for streams that belong together. If one fails, the others are stopped."""
+
+    def wait_for(stream: StreamingQuery) -> None:
+        try:
+            stream.awaitTermination()
+        except StreamingQueryException:
+            for other in streams:
+                other.stop()
+            raise
+
+    run_together(spark, *[partial(wait_for, stream) for stream in streams])
+
+
 def keep_aggregate(
-    aggregate: DataFrame, folder: str, table: Table, every: str | None = None
+    aggregate: DataFrame,
+    folder: str,
+    table: Table,
+    every: str | None = None,
+    output_mode: str = "update",
 ) -> StreamingQuery:
-    """Add to a merging table the rows of a streaming aggregation that each load changes."""
+    """Add to a table the rows of a streaming aggregation that each load changes, or finishes."""
 
     def store(changed: DataFrame, load_id: int) -> None:
         if not table.append(changed, load_id):
             # Spark saves the aggregation's state only if the load is computed to its end.
             compute(changed)
 
-    return for_each_load(aggregate, folder, store, every, output_mode="update")
+    return for_each_load(aggregate, folder, store, every, output_mode)
 
 
 def within_hours_of(history: DataFrame, load: DataFrame, time: str) -> DataFrame:
@@ -88,19 +118,29 @@ class Ledger:
         """Wrap a handler so that it gets each row once. The ledger is kept under ``folder``."""
 
         def handle_unseen(rows: DataFrame, load_id: int) -> None:
-            seen = Table(rows.sparkSession, f"{folder}/seen", merge=self._merge)
-            unseen = rows.distinct()
-            if seen.exists(before=load_id):
-                words = within_hours_of(seen.read(before=load_id), rows, self.time)
-                unseen = self._without(unseen, words)
             run_together(
                 rows.sparkSession,
-                partial(handle, unseen, load_id),
-                partial(seen.append, self._marked(rows), load_id),
+                partial(handle, self.unseen(rows, folder, load_id), load_id),
+                partial(self.note, rows, folder, load_id),
             )
 
         return handle_unseen
 
+    def unseen(self, rows: DataFrame, folder: str, load_id: int) -> DataFrame:
+        """The distinct rows of a load that were not noted for an earlier one."""
+        seen = self._table(rows.sparkSession, folder)
+        if not seen.exists(before=load_id):
+            return rows.distinct()
+        words = within_hours_of(seen.read(before=load_id), rows, self.time)
+        return self._without(rows.distinct(), words)
+
+    def note(self, rows: DataFrame, folder: str, load_id: int) -> None:
+        """Remember the rows of a load."""
+        self._table(rows.sparkSession, folder).append(self._marked(rows), load_id)
+
+    def _table(self, spark: SparkSession, folder: str) -> Table:
+        return Table(spark, f"{folder}/seen", merge=self._merge)
+
     def _marked(self, rows: DataFrame) -> DataFrame:
         hour, word, bits = period_no(self.time, HOUR), bit_word(self.number), bit_mask(self.number)
         return rows.withColumns({"_hour": hour, "_word": word, "_bits": bits})

@@ -124,3 +124,9 @@ def unreadable(files: Iterable[Path]) -> Iterator[None]:
     yield
     for path, content in contents.items():
         path.write_bytes(content)
+
+
+def forget_that_the_load_finished(output: Path, load_id: int) -> None:
+    """Leave the folder as if the job had died after its writes, before noting its progress."""
+    for path in (output / "progress" / "commits").glob(f"*{load_id}*"):
+        path.unlink()

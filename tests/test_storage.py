@@ -76,6 +76,16 @@ def test_a_plain_table_keeps_few_parts_over_many_loads_and_lists_them(spark, tmp
     assert_same_rows(spark.read.parquet(*[f"{tmp_path}/{it}" for it in names]), keyed(spark, 100))
 
 
+def test_a_frugal_table_frees_what_it_folds_and_spares_the_parts_of_other_runs(spark, tmp_path):
+    Table(spark, str(tmp_path), frugal=True).append(keyed(spark, 1), 0)
+    table = Table(spark, str(tmp_path), frugal=True)
+    for load in range(1, 26):
+        table.append(keyed(spark, load, load + 1), load)
+    assert_same_rows(table.read(), keyed(spark, 26))
+    assert [part.first for part in table.parts.current()] == [25, 24, 16, 8, 1, 0]
+    assert sorted(part.first for part in table.parts.obsolete()) == list(range(16, 24))
+
+
 def test_large_parts_are_not_written_again(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(LOAD_BYTES.key, "1")
