@@ -16,10 +16,10 @@ CANDLE_KEY = [*INSTRUMENT, "minute_start"]
 CANDLE_VALUES = ["open_price", "high", "low", "close_price", "volume"]
 
 
-def good_trades(trades: DataFrame) -> DataFrame:
-    """The trades with a time and a finite, positive price and quantity."""
+def good_trades(trades: DataFrame, *more: ColumnOrName) -> DataFrame:
+    """The trades with a time and a finite, positive price and quantity, and ``more`` columns."""
     usable = F.isnotnull("ts") & is_positive("price") & is_positive("qty")
-    return trades.where(usable).select(*MESSAGE_ROW, "ts", "price", "qty")
+    return trades.where(usable).select(*MESSAGE_ROW, "ts", "price", "qty", *more)
 
 
 def good_quotes(ticks: DataFrame, *columns: ColumnOrName) -> DataFrame:

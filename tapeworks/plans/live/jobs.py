@@ -3,8 +3,11 @@
 Run again with the same ``output_dir``, a job resumes and reads only the files that are new.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeworks.functions.times import MINUTE
 from tapeworks.operators.frames import raw_feed, text_frames
 from tapeworks.operators.subscriptions import DEFAULT_CAPACITY, DEFAULT_TRIGGER
 from tapeworks.schemas import FEED
@@ -13,6 +16,7 @@ from tapeworks.sources.configs import read_subscriptions
 from tapeworks.sources.tables import read_table, stream_table
 from tapeworks.storage.table import Table
 from tapeworks.streaming import books, health, markets, segments, trade_checks
+from tapeworks.streaming.closed_candles import CandlePublisher
 from tapeworks.streaming.forwarding import forward
 
 
@@ -125,6 +129,25 @@ def stream_candles(spark: SparkSession, data_dir: str, output_dir: str | None =
     return markets.current_trade_candles(spark, folder)
 
 
+def publish_closed_candles(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tolerance: timedelta = MINUTE,
+    grace: timedelta = 2 * MINUTE,
+    every: str | None = None,
+) -> DataFrame:
+    """Publish each one-minute candle once, when it closes, and count the trades out of time.
+
+    A trade more than ``tolerance`` from its receipt is set aside. A minute closes when a timely
+    trade lies ``grace`` past its end.
+    """
+    folder = output_folder(spark, "closed-candles", output_dir)
+    publisher = CandlePublisher(spark, folder, tolerance, grace)
+    publisher.run(stream_table(spark, data_dir, "frames", whole_loads=True), every)
+    return publisher.report()
+
+
 def upsert_candles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one current candle per minute as the providers' revisions land."""
     folder = output_folder(spark, "provider-candles", output_dir)

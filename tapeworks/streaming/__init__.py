@@ -1,9 +1,9 @@
 """Jobs that keep tables current as data lands.
 
-Each comes as a pair: ``keep_...`` starts a stream that owns an output folder, and ``current_...``
+Most come as a pair: ``keep_...`` starts a stream that owns an output folder, and ``current_...``
 reads that folder, from any session and at any time. A stream works off what has landed and ends,
 or with ``every="30 seconds"`` keeps running. Started again on the same folder, it resumes.
 
-Batches land more than a day late, and some event times lie in 1970, so there are no watermarks and
-nothing is dropped for lateness.
+Batches land more than a day late, and some event times lie in 1970, so nothing is dropped for
+lateness. Only ``closed_candles``, whose consumers cannot take revisions, has a watermark.
 """
