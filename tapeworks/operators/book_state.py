@@ -13,56 +13,59 @@ from pyspark.sql import functions as F
 from tapeworks.operators.entries import explode_sides, is_snapshot, is_usable_level, is_usable_order
 from tapeworks.scaling.lookup import Lookup
 from tapeworks.scaling.rows import union_all
-from tapeworks.schemas import ARRIVAL_ORDER, INSTRUMENT, MESSAGE_ROW
-
-
-def _since_last(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The rows from each book's last snapshot on; all of them if it has none."""
-    position = F.struct(*ARRIVAL_ORDER)
-    last = Lookup(snapshots.groupBy(*INSTRUMENT).agg(F.max(position).alias("_reset")), INSTRUMENT)
-    is_current = F.col("_reset").isNull() | (position >= F.col("_reset"))
-    return last.join(rows, "left").where(is_current).select(*rows.columns)
+from tapeworks.schemas import ARRIVAL_ORDER, INSTRUMENT
 
 
 @dataclass(frozen=True)
 class BookKind:
-    """Level 2 or level 3: what identifies a resting item and what an entry says about it."""
+    """Level 2 or level 3: what identifies a resting item and what an entry says about it.
+
+    ``book`` names the columns that tell one book from another.
+    """
 
     identity: Sequence[str]
     details: Sequence[str]
     quantity: str
     is_usable: Callable[[Column], Column]
+    book: Sequence[str] = tuple(INSTRUMENT)
 
     def resting(self, messages: DataFrame) -> DataFrame:
         """What rests after all the messages, with the ``last_seq`` that set it."""
-        current = _since_last(messages, messages.where(is_snapshot()))
+        current = self._since_last(messages, messages.where(is_snapshot()))
         return self.still_resting(self._last_per_item(self._entries(current)))
 
-    def changes(self, messages: DataFrame) -> DataFrame:
+    def changes(self, messages: DataFrame, *carried: str) -> DataFrame:
         """A row per entry, and a row with a null identity per snapshot."""
-        snapshots = messages.where(is_snapshot()).select(*MESSAGE_ROW)
-        return union_all([self._entries(messages), snapshots])
+        snapshots = messages.where(is_snapshot()).select(*self.book, *ARRIVAL_ORDER, *carried)
+        return union_all([self._entries(messages, *carried), snapshots])
 
     def merge_changes(self, changes: DataFrame) -> DataFrame:
         """Keep each book's last snapshot, and each item's last entry since.
 
         Removals are kept too, so that an older entry that turns up later cannot revive the item.
         """
-        return self._last_per_item(_since_last(changes, changes.where(F.isnull("entry_no"))))
+        return self._last_per_item(self._since_last(changes, changes.where(F.isnull("entry_no"))))
 
     def still_resting(self, changes: DataFrame) -> DataFrame:
         """What rests after merged changes, with the ``last_seq`` that set it."""
         return changes.where(F.col(self.quantity) > 0).select(
-            *INSTRUMENT, *self.identity, *self.details, F.col("seq").alias("last_seq")
+            *self.book, *self.identity, *self.details, F.col("seq").alias("last_seq")
         )
 
-    def _entries(self, messages: DataFrame) -> DataFrame:
+    def _since_last(self, rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+        """The rows from each book's last snapshot on; all of them if it has none."""
+        position = F.struct(*ARRIVAL_ORDER)
+        last = Lookup(snapshots.groupBy(*self.book).agg(F.max(position).alias("_reset")), self.book)
+        is_current = F.col("_reset").isNull() | (position >= F.col("_reset"))
+        return last.join(rows, "left").where(is_current).select(*rows.columns)
+
+    def _entries(self, messages: DataFrame, *carried: str) -> DataFrame:
         entries = explode_sides(messages).where(self.is_usable(F.col("entry")))
-        return entries.select(*MESSAGE_ROW, "entry_no", "side", "entry.*")
+        return entries.select(*self.book, *ARRIVAL_ORDER, "entry_no", "side", "entry.*", *carried)
 
     def _last_per_item(self, entries: DataFrame) -> DataFrame:
         last = F.max(F.struct(*ARRIVAL_ORDER, "entry_no", *self.details))
-        keys = [*INSTRUMENT, *self.identity]
+        keys = [*self.book, *self.identity]
         return entries.groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*")
 
 

@@ -31,6 +31,12 @@ class Recipe:
     qty_decimals: int = 8
 
 
+def computed_checksums(messages: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+    """A row per level 2 message, or level 3 one ``as_placements``, with the ``computed`` checksum."""
+    measure = partial(checksum, scales=(10.0**recipe.price_decimals, 10.0**recipe.qty_decimals))
+    return replay_books(messages, measure, _COMPUTED, recipe.depth)
+
+
 def verify_level_checksums(messages: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """A row per level 2 message with its ``checksum``, the ``computed`` one, and a ``status``.
 
@@ -38,8 +44,7 @@ def verify_level_checksums(messages: DataFrame, recipe: Recipe = Recipe()) -> Da
     then a difference is ``unconfirmed``: the book may lack its first snapshot, or the provider may
     use another recipe, and neither says that a message was lost.
     """
-    measure = partial(checksum, scales=(10.0**recipe.price_decimals, 10.0**recipe.qty_decimals))
-    computed = checkpoint(replay_books(messages, measure, _COMPUTED, recipe.depth))
+    computed = checkpoint(computed_checksums(messages, recipe))
     position, matches = F.struct(*ARRIVAL_ORDER), F.col("checksum") == F.col("computed")
     anchors = computed.where(matches).groupBy(*INSTRUMENT).agg(F.min(position).alias("anchor"))
     status = (

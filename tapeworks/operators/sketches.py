@@ -3,10 +3,10 @@
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeworks.functions.numbers import is_finite
+from tapeworks.functions.numbers import bit_mask, bit_word, is_finite
 from tapeworks.functions.times import utc_day
 from tapeworks.operators.delivery import element_latencies
 from tapeworks.operators.entries import explode_sides, is_snapshot
@@ -36,25 +36,47 @@ def latency_quantiles(messages: DataFrame) -> DataFrame:
     )
 
 
-def daily_order_sketches(order_messages: DataFrame) -> DataFrame:
-    """Per provider and day, the number of order entries and a HyperLogLog ``sketch`` of them."""
-    order_ids = F.concat("bids.order_id", "asks.order_id")
+def entry_marks(order_messages: DataFrame) -> DataFrame:
+    """A bit for each message with a time, filed by its day and its number of order entries.
+
+    A bit can be set any number of times, so the marks of overlapping runs give exact counts.
+    """
+    size = F.size(F.array_compact(_order_ids()))
+    marks = {"day": utc_day("ts"), "size": size, "word": bit_word("seq"), "bits": bit_mask("seq")}
+    return order_messages.where(F.isnotnull("ts")).withColumns(marks)
+
+
+def merge_entry_marks(marks: DataFrame) -> DataFrame:
+    """Combine ``entry_marks`` into a row per 64 sequence numbers."""
+    words = marks.groupBy("day", *INSTRUMENT, "data_pos", "size", "word")
+    return words.agg(F.bit_or("bits").alias("bits"))
+
+
+def daily_order_sketches(order_messages: DataFrame, marks: DataFrame) -> DataFrame:
+    """Per provider and day, a HyperLogLog ``sketch`` of the orders and the count of the entries.
+
+    ``marks`` are the merged ``entry_marks`` of these messages and of all earlier ones.
+    """
     sketch = F.hll_sketch_agg(F.xxhash64("symbol", "order_id"), _HLL_BITS)
-    return (
+    n_entries = F.sum(F.bit_count("bits") * F.col("size").cast("bigint")).alias("n_entries")
+    sketches = (
         order_messages.where(F.isnotnull("ts"))
-        .select(*MESSAGE_ROW, utc_day("ts").alias("day"), order_ids.alias("order_ids"))
-        .distinct()
-        .withColumn("order_id", F.explode("order_ids"))
+        .withColumn("order_id", F.explode(_order_ids()))
         .where(F.isnotnull("order_id"))
-        .groupBy("provider", "day")
-        .agg(F.count("*").alias("n_entries"), sketch.alias("sketch"))
+        .groupBy("provider", utc_day("ts").alias("day"))
+        .agg(sketch.alias("sketch"))
     )
+    return marks.groupBy("provider", "day").agg(n_entries).join(sketches, ["provider", "day"])
+
+
+def _order_ids() -> Column:
+    return F.concat("bids.order_id", "asks.order_id")
 
 
 def merge_order_sketches(sketches: DataFrame) -> DataFrame:
     """One row per provider and day from the sketches of several runs, which may overlap.
 
-    Orders are united. Entries cannot be told apart, so the run that saw most of a day counts.
+    Orders are united. A run counts the entries of all runs up to it, so the greatest count holds.
     """
     return sketches.groupBy("provider", "day").agg(
         F.max("n_entries").alias("n_entries"), F.hll_union_agg("sketch").alias("sketch")

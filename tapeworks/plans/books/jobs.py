@@ -1,30 +1,47 @@
 """Jobs that rebuild level 2 and level 3 books from the stored messages."""
 
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeworks.functions.times import instant
+from tapeworks.functions.times import HOUR, MINUTE, instant
 from tapeworks.operators import book_history, checksums, order_history, sketches
 from tapeworks.operators.book_state import LEVELS, ORDERS
 from tapeworks.operators.depth import DEFAULT_DEPTH, best_levels, best_orders
 from tapeworks.operators.market_orders import simulate_fills
+from tapeworks.operators.ticker_audit import check_against_quotes
 from tapeworks.scaling.rows import union_all
-from tapeworks.schemas import STORED_TABLES
-from tapeworks.session import output_folder, run_together
-from tapeworks.sources.tables import read_table, read_with_optional
+from tapeworks.schemas import INSTRUMENT, MESSAGE_ROW, OPTIONAL_TABLES, STORED_TABLES
+from tapeworks.session import checkpoint, output_folder, run_together
+from tapeworks.sinks.keyframes import BookHistory
+from tapeworks.sources.tables import read_table, read_with_optional, unread_rows
+from tapeworks.storage.growing import in_partitions_of
 from tapeworks.storage.table import Table
 
 # Fixed instead of read from the wall clock, so that a run can be repeated. Pass your own times.
 AS_OF = datetime(2025, 3, 29, 12)
+HISTORY_TIMES = tuple(datetime(2025, 3, 26, 3, 30) + step * 8 * HOUR for step in range(12))
+
+# The feed types with books, by the name that results give their kind.
+_KINDS = {"book": "book", "order": "orders"}
 
 
 def _read_until(spark: SparkSession, data_dir: str, table: str, as_of: datetime) -> DataFrame:
     return read_table(spark, data_dir, table).where(F.col("ts") <= instant(as_of))
 
 
+def _for_both_kinds(spark: SparkSession, job: Callable[[str, str], DataFrame]) -> DataFrame:
+    return union_all(run_together(spark, *[partial(job, *kind) for kind in _KINDS.items()]))
+
+
+def _as_levels(messages: DataFrame, feed_type: str) -> DataFrame:
+    """Stored messages in the form that replays price by price."""
+    return messages if feed_type == "book" else checkpoint(order_history.as_placements(messages))
+
+
 def book_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Rebuild every level 2 book from the messages timed at or before ``as_of``."""
     return LEVELS.resting(_read_until(spark, data_dir, "book_messages", as_of))
@@ -35,6 +52,48 @@ def order_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return ORDERS.resting(_read_until(spark, data_dir, "order_messages", as_of))
 
 
+def _extended_history(
+    spark: SparkSession, data_dir: str, folder: str, feed_type: str, interval: timedelta
+) -> BookHistory:
+    history = BookHistory(spark, f"{folder}/{feed_type}", feed_type, interval)
+    with unread_rows(spark, data_dir, STORED_TABLES[feed_type], folder) as messages:
+        history.extend(messages)
+    return history
+
+
+def extend_book_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: timedelta = HOUR
+) -> DataFrame:
+    """Add new message files to a store of keyframes, and say what it covers of every book."""
+    folder = output_folder(spark, "book-history", output_dir)
+
+    def extend(kind: str, feed_type: str) -> DataFrame:
+        history = _extended_history(spark, data_dir, folder, feed_type, interval)
+        return history.coverage().select(F.lit(kind).alias("kind"), "*")
+
+    return _for_both_kinds(spark, extend)
+
+
+def serve_book_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    times: Sequence[datetime] = HISTORY_TIMES,
+    interval: timedelta = HOUR,
+) -> DataFrame:
+    """Bring the store of keyframes up to date, and give every book at each of the times."""
+    folder = output_folder(spark, "book-history", output_dir)
+
+    def serve(kind: str, feed_type: str) -> DataFrame:
+        history = _extended_history(spark, data_dir, folder, feed_type, interval)
+        books = history.books_at(times).withColumn("kind", F.lit(kind))
+        return books.withColumnsRenamed({"limit_price": "price", "order_qty": "qty"})
+
+    books = _for_both_kinds(spark, serve)
+    item = ["side", "price", "order_id", "qty", "last_seq"]
+    return books.fillna("", "order_id").select("kind", *INSTRUMENT, "as_of", *item)
+
+
 def book_depth(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, depth: int = DEFAULT_DEPTH
 ) -> DataFrame:
@@ -85,6 +144,19 @@ def simulate_market_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return simulate_fills(trades, messages)
 
 
+def check_books_against_ticker(
+    spark: SparkSession, data_dir: str, max_age: timedelta = 5 * MINUTE
+) -> DataFrame:
+    """Audit the rebuilt level 2 and level 3 books against the provider's own level 1 quotes."""
+    ticks = read_table(spark, data_dir, "ticks")
+
+    def check(kind: str, feed_type: str) -> DataFrame:
+        messages = _as_levels(read_table(spark, data_dir, STORED_TABLES[feed_type]), feed_type)
+        return check_against_quotes(messages, ticks, max_age).select(F.lit(kind).alias("kind"), "*")
+
+    return _for_both_kinds(spark, check)
+
+
 def verify_book_checksums(
     spark: SparkSession,
     data_dir: str,
@@ -94,30 +166,40 @@ def verify_book_checksums(
 ) -> DataFrame:
     """Check every level 2 and level 3 message's checksum against the book rebuilt up to it.
 
-    If the folder also has the ``checked_*`` tables, each is replayed as a ``capture`` of its own.
+    Each table is replayed on its own, as a ``source``. Only the optional ``checked_*`` tables carry
+    checksums of this recipe, so ``is_match`` is null for the others.
     """
-    recipe, verified = checksums.Recipe(depth, price_decimals, qty_decimals), []
-    checks = {"book": checksums.verify_level_checksums, "orders": checksums.verify_order_checksums}
-
-    def verify(feed_type: str, capture: str, messages: DataFrame) -> None:
-        labels = [F.lit(capture).alias("capture"), F.lit(feed_type).alias("feed_type")]
-        verified.append(checks[feed_type](messages, recipe).select(*labels, "*"))
+    recipe = checksums.Recipe(depth, price_decimals, qty_decimals)
+
+    def verify(feed_type: str, source: str, messages: DataFrame) -> DataFrame:
+        is_match = F.when(F.lit(source in OPTIONAL_TABLES), F.col("checksum") == F.col("computed"))
+        return checksums.computed_checksums(_as_levels(messages, feed_type), recipe).select(
+            F.lit(source).alias("source"),
+            *MESSAGE_ROW,
+            "ts",
+            "checksum",
+            F.col("computed").alias("computed_checksum"),
+            is_match.alias("is_match"),
+        )
 
     captures = [
         partial(verify, feed_type, *capture)
-        for feed_type in checks
+        for feed_type in _KINDS.values()
         for capture in read_with_optional(spark, data_dir, STORED_TABLES[feed_type]).items()
     ]
-    run_together(spark, *captures)
-    return union_all(verified)
+    return union_all(run_together(spark, *captures))
 
 
 def approx_distinct_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add to the stored sketches of each provider's orders per day, and estimate from them all."""
-    daily = sketches.daily_order_sketches(read_table(spark, data_dir, "order_messages"))
+    messages = read_table(spark, data_dir, "order_messages")
     folder = output_folder(spark, "order-sketches", output_dir)
+    marks = Table(spark, f"{folder}/marks", ["day"], merge=sketches.merge_entry_marks)
+    marks.append(sketches.entry_marks(messages), marks.parts.next_load())
+    touched = marks.read().where(in_partitions_of(marks.read_last_load(), ["day"]))
+    daily = sketches.daily_order_sketches(messages, touched)
     store = Table(spark, f"{folder}/sketches", merge=sketches.merge_order_sketches)
     earlier = [store.read()] if store.exists() else []
     return sketches.orders_per_day(store.replace(union_all([daily, *earlier])))

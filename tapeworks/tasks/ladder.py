@@ -130,6 +130,11 @@ def changed_top(bids: Ladder, asks: Ladder, top_before: tuple, _depth: int) -> t
     return top if top != top_before else None
 
 
+def best_prices(bids: Ladder, asks: Ladder, _top_before: tuple, _depth: int) -> tuple:
+    """The highest bid and the lowest ask."""
+    return bids.top()[0], asks.top()[0]
+
+
 def _overlap(top: tuple) -> float | None:
     bid, _, ask, _ = top
     return bid - ask if bid is not None and ask is not None and bid >= ask else None

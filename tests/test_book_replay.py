@@ -5,6 +5,7 @@ import zlib
 import pytest
 
 from tapeworks.operators.book_history import hourly_liquidity, top_changes
+from tapeworks.operators.checksums import verify_level_checksums, verify_order_checksums
 from tapeworks.operators.depth import best_levels, best_orders
 from tapeworks.operators.market_orders import simulate_fills
 from tapeworks.operators.order_history import implied_level_updates
@@ -93,10 +94,11 @@ def test_checksums_of_a_complete_capture_all_match(request, session, odd_dir, tm
         name: list(with_true_checksums(read_rows(odd_dir, name)))
         for name in ("book_messages", "order_messages")
     }
-    verified = jobs.verify_book_checksums(spark, write_tables(tmp_path, **tables))
-    n_book, n_orders = map(len, tables.values())
-    expected = [("book", "match", n_book), ("orders", "match", n_orders)]
-    assert_same_rows(verified.groupBy("feed_type", "status").count(), expected)
+    checked = {f"checked_{name}": rows for name, rows in tables.items()}
+    data_dir = write_tables(tmp_path, book_messages=[message(1)], order_messages=[], **checked)
+    verified = jobs.verify_book_checksums(spark, data_dir).groupBy("source", "is_match").count()
+    expected = [(name, True, len(rows)) for name, rows in checked.items()]
+    assert_same_rows(verified, [*expected, ("book_messages", None, 1)])
 
 
 def test_checksums_reveal_a_lost_message_until_the_next_snapshot(spark, tmp_path):
@@ -109,9 +111,9 @@ def test_checksums_reveal_a_lost_message_until_the_next_snapshot(spark, tmp_path
         message(6, asks=[(11.0, 1.0)], msg_type="snapshot"),
     ]
     captured = [row for row in with_true_checksums(sent) if row["seq"] not in (1, 4)]
-    data_dir = write_tables(tmp_path, book_messages=captured, order_messages=[])
+    verified = verify_level_checksums(spark_table(spark, "book_messages", captured))
     expected = [(2, "unconfirmed"), (3, "match"), (5, "mismatch"), (6, "match")]
-    assert_same_rows(jobs.verify_book_checksums(spark, data_dir).select("seq", "status"), expected)
+    assert_same_rows(verified.select("seq", "status"), expected)
 
 
 def test_checksums_reveal_a_shifted_decimal_point_and_swapped_order_ids(spark, tmp_path):
@@ -120,8 +122,9 @@ def test_checksums_reveal_a_shifted_decimal_point_and_swapped_order_ids(spark, t
     sent, swapped = ([(a, 1.4, 2.0), (b, 1.4, 1.0)] for a, b in (("B2", "A7"), ("A7", "B2")))
     checksum = zlib.crc32(b"|A7:14000000000:100000000,B2:14000000000:200000000")
     orders = [{**message(n, bids), "checksum": checksum} for n, bids in ((1, sent), (3, swapped))]
-    data_dir = write_tables(tmp_path, book_messages=[first, third], order_messages=orders)
-    statuses = jobs.verify_book_checksums(spark, data_dir).select("seq", "status")
+    by_level = verify_level_checksums(spark_table(spark, "book_messages", [first, third]))
+    by_order = verify_order_checksums(spark_table(spark, "order_messages", orders))
+    statuses = by_level.union(by_order).select("seq", "status")
     assert_same_rows(statuses, [(1, "match"), (3, "mismatch")] * 2)
 
 

@@ -90,3 +90,11 @@ def test_a_busy_level_stands_out_among_more_levels_than_the_sketch_tracks(spark)
     (busiest,) = busiest_levels(spark_table(spark, "book_messages", rows)).collect()
     assert busiest.price == 1.0
     assert 1000 <= busiest.est_updates <= 1000 + busiest.n_entries / 200
+
+
+def test_entries_add_up_exactly_over_runs_that_overlap_in_part(spark, tmp_path):
+    rows = [{**HEADER, "seq": n, "ts": at(n), "bids": [{"order_id": str(n)}]} for n in range(5)]
+    for run, messages in enumerate([rows[:3], rows[2:]]):
+        data_dir = write_tables(tmp_path / str(run), order_messages=messages)
+        days = approx_distinct_orders(spark, data_dir, str(tmp_path / "output"))
+    assert [day[2:] for day in days.collect()] == [(5, 5, 5)]
