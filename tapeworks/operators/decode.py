@@ -35,16 +35,20 @@ _SIDES = ["bids", "asks"]
 
 
 def check_messages(
-    messages: DataFrame, feed_types: Sequence[str] = tuple(FEED_TYPES), compact: bool = True
+    messages: DataFrame,
+    feed_types: Sequence[str] = tuple(FEED_TYPES),
+    compact: bool = True,
+    skipped: Column | bool = False,
 ) -> DataFrame:
     """Parse each message by the schema of its feed type.
 
     Adds ``reason`` (null if the message is sound), ``msg_type``, and per feed type a column of
     that name with the data elements of its sound messages. A message of any other feed type is
     malformed. With ``compact``, a trade message that is no sound envelope may still pass as a
-    compact trade: one element without a timestamp, and no ``msg_type``.
+    compact trade: one element without a timestamp, and no ``msg_type``. Messages that are
+    ``skipped`` are not parsed, and get neither a reason nor elements.
     """
-    feed_type = F.col("feed_type")
+    feed_type = F.when(~F.lit(skipped), F.col("feed_type"))
     verdicts = {name: F.when(feed_type == name, check_envelope(name)) for name in feed_types}
     unknown = F.when(~feed_type.isin(*feed_types), "malformed")
     checked = with_costly_columns(messages, **verdicts).withColumns(

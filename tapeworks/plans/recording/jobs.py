@@ -1,5 +1,6 @@
 """Jobs that write stores, archives and exports. Each reports on what it reads back."""
 
+import uuid
 from datetime import datetime
 from functools import partial
 
@@ -12,9 +13,10 @@ from tapeworks.operators.segments import place_in_segments
 from tapeworks.operators.subscriptions import DEFAULT_CAPACITY, DEFAULT_TRIGGER
 from tapeworks.scaling.rows import union_all
 from tapeworks.schemas import FEED, INSTRUMENT, MESSAGE_ROW, STORED_TABLES
-from tapeworks.session import output_folder, run_together
-from tapeworks.sinks.archive import archive_closed_periods, restore_range
+from tapeworks.session import output_folder, run_together, shuffle_partitions
+from tapeworks.sinks.archive import Archive
 from tapeworks.sinks.captures import write_captures
+from tapeworks.sinks.catalog_tables import BUCKET_KEY, CatalogTables
 from tapeworks.sinks.history import extend_history, keep_rejects
 from tapeworks.sinks.merged_trades import MergedTrades
 from tapeworks.sinks.stores import TypedTables, quarantine, raw_store, with_day
@@ -22,16 +24,43 @@ from tapeworks.sinks.text_export import export_text
 from tapeworks.sources import captures
 from tapeworks.sources.configs import read_config_files, read_subscriptions
 from tapeworks.sources.landing import read_landing
-from tapeworks.sources.tables import read_messages, read_table, table_files
+from tapeworks.sources.tables import (
+    read_messages,
+    read_table,
+    stream_table,
+    table_files,
+    unread_rows,
+)
 from tapeworks.storage.scratch import staged
 from tapeworks.storage.table import Table
-from tapeworks.streaming.recorder import Recorder, record_feeds
+from tapeworks.streaming.capture_ingest import CaptureIngest
+from tapeworks.streaming.recorder import Recorder, record_edition, record_feeds
 
 # Fixed instead of read from the wall clock, so that a run can be repeated. Pass your own times.
 ARCHIVE_AS_OF = datetime(2025, 4, 1)
 RESTORE_START, RESTORE_END = datetime(2025, 3, 30, 12), datetime(2025, 3, 31, 12)
 
 
+def _read_configs(
+    spark: SparkSession, data_dir: str, config_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The configs, from YAML files or else from their table, and the providers' capabilities."""
+    capabilities = read_table(spark, data_dir, "capabilities")
+    if config_dir:
+        return read_config_files(spark, config_dir), capabilities
+    return read_table(spark, data_dir, "feed_configs"), capabilities
+
+
+def _known_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    configs = read_table(spark, data_dir, "feed_configs")
+    return configs.select(F.explode("symbols.symbol").alias("symbol"))
+
+
+def _check_capture_source(capture_dir: str | None, provider: str | None) -> None:
+    if bool(capture_dir) != bool(provider):
+        raise ValueError("give both a capture folder and its provider, or neither")
+
+
 def run_feeds(
     spark: SparkSession,
     data_dir: str,
@@ -45,11 +74,7 @@ def run_feeds(
     Configs and frames come from the tables, or from the YAML files in ``config_dir`` and the JSON
     lines in ``json_dir``. With ``every``, such as "30 seconds", it records until it is stopped.
     """
-    capabilities = read_table(spark, data_dir, "capabilities")
-    if config_dir:
-        configs = read_config_files(spark, config_dir)
-    else:
-        configs = read_table(spark, data_dir, "feed_configs")
+    configs, capabilities = _read_configs(spark, data_dir, config_dir)
     landed = json_dir or table_files(spark, data_dir, "frames")
     folder = output_folder(spark, "recorder", output_dir)
     file_format = "json" if json_dir else "parquet"
@@ -60,16 +85,40 @@ def record_to_destinations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Record each subscription into the store and the log that its own config names."""
-    configs, capabilities = (
-        read_table(spark, data_dir, name) for name in ("feed_configs", "capabilities")
-    )
     landing = read_landing(spark, table_files(spark, data_dir, "frames"), "parquet", stream=True)
     folder = output_folder(spark, "destinations", output_dir)
     recorder = Recorder(spark, folder, by_destination=True)
-    recorder.run(configs, capabilities, landing, every)
+    recorder.configure(*_read_configs(spark, data_dir))
+    recorder.run(landing, every)
     return recorder.destinations()
 
 
+def record_across_config_changes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config_dir: str | None = None,
+    since: datetime | None = None,
+    as_of: datetime = ARCHIVE_AS_OF,
+) -> DataFrame:
+    """Go on recording and archiving with edited configs, and report every edition's periods.
+
+    The configs hold for frames received from ``since`` on. Earlier frames, however late they land,
+    keep the store, bucket and schedule that earlier runs on ``output_dir`` gave their time.
+    """
+    configs, capabilities = _read_configs(spark, data_dir, config_dir)
+    folder = output_folder(spark, "editions", output_dir)
+    landed = table_files(spark, data_dir, "frames")
+    return record_edition(configs, capabilities, landed, folder, since, as_of)
+
+
+def recorder_loads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Record what has landed, and list each load so far with its frames, rejects and lag."""
+    folder = output_folder(spark, "recorder", output_dir)
+    run_feeds(spark, data_dir, folder)
+    return Recorder(spark, folder).journal.read()
+
+
 def record_book_segments(
     spark: SparkSession,
     data_dir: str,
@@ -128,6 +177,28 @@ def write_tables(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
+def write_catalog_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    prefix: str | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Decode all messages into bucketed catalog tables, and set trades beside ticks by minute.
+
+    The tables are called ``<prefix>trades`` and so on, by default with a prefix of this run's own.
+    Neither the summaries nor their join need a shuffle.
+    """
+    tables = CatalogTables(spark, output_folder(spark, "catalog-tables", output_dir))
+    tables.replace(read_messages(spark, data_dir).distinct(), buckets or shuffle_partitions(spark))
+    prefix = prefix or f"run_{uuid.uuid4().hex[:8]}_"
+    tables.register(prefix)
+    trades, ticks = (spark.table(prefix + name).groupBy(*BUCKET_KEY) for name in ("trades", "ticks"))
+    traded = trades.agg(F.count("*").alias("n_trades"), F.max("price").alias("high"))
+    quoted = ticks.agg(F.count("*").alias("n_ticks"), F.max("ask").alias("highest_ask"))
+    return traded.join(quoted.hint("merge"), BUCKET_KEY, "left").fillna(0, "n_ticks")
+
+
 def store_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the landed messages to stored tables, making ``output_dir`` a data folder to analyse."""
     folder = output_folder(spark, "history", output_dir)
@@ -152,8 +223,9 @@ def archive_periods(
 ) -> DataFrame:
     """Archive each feed's closed days, weeks or months in its bucket, and return the manifest."""
     messages, subscriptions = read_messages(spark, data_dir), read_subscriptions(spark, data_dir)
-    folder = output_folder(spark, "archive", output_dir)
-    return archive_closed_periods(messages, subscriptions, folder, as_of)
+    archive = Archive(spark, output_folder(spark, "archive", output_dir))
+    archive.add_closed_periods(subscriptions.keep(messages, "bucket", "schedule"), as_of)
+    return archive.manifest()
 
 
 def restore_archive(
@@ -168,7 +240,7 @@ def restore_archive(
     ``output_dir`` becomes a data folder whose ``frames`` can be decoded again.
     """
     folder = output_folder(spark, "restored", output_dir)
-    return restore_range(spark, data_dir, start, end, folder).drop("frame_kind")
+    return Archive(spark, data_dir).restore(start, end, folder).drop("frame_kind")
 
 
 def import_segments(
@@ -182,14 +254,13 @@ def import_segments(
 
     The files come from the ``segment_files`` table, or from one ``provider``'s ``capture_dir``.
     """
-    if bool(capture_dir) != bool(provider):
-        raise ValueError("give both a capture folder and its provider, or neither")
+    _check_capture_source(capture_dir, provider)
     if capture_dir:
-        files = captures.read_capture_folder(spark, capture_dir, provider)
+        source = captures.CaptureFolder(spark, capture_dir)
+        files = source.read(source.list_files(), provider)
     else:
         files = read_table(spark, data_dir, "segment_files")
-    configs = read_table(spark, data_dir, "feed_configs")
-    symbols = configs.select(F.explode("symbols.symbol").alias("symbol"))
+    symbols = _known_symbols(spark, data_dir)
     folder = output_folder(spark, "import", output_dir)
     imported = Table(spark, f"{folder}/frames")
     with staged(captures.open_captures(files)) as opened:
@@ -201,14 +272,43 @@ def import_segments(
     return imported.read().drop("frame_kind")
 
 
+def ingest_capture_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    capture_dir: str | None = None,
+    provider: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Carry each new capture file once into the raw store and the typed tables, and list them all.
+
+    The files come from the ``segment_files`` table, or from the ``capture_dir`` into which one
+    ``provider``'s collectors flush. With ``every``, the job keeps watching until it is stopped.
+    """
+    _check_capture_source(capture_dir, provider)
+    folder = output_folder(spark, "ingest", output_dir)
+    ingest = CaptureIngest(spark, folder, _known_symbols(spark, data_dir))
+    if not capture_dir:
+        ingest.start(stream_table(spark, data_dir, "segment_files"), every).awaitTermination()
+    elif every:
+        ingest.watch(capture_dir, provider, every).awaitTermination()
+    else:
+        ingest.poll(capture_dir, provider)
+    return ingest.captures()
+
+
 def merge_trades(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Correct and extend the stored trades with the landed ones, in a table of its own.
 
     A later run with the same ``output_dir`` builds on that table, so old frames need not be kept.
+    Of the stored trades it reads only the files that are new.
     """
     folder = output_folder(spark, "merged-trades", output_dir)
-    merged, stored = MergedTrades(spark, folder), read_table(spark, data_dir, "trades")
-    with staged(check_feed(read_messages(spark, data_dir), "trades")) as checked:
+    merged = MergedTrades(spark, folder)
+    with (
+        unread_rows(spark, data_dir, "trades", folder) as stored,
+        staged(check_feed(read_messages(spark, data_dir), "trades")) as checked,
+    ):
         run_together(
             spark,
             partial(keep_rejects, checked, folder),

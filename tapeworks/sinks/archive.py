@@ -1,26 +1,39 @@
-"""The archive: closed days, weeks or months of each feed, compacted into plain Parquet.
+"""The archive: closed days, weeks or months of each feed, compacted into Parquet.
 
-Messages lie in ``frames/bucket=<bucket>/period_start=<date>``, so each bucket's folder can be
-synchronized to cold storage as it is. Files are only ever added.
+Messages lie in ``frames/bucket=<bucket>/period_start=<date>/pack=<pack>``, so each bucket's folder
+can be synchronized to cold storage as it is. A run adds one *pack* to each period that gains
+messages. When late messages have left a period with many small packs, those are rewritten as one.
+Files are only ever added, and the manifest says which packs count.
 """
 
+import uuid
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import MICROSECOND, instant, utc_day
-from tapeworks.operators.subscriptions import Subscriptions
+from tapeworks.scaling.lookup import Lookup
+from tapeworks.scaling.rows import union_all
 from tapeworks.schemas import FEED, TABLE_SCHEMAS
+from tapeworks.session import FILE_BYTES, checkpoint
 from tapeworks.sinks.stores import with_day
-from tapeworks.storage.growing import add_missing, in_partitions_of
+from tapeworks.storage.folder import Folder
+from tapeworks.storage.growing import add_missing, add_rows, in_partitions_of, missing_rows
 from tapeworks.storage.table import Table
 
-_FOLDERS = ["bucket", "period_start"]
+# A period's folder holds at most this many packs that are smaller than a file should be.
+MOST_SMALL_PACKS = 4
+
+_FRAME = [*FEED, "seq"]
+_FOLDER = ["bucket", "period_start"]
+_PACK = [*_FOLDER, "pack"]
 _PERIOD = [*FEED, "period_start", "period_end", "bucket", "schedule"]
-_FIGURES = ["n_messages", "first_seq", "last_seq", "raw_bytes"]
+_ENTRY = [*_PERIOD, "edition", "pack"]
+_FIGURES = {"n_messages": F.sum, "first_seq": F.min, "last_seq": F.max, "raw_bytes": F.sum}
 _ARCHIVED = f"""
-    {TABLE_SCHEMAS["frames"]}, schedule string, period_end date, bucket string, period_start date
+    {TABLE_SCHEMAS["frames"]}, raw_bytes int, edition int, schedule string, period_end date,
+    bucket string, period_start date, pack string
 """
 
 
@@ -28,9 +41,9 @@ class DamagedArchiveError(Exception):
     """An archived period does not hold what the manifest says."""
 
 
-def _period() -> dict[str, Column]:
-    """The first day of a message's period, by its feed's schedule, and the day after its last."""
-    day, schedule = utc_day("recv_ts"), F.col("schedule")
+def period_of(day: Column) -> dict[str, Column]:
+    """The first day of a day's period, by the row's ``schedule``, and the day after its last."""
+    schedule = F.col("schedule")
     monday, first_of_month = F.date_sub(day, F.weekday(day)), F.trunc(day, "month")
     periods = {
         "daily": (day, F.date_add(day, 1)),
@@ -43,80 +56,122 @@ def _period() -> dict[str, Column]:
     }
 
 
-def archive_closed_periods(
-    messages: DataFrame, subscriptions: Subscriptions, folder: str, as_of: datetime
-) -> DataFrame:
-    """Archive the periods that end at or before ``as_of``, and return the whole manifest.
-
-    Each run adds exactly the messages that the archive lacks. So late messages join their period,
-    and a run that stopped midway is completed by the next one without doubling anything. Periods
-    that the messages do not touch are neither read nor written, and keep their manifest rows.
-    """
-    due = (
-        subscriptions.keep(messages, "bucket", "schedule")
-        .withColumns({**_period(), "raw_bytes": F.octet_length("raw")})
-        .where(F.col("period_end") <= utc_day(instant(as_of)))
-    )
-    manifest = _manifest(messages.sparkSession, folder)
-    version = manifest.parts.next_load()
-    touched = _note_touched(due, folder, version)
-    archived = add_missing(due, f"{folder}/frames", [*FEED, "seq"], _FOLDERS)
-    manifest.append(_summarize(archived.where(in_partitions_of(touched, _FOLDERS))), version)
-    return manifest.read()
-
-
-def restore_range(
-    spark: SparkSession, folder: str, start: datetime, end: datetime, data_dir: str
-) -> DataFrame:
-    """Copy the frames received in ``[start, end)`` from the archive to a data folder's ``frames``.
-
-    Every period that overlaps the range is first held against its manifest row. Frames that were
-    restored before are not doubled. Returns all restored frames, with their bucket and period.
-    """
-    first_day, last_day = utc_day(instant(start)), utc_day(instant(end - MICROSECOND))
-    overlaps = (F.col("period_start") <= last_day) & (F.col("period_end") > first_day)
-    promised = _manifest(spark, folder).read().where(overlaps)
-    archived = spark.read.schema(_ARCHIVED).parquet(f"{folder}/frames")
-    frames = archived.where(overlaps & (F.col("period_start") >= F.add_months(first_day, -1)))
-
-    found = _summarize(frames.withColumn("raw_bytes", F.octet_length("raw")))
-    unmatched = promised.unionByName(found).groupBy(*found.columns).count().where("count = 1")
-    if period := unmatched.select(*_PERIOD).orderBy(*_PERIOD).first():
-        named = ", ".join(f"{name}={value}" for name, value in period.asDict().items())
-        raise DamagedArchiveError(f"this period differs from the manifest of {folder}: {named}")
-
-    wanted = frames.where((F.col("recv_ts") >= instant(start)) & (F.col("recv_ts") < instant(end)))
-    filled = wanted.fillna({"bucket": "", "frame_kind": "text"})
-    rows = with_day(filled.drop("schedule", "period_end"))
-    return add_missing(rows, f"{data_dir}/frames.parquet", [*FEED, "seq"], ["day"]).drop("day")
-
-
-def _manifest(spark: SparkSession, folder: str) -> Table:
-    def fullest(rows: DataFrame) -> DataFrame:
-        figures = F.max(F.struct(*_FIGURES)).alias("figures")
-        return rows.groupBy(*_PERIOD).agg(figures).select(*_PERIOD, "figures.*")
-
-    return Table(spark, f"{folder}/manifest", merge=fullest)
-
-
-def _note_touched(due: DataFrame, folder: str, version: int) -> DataFrame:
-    """Note the folders that this run may add to, with those of runs that died before listing."""
-    noted = Table(due.sparkSession, f"{folder}/touched")
-    touched = due.select(*_FOLDERS, F.lit(version).alias("version"))
-    if noted.exists():
-        touched = touched.union(noted.read().where(F.col("version") == version))
-    return noted.replace(touched.distinct())
-
-
-def _summarize(archived: DataFrame) -> DataFrame:
-    """A row per feed and period. An empty bucket name reads back from its folder as null."""
-    return (
-        archived.fillna("", "bucket")
-        .groupBy(*_PERIOD)
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.min("seq").alias("first_seq"),
-            F.max("seq").alias("last_seq"),
-            F.sum("raw_bytes").alias("raw_bytes"),
+class Archive:
+    """The archive in one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        self._frames = Folder(spark, f"{folder}/frames")
+        self._entries = Table(spark, f"{folder}/manifest", merge=_merge_entries)
+
+    def add_closed_periods(self, messages: DataFrame, as_of: datetime) -> None:
+        """Archive the messages whose period ends at or before ``as_of``.
+
+        Messages come with a ``bucket``, a ``schedule`` and optionally an ``edition``. A run adds
+        exactly those that the archive lacks, under whatever bucket or schedule. So late messages
+        join their period, an edited config doubles nothing, and a run that stopped midway is
+        completed by the next. Packs that cannot hold any of the messages are not read.
+        """
+        version = self._entries.parts.next_load()
+        placed = {**period_of(utc_day("recv_ts")), "pack": F.lit(str(version))}
+        due = messages.withColumns({**placed, "raw_bytes": F.octet_length("raw")})
+        due = due.where(F.col("period_end") <= utc_day(instant(as_of)))
+        if self._frames.exists():
+            due = missing_rows(due, self._possible_copies(due, str(version)), _FRAME, _FOLDER)
+        add_rows(due.distinct(), self._frames.path, _PACK, _FRAME)
+        self._entries.append(_entries_of(self._pack(str(version))), version)
+        if version >= MOST_SMALL_PACKS:
+            self._repack(version + 1)
+
+    def manifest(self, *more_keys: str) -> DataFrame:
+        """A row per feed and archived period, and optionally per ``edition`` or ``pack``."""
+        figures = [combine(name).alias(name) for name, combine in _FIGURES.items()]
+        return self._in_force().groupBy(*_PERIOD, *more_keys).agg(*figures)
+
+    def obsolete_packs(self) -> DataFrame:
+        """The packs that were rewritten, whose folders a retention job may remove."""
+        return self._entries.read().where("is_repacked").select(*_PACK).distinct()
+
+    def restore(self, start: datetime, end: datetime, data_dir: str) -> DataFrame:
+        """Copy the frames received in ``[start, end)`` to the ``frames`` of a data folder.
+
+        Every period that overlaps the range is first held against the manifest. Frames that were
+        restored before are not doubled. Returns all restored frames, with their bucket and period.
+        """
+        first_day, last_day = utc_day(instant(start)), utc_day(instant(end - MICROSECOND))
+        overlaps = (F.col("period_start") <= last_day) & (F.col("period_end") > first_day)
+        frames = self._verified(self._in_force().where(overlaps), overlaps)
+        received = F.col("recv_ts")
+        wanted = frames.where((received >= instant(start)) & (received < instant(end))).select(
+            *_FRAME, "recv_ts", F.lit("text").alias("frame_kind"), "raw", *_FOLDER
         )
+        restored = add_missing(with_day(wanted), f"{data_dir}/frames.parquet", _FRAME, ["day"])
+        return restored.drop("day")
+
+    def _in_force(self) -> DataFrame:
+        return self._entries.read().where("NOT is_repacked")
+
+    def _all_rows(self) -> DataFrame:
+        """An empty bucket name reads back from its folder as null."""
+        return self._spark.read.schema(_ARCHIVED).parquet(self._frames.path).fillna("", "bucket")
+
+    def _pack(self, name: str) -> DataFrame:
+        return self._all_rows().where(F.col("pack") == name)
+
+    def _packs_of(self, entries: DataFrame) -> DataFrame:
+        packs = Lookup(entries.select(*_PACK).distinct(), _PACK)
+        return packs.join(self._all_rows().where(in_partitions_of(packs.table, _PACK)), "left_semi")
+
+    def _possible_copies(self, due: DataFrame, unlisted_pack: str) -> DataFrame:
+        """The frames that a stopped run left, and those of packs that meet the due ones' ranges."""
+        held = [self._pack(unlisted_pack)]
+        if self._entries.exists():
+            bounds = F.min("seq").alias("low"), F.max("seq").alias("high")
+            ranges = with_day(due).groupBy(*FEED, "day").agg(*bounds)
+            days = F.explode(F.sequence("period_start", F.date_sub("period_end", 1)))
+            met = self._in_force().withColumn("day", days).join(ranges, [*FEED, "day"])
+            held.append(self._packs_of(met.where("first_seq <= high AND low <= last_seq")))
+        return union_all(held).select(*_FRAME)
+
+    def _verified(self, entries: DataFrame, described: Column) -> DataFrame:
+        """The ``described`` rows of the entries' packs, once they are found to be as listed."""
+        frames = self._packs_of(entries).where(described)
+        frames = frames.withColumn("raw_bytes", F.octet_length("raw"))
+        both = entries.unionByName(_entries_of(frames))
+        unmatched = both.groupBy(*_ENTRY, *_FIGURES).count().where("count = 1")
+        if period := unmatched.select(*_PERIOD).orderBy(*_PERIOD).first():
+            named = ", ".join(f"{name}={value}" for name, value in period.asDict().items())
+            problem = f"this period differs from the manifest of {self._folder}: {named}"
+            raise DamagedArchiveError(problem)
+        return frames
+
+    def _repack(self, version: int) -> None:
+        """Rewrite the small packs of crowded folders. Listing the new pack retires the old ones."""
+        sizes = self._in_force().groupBy(*_PACK).agg(F.sum("raw_bytes").alias("size"))
+        crowded = (
+            sizes.where(F.col("size") < FILE_BYTES.get(self._spark))
+            .withColumn("n_small", F.count("*").over(Window.partitionBy(*_FOLDER)))
+            .where(F.col("n_small") > MOST_SMALL_PACKS)
+        )
+        old = checkpoint(self._in_force().join(crowded, _PACK, "left_semi"))
+        if old.isEmpty():
+            return
+        name = f"{version}-{uuid.uuid4().hex[:12]}"
+        frames = self._verified(old, F.lit(True)).drop("frame_kind")
+        add_rows(frames.withColumn("pack", F.lit(name)), self._frames.path, _PACK, _FRAME)
+        retired = old.withColumn("is_repacked", F.lit(True))
+        self._entries.append(retired.unionByName(_entries_of(self._pack(name))), version)
+
+
+def _entries_of(archived: DataFrame) -> DataFrame:
+    return archived.groupBy(*_ENTRY).agg(
+        F.count("*").alias("n_messages"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.sum("raw_bytes").alias("raw_bytes"),
+        F.lit(False).alias("is_repacked"),
     )
+
+
+def _merge_entries(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*_ENTRY, *_FIGURES).agg(F.bool_or("is_repacked").alias("is_repacked"))

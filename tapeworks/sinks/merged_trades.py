@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tapeworks.functions.times import utc_day
 from tapeworks.operators.revisions import merge_trade_rows
-from tapeworks.scaling.lookup import Lookup
 from tapeworks.schemas import INSTRUMENT, MESSAGE_ROW
 from tapeworks.session import checkpoint
 from tapeworks.storage.growing import in_partitions_of
@@ -63,7 +62,7 @@ def _widest_ranges(ranges: DataFrame) -> DataFrame:
 
 
 def _newest(versions: DataFrame) -> DataFrame:
-    """Drop the rows that a later merge has matched."""
+    """Drop the rows that a later merge has matched. A trade has few versions, so no key is hot."""
     matched = versions.where(F.col("action").isin("updated", "unchanged"))
-    latest = Lookup(matched.groupBy(*MESSAGE_ROW).agg(F.max("version").alias("last")), MESSAGE_ROW)
-    return latest.join(versions, "left").where("last IS NULL OR version = last")
+    latest = matched.groupBy(*MESSAGE_ROW).agg(F.max("version").alias("last"))
+    return versions.join(latest, MESSAGE_ROW, "left").where("last IS NULL OR version = last")

@@ -4,11 +4,11 @@ Both have a subfolder per day and are sorted by provider and symbol within it. A
 as well would make millions of tiny files, and Parquet statistics skip the other symbols anyway.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import utc_day
@@ -19,10 +19,22 @@ from tapeworks.session import run_together
 from tapeworks.storage.scratch import staged
 from tapeworks.storage.table import Table
 
+# The tables of a store, each with the columns that it is partitioned and sorted by.
+LAYOUTS = {
+    "raw": (["feed_type", "day"], [*INSTRUMENT, "seq"]),
+    **dict.fromkeys(FEED_TYPES, (["day"], [*INSTRUMENT, "seq"])),
+    "quarantine": ([], []),
+}
 
-def raw_store(spark: SparkSession, folder: str, divide_by: Sequence[str] = ()) -> Table:
+
+def store_table(spark: SparkSession, folder: str, name: str) -> Table:
+    """One of the tables of the store in a folder."""
+    return Table(spark, f"{folder}/{name}", *LAYOUTS[name], frugal=True)
+
+
+def raw_store(spark: SparkSession, folder: str) -> Table:
     """The table of verbatim messages under an output folder. It takes rows ``with_day``."""
-    return Table(spark, f"{folder}/raw", [*divide_by, "feed_type", "day"], [*INSTRUMENT, "seq"])
+    return store_table(spark, folder, "raw")
 
 
 def with_day(messages: DataFrame) -> DataFrame:
@@ -30,72 +42,75 @@ def with_day(messages: DataFrame) -> DataFrame:
     return messages.withColumn("day", utc_day("recv_ts"))
 
 
-def quarantine(spark: SparkSession, folder: str, divide_by: Sequence[str] = ()) -> Table:
+def quarantine(spark: SparkSession, folder: str) -> Table:
     """The table under an output folder for input that a job could not use."""
-    return Table(spark, f"{folder}/quarantine", divide_by)
+    return store_table(spark, folder, "quarantine")
 
 
-@contextmanager
-def sorted_out(messages: DataFrame) -> Iterator[tuple[dict[str, DataFrame], DataFrame]]:
-    """Parse messages once, and give the sound ones by feed type and the rejected ones.
+def shelve(messages: DataFrame, verbatim: Column | bool = False) -> DataFrame:
+    """Check messages, and name in ``shelf`` the table for which each is bound.
 
-    They wait in shared storage, in a folder each, so that every reader scans only its own.
+    Those to be kept ``verbatim`` are not parsed. Staged by shelf, the messages are parsed only once,
+    and every table's writer scans only its own.
     """
-    is_rejected = F.isnotnull("reason")
-    shelf = F.when(is_rejected, "rejected").otherwise(F.col("feed_type"))
-    checked = check_messages(messages).withColumns(
-        {"raw": F.when(is_rejected, F.col("raw")), "shelf": shelf}
-    )
-    with staged(checked, ["shelf"]) as rows:
-        sound = {name: rows.where(F.col("shelf") == name) for name in FEED_TYPES}
-        yield sound, rows.where(F.col("shelf") == "rejected")
+    kept_whole = F.when(F.lit(verbatim), "raw").when(F.isnotnull("reason"), "quarantine")
+    raw, shelf = F.when(kept_whole.isNotNull(), F.col("raw")), F.coalesce(kept_whole, "feed_type")
+    return check_messages(messages, skipped=verbatim).withColumns({"raw": raw, "shelf": shelf})
 
 
-class TypedTables:
-    """A table of records per feed type under an output folder, and a quarantine for the rest.
+def on_shelf(shelves: DataFrame, name: str) -> DataFrame:
+    """The shelved messages that are bound for one table."""
+    return shelves.where(F.col("shelf") == name)
+
+
+def typed_contents(shelves: DataFrame, *carried: str) -> dict[str, Callable[[], DataFrame]]:
+    """How to get the rows of each typed table and of the quarantine from shelved messages.
 
     A record's ``day`` is that of its ``ts``, or of its receipt if the time is unreadable.
-    ``divide_by`` names columns of the messages that become subfolders above the days.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, divide_by: Sequence[str] = ()) -> None:
-        self.quarantine, self._divide_by = quarantine(spark, folder, divide_by), divide_by
-        self._tables = {
-            name: Table(spark, f"{folder}/{name}", [*divide_by, "day"], [*INSTRUMENT, "seq"])
-            for name in FEED_TYPES
-        }
+    def decoded(feed_type: str) -> DataFrame:
+        rows = records(on_shelf(shelves, feed_type), feed_type, *carried)
+        return rows.withColumn("day", utc_day(F.coalesce("ts", "recv_ts")))
+
+    rejected = partial(rejects, on_shelf(shelves, "quarantine"), *carried)
+    return {**{name: partial(decoded, name) for name in FEED_TYPES}, "quarantine": rejected}
+
+
+@contextmanager
+def sorted_out(messages: DataFrame) -> Iterator[tuple[dict[str, DataFrame], DataFrame]]:
+    """Parse messages once, and give the sound ones by feed type and the rejected ones."""
+    with staged(shelve(messages), ["shelf"]) as shelves:
+        yield {name: on_shelf(shelves, name) for name in FEED_TYPES}, on_shelf(shelves, "quarantine")
+
+
+class TypedTables:
+    """A table of records per feed type under an output folder, and a quarantine for the rest."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._table = partial(store_table, spark, folder)
 
     def replace(self, messages: DataFrame) -> None:
         """Decode distinct messages and make them the tables' whole content."""
-        self._store(messages, Table.replace)
+        with staged(shelve(messages), ["shelf"]) as shelves:
+            contents = typed_contents(shelves)
 
-    def append(self, messages: DataFrame, load_id: int) -> None:
-        """Decode distinct messages and add them as one load."""
-        self._store(messages, partial(Table.append, load_id=load_id))
+            def write(name: str) -> None:
+                self._table(name).replace(contents[name]())
+
+            run_together(messages.sparkSession, *[partial(write, name) for name in contents])
 
     def read(self, feed_type: str) -> DataFrame:
         """The records of one feed type."""
-        return self._tables[feed_type].read()
+        return self._table(feed_type).read()
 
-    def read_all(self, *columns: str, read: Callable[[Table], DataFrame] = Table.read) -> DataFrame:
+    def read_all(self, *columns: str) -> DataFrame:
         """The ``feed_type`` and some shared columns of all records."""
         return union_all(
-            read(table).select(F.lit(name).alias("feed_type"), *columns)
-            for name, table in self._tables.items()
+            self.read(name).select(F.lit(name).alias("feed_type"), *columns) for name in FEED_TYPES
         )
 
     def create_views(self, prefix: str = "decoded_") -> None:
         """Let SQL query the tables as they are now, as ``decoded_trades`` and so on."""
         for feed_type in FEED_TYPES:
             self.read(feed_type).createOrReplaceTempView(prefix + feed_type)
-
-    def _store(self, messages: DataFrame, write: Callable[[Table, DataFrame], object]) -> None:
-        day, carried = utc_day(F.coalesce("ts", "recv_ts")), self._divide_by
-        with sorted_out(messages) as (sound, rejected):
-            contents = {
-                table: records(sound[name], name, *carried).withColumn("day", day)
-                for name, table in self._tables.items()
-            }
-            contents[self.quarantine] = rejects(rejected, *carried)
-            writes = [partial(write, table, rows) for table, rows in contents.items()]
-            run_together(messages.sparkSession, *writes)

@@ -33,35 +33,48 @@ def capture_manifest(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/manifest")
 
 
-def read_capture_folder(spark: SparkSession, folder: str, provider: Column | str) -> DataFrame:
-    """Read all files under a folder, even empty and hidden ones, laid out as ``segment_files``.
+class CaptureFolder:
+    """All files under a folder, even empty and hidden ones.
 
-    A capture does not say whose it is, so the caller does: with a name, or with an expression over
-    the column ``file_path``. Of the files that this library wrote, only those in its manifest
-    count, since a segment that has grown leaves its older file behind.
+    Of the files that this library wrote, only those in its manifest count, since a segment that has
+    grown leaves its older file behind.
     """
-    uri = Folder(spark, folder).uri().rstrip("/")
-    if capture_manifest(spark, unquote(uri)).exists():
-        uri = f"{uri}/files"
-    elif not Folder(spark, folder).exists():
-        raise FileNotFoundError(f"there is no folder {folder}")
-    files, name = _list_files(spark, uri), F.col("relative_path")
-    output, is_inside, subfolder = f"{unquote(uri)}/".rpartition("/files/")
-    if is_inside and (manifest := capture_manifest(spark, output)).exists():
-        listed = manifest.read().select(name.alias("path"), F.lit(True).alias("is_listed"))
-        files = files.withColumn("path", F.concat(F.lit(subfolder), name))
-        files = Lookup(listed, ["path"]).join(files, "left", spread_by="path")
-        files = files.where(F.isnotnull("is_listed") | ~F.col("path").rlike(SEGMENT_FOLDER))
-    reader = partial(read_files, root_uri=uri)
-    contents = _dealt_out(files).mapInArrow(reader, from_arrow_schema(READ))
-    return contents.withColumn("file_path", F.concat(F.lit(f"{unquote(uri)}/"), name)).select(
-        "file_path", F.lit(provider).alias("provider"), "file_bytes"
-    )
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._uri = spark, Folder(spark, folder).uri().rstrip("/")
+        if capture_manifest(spark, unquote(self._uri)).exists():
+            self._uri += "/files"
+        elif not Folder(spark, folder).exists():
+            raise FileNotFoundError(f"there is no folder {folder}")
+
+    def list_files(self) -> DataFrame:
+        """The ``relative_path`` and ``n_bytes`` of each file."""
+        files = _list_files(self._spark, self._uri)
+        output, is_inside, subfolder = f"{unquote(self._uri)}/".rpartition("/files/")
+        if is_inside and (manifest := capture_manifest(self._spark, output)).exists():
+            listed = manifest.read().selectExpr("relative_path AS path", "true AS is_listed")
+            files = files.withColumn("path", F.concat(F.lit(subfolder), "relative_path"))
+            files = Lookup(listed, ["path"]).join(files, "left", spread_by="path")
+            files = files.where(F.isnotnull("is_listed") | ~F.col("path").rlike(SEGMENT_FOLDER))
+        return files.select("relative_path", "n_bytes")
+
+    def read(self, listed: DataFrame, provider: Column | str) -> DataFrame:
+        """Read files as far as they were listed, laid out as ``segment_files``.
+
+        A capture does not say whose it is, so the caller does: with a name, or with an expression
+        over the column ``file_path``.
+        """
+        reader = partial(read_files, root_uri=self._uri)
+        contents = _dealt_out(listed).mapInArrow(reader, from_arrow_schema(READ))
+        file_path = F.concat(F.lit(f"{unquote(self._uri)}/"), "relative_path")
+        return contents.withColumn("file_path", file_path).select(
+            "file_path", F.lit(provider).alias("provider"), "file_bytes"
+        )
 
 
 def _list_files(spark: SparkSession, uri: str) -> DataFrame:
     """List a tree level by level in tasks. Spark's own listing skips empty and hidden files."""
-    level = spark.sql("SELECT '' AS relative_path, true AS is_folder")
+    level = spark.sql("SELECT '' AS relative_path, true AS is_folder, 0L AS n_bytes")
     levels, lister = [level], partial(list_folders, root_uri=uri)
     while not (folders := levels[-1].where("is_folder")).isEmpty():
         levels.append(checkpoint(_dealt_out(folders).mapInArrow(lister, from_arrow_schema(LISTED))))
@@ -97,6 +110,20 @@ def damaged_captures(opened: DataFrame) -> DataFrame:
     return opened.where(F.isnotnull("reason")).select("file_path", "provider", "sha256", "reason")
 
 
+class SymbolSpellings:
+    """Restores the slash that a file's name lacks, from the ``symbol`` column of a table."""
+
+    def __init__(self, known_symbols: DataFrame) -> None:
+        bare = F.replace("symbol", F.lit("/")).alias("bare_symbol")
+        least = known_symbols.groupBy(bare).agg(F.min("symbol").alias("symbol"))
+        self._symbols = Lookup(least, ["bare_symbol"])
+
+    def restore(self, opened: DataFrame) -> DataFrame:
+        """Give each opened file the least known ``symbol`` that fits, or else that of its name."""
+        named = self._symbols.join(opened, "left", spread_by="file_path")
+        return named.withColumn("symbol", F.coalesce("symbol", "bare_symbol"))
+
+
 def captured_frames(opened: DataFrame, known_symbols: DataFrame) -> DataFrame:
     """The messages of the sound files as text frames, each with its ``file_path``.
 
@@ -104,13 +131,7 @@ def captured_frames(opened: DataFrame, known_symbols: DataFrame) -> DataFrame:
     restored from the ``symbol`` column of ``known_symbols``. Files hold no times or numbers, so
     ``recv_ts`` is the flush time, and ``seq`` counts from 1 by flush time, path and position.
     """
-    bare = F.replace("symbol", F.lit("/")).alias("bare_symbol")
-    symbols = known_symbols.groupBy(bare).agg(F.min("symbol").alias("symbol"))
-    files = (
-        Lookup(symbols, ["bare_symbol"])
-        .join(opened.where(F.isnull("reason")), "left", spread_by="file_path")
-        .withColumn("symbol", F.coalesce("symbol", "bare_symbol"))
-    )
+    files = SymbolSpellings(known_symbols).restore(opened.where(F.isnull("reason")))
     originals = files.groupBy(*FEED, "recv_ts", "file_name", "sha256").agg(
         F.min("file_path").alias("file_path"), F.first("messages").alias("messages")
     )

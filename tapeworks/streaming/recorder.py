@@ -1,47 +1,35 @@
-"""The recorder: every subscribed feed, from the landing folder into its store."""
+"""The recorder: every subscribed feed, from the landing folder into its store and its archive."""
 
 import logging
 from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapeworks.operators.frames import text_frames
 from tapeworks.operators.log_events import log_line, without_clock
 from tapeworks.operators.segments import cut_segments
-from tapeworks.operators.subscriptions import Subscriptions, validate_configs
+from tapeworks.operators.subscriptions import validate_configs
 from tapeworks.scaling.rows import union_all
 from tapeworks.schemas import FEED
 from tapeworks.session import run_together
-from tapeworks.sinks.stores import TypedTables, quarantine, raw_store, with_day
+from tapeworks.sinks.archive import Archive, period_of
+from tapeworks.sinks.destinations import SingleStore, StorePerPlace, place_of
+from tapeworks.sinks.stores import on_shelf, quarantine, shelve, typed_contents, with_day
 from tapeworks.sources.landing import Landing, read_landing
 from tapeworks.storage.scratch import staged
 from tapeworks.storage.table import Table
-from tapeworks.streaming.loads import Ledger, for_each_load
+from tapeworks.streaming.editions import SubscriptionHistory
+from tapeworks.streaming.loads import NEW_FRAMES, for_each_load
 from tapeworks.streaming.segments import MessageCounter
+from tapeworks.streaming.tallies import COUNTS, VERSION, LoadJournal, Tallies, add_up
 
 _log = logging.getLogger(__name__)
 
 _SUBSCRIPTION = [*FEED, "mode"]
-_LOCATIONS = ["db_location", "log_location"]
-_COUNTS = ["n_frames", "n_stored", "n_rejected"]
-_NEW_ROUTED_FRAMES = Ledger(_SUBSCRIPTION, "seq", "recv_ts")
-
-
-def place_of(location: Column | str) -> Column:
-    """A safe folder name for a config's location. Different texts get different names."""
-    readable = F.left(F.regexp_replace(location, "[^A-Za-z0-9]+", "_"), F.lit(40))
-    return F.concat_ws("-", readable, F.left(F.sha2(location, 256), F.lit(32)))
-
-
-def _add_up(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(*_SUBSCRIPTION).agg(
-        *[F.sum(name).alias(name) for name in _COUNTS],
-        *[F.max(name).alias(name) for name in ("last_seq", "last_segment")],
-    )
 
 
 class Recorder:
@@ -49,39 +37,59 @@ class Recorder:
 
     Subscriptions in mode ``raw`` go verbatim to the raw store, in segments of their buffer size.
     Those in mode ``normalized`` go to the typed tables, or to their quarantine. Unsubscribed frames
-    are stored nowhere. With ``by_destination``, the stores are divided into a subfolder per
-    ``db_location`` and the log into one per ``log_location``; the column ``place`` selects one.
+    are stored nowhere. With ``by_destination``, each ``db_location`` gets a store of its own and
+    each ``log_location`` a log.
+
+    Configs may change between starts or while recording. Each stored row names the ``edition`` that
+    routed it, and is never moved or stored again. A feed's segment numbers carry on as long as its
+    store and its ``threshold`` stay the same.
 
     Attributes:
-        raw: the raw store.
-        typed: the typed tables and their quarantine.
+        history: what was subscribed when, and with which settings.
+        archive: the closed periods that ``archive_closed_periods`` has compacted.
+        journal: the rows, rejects and lag of every load.
         misfits: the landed lines that are no frame at all.
-        subscriptions: what the last start set out to record, and where.
-        invalid_configs: the configs that the last start refused, with their verdicts.
+        invalid_configs: the configs that were last refused, with their verdicts.
         log_folder: the recorder's own lifecycle log, in the collectors' layout and in UTC.
     """
 
     def __init__(self, spark: SparkSession, folder: str, by_destination: bool = False) -> None:
         self._spark, self._folder = spark, folder
         self._places = ["place"] if by_destination else []
-        self.raw = raw_store(spark, folder, self._places)
-        self.typed = TypedTables(spark, folder, self._places)
+        self._stores = (StorePerPlace if by_destination else SingleStore)(spark, folder)
+        self.history = SubscriptionHistory(spark, folder)
+        self.archive = Archive(spark, f"{folder}/archive")
+        self.journal = LoadJournal(spark, folder)
         self.misfits = quarantine(spark, f"{folder}/misfits")
-        self.subscriptions = Table(spark, f"{folder}/subscriptions")
         self.invalid_configs = Table(spark, f"{folder}/invalid_configs")
         self.log_folder = f"{folder}/log"
-        self._counter = MessageCounter(spark, folder)
-        self._tallies = Table(spark, f"{folder}/tallies", merge=_add_up)
-
-    def run(
-        self,
-        configs: DataFrame,
-        capabilities: DataFrame,
-        landing: Landing,
-        every: str | None = None,
+        self._counter = MessageCounter(spark, folder, [*FEED, "threshold", *self._places])
+        self._tallies = Tallies(spark, folder)
+
+    def configure(
+        self, configs: DataFrame, capabilities: DataFrame, since: datetime | None = None
     ) -> None:
+        """Check an edition of the configs, put it in force, and announce its subscriptions.
+
+        It holds for frames received from ``since`` on, or else for all that are yet to be recorded.
+        A recorder that is running on this folder, in any session, follows from its next load on.
+        """
+        _, edition = run_together(
+            self._spark,
+            partial(self._report_invalid, validate_configs(configs, capabilities)),
+            partial(self.history.adopt, configs, capabilities, since),
+        )
+        if self._places:
+            self._stores.open(self._locations())
+        self.announce("INFO", "started", edition)
+
+    def start(self, landing: Landing, every: str | None = None) -> StreamingQuery:
+        """Start recording a landing stream by the configs in force."""
+        return for_each_load(landing.rows, self._folder, self._record, every)
+
+    def run(self, landing: Landing, every: str | None = None) -> None:
         """Record what has landed and stop; with ``every``, go on until the stream is stopped."""
-        recording = self.start(configs, capabilities, landing, every)
+        recording = self.start(landing, every)
         try:
             recording.awaitTermination()
         except StreamingQueryException as error:
@@ -91,125 +99,114 @@ class Recorder:
             recording.stop()
             self.announce("INFO", "stopped")
 
-    def start(
-        self,
-        configs: DataFrame,
-        capabilities: DataFrame,
-        landing: Landing,
-        every: str | None = None,
-    ) -> StreamingQuery:
-        """Check the configs, announce the subscriptions, and start recording a landing stream."""
-        subscriptions = Subscriptions(configs, capabilities)
-        run_together(
-            self._spark,
-            partial(self._report_invalid, validate_configs(configs, capabilities)),
-            partial(self.subscriptions.replace, subscriptions.listed(*_LOCATIONS)),
-        )
-        self.announce("INFO", "started")
-        record = partial(self._record, subscriptions)
-        return for_each_load(landing.rows, self._folder, record, every)
+    def archive_closed_periods(self, frames: DataFrame, as_of: datetime) -> None:
+        """Archive landed frames once each, by the bucket and schedule of their own edition."""
+        routed = self.history.route(text_frames(frames), "bucket", "schedule")
+        self.archive.add_closed_periods(routed.drop("mode"), as_of)
 
-    def announce(self, level: str, message: str) -> None:
-        """Add a line per subscription to the recorder's lifecycle log."""
+    def announce(self, level: str, message: str, edition: int | None = None) -> None:
+        """Log a line for each subscription of an edition, by default the newest."""
         line = log_line(datetime.now(timezone.utc), level, message)
-        lines = self._with_log_places().select(line.alias("line"), *self._places)
+        lines = self._with_log_places(edition).select(line.alias("line"), *self._places)
         lines.write.partitionBy(self._places).mode("append").text(self.log_folder)
 
-    def report(self) -> DataFrame:
-        """Per subscription: the frames routed to it, and what the stores hold of them.
+    def store_folders(self) -> dict[str, str]:
+        """The folder of the store of every ``db_location`` that an edition has named."""
+        folder_of = self._stores.folder_of if self._places else lambda _: self._folder
+        return {location: folder_of(place) for location, place in self._locations()}
 
-        Each load was read back and counted when it was written, so no store is scanned here.
-        """
-        n_frames, n_stored, n_rejected = _COUNTS
-        return self._tallied().select(*_SUBSCRIPTION, n_frames, "last_seq", n_stored, n_rejected)
+    def report(self) -> DataFrame:
+        """Per subscription of the newest edition: its frames, and what the stores hold of them."""
+        tallies = add_up(self._tallies.read(), *_SUBSCRIPTION)
+        listed = self.history.subscriptions().join(tallies, _SUBSCRIPTION, "left").fillna(0, COUNTS)
+        return listed.select(*_SUBSCRIPTION, "n_frames", "last_seq", "n_stored", "n_rejected")
 
     def destinations(self) -> DataFrame:
-        """Per subscription: where it is recorded, what lies there, and if its start was logged."""
+        """Per subscription: where it is recorded now, what lies there, and if it was announced."""
+        stored_at = [*_SUBSCRIPTION, "db_location"]
         place = F.regexp_extract("_metadata.file_path", r"/place=([^/]+)/[^/]+\z", 1)
         log = self._spark.read.text(self.log_folder, recursiveFileLookup=True)
         entries = log.select(place.alias("place"), without_clock("value").alias("entry"))
         logged = entries.groupBy(*self._places, "entry").count()
         start = without_clock(log_line(datetime.now(timezone.utc), "INFO", "started"))
         return (
-            self._tallied()
+            self._with_log_places()
+            .join(add_up(self._tallies_with_settings(), *stored_at), stored_at, "left")
+            .fillna(0, COUNTS)
             .withColumn("entry", start)
             .join(logged, [*self._places, "entry"], "left")
             .select(
                 *_SUBSCRIPTION,
-                "config_id",
-                *_LOCATIONS,
-                "n_stored",
-                F.zeroifnull(F.col("last_segment.segment_no") + 1).alias("n_segments"),
+                *["config_id", "db_location", "log_location", "n_stored", "n_segments"],
                 F.col("last_segment.seq").alias("last_segment_seq"),
                 F.isnotnull("count").alias("logged"),
             )
         )
 
-    def _with_log_places(self) -> DataFrame:
-        return self.subscriptions.read().withColumn("place", place_of("log_location"))
-
-    def _tallied(self) -> DataFrame:
-        listed = self._with_log_places()
-        if self._tallies.exists():
-            return listed.join(self._tallies.read(), _SUBSCRIPTION, "left").fillna(0, _COUNTS)
-        return listed.withColumns(
-            {
-                **dict.fromkeys(_COUNTS, F.lit(0).cast("bigint")),
-                "last_seq": F.lit(None).cast("bigint"),
-                "last_segment": F.lit(None).cast("struct<segment_no bigint, seq bigint>"),
-            }
+    def periods(self) -> DataFrame:
+        """Per edition, subscription and archive period: its settings, and where its frames are."""
+        period = ["edition", *FEED, "period_start"]
+        described = [*VERSION, "period_start", "config_id", "db_location", "bucket", "schedule"]
+        days = self._tallies_with_settings().withColumns(period_of(F.col("day")))
+        archived = self.archive.manifest("edition").select(*period, "n_messages")
+        return (
+            add_up(days, *described)
+            .join(archived, period, "left")
+            .fillna(0, [*COUNTS, "n_messages"])
+            .select(*described, "n_frames", "n_stored", F.col("n_messages").alias("n_archived"))
         )
 
+    def _locations(self) -> list[tuple[str, str]]:
+        locations = self.history.versions().select("db_location").distinct()
+        return locations.select("*", place_of("db_location")).collect()
+
+    def _with_log_places(self, edition: int | None = None) -> DataFrame:
+        return self.history.subscriptions(edition).withColumn("place", place_of("log_location"))
+
+    def _tallies_with_settings(self) -> DataFrame:
+        return self._tallies.read().join(self.history.versions(), VERSION)
+
     def _report_invalid(self, verdicts: DataFrame) -> None:
         refused = self.invalid_configs.replace(verdicts.where(F.col("verdict") != "valid")).count()
         if refused:
             _log.warning("skipping %d invalid configs, see %s", refused, self.invalid_configs.path)
 
-    def _record(self, subscriptions: Subscriptions, rows: DataFrame, load_id: int) -> None:
-        """Read and parse a load's files once, and deal their rows out."""
-
-        def store(unseen: DataFrame, _: int) -> None:
-            with staged(unseen, ["mode"]) as routed:
-                self._store(routed.withColumn("place", place_of("db_location")), load_id)
-
-        with staged(rows) as parsed:
-            load = Landing(parsed)
-            routed = subscriptions.route(text_frames(load.frames), "threshold", "db_location")
+    def _record(self, rows: DataFrame, load_id: int) -> None:
+        """Route and decode a load's new frames, and stage them once, on a shelf per table."""
+        load = Landing(rows)
+        messages = text_frames(load.frames)
+        routed = self.history.route(messages, "threshold", "db_location", load_id=load_id)
+        placed = routed.withColumns(dict.fromkeys(self._places, place_of("db_location")))
+        unseen = NEW_FRAMES.unseen(placed.drop("db_location"), self._folder, load_id)
+        shelved = shelve(unseen, verbatim=F.col("mode") == "raw")
+        misfits = load.misfits.withColumn("shelf", F.lit("misfits"))
+        observed, figures = self.journal.observe(union_all([shelved, misfits]))
+        with staged(observed, ["shelf"]) as shelves:
+            frames = shelves.where(F.col("shelf") != "misfits")
+            misfits = on_shelf(shelves, "misfits").select(*load.misfits.columns)
             run_together(
-                parsed.sparkSession,
-                partial(self.misfits.append, load.misfits, load_id),
-                partial(_NEW_ROUTED_FRAMES.only_unseen(self._folder, store), routed, load_id),
+                rows.sparkSession,
+                partial(self._store, frames, load_id),
+                partial(self._counter.count, on_shelf(frames, "raw"), load_id),
+                partial(NEW_FRAMES.note, frames, self._folder, load_id),
+                partial(self.misfits.append, misfits, load_id),
             )
+        self.journal.note(figures, load_id)
 
-    def _store(self, routed: DataFrame, load_id: int) -> None:
-        raw, normalized = (routed.where(F.col("mode") == mode) for mode in ("raw", "normalized"))
+    def _store(self, frames: DataFrame, load_id: int) -> None:
+        carried = ["edition", *self._places]
+        placed = cut_segments(self._counter.number(on_shelf(frames, "raw"), load_id))
+        verbatim = [*FEED, "seq", "recv_ts", "raw", "threshold", "segment_no", "segment_pos"]
+        contents = {
+            "raw": lambda: with_day(placed.select(*verbatim, *carried)),
+            **typed_contents(frames, *carried),
+        }
 
-        def store_raw() -> None:
-            placed = cut_segments(self._counter.number(raw, load_id))
-            columns = [*FEED, "seq", "recv_ts", "raw", "segment_no", "segment_pos", *self._places]
-            self.raw.append(with_day(placed.select(*columns)), load_id)
+        def write(name: str) -> DataFrame:
+            return self._stores.append(name, contents[name](), load_id)
 
-        run_together(
-            routed.sparkSession,
-            store_raw,
-            partial(self._counter.count, raw, load_id),
-            partial(self.typed.append, normalized, load_id),
-        )
-        received = routed.select(*_SUBSCRIPTION, F.col("seq").alias("last_seq"))
-        tallies = [received.withColumn("n_frames", F.lit(1)), *self._just_stored()]
-        self._tallies.append(union_all(tallies), load_id)
-
-    def _just_stored(self) -> list[DataFrame]:
-        """The last load's rows in each store, with a 1 in the count that they add to."""
-        opening = F.when(F.col("segment_pos") == 0, F.struct("segment_no", "seq"))
-        records = self.typed.read_all("provider", "feed_symbol", read=Table.read_last_load)
-        frames = self.raw.read_last_load().select(*FEED, opening.alias("last_segment"))
-        stores = [
-            (frames, "raw", "n_stored"),
-            (records.withColumnRenamed("feed_symbol", "symbol"), "normalized", "n_stored"),
-            (self.typed.quarantine.read_last_load().select(*FEED), "normalized", "n_rejected"),
-        ]
-        return [rows.withColumns({"mode": F.lit(mode), it: F.lit(1)}) for rows, mode, it in stores]
+        stored = run_together(frames.sparkSession, *[partial(write, name) for name in contents])
+        self._tallies.add(frames, dict(zip(contents, stored)), load_id)
 
 
 def record_feeds(
@@ -226,5 +223,27 @@ def record_feeds(
     """
     recorder = Recorder(configs.sparkSession, output_folder)
     landing = read_landing(configs.sparkSession, input_folder, input_format, stream=True)
-    recorder.run(configs, capabilities, landing, every)
+    recorder.configure(configs, capabilities)
+    recorder.run(landing, every)
     return recorder.report()
+
+
+def record_edition(
+    configs: DataFrame,
+    capabilities: DataFrame,
+    input_folder: str,
+    output_folder: str,
+    since: datetime | None,
+    as_of: datetime,
+) -> DataFrame:
+    """Restart with configs that hold from ``since``, record and archive, and report per period."""
+    spark = configs.sparkSession
+    recorder = Recorder(spark, output_folder, by_destination=True)
+    recorder.configure(configs, capabilities, since)
+    landed = read_landing(spark, input_folder, "parquet")
+    run_together(
+        spark,
+        partial(recorder.run, read_landing(spark, input_folder, "parquet", stream=True)),
+        partial(recorder.archive_closed_periods, landed.frames, as_of),
+    )
+    return recorder.periods()

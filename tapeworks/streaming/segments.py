@@ -5,6 +5,7 @@ greater ``seq`` is numbered on arrival, as a collector's buffer would. Files tha
 hold their frames in any order, so these streams must be read with ``whole_loads``.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,27 +29,23 @@ from tapeworks.storage.table import Table
 from tapeworks.streaming.loads import NEW_FRAMES
 
 
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*FEED).agg(F.sum("n_earlier").alias("n_earlier"))
-
-
 class MessageCounter:
-    """Counts each feed's messages from load to load.
+    """Counts the messages of each feed, or of each value of finer ``keys``, from load to load.
 
     The counts live in a table and not in per-key stream state, which would pass a busy feed
     through a single task.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._counts = Table(spark, f"{folder}/counts", merge=_add_up)
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = FEED) -> None:
+        self._keys, self._counts = keys, Table(spark, f"{folder}/counts", merge=self._add_up)
 
     def number(self, messages: DataFrame, load_id: int) -> DataFrame:
         """Add ``message_no`` to a load's distinct messages."""
-        slices = Slices(messages, FEED, ["seq"])
+        slices = Slices(messages, self._keys, ["seq"])
         numbered = slices.scan(messages, message_no=row_count(Reach.BEFORE))
         if self._counts.exists(before=load_id):
             numbered = (
-                Lookup(self._counts.read(before=load_id), FEED)
+                Lookup(self._counts.read(before=load_id), self._keys)
                 .join(numbered, "left")
                 .withColumn("message_no", F.col("message_no") + F.zeroifnull("n_earlier"))
             )
@@ -58,6 +55,9 @@ class MessageCounter:
         """Note a load's messages, so that the next load is numbered after them."""
         self._counts.append(messages.withColumn("n_earlier", F.lit(1)), load_id)
 
+    def _add_up(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*self._keys).agg(F.sum("n_earlier").alias("n_earlier"))
+
 
 def keep_segments(
     frames: DataFrame, subscriptions: Subscriptions, folder: str, every: str | None = None

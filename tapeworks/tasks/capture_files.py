@@ -21,7 +21,7 @@ _LENGTH_BYTES = struct.calcsize(_LENGTH)
 SEGMENT_FOLDER = r"/feed_type=[^/]+/\d{12,}-[0-9a-f]{12}/"
 
 DECODED = pa.struct({"messages": pa.list_(pa.string()), "damage": pa.string()})
-LISTED = pa.schema({"relative_path": pa.string(), "is_folder": pa.bool_()})
+LISTED = pa.schema({"relative_path": pa.string(), "is_folder": pa.bool_(), "n_bytes": pa.int64()})
 READ = pa.schema({"relative_path": pa.string(), "file_bytes": pa.binary()})
 WRITTEN = pa.schema(
     {
@@ -97,30 +97,32 @@ def write_segment(segment: pa.Table, root_uri: str) -> pa.Table:
 
 def list_folders(batches: Iterable[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
     """What lies directly in each ``relative_path`` under the root, empty and hidden files too."""
-    files, root = _open_root(root_uri)
+    files, root = open_root(root_uri)
     for batch in batches:
         for folder in batch["relative_path"].to_pylist():
             entries = files.get_file_info(FileSelector(f"{root}/{folder}", allow_not_found=True))
             paths = [posixpath.join(folder, entry.base_name) for entry in entries]
-            yield pa.record_batch([paths, [not entry.is_file for entry in entries]], LISTED)
+            is_folder, sizes = [not it.is_file for it in entries], [it.size for it in entries]
+            yield pa.record_batch([paths, is_folder, sizes], LISTED)
 
 
 def read_files(batches: Iterable[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
-    """Each ``relative_path`` under the root with its ``file_bytes``, one file at a time."""
-    files, root = _open_root(root_uri)
+    """Each ``relative_path`` under the root with its first ``n_bytes``, one file at a time."""
+    files, root = open_root(root_uri)
     for batch in batches:
-        for path in batch["relative_path"].to_pylist():
+        for path, size in zip(batch["relative_path"].to_pylist(), batch["n_bytes"].to_pylist()):
             with files.open_input_file(f"{root}/{path}") as file:
-                yield pa.record_batch([[path], [file.read()]], READ)
+                yield pa.record_batch([[path], [file.read(size)]], READ)
 
 
-def _open_root(uri: str) -> tuple[FileSystem, str]:
+def open_root(uri: str) -> tuple[FileSystem, str]:
+    """The file system of a folder's address, and the folder's path in it."""
     return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
 
 
 def _create_once(root_uri: str, folder: str, name: str, content: bytes) -> None:
     """Create the file unless it exists. It is written under a hidden name and then renamed."""
-    files, root = _open_root(root_uri)
+    files, root = open_root(root_uri)
     path, draft = f"{root}/{folder}/{name}", f"{root}/{folder}/.{uuid.uuid4().hex}"
     if files.get_file_info(path).type == FileType.File:
         return

@@ -1,5 +1,6 @@
 """What the batch jobs leave on disk, and what happens when they run again."""
 
+import shutil
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -10,7 +11,8 @@ from tapeworks.operators.frames import text_frames
 from tapeworks.plans.catalog import sql_definition
 from tapeworks.plans.health.jobs import export_metrics_text
 from tapeworks.plans.recording import jobs
-from tapeworks.sinks.archive import DamagedArchiveError
+from tapeworks.sinks.archive import MOST_SMALL_PACKS, Archive, DamagedArchiveError
+from tapeworks.sinks.catalog_tables import BUCKET_KEY, CatalogTables
 from tapeworks.sinks.history import extend_history
 from tapeworks.sinks.merged_trades import MergedTrades
 from tapeworks.sinks.stores import quarantine, raw_store
@@ -130,7 +132,7 @@ def daily_archive_input(folder, *seqs):
 
 
 def first_day_files(folder):
-    return set(folder.rglob("*=2025-03-30/*.parquet"))
+    return set(folder.rglob("*=2025-03-30/**/*.parquet"))
 
 
 def test_archiving_one_day_neither_reads_nor_rewrites_another(spark, tmp_path):
@@ -154,6 +156,40 @@ def test_the_manifest_catches_up_with_a_run_that_died_before_listing(spark, tmp_
     assert_same_rows(manifest.select("first_seq"), [(0,), (DAY,)])
 
 
+def test_a_changed_schedule_or_bucket_archives_no_frame_again(spark, tmp_path):
+    archive, data_dir = str(tmp_path / "archive"), daily_archive_input(tmp_path, 1, 2, 4)
+    jobs.archive_periods(spark, data_dir, archive)
+    write_tables(tmp_path, frames=[frame(3, "late")], feed_configs=[config(2, r2_bucket="")])
+    manifest = jobs.archive_periods(spark, data_dir, archive)
+    assert_same_rows(manifest.select("schedule", "n_messages"), [("daily", 3), ("weekly", 1)])
+    restored = jobs.restore_archive(spark, archive, None, at(0), at(DAY)).select("seq", "bucket")
+    assert_same_rows(restored, [(1, "cold"), (2, "cold"), (3, ""), (4, "cold")])
+
+
+def test_a_period_stays_in_few_files_as_late_frames_keep_coming(spark, tmp_path):
+    archive, seqs = Archive(spark, str(tmp_path)), range(2 * MOST_SMALL_PACKS + 2)
+    for seq in seqs:
+        late = text_frames(spark_table(spark, "frames", [frame(0, "a"), frame(seq, "a")]))
+        archive.add_closed_periods(late.selectExpr("*", "'b' bucket", "'daily' schedule"), at(DAY))
+    for pack in archive.obsolete_packs().collect():
+        shutil.rmtree(tmp_path / "frames/bucket=b/period_start=2025-03-30" / f"pack={pack.pack}")
+    assert len(first_day_files(tmp_path)) == 2
+    assert_same_rows(archive.restore(at(0), at(DAY), f"{tmp_path}/back").select("seq"), zip(seqs))
+
+
+def test_bucketed_tables_register_from_their_folder_and_join_unshuffled(spark, sample_dir, tmp_path):
+    folder = str(tmp_path / "it's here")
+    jobs.write_catalog_tables(spark, sample_dir, folder, "first_", buckets=3)
+    session = spark.newSession()
+    for _ in range(2):
+        CatalogTables(session, folder).register("again_")
+    joined = session.table("again_trades").join(session.table("again_ticks").hint("merge"), BUCKET_KEY)
+    assert joined.collect()
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    orders = session.sql("SELECT * EXCEPT (recv_ts, minute_start, day) FROM again_orders")
+    assert_same_rows(orders, run_sql(sql_definition("normalize_orders"), sample_dir))
+
+
 def test_overlapping_restores_give_their_union_and_a_damaged_period_is_named(spark, tmp_path):
     archive, output = tmp_path / "archive", str(tmp_path / "restored")
     data_dir = daily_archive_input(tmp_path, 4, 5, 5, 9, DAY, DAY + 1)
@@ -205,3 +241,13 @@ def test_merging_one_day_neither_reads_nor_rewrites_another(spark, tmp_path):
     assert first_day_files(tmp_path) == before
     expected = [(1, 1.0, "kept"), (2, 5.0, "kept"), (3, 7.0, "updated"), (4, 1.0, "inserted")]
     assert_same_rows(merged.read().select("seq", "qty", "action"), expected)
+
+
+def test_the_merge_job_leaves_old_files_and_old_days_shut(spark, tmp_path):
+    output, trades = tmp_path / "output", [stored(1, 0, price=1.0, qty=1.0)]
+    data_dir = write_tables(tmp_path / "data folder", trades=trades, frames=[])
+    jobs.merge_trades(spark, data_dir, str(output))
+    write_tables(tmp_path / "data folder", frames=[trade_frame(DAY, at(DAY))])
+    with unreadable(first_day_files(output)):
+        merged = jobs.merge_trades(spark, data_dir, str(output))
+    assert_same_rows(merged.select("seq", "action"), [(1, "kept"), (DAY, "inserted")])

@@ -12,6 +12,7 @@ from tapeworks.operators.log_events import log_events
 from tapeworks.plans.catalog import all_jobs, jobs_of, sql_definition
 from tapeworks.schemas import FEED, TABLE_SCHEMAS
 from tapeworks.session import LOAD_BYTES
+from tapeworks.sinks.destinations import place_of
 from tapeworks.sinks.stores import quarantine, raw_store
 from tapeworks.sources.landing import land_frames
 from tapeworks.sources.log_files import read_log_files
@@ -19,12 +20,13 @@ from tapeworks.sources.tables import read_table, stream_table
 from tapeworks.storage.table import Table
 from tapeworks.streaming import health
 from tapeworks.streaming.forwarding import forward, show_on_console
-from tapeworks.streaming.recorder import Recorder, place_of, record_feeds
+from tapeworks.streaming.recorder import Recorder, record_feeds
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.parallel import run_ahead
 from tests.support.tables import (
     capability,
     config,
+    forget_that_the_load_finished,
     frame,
     read_rows,
     spark_table,
@@ -34,12 +36,13 @@ from tests.support.tables import (
 
 STREAMED_TABLES = ["frames", "log_lines", "trades", "ticks", "order_messages"]
 NUMBERING_JOBS = ["stream_segments", "stream_capture_files", "record_to_destinations"]
+# The column by which a job needs its loads in order.
+LANDING_ORDER = {**dict.fromkeys(NUMBERING_JOBS, "seq"), "publish_closed_candles": "recv_ts"}
 
 
-def cut_into_loads(rows, count, in_seq_order=False):
+def cut_into_loads(rows, count, order=None):
     """Each load also repeats some rows of the earlier ones."""
-    if in_seq_order:
-        rows = sorted(rows, key=lambda row: row.get("seq", 0))
+    rows = sorted(rows, key=lambda row: row.get(order, 0))
     cuts = [len(rows) * number // count for number in range(count + 1)]
     return [
         rows[start:end] + random.Random(start).sample(rows[:start], start // 10)
@@ -47,16 +50,10 @@ def cut_into_loads(rows, count, in_seq_order=False):
     ]
 
 
-def forget_that_the_load_finished(output, load_id):
-    """Leave the folder as if the job had died after its writes, before noting its progress."""
-    for path in (output / "progress" / "commits").glob(f"*{load_id}*"):
-        path.unlink()
-
-
 def run_in_three_loads(spark, odd_dir, tmp_path, name):
     tables = {table: read_rows(odd_dir, table) for table in TABLE_SCHEMAS}
     loads = {
-        table: cut_into_loads(tables.pop(table), 3, in_seq_order=name in NUMBERING_JOBS)
+        table: cut_into_loads(tables.pop(table), 3, LANDING_ORDER.get(name))
         for table in STREAMED_TABLES
     }
     data_dir, output = write_tables(tmp_path, **tables), tmp_path / "output"
@@ -64,7 +61,8 @@ def run_in_three_loads(spark, odd_dir, tmp_path, name):
         write_tables(tmp_path, **{table: loads[table][number] for table in loads})
         result = all_jobs()[name](spark, data_dir, str(output))
         if number == 1:
-            forget_that_the_load_finished(output, number)
+            last = max(int(path.name) for path in output.glob("progress/commits/[0-9]*"))
+            forget_that_the_load_finished(output, last)
     return result
 
 
@@ -147,11 +145,11 @@ def test_each_destination_holds_its_own_feeds_and_reports_scan_no_store(spark, t
     recorder = Recorder(spark, str(output), by_destination=True)
     for feed_type, location in locations.items():
         place = spark.range(1).select(place_of(F.lit(location))).first()[0]
-        (store,) = output.glob(f"raw/*/*/place={place}")
-        assert_same_rows(spark.read.parquet(str(store)).select("feed_type"), [(feed_type,)])
+        store = raw_store(spark, f"{output}/stores/place={place}")
+        assert_same_rows(store.read().select("feed_type"), [(feed_type,)])
         events = log_events(read_log_files(spark, f"{recorder.log_folder}/place={place}"))
         assert_same_rows(events.select("feed_type").distinct(), [(feed_type,)])
-    with unreadable((output / "raw").rglob("*.parquet")):
+    with unreadable((output / "stores").rglob("*.parquet")):
         assert_same_rows(recorder.destinations().select("n_stored", "logged"), [(1, True)] * 3)
         assert_same_rows(recorder.report().select("n_stored"), [(1,)] * 3)
 
