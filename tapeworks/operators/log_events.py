@@ -91,6 +91,13 @@ def log_events(lines: DataFrame) -> DataFrame:
     return _read_lines(lines).where(F.isnotnull("event")).drop("utc_offset_min", "line")
 
 
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """All lines, each with the fields of its event. They are null where it is none."""
+    fields = ["ts", *_event_columns()]
+    blanked = {name: F.when(F.isnotnull("event"), F.col(name)) for name in fields}
+    return _read_lines(lines).withColumns(blanked).drop("utc_offset_min")
+
+
 def unreadable_lines(lines: DataFrame) -> DataFrame:
     """The lines that are no event, unchanged."""
     return _read_lines(lines).where(F.isnull("event")).select(*lines.columns)

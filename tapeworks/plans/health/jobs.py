@@ -21,6 +21,7 @@ from tapeworks.sources.tables import (
     read_table,
 )
 from tapeworks.storage.table import Table
+from tapeworks.streaming.log_follower import LogFollower, stream_appended_bytes
 
 
 def read_feed_log(
@@ -49,6 +50,26 @@ def read_feed_log(
     return events.read()
 
 
+def follow_growing_logs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    log_dir: str | None = None,
+    pattern: str = "*",
+    utc_offset_min: int = 0,
+    every: str | None = None,
+) -> DataFrame:
+    """Deliver each finished line of the growing log files once, and keep feed status current.
+
+    The files are those that fit ``pattern`` in ``log_dir``, by default the data folder's ``logs``.
+    With ``every``, the job keeps following them until it is stopped.
+    """
+    folder = output_folder(spark, "followed-logs", output_dir)
+    follower = LogFollower(spark, folder, utc_offset_min=utc_offset_min)
+    follower.run(stream_appended_bytes(spark, log_dir or f"{data_dir}/logs", pattern), every)
+    return follower.lines().select("log_id", "byte_offset", "line", "ts", *FEED, "event")
+
+
 def _health(spark: SparkSession, data_dir: str) -> DataFrame:
     messages, lines = read_messages(spark, data_dir), read_log_lines(spark, data_dir)
     return metrics.health_metrics(messages, lines, read_subscriptions(spark, data_dir))

@@ -38,13 +38,14 @@ def current_counters(spark: SparkSession, folder: str, subscriptions: Subscripti
     return counters.select(*FEED, "messages_total", "buffer_swaps_total", "last_recv_ts")
 
 
-def _status_table(spark: SparkSession, folder: str) -> Table:
+def status_table(spark: SparkSession, folder: str) -> Table:
+    """The table under an output folder that takes each load's ``summarize_log``."""
     return Table(spark, f"{folder}/status", merge=metrics.merge_log_summaries)
 
 
 def keep_status(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Follow the lifecycle log. A line that lands late never overrides a newer one."""
-    table = _status_table(lines.sparkSession, folder)
+    table = status_table(lines.sparkSession, folder)
 
     def follow(events: DataFrame, load_id: int) -> None:
         table.append(metrics.summarize_log(events), load_id)
@@ -54,7 +55,7 @@ def keep_status(lines: DataFrame, folder: str, every: str | None = None) -> Stre
 
 def current_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed, its last state event, whether it is up, and its reconnect attempts."""
-    return metrics.feed_states(_status_table(spark, folder).read())
+    return metrics.feed_states(status_table(spark, folder).read())
 
 
 def _add_up_rates(rates: DataFrame) -> DataFrame:
