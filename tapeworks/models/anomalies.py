@@ -13,13 +13,16 @@ from tapeworks.functions.times import (
     micros_between,
     parse_provider_time,
     period_no,
+    period_start,
     shift,
 )
 from tapeworks.operators.decode import check_messages
 from tapeworks.operators.delivery import sent_times
-from tapeworks.operators.log_events import is_up, log_events
+from tapeworks.operators.log_events import log_events
 from tapeworks.scaling.lookup import Lookup
 from tapeworks.scaling.rows import union_all
+from tapeworks.scaling.running import Reach, total
+from tapeworks.scaling.slices import scan_derived
 from tapeworks.schemas import FEED, LOG_ORDER
 from tapeworks.session import checkpoint
 
@@ -27,7 +30,7 @@ from tapeworks.session import checkpoint
 OUTLIER_SCORE = 3.5
 
 _FEED_HOUR = [*FEED, "hour_start"]
-_COUNTS = ["n_messages", "n_trouble_events"]
+_COUNTS = ["n_messages", "n_errors"]
 # For normally distributed values, the standard deviation is this many median absolute deviations.
 _SIGMAS_PER_DEVIATION = 1.4826
 _MEDIAN_ACCURACY = 1000
@@ -35,59 +38,63 @@ _MIN_MESSAGES = 5
 
 
 def _hourly_traffic(messages: DataFrame) -> DataFrame:
-    """Latency is measured on every data element, and the rest once per message."""
+    """Latency is measured on every data element, and the rest once per message.
+
+    Medians are exact lower ones, read off histograms so that no hour is gathered in one place.
+    """
     hour = floor_time("recv_ts", HOUR).alias("hour_start")
     sent = F.transform(sent_times(), parse_provider_time)
     latencies = F.transform(sent, lambda time: micros_between(time, "recv_ts"))
-    is_first = F.zeroifnull("data_pos") == 0
-    return (
+    values = F.concat(F.array(F.octet_length("raw")), F.coalesce(latencies, F.array()))
+    histogram = (
         check_messages(messages)
-        .select(
-            *FEED,
-            "seq",
-            hour,
-            F.octet_length("raw").alias("size"),
-            F.isnotnull("reason").cast("int").alias("rejected"),
-            F.posexplode_outer(latencies).alias("data_pos", "latency"),
-        )
+        .select(*FEED, "seq", hour, F.isnotnull("reason").alias("rejected"), values.alias("values"))
         .distinct()
-        .groupBy(*_FEED_HOUR)
-        .agg(
-            F.count_if(is_first).alias("n_messages"),
-            _median(F.when(is_first, F.col("size"))).cast("bigint").alias("median_bytes"),
-            _median(F.col("latency")).alias("median_latency_us"),
-            F.avg(F.when(is_first, F.col("rejected"))).alias("reject_share"),
-        )
+        .select("*", F.posexplode("values").alias("place", "value"))
+        .where(F.isnotnull("value"))
+        .groupBy(*_FEED_HOUR, (F.col("place") == 0).alias("is_size"), "value")
+        .agg(F.count("*").alias("n"), F.count_if("rejected").alias("n_rejected"))
+    )
+    halves = {"n_through": total("n"), "n_above": total("n", Reach.AFTER)}
+    ranked = scan_derived(histogram, [*_FEED_HOUR, "is_size"], ["value"], **halves)
+    is_size, upper = F.col("is_size"), F.when(F.expr("n_through >= n_above"), F.col("value"))
+    n_messages, n_rejected = (F.sum(F.when(is_size, F.col(name))) for name in ("n", "n_rejected"))
+    return ranked.groupBy(*_FEED_HOUR).agg(
+        n_messages.alias("n_messages"),
+        F.min(F.when(is_size, upper)).alias("median_bytes"),
+        F.min(F.when(~is_size, upper)).alias("median_latency_us"),
+        (n_rejected / n_messages).alias("reject_share"),
     )
 
 
 def _silences(traffic: DataFrame) -> DataFrame:
-    """The first hour and the length of each run of empty hours, up to the fleet's last message."""
+    """Each empty hour up to the fleet's last message, with the length of its run of such hours."""
     end = shift(traffic.agg(F.max("hour_start")).scalar(), HOUR)
     resumes = F.lead("hour_start").over(Window.partitionBy(*FEED).orderBy("hour_start"))
-    n_hours = period_no(F.coalesce("resumes", end), HOUR) - period_no("hour_start", HOUR) - 1
+    last_heard, n_hours = period_no("hour_start", HOUR), F.col("n_hours")
     return (
         traffic.withColumn("resumes", resumes)
-        .select(*FEED, shift("hour_start", HOUR).alias("hour_start"), n_hours.alias("n_hours"))
-        .where(F.col("n_hours") > 0)
+        .withColumn("n_hours", period_no(F.coalesce("resumes", end), HOUR) - last_heard - 1)
+        .where(n_hours > 0)
+        .withColumn("hour", F.explode(F.sequence(last_heard + 1, last_heard + n_hours)))
+        .select(*FEED, period_start("hour", HOUR).alias("hour_start"), n_hours)
     )
 
 
 def hourly_profile(messages: DataFrame, lines: DataFrame) -> DataFrame:
-    """A row per feed and hour that has messages, has trouble in the log, or begins a silence.
+    """A row per feed and hour, from the feed's first message through the last one of any feed.
 
-    ``n_hours`` is how long that silence lasts, and 1 in all other rows.
+    ``n_hours`` is how long the silence around an empty hour lasts, and 1 in all other rows.
     """
     traffic = checkpoint(_hourly_traffic(messages))
-    trouble = (
+    errors = (
         log_events(lines)
-        .where(~is_up())
+        .where(F.col("event") == "error")
         .groupBy(*FEED, floor_time("ts", HOUR).alias("hour_start"))
-        .agg(F.count_distinct(*LOG_ORDER).alias("n_trouble_events"))
+        .agg(F.count_distinct(*LOG_ORDER).alias("n_errors"))
     )
-    every_hour = union_all([traffic, trouble, _silences(traffic)])
-    measures = [F.max(name).alias(name) for name in every_hour.columns if name not in _FEED_HOUR]
-    return every_hour.groupBy(*_FEED_HOUR).agg(*measures).fillna(0, _COUNTS).fillna(1, "n_hours")
+    every_hour = union_all([traffic, _silences(traffic)]).join(errors, _FEED_HOUR, "left")
+    return every_hour.fillna(0, _COUNTS).fillna(1, "n_hours")
 
 
 def _median(value: Column) -> Column:
@@ -108,12 +115,12 @@ def _signals() -> dict[str, tuple[Column, Column]]:
         "size": (F.when(is_busy, F.log1p("median_bytes")), 0.1 + chance),
         "latency": (F.when(is_busy, log_latency), 0.25 + chance),
         "rejects": (F.when(is_busy, F.asin(F.sqrt("reject_share"))), 0.05 + chance / 2),
-        "trouble": (F.sqrt("n_trouble_events"), F.lit(1.0)),
+        "trouble": (F.sqrt("n_errors"), F.lit(1.0)),
     }
 
 
 def score_hours(profile: DataFrame) -> DataFrame:
-    """Add a z-score per signal, the greatest in size as ``anomaly_score``, and its signal."""
+    """Add a z-score per signal, the greatest in size as ``score``, and its signal."""
     signals = _signals()
     hours = checkpoint(profile).withColumns({name: value for name, (value, _) in signals.items()})
 
@@ -136,7 +143,7 @@ def score_hours(profile: DataFrame) -> DataFrame:
     return hours.withColumns(scores).select(
         *profile.columns,
         *scores,
-        worst["z"].alias("anomaly_score"),
+        worst["z"].alias("score"),
         F.when(worst["z"] > 0, worst["signal"]).alias("top_signal"),
         (worst["z"] > OUTLIER_SCORE).alias("is_anomaly"),
     )

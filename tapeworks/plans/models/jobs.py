@@ -1,6 +1,7 @@
 """Jobs that fit a model. Those that predict train before ``cutoff`` and score from it on."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tapeworks.functions.times import instant
 from tapeworks.models import anomalies, liquidity, message_volume, next_move, price_impact
 from tapeworks.operators.frames import text_frames
 from tapeworks.scaling.rows import across_cores, union_all
-from tapeworks.session import checkpoint, output_folder
+from tapeworks.session import checkpoint, output_folder, run_together
 from tapeworks.sources.tables import read_log_lines, read_messages, read_table, read_with_optional
 
 # Fixed instead of read from the wall clock, so that a run can be repeated. Pass your own times.
@@ -56,9 +57,14 @@ def liquidity_clusters(spark: SparkSession, data_dir: str, tiers: int = 4) -> Da
 def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each feed's hours by how far rate, size, latency, rejects or errors are from normal.
 
-    The feeds in ``watched_frames`` are scored too, if the folder has that table.
+    If the folder has ``watched_frames``, that table is scored too, as a ``source`` of its own.
     """
-    frames = union_all(read_with_optional(spark, data_dir, "frames").values())
-    messages = across_cores(text_frames(frames))
-    profile = anomalies.hourly_profile(messages, read_log_lines(spark, data_dir))
-    return anomalies.score_hours(profile)
+    lines = read_log_lines(spark, data_dir)
+
+    def score(source: str, frames: DataFrame) -> DataFrame:
+        profile = anomalies.hourly_profile(across_cores(text_frames(frames)), lines)
+        columns = [*profile.drop("n_hours").columns, "score", "is_anomaly"]
+        return anomalies.score_hours(profile).select(F.lit(source).alias("source"), *columns)
+
+    tables = read_with_optional(spark, data_dir, "frames")
+    return union_all(run_together(spark, *[partial(score, *table) for table in tables.items()]))

@@ -2,11 +2,13 @@
 
 import json
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
+from statistics import median_low
 
 import numpy as np
 
+from tapeworks.models.anomalies import hourly_profile, score_hours
 from tapeworks.models.message_volume import volume_examples
 from tapeworks.plans.catalog import sql_definition
 from tapeworks.plans.models import jobs
@@ -113,7 +115,12 @@ def test_fewer_instruments_than_tiers_are_no_error(spark, tmp_path):
     assert [row.cluster_id for row in tiers.collect()] == [0, 0, 0]
 
 
-def test_exactly_the_disturbed_hours_are_anomalies(spark, tmp_path):
+def scored_hours(spark, frames, lines):
+    tables = spark_table(spark, "frames", frames), spark_table(spark, "log_lines", lines)
+    return score_hours(hourly_profile(*tables))
+
+
+def test_exactly_the_disturbed_hours_are_anomalies(spark):
     dice, frames = random.Random(1), []
     disturbed = {5: "rate", 10: "rate", 20: "size", 30: "latency", 40: "rejects", 45: "trouble"}
     for hour in range(48):
@@ -128,26 +135,57 @@ def test_exactly_the_disturbed_hours_are_anomalies(spark, tmp_path):
             frames.append(frame(received, raw, "trades"))
     error = f"[{at(45 * 3600):%Y-%m-%d %H:%M:%S}] [ERROR] north | AAA/ZUD | Trades | timed out"
     lines = [{"log_id": 1, "line_no": n, "utc_offset_min": 0, "line": error} for n in range(40)]
-    scores = jobs.feed_anomaly_scores(spark, write_tables(tmp_path, frames=frames, log_lines=lines))
+    scores = scored_hours(spark, frames, lines)
     expected = [(at(3600 * hour), signal) for hour, signal in disturbed.items()]
     assert_same_rows(scores.where("is_anomaly").select("hour_start", "top_signal"), expected)
 
 
-def test_late_elements_behind_a_timely_one_are_flagged_and_silences_count_whole(spark, tmp_path):
+def test_late_elements_behind_a_timely_one_are_flagged_and_silences_count_whole(spark):
     frames = []
     for hour in set(range(48)) - {10, *range(20, 28)}:
         for received in range(3600 * hour, 3600 * hour + 40):
             later = [at(received - (600 if hour == 5 else 0.02))] * 4
             frames.append(trade_frame(received, at(received - 0.02), *later))
-    scores = jobs.feed_anomaly_scores(spark, write_tables(tmp_path, frames=frames, log_lines=[]))
-    late, brief, long = scores.where("is_anomaly").orderBy("hour_start").collect()
+    scores = scored_hours(spark, frames, [])
+    late, brief, long, *rest = scores.where("is_anomaly").orderBy("hour_start").collect()
     assert (late.top_signal, late.n_messages, late.median_latency_us) == ("latency", 40, 600e6)
     assert (brief.n_hours, long.n_hours, long.top_signal) == (1, 8, "rate")
-    assert long.anomaly_score > brief.anomaly_score
+    assert long.score > brief.score and [hour.score for hour in rest] == [long.score] * 7
 
 
 def test_every_hour_with_messages_gets_a_finite_score(strained, odd_dir):
     scores = jobs.feed_anomaly_scores(strained, odd_dir)
-    scored = scores.where("n_messages > 0 AND anomaly_score BETWEEN 0 AND 1e9")
+    scored = scores.where("n_messages > 0 AND score BETWEEN 0 AND 1e9")
     expected = [(*key, count) for key, count in hourly_counts(odd_dir).items()]
-    assert_same_rows(scored.select(*scores.columns[:5]), expected)
+    assert_same_rows(scored.select(*scores.columns[1:6]), expected)
+    medians = f"""
+        SELECT
+            provider, symbol, feed_type, date_trunc('hour', recv_ts) AS hour_start,
+            list(latency_us ORDER BY latency_us)[(count(*) + 1) // 2] AS median_latency_us
+        FROM ({sql_definition("latencies")})
+        GROUP BY ALL
+    """
+    timed = scores.select(*scores.columns[1:5], "median_latency_us").dropna()
+    assert_same_rows(timed, run_sql(medians, odd_dir))
+
+
+def is_disturbed(hour, norm):
+    limits = {
+        "median_bytes": 8 * norm["median_bytes"],
+        "median_latency_us": norm["median_latency_us"] + 1_000_000,
+        "reject_share": norm["reject_share"] + 0.5,
+    }
+    is_off = any(hour[name] is not None and hour[name] > limit for name, limit in limits.items())
+    return not 0 < hour.n_messages <= 8 * norm["n_messages"] or (hour.n_messages >= 5 and is_off)
+
+
+def test_nine_in_ten_disturbed_hours_of_steady_feeds_are_flagged(spark, sample_dir):
+    scores, feeds, flags = jobs.feed_anomaly_scores(spark, sample_dir), defaultdict(list), ([], [])
+    for hour in scores.where("source = 'watched_frames'").collect():
+        feeds[hour[1:4]].append(hour)
+    for hours in feeds.values():
+        values = {name: [it[name] for it in hours if it[name] is not None] for name in scores.columns}
+        norm = {name: median_low(known or [0]) for name, known in values.items()}
+        for hour in hours if norm["n_messages"] >= 10 else []:
+            flags[is_disturbed(hour, norm)].append(hour.is_anomaly)
+    assert np.mean(flags[False]) <= 0.1 and np.mean(flags[True]) >= 0.9
