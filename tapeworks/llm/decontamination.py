@@ -2,6 +2,9 @@
 
 Windows of the items' templates are hash-joined with those of the documents. A Bloom filter of
 bounded size keeps almost all other windows out of that join; it never hides a match.
+
+A window of nothing but numbers would fit any list of numbers, at any place. So only windows with
+some words *seed* a match, and the item's other windows are then looked for at that same offset.
 """
 
 from dataclasses import dataclass
@@ -10,17 +13,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.llm.corpus import KEY, key_columns, keyed_rows, keyed_texts, map_column, utf8
-from tapeworks.llm.templates import WINDOWS, item_windows, screened_windows
+from tapeworks.llm.templates import VERBATIM_VIEW, WINDOWS, item_windows, screened_windows
 from tapeworks.scaling.lookup import Lookup
 from tapeworks.storage.scratch import stage
 
 # The filter has at most 2**21 words of 64 bits, which is 16 MiB. A hash picks a word by its top
 # bits, and bits within that word by the six-bit groups at these shifts.
 _MAX_FILTER_BITS, _PROBES = 21, (0, 6, 12, 18)
+# A seed has this many literals, or else as many as any window of its item.
+_SEED_LITERALS = 3
+_HASHED = ["window", "view", "width"]
+_TEMPLATE = ["item", "view", "n_tokens", "n_literals"]
 
 
 @dataclass(frozen=True)
@@ -28,25 +35,30 @@ class LeakRule:
     """When a document holds a benchmark item.
 
     Windows of ``window`` tokens must cover ``min_tokens`` of the item, or all of a shorter one.
-    Items under ``min_item_tokens`` are too short to recognize. Windows count only if their slots
-    are consistent: where the item repeats a value, the document does, and the other way round.
-    ``min_consistency`` is the share of slot bindings that must be one to one.
+    Over half that many must be literals, or else all that the item has. Windows count only if their
+    slots are consistent: where the item repeats a value, the document does, and the other way
+    round. ``min_consistency`` is the share of slot bindings that must be one to one.
+
+    "Who is NAME" is no particular question. An item with fewer than ``template_tokens`` tokens or
+    ``template_literals`` literals is therefore found with its own values only.
     """
 
     window: int = 8
     min_tokens: int = 13
-    min_item_tokens: int = 5
     min_consistency: float = 0.8
+    template_tokens: int = 5
+    template_literals: int = 3
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Say of each row whether it holds an item of ``benchmark`` (``item_id``, ``text``).
 
     Gives ``doc_id``, ``contaminated`` and ``n_items``. The best covered item, ties going to the
-    least id, gives ``item_id``, ``coverage`` (0 to 1), ``start`` and ``end`` (code points) and
-    ``reparameterised``; these are null for a clean document. Case, punctuation and white space do
-    not matter. Null and empty texts match nothing, on either side. Repeated rows count once and
-    get the same result, and null ids are ids like any other.
+    least id, gives ``item_id``, ``coverage`` (0 to 1), ``start`` and ``end`` (code points),
+    ``reparameterised``, and ``is_short`` for an item so brief that it may be there by chance. These
+    are null for a clean document. Case, white space and punctuation other than arithmetic do not
+    matter. Null and empty texts match nothing, on either side. Repeated rows count once and get the
+    same result, and null ids are ids like any other.
     """
     rows = docs.select("doc_id", *key_columns())
     return (
@@ -69,33 +81,58 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Lookup:
     """The number of items in each contaminated document, and the best covered one."""
-    covered = F.size(_union("covered"))
+    covered = [F.size(_union(name)).alias(name) for name in ("covered", "literals")]
     found = (
         _alignments(_matches(docs, benchmark, rule))
         .where(F.col("consistency") >= rule.min_consistency)
-        .groupBy(*KEY, "item", "view", "n_tokens")
-        .agg(covered.alias("covered"), *_extent(), F.bool_or("changed").alias("reparameterised"))
+        .groupBy(*KEY, *_TEMPLATE)
+        .agg(*covered, *_extent(), F.bool_or("changed").alias("reparameterised"))
         .where(F.col("covered") >= F.least("n_tokens", F.lit(rule.min_tokens)))
+        .where(F.col("literals") >= F.least("n_literals", F.lit(rule.min_tokens // 2 + 1)))
         .withColumn("coverage", F.col("covered") / F.col("n_tokens"))
+        .withColumn("is_short", F.col("n_tokens") < rule.template_tokens)
     )
-    details = F.struct("item.item_id", "coverage", "start", "end", "reparameterised")
+    details = F.struct("item.item_id", "coverage", "start", "end", "reparameterised", "is_short")
     rank = F.struct(-F.col("coverage"), "item", "reparameterised", "view")
     best = F.min_by(details, rank).alias("best")
     return Lookup(found.groupBy(*KEY).agg(F.count_distinct("item").alias("n_items"), best), KEY)
 
 
+def _known_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """The windows of each item's templates, and which of them are seeds."""
+    item = F.struct("item_id", F.xxhash64(utf8()).alias("text_key")).alias("item")
+    items = benchmark.select(item, utf8().alias("text")).distinct()
+    is_telling = F.col("n_tokens") >= rule.template_tokens
+    is_telling &= F.col("n_literals") >= rule.template_literals
+    literals = F.col("width") - F.size(F.array_compact("slots"))
+    most = F.max(literals).over(Window.partitionBy("item", "view"))
+    return (
+        map_column(items, partial(item_windows, width=rule.window), WINDOWS)
+        .where(is_telling | (F.col("view") == VERBATIM_VIEW))
+        .withColumn("is_seed", literals >= F.least(most, F.lit(_SEED_LITERALS)))
+        .withColumn("theirs", F.struct("position", "slots"))
+        .drop("position", "slots", "start", "end")
+    )
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """Each window of a document beside each equal window of an item, which is ``theirs``."""
-    item = F.struct("item_id", F.xxhash64(utf8()).alias("text_key")).alias("item")
-    cut = partial(item_windows, width=rule.window, min_width=rule.min_item_tokens)
-    known = stage(map_column(benchmark.select(item, utf8().alias("text")).distinct(), cut, WINDOWS))
-    count, widths = known.agg(F.count("*"), F.collect_set("width")).first()
+    known = stage(_known_windows(benchmark, rule))
+    figures = F.count("*"), F.count_if("is_seed"), F.collect_set("width")
+    count, n_seeds, widths = known.agg(*figures).first()
     shared = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known, count))
     screen = partial(_screen, widths=widths or [rule.window], shared=shared)
-    windows = stage(map_column(keyed_texts(docs), screen, WINDOWS).drop("n_tokens"))
-    on = ["window", "view", "width"]
-    theirs = known.select(*on, "item", "n_tokens", F.struct("position", "slots").alias("theirs"))
-    return Lookup(theirs, on).join(windows, spread_by="doc_no")
+    windows = stage(map_column(keyed_texts(docs), screen, WINDOWS).drop("n_tokens", "n_literals"))
+    seeded = Lookup(known.where("is_seed"), _HASHED).join(windows, spread_by="doc_no")
+    if n_seeds == count:
+        return seeded
+    offset = (F.col("position") - F.col("theirs.position")).alias("offset")
+    expected = (
+        Lookup(known.where("NOT is_seed"), ["item", "view"])
+        .join(seeded.select(*KEY, "item", "view", offset).distinct(), spread_by="doc_no")
+        .withColumn("position", F.col("offset") + F.col("theirs.position"))
+    )
+    return seeded.unionByName(expected.join(windows, [*KEY, "position", *_HASHED]).drop("offset"))
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
@@ -104,15 +141,16 @@ def _alignments(matches: DataFrame) -> DataFrame:
     A group is no larger than its item.
     """
     first = F.col("theirs.position")
-    bindings = F.zip_with(
-        "theirs.slots", "slots", lambda old, new: F.struct(old.alias("old"), new.alias("new"))
-    )
+    slots = map(F.array_compact, ["theirs.slots", "slots"])
+    bindings = F.zip_with(*slots, lambda old, new: F.struct(old.alias("old"), new.alias("new")))
+    literals = F.transform("slots", lambda slot, place: F.when(slot.isNull(), first + place))
     values = [F.size(F.array_distinct(f"bindings.{side}")) for side in ("old", "new")]
     consistency = F.try_divide(F.least(*values), F.size("bindings"))
     return (
-        matches.groupBy(*KEY, "item", "view", "n_tokens", F.col("position") - first)
+        matches.groupBy(*KEY, *_TEMPLATE, F.col("position") - first)
         .agg(
             _union(F.sequence(first, first + F.col("width") - 1)).alias("covered"),
+            _union(F.array_compact(literals)).alias("literals"),
             _union(bindings).alias("bindings"),
             *_extent(),
         )

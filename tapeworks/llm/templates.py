@@ -3,7 +3,7 @@
 "Ann walks 3 km" and "Mary Lou walks twelve miles" both read NAME walks NUMBER UNIT. A name is known
 by its capital, so a copy in other case has another template. Every text is therefore read in
 several views: in view 0 names are slots, and in view 1 they are ordinary words. View 2 has no
-slots, so it covers a verbatim copy even where the others fuse "12+35*7" into a single token.
+slots, and finds verbatim copies. Words, and operators between two numbers, are the *literals*.
 """
 
 from collections.abc import Callable, Iterable
@@ -28,9 +28,10 @@ from tapeworks.llm.arrays import (
 )
 
 WINDOWS = (
-    "window long, view int, position int, width int, n_tokens int, start int, end int, "
-    "slots array<long>"
+    "window long, view int, position int, width int, n_tokens int, n_literals int, start int, "
+    "end int, slots array<long>"
 )
+VERBATIM_VIEW = 2
 
 # English words that stand for a number.
 _NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
@@ -44,9 +45,11 @@ _UNIT_WORDS = """mm cm m km millimeter centimeter meter metre kilometer kilometr
 # Words that open sentences, where their capital does not make them names.
 _OPENERS = """a an the this that these those if when what which who why how where in on at for of to
     by with from after before and but or so then there it is are was were do does each every find"""
+# Signs of arithmetic.
+_OPERATORS = "+-−*×/÷^=<>"
 
 _WORD, _NUMBER, _UNIT, _NAME, _OPENER = range(5)
-_OTHER, _LETTER, _DIGIT = range(3)
+_OTHER, _LETTER, _DIGIT, _OPERATOR = range(4)
 
 
 class _Tokens(NamedTuple):
@@ -57,30 +60,12 @@ class _Tokens(NamedTuple):
     kinds: np.ndarray
 
 
-class _WindowHashes(SpanHashes):
-    """Hashes of the templates of windows.
-
-    A template that is mostly slots would fit any list of names or numbers, so such a window is
-    hashed by the values of its tokens.
-    """
-
-    def __init__(self, tokens: _Tokens) -> None:
-        is_slot = tokens.kinds != _WORD
-        super().__init__(np.where(is_slot, tokens.kinds, tokens.values))
-        self._literal = SpanHashes(tokens.values)
-        self._slot_lead = offsets_of(np.where(is_slot, 1, -1))
-
-    def between(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
-        literal, template = self._literal.between(starts, ends), super().between(starts, ends)
-        return np.where(self._slot_lead[ends] > self._slot_lead[starts], literal, template)
-
-
-def item_windows(column: pa.Array, width: int, min_width: int) -> tuple[np.ndarray, list]:
-    """All windows of ``width`` tokens; of a shorter text with ``min_width`` tokens, the whole."""
+def item_windows(column: pa.Array, width: int) -> tuple[np.ndarray, list]:
+    """All windows of ``width`` tokens; of a shorter text, the whole."""
 
     def choose(_: SpanHashes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.diff(offsets)
-        counts = np.maximum(sizes - width + 1, sizes >= min_width)
+        counts = np.maximum(sizes - width + 1, sizes > 0)
         return ranges(offsets[:-1], counts), np.repeat(np.minimum(sizes, width), counts)
 
     return _windows(column, choose)
@@ -99,17 +84,19 @@ def screened_windows(
 
 
 def _windows(column: pa.Array, choose: Callable) -> tuple[np.ndarray, list]:
-    """The source rows and ``WINDOWS`` columns of the chosen windows, in all views."""
+    """The source rows and ``WINDOWS`` columns of the chosen windows, in all views.
+
+    ``slots`` has an element per token: the hash of a slot's value, or null for a literal.
+    """
     texts, parts = as_code_points(column), []
     for view, tokens in enumerate(_views(texts)):
         offsets = np.searchsorted(tokens.owners, np.arange(len(column) + 1))
-        hashes = _WindowHashes(tokens)
+        is_literal = tokens.kinds == _WORD
+        hashes = SpanHashes(np.where(is_literal, tokens.values, tokens.kinds))
         firsts, widths = choose(hashes, offsets)
-        slots = np.flatnonzero(tokens.kinds != _WORD)
-        low, high = np.searchsorted(slots, [firsts, firsts + widths])
         fit = firsts + widths <= offsets[tokens.owners[firsts] + 1]
-        firsts, widths, low, counts = firsts[fit], widths[fit], low[fit], (high - low)[fit]
-        owners = tokens.owners[firsts]
+        firsts, widths = firsts[fit], widths[fit]
+        owners, inside = tokens.owners[firsts], ranges(firsts, widths)
         parts.append(
             [
                 owners,
@@ -118,14 +105,16 @@ def _windows(column: pa.Array, choose: Callable) -> tuple[np.ndarray, list]:
                 firsts - offsets[owners],
                 widths,
                 np.diff(offsets)[owners],
+                np.diff(offsets_of(is_literal)[offsets])[owners],
                 tokens.starts[firsts] - texts.offsets[owners],
                 tokens.ends[firsts + widths - 1] - texts.offsets[owners],
-                counts,
-                tokens.values[slots[ranges(low, counts)]].view(np.int64),
+                widths,
+                tokens.values[inside].view(np.int64),
+                is_literal[inside],
             ]
         )
-    owners, *columns, counts, values = map(np.concatenate, zip(*parts))
-    return owners, [*columns, lists(offsets_of(counts), values)]
+    owners, *columns, widths, values, is_literal = map(np.concatenate, zip(*parts))
+    return owners, [*columns, lists(offsets_of(widths), pa.array(values, mask=is_literal))]
 
 
 def _views(texts: Texts) -> list[_Tokens]:
@@ -137,6 +126,10 @@ def _views(texts: Texts) -> list[_Tokens]:
     is_token = classes[bounds[:-1]] != _OTHER
     starts, ends = bounds[:-1][is_token], bounds[1:][is_token]
     owners = owners_of(np.searchsorted(starts, texts.offsets))
+    is_digits, goes_on = classes[starts] == _DIGIT, ~changes(owners)
+    has_operands = np.roll(is_digits, 1) & goes_on & np.roll(is_digits & goes_on, -1)
+    counts = (classes[starts] != _OPERATOR) | has_operands
+    starts, ends, owners = starts[counts], ends[counts], owners[counts]
     values = SpanHashes(lowered).between(starts, ends)
 
     listed = _listed_kinds(values)
@@ -153,6 +146,8 @@ def _views(texts: Texts) -> list[_Tokens]:
 
 
 def _class_of(character: str) -> int:
+    if character in _OPERATORS:
+        return _OPERATOR
     return _DIGIT if character.isnumeric() else _LETTER if character.isalpha() else _OTHER
 
 

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from tapeworks.llm import inputs, jobs
@@ -45,9 +47,13 @@ def test_other_names_numbers_and_units_do_not_hide_an_item(found):
     assert (row.contaminated, row.item_id, row.coverage, row.reparameterised) == (True, 1, 1, True)
 
 
-def test_inconsistent_slots_fragments_and_tiny_items_are_no_leak(found):
-    for doc_id in (4, 5, 8, 9, None):
-        assert tuple(found[1][doc_id]) == (doc_id, False, 0, None, None, None, None, None)
+def test_inconsistent_slots_and_fragments_are_no_leak(found):
+    for doc_id in (4, 5, 9, None):
+        assert tuple(found[1][doc_id]) == (doc_id, False, 0, *[None] * 6)
+
+
+def test_a_tiny_item_is_found_verbatim_and_marked(found):
+    assert [(found[1][key].item_id, found[1][key].is_short) for key in (8, 1)] == [(4, 1), (1, 0)]
 
 
 def test_short_items_match_whole_also_at_the_end_of_a_long_text_and_ties_go_by_id(found):
@@ -55,12 +61,13 @@ def test_short_items_match_whole_also_at_the_end_of_a_long_text_and_ties_go_by_i
     assert [(rows[key].n_items, rows[key].item_id) for key in (6, 7)] == [(2, 2), (3, 1)]
 
 
-def test_items_of_mostly_numbers_are_covered_whole_but_fit_no_other_numbers(spark):
+def test_items_of_mostly_numbers_are_found_by_their_words_and_operators(spark):
     # Exam questions made up for this test.
     items = {
         1: "What is 12 + 35 * 7 - 4 / 2?",
         2: "Find the mean of 12, 15, 18, 21, 24, 27, 30, 33, 36 and 39.",
         3: "Sort 8 3 9 1 7 4 6.",
+        0: "Ann ran 3 km in 20 minutes and Bob ran 5 km in 30 minutes. Who is faster?",
     }
     texts = {key: f"{prose(key, 20)} 5 {item} {prose(9, 20)}" for key, item in items.items()}
     texts |= {
@@ -68,9 +75,12 @@ def test_items_of_mostly_numbers_are_covered_whole_but_fit_no_other_numbers(spar
         5: "What is 11 + 34 * 6 - 3 / 1?",
         6: "Find the mean of 1, 2, 3, 4, 5, 6, 7, 8, 9 and 10.",
         7: "Sort 8 3 9 1 7 4 2.",
+        8: "What is 11 - 34 / 6 + 3 * 1?",
+        9: f"{list(range(500))} and 39.",
+        10: "Zoë ran 7 miles in two hours and Al ran 9 miles in four hours. Who is faster?",
     }
     rows = by_id(find_leaks(documents(spark, texts), benchmark(spark, [*items.items()])))
-    assert [rows[key].item_id for key in texts] == [1, 2, 3, 1, None, None, None]
+    assert [rows[key].item_id for key in texts] == [1, 2, 3, 0, 1, 1, 2, None, None, None, 0]
     for key, item in items.items():
         assert (rows[key].n_items, rows[key].coverage, rows[key].reparameterised) == (1, 1, False)
         assert texts[key][rows[key].start : rows[key].end] == item[:-1]
@@ -84,6 +94,40 @@ def test_other_names_around_the_same_list_of_numbers_do_not_hide_an_item(spark):
     assert [row.doc_id for row in kept.collect()] == [2]
 
 
+def holds_by_hand(item, text):
+    """Lay a list of words and numbers over another at every offset, as template and verbatim."""
+    for blank in (lambda token: "#" if token.isdigit() else token, str):
+        ours, theirs, covered = [*map(blank, item)], [*map(blank, text)], set()
+        for offset in range(-len(item), len(text)):
+            starts = range(max(-offset, 0), len(item) - 7)
+            fitting = [at for at in starts if ours[at : at + 8] == theirs[at + offset :][:8]]
+            places = {at + step for at in fitting for step in range(8)}
+            bound = {(item[at], text[at + offset]) for at in places if ours[at] == "#"}
+            if all(len(set(side)) / len(bound) >= 0.8 for side in zip(*bound)):
+                covered |= places
+        literals = {at for at, token in enumerate(ours) if token != "#"}
+        if len(covered) >= min(len(item), 13) and len(covered & literals) >= min(len(literals), 7):
+            return True
+    return False
+
+
+def test_leaks_equal_those_of_a_plain_template_matcher(spark):
+    chance = random.Random(1)
+
+    def token(is_number):
+        return str(chance.randrange(60)) if is_number else chance.choice("uvwxyz") * 2
+
+    shapes = [chance.sample([0] * words + [1] * (20 - words), 20) for words in (3, 5, 8, 12, 18)]
+    items = [[*map(token, shape)] for shape in shapes]
+    texts = [[token(True) if it.isdigit() else it for it in item] for item in items * 40]
+    for text in texts:
+        text[chance.randrange(20)] = token(chance.random() < 0.5)
+    expected = {n for n, text in enumerate(texts) if any(holds_by_hand(it, text) for it in items)}
+    docs, known = ([*enumerate(map(", ".join, lists))] for lists in (texts, items))
+    found = find_leaks(documents(spark, docs), benchmark(spark, known)).where("contaminated")
+    assert by_id(found).keys() == expected and 50 < len(expected) < 190
+
+
 def test_leaking_rows_go_and_the_others_keep_their_columns(spark):
     docs = documents(spark, [(1, ORIGINAL), (None, ORIGINAL), (2, SHORT), (2, SHORT), (3, None)])
     kept = drop_leaks(docs, benchmark(spark, [(None, ORIGINAL)]))
