@@ -1,5 +1,6 @@
 """What the corpus jobs take from a data folder, the environment and the session."""
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from tapeworks.llm.toxicity_training import fit_toxicity
 from tapeworks.llm.vocabulary import Vocabulary
 from tapeworks.scaling.rows import across_cores
 
+_log = logging.getLogger(__name__)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table such as ``documents``, ``labels``, ``benchmark`` or ``embeddings``."""
@@ -28,7 +31,10 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
 
 def surrogate_key(spark: SparkSession) -> str:
     """The setting ``spark.tapeworks.surrogateSecret``. The default is public: for trials only."""
-    return spark.conf.get("spark.tapeworks.surrogateSecret", "trial")
+    if key := spark.conf.get("spark.tapeworks.surrogateSecret", None):
+        return key
+    _log.warning("spark.tapeworks.surrogateSecret is not set, so anyone can test these surrogates")
+    return "trial"
 
 
 def is_held_out() -> Column:

@@ -1,26 +1,10 @@
-"""What counts as personal data in a text, as regular expressions and column expressions."""
+"""What counts as an identifier of a person, as regular expressions and column expressions."""
 
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Common given names by script and gender. Only these are recognized without a title.
-GIVEN_NAMES = {
-    ("latin", "female"): """Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Elena
-        Elizabeth Emily Emma Fatima Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa
-        Lucía Margaret Maria María Marie Mary Monika Olivia Patricia Priya Sarah Sofia Susan""",
-    ("latin", "male"): """Ahmed Andrew Antonio Bob Carlos Charles Daniel David François George Hans
-        Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Matthew Michael Miguel Mohammed
-        Paul Peter Pierre Richard Robert Stefan Thomas William Wolfgang""",
-    ("cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Павел Пётр Сергей",
-    ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
-    ("greek", "male"): "Γεώργιος Γιάννης Δημήτρης Κωνσταντίνος Νίκος Παναγιώτης Χρήστος",
-}
-# Titles after which a capitalized word is a name.
-_TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Sr|Sra"
-
 
 class Format(NamedTuple):
     """A kind of identifier: how it looks, the start that reveals nobody, and what is layout."""
@@ -31,17 +15,22 @@ class Format(NamedTuple):
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEXTET = r"\p{XDigit}{1,4}+"
 _NO_YEARS = r"(?!(?:(?:19|20)\d\d[ -]){3})"
+_MAILBOX, _LABEL = r"[\p{L}\p{N}._%+-]", r"[\p{L}\p{N}-]++"
 _SECRET_LABEL = r"(?i:password|passwd|secret|token|api_?key)[\"']? ?[=:] ?[\"']?"
 FORMATS = {
-    "email": Format(
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,8}"
-    ),
+    "email": Format(rf"(?<![._%+-]){_MAILBOX}++@{_LABEL}(?:\.{_LABEL})++", head="[._%+-]*"),
     "card": Format(
         _NO_YEARS + r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}", layout=r"\D"
     ),
+    "iban": Format(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?", layout=" "),
     "national_id": Format(r"\d{3}-\d\d-\d{4}", layout=r"\D"),
     "ip_address": Format(rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
+    "ipv6_address": Format(
+        rf"(?=[a-fA-F:]{{0,38}}+\d){_HEXTET}"
+        rf"(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,6}}::{_HEXTET}(?::{_HEXTET}){{0,5}})"
+    ),
     "phone": Format(
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}",
@@ -53,54 +42,35 @@ FORMATS = {
         head=rf"AKIA|gh[pousr]_|{_SECRET_LABEL}",
     ),
 }
-
-_WORD = r"\p{Lu}\p{Ll}++(?:['-]?\p{Lu}\p{Ll}++)?"
-_GIVEN = [name for names in GIVEN_NAMES.values() for name in names.split()]
-_FORMATTED = "|".join(form.pattern for form in FORMATS.values())
+IDENTIFIER = "|".join(form.pattern for form in FORMATS.values())
 
 
-def _standing_alone(pattern: str) -> str:
+def standing_alone(pattern: str) -> str:
+    """The pattern, where no letter or digit adjoins it."""
     return rf"(?<![\p{{L}}\p{{N}}])(?:{pattern})(?![\p{{L}}\p{{N}}])"
 
 
-# Matches every mention, and also capitalized words that turn out to be no names.
-POSSIBLE_MENTION = _standing_alone(f"{_FORMATTED}|{_WORD}")
-# A word that is merely said twice is no full name.
-_PERSON = r"(?=\p{Lu})" + _standing_alone(
-    rf"(?:{_TITLES})\.? (?:(?:{'|'.join(_GIVEN)}) )?{_WORD}"
-    rf"|(?=(\p{{L}}++) (?!\1\b)\p{{Lu}})(?:(?:{'|'.join(_GIVEN)}) ){{1,2}}{_WORD}"
-)
+def identifiers(text: Column) -> Column:
+    """The distinct identifiers in a text. Most texts lack the marks that every one of them has."""
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(standing_alone(IDENTIFIER)), 0))
+    return F.when(text.rlike("[0-9@_]") | text.contains("AKIA"), found).otherwise(F.array())
 
 
-def mentions(text: Column) -> Column:
-    """The distinct identifiers in a text, and the single words of its people's names."""
-    identifiers = F.regexp_extract_all(text, F.lit(_standing_alone(_FORMATTED)), 0)
-    people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 0), " ")
-    words = F.regexp_extract_all(people, F.lit(_WORD), 0)
-    return F.array_union(identifiers, F.array_except(words, F.lit(_TITLES.split("|"))))
+def describe_identifiers(mentions: DataFrame) -> DataFrame:
+    """Add each ``mention``'s ``kind``, its ``head`` that stays, and the ``identity`` of the rest.
 
-
-def kind_of(mention: Column) -> Column:
-    """A key of ``FORMATS``, ``given_name`` or ``surname``."""
-    kind = F.when(mention.rlike(f"^(?:{'|'.join(_GIVEN)})$"), "given_name")
+    A head is a country code, for example, or ``password=``. The identity is what all spellings of
+    one entity have in common.
+    """
+    mention, kind = F.col("mention"), F.col("kind")
+    body = F.substr(mention, F.length("head") + 1)
+    kinds, heads, identities = [], [], [F.when(kind.isin("email", "ipv6_address"), F.lower(body))]
     for name, form in FORMATS.items():
-        kind = kind.when(mention.rlike(f"^(?:{form.pattern})$"), name)
-    return kind.otherwise("surname")
-
-
-def head_of(mention: Column, kind: Column) -> Column:
-    """The start of a mention that stays, such as a country code or ``password=``."""
-    heads = [
-        F.when(kind == name, F.regexp_extract(mention, f"^(?:{form.head})", 0))
-        for name, form in FORMATS.items()
-    ]
-    return F.coalesce(*heads, F.lit(""))
-
-
-def identity_of(body: Column, kind: Column) -> Column:
-    """What all spellings of one entity have in common, given a mention without its head."""
-    bare = [
-        F.when(kind == name, F.regexp_replace(body, form.layout, ""))
-        for name, form in FORMATS.items()
-    ]
-    return F.coalesce(F.when(kind == "email", F.lower(body)), *bare, body)
+        kinds.append(F.when(mention.rlike(f"^(?:{form.pattern})$"), name))
+        heads.append(F.when(kind == name, F.regexp_extract(mention, f"^(?:{form.head})", 0)))
+        identities.append(F.when(kind == name, F.regexp_replace(body, form.layout, "")))
+    return (
+        mentions.withColumn("kind", F.coalesce(*kinds))
+        .withColumn("head", F.coalesce(*heads))
+        .withColumn("identity", F.coalesce(*identities))
+    )

@@ -1,24 +1,28 @@
 """Replacing personal data by keyed surrogates, with built-in Spark functions only.
 
 A surrogate looks like what it replaces. Digits stay digits, and letters keep their script, their
-case and whether they are vowels. Cards pass the Luhn check, and addresses are valid. A given name
-becomes another of its script and gender, and a surname keeps an ending that shows gender.
+case and whether they are vowels. Cards and IBANs pass their checks, and addresses are valid. A
+listed given name becomes another of its script and gender, a learned one gets an ending of its
+gender, and a surname keeps an ending that shows gender.
 
 One entity gets one surrogate throughout the corpus, however it is laid out. No two entities share
-one, and none gets a value that the corpus really holds; only given names are swapped among
-themselves. Whoever has the key can test guesses, so keep it, and the job's plans, secret.
+one, and none gets a value that the corpus really holds; only listed given names and initials are
+swapped among themselves. Whoever has the key can test guesses, so keep it and the plans secret.
 """
 
 import hashlib
 import hmac
+from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.llm import personal_data
+from tapeworks.functions.logic import let
+from tapeworks.llm import personal_data, person_names
 from tapeworks.llm.corpus import KEY, key_columns, keyed_rows
 from tapeworks.scaling.lookup import salted_join
 from tapeworks.scaling.rows import with_costly_columns
+from tapeworks.session import shuffle_partitions
 from tapeworks.storage.scratch import stage
 
 # Classes of characters, and what replaces them. The first class that fits counts.
@@ -40,6 +44,15 @@ _ALPHABETS = {
 }
 # Endings of surnames that show gender.
 _GENDERED = r"(?<=..)(?:[оеё]ва?|ина?|ский|ская|[oe]va?|sk[ia]|[οό]ς|[ηή]ς?|[αά]ς|ο[υύ])$"
+# What an invented given name ends with, by script: for a woman and for a man.
+_GIVEN_ENDINGS = {"Latin": ("a", "o"), "Cyrillic": ("а", "ий"), "Greek": ("α", "ος")}
+# These kinds are swapped among themselves, and need no invented surrogates.
+_SWAPPED = ["listed_name", "initial"]
+# Matches every mention, and also capitalized words that turn out to be no names.
+_POSSIBLE_MENTION = personal_data.standing_alone(
+    f"{personal_data.IDENTIFIER}|{person_names.NAME_WORD}"
+)
+_WHOLE_IDENTIFIER = f"^(?:{personal_data.IDENTIFIER})$"
 # After this many collisions a format counts as used up, and surrogates may be longer.
 _STRICT_ATTEMPTS = 16
 _ATTEMPTS_PER_ROUND, _MAX_ROUNDS = 8, 32
@@ -48,10 +61,10 @@ _ATTEMPTS_PER_ROUND, _MAX_ROUNDS = 8, 32
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Give each row its ``doc_id``, its ``text`` with surrogates, and ``n_replaced`` mentions.
 
-    E-mail addresses, phone, card and national id numbers, IPv4 addresses, secrets and names are
-    replaced. A name is a listed given name with a surname, or follows a title; once a document has
-    named a person, it loses the lone given name and surname too. Other text stays as it is, and a
-    null text stays null. Repeated rows get the same result, and null ids are ids like any other.
+    E-mail and IP addresses, phone, card, bank and national id numbers, secrets and the names that
+    ``person_names`` finds are replaced, in texts of any length. Once a document has named a person,
+    it loses the lone given name and surname too. Other text stays as it is, and a null text stays
+    null. Repeated rows get the same result, and null ids are ids like any other.
     """
     return _rewritten(docs, key).select("row.doc_id", "text", "n_replaced")
 
@@ -78,9 +91,10 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     entity, value = ["kind", "identity"], ["kind", "surrogate"]
     real = waiting = stage(entities.select(*entity).distinct())
     assigned, attempts = real.withColumn("surrogate", F.col("identity")).limit(0), [0]
+    tasks = shuffle_partitions(entities.sparkSession)
     for _ in range(_MAX_ROUNDS):
         won = stage(
-            _proposals(waiting, attempts, key)
+            _proposals(waiting.repartition(tasks, *entity), attempts, key)
             .join(real.toDF(*value).union(assigned.select(*value)), value, "left_anti")
             .groupBy(*value)
             .agg(F.min(F.struct("attempt", "identity")).alias("claim"))
@@ -96,11 +110,11 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 def _rewritten(docs: DataFrame, key: str) -> DataFrame:
     text, swaps = F.col("row.text"), F.col("swaps")
-    found = F.regexp_extract_all(text, F.lit(personal_data.POSSIBLE_MENTION), 0)
+    found = F.regexp_extract_all(text, F.lit(_POSSIBLE_MENTION), 0)
     rows = keyed_rows(docs).join(_swaps(docs, key), KEY, "left")
     rows = with_costly_columns(rows, found=F.when(swaps.isNotNull(), found).otherwise(F.array()))
     pieces = F.zip_with(
-        F.split(text, personal_data.POSSIBLE_MENTION),
+        F.split(text, _POSSIBLE_MENTION),
         "found",
         lambda gap, old: F.concat(gap, F.coalesce(F.try_element_at(swaps, old), old, F.lit(""))),
     )
@@ -114,21 +128,15 @@ def _rewritten(docs: DataFrame, key: str) -> DataFrame:
 
 def _swaps(docs: DataFrame, key: str) -> DataFrame:
     """For each document with personal data, a map from its mentions to their replacements."""
-    mention, kind, body = F.col("mention"), F.col("kind"), F.col("body")
-    mentions = stage(
-        docs.select(*key_columns(), personal_data.mentions(F.col("text")).alias("mentions"))
-        .select(*KEY, F.explode_outer("mentions").alias("mention"))
-        .where(mention.isNotNull())
-        .transform(with_costly_columns, kind=personal_data.kind_of(mention))
-        .withColumn("head", personal_data.head_of(mention, kind))
-        .withColumn("body", F.substr(mention, F.length("head") + 1))
-        .withColumn("identity", personal_data.identity_of(body, kind))
-    )
-    surrogates = assign_surrogates(mentions.where(kind != "given_name"), key)
-    replacement = F.coalesce(
-        F.try_element_at(_given_name_cycle(key), mention),
-        F.concat("head", _laid_out(F.col("surrogate"), body, F.col("identity"))),
-    )
+    mention, kind, identity = F.col("mention"), F.col("kind"), F.col("identity")
+    mentions = _mentions(docs)
+    surrogates = assign_surrogates(mentions.where(~kind.isin(_SWAPPED)), key)
+    body = F.substr(mention, F.length("head") + 1)
+    swapped = F.coalesce(F.try_element_at(_cycle_of_names(key), identity), F.lit("X"))
+    invented = F.concat("head", _laid_out(F.col("surrogate"), body, identity))
+    replacement = F.when(kind.isin(_SWAPPED), swapped).otherwise(invented)
+    is_shouted = kind.endswith("name") & (mention != identity)
+    replacement = let(replacement, lambda it: F.when(is_shouted, F.upper(it)).otherwise(it))
     return (
         salted_join(mentions, surrogates, ["kind", "identity"], "left", "doc_no")
         .groupBy(*KEY)
@@ -136,14 +144,30 @@ def _swaps(docs: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _mentions(docs: DataFrame) -> DataFrame:
+    """Every identifier and every word of a name, from one pass over the texts."""
+    text = F.col("text")
+    both = F.array(personal_data.identifiers(text), person_names.possible_names(text))
+    found = stage(
+        docs.select(*key_columns(), F.posexplode_outer(both).alias("is_run", "mentions"))
+        .select(*KEY, "is_run", F.explode("mentions").alias("mention"))
+    )
+    identifiers = personal_data.describe_identifiers(found.where("is_run = 0").drop("is_run"))
+    names = person_names.name_words(found.where("is_run = 1")).withColumn("head", F.lit(""))
+    return stage(identifiers.unionByName(names.where(~F.col("mention").rlike(_WHOLE_IDENTIFIER))))
+
+
 def _keyed(key: str, text: str) -> str:
     return hmac.new(key.encode(), text.encode(), hashlib.sha256).hexdigest()
 
 
-def _given_name_cycle(key: str) -> Column:
-    """Map each given name to the next of its script and gender, in an order that the key sets."""
+def _cycle_of_names(key: str) -> Column:
+    """Map each listed name to the next of its script and gender, in an order that the key sets.
+
+    Initials from A to Z are mapped in the same way.
+    """
     pairs = []
-    for names in personal_data.GIVEN_NAMES.values():
+    for names in [*person_names.GIVEN_NAMES.values(), " ".join(ascii_uppercase)]:
         order = sorted(names.split(), key=lambda name: _keyed(key, name))
         pairs += map(":".join, zip(order, order[1:] + order[:1]))
     return F.str_to_map(F.lit(",".join(pairs)))
@@ -156,18 +180,20 @@ def _proposals(entities: DataFrame, attempts: list[int], key: str) -> DataFrame:
     ending = F.when(kind == "surname", F.regexp_extract(identity, _GENDERED, 0))
     ending = ending.when(kind == "email", F.regexp_extract(identity, r"\.[^.]+$", 0)).otherwise("")
     stem = F.left(identity, F.length(identity) - F.length("ending"))
-    is_hex = (kind == "secret") & identity.rlike(r"^\p{XDigit}+$")
-    drawn = F.col("drawn")
+    is_hex = kind.isin("secret", "ipv6_address") & identity.rlike(r"^[\p{XDigit}:]+$")
+    lengthened, drawn = F.concat(F.repeat(F.left(stem, F.lit(1)), growth), stem), F.col("drawn")
     surrogate = (
         F.when(kind == "ip_address", _ip_address(identity, growth > 0))
         .when(kind == "card", _with_check_digit(F.overlay(drawn, F.left(identity, F.lit(1)), 1, 2)))
-        .when((kind == "surname") & (growth > 0), F.initcap(drawn))
+        .when(kind == "iban", _iban(F.left(identity, F.lit(2)), F.substr(drawn, growth + 5)))
+        .when(kind.isin("female_name", "male_name"), _with_gender(F.initcap(drawn), kind))
+        .when(kind.endswith("name") & (growth > 0), F.initcap(drawn))
         .otherwise(drawn)
     )
     return (
         entities.withColumn("attempt", F.explode(F.lit(attempts)))
         .transform(with_costly_columns, seed=seed, ending=ending, is_hex=is_hex)
-        .withColumn("drawn", _redrawn(F.concat(F.repeat(F.left(stem, F.lit(1)), growth), stem)))
+        .transform(with_costly_columns, drawn=_redrawn(lengthened))
         .select("kind", "identity", "attempt", F.concat(surrogate, "ending").alias("surrogate"))
     )
 
@@ -181,7 +207,7 @@ def _redrawn(template: Column) -> Column:
     """Replace each letter and digit by one of its class."""
 
     def redraw(old: Column, position: Column) -> Column:
-        alphabet = F.when(F.col("is_hex") & old.rlike(r"\D"), "abcdef")
+        alphabet = F.when(F.col("is_hex") & old.rlike("[a-fA-F]"), "abcdef")
         for members, letters in _ALPHABETS.items():
             alphabet = alphabet.when(old.rlike(f"(?iu){members}"), letters)
         alphabet = alphabet.otherwise(old)
@@ -213,17 +239,38 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(digits, F.pmod(-total, 10).cast("string"))
 
 
+def _iban(country: Column, account: Column) -> Column:
+    """Join a country and an account with the two check digits that make the whole 1 modulo 97."""
+
+    def carry(rest: Column, character: Column) -> Column:
+        value = F.conv(character, 36, 10).cast("int")
+        return (rest * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), carry)
+    return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
+
+
+def _with_gender(name: Column, kind: Column) -> Column:
+    """Give an invented name the ending of its script and gender."""
+    endings = [
+        F.when(name.rlike(rf"\p{{Is{script}}}$"), F.when(kind == "female_name", hers).otherwise(his))
+        for script, (hers, his) in _GIVEN_ENDINGS.items()
+    ]
+    stem = F.regexp_replace(name, "(?<=..)[aeiouаеиоуяαεηιοω]$", "")
+    return F.concat(stem, F.coalesce(*endings, F.lit("")))
+
+
 def _laid_out(surrogate: Column, body: Column, identity: Column) -> Column:
     """Give a surrogate the separators and the case of a mention, if it has the usual length."""
 
     def pour(text: Column, old: Column) -> Column:
-        next_digit = F.substring(surrogate, F.regexp_count(text, F.lit(r"\d")) + 1, 1)
-        return F.concat(text, F.when(old.rlike(r"\d"), next_digit).otherwise(old))
+        upcoming = F.substring(surrogate, F.regexp_count(text, F.lit("[0-9A-Z]")) + 1, 1)
+        return F.concat(text, F.when(old.rlike("[0-9A-Z]"), upcoming).otherwise(old))
 
     characters = F.split(body, "")
     return (
         F.when((body == identity) | (F.length(surrogate) != F.length(identity)), surrogate)
-        .when(identity.rlike(r"^\d+$"), F.aggregate(characters, F.lit(""), pour))
+        .when(identity.rlike("^[0-9A-Z]+$"), F.aggregate(characters, F.lit(""), pour))
         .otherwise(F.array_join(F.zip_with(F.split(surrogate, ""), characters, _cased_like), ""))
     )
 
