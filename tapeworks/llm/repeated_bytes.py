@@ -53,7 +53,8 @@ def remove_repeated_bytes(
         raise ValueError("min_length must be positive, and anchor_bytes must fit one index")
     anchor_lengths = sorted({max(min_length // 4, 1), max(min_length * 7 // 8, 1), min_length})
     texts = keyed_texts(docs).select(*KEY, F.lit(0).alias("origin"), "text")
-    return cut_spans(docs, stage(_repeats(texts, min_length, anchor_lengths, anchor_bytes)))
+    spans = stage(_repeats(texts, min_length, anchor_lengths, anchor_bytes))
+    return cut_spans(docs, spans).drop("n_counted")
 
 
 def _repeats(

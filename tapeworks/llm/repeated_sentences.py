@@ -8,7 +8,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.llm.arrays import SpanHashes, Texts, Words, as_bytes, changes, mix, ranges, spaced_words
+from tapeworks.llm.arrays import (
+    SpanHashes,
+    Texts,
+    Words,
+    as_bytes,
+    changes,
+    mix,
+    ranges,
+    spaced_words,
+)
 from tapeworks.llm.corpus import KEY, keyed_texts, map_column
 from tapeworks.llm.spans import cut_spans
 from tapeworks.scaling.lookup import salted_join
@@ -21,45 +30,48 @@ _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 def remove_repeated_sentences(
     docs: DataFrame,
     sentences: int = 3,
-    min_words: int = 20,
+    min_words: int = 1,
     ample_words: int = 25,
     passage_words: int = 51,
 ) -> DataFrame:
     """Remove every sentence that lies in a span which occurred earlier in the corpus.
 
-    A span starts at every sentence and takes ``sentences`` of them. It takes more until it has
-    ``min_words`` words, because "Yes. No. Why?" recurs by chance, and fewer once it has
-    ``ample_words``, so that a passage of a few long sentences is found too.
+    Every run of ``sentences`` sentences is a span. To spare "Yes. No. Why?", which recurs by chance,
+    raise ``min_words``: a run then takes further sentences until it has that many words.
 
-    In run-on text, ``passage_words`` words in a row may enclose no whole span. Four fifths of them
-    then serve as one, and only those words go if they recur. So a document that copies a passage of
-    that length from an earlier one always loses a span, wherever the sentences end.
+    A long passage may hold no such run, so two kinds of *passage* spans are added. One is fewer
+    sentences that have ``ample_words``. The other is four fifths of any ``passage_words`` words that
+    enclose no long span. So a copied passage of that length always loses a span.
 
     Sentences end at a line feed, and with a word that has ".", "!" or "?" after its last ASCII
-    letter or digit. Spans are compared by a 128-bit hash of their words, ignoring white space and
+    letter or digit. Spans are compared by a 96-bit hash of their words, ignoring white space and
     the case of A to Z. The first occurrence, by id and then position, removes nothing.
 
-    Gives each row its ``doc_id``, the remaining ``text``, ``n_removed`` (bytes) and ``removed``
-    (maximal byte spans, each with the white space after it). A null text comes back empty. A
-    repeated row is one document, so it is no repeat of itself. Null ids come last.
+    Gives each row its ``doc_id``, the remaining ``text``, ``n_removed`` (bytes), ``removed``
+    (maximal byte spans, each with the white space after it) and ``n_passage_bytes``, the removed
+    bytes that only passage spans cover. A null text comes back empty. A repeated row is one
+    document, so it is no repeat of itself. Null ids come last.
     """
     if sentences < 1 or not 1 <= min_words <= ample_words < passage_words:
         raise ValueError("need sentences >= 1 and 1 <= min_words <= ample_words < passage_words")
     kernel = partial(
         _hash_spans, sentences=sentences, word_range=(min_words, ample_words), passage=passage_words
     )
-    spans = stage(map_column(keyed_texts(docs), kernel, "start int, end int, high long, low long"))
+    gives = "start int, end int, high long, low int, is_run boolean"
+    spans = stage(map_column(keyed_texts(docs), kernel, gives))
     recurring = spans.groupBy("high").count().where(F.col("count") > 1).select("high")
     spans = stage(salted_join(spans, recurring, ["high"], "left_semi", "doc_no"))
 
     place, content = F.struct(*KEY, "start"), ["high", "low"]
     firsts = spans.groupBy(*content).agg(F.min(place).alias("first"))
     later = salted_join(spans, firsts, content, "inner", "doc_no").where(place != F.col("first"))
-    return cut_spans(docs, later.select(*KEY, "start", "end")).select(
+    n_removed = F.col("n_bytes") - F.length("kept")
+    return cut_spans(docs, later, counted=F.col("is_run")).select(
         "doc_id",
         F.col("kept").cast("string").alias("text"),
-        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        n_removed.alias("n_removed"),
         "removed",
+        (n_removed - F.col("n_counted")).alias("n_passage_bytes"),
     )
 
 
@@ -69,27 +81,38 @@ def _hash_spans(
     texts = as_bytes(column)
     words = spaced_words(texts)
     halves = [SpanHashes(part) for part in (words.hashes, mix(words.hashes))]
-    whole = _sentence_spans(texts, words, sentences, word_range)
-    spans = np.hstack([whole[[0, 1, 1]], _run_on_spans(words, halves, whole, passage)])
-    firsts, stops, reaches = spans[:, np.argsort(spans[0], kind="stable")]
+    runs, whole = _sentence_spans(texts, words, sentences, word_range)
+    shortened = whole[:2, whole[2] == 1]
+    run_on = _run_on_spans(words, halves, whole[:2], passage)
+    spans = np.hstack([runs[[0, 1, 1]], shortened[[0, 1, 1]], run_on])
+    order = np.argsort(spans[0], kind="stable")
+    firsts, stops, reaches = spans[:, order]
 
     owners, starts = texts.locate(words.starts[firsts])
     following = np.append(words.starts, len(texts.units))[reaches]
     ends = np.minimum(following - texts.offsets[owners], texts.lengths[owners])
-    return owners, [starts, ends, *(half.between(firsts, stops).view(np.int64) for half in halves)]
+    high, low = (half.between(firsts, stops).view(np.int64) for half in halves)
+    return owners, [starts, ends, high, low.astype(np.int32), order < runs.shape[1]]
 
 
 def _sentence_spans(
     texts: Texts, words: Words, sentences: int, word_range: tuple[int, int]
-) -> np.ndarray:
-    """Two rows: the number of each span's first word, and that of the word after its last."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of sentences, and the same runs made shorter or longer to have about ample words.
+
+    Rows are the number of each span's first word and that of the word after its last. The second
+    array has a third row that tells which spans were cut short.
+    """
     bounds = _sentence_bounds(texts, words)
     firsts = bounds[:-1]
     owners, _ = texts.locate(words.starts[firsts])
     shortest, longest = (np.searchsorted(bounds, firsts + count) for count in word_range)
-    reach = np.clip(np.arange(len(firsts)) + sentences, shortest, longest)
-    fits = reach <= np.searchsorted(bounds, words.offsets[1:])[owners]
-    return np.stack([firsts[fits], bounds[reach[fits]]])
+    last = np.searchsorted(bounds, words.offsets[1:])[owners]
+    full = np.maximum(np.arange(len(firsts)) + sentences, shortest)
+    cut = np.clip(full, np.searchsorted(bounds, firsts + word_range[1] * 4 // 5), longest)
+    runs = np.stack([firsts, bounds.take(full, mode="clip")])
+    whole = np.stack([firsts, bounds.take(cut, mode="clip"), cut < full])
+    return runs[:, full <= last], whole[:, cut <= last]
 
 
 def _run_on_spans(
@@ -101,8 +124,8 @@ def _run_on_spans(
     passages mostly share their choice (winnowing: Schleimer, Wilkerson and Aiken, 2003).
 
     "la la la" would give a span a word. In a run of equal choices that overlap, all but the first
-    are sure to go, so the second stands for them and reaches to the end of the run. Gives the two
-    rows of ``_sentence_spans``, and a third with the word after the last that goes with each span.
+    are sure to go, so the second stands for them and reaches to the end of the run. Gives each span's
+    first word, the word after its last, and the word after the last that goes with it.
     """
     firsts, stops = whole
     total, width = len(words.hashes), passage * 4 // 5

@@ -7,33 +7,37 @@ from tapeworks.functions.logic import let
 from tapeworks.llm.corpus import KEY, key_columns, utf8
 
 
-def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+def cut_spans(docs: DataFrame, spans: DataFrame, counted: Column | bool = False) -> DataFrame:
     """Remove the half-open byte spans (``KEY``, ``start``, ``end``), which may overlap.
 
     Gives for each row of ``docs`` its ``doc_id``, ``n_bytes``, ``removed`` (the maximal removed
-    spans, in order) and ``kept`` (the other bytes).
+    spans, in order), ``kept`` (the other bytes) and ``n_counted``, the bytes in ``counted`` spans.
     """
     texts = docs.select("doc_id", *key_columns(), utf8().alias("text"))
     removed = F.coalesce("removed", F.array())
-    return texts.join(_merged(spans), KEY, "left").select(
+    return texts.join(_merged(spans, F.lit(counted)), KEY, "left").select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         removed.alias("removed"),
         let(F.col("text"), lambda text: _outside(text, removed)).alias("kept"),
+        F.zeroifnull("n_counted").alias("n_counted"),
     )
 
 
-def _merged(spans: DataFrame) -> DataFrame:
+def _merged(spans: DataFrame, counted: Column) -> DataFrame:
     """Fuse spans that overlap or touch, and list them per document."""
     in_order = Window.partitionBy(*KEY).orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    counted_end, n_counted = F.when(counted, F.col("end")), F.sum("n_counted").alias("n_counted")
+    gain = counted_end - F.greatest("start", F.max(counted_end).over(earlier))
+    opens = F.col("start") > F.max("end").over(earlier)
     return (
-        spans.withColumn("opens", F.col("start") > reached)
+        spans.withColumns({"opens": opens, "n_counted": F.greatest(gain, F.lit(0))})
         .withColumn("island", F.count_if("opens").over(in_order))
         .groupBy(*KEY, "island")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), n_counted)
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"), n_counted)
     )
 
 

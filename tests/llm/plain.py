@@ -59,8 +59,11 @@ def without_repeated_sentences(
     for doc_id in sorted(texts):
         text = (texts[doc_id] or "").encode()
         words, goes = text.lower().split(), set()
-        whole = _sentence_spans(text, count, min_words, ample_words)
-        for first, stop in sorted({*whole.items(), *_run_on_spans(text, whole, passage_words)}):
+        whole = _sentence_spans(text, count, max(min_words, ample_words * 4 // 5), ample_words)
+        runs = _sentence_spans(text, count, min_words, math.inf)
+        shortened = [span for span in whole.items() if span[1] < runs.get(span[0], math.inf)]
+        spans = {*runs.items(), *shortened, *_run_on_spans(text, whole, passage_words)}
+        for first, stop in sorted(spans):
             span = tuple(words[first:stop])
             if span in seen:
                 goes.update(range(first, stop))

@@ -31,6 +31,16 @@ def test_only_later_occurrences_of_a_whole_span_go(spark):
     assert (found[2].n_removed, [*map(tuple, found[2].removed)]) == (47, [(8, 55)])
 
 
+def test_every_run_of_three_sentences_counts_and_passages_are_reported_apart(spark):
+    notice = "We use cookies on this site. They help us improve. Click accept to go on."
+    long = prose(1, 30).replace(".", "")
+    shared = [notice, "Yes. No. Why?", f"{long}. So. There.", f"{long[::-1]}."]
+    texts = {n: f"Own {n}. {text}" for n, text in enumerate(shared * 2)}
+    found = by_id(remove_repeated_sentences(documents(spark, texts)))
+    assert [found[n].n_removed for n in texts] == [0, 0, 0, 0, *(len(it.encode()) for it in shared)]
+    assert [found[n].n_passage_bytes for n in texts] == [0] * 7 + [found[7].n_removed]
+
+
 def test_a_long_passage_is_found_wherever_its_sentences_end(spark):
     chance, firsts, copies = random.Random(2), {}, {}
     for number in range(200):
@@ -56,7 +66,7 @@ def test_a_copy_of_a_periodic_text_goes_to_the_end_of_its_run(spark):
         first, copy, framed = (found[base + period].split() for base in (0, 100, 200))
         assert len(copy) < 51 and len(framed) < 51
         assert len(set(first)) == period and (framed[0], framed[-1]) == ("before", "after")
-    assert found == plain.without_repeated_sentences(texts, 3, 20, 25)
+    assert found == plain.without_repeated_sentences(texts, 3, 1, 25)
 
 
 def test_removal_equals_one_pass_in_id_order(strained):
@@ -78,7 +88,7 @@ def test_run_on_texts_equal_one_pass_in_id_order(spark):
 
 def test_the_job_equals_one_pass_on_the_sample(spark, sample_dir):
     texts = dict(inputs.read_documents(spark, sample_dir).select("doc_id", "text").collect())
-    expected = plain.without_repeated_sentences(texts, 3, 20, 25)
+    expected = plain.without_repeated_sentences(texts, 3, 1, 25)
     assert remainders(jobs.repeated_sentences(spark, sample_dir)) == expected
 
 
