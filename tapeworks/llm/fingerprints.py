@@ -3,10 +3,11 @@
 A rolling hash of the last few characters decides where chunks end, so an edit changes only the
 chunks that it touches. Each chunk gives one letter of a signature. A fingerprint reads
 ``block:fine:coarse``: a mean chunk length, the signature at that length and the one at twice it.
-Monotonous text can have very many chunks. In a long signature, ``(AB*300)`` is AB 300 times over.
+
+In monotonous text the hash triggers all the time or never. Chunks therefore have a least and a
+greatest length, so that every signature has a bounded number of letters of about equal weight.
 """
 
-import re
 from collections.abc import Iterator, Mapping
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tapeworks.llm.arrays import SpanHashes, Texts, as_code_points, offsets_of
+from tapeworks.llm.arrays import SpanHashes, Texts, as_code_points, changes, offsets_of, ranges
 from tapeworks.llm.corpus import BATCH, map_batches, split_batch, utf8
 
 _LETTERS = np.frombuffer(f"{ascii_uppercase}{ascii_lowercase}{digits}+/".encode(), np.uint8)
@@ -25,10 +26,9 @@ _LETTERS = np.frombuffer(f"{ascii_uppercase}{ascii_lowercase}{digits}+/".encode(
 _CONTEXT = 7
 # The block size is the least power of two at which a text has at most this many chunks on average.
 _AIM = 64
-# Monotonous text can trigger far less or far more often than that. Below the first bound the block
-# size is halved; above the second, repeats in the signature are written once, with their count.
-_FEWEST, _LONG = 12, 256
-_REPEAT = re.compile(r"(.{1,64}?)\1{5,}")
+# Chunks stay within this factor of the block size. Triggers that follow another more closely are
+# ignored, and a longer chunk is cut into pieces of one block.
+_SPREAD = 4
 
 
 def fingerprint_texts(rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
@@ -55,76 +55,57 @@ def fingerprint_texts(rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
 def likeness(left: Column | str, right: Column | str) -> Column:
     """How alike two fingerprints are, from 0 to 1; null if either is null.
 
-    Signatures of the same block size score one minus their edit distance over the longer length,
-    and the better score counts. Equal fingerprints score 1, and those with no block size in common
-    score 0. Unrelated texts score about 0.05, because single letters agree by chance.
-
-    Signatures are compared whole, so the time grows with the product of their numbers of chunks.
+    The score is one minus the edit distance of the signatures with a block size in common, over
+    their length. So a short signature weighs little beside a long one. Equal fingerprints score 1,
+    and those with no block size in common score 0. Unrelated texts score about 0.05, because single
+    letters agree by chance.
     """
-    ours, theirs = F.split(_unfolded(left), ":"), F.split(_unfolded(right), ":")
+    ours, theirs = F.split(left, ":"), F.split(right, ":")
     ratio = F.try_divide(ours[0].cast("long"), theirs[0].cast("long"))
     return (
-        F.when(ours == theirs, 1.0)
-        .when(ratio == 1, F.greatest(_score(ours[1], theirs[1]), _score(ours[2], theirs[2])))
-        .when(ratio == 2, _score(ours[1], theirs[2]))
-        .when(ratio == 0.5, _score(ours[2], theirs[1]))
+        F.when(ratio == 1, _score((ours[1], theirs[1]), (ours[2], theirs[2])))
+        .when(ratio == 2, _score((ours[1], theirs[2])))
+        .when(ratio == 0.5, _score((ours[2], theirs[1])))
         .when(ratio.isNotNull(), 0.0)
     )
 
 
-def _unfolded(fingerprint: Column | str) -> Column:
-    """A fingerprint with its repeats written out, so that each chunk has its letter."""
-
-    def write_out(part: Column) -> Column:
-        pieces = F.split(part, r"\*")
-        return F.repeat(pieces[0], F.coalesce(F.get(pieces, 1).cast("int"), F.lit(1)))
-
-    whole = F.array_join(F.transform(F.split(fingerprint, "[()]"), write_out), "")
-    return F.coalesce(F.when(F.contains(fingerprint, F.lit("(")), whole), fingerprint)
-
-
-def _score(left: Column, right: Column) -> Column:
-    return 1 - F.levenshtein(left, right) / F.greatest(F.length(left), F.length(right), F.lit(1))
+def _score(*pairs: tuple[Column, Column]) -> Column:
+    distance = sum(F.levenshtein(*pair) for pair in pairs)
+    length = sum(F.greatest(*map(F.length, pair)) for pair in pairs)
+    return 1 - distance / F.greatest(length, F.lit(1))
 
 
 def _fingerprints(column: pa.Array) -> pa.Array:
     texts = as_code_points(column)
     hashes = SpanHashes(texts.units)
     contexts = hashes.rolling(_CONTEXT).astype(np.uint32)
-    blocks = 2 ** np.ceil(np.log2(np.maximum(texts.lengths / _AIM, 2))).astype(np.uint32)
-    while True:
-        owners, cuts = _triggers(texts, contexts, blocks)
-        too_few = (np.bincount(owners, minlength=len(blocks)) < _FEWEST) & (blocks > 2)
-        if not too_few.any():
-            break
-        blocks[too_few] //= 2
-    is_coarse = contexts[cuts - _CONTEXT] & blocks[owners] == 0
-    fine = _signatures(texts, hashes, owners, cuts)
-    coarse = _signatures(texts, hashes, owners[is_coarse], cuts[is_coarse])
+    blocks = 2 ** np.ceil(np.log2(np.maximum(texts.lengths / _AIM, 2))).astype(np.int64)
+    fine, coarse = (_signatures(texts, hashes, contexts, size) for size in (blocks, 2 * blocks))
     return pa.array(map("{}:{}:{}".format, blocks.tolist(), fine, coarse), pa.string())
 
 
-def _triggers(texts: Texts, contexts: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The text and end of each inner context whose hash is a multiple of the text's block size."""
-    masks = np.repeat(blocks - 1, np.diff(texts.offsets))[: len(contexts)]
+def _cuts(texts: Texts, contexts: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """The ends of inner contexts whose hash the text's block size divides, unless they crowd."""
+    masks = np.repeat((blocks - 1).astype(np.uint32), np.diff(texts.offsets))[: len(contexts)]
     positions = np.flatnonzero(contexts & masks == 0)
     owners, starts = texts.locate(positions)
-    inside = starts + _CONTEXT < texts.lengths[owners]
-    return owners[inside], positions[inside] + _CONTEXT
+    stands_apart = changes(owners) | (np.diff(positions, prepend=0) * _SPREAD >= blocks[owners])
+    return positions[stands_apart & (starts + _CONTEXT < texts.lengths[owners])] + _CONTEXT
 
 
 def _signatures(
-    texts: Texts, hashes: SpanHashes, owners: np.ndarray, cuts: np.ndarray
+    texts: Texts, hashes: SpanHashes, contexts: np.ndarray, blocks: np.ndarray
 ) -> list[str]:
-    counts, has_text = np.bincount(owners, minlength=len(texts.lengths)), texts.lengths > 0
-    starts = np.sort(np.concatenate([texts.offsets[:-1][has_text], cuts]))
-    ends = np.sort(np.concatenate([cuts, texts.offsets[1:][has_text] - 1]))
-    letters = _LETTERS[hashes.between(starts, ends) >> 58].tobytes().decode()
-    bounds = offsets_of(counts + has_text).tolist()
-    return [_folded(letters[start:end]) for start, end in pairwise(bounds)]
-
-
-def _folded(signature: str) -> str:
-    if len(signature) <= _LONG:
-        return signature
-    return _REPEAT.sub(lambda run: f"({run[1]}*{len(run[0]) // len(run[1])})", signature)
+    """A letter per piece. It hashes the chunk up to there, so equal pieces get varied letters."""
+    cuts = _cuts(texts, contexts, blocks)
+    starts = np.sort(np.concatenate([texts.offsets[:-1], cuts]))
+    ends = np.sort(np.concatenate([cuts, texts.offsets[1:] - 1]))
+    lengths, block = ends - starts, blocks[texts.locate(starts)[0]]
+    step = np.where(lengths > _SPREAD * block, block, _SPREAD * block)
+    counts = -(-lengths // step)
+    chunk = np.repeat(np.arange(len(counts)), counts)
+    reached = np.minimum(starts[chunk] + ranges(1, counts) * step[chunk], ends[chunk])
+    letters = _LETTERS[hashes.between(starts[chunk], reached) >> 58].tobytes().decode()
+    bounds = offsets_of(counts)[np.searchsorted(starts, texts.offsets)].tolist()
+    return [letters[start:end] for start, end in pairwise(bounds)]

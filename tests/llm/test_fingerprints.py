@@ -1,4 +1,3 @@
-import re
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -14,9 +13,13 @@ def plain_signature(text: str, block: int) -> str:
     def hashed(part: str) -> int:
         return int(SpanHashes(np.array([*map(ord, part)], np.uint32)).rolling(len(part))[0])
 
-    cuts = [end for end in range(7, len(text)) if hashed(text[end - 7 : end]) % block == 0]
-    letters = f"{ascii_uppercase}{ascii_lowercase}{digits}+/"
-    return "".join(letters[hashed(text[a:b]) >> 58] for a, b in pairwise([0, *cuts, len(text)]))
+    hits = [end for end in range(7, len(text)) if hashed(text[end - 7 : end]) % block == 0]
+    cuts = [end for before, end in pairwise([-block, *hits]) if end - before >= block / 4]
+    letters, signature = f"{ascii_uppercase}{ascii_lowercase}{digits}+/", ""
+    for start, end in pairwise([0, *cuts, len(text)]):
+        inner = range(start + block, end, block) if end - start > 4 * block else []
+        signature += "".join(letters[hashed(text[start:stop]) >> 58] for stop in [*inner, end])
+    return signature
 
 
 def scores(spark, pairs: list[tuple]) -> list[float]:
@@ -26,6 +29,7 @@ def scores(spark, pairs: list[tuple]) -> list[float]:
 
 def test_signatures_equal_those_of_a_plain_scan_wherever_a_text_stands(spark):
     texts = dict(enumerate(["x", "short", "naïve 🙂 " + prose(1, 30), prose(2, 700), prose(3, 9)]))
+    texts[5] = "over and over again " * 200
     docs = documents(spark, [*texts.items(), *texts.items(), (None, None), (7, "")])
     prints = fingerprint_texts(docs, {"text": "score"})
     assert sorted(prints.columns) == sorted(["doc_id", *CLASHING])
@@ -33,6 +37,7 @@ def test_signatures_equal_those_of_a_plain_scan_wherever_a_text_stands(spark):
     assert found[None] == found[7] == "2::"
     for doc_id, text in texts.items():
         block, *signatures = found[doc_id].split(":")
+        assert int(block) == min(2**power for power in range(1, 20) if len(text) <= 64 * 2**power)
         assert signatures == [plain_signature(text, int(block) * scale) for scale in (1, 2)]
 
 
@@ -48,22 +53,22 @@ def test_likeness_falls_with_the_edit_and_covers_the_end_of_a_long_text(spark):
     assert max(map(len, found)) < 600
 
 
-def test_every_chunk_of_a_monotonous_text_counts(spark):
-    text = "over and over again " * 2000
-    texts = dict(enumerate([text, text + "!", text[: len(text) // 2]]))
-    prints = fingerprint_texts(documents(spark, texts), {"text": "print"})
-    found = [row.print for _, row in sorted(by_id(prints).items())]
-    touched, halved = scores(spark, [(found[0], other) for other in found[1:]])
-    assert 0.99 < touched < 1 and halved == pytest.approx(0.5, abs=0.01)
-    written_out = re.sub(r"\((.+?)\*(\d+)\)", lambda run: run[1] * int(run[2]), found[0])
-    block, *signatures = written_out.split(":")
-    assert signatures == [plain_signature(text, int(block) * scale) for scale in (1, 2)]
-    assert len(found[0]) < 100 and len(signatures[0]) > 1000
+def test_monotonous_texts_count_in_full_with_few_letters_and_differ_from_each_other(spark):
+    text, other = "over and over again " * 100_000, "and now another tune" * 100_000
+    half = len(text) // 2
+    pairs = [(text, it) for it in (text + "!", text[:half], text[:half] + other[half:], other)]
+    pairs.append(("best loans " * 100, "cheap here " * 100))
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    prints = fingerprint_texts(rows, {"a": "left", "b": "right"}).collect()
+    touched, halved, rewritten, *unrelated = scores(spark, prints)
+    assert 0.95 < touched < 1 and max(unrelated) < 0.2
+    assert [halved, rewritten] == pytest.approx([0.5, 0.5], abs=0.06)
+    assert max(len(it) for pair in prints for it in pair) < 400
 
 
 def test_only_compatible_block_sizes_are_compared(spark):
     others = ["4:abcf:zz", "8:xy:q", "2:qqqq:abzz", "16:abcd:xy", None]
-    assert scores(spark, [("4:abcd:xy", other) for other in others]) == [0.75, 1, 0.5, 0, None]
+    assert scores(spark, [("4:abcd:xy", other) for other in others]) == [0.5, 1, 0.5, 0, None]
 
 
 def test_an_empty_table_has_no_fingerprints(spark):
