@@ -43,7 +43,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, rules: str | None = None) -> DataFrame:
-    """Allow or block the URL of every page, by rules or by a model that learns from them.
+    """Allow or block the URL of every page, by rules or else by a model of unwanted sites.
 
     ``rules`` names a Parquet table with ``host``, ``path`` and ``blocked`` to use instead of the
     default ones.

@@ -1,5 +1,6 @@
 """Judging URLs by allow and block rules, and by gradient-boosted trees where no rule fits."""
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.classification import GBTClassifier
@@ -19,6 +20,9 @@ _PRIOR_URLS = 10
 # URLs are hashed into folds, and each sees the statistics of the other folds only. Otherwise an
 # example would read its own label off its suffix, and the trees would learn nothing else.
 _FOLDS = 5
+# Words in a host name that mark gambling, drug, adult, advertising and link-farm sites.
+UNWANTED_WORDS = """ads adserver adult bet bets betting casino escort gambling jackpot payday pills
+    poker porn slots spam viagra warez xxx""".split()
 
 
 def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -51,12 +55,18 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return Lookup(winners, ["host", "path"]).join(urls, "left", spread_by="page_id")
 
 
+def label_by_words(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
+    """Weak labels for every ``url``: it is ``blocked`` if its host has one of the words."""
+    is_unwanted = F.arrays_overlap(F.split(_host(), "[^a-z]+"), F.lit(list(words)))
+    return pages.select("url", is_unwanted.alias("blocked"))
+
+
 class UrlModel:
     """Gradient-boosted trees over the look of a URL, fitted to ``url`` and ``blocked``.
 
     The suffix statistics cover all labelled URLs. The trees see at most ``sample_size`` of them,
-    chosen by hash. Repeated examples count once, and those with a null label not at all. Without
-    any example, every URL scores 0.
+    chosen by hash and weighted so that both classes count alike. Repeated examples count once, and
+    those with a null label not at all. Without a blocked example, every URL scores 0.
     """
 
     def __init__(
@@ -71,8 +81,11 @@ class UrlModel:
             .sortWithinPartitions(*order)
             .select("features", F.col("blocked").cast("double").alias("label"))
         )
+        n_blocked, total = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+        class_size = F.when(F.col("label") == 1, n_blocked).otherwise(total - n_blocked)
+        weighted = sample.withColumn("weight", total / (2 * class_size))
         learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0)
-        self._trees = None if sample.isEmpty() else learner.fit(sample)
+        self._trees = learner.setWeightCol("weight").fit(weighted) if n_blocked else None
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``block_score``, the probability that the row's ``url`` should be blocked."""
@@ -100,11 +113,15 @@ def judge_urls(
     """Give each row its ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score``.
 
     The verdict, allow or block, is that of the rule, or else that of a ``UrlModel``. The model
-    learns from ``labelled``, by default from the URLs that the rules decide. A null URL is judged
-    like an empty one. Repeated rows and null ids pass through, and other columns are ignored.
+    learns from ``labelled``. By default it learns from ``label_by_words`` what unwanted sites look
+    like, and so also finds those whose words are not listed. The rules teach it nothing, since they
+    say nothing about the URLs that are left to it.
+
+    URLs of any length are judged whole, and a null one like an empty one. Repeated rows and null
+    ids pass through, other columns are ignored, and an empty table gives an empty table.
     """
-    ruled = apply_rules(pages, rules)
-    scored = UrlModel(ruled if labelled is None else labelled).score(ruled)
+    model = UrlModel(label_by_words(pages) if labelled is None else labelled)
+    scored = model.score(apply_rules(pages, rules))
     blocked = F.coalesce("blocked", F.col("block_score") >= threshold)
     verdict = F.when(blocked, "block").otherwise("allow").alias("verdict")
     return scored.select("page_id", "host", "path", "rule", verdict, "block_score")

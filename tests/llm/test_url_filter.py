@@ -1,10 +1,12 @@
 import random
+from urllib.parse import urlsplit
 
 import pytest
 
-from tapeworks.llm import jobs
-from tapeworks.llm.url_filter import UrlModel, judge_urls, lexical_features
+from tapeworks.llm import inputs, jobs
+from tapeworks.llm.url_filter import UrlModel, judge_urls, label_by_words, lexical_features
 from tests.llm.support import by_id, with_clashes
+from tests.support.tables import read_rows
 
 
 def pages(spark, rows):
@@ -66,6 +68,29 @@ def test_the_trees_are_accurate_on_held_out_urls(spark):
     assert UrlModel(known).score(unseen).where("(block_score >= 0.5) = blocked").count() >= 450
 
 
+def test_unwanted_sites_are_found_among_hosts_that_were_held_out(spark, sample_dir):
+    labelled = label_by_words(inputs.read_corpus_table(spark, sample_dir, "pages"))
+    is_held_out = "crc32(substring_index(parse_url(url, 'HOST'), '.', -3)) % 2 = 0"
+    scored = UrlModel(labelled.where(f"NOT {is_held_out}")).score(labelled.where(is_held_out))
+    rows = scored.selectExpr("blocked", "block_score >= 0.5").collect()
+    hits, (unwanted, flagged) = sum(map(all, rows)), map(sum, zip(*rows))
+    assert hits >= 0.8 * unwanted > 0 and hits >= 0.8 * flagged, (hits, unwanted, flagged)
+
+
+def test_the_job_follows_a_plain_rule_matcher_and_gives_the_rest_both_verdicts(spark, sample_dir):
+    found = by_id(jobs.url_verdicts(spark, sample_dir))
+    for page in read_rows(sample_dir, "pages"):
+        url, row = urlsplit(page["url"]), found[page["page_id"]]
+        fitting = [
+            (len(host + path), host + path, "block" if blocked else "allow")
+            for host, path, blocked in jobs.URL_RULES
+            if f".{url.netloc.lower()}".endswith(f".{host}") and url.path.startswith(path)
+        ]
+        assert (row.rule, row.verdict) == max(fitting, default=(0, None, row.verdict))[1:]
+    unruled = [row.verdict for row in found.values() if not row.rule]
+    assert 0 < unruled.count("block") < 0.1 * len(unruled)
+
+
 def test_either_table_may_be_empty(spark):
     assert judge_urls(pages(spark, []), rules(spark)).collect() == []
     unruled = judge_urls(pages(spark, [(1, "http://a.test/")]), rules(spark, []))
