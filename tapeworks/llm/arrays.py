@@ -6,9 +6,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 # An odd multiplier, so that it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
+# Some long strings collide in every polynomial hash modulo 2**64, so longer words use xxHash.
+_LONG_WORD = 64
 
 
 class Texts(NamedTuple):
@@ -135,6 +138,8 @@ def spaced_words(texts: Texts) -> Words:
     starts, ends = runs((units != 0x20) & ((units < 0x09) | (units > 0x0D)))
     lowered = np.frombuffer(units.tobytes().lower(), np.uint8)
     hashes = SpanHashes(lowered).between(starts, ends)
+    for word in np.flatnonzero(ends - starts > _LONG_WORD):
+        hashes[word] = xxhash.xxh3_64_intdigest(lowered[starts[word] : ends[word]])
     return Words(starts, ends, hashes, np.searchsorted(starts, texts.offsets))
 
 

@@ -180,42 +180,70 @@ def _possible_links(nodes: DataFrame, sets: DataFrame, similarity: Similarity) -
     """The pairs of nodes in different components that exact bounds cannot rule out.
 
     The largest component that holds a shingle does not probe for it, so the members of one large
-    family never meet each other.
+    family never meet each other. The smaller node of a link also shares enough for a partner of its
+    own size. So pages that have a template in common, but too little for that, never meet either.
     """
     prefixes = stage(_prefixes(nodes.join(sets, "node"), similarity))
-    holders = prefixes.groupBy("shingle", "component").count().groupBy("shingle")
+    twins, _ = counted_checkpoint(_twins(prefixes))
+    prefixes = prefixes.drop("profile").join(twins, "node", "left_anti")
+    any_ample = F.bool_or("is_ample").alias("is_ample")
+    holders = prefixes.groupBy("shingle", "component").agg(F.count("*").alias("count"), any_ample)
     largest = F.max_by("component", F.struct("count", "component")).alias("largest")
-    contested = holders.agg(largest, F.count("*").alias("holders")).where(F.col("holders") > 1)
+    is_contested = ((F.count("*") > 1) & F.bool_or("is_ample")).alias("is_contested")
+    contested = holders.groupBy("shingle").agg(largest, is_contested).where("is_contested")
     prefixes = Lookup(contested, ["shingle"]).join(prefixes, spread_by="node")
+    partners = F.explode(F.when(F.col("is_ample"), F.lit([True, False])).otherwise(F.lit([True])))
     probes = prefixes.where(F.col("component") != F.col("largest")).select(
-        "shingle", F.struct("node", "component", "size", "most_common").alias("probe")
+        "shingle",
+        partners.alias("is_ample"),
+        F.struct("node", "component", "size", "most_common").alias("probe"),
     )
     most_common = F.least("most_common", "probe.most_common")
     return (
-        Lookup(probes, ["shingle"])
+        Lookup(probes, ["shingle", "is_ample"])
         .join(prefixes, spread_by="node")
         .where("component = largest OR component > probe.component")
         .where(similarity.holds(most_common, F.col("size") + F.col("probe.size")))
         .select("node", F.col("probe.node").alias("neighbour"))
         .distinct()
+        .union(twins)
     )
 
 
+def _twins(prefixes: DataFrame) -> DataFrame:
+    """The nodes for which another one, their ``neighbour``, can stand in.
+
+    Nodes of one size that share the same shingles with strangers have the same links to them. It is
+    enough to find those for one, if the nodes are in one component or are linked with each other.
+    """
+    kin = F.struct("size", "profile", F.when(~F.col("is_ample"), F.col("component")).alias("within"))
+    nodes = prefixes.where(F.isnotnull("profile")).select("node", kin.alias("kin"))
+    classes = nodes.groupBy("kin").agg(F.min("node").alias("neighbour"), F.count("*").alias("size"))
+    members = Lookup(classes.where("size > 1"), ["kin"]).join(nodes, spread_by="node")
+    return members.where("node != neighbour").select("node", "neighbour")
+
+
 def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles of each node that can be the rarest one it shares with a linked stranger.
 
     If one is, the two have no more in common than that shingle and the node's more frequent ones,
     whose number is ``most_common``. Shingles that stay within one component do not count.
+    ``is_ample`` says if that is enough for a stranger of the same size. The node's rarest shingle
+    carries the ``profile``, a digest of all that count.
     """
     sized = nodes.withColumn("size", F.size("shingles"))
     postings = sized.select("node", "component", "size", F.explode("shingles").alias("shingle"))
     crosses = (F.min("component") != F.max("component")).alias("crosses")
     shared = postings.groupBy("shingle").agg(F.count("*").alias("uses"), crosses).where("crosses")
-    frequent_first = Window.partitionBy("node").orderBy(F.desc("uses"), "shingle")
+    whole_node, most_common = Window.partitionBy("node"), F.col("most_common")
+    frequent_first = whole_node.orderBy(F.desc("uses"), "shingle")
+    digest = F.array(*(F.bit_xor(it).over(whole_node) for it in ("shingle", F.xxhash64("shingle"))))
     return (
         Lookup(shared, ["shingle"])
         .join(postings, spread_by="node")
         .withColumn("most_common", F.row_number().over(frequent_first))
-        .where(similarity.holds(F.col("most_common"), F.col("size") + F.col("most_common")))
-        .select("shingle", "node", "component", "size", "most_common")
+        .withColumn("profile", F.when(most_common == F.count("*").over(whole_node), digest))
+        .withColumn("is_ample", similarity.holds(most_common, 2 * F.col("size")))
+        .where(similarity.holds(most_common, F.col("size") + most_common))
+        .select("shingle", "node", "component", "size", "most_common", "is_ample", "profile")
     )

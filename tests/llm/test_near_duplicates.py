@@ -36,6 +36,21 @@ def test_groups_equal_those_of_all_pairs_also_where_spokes_link_past_the_hub(str
     assert found_groups(groups) == plain.near_duplicate_groups(texts, 4)
 
 
+def test_pages_of_one_template_link_exactly_where_their_own_parts_are_short(spark):
+    template = prose(0, 103)
+    texts = {n: f"{template} {prose(n, 11 + n % 7)}" for n in range(1, 400)}
+    expected = plain.near_duplicate_groups(texts, 4)
+    assert 100 < len(set(expected.values())) < 300
+    groups = near_duplicate_groups(documents(spark, texts), Similarity(shingle_words=4))
+    assert found_groups(groups) == expected
+
+
+def test_a_thue_morse_word_and_its_complement_have_different_shingles():
+    words = ["".join(letters[n.bit_count() % 2] for n in range(2048)) for letters in ("ab", "ba")]
+    _, (first, second) = shingle_sets(pa.array(words, pa.binary()), 4)
+    assert first != second
+
+
 def test_the_job_equals_all_pairs_on_the_sample(spark, sample_dir):
     texts = dict(inputs.read_documents(spark, sample_dir).select("doc_id", "text").collect())
     expected = plain.near_duplicate_groups(texts, 4)
