@@ -6,7 +6,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.llm.arrays import changes, lists, mix, offsets_of, owners_of, ranges
@@ -22,6 +22,8 @@ _EXCERPT = 16
 _MIN_DOCUMENTS, _MIN_RATE_RATIO = 2, 10
 # Its counts must also have this log likelihood ratio, which few of 100,000 cues reach by luck.
 _MIN_SURPRISE = 12
+# A text falls into this many families of look-alikes, and is an example if it leads them all.
+_FAMILIES = 4
 
 
 def fit_toxicity(
@@ -48,7 +50,7 @@ def fit_toxicity(
     sample = _without_look_alikes(texts.drop("doc_id"))
     marked = map_column(
         sample.withColumn("offending", F.when(F.col("toxic") == 1, F.col("text")).otherwise(b"")),
-        partial(_mark, markers=_markers(sample, sample_tokens)),
+        partial(_mark, markers=_markers(sample)),
         f"spans {SPANS}",
         column="offending",
     )
@@ -84,22 +86,19 @@ def _without_look_alikes(sample: DataFrame) -> DataFrame:
     keyed = sample.select("toxic", "text", F.col("text").alias("copy"))
     keyed = stage(map_column(keyed, _families, "families array<long>", column="copy"))
     keyed = keyed.withColumn("key", F.xxhash64("text", "toxic"))
-    later = (
-        keyed.select("key", F.explode("families").alias("family"))
-        .distinct()
-        .withColumn("first", F.min("key").over(Window.partitionBy("family")))
-        .where(F.col("key") != F.col("first"))
-    )
-    unique = keyed.dropDuplicates(["key"]).join(later, "key", "left_anti")
+    members = keyed.select("key", F.explode("families").alias("family"))
+    firsts = members.groupBy("family").agg(F.min("key").alias("key"))
+    leading = firsts.groupBy("key").count().where(F.col("count") == _FAMILIES)
+    unique = keyed.dropDuplicates(["key"]).join(leading, "key", "left_semi")
     return stage(unique.select("toxic", "text"))
 
 
-def _families(column: pa.Array, bands: int = 4) -> tuple[None, list]:
+def _families(column: pa.Array, bands: int = _FAMILIES) -> tuple[None, list]:
     keys = band_keys(signatures(*shingle_sets(column, 3), 2 * bands), bands)
     return None, [lists(np.arange(len(column) + 1) * bands, keys.ravel().view(np.int64))]
 
 
-def _markers(sample: DataFrame, most: int) -> np.ndarray:
+def _markers(sample: DataFrame) -> np.ndarray:
     """The cues that are far more common in toxic documents than those documents' size explains."""
     counts = stage(
         map_column(sample, _cues, "cue long, uses long")
@@ -121,9 +120,8 @@ def _markers(sample: DataFrame, most: int) -> np.ndarray:
         counts.where(share / chance >= _MIN_RATE_RATIO * (1 - share) / (1 - chance))
         .withColumn("surprise", F.col("uses") * divergence)
         .where((F.col("surprise") >= _MIN_SURPRISE) & (F.col("documents") >= _MIN_DOCUMENTS))
-        .orderBy(F.desc("surprise"), "cue")
     )
-    return markers.select("cue").limit(most).toArrow()["cue"].to_numpy().view(np.uint64)
+    return markers.select("cue").toArrow()["cue"].to_numpy().view(np.uint64)
 
 
 def _cues(column: pa.Array) -> tuple[np.ndarray, list]:
