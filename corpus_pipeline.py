@@ -3,7 +3,8 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder with
 ``labels`` and ``benchmark``. All but the last return the columns that they were given, whatever
 their names. Null and empty texts pass every filter and end as no tokens, null ids are ids like any
-other, and an empty table stays empty.
+other, and an empty table stays empty. Of a repeated row, one passes the near-duplicate stage. Texts
+of any length are processed whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tapeworks.llm.near_duplicates import drop_near_duplicates
 from tapeworks.llm.surrogates import with_surrogates
 from tapeworks.llm.toxicity import drop_toxic
 from tapeworks.scaling.rows import across_cores
-from tapeworks.storage.scratch import stage
+from tapeworks.storage.scratch import scratch_folder, stage_in
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +55,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each is written as Parquet and read back."""
-    docs = inputs.read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's ``documents``.
+
+    Each stage's result is written as Parquet and read back, and removed once the next is written.
+    """
+    docs, folders = inputs.read_corpus_table(spark, sf_dir, "documents"), []
     for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+        folders.append(scratch_folder(spark))
+        docs = stage_in(folders[-1], function(spark, docs, sf_dir))
+        folders[-1].remove_at_exit()
+        if len(folders) > 1:
+            folders.pop(0).remove()
     return docs
