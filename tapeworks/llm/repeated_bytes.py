@@ -6,7 +6,8 @@ Equal windows have equal anchors, so one small index per block of anchors finds
 Neighbouring windows mostly share their anchor, and travel together as one *piece* of text.
 
 - A piece whose anchor occurs only once holds no repeat, and its bytes are never moved.
-- Equal pieces are aggregated by a 64-bit digest within their anchor, and indexed once.
+- Equal pieces are aggregated by a 64-bit digest within their anchor. Two of them are indexed, and
+  what the index finds there holds for all.
 - The pieces of an anchor too common for one block are cut again with longer anchors. In the end an
   anchor is a whole window, which leaves one distinct piece per anchor.
 """
@@ -27,13 +28,14 @@ from tapeworks.llm.arrays import SpanHashes, as_bytes, changes, offsets_of, rang
 from tapeworks.llm.bwt import MAX_SYMBOLS, repeated_starts
 from tapeworks.llm.corpus import KEY, keyed_texts, map_batches, map_column
 from tapeworks.llm.spans import cut_spans
-from tapeworks.scaling.lookup import salted_join
+from tapeworks.scaling.lookup import Lookup, salted_join
 from tapeworks.storage.scratch import stage
 
 # Anchors share an index until it has about this many symbols, which still fit a processor's cache.
 _BLOCK_SYMBOLS = 2**18
 # Where a text that is being cut begins within its document.
 _SOURCE = [*KEY, "origin"]
+_VARIANT = ["anchor", "digest", "n_indexed", "is_crowded"]
 
 
 def remove_repeated_bytes(
@@ -68,29 +70,32 @@ def _repeats(
     pieces = stage(salted_join(pieces, recurring, ["anchor"], "left_semi", "doc_no"))
 
     place, content = F.struct(*_SOURCE, "start", "size"), ["anchor", "digest"]
-    variants = stage(
-        pieces.groupBy(*content)
-        .agg(
-            F.min(place).alias("first"),
-            (F.min(place) != F.max(place)).alias("is_copied"),
-            F.min("uses").alias("uses"),
-        )
-        .select(*content, "is_copied", "uses", "first.*")
-    )
-    copied = variants.where("is_copied").select(*content)
+    n_indexed = F.when(F.min(place) == F.max(place), 1).otherwise(2).alias("n_indexed")
+    variants = pieces.groupBy(*content).agg(F.min(place).alias("first"), n_indexed)
+    variants = _with_crowding(stage(variants.select(*content, "n_indexed", "first.*")), anchor_bytes)
+    variants = stage(_with_bytes(variants, texts))
+
+    is_cut_again = F.col("is_crowded") & F.lit(len(anchor_lengths) > 1)
+    indexed = variants.where(~is_cut_again | (F.col("n_indexed") > 1))
+    group = F.when(is_cut_again, F.col("digest")).otherwise(F.col("anchor"))
+    found = _repeated_runs(indexed.withColumn("group", group), length)
     start = F.col("origin") + F.col("start")
-    spans = salted_join(pieces, copied, content, "left_semi", "doc_no").select(
-        *KEY, start.alias("start"), (start + F.col("size")).alias("end")
+    spans = salted_join(pieces, found, content, "inner", "doc_no").select(
+        *KEY, (start + F.col("first")).alias("start"), (start + F.col("stop")).alias("end")
     )
+    crowded = variants.where(is_cut_again).select(*_SOURCE, "text")
+    if crowded.isEmpty():
+        return spans
+    return spans.union(_repeats(crowded, length, anchor_lengths[1:], anchor_bytes))
+
 
-    rivals = stage(_with_bytes(_rivals(variants, anchor_bytes), texts))
-    if anchor_lengths[1:]:
-        crowded = rivals.where("is_crowded").select(*_SOURCE, "text")
-        if not crowded.isEmpty():
-            spans = spans.union(_repeats(crowded, length, anchor_lengths[1:], anchor_bytes))
-        rivals = rivals.where(~F.col("is_crowded"))
-    by_anchor = rivals.repartition("anchor").sortWithinPartitions("anchor")
-    return spans.union(map_batches(by_anchor, partial(_search, length=length), spans.schema))
+def _repeated_runs(variants: DataFrame, length: int) -> DataFrame:
+    """Where in each distinct piece the index of its ``group`` finds repeated windows."""
+    grouped = variants.select("group", "anchor", "digest", "n_indexed", "text").repartition("group")
+    copy = F.explode(F.sequence(F.lit(1), "n_indexed"))
+    occurrences = grouped.sortWithinPartitions("group").withColumn("copy", copy)
+    schema = "anchor long, digest long, copy int, first int, stop int"
+    return map_batches(occurrences, partial(_search, length=length), schema).where("copy = 1")
 
 
 def _recurs() -> Column:
@@ -131,11 +136,11 @@ def _rolling_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _rivals(variants: DataFrame, anchor_bytes: int) -> DataFrame:
-    """The distinct pieces that share an anchor, and whether it is too crowded for one index."""
-    is_crowded = (F.sum(F.col("size") + 1) > anchor_bytes).alias("is_crowded")
-    anchors = variants.groupBy("anchor").agg(_recurs(), is_crowded).where("recurs")
-    return salted_join(variants, anchors, ["anchor"], "inner", "digest")
+def _with_crowding(variants: DataFrame, anchor_bytes: int) -> DataFrame:
+    """Say of each distinct piece whether its anchor has too much text for one index."""
+    is_crowded = (F.sum((F.col("size") + 1) * F.col("n_indexed")) > anchor_bytes).alias("is_crowded")
+    crowded = Lookup(variants.groupBy("anchor").agg(is_crowded).where("is_crowded"), ["anchor"])
+    return crowded.join(variants, "left", spread_by="digest").fillna(False, "is_crowded")
 
 
 def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
@@ -145,11 +150,10 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
         return F.struct(
             (F.col("origin") + piece["start"]).alias("origin"),
             F.substring(text, piece["start"] + 1, piece["size"]).alias("text"),
-            piece["anchor"].alias("anchor"),
-            piece["is_crowded"].alias("is_crowded"),
+            *[piece[name].alias(name) for name in _VARIANT],
         )
 
-    listed = F.collect_list(F.struct("start", "size", "anchor", "is_crowded")).alias("pieces")
+    listed = F.collect_list(F.struct("start", "size", *_VARIANT)).alias("pieces")
     sources = texts.dropDuplicates(_SOURCE).join(pieces.groupBy(*_SOURCE).agg(listed), _SOURCE)
     excerpts = let(F.col("text"), lambda text: F.transform("pieces", lambda it: excerpt(text, it)))
     return sources.select(*KEY, F.inline(excerpts))
@@ -161,18 +165,18 @@ def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         texts = as_bytes(block["text"])
         firsts, ends = runs(repeated_starts(texts, length))
         owners, starts = texts.locate(firsts)
-        starts += block["origin"].to_numpy()[owners]
-        spans = block.select(KEY).take(owners).append_column("start", pa.array(starts, pa.int32()))
-        yield spans.append_column("end", pa.array(starts + ends - firsts + length - 1, pa.int32()))
+        found = block.select(["anchor", "digest", "copy"]).take(owners)
+        found = found.append_column("first", pa.array(starts, pa.int32()))
+        yield found.append_column("stop", pa.array(starts + ends - firsts + length - 1, pa.int32()))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup pieces that are sorted by anchor into blocks that split no anchor."""
+    """Regroup pieces that are sorted by group into blocks that split no group."""
     held = []
     for batch in batches:
         batch = pa.concat_batches([*held, batch])
         before = offsets_of(pc.binary_length(batch["text"]).to_numpy() + 1)
-        firsts = np.flatnonzero(changes(batch["anchor"].to_numpy()))
+        firsts = np.flatnonzero(changes(batch["group"].to_numpy()))
         cuts = firsts[changes(before[firsts] // _BLOCK_SYMBOLS)]
         yield from (batch.slice(start, size) for start, size in zip(cuts, np.diff(cuts)))
         held = [batch.slice(start) for start in cuts[-1:]]

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tapeworks.llm import repeated_bytes
 from tapeworks.llm import bwt, inputs, jobs
 from tapeworks.llm.arrays import as_bytes
 from tapeworks.llm.repeated_bytes import remove_repeated_bytes
@@ -54,3 +55,10 @@ def test_the_job_equals_a_count_of_all_windows_on_the_sample(spark, sample_dir):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeated_bytes(documents(spark, [])).collect() == []
+
+
+def test_even_exact_copies_are_found_by_the_index_alone(spark, monkeypatch):
+    docs = documents(spark, dict.fromkeys(range(3), prose(1, 200)))
+    assert {row.kept for row in remove_repeated_bytes(docs).collect()} == {b""}
+    monkeypatch.setattr(repeated_bytes, "repeated_starts", lambda texts, _: texts.units > 255)
+    assert not any(row.removed for row in remove_repeated_bytes(docs).collect())
