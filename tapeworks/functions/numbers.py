@@ -42,6 +42,13 @@ def bit_mask(number: ColumnOrName) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
 
 
+def bits_below(bits: ColumnOrName, number: ColumnOrName) -> Column:
+    """How many smaller numbers are recorded in the bits of the number's own ``bit_word``."""
+    position = as_column(number).bitwiseAND(63).cast("int")
+    upper = F.call_function("shiftrightunsigned", as_column(bits), position)
+    return F.bit_count(bits) - F.bit_count(upper)
+
+
 def count_in_word(number: ColumnOrName) -> Column:
     """An aggregate over rows of one ``bit_word``: how many different numbers they hold."""
     return F.zeroifnull(F.bit_count(F.bit_or(bit_mask(number))))

@@ -16,6 +16,7 @@ from tapeworks.sources.configs import read_subscriptions
 from tapeworks.sources.tables import read_table, stream_table
 from tapeworks.storage.table import Table
 from tapeworks.streaming import books, health, markets, segments, trade_checks
+from tapeworks.streaming.backlog import work_off_backlog
 from tapeworks.streaming.closed_candles import CandlePublisher
 from tapeworks.streaming.forwarding import forward
 
@@ -42,11 +43,19 @@ def forward_tick_frames(
     return _forward_to_table(subscribed, folder).drop("feed_type")
 
 
-def stream_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the messages in segments whose numbering carries on across loads and restarts."""
+def stream_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Store the messages in segments whose numbering carries on across loads and restarts.
+
+    What has landed is worked off in bounded pieces. With ``every``, the job then keeps running.
+    """
     folder = output_folder(spark, "live-segments", output_dir)
-    frames = stream_table(spark, data_dir, "frames", whole_loads=True)
-    segments.keep_segments(frames, read_subscriptions(spark, data_dir), folder).awaitTermination()
+    subscriptions = read_subscriptions(spark, data_dir)
+    work_off_backlog(stream_table(spark, data_dir, "frames"), subscriptions, folder)
+    if every:
+        frames = stream_table(spark, data_dir, "frames", whole_loads=True)
+        segments.keep_segments(frames, subscriptions, folder, every).awaitTermination()
     stored = segments.current_segments(spark, folder)
     return stored.select(*FEED, "seq", "segment_no", "segment_pos")
 

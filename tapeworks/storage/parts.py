@@ -11,7 +11,6 @@ For other tools, the last file by name in ``_versions`` lists the parts in force
 import json
 import math
 import re
-import uuid
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 

@@ -2,13 +2,14 @@
 
 A load's messages are numbered by ``seq``, after those of earlier loads. One that lands after a
 greater ``seq`` is numbered on arrival, as a collector's buffer would. Files that land together may
-hold their frames in any order, so these streams must be read with ``whole_loads``.
+hold their frames in any order, so these streams must be read with ``whole_loads``. For more than
+one load can take, see ``backlog``.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +18,7 @@ from tapeworks.operators.segments import cut_segments
 from tapeworks.operators.subscriptions import Subscriptions, flush_threshold
 from tapeworks.scaling.lookup import Lookup
 from tapeworks.scaling.rows import union_all
-from tapeworks.scaling.running import Reach, row_count
+from tapeworks.scaling.running import Reach, total
 from tapeworks.scaling.slices import Slices
 from tapeworks.schemas import FEED
 from tapeworks.session import run_together
@@ -39,10 +40,10 @@ class MessageCounter:
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = FEED) -> None:
         self._keys, self._counts = keys, Table(spark, f"{folder}/counts", merge=self._add_up)
 
-    def number(self, messages: DataFrame, load_id: int) -> DataFrame:
-        """Add ``message_no`` to a load's distinct messages."""
+    def number(self, messages: DataFrame, load_id: int, size: Column | int = 1) -> DataFrame:
+        """Add ``message_no`` to a load's distinct messages, or to runs of ``size`` of them."""
         slices = Slices(messages, self._keys, ["seq"])
-        numbered = slices.scan(messages, message_no=row_count(Reach.BEFORE))
+        numbered = slices.scan(messages, message_no=total(F.lit(size), Reach.BEFORE))
         if self._counts.exists(before=load_id):
             numbered = (
                 Lookup(self._counts.read(before=load_id), self._keys)
@@ -59,6 +60,11 @@ class MessageCounter:
         return counts.groupBy(*self._keys).agg(F.sum("n_earlier").alias("n_earlier"))
 
 
+def in_segments(numbered: DataFrame, subscriptions: Subscriptions) -> DataFrame:
+    """Numbered messages as the raw store takes them, each with its segment and its place in it."""
+    return with_day(cut_segments(subscriptions.with_threshold(numbered)).drop("threshold"))
+
+
 def keep_segments(
     frames: DataFrame, subscriptions: Subscriptions, folder: str, every: str | None = None
 ) -> StreamingQuery:
@@ -67,8 +73,7 @@ def keep_segments(
     store, counter = raw_store(spark, folder), MessageCounter(spark, folder)
 
     def number_and_store(messages: DataFrame, load_id: int) -> None:
-        placed = cut_segments(subscriptions.with_threshold(counter.number(messages, load_id)))
-        store.append(with_day(placed.drop("threshold")), load_id)
+        store.append(in_segments(counter.number(messages, load_id), subscriptions), load_id)
 
     def handle(messages: DataFrame, load_id: int) -> None:
         with staged(messages) as load:

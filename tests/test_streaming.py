@@ -2,6 +2,7 @@
 
 import os
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,13 +15,16 @@ from tapeworks.schemas import FEED, TABLE_SCHEMAS
 from tapeworks.session import LOAD_BYTES
 from tapeworks.sinks.destinations import place_of
 from tapeworks.sinks.stores import quarantine, raw_store
+from tapeworks.sources.configs import read_subscriptions
 from tapeworks.sources.landing import land_frames
 from tapeworks.sources.log_files import read_log_files
 from tapeworks.sources.tables import read_table, stream_table
 from tapeworks.storage.table import Table
 from tapeworks.streaming import health
+from tapeworks.streaming.backlog import work_off_backlog
 from tapeworks.streaming.forwarding import forward, show_on_console
 from tapeworks.streaming.recorder import Recorder, record_feeds
+from tapeworks.streaming.segments import keep_segments
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.parallel import run_ahead
 from tests.support.tables import (
@@ -117,6 +121,29 @@ def test_segments_follow_seq_however_a_load_is_spread_over_files(spark, tmp_path
     assert_same_rows(placed, [(seq, *divmod(seq, 7)) for seq in range(60)])
 
 
+def test_a_failure_in_a_backlog_repeats_one_piece_and_the_live_stream_takes_over(spark, tmp_path):
+    session, output = spark.newSession(), tmp_path / "output"
+    session.conf.set(LOAD_BYTES.key, "1")
+    configs = [config(buffer_capacity=2, buffer_swap_trigger=1.0)]
+    data_dir = write_tables(tmp_path, feed_configs=configs, capabilities=[capability()])
+    for seqs in ([63, 200], [-1, 63], [64, 0]):
+        write_tables(tmp_path, frames=[frame(seq, "a") for seq in seqs])
+    subscriptions = read_subscriptions(session, data_dir)
+    attempts = iter([subscriptions.with_threshold])
+    failing = SimpleNamespace(with_threshold=lambda rows: next(attempts)(rows))
+    with pytest.raises(StopIteration):
+        work_off_backlog(stream_table(session, data_dir, "frames"), failing, str(output))
+    done = [*output.glob("raw/**/*.parquet"), *tmp_path.glob("frames.parquet/*")]
+    with unreadable(done):
+        work_off_backlog(stream_table(session, data_dir, "frames"), subscriptions, str(output))
+    write_tables(tmp_path, frames=[frame(201, "a")])
+    live = stream_table(session, data_dir, "frames", whole_loads=True)
+    keep_segments(live, subscriptions, str(output)).awaitTermination()
+    placed = raw_store(spark, str(output)).read().select("seq", "segment_no", "segment_pos")
+    in_order = enumerate([-1, 0, 63, 64, 200, 201])
+    assert_same_rows(placed, [(seq, *divmod(number, 2)) for number, seq in in_order])
+
+
 def test_capture_files_are_flushed_once_and_import_as_the_flushed_messages(spark, tmp_path):
     output, written = tmp_path / "output", {}
     for number, seqs in enumerate([range(1, 6), range(4, 8), range(8, 15)]):
