@@ -1,6 +1,7 @@
 """Jobs that write stores, archives and exports. Each reports on what it reads back."""
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -249,25 +250,30 @@ def import_segments(
     output_dir: str | None = None,
     capture_dir: str | None = None,
     provider: str | None = None,
+    symbols: Sequence[str] | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """Load binary capture files into a table of frames, and set damaged files aside.
 
     The files come from the ``segment_files`` table, or from one ``provider``'s ``capture_dir``.
+    ``symbols`` and a range of flush times choose among them by name, before any is opened.
     """
     _check_capture_source(capture_dir, provider)
+    is_wanted = partial(captures.is_named_for, symbols=symbols, start=start, end=end)
     if capture_dir:
         source = captures.CaptureFolder(spark, capture_dir)
-        files = source.read(source.list_files(), provider)
+        files = source.read(source.list_files().where(is_wanted("relative_path")), provider)
     else:
-        files = read_table(spark, data_dir, "segment_files")
-    symbols = _known_symbols(spark, data_dir)
+        files = read_table(spark, data_dir, "segment_files").where(is_wanted("file_path"))
+    known_symbols = _known_symbols(spark, data_dir)
     folder = output_folder(spark, "import", output_dir)
     imported = Table(spark, f"{folder}/frames")
     with staged(captures.open_captures(files)) as opened:
         run_together(
             spark,
             partial(quarantine(spark, folder).replace, captures.damaged_captures(opened)),
-            lambda: imported.replace(captures.captured_frames(opened, symbols)),
+            lambda: imported.replace(captures.captured_frames(opened, known_symbols)),
         )
     return imported.read().drop("frame_kind")
 

@@ -1,5 +1,7 @@
 """Binary capture files, named ``<feed type>_<symbol without its slash>_<flush time>.bin``."""
 
+from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 from urllib.parse import unquote
 
@@ -7,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from tapeworks.functions.times import instant
 from tapeworks.scaling.lookup import Lookup
 from tapeworks.scaling.rows import union_all
 from tapeworks.scaling.running import Reach, total
@@ -86,10 +89,34 @@ def _dealt_out(paths: DataFrame) -> DataFrame:
     return paths.repartition(shuffle_partitions(paths.sparkSession), "relative_path")
 
 
+def _named_by(path: str) -> tuple[Column, Column, Column, Column]:
+    """The file name in a path, and the feed type, bare symbol and flush time that it holds."""
+    name = F.substring_index(path, "/", -1)
+    feed_type, bare_symbol, flush_ms = (F.regexp_extract(name, _NAME, i) for i in (1, 2, 3))
+    return name, feed_type, bare_symbol, F.timestamp_millis(flush_ms.try_cast("bigint"))
+
+
+def is_named_for(
+    path: str, symbols: Sequence[str] | None, start: datetime | None, end: datetime | None
+) -> Column:
+    """Whether a path names a file of one of the symbols that was flushed in ``[start, end)``.
+
+    None sets no limit. Applied to a listing, this keeps all other files from being opened.
+    """
+    _, _, bare_symbol, flushed = _named_by(path)
+    wanted = F.lit(True)
+    if symbols is not None:
+        wanted &= bare_symbol.isin([symbol.replace("/", "") for symbol in symbols])
+    if start:
+        wanted &= flushed >= instant(start)
+    if end:
+        wanted &= flushed < instant(end)
+    return wanted
+
+
 def open_captures(files: DataFrame) -> DataFrame:
     """Check and decode each file. It gets either its ``messages`` or a ``reason`` to reject it."""
-    name = F.substring_index("file_path", "/", -1)
-    feed_type, bare_symbol, flush_ms = (F.regexp_extract(name, _NAME, i) for i in (1, 2, 3))
+    name, feed_type, bare_symbol, flushed = _named_by("file_path")
     decoded = F.arrow_udf(decode_all, from_arrow_type(DECODED))("file_bytes")
     reason = F.when(name.rlike(_NAME), F.col("decoded.damage")).otherwise("bad_name")
     return files.withColumn("decoded", decoded).select(
@@ -98,7 +125,7 @@ def open_captures(files: DataFrame) -> DataFrame:
         name.alias("file_name"),
         feed_type.alias("feed_type"),
         bare_symbol.alias("bare_symbol"),
-        F.timestamp_millis(flush_ms.try_cast("bigint")).alias("recv_ts"),
+        flushed.alias("recv_ts"),
         F.sha2("file_bytes", 256).alias("sha256"),
         reason.alias("reason"),
         F.when(reason.isNull(), F.col("decoded.messages")).alias("messages"),

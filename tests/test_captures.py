@@ -121,3 +121,14 @@ def test_a_failed_write_fails_the_job(spark, tmp_path):
     (tmp_path / "files").write_text("a file where the folder should be")
     with pytest.raises(Exception, match="directory"):
         write_captures(text_frames(spark_table(spark, "frames", [frame(1, "a")])), str(tmp_path))
+
+
+def test_importing_one_symbol_and_day_opens_no_other_file(spark, tmp_path):
+    folder, output, midnight = tmp_path / "files", str(tmp_path / "output"), 1_743_292_800_000
+    folder.mkdir()
+    (folder / f"book_AAAZUD_{midnight}.bin").write_bytes(THREE_MESSAGES)
+    for name in (f"AAAZUD_{midnight - 1}", f"AAAZUD_{midnight + 86_400_000}", f"BZUD_{midnight}"):
+        (folder / f"book_{name}.bin").write_bytes(b"would be quarantined")
+    source = write_tables(tmp_path, feed_configs=[config()]), output, str(folder), "north"
+    assert import_segments(spark, *source, ["AAA/ZUD"], at(0), at(86_400)).count() == 3
+    assert quarantine(spark, output).read().isEmpty()
