@@ -68,33 +68,44 @@ def _hourly_traffic(messages: DataFrame) -> DataFrame:
 
 
 def _silences(traffic: DataFrame) -> DataFrame:
-    """Each empty hour up to the fleet's last message, with the length of its run of such hours."""
+    """The first hour and the length of each run of empty hours, up to the fleet's last message."""
     end = shift(traffic.agg(F.max("hour_start")).scalar(), HOUR)
     resumes = F.lead("hour_start").over(Window.partitionBy(*FEED).orderBy("hour_start"))
-    last_heard, n_hours = period_no("hour_start", HOUR), F.col("n_hours")
+    n_hours = period_no(F.coalesce("resumes", end), HOUR) - period_no("hour_start", HOUR) - 1
     return (
         traffic.withColumn("resumes", resumes)
-        .withColumn("n_hours", period_no(F.coalesce("resumes", end), HOUR) - last_heard - 1)
-        .where(n_hours > 0)
-        .withColumn("hour", F.explode(F.sequence(last_heard + 1, last_heard + n_hours)))
-        .select(*FEED, period_start("hour", HOUR).alias("hour_start"), n_hours)
+        .select(*FEED, shift("hour_start", HOUR).alias("hour_start"), n_hours.alias("n_hours"))
+        .where(F.col("n_hours") > 0)
     )
 
 
-def hourly_profile(messages: DataFrame, lines: DataFrame) -> DataFrame:
-    """A row per feed and hour, from the feed's first message through the last one of any feed.
+def hourly_errors(lines: DataFrame) -> DataFrame:
+    """How many errors the log holds per feed and hour."""
+    errors = log_events(lines).where(F.col("event") == "error")
+    hours = errors.groupBy(*FEED, floor_time("ts", HOUR).alias("hour_start"))
+    return hours.agg(F.count_distinct(*LOG_ORDER).alias("n_errors"))
 
-    ``n_hours`` is how long the silence around an empty hour lasts, and 1 in all other rows.
+
+def hourly_profile(messages: DataFrame, errors: DataFrame) -> DataFrame:
+    """A row per feed and hour that has messages or begins a silence.
+
+    ``n_hours`` is how long that silence lasts, and 1 in all other rows.
     """
     traffic = checkpoint(_hourly_traffic(messages))
-    errors = (
-        log_events(lines)
-        .where(F.col("event") == "error")
-        .groupBy(*FEED, floor_time("ts", HOUR).alias("hour_start"))
-        .agg(F.count_distinct(*LOG_ORDER).alias("n_errors"))
+    hours = union_all([traffic, _silences(traffic)]).join(errors, _FEED_HOUR, "left")
+    return hours.fillna(0, _COUNTS).fillna(1, "n_hours")
+
+
+def hour_by_hour(profile: DataFrame, errors: DataFrame) -> DataFrame:
+    """Spell out the silences of a profile, scored or not, as a row for each of their hours."""
+    first = period_no("hour_start", HOUR)
+    return (
+        profile.withColumn("hour", F.explode(F.sequence(first, first + F.col("n_hours") - 1)))
+        .withColumn("hour_start", period_start("hour", HOUR))
+        .drop("hour", "n_hours", "n_errors")
+        .join(errors, _FEED_HOUR, "left")
+        .fillna(0, "n_errors")
     )
-    every_hour = union_all([traffic, _silences(traffic)]).join(errors, _FEED_HOUR, "left")
-    return every_hour.fillna(0, _COUNTS).fillna(1, "n_hours")
 
 
 def _median(value: Column) -> Column:

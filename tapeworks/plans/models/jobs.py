@@ -59,12 +59,13 @@ def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     If the folder has ``watched_frames``, that table is scored too, as a ``source`` of its own.
     """
-    lines = read_log_lines(spark, data_dir)
+    errors = checkpoint(anomalies.hourly_errors(read_log_lines(spark, data_dir)))
 
     def score(source: str, frames: DataFrame) -> DataFrame:
-        profile = anomalies.hourly_profile(across_cores(text_frames(frames)), lines)
+        profile = anomalies.hourly_profile(across_cores(text_frames(frames)), errors)
         columns = [*profile.drop("n_hours").columns, "score", "is_anomaly"]
-        return anomalies.score_hours(profile).select(F.lit(source).alias("source"), *columns)
+        hours = anomalies.hour_by_hour(anomalies.score_hours(profile), errors)
+        return hours.select(F.lit(source).alias("source"), *columns)
 
     tables = read_with_optional(spark, data_dir, "frames")
     return union_all(run_together(spark, *[partial(score, *table) for table in tables.items()]))

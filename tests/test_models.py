@@ -8,7 +8,7 @@ from statistics import median_low
 
 import numpy as np
 
-from tapeworks.models.anomalies import hourly_profile, score_hours
+from tapeworks.models.anomalies import hourly_errors, hourly_profile, score_hours
 from tapeworks.models.message_volume import volume_examples
 from tapeworks.plans.catalog import sql_definition
 from tapeworks.plans.models import jobs
@@ -116,8 +116,8 @@ def test_fewer_instruments_than_tiers_are_no_error(spark, tmp_path):
 
 
 def scored_hours(spark, frames, lines):
-    tables = spark_table(spark, "frames", frames), spark_table(spark, "log_lines", lines)
-    return score_hours(hourly_profile(*tables))
+    errors = hourly_errors(spark_table(spark, "log_lines", lines))
+    return score_hours(hourly_profile(spark_table(spark, "frames", frames), errors))
 
 
 def test_exactly_the_disturbed_hours_are_anomalies(spark):
@@ -147,10 +147,10 @@ def test_late_elements_behind_a_timely_one_are_flagged_and_silences_count_whole(
             later = [at(received - (600 if hour == 5 else 0.02))] * 4
             frames.append(trade_frame(received, at(received - 0.02), *later))
     scores = scored_hours(spark, frames, [])
-    late, brief, long, *rest = scores.where("is_anomaly").orderBy("hour_start").collect()
+    late, brief, long = scores.where("is_anomaly").orderBy("hour_start").collect()
     assert (late.top_signal, late.n_messages, late.median_latency_us) == ("latency", 40, 600e6)
     assert (brief.n_hours, long.n_hours, long.top_signal) == (1, 8, "rate")
-    assert long.score > brief.score and [hour.score for hour in rest] == [long.score] * 7
+    assert long.score > brief.score
 
 
 def test_every_hour_with_messages_gets_a_finite_score(strained, odd_dir):
@@ -183,7 +183,9 @@ def test_nine_in_ten_disturbed_hours_of_steady_feeds_are_flagged(spark, sample_d
     scores, feeds, flags = jobs.feed_anomaly_scores(spark, sample_dir), defaultdict(list), ([], [])
     for hour in scores.where("source = 'watched_frames'").collect():
         feeds[hour[1:4]].append(hour)
+    end = max(hour.hour_start for hours in feeds.values() for hour in hours)
     for hours in feeds.values():
+        assert {it.hour_start for it in hours} == {end - back * HOUR for back in range(len(hours))}
         values = {name: [it[name] for it in hours if it[name] is not None] for name in scores.columns}
         norm = {name: median_low(known or [0]) for name, known in values.items()}
         for hour in hours if norm["n_messages"] >= 10 else []:
