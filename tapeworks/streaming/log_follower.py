@@ -1,5 +1,6 @@
 """Following the log files that collectors keep appending to."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,9 +29,11 @@ def stream_appended_bytes(
     large backlog in one file is read by many tasks. The files are only read. Where they are rotated
     by renaming, choose a ``pattern`` that the new names do not fit.
     """
-    spark.dataSource.register(GrowingFiles)
+    # Spark refuses a name that another session or thread has registered, so each stream has its own.
+    source = type(f"GrowingFiles{uuid.uuid4().hex}", (GrowingFiles,), {})
+    spark.dataSource.register(source)
     root_uri = Folder(spark, folder).uri().rstrip("/")
-    reader = spark.readStream.format(GrowingFiles.name())
+    reader = spark.readStream.format(source.name())
     return reader.load(root_uri=root_uri, pattern=pattern, task_bytes=task_bytes)
 
 

@@ -39,10 +39,6 @@ class GrowingFiles(DataSource):
     Hidden files and folders are skipped. A file that has shrunk was replaced, and is read anew.
     """
 
-    @classmethod
-    def name(cls) -> str:
-        return "growing_files"
-
     def schema(self) -> StructType:
         return from_arrow_schema(_PIECES)
 
