@@ -16,6 +16,9 @@ PRICE_SCHEMA = """
     provider string, feed_symbol string, feed_type string, seq bigint, data_pos int,
     symbol string, ts timestamp, price double, qty double
 """
+_DECODED_SCHEMA = """
+    data_pos int, symbol string, ts timestamp, price double, qty double, reason string
+"""
 
 
 def enveloped_trades(messages: DataFrame) -> DataFrame:
@@ -33,6 +36,33 @@ def tick_last_prices(messages: DataFrame) -> DataFrame:
     return decode(messages, "ticks").withColumns({"price": F.col("last_price"), "qty": F.lit(None)})
 
 
+class TableFunction:
+    """A normalizer for a format that Spark cannot parse, written as a Python table function.
+
+    The class's ``eval(raw)`` yields ``(data_pos, symbol, ts, price, qty, reason)``: a row per
+    record, or a single one with the reason to reject the message. Rows travel in Arrow batches, and
+    SQL can call the function by the class's name, as in ``FROM messages, LATERAL FixTrades(raw)``.
+    """
+
+    def __init__(self, decoder: type) -> None:
+        self.name = decoder.__name__
+        self._function = F.udtf(decoder, returnType=_DECODED_SCHEMA, useArrow=True)
+
+    def __call__(self, messages: DataFrame) -> DataFrame:
+        return self.check(messages).where(F.isnull("reason"))
+
+    def check(self, messages: DataFrame) -> DataFrame:
+        """The records of the messages, and each rejected one with its ``reason`` and ``raw``."""
+        messages.sparkSession.udtf.register(self.name, self._function)
+        query = f"""
+            SELECT
+                provider, m.symbol AS feed_symbol, feed_type, seq, recv_ts, decoded.*,
+                if(reason IS NULL, NULL, raw) AS raw
+            FROM {{messages}} AS m, LATERAL {self.name}(m.raw) AS decoded
+        """
+        return messages.sparkSession.sql(query, messages=messages)
+
+
 def normalize(messages: DataFrame, normalizers: Mapping[tuple[str, str], Normalizer]) -> DataFrame:
     """Apply to each message the normalizer registered for its ``(provider, feed_type)``.
 

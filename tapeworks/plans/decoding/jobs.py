@@ -3,11 +3,14 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapeworks.operators import decode, frames, providers
 from tapeworks.session import output_folder
 from tapeworks.sinks.stores import quarantine
 from tapeworks.sources.tables import read_messages, read_messages_to_parse, read_table
+from tapeworks.storage.scratch import stage
+from tapeworks.tasks.fix_messages import FixTrades
 
 Normalizers = Mapping[tuple[str, str], providers.Normalizer]
 
@@ -94,3 +97,15 @@ def normalize_providers(
     if normalizers is None:
         normalizers = standard_normalizers(read_table(spark, data_dir, "capabilities"))
     return providers.normalize(read_messages(spark, data_dir).distinct(), normalizers)
+
+
+def normalize_fix_trades(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Decode the trade feeds that speak FIX into the price table, and quarantine their rejects."""
+    trades = frames.raw_feed(read_table(spark, data_dir, "frames"), "trades")
+    messages = trades.where(F.col("raw").startswith("8=FIX")).distinct()
+    checked = stage(providers.TableFunction(FixTrades).check(messages))
+    rejected = decode.rejects(checked.withColumn("symbol", F.col("feed_symbol")))
+    quarantine(spark, output_folder(spark, "fix-trades", output_dir)).replace(rejected)
+    return checked.where(F.isnull("reason")).drop("recv_ts", "reason", "raw")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tapeworks.schemas import TABLE_SCHEMAS
+from tapeworks.schemas import OPTIONAL_TABLES, TABLE_SCHEMAS
 
 START = datetime(2025, 3, 30, tzinfo=timezone.utc)
 
@@ -24,7 +24,7 @@ def at(seconds: float) -> datetime:
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """Rows in the schema of an input table. Absent keys are null."""
-    schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
+    schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[OPTIONAL_TABLES.get(name, name)]))
     return pa.Table.from_pylist(list(rows), schema)
 
 
