@@ -216,7 +216,8 @@ def _twins(prefixes: DataFrame) -> DataFrame:
     Nodes of one size that share the same shingles with strangers have the same links to them. It is
     enough to find those for one, if the nodes are in one component or are linked with each other.
     """
-    kin = F.struct("size", "profile", F.when(~F.col("is_ample"), F.col("component")).alias("within"))
+    within = F.when(~F.col("is_ample"), F.col("component")).alias("within")
+    kin = F.struct("size", "profile", within)
     nodes = prefixes.where(F.isnotnull("profile")).select("node", kin.alias("kin"))
     classes = nodes.groupBy("kin").agg(F.min("node").alias("neighbour"), F.count("*").alias("size"))
     members = Lookup(classes.where("size > 1"), ["kin"]).join(nodes, spread_by="node")

@@ -15,8 +15,8 @@ from tapeworks.scaling.lookup import Lookup
 # Common given names by script and gender.
 GIVEN_NAMES = {
     ("latin", "female"): """Alice Amanda Amelia Amy Angela Ann Anna Ashley Barbara Betty Brenda
-        Camille Carmen Carol Catherine Charlotte Christine Claire Cynthia Deborah Donna Dorothy Elena
-        Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Janet Jennifer Jessica Julia Karen
+        Camille Carmen Carol Catherine Charlotte Christine Claire Cynthia Deborah Donna Dorothy
+        Elena Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Janet Jennifer Jessica Julia Karen
         Kathleen Kimberly Laura Linda Lisa Lucía Margaret Maria María Marie Mary Melissa Michelle
         Monika Nancy Nicole Olivia Pamela Patricia Priya Rachel Rebecca Samantha Sandra Sarah Sharon
         Sofia Stephanie Susan""",
@@ -65,10 +65,9 @@ def name_words(runs: DataFrame) -> DataFrame:
     ``surname``, and for learned names ``female_name``, ``male_name`` or ``given_name``. A word that
     is merely said twice is no full name.
     """
-    run, identity = F.col("run"), F.col("identity")
+    run, word, identity = F.col("run"), F.col("mention"), F.col("identity")
     untitled = F.regexp_replace(run, f"^(?i:{_TITLE})", "")
     parts = F.array_distinct(F.regexp_extract_all(untitled, F.lit(NAME_WORD), 0))
-    is_shouted = F.col("mention") == F.upper("mention")
     words = (
         runs.withColumnRenamed("mention", "run")
         .select(*KEY, run, (untitled != run).alias("has_title"), parts.alias("parts"))
@@ -80,7 +79,7 @@ def name_words(runs: DataFrame) -> DataFrame:
             F.size("parts").alias("n_words"),
             F.posexplode("parts").alias("place", "mention"),
         )
-        .withColumn("identity", F.when(is_shouted, F.initcap("mention")).otherwise(F.col("mention")))
+        .withColumn("identity", F.when(word == F.upper(word), F.initcap(word)).otherwise(word))
     )
     kind = (
         F.when(F.length(identity) == 1, "initial")
@@ -104,7 +103,7 @@ def _has_title(gender: str) -> Column:
 
 
 def _learned_names(words: DataFrame) -> Lookup:
-    """The words seen between a title and a further name, with the gender of most of those titles."""
+    """The words seen between a title and a further name, with the gender of most such titles."""
     lean = F.sum("femininity")
     kind = F.when(lean > 0, "female_name").when(lean < 0, "male_name").otherwise("given_name")
     firsts = words.where("has_title AND place = 0 AND n_words > 1")

@@ -72,8 +72,8 @@ def _repeats(
     place, content = F.struct(*_SOURCE, "start", "size"), ["anchor", "digest"]
     n_indexed = F.when(F.min(place) == F.max(place), 1).otherwise(2).alias("n_indexed")
     variants = pieces.groupBy(*content).agg(F.min(place).alias("first"), n_indexed)
-    variants = _with_crowding(stage(variants.select(*content, "n_indexed", "first.*")), anchor_bytes)
-    variants = stage(_with_bytes(variants, texts))
+    variants = stage(variants.select(*content, "n_indexed", "first.*"))
+    variants = stage(_with_bytes(_with_crowding(variants, anchor_bytes), texts))
 
     is_cut_again = F.col("is_crowded") & F.lit(len(anchor_lengths) > 1)
     indexed = variants.where(~is_cut_again | (F.col("n_indexed") > 1))
@@ -138,7 +138,8 @@ def _rolling_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def _with_crowding(variants: DataFrame, anchor_bytes: int) -> DataFrame:
     """Say of each distinct piece whether its anchor has too much text for one index."""
-    is_crowded = (F.sum((F.col("size") + 1) * F.col("n_indexed")) > anchor_bytes).alias("is_crowded")
+    n_symbols = F.sum((F.col("size") + 1) * F.col("n_indexed"))
+    is_crowded = (n_symbols > anchor_bytes).alias("is_crowded")
     crowded = Lookup(variants.groupBy("anchor").agg(is_crowded).where("is_crowded"), ["anchor"])
     return crowded.join(variants, "left", spread_by="digest").fillna(False, "is_crowded")
 

@@ -36,12 +36,12 @@ def remove_repeated_sentences(
 ) -> DataFrame:
     """Remove every sentence that lies in a span which occurred earlier in the corpus.
 
-    Every run of ``sentences`` sentences is a span. To spare "Yes. No. Why?", which recurs by chance,
-    raise ``min_words``: a run then takes further sentences until it has that many words.
+    Every run of ``sentences`` sentences is a span. To spare "Yes. No. Why?", which recurs by
+    chance, raise ``min_words``: a run then takes further sentences until it has that many words.
 
     A long passage may hold no such run, so two kinds of *passage* spans are added. One is fewer
-    sentences that have ``ample_words``. The other is four fifths of any ``passage_words`` words that
-    enclose no long span. So a copied passage of that length always loses a span.
+    sentences that have ``ample_words``. The other is four fifths of any ``passage_words`` words
+    that enclose no long span. So a copied passage of that length always loses a span.
 
     Sentences end at a line feed, and with a word that has ".", "!" or "?" after its last ASCII
     letter or digit. Spans are compared by a 96-bit hash of their words, ignoring white space and
@@ -124,8 +124,8 @@ def _run_on_spans(
     passages mostly share their choice (winnowing: Schleimer, Wilkerson and Aiken, 2003).
 
     "la la la" would give a span a word. In a run of equal choices that overlap, all but the first
-    are sure to go, so the second stands for them and reaches to the end of the run. Gives each span's
-    first word, the word after its last, and the word after the last that goes with it.
+    are sure to go, so the second stands for them and reaches to the end of the run. Gives each
+    span's first word, the word after its last, and the word after the last that goes with it.
     """
     firsts, stops = whole
     total, width = len(words.hashes), passage * 4 // 5

@@ -148,10 +148,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
     """Every identifier and every word of a name, from one pass over the texts."""
     text = F.col("text")
     both = F.array(personal_data.identifiers(text), person_names.possible_names(text))
-    found = stage(
-        docs.select(*key_columns(), F.posexplode_outer(both).alias("is_run", "mentions"))
-        .select(*KEY, "is_run", F.explode("mentions").alias("mention"))
-    )
+    lists = docs.select(*key_columns(), F.posexplode_outer(both).alias("is_run", "mentions"))
+    found = stage(lists.select(*KEY, "is_run", F.explode("mentions").alias("mention")))
     identifiers = personal_data.describe_identifiers(found.where("is_run = 0").drop("is_run"))
     names = person_names.name_words(found.where("is_run = 1")).withColumn("head", F.lit(""))
     return stage(identifiers.unionByName(names.where(~F.col("mention").rlike(_WHOLE_IDENTIFIER))))
@@ -252,8 +250,9 @@ def _iban(country: Column, account: Column) -> Column:
 
 def _with_gender(name: Column, kind: Column) -> Column:
     """Give an invented name the ending of its script and gender."""
+    is_female = kind == "female_name"
     endings = [
-        F.when(name.rlike(rf"\p{{Is{script}}}$"), F.when(kind == "female_name", hers).otherwise(his))
+        F.when(name.rlike(rf"\p{{Is{script}}}$"), F.when(is_female, hers).otherwise(his))
         for script, (hers, his) in _GIVEN_ENDINGS.items()
     ]
     stem = F.regexp_replace(name, "(?<=..)[aeiouаеиоуяαεηιοω]$", "")

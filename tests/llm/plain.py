@@ -147,7 +147,7 @@ def near_words_by_wildcard(words: Collection[str]) -> dict[str, set[str]]:
 
 def spelling_variants(counts: dict[str, int], near: dict[str, Collection[str]]) -> list[tuple]:
     """Each word with its form, root, count, number of near words and its form's count."""
-    best = {word: min(near[word], key=lambda it: (-counts[it], it), default=word) for word in counts}
+    best = {word: min([word, *near[word]], key=lambda it: (-counts[it], it)) for word in counts}
     forms = {word: form for word, form in best.items() if counts[form] >= 10 * counts[word]}
 
     def root(word: str) -> str:

@@ -7,8 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tapeworks.llm import repeated_bytes
-from tapeworks.llm import bwt, inputs, jobs
+from tapeworks.llm import bwt, inputs, jobs, repeated_bytes
 from tapeworks.llm.arrays import as_bytes
 from tapeworks.llm.repeated_bytes import remove_repeated_bytes
 from tests.llm import plain

@@ -22,7 +22,8 @@ def families(seed, count):
     chance, keys = random.Random(seed), [0, 2**64 - 1]
     while len(keys) < count:
         flips = sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 7)))
-        keys.append(chance.choice(keys) ^ flips if chance.random() < 0.97 else chance.getrandbits(64))
+        parent = chance.choice(keys) if chance.random() < 0.97 else chance.getrandbits(64)
+        keys.append(parent ^ flips)
     return sorted(set(keys))
 
 
