@@ -16,10 +16,10 @@ from tapeworks.scaling.lookup import Lookup
 GIVEN_NAMES = {
     ("latin", "female"): """Alice Amanda Amelia Amy Angela Ann Anna Ashley Barbara Betty Brenda
         Camille Carmen Carol Catherine Charlotte Christine Claire Cynthia Deborah Donna Dorothy
-        Elena Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Janet Jennifer Jessica Julia Karen
-        Kathleen Kimberly Laura Linda Lisa Lucía Margaret Maria María Marie Mary Melissa Michelle
-        Monika Nancy Nicole Olivia Pamela Patricia Priya Rachel Rebecca Samantha Sandra Sarah Sharon
-        Sofia Stephanie Susan""",
+        Elena Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Janet Jennifer Jessica Julia
+        Karen Kathleen Kimberly Laura Linda Lisa Lucía Margaret Maria María Marie Mary Melissa
+        Michelle Monika Nancy Nicole Olivia Pamela Patricia Priya Rachel Rebecca Samantha Sandra
+        Sarah Sharon Sofia Stephanie Susan""",
     ("latin", "male"): """Ahmed Alexander Andrew Anthony Antonio Benjamin Bob Brian Carlos Charles
         Christopher Daniel David Dennis Donald Edward Eric François Gary George Gregory Hans Henry
         Jacob Jacques James Jason Javier Jeffrey John Jonathan José Joseph Joshua Juan Jürgen Justin
