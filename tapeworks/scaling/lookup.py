@@ -6,8 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tapeworks.session import BROADCAST_ROWS, SLICE_ROWS, counted_checkpoint, shuffle_partitions
+from tapeworks.session import (
+    BROADCAST_BYTES,
+    BROADCAST_ROWS,
+    SLICE_ROWS,
+    checkpoint,
+    in_few_partitions,
+    shuffle_partitions,
+)
 
 # A stream cannot be counted ahead, so all its keys get this many salts.
 _STREAM_SALTS = 8
@@ -18,15 +26,19 @@ _BUCKETS_PER_PARTITION = 16
 class Lookup:
     """A table of narrow rows, such as settings per feed, prepared for joining onto large tables.
 
-    Such a table grows with the number of feeds, so it is measured first. If it is small, it is
-    broadcast and the large side is not shuffled. Otherwise the join is salted.
+    Such a table grows with the number of feeds, so its rows and bytes are measured first. If it is
+    small, it is broadcast and the large side is not shuffled. Otherwise the join is salted.
 
     The table is computed once, so a stream joins the same rows in every load.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        self.table, count = counted_checkpoint(table)
-        self.keys, self._is_small = list(keys), count <= BROADCAST_ROWS.get(table.sparkSession)
+        spark, kept = table.sparkSession, checkpoint(table)
+        size = _varying_bytes(kept, kept.schema)
+        count, n_bytes = kept.agg(F.count("*"), F.zeroifnull(F.sum(F.lit(size)))).first()
+        self.table, self.keys = in_few_partitions(kept, count), list(keys)
+        has_few_rows = count <= BROADCAST_ROWS.get(spark)
+        self._is_small = has_few_rows and n_bytes <= BROADCAST_BYTES.get(spark)
 
     def join(self, rows: DataFrame, how: str = "inner", spread_by: str = "seq") -> DataFrame:
         """Join the table onto ``rows``, by an inner, left, left semi or left anti join.
@@ -38,6 +50,15 @@ class Lookup:
         return salted_join(rows, self.table, self.keys, how, spread_by)
 
 
+def _varying_bytes(value: DataFrame | Column, data_type: DataType) -> Column | int:
+    """About how many bytes a row or value has in the parts whose type does not bound their size."""
+    if isinstance(data_type, StructType):
+        return sum(_varying_bytes(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, StringType | BinaryType | ArrayType | MapType):
+        return F.zeroifnull(F.octet_length(value.cast("string")))
+    return 0
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

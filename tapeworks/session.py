@@ -26,6 +26,8 @@ class Setting(NamedTuple):
 SLICE_ROWS = Setting("spark.tapeworks.sliceRows", 16_384)
 # The most rows that a lookup table may have and still be broadcast.
 BROADCAST_ROWS = Setting("spark.tapeworks.broadcastRows", 500_000)
+# The most bytes that its texts and lists may have then.
+BROADCAST_BYTES = Setting("spark.tapeworks.broadcastBytes", 2**27)
 # How many symbols share one side of a tile of the correlation matrix.
 TILE_SYMBOLS = Setting("spark.tapeworks.tileSymbols", 512)
 # A backlog is streamed in loads of about this size, so a failure repeats a bounded amount of work.
@@ -104,7 +106,12 @@ def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint narrow rows and count them. Readers get them without near-empty partitions."""
     kept = checkpoint(rows)
     count = kept.count()
-    return kept.coalesce(count // _ROWS_PER_READER + 2), count
+    return in_few_partitions(kept, count), count
+
+
+def in_few_partitions(rows: DataFrame, count: int) -> DataFrame:
+    """Narrow rows of a known number, in no more partitions than they are worth."""
+    return rows.coalesce(count // _ROWS_PER_READER + 2)
 
 
 def compute(rows: DataFrame) -> None:

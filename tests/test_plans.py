@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tapeworks.plans.catalog import all_jobs
+from tapeworks.session import BROADCAST_BYTES
 
 
 def executed_plan(spark, data_dir, name):
@@ -56,3 +57,13 @@ def test_rankings_are_cut_short_before_the_shuffle(spark, sample_dir, name):
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, strained, sample_dir):
     assert "BroadcastHashJoin" in executed_plan(spark, sample_dir, "route_subscriptions")
     assert "Broadcast" not in executed_plan(strained, sample_dir, "route_subscriptions")
+
+
+def test_a_lookup_of_few_but_bulky_rows_is_not_broadcast(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES.key, "100")
+    assert "Broadcast" not in executed_plan(session, sample_dir, "route_subscriptions")
+
+
+def test_bucketed_tables_are_summed_up_and_joined_without_a_shuffle(spark, sample_dir):
+    assert "Exchange" not in executed_plan(spark, sample_dir, "write_catalog_tables")
