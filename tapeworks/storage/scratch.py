@@ -1,5 +1,7 @@
 """Bulky intermediate results, kept as Parquet in the shared folder."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -9,6 +11,9 @@ from tapeworks.session import shared_folder
 from tapeworks.storage.folder import OwnFolder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# How many writes of each session are relying on that setting, which the last one takes back.
+_writers: Counter[SparkSession] = Counter()
+_writers_lock = threading.Lock()
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -45,11 +50,16 @@ def stage_in(folder: OwnFolder, rows: DataFrame, partition_by: Sequence[str] = (
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free shuffle files when their query ends, unless the session has its own rule."""
-    if spark.conf.get(_FREE_SHUFFLES, None) is not None:
-        yield
-        return
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    with _writers_lock:
+        if is_ours := spark in _writers or spark.conf.get(_FREE_SHUFFLES, None) is None:
+            _writers[spark] += 1
+            spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.unset(_FREE_SHUFFLES)
+        with _writers_lock:
+            if is_ours and _writers[spark] == 1:
+                del _writers[spark]
+                spark.conf.unset(_FREE_SHUFFLES)
+            elif is_ours:
+                _writers[spark] -= 1
