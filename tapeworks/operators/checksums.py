@@ -32,7 +32,7 @@ class Recipe:
 
 
 def computed_checksums(messages: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """A row per level 2 message, or level 3 one ``as_placements``, with the ``computed`` checksum."""
+    """Each level 2 message, or level 3 one ``as_placements``, with its ``computed`` checksum."""
     measure = partial(checksum, scales=(10.0**recipe.price_decimals, 10.0**recipe.qty_decimals))
     return replay_books(messages, measure, _COMPUTED, recipe.depth)
 

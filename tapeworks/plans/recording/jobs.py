@@ -194,7 +194,7 @@ def write_catalog_tables(
     tables.replace(read_messages(spark, data_dir).distinct(), buckets or shuffle_partitions(spark))
     prefix = prefix or f"run_{uuid.uuid4().hex[:8]}_"
     tables.register(prefix)
-    trades, ticks = (spark.table(prefix + name).groupBy(*BUCKET_KEY) for name in ("trades", "ticks"))
+    trades, ticks = (spark.table(prefix + it).groupBy(*BUCKET_KEY) for it in ("trades", "ticks"))
     traded = trades.agg(F.count("*").alias("n_trades"), F.max("price").alias("high"))
     quoted = ticks.agg(F.count("*").alias("n_ticks"), F.max("ask").alias("highest_ask"))
     return traded.join(quoted.hint("merge"), BUCKET_KEY, "left").fillna(0, "n_ticks")

@@ -79,7 +79,9 @@ class BookHistory:
         listed = due.select(*_CHUNK, "n_entries", "floor_seq").join(files, _CHUNK, "left")
         self._index.append(union_all([added, listed]), load)
 
-    def books_at(self, times: Sequence[datetime], instruments: DataFrame | None = None) -> DataFrame:
+    def books_at(
+        self, times: Sequence[datetime], instruments: DataFrame | None = None
+    ) -> DataFrame:
         """What rests in each book after all messages timed at or before each ``as_of``.
 
         ``instruments`` narrows the books, and so the files that are opened, to those that it names.
@@ -146,7 +148,7 @@ class BookHistory:
         return wanted.join(self._spark.read.schema(self._schema).parquet(*paths)).drop("files")
 
     def _due_keyframes(self, index: DataFrame, load: int) -> DataFrame:
-        """The keyframes that are missing or outdated, each with its ``run`` and that one's ``base``.
+        """The missing and outdated keyframes, each with its ``run`` and that run's ``base``.
 
         A keyframe's ``n_entries`` counts all the entries that it covers.
         """
@@ -167,7 +169,8 @@ class BookHistory:
         base = F.when(F.col("holds"), F.struct("period", "stored.load"))
         return (
             periods.withColumns({"n_entries": n_entries, "floor_seq": floor, "holds": holds})
-            .withColumns({"run": F.count_if("holds").over(so_far), "base": F.max(base).over(so_far)})
+            .withColumn("run", F.count_if("holds").over(so_far))
+            .withColumn("base", F.max(base).over(so_far))
             .where("holds IS NOT TRUE")
             .withColumns({"load": F.lit(load), "is_keyframe": F.lit(True)})
             .select(*_CHUNK, "step", "run", "base", "n_entries", "floor_seq")
@@ -210,7 +213,7 @@ def _by_period() -> Ordering:
 
 
 def _chunks_for(requests: DataFrame, index: DataFrame) -> DataFrame:
-    """Per request, its ``base`` keyframe, if any, and the uncovered entries ``through`` a period."""
+    """Per request, any ``base`` keyframe, and the uncovered entries ``through`` a period."""
     period, load, base = F.col("period"), F.col("load"), F.col("base")
     is_covered = base.isNotNull() & (period <= base["period"]) & (load <= base["load"])
     is_base = (period == base["period"]) & (load == base["load"])

@@ -50,7 +50,7 @@ def quarantine(spark: SparkSession, folder: str) -> Table:
 def shelve(messages: DataFrame, verbatim: Column | bool = False) -> DataFrame:
     """Check messages, and name in ``shelf`` the table for which each is bound.
 
-    Those to be kept ``verbatim`` are not parsed. Staged by shelf, the messages are parsed only once,
+    Those to be kept ``verbatim`` are not parsed. Staged by shelf, the others are parsed only once,
     and every table's writer scans only its own.
     """
     kept_whole = F.when(F.lit(verbatim), "raw").when(F.isnotnull("reason"), "quarantine")
@@ -81,7 +81,8 @@ def typed_contents(shelves: DataFrame, *carried: str) -> dict[str, Callable[[],
 def sorted_out(messages: DataFrame) -> Iterator[tuple[dict[str, DataFrame], DataFrame]]:
     """Parse messages once, and give the sound ones by feed type and the rejected ones."""
     with staged(shelve(messages), ["shelf"]) as shelves:
-        yield {name: on_shelf(shelves, name) for name in FEED_TYPES}, on_shelf(shelves, "quarantine")
+        sound = {name: on_shelf(shelves, name) for name in FEED_TYPES}
+        yield sound, on_shelf(shelves, "quarantine")
 
 
 class TypedTables:

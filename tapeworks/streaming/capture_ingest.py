@@ -106,13 +106,13 @@ class CaptureIngest:
         self._captures.append(union_all(changes), load_id)
 
     def _import(self, captures: DataFrame, load_id: int) -> list[DataFrame]:
-        """Store the captures' messages and records. Gives each stored row with what it counts as."""
+        """Store the captures' messages and records. Gives the stored rows with their counts."""
         carried = ["file_name", "sha256"]
         messages = captures.select(
             *FEED, "recv_ts", *carried, F.posexplode("messages").alias("seq", "raw")
         )
-        both_ways = {"seq": F.col("seq").cast("bigint"), "verbatim": F.explode(F.lit([True, False]))}
-        shelved = shelve(messages.withColumns(both_ways), F.col("verbatim"))
+        both_ways = messages.withColumn("verbatim", F.explode(F.lit([True, False])))
+        shelved = shelve(both_ways.withColumn("seq", F.col("seq").cast("long")), F.col("verbatim"))
         with staged(shelved, ["shelf"]) as shelves:
             contents = {
                 "raw": lambda: with_day(on_shelf(shelves, "raw").select(*messages.columns)),

@@ -24,7 +24,7 @@ from tapeworks.storage.scratch import staged
 from tapeworks.storage.table import Table
 from tapeworks.streaming.loads import NEW_MESSAGE_ROWS, await_all, for_each_load, keep_aggregate
 
-# Spark's watermark starts in 1970. Its clock runs 2000 years ahead, so that no time is late at once.
+# Spark's watermark starts in 1970. Its clock runs 2000 years ahead, so no time is late at once.
 _CLOCK_AHEAD = timedelta(days=730_485)
 
 
@@ -78,8 +78,9 @@ class CandlePublisher:
     def report(self) -> DataFrame:
         """Every minute with a published candle or a trade that was set aside."""
         minute = floor_time("ts", MINUTE).alias("minute_start")
-        counts = self.set_aside().groupBy(*INSTRUMENT, minute).agg(F.count("*").alias("n_set_aside"))
-        return self.candles().join(counts, CANDLE_KEY, "full").fillna(0, ["n_trades", "n_set_aside"])
+        counts = self.set_aside().groupBy(*INSTRUMENT, minute).count()
+        minutes = self.candles().join(counts, CANDLE_KEY, "full").fillna(0, ["n_trades", "count"])
+        return minutes.withColumnRenamed("count", "n_set_aside")
 
     def late_trades(self) -> DataFrame:
         """Per minute up to the last published one, its ``n_late`` timely trades that missed it.

@@ -29,7 +29,7 @@ def stream_appended_bytes(
     large backlog in one file is read by many tasks. The files are only read. Where they are rotated
     by renaming, choose a ``pattern`` that the new names do not fit.
     """
-    # Spark refuses a name that another session or thread has registered, so each stream has its own.
+    # Spark refuses a name that another session has registered, so each stream has its own.
     source = type(f"GrowingFiles{uuid.uuid4().hex}", (GrowingFiles,), {})
     spark.dataSource.register(source)
     root_uri = Folder(spark, folder).uri().rstrip("/")

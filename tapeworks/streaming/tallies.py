@@ -38,8 +38,8 @@ class Tallies:
     """Per subscription version and ``day`` of receipt, what was routed and what the stores hold."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._table = Table(spark, f"{folder}/tallies", merge=lambda it: add_up(it, *VERSION, "day"))
+        self._spark, keys = spark, [*VERSION, "day"]
+        self._table = Table(spark, f"{folder}/tallies", merge=lambda rows: add_up(rows, *keys))
 
     def read(self) -> DataFrame:
         """The tallies so far. A count is null where there was nothing to count."""
@@ -60,7 +60,7 @@ class Tallies:
             routed.withColumns({"n_frames": one, "last_seq": F.col("seq")}),
             stored["raw"].withColumns({"mode": F.lit("raw"), "n_stored": one, **segments}),
             stored["quarantine"].withColumns({**decoded, "n_rejected": one}),
-            *[stored[name].withColumns({**record, "feed_type": F.lit(name)}) for name in FEED_TYPES],
+            *[stored[it].withColumns({**record, "feed_type": F.lit(it)}) for it in FEED_TYPES],
         ]
         wanted = {*VERSION, *COUNTS, "recv_ts", "last_seq", "last_segment"}
         rows = union_all(it.select(*filter(wanted.__contains__, it.columns)) for it in marked)

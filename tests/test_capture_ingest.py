@@ -25,8 +25,8 @@ TRADES = encode([trade_frame(1, at(0), at(1))["raw"].encode(), b"", b'{"p":"2","
 
 
 def captures_by_hand(files):
-    found = Counter((it["provider"], it["file_path"].split("/")[-1], it["file_bytes"]) for it in files)
-    for (provider, name, content), n_files in found.items():
+    named = [(it["provider"], it["file_path"].split("/")[-1], it["file_bytes"]) for it in files]
+    for (provider, name, content), n_files in Counter(named).items():
         messages, damage = decode(content)
         status = "bad_content" if damage else "imported"
         if not re.fullmatch(r"(trades|book|candles|orders|ticks)_.+_\d{1,13}\.bin", name):
@@ -70,7 +70,8 @@ def test_a_half_written_file_is_imported_when_whole_and_old_files_stay_shut(spar
     records = TypedTables(spark, output).read("trades").select("file_name", "seq", "data_pos")
     places = [(0, 0), (0, 1), (2, 0)]
     assert_same_rows(records, [(it.name, *place) for it in (first, second) for place in places])
-    assert_same_rows(quarantine(spark, output).read().select("seq", "reason"), [(1, "malformed")] * 2)
+    rejects = quarantine(spark, output).read()
+    assert_same_rows(rejects.select("seq", "reason"), [(1, "malformed")] * 2)
 
 
 def test_a_poll_that_broke_off_is_finished_before_new_files_are_taken(spark, tmp_path):
@@ -87,3 +88,19 @@ def test_a_poll_that_broke_off_is_finished_before_new_files_are_taken(spark, tmp
     captures = ingest_capture_files(spark, *arguments)
     assert_same_rows(captures.select("n_messages", "n_records"), [(3, 3)] * 2)
     assert raw_store(spark, str(output)).read().count() == 6
+
+
+def test_a_watcher_picks_up_a_file_that_is_flushed_while_it_runs(spark, tmp_path):
+    flushed, output = tmp_path / "flushed", tmp_path / "output"
+    flushed.mkdir()
+    ingest = CaptureIngest(spark, str(output), spark.sql("SELECT 'AAA/ZUD' AS symbol"))
+    watching = ingest.watch(str(flushed), "north", "1 second")
+    try:
+        (flushed / "trades_AAAZUD_1.bin").write_bytes(TRADES)
+        for _ in range(300):
+            watching.awaitTermination(1)
+            if (output / "captures" / "_versions").exists() and ingest.captures().dropna().count():
+                break
+    finally:
+        watching.stop()
+    assert_same_rows(ingest.captures().select("status", "n_records"), [("imported", 3)])

@@ -84,7 +84,7 @@ def test_late_frames_keep_the_store_and_period_of_their_own_time(spark, tmp_path
 
 
 def test_a_running_recorder_follows_configs_that_another_session_adopts(spark, tmp_path):
-    output, landing = str(tmp_path / "output"), f"{write_tables(tmp_path, frames=[])}/frames.parquet"
+    output, landing = str(tmp_path / "output"), str(tmp_path / "frames.parquet")
     recorder = Recorder(spark, output, by_destination=True)
     recorder.configure(*edition(spark, config(db_location="old")))
     write_tables(tmp_path, frames=[frame(1, "a"), frame(2, "a")])

@@ -22,7 +22,8 @@ def bid(seq, seconds, price, qty=1.0, **changes):
 
 def replayed(rows, times):
     for as_of in times:
-        for *_, (row, _, book) in replays.books([it for it in rows if it["ts"] and it["ts"] <= as_of]):
+        timed = [row for row in rows if row["ts"] and row["ts"] <= as_of]
+        for *_, (row, _, book) in replays.books(timed):
             yield from ((row["provider"], row["symbol"], as_of, *item) for item in book.values())
 
 
@@ -33,7 +34,7 @@ def served(history, times, instruments=None):
 
 @pytest.mark.parametrize(
     ("session", "feed_type", "order", "max_late"),
-    [("spark", "book", "seq", 10_000), ("spark", "orders", "seq", 20), ("strained", "orders", "", 0)],
+    [("spark", "book", "seq", 999), ("spark", "orders", "seq", 20), ("strained", "orders", "", 0)],
 )
 def test_times_that_run_against_seq_in_any_loads(
     request, odd_dir, tmp_path, session, feed_type, order, max_late

@@ -1,6 +1,6 @@
 """Growing log files are delivered line by line, wherever they are cut. All logs are made up."""
 
-from itertools import accumulate
+from itertools import accumulate, chain
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -34,7 +34,7 @@ def test_tasks_share_out_exactly_the_appended_bytes(files, task_bytes):
     start = {str(number): size for number, (size, _) in enumerate(files)}
     end = {str(number): size + more for number, (size, more) in enumerate(files)}
     shares = [it.value for it in GrowingFiles(options).streamReader(None).partitions(start, end)]
-    read = [(path, first + n) for share in shares for path, first, size in share for n in range(size)]
+    read = [(path, first + n) for path, first, size in chain(*shares) for n in range(size)]
     assert read == [(path, place) for path in end for place in range(start[path], end[path])]
     assert all(sum(size for *_, size in share) <= task_bytes for share in shares)
 

@@ -186,8 +186,8 @@ def test_nine_in_ten_disturbed_hours_of_steady_feeds_are_flagged(spark, sample_d
     end = max(hour.hour_start for hours in feeds.values() for hour in hours)
     for hours in feeds.values():
         assert {it.hour_start for it in hours} == {end - back * HOUR for back in range(len(hours))}
-        values = {name: [it[name] for it in hours if it[name] is not None] for name in scores.columns}
-        norm = {name: median_low(known or [0]) for name, known in values.items()}
+        values = [[it for it in column if it is not None] for column in zip(*hours)]
+        norm = {name: median_low(known or [0]) for name, known in zip(scores.columns, values)}
         for hour in hours if norm["n_messages"] >= 10 else []:
             flags[is_disturbed(hour, norm)].append(hour.is_anomaly)
     assert np.mean(flags[False]) <= 0.1 and np.mean(flags[True]) >= 0.9

@@ -177,13 +177,14 @@ def test_a_period_stays_in_few_files_as_late_frames_keep_coming(spark, tmp_path)
     assert_same_rows(archive.restore(at(0), at(DAY), f"{tmp_path}/back").select("seq"), zip(seqs))
 
 
-def test_bucketed_tables_register_from_their_folder_and_join_unshuffled(spark, sample_dir, tmp_path):
+def test_bucketed_tables_register_anew_and_join_without_a_shuffle(spark, sample_dir, tmp_path):
     folder = str(tmp_path / "it's here")
     jobs.write_catalog_tables(spark, sample_dir, folder, "first_", buckets=3)
     session = spark.newSession()
     for _ in range(2):
         CatalogTables(session, folder).register("again_")
-    joined = session.table("again_trades").join(session.table("again_ticks").hint("merge"), BUCKET_KEY)
+    trades, ticks = map(session.table, ["again_trades", "again_ticks"])
+    joined = trades.join(ticks.hint("merge"), BUCKET_KEY)
     assert joined.collect()
     assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
     orders = session.sql("SELECT * EXCEPT (recv_ts, minute_start, day) FROM again_orders")
