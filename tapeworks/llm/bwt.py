@@ -12,39 +12,57 @@ from tapeworks.llm.arrays import Texts, changes, ranges
 MAX_SYMBOLS = 2**21 - 1
 
 
-def repeated_starts(texts: Texts, length: int) -> np.ndarray:
-    """Whether the ``length`` bytes at each position lie in one text and also start elsewhere."""
+def repeated_starts(texts: Texts, length: int, is_copy: np.ndarray | bool = False) -> np.ndarray:
+    """Whether the ``length`` bytes at each position lie in one text and also start elsewhere.
+
+    ``is_copy`` may mark the second of two equal texts in a row, which only saves sorting it.
+    """
     if len(texts.units) > MAX_SYMBOLS:
         raise ValueError(f"a block holds at most {MAX_SYMBOLS} symbols")
-    terminators = texts.offsets[1:] - 1
-    symbols = texts.units + np.uint16(1)
-    symbols[terminators] = 0
-    order = suffix_array(symbols, np.repeat(terminators, np.diff(texts.offsets)))
+    symbols, sizes = texts.units + np.uint16(1), np.diff(texts.offsets)
+    symbols[texts.offsets[1:] - 1] = 0
+    order = _sorted_with_copies(symbols, sizes, np.broadcast_to(is_copy, sizes.shape))
     is_long = common_prefixes(symbols[order - 1], length) == length
     repeated = np.empty(len(order), bool)
     repeated[order] = is_long[:-1] | is_long[1:]
     return repeated
 
 
+def _sorted_with_copies(symbols: np.ndarray, sizes: np.ndarray, is_copy: np.ndarray) -> np.ndarray:
+    """The suffix array of all texts. Each suffix of a copy comes right after its original."""
+    originals, own_sizes = np.flatnonzero(np.repeat(~is_copy, sizes)), sizes[~is_copy]
+    terminators = np.repeat(np.cumsum(own_sizes) - 1, own_sizes)
+    order = originals[suffix_array(symbols[originals], terminators)]
+    to_copy = np.repeat(sizes * np.roll(is_copy, -1), sizes)[order]
+    both = np.column_stack([order, np.where(to_copy, order + to_copy, -1)]).ravel()
+    return both[both >= 0]
+
+
 def suffix_array(symbols: np.ndarray, terminators: np.ndarray) -> np.ndarray:
-    """Sort the suffixes by prefix doubling. Each ends at its terminator; ties go by position."""
-    positions, position_bits = np.arange(len(symbols)), len(symbols).bit_length()
-    longest = (terminators - positions).max() + 1
-    ranks, compared = symbols.astype(np.uint32), 1
-    while True:
+    """Sort the suffixes by prefix doubling. Each ends at its terminator; ties go by position.
+
+    A round sorts only the ``slots`` of the order whose suffixes are still tied and go on.
+    """
+    order, slots = np.arange(len(symbols)), np.arange(len(symbols))
+    ranks, compared, position_bits = symbols.astype(np.uint32), 1, len(symbols).bit_length()
+    positions, ends = order.copy(), terminators
+    while len(slots):
         rank_bits = max(int(ranks.max()).bit_length(), 9)
         parts = (63 - position_bits) // rank_bits
-        keys = ranks.astype(np.int64)
+        keys = ranks[positions].astype(np.int64)
         for part in range(1, parts):
             keys <<= rank_bits
-            keys |= ranks[np.minimum(positions + part * compared, terminators)]
+            keys |= ranks[np.minimum(positions + part * compared, ends)]
         keys <<= position_bits
         keys |= positions
         keys.sort()
-        order, compared = keys & (2**position_bits - 1), compared * parts
-        if compared >= longest:
-            return order
-        ranks[order] = np.cumsum(changes(keys >> position_bits), dtype=np.uint32) - 1
+        order[slots] = positions = keys & (2**position_bits - 1)
+        opens, ends = changes(keys >> position_bits), terminators[positions]
+        compared *= parts
+        ranks[positions] = np.maximum.accumulate(slots * opens)
+        tied = np.flatnonzero(~(opens & np.roll(opens, -1)) & (ends - positions >= compared))
+        slots, positions, ends = slots[tied], positions[tied], ends[tied]
+    return order
 
 
 def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
@@ -73,10 +91,11 @@ class _RunIndex:
     """Backward search over the runs of equal symbols in a transform."""
 
     def __init__(self, transform: np.ndarray) -> None:
+        self._n_terminators = np.count_nonzero(transform == 0)
         self._step_back = np.empty(len(transform), np.int32)
         self._step_back[np.argsort(transform, kind="stable")] = np.arange(len(transform))
         opens = changes(transform)
-        self._run_at = np.cumsum(opens) - 1
+        self._run_at = np.cumsum(opens, dtype=np.int32) - 1
         self._bounds = np.append(np.flatnonzero(opens), len(transform))
         symbols = transform[opens]
         by_symbol = np.argsort(symbols, kind="stable")
@@ -89,7 +108,18 @@ class _RunIndex:
         self._previous[ends] = self._next[ends] = ends
 
     def extend(self, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From disjoint intervals of strings w, the intervals of all strings cw that occur."""
+        """From disjoint intervals of strings w, the intervals of all strings cw that occur.
+
+        Most intervals lie within one run. Those have a single extension, of the same width.
+        """
+        is_mixed = self._run_at[lows] != self._run_at[highs - 1]
+        starts = self._step_back[lows]
+        plain = np.flatnonzero(~is_mixed & (starts >= self._n_terminators))
+        mixed = np.flatnonzero(is_mixed)
+        single = starts[plain], (starts + highs - lows)[plain]
+        return tuple(map(np.concatenate, zip(single, self._branches(lows[mixed], highs[mixed]))))
+
+    def _branches(self, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         firsts, lasts = self._run_at[lows], self._run_at[highs - 1]
         counts = lasts - firsts + 1
         runs, parents = ranges(firsts, counts), np.repeat(np.arange(len(lows)), counts)

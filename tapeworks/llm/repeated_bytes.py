@@ -164,7 +164,7 @@ def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
     """Index pieces block by block, and give a span for each run of repeated windows."""
     for block in _blocks(batches):
         texts = as_bytes(block["text"])
-        firsts, ends = runs(repeated_starts(texts, length))
+        firsts, ends = runs(repeated_starts(texts, length, block["copy"].to_numpy() > 1))
         owners, starts = texts.locate(firsts)
         found = block.select(["anchor", "digest", "copy"]).take(owners)
         found = found.append_column("first", pa.array(starts, pa.int32()))

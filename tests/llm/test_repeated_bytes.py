@@ -28,6 +28,14 @@ def test_interval_expansion_gives_the_common_prefixes_of_sorted_suffixes(strings
     assert found.tolist() == [0, *(min(length, limit) for length in shared), 0]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.text("ab", max_size=20), st.integers(1, 2)), min_size=1, max_size=6))
+def test_marking_copies_changes_no_result(entries):
+    texts = as_bytes(pa.array([text for text, n in entries for _ in range(n)], pa.binary()))
+    is_copy = np.array([place > 0 for _, n in entries for place in range(n)])
+    assert (bwt.repeated_starts(texts, 4, is_copy) == bwt.repeated_starts(texts, 4)).all()
+
+
 @pytest.mark.parametrize("length, anchor_bytes", [(40, 2**20), (40, 160), (3, 50)])
 def test_removal_equals_a_count_of_all_windows_however_anchors_are_split(
     spark, length, anchor_bytes
@@ -59,5 +67,5 @@ def test_an_empty_table_has_no_repeats(spark):
 def test_even_exact_copies_are_found_by_the_index_alone(spark, monkeypatch):
     docs = documents(spark, dict.fromkeys(range(3), prose(1, 200)))
     assert {row.kept for row in remove_repeated_bytes(docs).collect()} == {b""}
-    monkeypatch.setattr(repeated_bytes, "repeated_starts", lambda texts, _: texts.units > 255)
+    monkeypatch.setattr(repeated_bytes, "repeated_starts", lambda texts, *_: texts.units > 255)
     assert not any(row.removed for row in remove_repeated_bytes(docs).collect())

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tapeworks.llm import jobs
@@ -31,6 +31,7 @@ def signed(key):
     return key - 2**64 * (key >> 63)
 
 
+@settings(deadline=None, database=None)
 @given(st.integers(0, 1000), st.integers(0, 6))
 def test_a_trie_join_connects_what_all_pairs_connect(seed, budget):
     keys = families(seed, 60)
