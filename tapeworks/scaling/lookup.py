@@ -29,25 +29,27 @@ class Lookup:
     Such a table grows with the number of feeds, so its rows and bytes are measured first. If it is
     small, it is broadcast and the large side is not shuffled. Otherwise the join is salted.
 
-    The table is computed once, so a stream joins the same rows in every load.
+    The table is computed once, so a stream joins the same rows in every load. ``strategy`` is the
+    join hint for a table that is too large to broadcast.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str], strategy: str = "merge") -> None:
         spark, kept = table.sparkSession, checkpoint(table)
         size = _varying_bytes(kept, kept.schema)
         count, n_bytes = kept.agg(F.count("*"), F.zeroifnull(F.sum(F.lit(size)))).first()
         self.table, self.keys = in_few_partitions(kept, count), list(keys)
         has_few_rows = count <= BROADCAST_ROWS.get(spark)
-        self._is_small = has_few_rows and n_bytes <= BROADCAST_BYTES.get(spark)
+        self.is_small = has_few_rows and n_bytes <= BROADCAST_BYTES.get(spark)
+        self._strategy = strategy
 
     def join(self, rows: DataFrame, how: str = "inner", spread_by: str = "seq") -> DataFrame:
         """Join the table onto ``rows``, by an inner, left, left semi or left anti join.
 
         ``spread_by`` names a column of ``rows`` that varies within a key.
         """
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return salted_join(rows, self.table, self.keys, how, spread_by)
+        return salted_join(rows, self.table, self.keys, how, spread_by, self._strategy)
 
 
 def _varying_bytes(value: DataFrame | Column, data_type: DataType) -> Column | int:
