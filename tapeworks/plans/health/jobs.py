@@ -58,15 +58,18 @@ def follow_growing_logs(
     pattern: str = "*",
     utc_offset_min: int = 0,
     every: str | None = None,
+    rotated_suffix: str | None = None,
 ) -> DataFrame:
     """Deliver each finished line of the growing log files once, and keep feed status current.
 
     The files are those that fit ``pattern`` in ``log_dir``, by default the data folder's ``logs``.
-    With ``every``, the job keeps following them until it is stopped.
+    With ``every``, the job keeps following them until it is stopped. With ``rotated_suffix``, a
+    regular expression such as ``[.][0-9]+``, it follows them through rotation too.
     """
     folder = output_folder(spark, "followed-logs", output_dir)
     follower = LogFollower(spark, folder, utc_offset_min=utc_offset_min)
-    follower.run(stream_appended_bytes(spark, log_dir or f"{data_dir}/logs", pattern), every)
+    logs = log_dir or f"{data_dir}/logs"
+    follower.run(stream_appended_bytes(spark, logs, pattern, rotated_suffix=rotated_suffix), every)
     return follower.lines().select("log_id", "byte_offset", "line", "ts", *FEED, "event")
 
 

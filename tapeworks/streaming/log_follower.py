@@ -21,19 +21,29 @@ from tapeworks.tasks.growing_files import GrowingFiles
 
 
 def stream_appended_bytes(
-    spark: SparkSession, folder: str, pattern: str = "*", task_bytes: int = 2**25
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*",
+    task_bytes: int = 2**25,
+    rotated_suffix: str | None = None,
 ) -> DataFrame:
     """Stream what is appended to the files under a folder, also to files that appear later.
 
     Rows are pieces of lines, with the ``file_path`` below the folder and their ``byte_offset``. A
-    large backlog in one file is read by many tasks. The files are only read. Where they are rotated
-    by renaming, choose a ``pattern`` that the new names do not fit.
+    large backlog in one file is read by many tasks. The files are only read.
+
+    ``rotated_suffix`` is a regular expression for what rotation adds to a name, such as
+    ``[.][0-9]+``. A file is then known by its first line, and ``file_path`` is the log's live name,
+    ``@`` and a digest of that line. So a file that is renamed, or copied and truncated, is read on
+    where it was left, and a new one under the old name is read from its start, whatever its size.
+    Generations of one log must differ in their first lines, as lines with a time do. A stream
+    must keep this setting for as long as it keeps its progress.
     """
     # Spark refuses a name that another session has registered, so each stream has its own.
     source = type(f"GrowingFiles{uuid.uuid4().hex}", (GrowingFiles,), {})
     spark.dataSource.register(source)
     root_uri = Folder(spark, folder).uri().rstrip("/")
-    reader = spark.readStream.format(source.name())
+    reader = spark.readStream.format(source.name()).option("rotated_suffix", rotated_suffix or "")
     return reader.load(root_uri=root_uri, pattern=pattern, task_bytes=task_bytes)
 
 

@@ -3,15 +3,22 @@
 Its offset is the size of every file, so a load is the bytes that were appended since the last one,
 and no byte is read twice. Tasks cut their share of those bytes at line feeds. A piece at either end
 of a share may be part of a longer line, and is left to the reader to put together.
+
+Where logs are rotated, a name no longer identifies a file. Each *generation* of a log is then known
+by a digest of its first line, which it keeps when it is renamed or copied.
 """
 
+import hashlib
+import posixpath
+import re
 from collections.abc import Iterator
+from contextlib import suppress
 from fnmatch import fnmatchcase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +36,8 @@ _PIECES = pa.schema(
 )
 # A task opens at most this many files, however little they have grown.
 _FILES_PER_TASK = 32
+# At most this much of a file's first line identifies its generation.
+_HEAD_BYTES = 4096
 
 Sizes = dict[str, int]
 
@@ -37,6 +46,7 @@ class GrowingFiles(DataSource):
     """The files under ``root_uri`` whose names fit ``pattern``, in shares of ``task_bytes``.
 
     Hidden files and folders are skipped. A file that has shrunk was replaced, and is read anew.
+    With ``rotated_suffix``, generations are followed instead of names.
     """
 
     def schema(self) -> StructType:
@@ -44,7 +54,9 @@ class GrowingFiles(DataSource):
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         options = self.options
-        return _Follower(options["root_uri"], options["pattern"], int(options["task_bytes"]))
+        common = options["root_uri"], options["pattern"], int(options["task_bytes"])
+        suffix = options.get("rotated_suffix")
+        return _GenerationFollower(*common, suffix) if suffix else _Follower(*common)
 
 
 class _Follower(DataSourceStreamReader):
@@ -55,20 +67,13 @@ class _Follower(DataSourceStreamReader):
         return {}
 
     def latestOffset(self) -> Sizes:
-        files, root = open_root(self._root_uri)
-        sizes = {}
-        for entry in files.get_file_info(FileSelector(root, allow_not_found=True, recursive=True)):
-            path = entry.path.removeprefix(root).lstrip("/")
-            is_hidden = any(name.startswith((".", "_")) for name in path.split("/"))
-            if entry.is_file and not is_hidden and fnmatchcase(entry.base_name, self._pattern):
-                sizes[path] = entry.size
-        return dict(sorted(sizes.items()))
+        listed = self._list(*open_root(self._root_uri))
+        return dict(sorted((log, entry.size) for log, entry in listed))
 
     def partitions(self, start: Sizes, end: Sizes) -> list[InputPartition]:
         shares, room = [[]], self._task_bytes
         for path, size in end.items():
-            read = start.get(path, 0)
-            for offset in range(read if read <= size else 0, size, self._task_bytes):
+            for offset in range(self._resume_at(start.get(path, 0), size), size, self._task_bytes):
                 length = min(size - offset, self._task_bytes)
                 if length > room or len(shares[-1]) == _FILES_PER_TASK:
                     shares, room = [*shares, []], self._task_bytes
@@ -79,8 +84,91 @@ class _Follower(DataSourceStreamReader):
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         files, root = open_root(self._root_uri)
         for path, offset, length in partition.value:
-            with files.open_input_file(f"{root}/{path}") as file:
-                yield _cut(path, offset, file.read_at(length, offset))
+            yield _cut(path, offset, self._read_at(files, f"{root}/{path}", offset, length))
+
+    def _list(self, files: FileSystem, root: str) -> Iterator[tuple[str, FileInfo]]:
+        """The files to follow, each with its log's path below the root."""
+        for entry in files.get_file_info(FileSelector(root, allow_not_found=True, recursive=True)):
+            log = self._log_of(entry.path).removeprefix(root).lstrip("/")
+            names = log.split("/")
+            is_hidden = any(name.startswith((".", "_")) for name in names)
+            if entry.is_file and not is_hidden and fnmatchcase(names[-1], self._pattern):
+                yield log, entry
+
+    def _log_of(self, path: str) -> str:
+        return path
+
+    def _resume_at(self, read: int, size: int) -> int:
+        return read if read <= size else 0
+
+    def _read_at(self, files: FileSystem, path: str, offset: int, length: int) -> bytes:
+        with files.open_input_file(path) as file:
+            return file.read_at(length, offset)
+
+
+class _GenerationFollower(_Follower):
+    """Follows ``<log>@<digest>``, under whichever of the log's names that generation now lies."""
+
+    def __init__(self, root_uri: str, pattern: str, task_bytes: int, rotated_suffix: str) -> None:
+        super().__init__(root_uri, pattern, task_bytes)
+        self._suffix = re.compile(rf"(?:{rotated_suffix})\Z")
+        self._identified: dict[tuple, tuple[str | None, int]] = {}
+
+    def latestOffset(self) -> Sizes:
+        """A listing can miss a file that is just being renamed, so two in a row must agree."""
+        earlier, later = self._generations(), self._generations()
+        while earlier.keys() != later.keys():
+            earlier, later = later, self._generations()
+        return dict(sorted(later.items()))
+
+    def _generations(self) -> Sizes:
+        """The longest copy of each generation. Only files that have changed are opened."""
+        files, root = open_root(self._root_uri)
+        sizes, known, self._identified = {}, self._identified, {}
+        for log, entry in self._list(files, root):
+            state = entry.path, entry.size, entry.mtime_ns
+            self._identified[state] = known.get(state) or _identify(files, entry.path)
+            digest, size = self._identified[state]
+            if digest:
+                name = f"{log}@{digest}"
+                sizes[name] = max(size, sizes.get(name, 0))
+        return sizes
+
+    def _log_of(self, path: str) -> str:
+        return self._suffix.sub("", path)
+
+    def _resume_at(self, read: int, size: int) -> int:
+        """A copy may lack the last lines of its original, but it never starts anew."""
+        return read
+
+    def _read_at(self, files: FileSystem, path: str, offset: int, length: int) -> bytes:
+        log, _, digest = path.rpartition("@")
+        for candidate in self._names_of(files, log):
+            with suppress(FileNotFoundError), files.open_input_file(candidate) as file:
+                if _first_line_digest(file) == digest:
+                    return file.read_at(length, offset) if offset < file.size() else b""
+        raise FileNotFoundError(f"{path} was removed or compressed before it was read to its end")
+
+    def _names_of(self, files: FileSystem, log: str) -> Iterator[str]:
+        """The live name, and only if that is not enough, all that the folder has for the log."""
+        yield log
+        entries = files.get_file_info(FileSelector(posixpath.dirname(log)))
+        yield from (it.path for it in entries if it.is_file and self._log_of(it.path) == log)
+
+
+def _identify(files: FileSystem, path: str) -> tuple[str | None, int]:
+    """The digest and size of one and the same file, even if its name passes to another."""
+    with suppress(FileNotFoundError), files.open_input_file(path) as file:
+        return _first_line_digest(file), file.size()
+    return None, 0
+
+
+def _first_line_digest(file: pa.NativeFile) -> str | None:
+    """None while the line is unfinished, when there is nothing to deliver either."""
+    line, is_finished, _ = file.read_at(_HEAD_BYTES, 0).partition(b"\n")
+    if is_finished or len(line) == _HEAD_BYTES:
+        return hashlib.sha256(line).hexdigest()[:16]
+    return None
 
 
 def _cut(path: str, offset: int, content: bytes) -> pa.RecordBatch:

@@ -1,7 +1,9 @@
 """Growing log files are delivered line by line, wherever they are cut. All logs are made up."""
 
+from collections import defaultdict
 from itertools import accumulate, chain
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -89,3 +91,76 @@ def test_the_job_reads_local_clocks_and_blanks_the_fields_of_other_lines(spark,
     lines = follow_growing_logs(spark, str(tmp_path), utc_offset_min=60)
     expected = [(at(0), "north", "stopped"), (None, None, None)]
     assert_same_rows(lines.select("ts", "provider", "event"), expected)
+
+
+def rotate(path, by_copy=False):
+    """Shift the numbered generations up by one, and leave an empty file under the live name."""
+    for number in range(len(list(path.parent.glob(f"{path.name}.*"))), 0, -1):
+        path.with_name(f"{path.name}.{number}").rename(f"{path}.{number + 1}")
+    if by_copy:
+        append(path.with_name(f"{path.name}.1"), path.read_bytes())
+    else:
+        path.rename(f"{path}.1")
+    path.write_bytes(b"")
+
+
+def generation_reader(folder):
+    options = {"root_uri": folder.as_uri(), "pattern": "*.log", "task_bytes": 7}
+    return GrowingFiles({**options, "rotated_suffix": "[.][0-9]+"}).streamReader(None)
+
+
+def read_load(reader, start, end):
+    batches = chain.from_iterable(map(reader.read, reader.partitions(start, end)))
+    return [piece for batch in batches for piece in batch.to_pylist()]
+
+
+@settings(deadline=None, database=None)
+@given(steps=st.lists(st.sampled_from(["write", "rename", "copy", "list", "read"]), max_size=40))
+def test_rotation_at_any_moment_loses_and_doubles_no_byte(tmp_path_factory, steps):
+    path = tmp_path_factory.mktemp("logs") / "a.log"
+    path.touch()
+    reader, start, end = generation_reader(path.parent), {}, {}
+    written, delivered = [b""], defaultdict(bytes)
+    for number, step in enumerate([*steps, "list", "read"]):
+        if step == "write":
+            append(path, line := b"line %d\ntorn " % number)
+            written[-1] += line
+        elif step == "list":
+            end = reader.latestOffset()
+        elif step == "read":
+            for piece in read_load(reader, start, end):
+                assert piece["byte_offset"] == len(delivered[piece["file_path"]])
+                delivered[piece["file_path"]] += piece["content"] + b"\n" * piece["ends_line"]
+            start = end
+        else:
+            rotate(path, by_copy=step == "copy")
+            written.append(b"")
+    assert sorted(delivered.values()) == sorted(filter(None, written))
+
+
+def test_a_generation_that_vanishes_unread_fails_the_load(tmp_path):
+    append(tmp_path / "a.log", b"first\n")
+    reader = generation_reader(tmp_path)
+    listed = reader.latestOffset()
+    (tmp_path / "a.log").write_bytes(b"another, longer one\n")
+    with pytest.raises(FileNotFoundError, match="before it was read"):
+        read_load(reader, {}, listed)
+
+
+def test_the_job_follows_a_log_through_a_rotation_during_a_crash(spark, tmp_path):
+    path, output = tmp_path / "logs" / "north.log", tmp_path / "output"
+    attempts = [f"reconnecting attempt {number}/5" for number in (1, 2, 3)]
+    lines = [line_of(*event) for event in enumerate(["started", *attempts, "reconnected"])]
+
+    def follow():
+        return follow_growing_logs(spark, str(tmp_path), str(output), rotated_suffix="[.][0-9]+")
+
+    append(path, lines[0] + b"\n" + lines[1][:9])
+    assert follow().count() == 1
+    forget_that_the_load_finished(output, 0)
+    append(path, lines[1][9:] + b"\n")
+    rotate(path)
+    append(path, b"\n".join([*lines[2:], b""]))
+    assert_same_rows(follow().select("line"), [(line.decode(),) for line in lines])
+    status = LogFollower(spark, str(output)).status()
+    assert_same_rows(status.select("last_event", "reconnect_attempts_total"), [("reconnected", 3)])
