@@ -6,6 +6,9 @@ the result of the call that it names. An argument ``"{{id}}"`` stands for anothe
 
 A call may depend on earlier turns, which are in order already, and on calls of its own message.
 So the topological sort stays within a row, and no conversation is ever gathered in one place.
+
+Ids are linked on narrow rows, without texts or arguments. What is found is then joined back onto
+the calls and results. All other messages take part in no link.
 """
 
 from collections.abc import Mapping
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.llm.json_schemas import names_that_hold, violations
-from tapeworks.scaling.lookup import salted_join
+from tapeworks.scaling.lookup import Lookup
 from tapeworks.scaling.rows import union_all, with_costly_columns
 from tapeworks.storage.scratch import stage
 
@@ -42,22 +45,37 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     null turn comes first. Null conversation ids form one conversation, a null call id links to
     nothing, and other columns are ignored. An empty table gives an empty table.
     """
-    messages = stage(
+    messages = _each_once(
         messages.select("conv_id", "turn", *_CONTENT)
-        .distinct()
         .withColumn("message_key", F.xxhash64(F.to_json(F.struct(*_CONTENT))))
         .withColumn("step", F.lit(0))
     )
     is_result = F.col("role").eqNullSafe("tool")
-    calls = stage(_ordered_calls(messages))
+    calls = _ordered_calls(messages)
     results = _linkable(messages.where(is_result), F.col("tool_call_id"))
-    owners = stage(_owners(calls, results))
+    bare_calls = stage(calls.select("link", "place", "tool", "earlier_needs"))
+    owners = _hashed(_owners(bare_calls, results), "link")
+    unresolved = _hashed(_unresolved(bare_calls, owners), "link", "place")
+    calls = _attach(unresolved, _attach(owners, calls))
     said = _event(messages.where(~is_result), "message", {}, content="text", role="role")
-    events = [said, _call_events(calls, owners, tools), _result_events(results, owners)]
+    events = [said, _call_events(calls, tools), _result_events(_attach(owners, results))]
     columns = ["conv_id", *ORDER, "kind", "call_id", "tool", "problems", "json"]
     return union_all(events).select(*columns)
 
 
+def _each_once(messages: DataFrame) -> DataFrame:
+    """The distinct messages. While few are repeated, only those are shuffled to be compared."""
+    rows = messages.withColumn("row_key", F.xxhash64("conv_id", "turn", "message_key"))
+    shared = rows.groupBy("row_key").count().where("count > 1").drop("count")
+    repeated = Lookup(shared, ["row_key"])
+    if repeated.table.isEmpty():
+        return messages
+    if not repeated.is_small:
+        return stage(messages.distinct())
+    copies = stage(repeated.join(rows, "left_semi").distinct())
+    return repeated.join(rows, "left_anti").unionByName(copies).drop("row_key")
+
+
 def _linkable(rows: DataFrame, call_id: Column) -> DataFrame:
     """Add ``call_id``, the join key ``link``, and the row's ``place`` in its conversation."""
     link = F.struct("conv_id", call_id.alias("call_id"))
@@ -111,23 +129,28 @@ def _owners(calls: DataFrame, results: DataFrame) -> DataFrame:
     return named.groupBy("link").agg(F.min("owner").alias("owner"), F.min("answer").alias("answer"))
 
 
-def _with_owners(rows: DataFrame, owners: DataFrame) -> DataFrame:
-    return salted_join(rows, owners, ["link"], "left", spread_by="place", strategy="shuffle_hash")
+def _hashed(table: DataFrame, *keys: str) -> Lookup:
+    """The build side of a hash join: broadcast if it is small, and else partitioned with salts."""
+    return Lookup(table, keys, strategy="shuffle_hash")
+
 
+def _attach(table: Lookup, rows: DataFrame) -> DataFrame:
+    return table.join(rows, "left", spread_by="place")
 
-def _call_events(calls: DataFrame, owners: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    needs = _linkable(calls.withColumn("need", F.explode("earlier_needs")), F.col("need"))
-    unresolved = (
-        _with_owners(needs, owners)
+
+def _unresolved(calls: DataFrame, owners: Lookup) -> DataFrame:
+    """The calls that refer to an id which no earlier call owns."""
+    needs = calls.withColumnRenamed("link", "own").withColumn("id", F.explode("earlier_needs"))
+    return (
+        _attach(owners, needs.withColumn("link", F.col("own").withField("call_id", F.col("id"))))
         .where(F.isnull("owner") | (F.col("owner.place") > F.col("place")))
-        .groupBy(F.struct("conv_id", "place").alias("caller"))
+        .groupBy(F.col("own").alias("link"), "place")
         .agg(F.lit(True).alias("is_unresolved"))
     )
-    rows = (
-        _with_owners(calls, owners)
-        .join(unresolved, F.struct("conv_id", "place") == F.col("caller"), "left")
-        .transform(with_costly_columns, parsed=F.try_parse_json("call.arguments"))
-    )
+
+
+def _call_events(calls: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    rows = with_costly_columns(calls, parsed=F.try_parse_json("call.arguments"))
     problems = {
         "missing_id": F.isnull("call_id"),
         "duplicate_id": F.col("owner.place") != F.col("place"),
@@ -148,7 +171,7 @@ def _call_events(calls: DataFrame, owners: DataFrame, tools: Mapping[str, Mappin
     return events.withColumn("problems", F.concat("problems", F.coalesce(*by_tool, F.array())))
 
 
-def _result_events(results: DataFrame, owners: DataFrame) -> DataFrame:
+def _result_events(results: DataFrame) -> DataFrame:
     is_first, call = F.col("answer") == F.col("place"), F.col("owner.place")
     behind_call = call.withField("step", call["step"] + 1)
     place = F.when(is_first & call.isNotNull(), behind_call).otherwise(F.col("place"))
@@ -158,7 +181,7 @@ def _result_events(results: DataFrame, owners: DataFrame) -> DataFrame:
         "early_result": F.col("place.turn") < call["turn"],
     }
     moved = {name: place[name] for name in ORDER}
-    rows = _with_owners(results, owners).withColumns({**moved, "tool": F.col("owner.tool")})
+    rows = results.withColumns({**moved, "tool": F.col("owner.tool")})
     return _event(rows, "result", problems, content="text", id="call_id", name="tool")
 
 

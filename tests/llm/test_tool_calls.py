@@ -1,5 +1,6 @@
 import json
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +104,62 @@ def test_calls_come_after_all_that_they_depend_on(spark):
             assert all(steps[conv_id, need] < steps[conv_id, name] for need in needs)
 
 
+def random_chats(chance):
+    """Few ids for many messages, so that ids are often missing, reused or answered twice."""
+    ids = list("abcdef")
+    for conv_id in (None, *range(20)):
+        for turn in range(12):
+            call_id, need = chance.sample(ids, 2)
+            yield chance.choice(
+                [
+                    calling(conv_id, turn, needing(call_id)),
+                    calling(conv_id, turn, needing(call_id, need)),
+                    answer(conv_id, turn, call_id),
+                    (conv_id, turn, "user", "Go on.", None, None),
+                ]
+            )
+
+
+def link_by_hand(rows):
+    """The events of distinct rows in turn order, with one row per turn and one call per row."""
+    called, answered = {}, {}
+    for conv_id, turn, role, _, calls, call_id in rows:
+        if calls:
+            called.setdefault((conv_id, calls[0][0]), turn)
+        if role == "tool":
+            answered.setdefault((conv_id, call_id), turn)
+    for conv_id, turn, role, _, calls, call_id in rows:
+        if role == "tool":
+            asked, is_first = called.get((conv_id, call_id)), answered[conv_id, call_id] == turn
+            faults = {
+                "no_call": asked is None,
+                "duplicate_result": not is_first,
+                "early_result": asked is not None and turn < asked,
+            }
+            place = asked if is_first and asked is not None else turn
+            yield conv_id, place, "result", call_id, *filter(faults.get, faults)
+            continue
+        yield conv_id, turn, "message", None
+        for own, _, arguments in calls or []:
+            needs = [called.get((conv_id, it.strip("{}"))) for it in json.loads(arguments)]
+            is_reused = called[conv_id, own] != turn
+            faults = {
+                "duplicate_id": is_reused,
+                "no_result": is_reused or (conv_id, own) not in answered,
+                "unresolved_reference": any(need is None or need > turn for need in needs),
+            }
+            yield conv_id, turn, "call", own, *filter(faults.get, faults)
+
+
+@pytest.mark.parametrize("session, n_copies", [("spark", 0), ("spark", 90), ("strained", 90)])
+def test_random_chats_match_a_plain_loop_whatever_the_plan(request, session, n_copies):
+    chance = random.Random(2)
+    rows = list(random_chats(chance))
+    events = link(request.getfixturevalue(session), rows + chance.choices(rows, k=n_copies))
+    found = Counter((it.conv_id, it.turn, it.kind, it.call_id, *it.problems) for it in events)
+    assert found == Counter(link_by_hand(rows))
+
+
 def test_an_empty_table_has_no_events(spark):
     assert link(spark, []) == []
 
