@@ -5,9 +5,7 @@ are put into blocks by the time that they cover. Each pair of blocks that overla
 matrix product in a task of bounded size, which passes on only a few rows per symbol.
 """
 
-import json
-
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,6 +27,7 @@ MIN_SHARED_HOURS = 24
 
 # A series takes one place in its block per so many hours, so long series make smaller blocks.
 _HOURS_PER_PLACE = 4096
+_TILE = ["left_block", "right_block"]
 
 
 def hourly_returns(ticks: DataFrame) -> DataFrame:
@@ -69,35 +68,29 @@ def _blocks(ticks: DataFrame) -> DataFrame:
     return checkpoint(placed.select("symbol", "hours", "returns", block))
 
 
-def _tiles(ticks: DataFrame) -> GroupedData:
-    """The return series, grouped into those tiles of the matrix whose blocks overlap in time.
-
-    A block holds hundreds of symbols, so the list of their time spans is short.
-    """
-    series = _blocks(ticks)
-    spans = series.groupBy("block").agg(F.min(F.array_min("hours")), F.max(F.array_max("hours")))
-    listed = F.from_json(F.lit(json.dumps(spans.collect())), "array<array<bigint>>")
-    own, other = F.col("block"), F.col("other")
-
-    def overlaps(span: Column) -> Column:
-        shared = F.least(span[2], F.col("span")[2]) - F.greatest(span[1], F.col("span")[1]) + 1
-        return shared >= MIN_SHARED_HOURS
-
+def _overlapping_blocks(series: DataFrame) -> DataFrame:
+    """The tiles on and above the matrix's diagonal whose two blocks share enough hours."""
+    first, last = F.min(F.array_min("hours")), F.max(F.array_max("hours"))
+    spans = series.groupBy("block").agg(F.struct(first.alias("first"), last.alias("last")))
+    shared = F.least("left.last", "right.last") - F.greatest("left.first", "right.first") + 1
     return (
-        series.withColumn("span", F.explode(F.filter(listed, lambda span: span[0] == own)))
-        .withColumn("other", F.explode(F.transform(F.filter(listed, overlaps), lambda it: it[0])))
-        .withColumns(
-            {
-                "left_block": F.least(own, other),
-                "right_block": F.greatest(own, other),
-                "is_left": own <= other,
-                "is_right": own >= other,
-            }
-        )
-        .groupBy("left_block", "right_block")
+        spans.toDF("right_block", "right")
+        .withColumn("left_block", F.explode(F.sequence(F.lit(0), "right_block")))
+        .join(spans.toDF("left_block", "left"), "left_block")
+        .where(shared >= MIN_SHARED_HOURS)
+        .select(*_TILE)
     )
 
 
+def _tiles(ticks: DataFrame) -> GroupedData:
+    """The return series, each sent to all tiles of its block."""
+    series, block = _blocks(ticks), F.col("block")
+    both_blocks = F.explode(F.array_distinct(F.array(*_TILE)))
+    tiles = Lookup(_overlapping_blocks(series).withColumn("block", both_blocks), ["block"])
+    sides = {"is_left": block == F.col("left_block"), "is_right": block == F.col("right_block")}
+    return tiles.join(series, spread_by="symbol").withColumns(sides).groupBy(*_TILE)
+
+
 def closest_peers(ticks: DataFrame, count: int = 5) -> DataFrame:
     """For each symbol, the ``count`` others whose returns correlate most with its own."""
     candidates = _tiles(ticks).applyInArrow(
