@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tapeworks.functions.numbers import bit_mask
 from tapeworks.llm.arrays import as_bytes, offsets_of, ranges, runs
 from tapeworks.llm.bit_trie import linked_components
-from tapeworks.llm.corpus import map_batches, map_column, utf8
+from tapeworks.llm.corpus import KEY, key_columns, keyed_rows, map_batches, map_column, utf8
 from tapeworks.scaling.components import component_roots
 from tapeworks.scaling.lookup import Lookup
 from tapeworks.scaling.rows import union_all
@@ -64,6 +64,20 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 5, max_distance: int =
     return rows.select("doc_id", "simhash", least.alias("component_id"), kept.alias("kept"))
 
 
+def drop_simhash_duplicates(
+    docs: DataFrame, shingle_words: int = 5, max_distance: int = 4
+) -> DataFrame:
+    """Keep exactly one row of each of the ``simhash_groups``, with all its columns.
+
+    It is the row with the least id, and a null id comes last. Different texts of one id are judged
+    apart, and go by a hash if they tie. Of a repeated row one stays. Null and blank texts all have
+    the same fingerprint, so one of them stays. An empty table gives an empty table.
+    """
+    keyed = docs.select(F.struct(*key_columns()).alias("doc_id"), "text")
+    kept = simhash_groups(keyed, shingle_words, max_distance).where("kept").select("doc_id.*")
+    return keyed_rows(docs).dropDuplicates(KEY).join(kept, KEY, "left_semi").select("row.*")
+
+
 def hamming_links(signed: DataFrame, max_distance: int, trie_size: int = 1024) -> DataFrame:
     """Links (``node``, ``neighbour``) that connect all values of ``simhash`` within the distance.
 

@@ -9,10 +9,10 @@ from hypothesis import strategies as st
 
 from tapeworks.llm import jobs
 from tapeworks.llm.bit_trie import Tries, linked_components
-from tapeworks.llm.simhash import hamming_links, simhash_groups
+from tapeworks.llm.simhash import drop_simhash_duplicates, hamming_links, simhash_groups
 from tapeworks.scaling.components import component_roots
 from tests.llm import plain
-from tests.llm.support import documents, prose
+from tests.llm.support import assert_untouched_extras, documents, prose
 from tests.support.compare import assert_same_rows
 from tests.support.tables import read_rows
 
@@ -90,3 +90,13 @@ def test_the_job_on_the_sample_corpus(spark, sample_dir):
     groups = plain.hamming_groups(prints, 4)
     expected = [(it, f"{prints[it]:016x}", root, it == root) for it, root in groups.items()]
     assert_same_rows(jobs.simhash_duplicates(spark, sample_dir), expected)
+
+
+def test_dropping_leaves_one_whole_row_of_each_group(spark):
+    long, second, third, nameless = prose(1, 20_000), prose(2, 60), prose(3, 60), prose(4, 60)
+    kept = [(1, long), (3, second), (3, third), (None, nameless), (5, None)]
+    copies = [(2, f"{long} indeed"), (3, long), (3, second), (None, third), (6, " \n"), (7, "")]
+    rows = drop_simhash_duplicates(documents(spark, copies + kept))
+    assert_untouched_extras(rows)
+    assert_same_rows(rows.select("doc_id", "text"), kept)
+    assert drop_simhash_duplicates(documents(spark, [])).isEmpty()
