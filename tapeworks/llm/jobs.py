@@ -17,10 +17,12 @@ from tapeworks.llm.inputs import (
 from tapeworks.llm.near_duplicates import Similarity, near_duplicate_groups
 from tapeworks.llm.repeated_bytes import remove_repeated_bytes
 from tapeworks.llm.repeated_sentences import remove_repeated_sentences
+from tapeworks.llm.respelling import with_usual_spellings
 from tapeworks.llm.simhash import simhash_groups
 from tapeworks.llm.spelling import count_words, group_variants, split_words
 from tapeworks.llm.surrogates import replace_personal_data
 from tapeworks.llm.toxicity import score_toxicity
+from tapeworks.llm.training_examples import training_examples
 from tapeworks.llm.url_filter import judge_urls
 
 # A document is toxic from this score on.
@@ -83,12 +85,24 @@ def spelling_variants(spark: SparkSession, data_dir: str, min_length: int = 7) -
     return group_variants(count_words(words, min_length))
 
 
+def respelled_documents(spark: SparkSession, data_dir: str, min_length: int = 7) -> DataFrame:
+    """Give every document with the usual form in place of each spelling variant."""
+    variants = spelling_variants(spark, data_dir, min_length)
+    return with_usual_spellings(read_documents(spark, data_dir), variants)
+
+
 def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 50) -> DataFrame:
     """Mine training triples from all embeddings, for the ids that ``anchor_every`` divides."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     return mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0)
 
 
+def contrastive_examples(spark: SparkSession, data_dir: str, anchor_every: int = 50) -> DataFrame:
+    """Give the vectors of each anchor and positive, and those of the pair's hard negatives."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return training_examples(hard_negatives(spark, data_dir, anchor_every), embeddings, "embedding")
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what each document loses when all repeated strings of 200 bytes are removed."""
     return remove_repeated_bytes(read_documents(spark, data_dir), min_length=200).select(

@@ -17,7 +17,7 @@ from tapeworks.scaling.lookup import Lookup, salted_join
 from tapeworks.scaling.rows import union_all, with_costly_columns
 from tapeworks.storage.scratch import stage
 
-_LETTER = r"[A-Za-zÀ-ÿ]"
+LETTER = r"[A-Za-zÀ-ÿ]"
 # Edit distances are taken only of strings up to this length. Longer ones are cut again first.
 _LONGEST_COMPARED = 256
 
@@ -29,7 +29,7 @@ def split_words(docs: DataFrame, min_length: int = 1) -> DataFrame:
     texts give no rows, a repeated row gives its words again, and other columns are ignored.
     """
     run = F.col("run")
-    runs = F.regexp_extract_all("text", F.lit(f"{_LETTER}{{{min_length},}}+"), 0)
+    runs = F.regexp_extract_all("text", F.lit(f"{LETTER}{{{min_length},}}+"), 0)
     word = F.when(run.rlike("[A-Z]"), F.translate(run, ascii_uppercase, ascii_lowercase))
     found = docs.select("doc_id", F.explode(runs).alias("run"))
     return with_costly_columns(found, word=word.otherwise(run)).drop("run")
