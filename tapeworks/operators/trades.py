@@ -157,3 +157,10 @@ def chain_bursts(summaries: DataFrame, gap: timedelta = MINUTE) -> DataFrame:
         "high",
         "low",
     )
+
+
+def largest_daily_trades(trades: DataFrame) -> DataFrame:
+    """Each instrument's good trade of the greatest quantity per day; of equals, the first."""
+    ranked = F.struct(-F.col("qty"), "seq", "data_pos", "ts", "price", "qty")
+    days = good_trades(trades).groupBy(*INSTRUMENT, utc_day("ts")).agg(F.min(ranked).alias("top"))
+    return days.select(*INSTRUMENT, "top.seq", "top.data_pos", "top.ts", "top.price", "top.qty")

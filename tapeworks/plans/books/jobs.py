@@ -13,6 +13,7 @@ from tapeworks.operators.book_state import LEVELS, ORDERS
 from tapeworks.operators.depth import DEFAULT_DEPTH, best_levels, best_orders
 from tapeworks.operators.market_orders import simulate_fills
 from tapeworks.operators.ticker_audit import check_against_quotes
+from tapeworks.operators.trades import largest_daily_trades
 from tapeworks.scaling.rows import union_all
 from tapeworks.schemas import INSTRUMENT, MESSAGE_ROW, OPTIONAL_TABLES, STORED_TABLES
 from tapeworks.session import checkpoint, output_folder, run_together
@@ -83,10 +84,36 @@ def serve_book_history(
 ) -> DataFrame:
     """Bring the store of keyframes up to date, and give every book at each of the times."""
     folder = output_folder(spark, "book-history", output_dir)
+    return _served(spark, data_dir, folder, interval, lambda history: history.books_at(times))
+
+
+def books_at_largest_trades(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: timedelta = HOUR
+) -> DataFrame:
+    """Give the whole books at the time of each instrument's largest trade of each day.
+
+    They come from the store of keyframes, which is first brought up to date.
+    """
+    folder = output_folder(spark, "book-history", output_dir)
+    names = {"seq": "trade_seq", "price": "trade_price", "qty": "trade_qty"}
+    largest = largest_daily_trades(read_table(spark, data_dir, "trades"))
+    trades = checkpoint(largest.withColumnsRenamed({"ts": "as_of", **names}))
+    books = _served(spark, data_dir, folder, interval, lambda history: history.books_for(trades))
+    return books.join(trades, [*INSTRUMENT, "as_of"]).select(*books.columns, *names.values())
+
+
+def _served(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    interval: timedelta,
+    ask: Callable[[BookHistory], DataFrame],
+) -> DataFrame:
+    """Extend both stores, and put their answers into one table of levels and orders."""
 
     def serve(kind: str, feed_type: str) -> DataFrame:
         history = _extended_history(spark, data_dir, folder, feed_type, interval)
-        books = history.books_at(times).withColumn("kind", F.lit(kind))
+        books = ask(history).withColumn("kind", F.lit(kind))
         return books.withColumnsRenamed({"limit_price": "price", "order_qty": "qty"})
 
     books = _for_both_kinds(spark, serve)

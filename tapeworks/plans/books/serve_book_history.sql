@@ -1,29 +1,18 @@
 -- Every level and order resting at 03:30, 11:30 and 19:30 from 26 to 29 March 2025.
--- uses: stored_levels, stored_orders
+-- uses: entries_by_kind, snapshots_by_kind
 WITH times AS (
     SELECT TIMESTAMPTZ '2025-03-26 03:30:00Z' + to_hours(8 * range) AS as_of FROM range(12)
 ),
-entries AS (
-    SELECT 'book' AS kind, * EXCLUDE (entry), '' AS order_id, entry.price, entry.qty
-    FROM stored_levels
-    UNION ALL
-    SELECT 'order', * EXCLUDE (entry), entry.order_id, entry.limit_price, entry.order_qty
-    FROM stored_orders
-),
 resets AS (
     SELECT kind, provider, symbol, as_of, max([seq, data_pos]) AS reset
-    FROM (
-        SELECT 'book' AS kind, * EXCLUDE (bids, asks) FROM book_messages
-        UNION ALL
-        SELECT 'order', * EXCLUDE (bids, asks) FROM order_messages
-    ) JOIN times ON ts <= as_of
-    WHERE msg_type = 'snapshot'
+    FROM snapshots_by_kind JOIN times ON ts <= as_of
     GROUP BY ALL
 )
 SELECT kind, provider, symbol, as_of, side, price, order_id, qty, seq AS last_seq
-FROM entries JOIN times ON ts <= as_of LEFT JOIN resets USING (kind, provider, symbol, as_of)
-WHERE order_id IS NOT NULL AND isfinite(price) AND isfinite(qty)
-    AND (reset IS NULL OR [seq, data_pos] >= reset)
+FROM entries_by_kind
+JOIN times ON ts <= as_of
+LEFT JOIN resets USING (kind, provider, symbol, as_of)
+WHERE reset IS NULL OR [seq, data_pos] >= reset
 QUALIFY qty > 0 AND 1 = row_number() OVER (
     PARTITION BY kind, provider, symbol, as_of, order_id,
         if(kind = 'book', side, NULL), if(kind = 'book', price, NULL)

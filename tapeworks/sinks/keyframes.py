@@ -86,18 +86,25 @@ class BookHistory:
 
         ``instruments`` narrows the books, and so the files that are opened, to those that it names.
         """
-        index = self._index.read()
+        books = self._index.read().select(*INSTRUMENT).distinct()
         if instruments is not None:
-            index = index.join(instruments, INSTRUMENT, "left_semi")
-        as_of = F.array_distinct(F.array(*map(instant, times)).cast("array<timestamp>"))
-        is_before = F.col("is_keyframe") & (F.col("period") < F.col("through"))
-        requests = (
-            index.withColumn("as_of", F.explode(as_of))
-            .withColumn("through", period_no("as_of", self._interval))
-            .groupBy(*INSTRUMENT, "as_of", "through")
-            .agg(F.max(F.when(is_before, F.struct("period", "load"))).alias("base"))
-        )
-        rows = self._read(_chunks_for(requests, index), "as_of").where("ts <= as_of")
+            books = books.join(instruments, INSTRUMENT, "left_semi")
+        as_of = F.array(*map(instant, times)).cast("array<timestamp>")
+        return self.books_for(books.withColumn("as_of", F.explode(as_of)))
+
+    def books_for(self, requests: DataFrame) -> DataFrame:
+        """``books_at`` for a table of ``provider``, ``symbol`` and ``as_of``, such as of events.
+
+        Each request costs a keyframe and its tail, however long the history is. For many times
+        within one period, a replay is cheaper. Repeated requests count once. Those with a null,
+        for an unknown book or before its first message give no rows. Other columns are ignored.
+        """
+        asked = requests.select(*INSTRUMENT, "as_of").dropna().distinct()
+        asked = checkpoint(asked.withColumn("through", period_no("as_of", self._interval)))
+        periods = asked.select(*INSTRUMENT, "through").distinct()
+        index = self._index.read().join(periods, INSTRUMENT, "left_semi")
+        chunks = _chunks_through(periods, index).join(asked, periods.columns)
+        rows = self._read(chunks, "as_of").where("ts <= as_of")
         kind = replace(self._kind, book=[*INSTRUMENT, "as_of"])
         return kind.still_resting(kind.merge_changes(rows))
 
@@ -220,3 +227,32 @@ def _chunks_for(requests: DataFrame, index: DataFrame) -> DataFrame:
     is_tail = (period <= F.col("through")) & ~is_covered
     is_needed = F.when(F.col("is_keyframe"), is_base).otherwise(is_tail)
     return requests.join(index, INSTRUMENT).where(is_needed)
+
+
+def _chunks_through(periods: DataFrame, index: DataFrame) -> DataFrame:
+    """Per book and period ``through``, the last keyframe before it and the entries that it lacks.
+
+    Every period with entries has a keyframe, so those are the period's own and late ones. Only the
+    chunks that are late for some keyframe are paired with all of a book's requests.
+    """
+    period, load, base = F.col("period"), F.col("load"), F.col("base")
+    keyframes, entries = index.where("is_keyframe"), index.where("NOT is_keyframe")
+    book_period = [*INSTRUMENT, "period"]
+    in_force = keyframes.groupBy(*book_period).agg(F.max(load).alias("built"))
+
+    earlier = _by_period().forwards().rangeBetween(Window.unboundedPreceding, -1)
+    keyframe = F.when(F.isnotnull("built"), F.struct(period, F.col("built").alias("load")))
+    requests = (
+        union_all([in_force, periods.withColumn("period", F.col("through"))])
+        .select(*periods.columns, F.max(keyframe).over(earlier).alias("base"))
+        .where(F.isnotnull("through"))
+    )
+    covered_up_to = F.least("built", F.min("built").over(_by_period().frame(Reach.AFTER)))
+    covers = in_force.select(*book_period, covered_up_to.alias("covered_up_to"))
+    late = entries.join(covers, book_period).where("load > covered_up_to")
+    found = [
+        requests.select(*periods.columns, "base.*").join(keyframes, [*book_period, "load"]),
+        periods.withColumn("period", F.col("through")).join(entries, book_period),
+        requests.join(late, INSTRUMENT).where((period <= base["period"]) & (load > base["load"])),
+    ]
+    return union_all(chunks.select(*_CHUNK, "files", "through") for chunks in found)

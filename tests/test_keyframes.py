@@ -75,3 +75,18 @@ def test_only_one_keyframe_and_its_tail_are_read_and_a_rerun_adds_nothing(spark,
         times, instruments = [at(2 * HOUR), at(9 * HOUR)], spark_table(spark, "book_messages", rows)
         assert_same_rows(served(history, times, instruments), replayed(rows, times))
     assert len(pq.read_table(tmp_path / "entries")) == 5
+
+
+def test_each_request_gets_its_own_book_with_the_late_entries_before_it(spark, tmp_path):
+    on_time = [bid(10, 0, 1.0), bid(20, HOUR, 2.0), bid(30, 5 * HOUR, 3.0)]
+    late, other = [bid(40, 1, 1.0, 0.0), bid(50, 2, 4.0)], [bid(1, 0, 9.0, symbol="BBB/ZUD")]
+    history = BookHistory(spark, str(tmp_path), "book")
+    for load in (on_time + other, late):
+        history.extend(spark_table(spark, "book_messages", load))
+
+    times = [at(seconds) for seconds in (-1, 0, 1, HOUR - 1e-6, HOUR, 3 * HOUR, 99 * HOUR)]
+    rows = [("north", "AAA/ZUD", as_of, 7) for as_of in [*times, *times, None]]
+    rows += [("north", symbol, at(7), 7) for symbol in ("BBB/ZUD", "NEVER/ZUD", None)]
+    schema = "provider string, symbol string, as_of timestamp, period int"
+    books = history.books_for(spark.createDataFrame(rows, schema)).drop("last_seq")
+    assert_same_rows(books, [*replayed(on_time + late, times), *replayed(other, [at(7)])])
