@@ -23,6 +23,7 @@ from tapeworks.session import run_together
 from tapeworks.storage.scratch import staged
 from tapeworks.storage.table import Table
 from tapeworks.streaming.loads import NEW_MESSAGE_ROWS, await_all, for_each_load, keep_aggregate
+from tapeworks.streaming.progress import ProgressJournal
 
 # Spark's watermark starts in 1970. Its clock runs 2000 years ahead, so no time is late at once.
 _CLOCK_AHEAD = timedelta(days=730_485)
@@ -48,6 +49,7 @@ class CandlePublisher:
         self._candles = Table(spark, f"{folder}/candles", frugal=True)
         self._set_aside = Table(spark, f"{folder}/set_aside", frugal=True)
         self._receipts = Table(spark, f"{folder}/audit/receipts", merge=_merge_receipts)
+        self._journal = ProgressJournal(spark, folder)
 
     def start(self, frames: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start the stream that publishes and the one that keeps the accounts.
@@ -65,7 +67,19 @@ class CandlePublisher:
 
     def run(self, frames: DataFrame, every: str | None = None) -> None:
         """Publish what the landed frames close and stop; with ``every``, go on until stopped."""
-        await_all(self._spark, self.start(frames, every))
+        candles, audit = self.start(frames, every)
+        with self._journal.following(candles=candles, audit=audit):
+            await_all(self._spark, [candles, audit])
+
+    def loads(self) -> DataFrame:
+        """The figures of each load that ``run`` has finished, as ``ProgressJournal`` has them.
+
+        A load published the minutes that end by its ``watermark_ts``. That is null until a timely
+        trade has been seen, and for the ``audit`` stream.
+        """
+        has_moved = F.unix_micros("watermark_ts") > 0
+        watermark = F.when(has_moved, shift("watermark_ts", -_CLOCK_AHEAD))
+        return self._journal.read().withColumn("watermark_ts", watermark)
 
     def candles(self) -> DataFrame:
         """The published candles."""

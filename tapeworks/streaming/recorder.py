@@ -24,6 +24,7 @@ from tapeworks.storage.scratch import staged
 from tapeworks.storage.table import Table
 from tapeworks.streaming.editions import SubscriptionHistory
 from tapeworks.streaming.loads import NEW_FRAMES, for_each_load
+from tapeworks.streaming.progress import ProgressJournal
 from tapeworks.streaming.segments import MessageCounter
 from tapeworks.streaming.tallies import COUNTS, VERSION, LoadJournal, Tallies, add_up
 
@@ -65,6 +66,7 @@ class Recorder:
         self.log_folder = f"{folder}/log"
         self._counter = MessageCounter(spark, folder, [*FEED, "threshold", *self._places])
         self._tallies = Tallies(spark, folder)
+        self._progress = ProgressJournal(spark, folder)
 
     def configure(
         self, configs: DataFrame, capabilities: DataFrame, since: datetime | None = None
@@ -91,7 +93,8 @@ class Recorder:
         """Record what has landed and stop; with ``every``, go on until the stream is stopped."""
         recording = self.start(landing, every)
         try:
-            recording.awaitTermination()
+            with self._progress.following(recorder=recording):
+                recording.awaitTermination()
         except StreamingQueryException as error:
             self.announce("ERROR", str(error).splitlines()[0])
             raise
@@ -121,6 +124,11 @@ class Recorder:
         listed = self.history.subscriptions().join(tallies, _SUBSCRIPTION, "left").fillna(0, COUNTS)
         return listed.select(*_SUBSCRIPTION, "n_frames", "last_seq", "n_stored", "n_rejected")
 
+    def loads(self) -> DataFrame:
+        """The journal, with ``started_ts`` and ``duration_ms`` where ``run`` saw the load end."""
+        timings = self._progress.read().select("load_id", "started_ts", "duration_ms")
+        return self.journal.read().join(timings, "load_id", "left")
+
     def destinations(self) -> DataFrame:
         """Per subscription: where it is recorded now, what lies there, and if it was announced."""
         stored_at = [*_SUBSCRIPTION, "db_location"]

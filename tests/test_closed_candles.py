@@ -4,7 +4,7 @@ from tapeworks.sources.tables import stream_table
 from tapeworks.streaming.closed_candles import CandlePublisher
 from tapeworks.streaming.loads import await_all
 from tests.support.compare import assert_same_rows
-from tests.support.tables import at, trade_frame, write_tables
+from tests.support.tables import at, forget_that_the_load_finished, trade_frame, write_tables
 
 
 def trade(seq, sent, received=None):
@@ -39,3 +39,13 @@ def test_untimely_and_late_trades_are_counted_once_and_revise_nothing(spark, tmp
     assert_same_rows(report, [(at(0), 1.0, 1, 1), (at(999_960), None, 0, 1)])
     assert_same_rows(publisher.set_aside().select("seq"), [(2,), (3,)])
     assert_same_rows(publisher.late_trades().select("minute_start", "n_late"), [(at(0), 1)])
+
+
+def test_loads_that_are_repeated_after_a_crash_publish_nothing_twice(spark, tmp_path):
+    land_and_restart(spark, tmp_path, trade(1, 0), trade(2, 1, 100), trade(3, 600))
+    forget_that_the_load_finished(tmp_path / "output", 1)
+    forget_that_the_load_finished(tmp_path / "output" / "audit", 0)
+    publisher, _ = land_and_restart(spark, tmp_path, trade(3, 600), trade(4, 601), trade(5, 1200))
+    report = publisher.report().select("minute_start", "n_trades", "n_set_aside")
+    assert_same_rows(report, [(at(0), 1, 1), (at(600), 2, 0)])
+    assert publisher.late_trades().isEmpty()

@@ -7,8 +7,13 @@ from tapeworks.schemas import TABLE_SCHEMAS
 from tests.support.parallel import run_ahead
 from tests.support.tables import write_tables
 
-# A fleet-wide count is still there, as 0, and so are the headers of an export and an empty load.
-FIXED_ROWS = {"feeds_running": 1, "export_metrics_text": 11, "recorder_loads": 1}
+# A fleet-wide count is still there, as 0, and so are the headers of an export and empty loads.
+FIXED_ROWS = {
+    "feeds_running": 1,
+    "export_metrics_text": 11,
+    "recorder_loads": 1,
+    "closed_candle_loads": 2,
+}
 
 
 @pytest.fixture(scope="module")
