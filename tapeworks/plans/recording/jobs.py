@@ -8,6 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeworks.functions.times import instant
+from tapeworks.operators.config_changes import with_traffic
 from tapeworks.operators.decode import check_feed, own_records, records
 from tapeworks.operators.frames import raw_feed
 from tapeworks.operators.segments import place_in_segments
@@ -35,6 +37,7 @@ from tapeworks.sources.tables import (
 from tapeworks.storage.scratch import staged
 from tapeworks.storage.table import Table
 from tapeworks.streaming.capture_ingest import CaptureIngest
+from tapeworks.streaming.editions import SubscriptionHistory
 from tapeworks.streaming.recorder import Recorder, record_edition, record_feeds
 
 # Fixed instead of read from the wall clock, so that a run can be repeated. Pass your own times.
@@ -113,11 +116,31 @@ def record_across_config_changes(
     return record_edition(configs, capabilities, landed, folder, since, as_of)
 
 
+def preview_config_change(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config_dir: str | None = None,
+    since: datetime | None = None,
+) -> DataFrame:
+    """List the subscriptions that a restart with these configs would add, drop or edit.
+
+    The recorder in ``output_dir`` is left as it is. Each row counts its feed's landed messages,
+    from ``since`` on if that is given.
+    """
+    history = SubscriptionHistory(spark, output_folder(spark, "editions", output_dir))
+    messages = read_messages(spark, data_dir)
+    if since:
+        messages = messages.where(F.col("recv_ts") >= instant(since))
+    changes = history.preview(*_read_configs(spark, data_dir, config_dir), since)
+    return with_traffic(changes, messages)
+
+
 def recorder_loads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Record what has landed, and list each load so far with its frames, rejects and lag."""
+    """Record what has landed, and list each load so far: its frames, rejects, lag and duration."""
     folder = output_folder(spark, "recorder", output_dir)
     run_feeds(spark, data_dir, folder)
-    return Recorder(spark, folder).journal.read()
+    return Recorder(spark, folder).loads()
 
 
 def record_book_segments(

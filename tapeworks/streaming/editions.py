@@ -10,10 +10,11 @@ import math
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeworks.functions.times import epoch_micros
+from tapeworks.functions.times import epoch_micros, instant
+from tapeworks.operators.config_changes import compare_subscriptions
 from tapeworks.operators.subscriptions import feed_settings, list_subscriptions
 from tapeworks.scaling.lookup import Lookup
 from tapeworks.scaling.rows import union_all
@@ -65,6 +66,26 @@ class SubscriptionHistory:
         number = len(self.editions()) - 1 if edition is None else edition
         return self.versions().where(F.col("edition") == number)
 
+    def changes(self) -> DataFrame:
+        """What each ``edition`` added, dropped or edited, against the one adopted before it."""
+        versions, edition = self.versions(), F.col("edition")
+        before = versions.withColumn("edition", edition + 1).where(edition < len(self.editions()))
+        return compare_subscriptions(before, versions, "edition")
+
+    def preview(
+        self, configs: DataFrame, capabilities: DataFrame, since: datetime | None
+    ) -> DataFrame:
+        """What ``adopt`` would change, against the edition in force at ``since`` or the newest.
+
+        Nothing is written. Where no edition is in force, every subscription is added.
+        """
+        proposed = _subscriptions_of(configs, capabilities)
+        if not self.editions():
+            return compare_subscriptions(proposed.limit(0), proposed)
+        if since is None:
+            return compare_subscriptions(self.subscriptions(), proposed)
+        return compare_subscriptions(self.versions().where(_holds_at(instant(since))), proposed)
+
     def adopt(self, configs: DataFrame, capabilities: DataFrame, since: datetime | None) -> int:
         """Put the valid configs in force from ``since`` on, and return their edition's number.
 
@@ -76,8 +97,7 @@ class SubscriptionHistory:
         for number, interval in enumerate(_intervals(editions)):
             if editions[number] == edition and not interval["is_withdrawn"]:
                 return number
-        settings = feed_settings(configs, capabilities)
-        listed = list_subscriptions(settings, "db_location", "log_location", "bucket")
+        listed = _subscriptions_of(configs, capabilities)
         earlier = [self.versions()] if editions else []
         versions = union_all([*earlier, listed.withColumn("edition", F.lit(len(editions)))])
         versions = _with_intervals(versions, [*editions, edition])
@@ -101,13 +121,21 @@ class SubscriptionHistory:
         if len(editions) not in self._routes:
             known = _with_intervals(self.versions(), editions).where("NOT is_withdrawn")
             self._routes = {len(editions): Lookup(known, FEED)}
-        received = F.col("recv_ts")
-        has_begun = F.isnull("valid_from") | (received >= F.col("valid_from"))
-        still_holds = F.isnull("valid_to") | (received < F.col("valid_to"))
-        routed = self._routes[len(editions)].join(messages).where(has_begun & still_holds)
+        routed = self._routes[len(editions)].join(messages).where(_holds_at(F.col("recv_ts")))
         return routed.select(*messages.columns, "edition", "mode", *settings)
 
 
+def _subscriptions_of(configs: DataFrame, capabilities: DataFrame) -> DataFrame:
+    settings = feed_settings(configs, capabilities)
+    return list_subscriptions(settings, "db_location", "log_location", "bucket")
+
+
+def _holds_at(time: Column) -> Column:
+    has_begun = F.isnull("valid_from") | (time >= F.col("valid_from"))
+    still_holds = F.isnull("valid_to") | (time < F.col("valid_to"))
+    return ~F.col("is_withdrawn") & has_begun & still_holds
+
+
 def _intervals(editions: list[Edition]) -> list[dict]:
     """An edition ends where the first of the later ones starts."""
     intervals, end = [], math.inf

@@ -131,3 +131,4 @@ def test_the_journal_has_each_loads_frames_rejects_and_lag(spark, tmp_path):
         loads = jobs.recorder_loads(spark, data_dir, str(tmp_path / "output"))
     figures = loads.selectExpr(*loads.columns[:6], "lag_us > 0")
     assert_same_rows(figures, [(0, 2, 1, 1, at(1), at(5), True), (1, 0, 0, 0, None, None, None)])
+    assert loads.where("started_ts <= stored_ts AND duration_ms > 0").count() == 2
