@@ -8,6 +8,7 @@ from tapeworks.operators import availability, delivery, metrics, sketches
 from tapeworks.operators.log_events import log_events, unreadable_lines
 from tapeworks.operators.subscriptions import feed_settings
 from tapeworks.operators.trades import arrival_lateness
+from tapeworks.plans.live.jobs import publish_closed_candles
 from tapeworks.schemas import FEED
 from tapeworks.session import output_folder, run_together
 from tapeworks.sinks.metrics_text import write_metrics_text
@@ -21,6 +22,7 @@ from tapeworks.sources.tables import (
     read_table,
 )
 from tapeworks.storage.table import Table
+from tapeworks.streaming.closed_candles import CandlePublisher
 from tapeworks.streaming.log_follower import LogFollower, stream_appended_bytes
 
 
@@ -189,3 +191,12 @@ def trade_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the fields that providers send but no schema knows, and when they appeared."""
     return delivery.unknown_fields(read_messages_to_parse(spark, data_dir))
+
+
+def closed_candle_loads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the candles that have closed, and list each load's state, evictions and watermark."""
+    folder = output_folder(spark, "closed-candles", output_dir)
+    publish_closed_candles(spark, data_dir, folder)
+    return CandlePublisher(spark, folder).loads()

@@ -157,15 +157,6 @@ def publish_closed_candles(
     return publisher.report()
 
 
-def closed_candle_loads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Publish the candles that have closed, and list each load's state, evictions and watermark."""
-    folder = output_folder(spark, "closed-candles", output_dir)
-    publish_closed_candles(spark, data_dir, folder)
-    return CandlePublisher(spark, folder).loads()
-
-
 def upsert_candles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one current candle per minute as the providers' revisions land."""
     folder = output_folder(spark, "provider-candles", output_dir)
