@@ -2,7 +2,7 @@
 
 import time
 
-from tapeworks.plans.live.jobs import closed_candle_loads
+from tapeworks.plans.health.jobs import closed_candle_loads
 from tapeworks.session import compute
 from tapeworks.sources.tables import stream_table
 from tapeworks.streaming.loads import for_each_load
