@@ -1,5 +1,6 @@
 """Spark sessions, the library's settings, and the shared folder for intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -24,6 +25,8 @@ class Setting(NamedTuple):
 
 # The fewest rows of one key that are worth a task of their own.
 SLICE_ROWS = Setting("spark.tapeworks.sliceRows", 16_384)
+# About how many rows one task sorts at most. A larger input gets more tasks instead.
+TASK_ROWS = Setting("spark.tapeworks.taskRows", 125_000)
 # The most rows that a lookup table may have and still be broadcast.
 BROADCAST_ROWS = Setting("spark.tapeworks.broadcastRows", 500_000)
 # The most bytes that its texts and lists may have then.
@@ -74,6 +77,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, n_rows: int) -> int | None:
+    """Return how many partitions keep the tasks over these rows small; None if Spark may choose.
+
+    Spark never makes more than the session names, and merges them by their compressed size.
+    """
+    needed, usual = math.ceil(n_rows / TASK_ROWS.get(spark)), shuffle_partitions(spark)
+    if needed <= min(usual, spark.sparkContext.defaultParallelism):
+        return None
+    return max(needed, usual)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import MICROSECOND, instant, utc_day
+from tapeworks.scaling.bitmaps import bitmaps, n_new, new_rows_in_ranges, with_held
 from tapeworks.scaling.lookup import Lookup
 from tapeworks.scaling.rows import union_all
 from tapeworks.schemas import FEED, TABLE_SCHEMAS
 from tapeworks.session import FILE_BYTES, checkpoint
 from tapeworks.sinks.stores import with_day
 from tapeworks.storage.folder import Folder
-from tapeworks.storage.growing import add_missing, add_rows, in_partitions_of, missing_rows
+from tapeworks.storage.growing import add_missing, add_rows, in_partitions_of
 from tapeworks.storage.table import Table
 
 # A period's folder holds at most this many packs that are smaller than a file should be.
@@ -76,9 +77,7 @@ class Archive:
         placed = {**period_of(utc_day("recv_ts")), "pack": F.lit(str(version))}
         due = messages.withColumns({**placed, "raw_bytes": F.octet_length("raw")})
         due = due.where(F.col("period_end") <= utc_day(instant(as_of)))
-        if self._frames.exists():
-            due = missing_rows(due, self._possible_copies(due, str(version)), _FRAME, _FOLDER)
-        add_rows(due.distinct(), self._frames.path, _PACK, _FRAME)
+        add_rows(self._missing(due, str(version)), self._frames.path, _PACK, _FRAME, in_ranges=True)
         self._entries.append(_entries_of(self._pack(str(version))), version)
         if version >= MOST_SMALL_PACKS:
             self._repack(version + 1)
@@ -122,12 +121,24 @@ class Archive:
         packs = Lookup(entries.select(*_PACK).distinct(), _PACK)
         return packs.join(self._all_rows().where(in_partitions_of(packs.table, _PACK)), "left_semi")
 
-    def _possible_copies(self, due: DataFrame, unlisted_pack: str) -> DataFrame:
-        """The frames that a stopped run left, and those of packs that meet the due ones' ranges."""
+    def _missing(self, due: DataFrame, unlisted_pack: str) -> DataFrame:
+        """Each due message that the archive lacks, in ranges of the archive's layout."""
+        words = checkpoint(bitmaps(with_day(due), [*_FOLDER, *FEED, "day"], "seq"))
+        if self._frames.exists():
+            held = bitmaps(self._possible_copies(words, unlisted_pack), FEED, "seq")
+            words = checkpoint(with_held(words, held, FEED))
+            gains_messages = in_partitions_of(words.where(n_new() > 0), _FOLDER)
+            due, words = due.where(gains_messages), words.where(gains_messages)
+        else:
+            words = with_held(words, None, FEED)
+        return new_rows_in_ranges(due, words, FEED, "seq", [*_FOLDER, *_FRAME])
+
+    def _possible_copies(self, words: DataFrame, unlisted_pack: str) -> DataFrame:
+        """The frames that a stopped run left, and those of packs that meet the words' ranges."""
         held = [self._pack(unlisted_pack)]
         if self._entries.exists():
-            bounds = F.min("seq").alias("low"), F.max("seq").alias("high")
-            ranges = with_day(due).groupBy(*FEED, "day").agg(*bounds)
+            bounds = F.min("_low").alias("low"), F.max("_high").alias("high")
+            ranges = words.groupBy(*FEED, "day").agg(*bounds)
             days = F.explode(F.sequence("period_start", F.date_sub("period_end", 1)))
             met = self._in_force().withColumn("day", days).join(ranges, [*FEED, "day"])
             held.append(self._packs_of(met.where("first_seq <= high AND low <= last_seq")))

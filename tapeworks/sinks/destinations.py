@@ -25,9 +25,11 @@ class SingleStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._table = cache(partial(store_table, spark, folder))
 
-    def append(self, name: str, rows: DataFrame, load_id: int) -> DataFrame:
+    def append(
+        self, name: str, rows: DataFrame, load_id: int, in_ranges: bool = False
+    ) -> DataFrame:
         """Add a load to the named table, and return it as read back."""
-        self._table(name).append(rows, load_id)
+        self._table(name).append(rows, load_id, in_ranges)
         return self._table(name).read_last_load()
 
 
@@ -51,11 +53,13 @@ class StorePerPlace:
         for location, place in locations:
             self._root.settle(f"{_PLACE}{place}/_location.txt", location)
 
-    def append(self, name: str, rows: DataFrame, load_id: int) -> DataFrame:
+    def append(
+        self, name: str, rows: DataFrame, load_id: int, in_ranges: bool = False
+    ) -> DataFrame:
         """Add each row to the named table of its ``place``, and return all as read back."""
         schema, (partition_by, sort_by) = rows.drop("place").schema, LAYOUTS[name]
         with OwnFolder(self._spark, f"{self._root.path}/_draft") as draft:
-            parquet_writer(rows, ["place", *partition_by], sort_by).save(draft.path)
+            parquet_writer(rows, ["place", *partition_by], sort_by, in_ranges).save(draft.path)
             filled, parts = set(draft.names()), []
             for store in {it for it in filled.union(self._root.names()) if it.startswith(_PLACE)}:
                 table = self._table(f"{self._root.path}/{store}", name)

@@ -57,13 +57,17 @@ def missing_rows(
 
 
 def add_rows(
-    rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str]
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    sort_by: Sequence[str],
+    in_ranges: bool = False,
 ) -> None:
     """Append rows to the folder, in few well-compressed files.
 
     The job gets an attempt number of its own. With the usual one, Hadoop would also commit the
-    files that a killed job left waiting.
+    files that a killed job left waiting. For ``in_ranges``, see ``parquet_writer``.
     """
     attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().getrandbits(31)}
-    writer = parquet_writer(rows, partition_by, sort_by).mode("append")
+    writer = parquet_writer(rows, partition_by, sort_by, in_ranges).mode("append")
     writer.options(compression="zstd", **attempt).save(path)

@@ -18,12 +18,16 @@ _FOLD = 8
 
 
 def parquet_writer(
-    rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]
+    rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str], in_ranges: bool = False
 ) -> DataFrameWriter:
-    """A writer of files of bounded size, laid out as described for ``Table``."""
+    """A writer of files of bounded size, laid out as described for ``Table``.
+
+    Rows that already lie ``in_ranges`` of about that layout are only sorted, and not shuffled.
+    """
     if sort_by:
         layout = [*partition_by, *sort_by]
-        rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        ranged = rows if in_ranges else rows.repartitionByRange(*layout)
+        rows = ranged.sortWithinPartitions(*layout)
     writer = rows.write.format("parquet").partitionBy(list(partition_by))
     return writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
 
@@ -85,15 +89,16 @@ class Table:
         self.parts.replace(*self._prepare(rows))
         return self.read()
 
-    def append(self, rows: DataFrame, load_id: int) -> bool:
+    def append(self, rows: DataFrame, load_id: int, in_ranges: bool = False) -> bool:
         """Add a load, and tell whether it was new.
 
         Repeating the last load changes nothing, as a stream that resumes after a crash requires.
         Small earlier loads are folded together now and then, so that the parts stay few.
+        For ``in_ranges``, see ``parquet_writer``.
         """
         if self._has(load_id):
             return False
-        self.adopt(*self._prepare(rows), load_id)
+        self.adopt(*self._prepare(rows, in_ranges), load_id)
         return True
 
     def adopt(self, save: Save, schema: StructType, load_id: int) -> None:
@@ -145,7 +150,8 @@ class Table:
     def _scan(self, parts: list[Part]) -> DataFrame:
         return scan_parts(self._spark, parts, self.parts.schema(parts[0]))
 
-    def _prepare(self, rows: DataFrame) -> tuple[Save, StructType]:
+    def _prepare(self, rows: DataFrame, in_ranges: bool = False) -> tuple[Save, StructType]:
         """How to save the rows as a part, and the columns that it will have."""
         merged = self._merge(rows) if self._merge else rows
-        return parquet_writer(merged, self._partition_by, self._sort_by).save, merged.schema
+        writer = parquet_writer(merged, self._partition_by, self._sort_by, in_ranges)
+        return writer.save, merged.schema

@@ -19,6 +19,7 @@ from tapeworks.operators.subscriptions import feed_settings, list_subscriptions
 from tapeworks.scaling.lookup import Lookup
 from tapeworks.scaling.rows import union_all
 from tapeworks.schemas import FEED
+from tapeworks.sinks.destinations import place_of
 from tapeworks.storage.folder import Folder
 from tapeworks.storage.table import Table
 
@@ -115,14 +116,33 @@ class SubscriptionHistory:
         A load that is repeated after a crash is routed by the editions that it first saw, since
         some of its rows may be stored already.
         """
+        kept = self.keep(messages, "modes", *settings, load_id=load_id)
+        return in_each_mode(kept).select(*messages.columns, "edition", "mode", *settings)
+
+    def keep(self, messages: DataFrame, *settings: str, load_id: int | None = None) -> DataFrame:
+        """Like ``route``, but each message only once, in however many modes it is subscribed.
+
+        The feed's settings include the list of those ``modes``, and the ``place`` of its store.
+        """
         editions = self.editions()
         if load_id is not None:
             editions = editions[: int(self._routed_loads.settle(str(load_id), str(len(editions))))]
         if len(editions) not in self._routes:
             known = _with_intervals(self.versions(), editions).where("NOT is_withdrawn")
-            self._routes = {len(editions): Lookup(known, FEED)}
+            self._routes = {len(editions): Lookup(_per_feed(known), FEED)}
         routed = self._routes[len(editions)].join(messages).where(_holds_at(F.col("recv_ts")))
-        return routed.select(*messages.columns, "edition", "mode", *settings)
+        return routed.select(*messages.columns, "edition", *settings)
+
+
+def in_each_mode(kept: DataFrame) -> DataFrame:
+    """Repeat each message for every ``mode`` among its ``modes``."""
+    return kept.withColumn("mode", F.explode("modes")).drop("modes")
+
+
+def _per_feed(versions: DataFrame) -> DataFrame:
+    feeds = versions.groupBy(versions.drop("mode", "n_configs").columns)
+    listed = feeds.agg(F.sort_array(F.collect_list("mode")).alias("modes"))
+    return listed.withColumn("place", place_of("db_location"))
 
 
 def _subscriptions_of(configs: DataFrame, capabilities: DataFrame) -> DataFrame:

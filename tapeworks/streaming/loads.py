@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapeworks.functions.numbers import bit_mask, bit_word
-from tapeworks.functions.times import HOUR, period_no
+from tapeworks.functions.times import HOUR, floor_time, period_no
+from tapeworks.scaling.bitmaps import bitmaps, new_rows_in_ranges, with_held
 from tapeworks.schemas import FEED, INSTRUMENT
-from tapeworks.session import compute, run_together
+from tapeworks.session import checkpoint, compute, run_together
 from tapeworks.storage.folder import Folder
 from tapeworks.storage.table import Table
 
@@ -134,6 +135,27 @@ class Ledger:
         words = within_hours_of(seen.read(before=load_id), rows, self.time)
         return self._without(rows.distinct(), words)
 
+    def outline(self, rows: DataFrame, *more_keys: str) -> DataFrame:
+        """The ``bitmaps`` of a load's rows, per key and hour."""
+        hour = floor_time(self.time, HOUR).alias(self.time)
+        return bitmaps(rows, [*more_keys, hour, *self.keys], self.number)
+
+    def unseen_in_ranges(
+        self, rows: DataFrame, outline: DataFrame, layout: Sequence[str], folder: str, load_id: int
+    ) -> DataFrame:
+        """``unseen`` for bulky rows, whose one shuffle also sorts them into ranges of ``layout``.
+
+        It takes a stored ``outline`` that covers at least these rows.
+        """
+        seen, keys = self._table(rows.sparkSession, folder), ["_hour", *self.keys]
+        words = outline.withColumn("_hour", period_no(self.time, HOUR))
+        if seen.exists(before=load_id):
+            held = within_hours_of(seen.read(before=load_id), outline, self.time)
+            words = checkpoint(with_held(words, held, keys))
+        else:
+            words = with_held(words, None, keys)
+        return new_rows_in_ranges(rows, words, self.keys, self.number, layout)
+
     def note(self, rows: DataFrame, folder: str, load_id: int) -> None:
         """Remember the rows of a load."""
         self._table(rows.sparkSession, folder).append(self._marked(rows), load_id)

@@ -3,6 +3,7 @@
 import logging
 from datetime import datetime, timezone
 from functools import partial
+from itertools import chain
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,14 @@ from tapeworks.operators.segments import cut_segments
 from tapeworks.operators.subscriptions import validate_configs
 from tapeworks.scaling.rows import union_all
 from tapeworks.schemas import FEED
-from tapeworks.session import run_together
+from tapeworks.session import checkpoint, run_together
 from tapeworks.sinks.archive import Archive, period_of
 from tapeworks.sinks.destinations import SingleStore, StorePerPlace, place_of
-from tapeworks.sinks.stores import on_shelf, quarantine, shelve, typed_contents, with_day
+from tapeworks.sinks.stores import LAYOUTS, on_shelf, quarantine, shelve, typed_contents, with_day
 from tapeworks.sources.landing import Landing, read_landing
 from tapeworks.storage.scratch import staged
 from tapeworks.storage.table import Table
-from tapeworks.streaming.editions import SubscriptionHistory
+from tapeworks.streaming.editions import SubscriptionHistory, in_each_mode
 from tapeworks.streaming.loads import NEW_FRAMES, for_each_load
 from tapeworks.streaming.progress import ProgressJournal
 from tapeworks.streaming.segments import MessageCounter
@@ -57,6 +58,7 @@ class Recorder:
     def __init__(self, spark: SparkSession, folder: str, by_destination: bool = False) -> None:
         self._spark, self._folder = spark, folder
         self._places = ["place"] if by_destination else []
+        self._layout = [*self._places, *chain(*LAYOUTS["raw"])]
         self._stores = (StorePerPlace if by_destination else SingleStore)(spark, folder)
         self.history = SubscriptionHistory(spark, folder)
         self.archive = Archive(spark, f"{folder}/archive")
@@ -104,8 +106,8 @@ class Recorder:
 
     def archive_closed_periods(self, frames: DataFrame, as_of: datetime) -> None:
         """Archive landed frames once each, by the bucket and schedule of their own edition."""
-        routed = self.history.route(text_frames(frames), "bucket", "schedule")
-        self.archive.add_closed_periods(routed.drop("mode"), as_of)
+        kept = self.history.keep(text_frames(frames), "bucket", "schedule")
+        self.archive.add_closed_periods(kept, as_of)
 
     def announce(self, level: str, message: str, edition: int | None = None) -> None:
         """Log a line for each subscription of an edition, by default the newest."""
@@ -180,14 +182,17 @@ class Recorder:
             _log.warning("skipping %d invalid configs, see %s", refused, self.invalid_configs.path)
 
     def _record(self, rows: DataFrame, load_id: int) -> None:
-        """Route and decode a load's new frames, and stage them once, on a shelf per table."""
-        load = Landing(rows)
-        messages = text_frames(load.frames)
-        routed = self.history.route(messages, "threshold", "db_location", load_id=load_id)
-        placed = routed.withColumns(dict.fromkeys(self._places, place_of("db_location")))
-        unseen = NEW_FRAMES.unseen(placed.drop("db_location"), self._folder, load_id)
-        shelved = shelve(unseen, verbatim=F.col("mode") == "raw")
-        misfits = load.misfits.withColumn("shelf", F.lit("misfits"))
+        """Route and decode a load's new frames, and stage them once, on a shelf per table.
+
+        They are staged in the stores' order, so that no table's writer has to shuffle them again.
+        """
+        load, settings = Landing(rows), ["modes", "threshold", *self._places]
+        outline = checkpoint(NEW_FRAMES.outline(rows.select("fits", "frame.*"), "fits"))
+        kept = with_day(self.history.keep(text_frames(load.frames), *settings, load_id=load_id))
+        unseen = NEW_FRAMES.unseen_in_ranges(kept, outline, self._layout, self._folder, load_id)
+        shelved = shelve(in_each_mode(unseen), verbatim=F.col("mode") == "raw")
+        has_misfits = not outline.where("NOT fits").isEmpty()
+        misfits = load.misfits.where(F.lit(has_misfits)).withColumn("shelf", F.lit("misfits"))
         observed, figures = self.journal.observe(union_all([shelved, misfits]))
         with staged(observed, ["shelf"]) as shelves:
             frames = shelves.where(F.col("shelf") != "misfits")
@@ -203,7 +208,8 @@ class Recorder:
 
     def _store(self, frames: DataFrame, load_id: int) -> None:
         carried = ["edition", *self._places]
-        placed = cut_segments(self._counter.number(on_shelf(frames, "raw"), load_id))
+        numbered = self._counter.number_in_ranges(on_shelf(frames, "raw"), load_id, self._layout)
+        placed = cut_segments(numbered)
         verbatim = [*FEED, "seq", "recv_ts", "raw", "threshold", "segment_no", "segment_pos"]
         contents = {
             "raw": lambda: with_day(placed.select(*verbatim, *carried)),
@@ -211,7 +217,7 @@ class Recorder:
         }
 
         def write(name: str) -> DataFrame:
-            return self._stores.append(name, contents[name](), load_id)
+            return self._stores.append(name, contents[name](), load_id, in_ranges=True)
 
         stored = run_together(frames.sparkSession, *[partial(write, name) for name in contents])
         self._tallies.add(frames, dict(zip(contents, stored)), load_id)

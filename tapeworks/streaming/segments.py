@@ -13,15 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tapeworks.functions.numbers import bits_below
 from tapeworks.operators.frames import text_frames
 from tapeworks.operators.segments import cut_segments
 from tapeworks.operators.subscriptions import Subscriptions, flush_threshold
+from tapeworks.scaling.bitmaps import WordLookup, bitmaps
 from tapeworks.scaling.lookup import Lookup
 from tapeworks.scaling.rows import union_all
 from tapeworks.scaling.running import Reach, total
 from tapeworks.scaling.slices import Slices
 from tapeworks.schemas import FEED
-from tapeworks.session import run_together
+from tapeworks.session import checkpoint, run_together
 from tapeworks.sinks.captures import write_files
 from tapeworks.sinks.stores import raw_store, with_day
 from tapeworks.sources.captures import capture_manifest
@@ -52,6 +54,21 @@ class MessageCounter:
             )
         return numbered.select(*messages.columns, "message_no")
 
+    def number_in_ranges(
+        self, messages: DataFrame, load_id: int, layout: Sequence[str]
+    ) -> DataFrame:
+        """``number`` for messages that are to stay in their ranges of ``layout``.
+
+        Only the bitmaps of their sequence numbers are ranked.
+        """
+        words = bitmaps(messages, self._keys, "seq").withColumnRenamed("_low", "seq")
+        words = checkpoint(words.select(*self._keys, "seq", "_word", "_bits"))
+        ranked = self.number(words, load_id, size=F.bit_count("_bits"))
+        ranks = WordLookup(ranked.drop("seq"), self._keys, "seq")
+        message_no = (F.col("message_no") + bits_below("_bits", "seq")).alias("message_no")
+        numbered = ranks.join(messages).select(*messages.columns, message_no)
+        return numbered if ranks.is_small else numbered.repartitionByRange(*layout)
+
     def count(self, messages: DataFrame, load_id: int) -> None:
         """Note a load's messages, so that the next load is numbered after them."""
         self._counts.append(messages.withColumn("n_earlier", F.lit(1)), load_id)
