@@ -8,6 +8,9 @@ is the plain window.
 The cuts follow the data, so it does not matter how rows are spread over time or sequence numbers;
 even rows that share one timestamp are divided. As in Spark's range partitioning, a sample places
 the cuts. They only balance the work: every row is processed, and any cuts give the same result.
+
+A task sorts all the groups that it is dealt. So the sample also sets the number of tasks, and the
+memory of one task does not grow with the input.
 """
 
 from collections.abc import Sequence
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from tapeworks.functions.numbers import floor_div
 from tapeworks.scaling.rows import exceeds
 from tapeworks.scaling.running import Ordering, Running
-from tapeworks.session import SLICE_ROWS, checkpoint
+from tapeworks.session import SLICE_ROWS, checkpoint, partitions_for
 
 # The slice number of the rows of a key that is small enough to stay in one piece.
 UNCUT = -1
@@ -69,6 +72,7 @@ class Slices:
         self.column = "_".join(["_slice", *keys, *order])
         self._cuts: dict[int, DataFrame] = {}
         self._copies_fill_a_slice = False
+        self._n_tasks: int | None = None
         slice_rows = max(1, SLICE_ROWS.get(source.sparkSession) // row_cost)
         if exceeds(source, _TOLERABLE_SLICES * slice_rows):
             self._plan(source, slice_rows)
@@ -135,9 +139,12 @@ class Slices:
 
     def _grouped(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """The rows, and the columns that divide them into groups of bounded size."""
+        groups = self._keys
         if self.has_cuts:
-            return self.assign(rows), [*self._keys, self.column]
-        return rows, self._keys
+            rows, groups = self.assign(rows), [*groups, self.column]
+        if self._n_tasks:
+            rows = rows.repartition(self._n_tasks, *groups)
+        return rows, groups
 
     def _inheritance(self, local: DataFrame, values: dict[str, Running]) -> DataFrame:
         """One row per slice of a cut key, with what it takes over from the key's other slices.
@@ -170,6 +177,7 @@ class Slices:
         totals = per_key.agg(F.sum("_size"), F.max("_size"), F.max("_copies")).first()
         size, largest_key, most_copies = (total or 0 for total in totals)
         self._copies_fill_a_slice = most_copies > per_slice
+        self._n_tasks = partitions_for(source.sparkSession, size * slice_rows // per_slice)
 
         fair_share = size / source.sparkSession.sparkContext.defaultParallelism
         if largest_key > min(fair_share, _TOLERABLE_SLICES * per_slice):

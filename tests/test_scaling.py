@@ -1,19 +1,22 @@
 """Sliced scans, salted joins and components give the plain results, and do spread a hot key."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tapeworks.plans.markets.jobs import rolling_ticker_stats
 from tapeworks.scaling import running
 from tapeworks.scaling.components import component_roots
 from tapeworks.scaling.lookup import Lookup, salted_join
 from tapeworks.scaling.rows import exceeds
 from tapeworks.scaling.running import Reach
 from tapeworks.scaling.slices import UNCUT, Slices
-from tapeworks.session import SLICE_ROWS
+from tapeworks.session import SLICE_ROWS, TASK_ROWS
 from tests.support.compare import assert_same_rows
+from tests.support.tables import stored, write_tables
 
 
 def lopsided(spark, count):
@@ -71,6 +74,21 @@ def test_copies_are_dropped_and_a_flood_of_them_before_the_shuffle(strained, cap
     assert_same_rows(distinct.select(*rows.columns), rows)
 
 
+@pytest.mark.parametrize("n_symbols", [1, 500])
+def test_more_trades_get_more_tasks_instead_of_larger_ones(spark, tmp_path, capsys, n_symbols):
+    trades = [stored(n, n, str(n % n_symbols), price=1.0 + n % 7, qty=1.0) for n in range(20_000)]
+    session, data_dir = spark.newSession(), write_tables(tmp_path, trades=trades)
+    session.conf.set(SLICE_ROWS.key, "100")
+    session.conf.set(TASK_ROWS.key, "1000")
+    bounded = rolling_ticker_stats(session, data_dir)
+    assert bounded.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1500
+    assert_same_rows(bounded, rolling_ticker_stats(spark, data_dir))
+    bounded.collect()
+    bounded.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange .*REPARTITION_BY_NUM", plan)) == 1
+
+
 def test_small_inputs_are_not_cut(spark):
     assert not Slices(lopsided(spark, 1000), ["key"], ["id"]).has_cuts
     assert exceeds(spark.range(5), 4) and not exceeds(spark.range(5), 5)
