@@ -113,6 +113,9 @@ class Recorder:
         """Log a line for each subscription of an edition, by default the newest."""
         line = log_line(datetime.now(timezone.utc), level, message)
         lines = self._with_log_places(edition).select(line.alias("line"), *self._places)
+        if self._places:
+            cores = self._spark.sparkContext.defaultParallelism
+            lines = lines.repartitionByRange(cores, "place", "line")
         lines.write.partitionBy(self._places).mode("append").text(self.log_folder)
 
     def store_folders(self) -> dict[str, str]:

@@ -50,21 +50,23 @@ class Tallies:
     def add(self, routed: DataFrame, stored: Mapping[str, DataFrame], load_id: int) -> None:
         """Count a load's routed frames, and its rows as read back from each table of the stores."""
         opens, one = F.col("segment_pos") == 0, F.lit(1)
-        segments = {
-            "n_segments": opens.cast("int"),
-            "last_segment": F.when(opens, F.struct("edition", "segment_no", "seq")),
-        }
+        raw, day = stored["raw"].withColumn("mode", F.lit("raw")), utc_day("recv_ts").alias("day")
         decoded = {"mode": F.lit("normalized")}
         record = {**decoded, "symbol": F.col("feed_symbol"), "n_stored": one}
         marked = [
             routed.withColumns({"n_frames": one, "last_seq": F.col("seq")}),
-            stored["raw"].withColumns({"mode": F.lit("raw"), "n_stored": one, **segments}),
+            raw.withColumns({"n_stored": one, "n_segments": opens.cast("int")}),
             stored["quarantine"].withColumns({**decoded, "n_rejected": one}),
             *[stored[it].withColumns({**record, "feed_type": F.lit(it)}) for it in FEED_TYPES],
         ]
-        wanted = {*VERSION, *COUNTS, "recv_ts", "last_seq", "last_segment"}
+        wanted = {*VERSION, *COUNTS, "recv_ts", "last_seq"}
         rows = union_all(it.select(*filter(wanted.__contains__, it.columns)) for it in marked)
-        self._table.append(rows.withColumn("day", utc_day("recv_ts")), load_id)
+        # The greatest of structs takes a sort, so only the rows that open a segment compete for it.
+        sums = [F.sum(name).alias(name) for name in COUNTS]
+        counts = rows.groupBy(*VERSION, day).agg(*sums, F.max("last_seq").alias("last_seq"))
+        segment = F.struct("edition", "segment_no", "seq").alias("last_segment")
+        segments = raw.where(opens).select(*VERSION, day, segment)
+        self._table.append(union_all([counts, segments]), load_id)
 
 
 class LoadJournal:
